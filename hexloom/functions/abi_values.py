@@ -57,6 +57,18 @@ def content(payload: str, head: str, origin: str) -> str:
     return let("length_at", offset_target(payload, head, origin), present)
 
 
+def open_array(payload: str, head: str, element: Callable[[str, str], str]) -> str:
+    """The elements of the top-level ``T[]`` at ``head``; null if it or any element fails.
+
+    ``element(head, origin)`` reads one element whose head takes a single word.
+    """
+    read = element(f"count_at + {WORD} * (nth + 1)", f"count_at + {WORD}")
+    elements = f"transform(array_repeat(0, int(element_count)), (zero, nth) -> {read})"
+    whole = let("elements", elements, "CASE WHEN NOT exists(elements, item -> item IS NULL) THEN elements END")
+    counted = let("element_count", size_at(payload, "count_at"), f"IF(element_count <= {MAX_ARRAY_LENGTH}L, {whole}, NULL)")
+    return let("count_at", offset_target(payload, head, "1"), counted)
+
+
 def utf8(digits: str) -> str:
     """Hex digits as text; null for an odd number of digits or invalid UTF-8."""
     return f"CASE WHEN octet_length({digits}) % 2 = 0 THEN try_validate_utf8(string(unhex({digits}))) END"

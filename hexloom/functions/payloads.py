@@ -27,12 +27,22 @@ def data_digits(data: str = "data") -> str:
 
 def topic_list(topics: str = "topics") -> str:
     """The hashes in a JSON array of topics; empty for ``[]`` and null for null."""
-    return f"""array_remove(split(replace(trim(BOTH '[]"' FROM replace({topics}, ' ')), '","', ','), ','), '')"""
+    return f"""regexp_extract_all({topics}, '"([^"]*)"')"""
+
+
+def topic_count(topics: str = "topics") -> str:
+    """The number of hashes in a JSON array of topics."""
+    return f"""(array_size(split({topics}, '"')) div 2)"""
+
+
+def topic(position: int, topics: str = "topics") -> str:
+    """The hash at a position, counted from 0, in a JSON array of topics that is long enough."""
+    return f"""substring_index(substring_index({topics}, '"', {2 * position + 2}), '"', -1)"""
 
 
 def first_topic(topics: str = "topics") -> str:
-    """The event id: the first hash in a JSON array of topics, or ``''`` if there is none."""
-    return f"""trim(BOTH '[]" ' FROM substring_index({topics}, ',', 1))"""
+    """The event id: the first hash in a JSON array of topics, or null if there is none."""
+    return f"""IF(contains({topics}, '"'), {topic(0, topics)}, NULL)"""
 
 
 def data_word(position: int, data: str = "data") -> str:
@@ -56,14 +66,17 @@ def unsigned_double(word: str) -> str:
                          conv({word}, 16, 10), concat('0x', {word}, 'p0')))"""
 
 
-def signed_double(word: str) -> str:
-    """The nearest double of hex digits read as 256-bit two's complement.
+def negated_word(word: str) -> str:
+    """The two's complement of a whole, non-zero word.
 
-    A negative word is negated as text, so that only one inexact step is taken: trailing zeros
-    stay, the last other digit is taken from 16 and all before it from 15.
+    Trailing zeros stay, the last other digit is taken from 16 and all before it from 15.
     """
     body = f"trim(TRAILING '0' FROM {word})"
-    magnitude = f"""double(concat('0x0.',
-        translate(substr({body}, 1, octet_length({body}) - 1), '0123456789abcdef', 'fedcba9876543210'),
-        translate(substr({body}, -1), '123456789abcdef', 'fedcba987654321'), 'p256'))"""
+    return f"""rpad(concat(translate(substr({body}, 1, octet_length({body}) - 1), '0123456789abcdef', 'fedcba9876543210'),
+                           translate(substr({body}, -1), '123456789abcdef', 'fedcba987654321')), {WORD}, '0')"""
+
+
+def signed_double(word: str) -> str:
+    """The nearest double of one or more hex digits, read as 256-bit two's complement."""
+    magnitude = f"double(concat('0x', {negated_word(word)}, 'p0'))"
     return f"IF(octet_length({word}) = {WORD} AND {word} >= '8', -{magnitude}, {unsigned_double(word)})"

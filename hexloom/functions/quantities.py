@@ -57,6 +57,14 @@ def to_double(quantity: str, strict: bool = True) -> str:
     return _checked(quantity, value, strict)
 
 
+def loses_precision(quantity: str, strict: bool = True) -> str:
+    """Whether a quantity differs from its nearest double, that is, its set bits span over 53 places."""
+    core = f"regexp_extract({quantity}, '^0x0*(.*[^0]|)')"
+    number = f"bigint(conv({core}, 16, 10))"
+    value = f"IF(length({core}) = 14, bigint(double({number})) != {number}, length({core}) > 14)"
+    return _checked(quantity, f"octet_length({quantity}) > 15 AND {value}", strict)
+
+
 def to_decimal(quantity: str, strict: bool = True) -> str:
     """A quantity as ``DECIMAL(38, 0)``; null if it has more than 38 decimal digits."""
     return _checked(quantity, wide.hex_to_decimal(_digits(quantity)), strict)

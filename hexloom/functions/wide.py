@@ -74,6 +74,14 @@ def hex_to_text(digits: str) -> str:
                     WHEN {digits} IS NOT NULL THEN raise_error(concat('Number too wide: 0x', {digits})) END"""
 
 
+def difference_as_double(left: str, right: str) -> str:
+    """The nearest double of the exact difference between the numbers that two runs of hex digits spell."""
+    short = f"double(bigint(conv({left}, 16, 10)) - bigint(conv({right}, 16, 10)))"
+    operands = f"transform(array({left}, {right}), operand -> {from_hex('operand')})"
+    long = let("operands", operands, let("difference", subtract("operands[0]", "operands[1]"), to_text("difference")))
+    return f"IF(greatest(octet_length({left}), octet_length({right})) <= {LIMB_DIGITS}, {short}, double({long}))"
+
+
 def _long_text(value: str, step: int) -> str:
     """Long multiplication of the limbs by their weights, ``step`` decimal digits at a time."""
     base = 10**step

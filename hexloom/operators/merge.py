@@ -21,8 +21,14 @@ def _locate(stored: Version, source: DataFrame, keys: Sequence[str], within: str
     return lookup(candidates, source.select(*keys).distinct(), keys, "left_semi")
 
 
-def _file_names(located: DataFrame) -> list[str]:
-    return [row.file for row in located.select("file").distinct().collect()]
+def files_holding(stored: Version, wanted: DataFrame, within: str = "true") -> list[str]:
+    """The names of the files with a row that matches ``wanted`` in all its columns.
+
+    ``within`` is a condition that all matching rows are known to meet; it lets the search skip files.
+    """
+    if not stored.files:
+        return []
+    return [row.file for row in _locate(stored, wanted, wanted.columns, within).select("file").distinct().collect()]
 
 
 def best_per_key(source: DataFrame, keys: Sequence[str], columns: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
@@ -41,18 +47,26 @@ def best_per_key(source: DataFrame, keys: Sequence[str], columns: Sequence[str],
 def _updated(stored: Version, file_names: list[str], changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of some files with the changes applied, laid out for writing."""
     updated = changes.schema["changed"].dataType.names
-    rows = lookup(stored.read(file_names), broadcast_if_small(changes), keys, "left").selectExpr(
+    rows = lookup(stored.only(file_names).read(), broadcast_if_small(changes), keys, "left").selectExpr(
         *(f"IF(changed IS NULL, {c}, changed.{c}) AS {c}" if c in updated else f"`{c}`" for c in stored.schema.names)
     )
     return rows if is_small(changes) else stored.table.spread(rows)
 
 
 def update_columns(
-    stored: Version, source: DataFrame, keys: Sequence[str], columns: Sequence[str], prefer: Sequence[str] = ()
+    stored: Version,
+    source: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    prefer: Sequence[str] = (),
+    among: Version | None = None,
 ) -> None:
-    """Give every stored row the ``columns`` of the best source row with its key. Nothing is inserted."""
+    """Give every stored row the ``columns`` of the best source row with its key. Nothing is inserted.
+
+    ``among`` is a part of the table that is known to hold all matching rows.
+    """
     with Staged(best_per_key(source, keys, columns, prefer), keys="count(*)") as changes:
-        file_names = _file_names(_locate(stored, changes.rows, keys)) if changes.metrics["keys"] else []
+        file_names = files_holding(among or stored, changes.rows.select(*keys)) if changes.metrics["keys"] else []
         if file_names:
             stored.change(add=_updated(stored, file_names, changes.rows, keys), drop=file_names)
 
@@ -87,14 +101,10 @@ def merge_columns(
 def replace_rows(
     stored: Version, doomed: DataFrame, rows: DataFrame | None = None, within: str = "true", batch_id: int | None = None
 ) -> None:
-    """Delete the stored rows that match ``doomed`` in all its columns, and add ``rows`` as they are laid out.
-
-    ``within`` is a condition that all matching rows are known to meet; it lets the search skip files.
-    """
-    keys = doomed.columns
-    file_names = _file_names(_locate(stored, doomed, keys, within)) if stored.files else []
+    """Delete the stored rows that match ``doomed`` in all its columns, and add ``rows`` as they are laid out."""
+    keys, file_names = doomed.columns, files_holding(stored, doomed, within)
     if file_names:
-        survivors = lookup(stored.read(file_names), broadcast_if_small(doomed.distinct()), keys, "left_anti")
+        survivors = lookup(stored.only(file_names).read(), broadcast_if_small(doomed.distinct()), keys, "left_anti")
         survivors = survivors if is_small(doomed) else stored.table.spread(survivors)
         rows = survivors if rows is None else survivors.unionByName(rows)
     if rows is not None:

@@ -39,8 +39,8 @@ class Staged:
     context manager, the files are removed on exit.
     """
 
-    def __init__(self, frame: DataFrame, **metrics: str):
-        spark, observation = frame.sparkSession, Observation()
+    def __init__(self, frame: DataFrame, read_with: SparkSession | None = None, **metrics: str):
+        spark, observation = read_with or frame.sparkSession, Observation()
         self._folder = OwnFolder(spark, shared_folder(spark), "stage-")
         observed = frame.observe(observation, *named(**metrics)) if metrics else frame
         observed.write.options(**WRITE_OPTIONS).parquet(self._folder.path)

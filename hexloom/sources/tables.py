@@ -7,7 +7,7 @@ in force, and a merge replaces just the files that it changes. A table has one w
 
 import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,21 +35,22 @@ class Version:
     batch_id: int = -1
     """The last micro-batch applied, for streams whose updates are not idempotent by themselves."""
 
-    def read(self, file_names: Iterable[str] | None = None) -> DataFrame:
-        """The rows of this version, or of its files with the given names."""
-        spark = self.table.spark
+    def read(self) -> DataFrame:
+        spark, data = self.table.spark, f"{self.table.path}/data"
         if self.schema is None:
             raise FileNotFoundError(f"No table at {self.table.path}")
-        files = self.files if file_names is None else _named(self.files, file_names)
-        if not files:
+        if not self.files:
             return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]).limit(0)
-        data = f"{self.table.path}/data"
-        rows = spark.read.schema(self.schema).option("basePath", data).parquet(*(f"{data}/{file}" for file in files))
+        rows = spark.read.schema(self.schema).option("basePath", data).parquet(*(f"{data}/{f}" for f in self.files))
         return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
 
+    def only(self, file_names: Iterable[str]) -> "Version":
+        """The part of this version that lies in the files with these names, for reading."""
+        return replace(self, files=_named(self.files, file_names))
+
     def rows_not_in(self, other: "Version") -> DataFrame:
         """The rows of the files that this version lists and the other does not."""
-        return self.read(file.rpartition("/")[2] for file in set(self.files) - set(other.files))
+        return replace(self, files=sorted(set(self.files) - set(other.files))).read()
 
     def change(self, add: DataFrame, drop: Iterable[str] = (), batch_id: int | None = None) -> None:
         """Publish the next version: this one without the files named in ``drop`` and with the rows of ``add``."""

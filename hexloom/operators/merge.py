@@ -79,14 +79,17 @@ def merge_columns(
     prefer: Sequence[str] = (),
     as_updates: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     as_inserts: Callable[[DataFrame], DataFrame] | None = None,
+    null_safe: bool = True,
 ) -> None:
     """Insert all source rows whose key is new; for a stored key, update only ``columns``.
 
     The source is read for its keys first, so it should be cheap. Costly work on its rows belongs in
     ``as_updates`` and ``as_inserts``, which finish the two parts; the latter also lays them out.
+    With ``null_safe=False`` a key with a null part is always new, as in a SQL ``MERGE``.
     """
     as_inserts = as_inserts or stored.table.spread
-    with Staged(_locate(stored, source, keys).distinct(), files="collect_set(file)") as matches:
+    comparable = source if null_safe else source.dropna(subset=list(keys))
+    with Staged(_locate(stored, comparable, keys).distinct(), files="collect_set(file)") as matches:
         file_names = list(matches.metrics["files"])
         if not file_names:
             stored.change(add=as_inserts(source))

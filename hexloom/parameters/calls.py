@@ -4,7 +4,7 @@ Unlike in the decoded tables, a parameter that fails does not affect the others
 trace is paired with every distinct readable ABI of its selector.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from hexloom.sources.lake import Lake
 
 MAX_BATCH_DEPTH = 32
 
-_PARAMETER = ("trace_hash", "block_hash", "abi_hash", "position", "name", "type")
+PARAMETER_COLUMNS = ("trace_hash", "block_hash", "abi_hash", "position", "name", "type")
 
 
 def paired_calls(traces: DataFrame, parameters: DataFrame, digits: str = payloads.call_digits()) -> DataFrame:
@@ -38,8 +38,8 @@ def _of_kinds(fragments: DataFrame, kinds: Sequence[str], side: str = "inputs")
 
 
 def _single_values(pairs: DataFrame) -> DataFrame:
-    read = pairs.selectExpr(*_PARAMETER, f"{abi_values.typed_value('payload', 'slot')} AS value")
-    return read.selectExpr(*_PARAMETER, "value.*", "value IS NOT NULL AS ok")
+    read = pairs.selectExpr(*PARAMETER_COLUMNS, f"{abi_values.typed_value('payload', 'slot')} AS value")
+    return read.selectExpr(*PARAMETER_COLUMNS, "value.*", "value IS NOT NULL AS ok")
 
 
 def single_parameters(lake: Lake, kind: str) -> DataFrame:
@@ -47,20 +47,21 @@ def single_parameters(lake: Lake, kind: str) -> DataFrame:
     return _single_values(paired_calls(lake.table("raw_traces"), _of_kinds(lake.fragments("method"), [kind])))
 
 
-def parameter_leaves(lake: Lake, kind: str, place: str) -> DataFrame:
-    """One row per call and leaf of a composite parameter, placed by SQL over ``leaf.path``.
-
-    A parameter that fails or has no leaves gives one row with a null leaf.
-    """
-    pairs = paired_calls(lake.table("raw_traces"), _of_kinds(lake.fragments("method"), [kind]))
+def one_row_per_leaf(pairs: DataFrame, read: Callable[[str, str], str] = abi_values.typed_value) -> DataFrame:
+    """Each ``leaf`` of each paired parameter; one that fails (not ``ok``) or has no leaves gives a null leaf."""
     return (
-        pairs.selectExpr(*_PARAMETER, f"{abi_values.leaves('layout', 'array(payload)')} AS leaves")
+        pairs.selectExpr(*PARAMETER_COLUMNS, f"{abi_values.leaves('layout', 'array(payload)', read)} AS leaves")
         .selectExpr("*", "leaves IS NOT NULL AS ok")
-        .selectExpr(*_PARAMETER, "ok", "explode_outer(leaves) AS leaf")
-        .selectExpr(*_PARAMETER, place, "leaf.value.*", "ok")
+        .selectExpr(*PARAMETER_COLUMNS, "ok", "explode_outer(leaves) AS leaf")
     )
 
 
+def parameter_leaves(lake: Lake, kind: str, place: str) -> DataFrame:
+    """One row per call and leaf of a composite parameter, placed by SQL over ``leaf.path``."""
+    pairs = paired_calls(lake.table("raw_traces"), _of_kinds(lake.fragments("method"), [kind]))
+    return one_row_per_leaf(pairs).selectExpr(*PARAMETER_COLUMNS, place, "leaf.value.*", "ok")
+
+
 def abi_word_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer, address, boolean and fixed-bytes parameters of all calls."""
     return single_parameters(Lake(spark, data_dir), "word")

@@ -1,11 +1,11 @@
-"""Where the compatible decoding of the stored tables departs from the public encoding standard."""
+"""Call parameters by the public encoding standard, and where the compatible decoding departs from it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.functions import abi_standard, abi_values, payloads, quantities
 from hexloom.functions.sql import let, record
 from hexloom.operators.decoding import METHODS
-from hexloom.parameters.calls import paired_calls
+from hexloom.parameters.calls import PARAMETER_COLUMNS, one_row_per_leaf, paired_calls
 from hexloom.parameters.catalogue import placed_parameters
 from hexloom.sources.lake import Lake
 from hexloom.sources.scratch import stage
@@ -20,6 +20,19 @@ def _standard_leaf(payload: str, slot: str) -> str:
     return let("exact", abi_standard.exact_value(payload, slot), f"CASE WHEN exact IS NOT NULL THEN {leaf} END")
 
 
+def standard_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every leaf of every call parameter by the standard, with integers as exact text.
+
+    A parameter that is damaged or has no leaves gives one row with an empty path and no value;
+    ``ok`` is false only if it is damaged.
+    """
+    lake = Lake(spark, data_dir)
+    pairs = paired_calls(lake.table("raw_traces"), placed_parameters(lake.fragments("method"), METHODS, standard=True))
+    return one_row_per_leaf(pairs, _standard_leaf).selectExpr(
+        *PARAMETER_COLUMNS, "coalesce(leaf.path, '') AS path", "leaf.value.type AS leaf_type", "leaf.value.text AS value", "ok"
+    )
+
+
 def standard_decode_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaves of all call parameters whose standard and compatible values differ, and in what way.
 
@@ -36,9 +49,8 @@ def standard_decode_differences(spark: SparkSession, data_dir: str) -> DataFrame
     standard = placed_parameters(lake.fragments("method"), METHODS, standard=True)
     both = stage(compatible.join(standard.selectExpr(*parameter, "layout AS standard_layout"), parameter))
 
-    described = ["trace_hash", "block_hash", "abi_hash", "position", "name", "type"]
     decoded = paired_calls(lake.table("raw_traces"), both).selectExpr(
-        *described,
+        *PARAMETER_COLUMNS,
         f"map_from_entries({abi_values.leaves('standard_layout', 'array(payload)', _standard_leaf)}) AS by_standard",
         f"map_from_entries({abi_values.leaves('layout', 'array(payload)')}) AS by_tables",
     )
@@ -60,4 +72,4 @@ def standard_decode_differences(spark: SparkSession, data_dir: str) -> DataFrame
         compatible_value="coalesce(stored.text_value, string(stored.number_value))",
     )
     leaves = f"map_zip_with(coalesce(by_standard, map()), coalesce(by_tables, map()), (path, exact, stored) -> {compared})"
-    return decoded.selectExpr(*described, f"inline(filter(map_values({leaves}), leaf -> leaf.difference IS NOT NULL))")
+    return decoded.selectExpr(*PARAMETER_COLUMNS, f"inline(filter(map_values({leaves}), leaf -> leaf.difference IS NOT NULL))")

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -42,6 +43,7 @@ def run_models(
     *,
     full_refresh: bool = False,
     backfill: bool = False,
+    load_if_empty: bool = False,
     user_models: Sequence[UserModel] = USER_MODELS,
     threads: int = DEFAULT_THREADS,
     should_stop: Callable[[], bool] = lambda: False,
@@ -51,6 +53,7 @@ def run_models(
     All source schemas are checked before anything is written. A missing table is built in full, as
     is every table under ``full_refresh``. An existing one is extended with the blocks above its
     high-water mark or, under ``backfill``, has its undecoded rows retried; blocks ignore that flag.
+    A table that exists but is empty has no mark and takes nothing, unless ``load_if_empty`` is set.
     A failed model skips only the user models that read it. ``should_stop`` is asked before each
     table; a run that is stopped, in this or any other way, is finished by running it again.
     """
@@ -83,7 +86,8 @@ def run_models(
 
         def run_decoded(model: Model) -> Outcome:
             target = DecodedTable(model, warehouse.table(model), layouts.get(model.entity.catalogue))
-            return attempt(model.chain, model.entity.name, lambda: _refresh(target, lake, full_refresh, backfill))
+            refresh = partial(_refresh, target, lake, full_refresh, backfill, load_if_empty)
+            return attempt(model.chain, model.entity.name, refresh)
 
         outcomes = concurrently(lake.spark, run_decoded, decoded, threads)
 
@@ -95,14 +99,14 @@ def run_models(
     return outcomes + concurrently(lake.spark, run_derived, derived, threads)
 
 
-def _refresh(target: DecodedTable, lake: Lake, full_refresh: bool, backfill: bool) -> str:
+def _refresh(target: DecodedTable, lake: Lake, full_refresh: bool, backfill: bool, load_if_empty: bool) -> str:
     if full_refresh or not target.table.exists():
         target.build(lake.source(target.model))
         return "built"
     if backfill and target.model.entity.catalogue:
         target.backfill()
         return "backfilled"
-    target.extend(lake.source(target.model))
+    target.extend(lake.source(target.model), load_if_empty)
     return "extended"
 
 

@@ -47,7 +47,8 @@ def run_sql():
     def run(statement: str, lake_dir: str):
         with duckdb.connect() as connection:
             for name in SOURCE_SCHEMAS:
-                connection.execute(f"CREATE VIEW {name} AS FROM '{lake_dir}/{name}.parquet'")
+                table = Path(lake_dir) / f"{name}.parquet"
+                connection.execute(f"CREATE VIEW {name} AS FROM '{table / '*.parquet' if table.is_dir() else table}'")
             return connection.sql(statement).to_arrow_table()
 
     return run

@@ -7,23 +7,21 @@ from hexloom.functions.sql import let
 
 def exact_value(payload: str, slot: str) -> str:
     """A word or text slot as exact text; null if it is cut short or its padding is not clean."""
-    declared = f"try_cast(regexp_extract({slot}.type, '^[a-z]+([0-9]+)$') AS INT)"
-    padding = f"substr(word, 1, {WORD} - int(coalesce({declared}, 256) div 4))"
-    is_negative = f"substr(word, length({padding}) + 1) >= '8'"
-    number = let("magnitude", f"IF(negative, {negated_word('word')}, word)", wide.hex_to_text("magnitude"))
-    integer = let(
-        "negative",
-        f"startswith({slot}.type, 'int') AND {is_negative}",
-        f"""CASE WHEN startswith(repeat(IF(negative, 'f', '0'), {WORD}), {padding})
-            THEN concat(IF(negative, '-', ''), {number}) END""",
-    )
+    bits = f"IF(endswith({slot}.type, 'int'), 256, try_cast(substring_index({slot}.type, 'int', -1) AS INT))"
+    negative = let("magnitude", negated_word("word"), f"concat('-', {wide.hex_to_text('magnitude')})")
+    integer = f"""CASE
+        WHEN startswith({slot}.type, 'uint') OR substr(word, padding + 1, 1) < '8'
+            THEN IF({all_zeros("substr(word, 1, padding)")}, {wide.hex_to_text("word")}, NULL)
+        WHEN startswith(word, repeat('f', padding)) THEN {negative} END"""
+    fixed_bytes = f"IF({all_zeros('substr(word, used + 1)')}, concat('0x', substr(word, 1, used)), NULL)"
     from_word = f"""CASE
         WHEN octet_length(word) < {WORD} THEN NULL
-        WHEN {slot}.type = 'address' AND {all_zeros("substr(word, 1, 24)")} THEN concat('0x', substr(word, 25))
-        WHEN {slot}.type RLIKE '^u?int[0-9]*$' THEN {integer}
+        WHEN {slot}.type = 'address' AND startswith(word, repeat('0', 24)) THEN concat('0x', substr(word, 25))
+        WHEN startswith({slot}.type, 'uint') OR startswith({slot}.type, 'int')
+            THEN {let("padding", f"{WORD} - int({bits} div 4)", integer)}
         WHEN {slot}.type = 'bool' AND word <= lpad('1', {WORD}, '0') THEN string(endswith(word, '1'))
-        WHEN startswith({slot}.type, 'bytes') AND {all_zeros(f"substr(word, 2 * {declared} + 1)")}
-            THEN concat('0x', substr(word, 1, 2 * {declared})) END"""
+        WHEN startswith({slot}.type, 'bytes')
+            THEN {let("used", f"2 * try_cast(substr({slot}.type, 6) AS SMALLINT)", fixed_bytes)} END"""
 
     head, origin = f"{slot}.head", f"{slot}.origin"
     announced = abi_values.size_at(payload, abi_values.offset_target(payload, head, origin))

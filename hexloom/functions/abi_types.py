@@ -38,7 +38,8 @@ def inputs(abi: str = "abi") -> str:
     return let("listed", entries(abi, "inputs"), f"IF({readable}, listed, NULL)")
 
 
-def _is_text(abi_type: str) -> str:
+def is_text(abi_type: str) -> str:
+    """Whether a type is one of the two whose content has a length of its own."""
     return f"{abi_type} IN ('string', 'bytes')"
 
 
@@ -52,7 +53,7 @@ def _is_composite(abi_type: str) -> str:
 
 def kind(abi_type: str, shapes: str = "shapes") -> str:
     """``word``, ``text``, ``tuple``, ``array``, ``nested`` or ``unsupported``."""
-    return f"""CASE WHEN {_is_text(abi_type)} THEN 'text'
+    return f"""CASE WHEN {is_text(abi_type)} THEN 'text'
                     WHEN {shapes}[{abi_type}].depth > 1 THEN 'nested'
                     WHEN {_is_tuple(abi_type)} THEN 'tuple'
                     WHEN endswith({abi_type}, ']') THEN 'array'
@@ -100,11 +101,11 @@ def _shape(standard: bool) -> str:
     is_tuple, is_open, element = _is_tuple("node.type"), "endswith(node.type, '[]')", "node.parts[0]"
     start = total_words("slice(node.parts, 1, place)", "known")
     if standard:
-        dynamic = f"exists(node.parts, part -> {_is_text('part')} OR known[part].indirect <=> true)"
+        dynamic = f"exists(node.parts, part -> {is_text('part')} OR known[part].indirect <=> true)"
         rebases = "true"
     else:
-        dynamic = f"({is_tuple} AND exists(node.parts, part -> {_is_text('part')} OR endswith(part, '[]')))"
-        pointed_at = f"{_is_text(element)} OR {_is_tuple(element)} AND known[{element}].indirect"
+        dynamic = f"({is_tuple} AND exists(node.parts, part -> {is_text('part')} OR endswith(part, '[]')))"
+        pointed_at = f"{is_text(element)} OR {_is_tuple(element)} AND known[{element}].indirect"
         rebases = f"{dynamic} OR {is_open} AND ({pointed_at})"
         start = f"IF({dynamic}, bigint(place), {start})"
     inline_words = f"try_multiply(IF({is_tuple}, 1L, node.count), {total_words('node.parts', 'known')})"

@@ -10,10 +10,21 @@ Payloads are hex digits held as binary. They may be cut anywhere: a cut word is
 remaining digits spell, and what a wholly absent word means depends on the type.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from hexloom.functions import abi_types
-from hexloom.functions.payloads import WORD, all_zeros, data_digits, signed_double, topic_list, unsigned_double
+from hexloom.functions.payloads import (
+    WORD,
+    all_zeros,
+    call_digits,
+    cut,
+    data_digits,
+    signed_double,
+    topic,
+    topic_count,
+    unsigned_double,
+)
 from hexloom.functions.sql import let, record
 
 # An array that claims more elements than this is taken for a damaged payload and fails.
@@ -74,47 +85,62 @@ def utf8(digits: str) -> str:
     return f"CASE WHEN octet_length({digits}) % 2 = 0 THEN try_validate_utf8(string(unhex({digits}))) END"
 
 
-def _scalar(payload: str, slot: str, number: Callable, plain: Callable, free_text: Callable) -> str:
-    """Read a word or text slot; null if it fails. The callables give each sort of value its form.
+class Form(NamedTuple):
+    """How values are presented: SQL for a number, for text that never needs escaping, and for any text."""
+
+    number: Callable[[str], str]
+    plain_text: Callable[[str], str]
+    free_text: Callable[[str], str]
+
+
+def _json_string(text: str) -> str:
+    return let("text", text, "CASE WHEN text IS NOT NULL THEN trim(BOTH '[]' FROM to_json(array(text))) END")
+
+
+def _text_column(text: str) -> str:
+    return record(text_value=text, number_value="double(NULL)")
+
+
+AS_JSON = Form("string({})".format, """concat('"', {}, '"')""".format, _json_string)
+AS_COLUMNS = Form(record(text_value="string(NULL)", number_value="{}").format, _text_column, _text_column)
+
+
+def word_value(abi_type: str, word: str, form: Form) -> str:
+    """The value of a type that fits in one word, given that word's digits. Uses no lambda, so it is compiled.
 
     Integers are numbers, except that an unsigned zero is the text ``0``. Booleans are the texts
-    ``True`` and ``False``. Addresses and bytes are ``0x`` text, and fixed bytes keep the whole word.
+    ``True`` and ``False``. Addresses and fixed bytes are ``0x`` text; the latter keep the whole word.
     """
-    from_word = f"""CASE
-        WHEN startswith({slot}.type, 'uint')
-            THEN IF({all_zeros("word")}, {plain("'0'")}, {number(unsigned_double("word"))})
-        WHEN startswith({slot}.type, 'bytes') THEN {plain("concat('0x', word)")}
-        WHEN {slot}.type = 'bool' AND word != '' THEN {plain("IF(endswith(word, '0'), 'False', 'True')")}
-        WHEN startswith({slot}.type, 'int') AND word != '' THEN {number(signed_double("word"))} END"""
-    from_content = f"""IF({slot}.type = 'bytes', {plain("concat('0x', digits)")}, {free_text(utf8("digits"))})"""
-    address = f"concat('0x', {digits_at(payload, f'{slot}.head + 24', '40')})"
     return f"""CASE
-        WHEN {slot}.type = 'address' THEN {plain(address)}
-        WHEN {slot}.type IN ('string', 'bytes')
-            THEN {let("digits", content(payload, f"{slot}.head", f"{slot}.origin"), from_content)}
-        ELSE {let("word", digits_at(payload, f"{slot}.head"), from_word)} END"""
+        WHEN {abi_type} = 'address' THEN {form.plain_text(f"concat('0x', {cut(word, 25, 40)})")}
+        WHEN startswith({abi_type}, 'uint')
+            THEN IF({all_zeros(word)}, {form.plain_text("'0'")}, {form.number(unsigned_double(word))})
+        WHEN startswith({abi_type}, 'bytes') THEN {form.plain_text(f"concat('0x', {word})")}
+        WHEN {abi_type} = 'bool' AND {word} != '' THEN {form.plain_text(f"IF(endswith({word}, '0'), 'False', 'True')")}
+        WHEN startswith({abi_type}, 'int') AND {word} != '' THEN {form.number(signed_double(word))} END"""
 
 
-def typed_value(payload: str, slot: str) -> str:
-    """A word or text slot as a struct with one of ``text_value`` and ``number_value``; null if it fails."""
+def text_value(payload: str, slot: str, form: Form) -> str:
+    """The value of a ``string`` slot, or of a ``bytes`` slot as ``0x`` text."""
+    as_bytes, as_string = form.plain_text("concat('0x', digits)"), form.free_text(utf8("digits"))
+    digits = content(payload, f"{slot}.head", f"{slot}.origin")
+    return let("digits", digits, f"IF({slot}.type = 'bytes', {as_bytes}, {as_string})")
 
-    def as_text(text: str) -> str:
-        return record(text_value=text, number_value="double(NULL)")
 
-    def as_number(number: str) -> str:
-        return record(text_value="string(NULL)", number_value=number)
+def slot_value(payload: str, slot: str, form: Form) -> str:
+    """The value of a word or text slot. If it fails, the value is null, or a struct of nulls."""
+    from_word = let("word", digits_at(payload, f"{slot}.head"), word_value(f"{slot}.type", "word", form))
+    return f"IF({abi_types.is_text(f'{slot}.type')}, {text_value(payload, slot, form)}, {from_word})"
 
-    read = "CASE WHEN typed.text_value IS NOT NULL OR typed.number_value IS NOT NULL THEN typed END"
-    return let("typed", _scalar(payload, slot, as_number, as_text, as_text), read)
 
-
-def _json_string(text: str) -> str:
-    return let("text", text, "CASE WHEN text IS NOT NULL THEN trim(BOTH '[]' FROM to_json(array(text))) END")
+def was_read(value: str) -> str:
+    """Whether a value in the form ``AS_COLUMNS`` did not fail."""
+    return f"({value}.text_value IS NOT NULL OR {value}.number_value IS NOT NULL)"
 
 
-def _json_value(payload: str, slot: str) -> str:
-    value = _scalar(payload, slot, "string({})".format, """concat('"', {}, '"')""".format, _json_string)
-    return f"coalesce({value}, CASE {slot}.type WHEN {_EMPTY} THEN '' END)"
+def typed_value(payload: str, slot: str) -> str:
+    """A word or text slot as a struct with one of ``text_value`` and ``number_value``; null if it fails."""
+    return let("typed", slot_value(payload, slot, AS_COLUMNS), f"CASE WHEN {was_read('typed')} THEN typed END")
 
 
 def _leaf_slots(layout: str, **labels: str) -> str:
@@ -147,9 +173,20 @@ def placement(data: str = "data", topics: str = "topics") -> str:
     return f"CASE WHEN {data} IN ('', '0x') THEN 'topics' WHEN contains({topics}, ',') THEN 'flagged' ELSE 'data' END"
 
 
+def call_payloads(call_input: str = "input") -> str:
+    """A call's payloads: just the one after its selector."""
+    return f"array({call_digits(call_input)})"
+
+
 def log_payloads(data: str = "data", topics: str = "topics") -> str:
-    """A log's payloads: its data first, then each topic after the event id."""
-    return f"transform({topic_list(topics)}, (topic, place) -> {data_digits(f'IF(place = 0, {data}, topic)')})"
+    """A log's payloads: its data, then the three topics that may follow the event id; null where absent."""
+    indexed = (f"IF({topic_count(topics)} > {n}, {data_digits(topic(n, topics))}, NULL)" for n in (1, 2, 3))
+    return f"array({data_digits(data)}, {', '.join(indexed)})"
+
+
+def head_word(payloads: str, slot: str) -> str:
+    """The digits of a slot's head."""
+    return digits_at(f"get({payloads}, {slot}.source)", f"{slot}.head")
 
 
 def placed(entries: str, shapes: str = "shapes", where: str = "'data'") -> str:
@@ -183,12 +220,13 @@ def _slot(parameter: str, **labels: str) -> str:
 
 def object_layout(parameters: str, shapes: str = "shapes") -> str:
     """The layout for :func:`json_object` of placed parameters. Of equal names, the last is shown."""
-    slot = _slot(
-        "entry",
-        shown=f"NOT exists({parameters}, other -> other.name = entry.name AND other.position > entry.position)",
-        before=f"concat(',', {_json_string('entry.name')}, ':')",
-        after="''",
-    )
+
+    def is_shown(entry: str) -> str:
+        return f"NOT array_contains(slice({parameters}.name, {entry}.position + 1, size({parameters})), {entry}.name)"
+
+    follows_another = f"exists({parameters}, other -> other.position < entry.position AND {is_shown('other')})"
+    key = f"concat(IF({follows_another}, ',', ''), {_json_string('entry.name')}, ':')"
+    slot = _slot("entry", shown=is_shown("entry"), before=key, after="''")
     return record(
         slots=f"transform({parameters}, entry -> {slot})",
         shapes=shapes,
@@ -204,11 +242,11 @@ def json_object(layout: str, payloads: str) -> str:
         before="IF(i = 1, concat(slot.before, '['), ',')",
         after="IF(bigint(i) >= extent.count, concat(']', slot.after), '')",
     )
+    value = f"coalesce({slot_value(_PAYLOAD, 'slot', AS_JSON)}, CASE slot.type WHEN {_EMPTY} THEN '' END)"
     # A hidden parameter is repeated zero times: it adds no text, but its failure still gives null.
-    piece = f"repeat(concat(slot.before, {_json_value(_PAYLOAD, 'slot')}, slot.after), int(slot.shown))"
-    whole = """CASE WHEN NOT exists(pieces, piece -> piece IS NULL)
-               THEN concat('{', trim(LEADING ',' FROM concat_ws('', pieces)), '}') END"""
+    piece = f"repeat(concat(slot.before, {value}, slot.after), int(slot.shown))"
     pieces = let("payloads", payloads, f"transform({slots}, slot -> {piece})")
+    whole = "CASE WHEN NOT exists(pieces, piece -> piece IS NULL) THEN concat('{', concat_ws('', pieces), '}') END"
     return f"CASE WHEN {layout}.slots IS NOT NULL THEN {let('pieces', pieces, whole)} END"
 
 

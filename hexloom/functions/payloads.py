@@ -4,6 +4,14 @@ WORD = 64
 SELECTOR_LENGTH = 10
 ZERO_ADDRESS = "0x" + "0" * 40
 
+# A hash in a JSON array of topics, with its quotes and the comma after it.
+_LISTED_TOPIC = WORD + len('"0x",')
+
+
+def cut(text: str, start: int | str, length: int | str) -> str:
+    """``substr`` for ASCII text. It slices bytes, which is several times faster than counting characters."""
+    return f"string(substr(binary({text}), {start}, {length}))"
+
 
 def selector(call_input: str = "input") -> str:
     """The start of a call's input, which names the method; shorter if the input is cut."""
@@ -32,27 +40,31 @@ def topic_list(topics: str = "topics") -> str:
 
 def topic_count(topics: str = "topics") -> str:
     """The number of hashes in a JSON array of topics."""
-    return f"""(array_size(split({topics}, '"')) div 2)"""
+    return f"(octet_length({topics}) div {_LISTED_TOPIC})"
 
 
 def topic(position: int, topics: str = "topics") -> str:
-    """The hash at a position, counted from 0, in a JSON array of topics that is long enough."""
-    return f"""substring_index(substring_index({topics}, '"', {2 * position + 2}), '"', -1)"""
+    """The hash at a position, counted from 0, in a JSON array of topics; ``''`` if the array is too short.
+
+    The array may have a space after each comma.
+    """
+    stride = f"IF({cut(topics, _LISTED_TOPIC + 2, 1)} = ' ', {_LISTED_TOPIC + 1}, {_LISTED_TOPIC})"
+    return cut(topics, f"3 + {position} * {stride}" if position else 3, WORD + 2)
 
 
 def first_topic(topics: str = "topics") -> str:
-    """The event id: the first hash in a JSON array of topics, or null if there is none."""
-    return f"""IF(contains({topics}, '"'), {topic(0, topics)}, NULL)"""
+    """The event id; ``''`` if there are no topics."""
+    return topic(0, topics)
 
 
 def data_word(position: int, data: str = "data") -> str:
     """The digits of a payload's word, counted from 0."""
-    return f"substr({data}, {3 + WORD * position}, {WORD})"
+    return cut(data, 3 + WORD * position, WORD)
 
 
 def word_address(word: str) -> str:
     """The address in the last 40 digits of a whole word or topic."""
-    return f"concat('0x', substr({word}, -40))"
+    return f"concat('0x', {cut(word, -40, 40)})"
 
 
 def all_zeros(digits: str) -> str:
@@ -63,7 +75,7 @@ def all_zeros(digits: str) -> str:
 def unsigned_double(word: str) -> str:
     """The nearest double of one or more hex digits."""
     return f"""double(IF(startswith({word}, repeat('0', {WORD - 16})),
-                         conv({word}, 16, 10), concat('0x', {word}, 'p0')))"""
+                         conv({cut(word, WORD - 16, 17)}, 16, 10), concat('0x', {word}, 'p0')))"""
 
 
 def negated_word(word: str) -> str:

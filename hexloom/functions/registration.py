@@ -14,7 +14,7 @@ def _decode(abi: str, where: str, sources: str) -> str:
 
 def decode_call(abi: str, call_input: str) -> str:
     """The JSON object of a call's input under an ABI given per row; null if it does not decode."""
-    return _decode(abi, "'data'", f"array({payloads.call_digits(call_input)})")
+    return _decode(abi, "'data'", abi_values.call_payloads(call_input))
 
 
 def decode_event(abi: str, data: str, topics: str) -> str:

@@ -6,7 +6,7 @@ integers add limb by limb with Spark's own partial ``sum``. Carries are settled
 a result is printed. Sums stay exact for up to 10^13 terms of 256 bits.
 """
 
-from hexloom.functions.payloads import all_zeros
+from hexloom.functions.payloads import all_zeros, cut
 from hexloom.functions.sql import let, record
 
 LIMBS = 5
@@ -23,13 +23,13 @@ def _each_limb(template: str) -> str:
 
 
 def _fits(digits: str, width: int) -> str:
-    return all_zeros(f"substr({digits}, 1, octet_length({digits}) - {width})")
+    return all_zeros(cut(digits, 1, f"octet_length({digits}) - {width}"))
 
 
 def from_hex(digits: str) -> str:
     """The wide integer spelled by hex digits (no ``0x``), of at most 300 bits."""
     limbs = [
-        f"CAST(bigint(conv(substr({digits}, {-LIMB_DIGITS * place}, {LIMB_DIGITS}), 16, 10)) AS DECIMAL(38, 0))"
+        f"CAST(bigint(conv({cut(digits, -LIMB_DIGITS * place, LIMB_DIGITS)}, 16, 10)) AS DECIMAL(38, 0))"
         for place in range(1, LIMBS + 1)
     ]
     short = limbs[:2] + ["NULL"] * (LIMBS - 2)
@@ -60,15 +60,15 @@ def to_text(value: str) -> str:
 
 def hex_to_decimal(digits: str) -> str:
     """Hex digits as ``DECIMAL(38, 0)``; null if the number has more than 38 decimal digits."""
-    low = f"CAST(conv(substr({digits}, -16), 16, 10) AS DECIMAL(38, 0))"
-    high = f"CAST(conv(substr({digits}, -32, 16), 16, 10) AS DECIMAL(38, 0))"
+    low = f"CAST(conv({cut(digits, -16, 16)}, 16, 10) AS DECIMAL(38, 0))"
+    high = f"CAST(conv({cut(digits, -32, 16)}, 16, 10) AS DECIMAL(38, 0))"
     return f"""CASE WHEN {_fits(digits, 16)} THEN {low}
                     WHEN {_fits(digits, 32)} THEN try_add(try_multiply({high}, {2**64}), {low}) END"""
 
 
 def hex_to_text(digits: str) -> str:
     """Exact decimal text of the unsigned number, of at most 300 bits, that hex digits spell."""
-    return f"""CASE WHEN {_fits(digits, 16)} THEN conv(substr({digits}, -16), 16, 10)
+    return f"""CASE WHEN {_fits(digits, 16)} THEN conv({cut(digits, -16, 16)}, 16, 10)
                     WHEN {_fits(digits, LIMBS * LIMB_DIGITS)} THEN
                         coalesce(string({hex_to_decimal(digits)}), {_long_text(from_hex(digits), _STEP_FOR_WORDS)})
                     WHEN {digits} IS NOT NULL THEN raise_error(concat('Number too wide: 0x', {digits})) END"""

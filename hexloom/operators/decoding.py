@@ -21,7 +21,7 @@ class Catalogue:
     placements: tuple[str, ...]
 
 
-METHODS = Catalogue("method", payloads.selector(), "'data'", f"array({payloads.call_digits()})", ("data",))
+METHODS = Catalogue("method", payloads.selector(), "'data'", abi_values.call_payloads(), ("data",))
 EVENTS = Catalogue(
     "event", payloads.first_topic(), abi_values.placement(), abi_values.log_payloads(), abi_values.PLACEMENTS
 )

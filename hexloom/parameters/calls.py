@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hexloom import known
 from hexloom.functions import abi_values, payloads
+from hexloom.functions.abi_values import AS_COLUMNS
 from hexloom.functions.sql import let, named, record
 from hexloom.operators.decoding import METHODS
 from hexloom.operators.joins import broadcast_if_small
@@ -23,12 +24,12 @@ MAX_BATCH_DEPTH = 32
 PARAMETER_COLUMNS = ("trace_hash", "block_hash", "abi_hash", "position", "name", "type")
 
 
-def paired_calls(traces: DataFrame, parameters: DataFrame, digits: str = payloads.call_digits()) -> DataFrame:
-    """Each distinct trace, with its ``payload``, joined to the parameters under its selector.
+def paired_calls(traces: DataFrame, parameters: DataFrame, payload: str = "input") -> DataFrame:
+    """Each distinct trace, with its payload column, joined to the parameters under its selector.
 
     Traces whose selector has none of these parameters are dropped before the shuffle.
     """
-    calls = traces.selectExpr("trace_hash", "block_hash", f"{payloads.selector()} AS fragment_id", f"{digits} AS payload")
+    calls = traces.selectExpr("trace_hash", "block_hash", f"{payloads.selector()} AS fragment_id", payload)
     wanted = calls.join(broadcast_if_small(parameters.select("fragment_id")), "fragment_id", "left_semi")
     return wanted.distinct().join(broadcast_if_small(parameters), "fragment_id")
 
@@ -37,20 +38,29 @@ def _of_kinds(fragments: DataFrame, kinds: Sequence[str], side: str = "inputs")
     return placed_parameters(fragments, METHODS, side).where(F.col("kind").isin(*kinds))
 
 
-def _single_values(pairs: DataFrame) -> DataFrame:
-    read = pairs.selectExpr(*PARAMETER_COLUMNS, f"{abi_values.typed_value('payload', 'slot')} AS value")
-    return read.selectExpr(*PARAMETER_COLUMNS, "value.*", "value IS NOT NULL AS ok")
+def _single_values(pairs: DataFrame, digits: str, kinds: Sequence[str]) -> DataFrame:
+    readers = {
+        "word": abi_values.word_value("type", "word", AS_COLUMNS),
+        "text": let("payload", digits, abi_values.text_value("payload", "slot", AS_COLUMNS)),
+    }
+    value = "CASE kind " + " ".join(f"WHEN '{kind}' THEN {readers[kind]}" for kind in kinds) + " END"
+    return (
+        pairs.selectExpr("*", f"{abi_values.digits_at(digits, 'slot.head')} AS word")
+        .selectExpr(*PARAMETER_COLUMNS, f"{value} AS value")
+        .selectExpr(*PARAMETER_COLUMNS, "value.*", f"{abi_values.was_read('value')} AS ok")
+    )
 
 
 def single_parameters(lake: Lake, kind: str) -> DataFrame:
     """One row per call and parameter of kind ``word`` or ``text``."""
-    return _single_values(paired_calls(lake.table("raw_traces"), _of_kinds(lake.fragments("method"), [kind])))
+    pairs = paired_calls(lake.table("raw_traces"), _of_kinds(lake.fragments("method"), [kind]))
+    return _single_values(pairs, payloads.call_digits(), [kind])
 
 
 def one_row_per_leaf(pairs: DataFrame, read: Callable[[str, str], str] = abi_values.typed_value) -> DataFrame:
     """Each ``leaf`` of each paired parameter; one that fails (not ``ok``) or has no leaves gives a null leaf."""
     return (
-        pairs.selectExpr(*PARAMETER_COLUMNS, f"{abi_values.leaves('layout', 'array(payload)', read)} AS leaves")
+        pairs.selectExpr(*PARAMETER_COLUMNS, f"{abi_values.leaves('layout', METHODS.row_payloads, read)} AS leaves")
         .selectExpr("*", "leaves IS NOT NULL AS ok")
         .selectExpr(*PARAMETER_COLUMNS, "ok", "explode_outer(leaves) AS leaf")
     )
@@ -91,8 +101,9 @@ def trace_return_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words and texts that successful calls returned, by the outputs of their descriptions."""
     lake = Lake(spark, data_dir)
     returned = lake.table("raw_traces").where("error IS NULL AND startswith(output, '0x')")
-    outputs = _of_kinds(lake.fragments("method"), ["word", "text"], side="outputs")
-    return _single_values(paired_calls(returned, outputs, payloads.data_digits("output"))).drop("name")
+    kinds = ["word", "text"]
+    pairs = paired_calls(returned, _of_kinds(lake.fragments("method"), kinds, side="outputs"), "output")
+    return _single_values(pairs, payloads.data_digits("output"), kinds).drop("name")
 
 
 def inner_calls(call_input: str, batch_selector: str, max_depth: int = MAX_BATCH_DEPTH) -> str:

@@ -23,15 +23,20 @@ def abi_event_params(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = lake.table("raw_logs").selectExpr("block_hash", log_index, "removed", "topics", "data").distinct()
     pairs = decoding.attach(logs, placed_parameters(lake.fragments("event"), EVENTS), EVENTS)
     parameter = ["block_hash", "log_index", "removed", "abi_hash", "position", "name", "type"]
-    value = "IF(kind IN ('word', 'text'), leaves[0].value, NULL)"
-    return pairs.selectExpr(
-        *parameter, "kind", "slot.source", f"{abi_values.leaves('layout', EVENTS.row_payloads)} AS leaves"
+    with_word = pairs.selectExpr("*", f"{abi_values.head_word(EVENTS.row_payloads, 'slot')} AS word")
+    value = "CASE kind WHEN 'word' THEN word_value WHEN 'text' THEN leaves[0].value END"
+    return with_word.selectExpr(
+        *parameter,
+        "kind",
+        "slot.source",
+        f"{abi_values.word_value('type', 'word', abi_values.AS_COLUMNS)} AS word_value",
+        f"IF(kind = 'word', NULL, {abi_values.leaves('layout', EVENTS.row_payloads)}) AS leaves",
     ).selectExpr(
         *parameter,
         "CASE WHEN source = 0 THEN 'data' WHEN source > 0 THEN 'topic' END AS source",
-        f"{value}.text_value AS text_value",
-        f"{value}.number_value AS number_value",
-        "leaves IS NOT NULL AS ok",
+        f"({value}).text_value AS text_value",
+        f"({value}).number_value AS number_value",
+        f"IF(kind = 'word', {abi_values.was_read('word_value')}, leaves IS NOT NULL) AS ok",
     )
 
 

@@ -20,6 +20,12 @@ def _standard_leaf(payload: str, slot: str) -> str:
     return let("exact", abi_standard.exact_value(payload, slot), f"CASE WHEN exact IS NOT NULL THEN {leaf} END")
 
 
+def _plainly_agrees(abi_type: str, word: str) -> str:
+    """A cheap test that settles most parameters: a whole address or hash, or a ``uint256`` below 2^52."""
+    zeros = f"CASE {abi_type} WHEN 'address' THEN 24 WHEN 'uint256' THEN 51 WHEN 'bytes32' THEN 0 END"
+    return f"coalesce(octet_length({word}) = {payloads.WORD} AND startswith({word}, repeat('0', {zeros})), false)"
+
+
 def standard_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every call parameter by the standard, with integers as exact text.
 
@@ -45,14 +51,16 @@ def standard_decode_differences(spark: SparkSession, data_dir: str) -> DataFrame
     ``padding``           fixed bytes that are shown with the rest of their word
     """
     lake, parameter = Lake(spark, data_dir), ["fragment_id", "abi_hash", "position"]
-    compatible = placed_parameters(lake.fragments("method"), METHODS).select(*parameter, "name", "type", "layout")
+    compatible = placed_parameters(lake.fragments("method"), METHODS).select(*parameter, "name", "type", "slot", "layout")
     standard = placed_parameters(lake.fragments("method"), METHODS, standard=True)
     both = stage(compatible.join(standard.selectExpr(*parameter, "layout AS standard_layout"), parameter))
 
-    decoded = paired_calls(lake.table("raw_traces"), both).selectExpr(
+    pairs = paired_calls(lake.table("raw_traces"), both)
+    settled = _plainly_agrees("type", abi_values.head_word(METHODS.row_payloads, "slot"))
+    decoded = pairs.where(f"NOT {settled}").selectExpr(
         *PARAMETER_COLUMNS,
-        f"map_from_entries({abi_values.leaves('standard_layout', 'array(payload)', _standard_leaf)}) AS by_standard",
-        f"map_from_entries({abi_values.leaves('layout', 'array(payload)')}) AS by_tables",
+        f"map_from_entries({abi_values.leaves('standard_layout', METHODS.row_payloads, _standard_leaf)}) AS by_standard",
+        f"map_from_entries({abi_values.leaves('layout', METHODS.row_payloads)}) AS by_tables",
     )
     difference = """CASE
         WHEN by_tables IS NULL THEN 'compatible_fails'

@@ -1,5 +1,6 @@
 """Hex quantities and wide integers, against Python's own integers."""
 
+import json
 import random
 from datetime import datetime
 from decimal import Decimal
@@ -88,7 +89,9 @@ def test_close_wide_numbers_are_subtracted_exactly(spark):
 
 
 def test_topics_are_split_with_or_without_spaces(spark):
-    texts = ['["0xa","0xb"]', '["0xa", "0xb"]', '["0xa"]', "[]", "", None]
-    assert _evaluate(spark, payloads.topic_list("x"), texts) == [["0xa", "0xb"], ["0xa", "0xb"], ["0xa"], [], [], None]
-    assert _evaluate(spark, payloads.first_topic("x"), texts) == ["0xa", "0xa", "0xa", None, None, None]
-    assert _evaluate(spark, payloads.topic_count("x"), texts) == [2, 2, 1, 0, 0, None]
+    hashes = [f"0x{word(number)}" for number in range(4)]
+    texts = [json.dumps(hashes, separators=(",", ":")), json.dumps(hashes), json.dumps(hashes[:1]), "[]", "", None]
+    assert _evaluate(spark, payloads.topic_list("x"), texts) == [hashes, hashes, hashes[:1], [], [], None]
+    assert _evaluate(spark, payloads.first_topic("x"), texts) == [hashes[0]] * 3 + ["", "", None]
+    assert _evaluate(spark, payloads.topic(3, "x"), texts) == [hashes[3]] * 2 + ["", "", "", None]
+    assert _evaluate(spark, payloads.topic_count("x"), texts) == [4, 4, 1, 0, 0, None]

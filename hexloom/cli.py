@@ -8,12 +8,15 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 import hexloom
+from hexloom.operators.merge import compact
 from hexloom.plans import repairs
+from hexloom.plans.figures import backlog
 from hexloom.plans.models import Warehouse
 from hexloom.plans.runner import run_models
+from hexloom.plans.user_models import USER_MODELS, load_sql_models
 from hexloom.session import DEFAULT_THREADS, build_session
 from hexloom.sources.lake import Lake
-from hexloom.sources.registry import CHAINS, ENTITIES, SOURCE_SCHEMAS
+from hexloom.sources.registry import CHAINS, ENTITIES, SOURCE_SCHEMAS, find_model
 from hexloom.sources.tables import materialize
 from hexloom.streaming import decoded, summaries
 from hexloom.streaming.feeds import LiveLake
@@ -50,6 +53,7 @@ def _run(lake: Lake, arguments: argparse.Namespace) -> int:
         full_refresh=arguments.full_refresh,
         backfill=arguments.backfill,
         load_if_empty=arguments.load_if_empty,
+        user_models=[*USER_MODELS, *(load_sql_models(arguments.sql_models) if arguments.sql_models else [])],
         threads=arguments.threads,
     )
     for outcome in outcomes:
@@ -77,6 +81,15 @@ def _replay_blocks(lake: Lake, arguments: argparse.Namespace) -> None:
     repairs.replay_blocks(lake, Warehouse(lake.spark, arguments.out), arguments.chain, arguments.since)
 
 
+def _status(lake: Lake, arguments: argparse.Namespace) -> None:
+    backlog(lake, Warehouse(lake.spark, arguments.out), arguments.chain).show()
+
+
+def _compact(lake: Lake, arguments: argparse.Namespace) -> None:
+    for entity in ENTITIES:
+        compact(Warehouse(lake.spark, arguments.out).table(find_model(arguments.chain, entity)).current())
+
+
 def _stream(lake: Lake, arguments: argparse.Namespace) -> None:
     job = STREAMS[arguments.name](lake, f"{arguments.out}/streams/{arguments.name}")
     trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
@@ -104,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "build missing tables and extend existing ones")
     run.add_argument("--chains", nargs="+", choices=CHAINS, default=CHAINS)
     run.add_argument("--models", nargs="+", help="blocks, transactions, logs, traces or user models; by default all")
+    run.add_argument("--sql-models", help="a local folder of further user models, as <chain>/<name>.sql")
     run.add_argument("--threads", type=int, default=DEFAULT_THREADS, help="how many models run at a time")
     run.add_argument("--load-if-empty", action="store_true", help="let a stored but empty table take all rows")
     mode = run.add_mutually_exclusive_group()
@@ -117,8 +131,10 @@ def _parser() -> argparse.ArgumentParser:
     rollback = command("roll-back", _roll_back, "delete the rows of blocks that later arrivals replaced")
     replay = command("replay-blocks", _replay_blocks, "rewrite the stored blocks from a block time on")
     replay.add_argument("--since", type=datetime.fromisoformat, required=True, help="a date or time in UTC")
-    for repair in (late, rollback, replay):
-        repair.add_argument("--chain", choices=CHAINS, default="main")
+    status = command("status", _status, "show each table's high-water mark and the raw rows that it lacks")
+    compaction = command("compact", _compact, "rewrite small files as few clustered ones")
+    for per_chain in (late, rollback, replay, status, compaction):
+        per_chain.add_argument("--chain", choices=CHAINS, default="main")
 
     stream = command("stream", _stream, "keep a table current from files as they land")
     stream.add_argument("name", choices=list(STREAMS))

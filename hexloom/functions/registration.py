@@ -1,5 +1,7 @@
 """The conversions and decoders as SQL functions, for models written in plain SQL."""
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 from hexloom.functions import abi_types, abi_values, payloads, quantities
@@ -37,13 +39,13 @@ _FUNCTIONS = (
 )
 
 
-def register_functions(spark: SparkSession) -> list[str]:
-    """Create the functions in a session and return their names. Spark inlines them into each query.
+def register_functions(spark: SparkSession, only: Collection[str] | None = None) -> None:
+    """Create the functions in a session, or ``only`` those named. Spark inlines them into each query.
 
     ``decode_call`` and ``decode_event`` work out the ABI's layout for every row, which suits ad hoc
     queries. Whole tables are faster through :mod:`hexloom.operators.decoding`.
     """
     for name, builder, parameters, result in _FUNCTIONS:
-        signature = ", ".join(f"{parameter} STRING" for parameter in parameters)
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({signature}) RETURNS {result} RETURN {builder(*parameters)}")
-    return [name for name, *_ in _FUNCTIONS]
+        if only is None or name in only:
+            head = f"{name}({', '.join(f'{parameter} STRING' for parameter in parameters)})"
+            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {head} RETURNS {result} RETURN {builder(*parameters)}")

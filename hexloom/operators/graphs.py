@@ -10,6 +10,7 @@ from hexloom.operators.joins import lookup, union_all
 from hexloom.sources.scratch import Staged, stage
 
 _ITERATIONS_PER_STAGE = 5
+_DEAD_ENDS = "-1L"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -38,36 +39,43 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _transitions(edges: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The ``share`` of its score that each numbered ``source`` passes to each ``target``.
+
+    A node without targets spreads its score over all nodes. The joint score of such dead ends is held
+    by one extra node, which gets a copy of every edge into them and has an edge to every node.
+    """
+    from_nodes = lookup(edges, nodes.toDF("source", "outgoing", "sender"), ["source"])
+    followed = from_nodes.selectExpr("sender AS source", "target AS node", "double(weight) / outgoing AS share")
+    spread = nodes.selectExpr("*", f"{_DEAD_ENDS} AS source", f"1D / {max(size, 1)} AS share")
+    arrows = union_all([lookup(followed, nodes, ["node"]), spread]).selectExpr(
+        "source", f"stack(2, number, share, {_DEAD_ENDS}, IF(outgoing IS NULL, share, 0D)) AS (target, share)"
+    )
+    merged = arrows.groupBy("source", "target").agg(*named(share="sum(share)"))
+    return merged.where(f"share > 0 OR source = {_DEAD_ENDS}")
+
+
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``score`` of each ``node`` on distinct edges (``source``, ``target``, ``weight``), from a uniform start.
 
-    A node without targets spreads its score over all nodes. Their joint score is held by one extra
-    node, with a null id, that gets a copy of every edge into them and has an edge to every node. An
-    iteration is then one join and one aggregate, and needs no total to be fetched in between.
+    An iteration is one join and one aggregate on node numbers, and needs no total to be fetched in between.
     """
     ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
-    nodes = Staged(ends.groupBy("node").agg(*named(outgoing="sum(weight)")), size="count(*)")
-    uniform = f"{1 / max(nodes.metrics['size'], 1)!r}D"
-
-    followed = lookup(edges, nodes.rows.toDF("source", "outgoing"), ["source"])
-    followed = followed.selectExpr("source", "target AS node", "double(weight) / outgoing AS share")
-    spread = nodes.rows.selectExpr("*", f"{uniform} AS share")
-    arrows = union_all([lookup(followed, nodes.rows, ["node"]), spread]).selectExpr(
-        "source", "share", "explode(IF(outgoing IS NULL, array(node, NULL), array(node))) AS target"
-    )
-    keep_extra_node = nodes.rows.selectExpr("0D AS share")
-    arrows = stage(union_all([arrows, keep_extra_node]).groupBy("source", "target").agg(*named(share="sum(share)")))
+    weights = ends.groupBy("node").agg(*named(outgoing="sum(weight)"))
+    nodes = Staged(weights.selectExpr("*", "monotonically_increasing_id() AS number"), size="count(*)")
+    transitions = stage(_transitions(edges, nodes.rows, nodes.metrics["size"]))
 
-    passed_on = f"sum(share * ({damping!r}D * score + IF(source IS NULL, 1D - {damping!r}D, 0D)))"
-    scores, staged = arrows.where("source IS NULL").select("target", "share"), None
+    received = f"sum(share * ({damping!r}D * score + IF(source = {_DEAD_ENDS}, 1D - {damping!r}D, 0D)))"
+    scores, staged = transitions.where(f"source = {_DEAD_ENDS}").selectExpr("target", "share AS score"), None
     for iteration in range(1, iterations + 1):
-        scores = lookup(arrows, scores.toDF("source", "score"), ["source"]).groupBy("target").agg(F.expr(passed_on))
+        passed_on = lookup(transitions, scores.toDF("source", "score"), ["source"])
+        scores = passed_on.groupBy("target").agg(*named(score=received))
         if iteration % _ITERATIONS_PER_STAGE == 0 and iteration < iterations:
-            previous, staged = staged, Staged(scores.toDF("node", "score"))
+            previous, staged = staged, Staged(scores)
             scores = staged.rows
             if previous:
                 previous.discard()
-    return scores.toDF("node", "score").where("node IS NOT NULL")
+    return nodes.rows.join(scores.toDF("number", "score"), "number").select("node", "score")
 
 
 def earliest_arrivals(moves: DataFrame, start: str, max_hops: int) -> DataFrame:

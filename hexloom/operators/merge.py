@@ -13,12 +13,14 @@ from hexloom.operators.joins import broadcast_if_small, is_small, lookup
 from hexloom.sources.scratch import Staged
 from hexloom.sources.tables import Version
 
+SMALL_FILE_BYTES = 32 * 1024 * 1024
+
 
 def _locate(stored: Version, source: DataFrame, keys: Sequence[str], within: str = "true") -> DataFrame:
     """The stored keys that occur in the source, with the name of the ``file`` that holds them."""
     file_name = "_metadata.file_name" if stored.files else "string(NULL)"
     candidates = stored.read().where(within).selectExpr(*keys, f"{file_name} AS file")
-    return lookup(candidates, source.select(*keys).distinct(), keys, "left_semi")
+    return lookup(candidates, broadcast_if_small(source.select(*keys).distinct()), keys, "left_semi")
 
 
 def files_holding(stored: Version, wanted: DataFrame, within: str = "true") -> list[str]:
@@ -124,3 +126,11 @@ def not_stored(stored: Version, rows: DataFrame, keys: Sequence[str], within: st
     if not stored.files:
         return rows
     return lookup(rows, stored.read().where(within).select(*keys), keys, "left_anti")
+
+
+def compact(stored: Version, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
+    """Rewrite the small files that frequent runs leave as few clustered ones. No row changes."""
+    file_names = [name for name, size in stored.file_sizes().items() if size < small_file_bytes]
+    if len(file_names) > 1:
+        rows = stored.only(file_names).read()
+        stored.change(add=stored.table.spread(rows) if stored.table.cluster_by else rows.hint("rebalance"), drop=file_names)

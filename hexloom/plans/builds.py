@@ -14,7 +14,7 @@ from hexloom.operators.joins import union_all
 from hexloom.plans.figures import table_figures
 from hexloom.plans.models import Warehouse, flag_decoded, fragment_layouts, rows_to_store, typed_rows
 from hexloom.plans.runner import raise_failures, run_models
-from hexloom.plans.user_models import UserModel, contract_calls
+from hexloom.plans.user_models import CONTRACT_CALLS, DAILY_METHOD_USAGE, UserModel, contract_calls
 from hexloom.session import concurrently
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import CHAINS, FURTHER_CHAINS, TRANSACTIONS, find_model
@@ -29,6 +29,13 @@ def build_tables(lake: Lake, chains: Sequence[str], entities: Sequence[str], out
     return warehouse
 
 
+def build_user_model(lake: Lake, model: UserModel, out_dir: str | None = None) -> DataFrame:
+    """Bring the decoded tables that a model reads up to date, then replace its table and read that back."""
+    warehouse = Warehouse(lake.spark, out_dir)
+    raise_failures(run_models(lake, warehouse, [model.chain], [*model.reads, model.name], user_models=[model]))
+    return warehouse.derived_table(model.chain, model.name).read()
+
+
 def _build(spark: SparkSession, data_dir: str, chain: str, entity: str, out_dir: str | None) -> DataFrame:
     return build_tables(Lake(spark, data_dir), [chain], [entity], out_dir).read(chain, entity)
 
@@ -92,10 +99,12 @@ def contract_calls_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
     ``selection`` takes the ``contract``, ``signature``, ``above_block`` and ``limit`` of :func:`contract_calls`.
     """
-    model = UserModel("contract_calls", "main", "transactions", partial(contract_calls, **selection))
-    warehouse, names = Warehouse(spark, out_dir), [model.entity, model.name]
-    raise_failures(run_models(Lake(spark, data_dir), warehouse, [model.chain], names, user_models=[model]))
-    return warehouse.derived_table(model.chain, model.name).read()
+    return build_user_model(Lake(spark, data_dir), replace(CONTRACT_CALLS, transform=partial(contract_calls, **selection)), out_dir)
+
+
+def daily_method_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A user's table written in SQL: the successful calls and senders of each method per day."""
+    return build_user_model(Lake(spark, data_dir), DAILY_METHOD_USAGE, out_dir)
 
 
 def run_all_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:

@@ -1,13 +1,16 @@
-"""Figures on what the stored tables hold."""
+"""Figures on what the stored tables hold, and on what they lack."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hexloom.functions.sql import named
+from hexloom.operators import merge
 from hexloom.operators.joins import union_all
-from hexloom.plans.models import Warehouse
+from hexloom.plans.models import Warehouse, high_water_mark, typed_rows
 from hexloom.session import concurrently
+from hexloom.sources.lake import Lake
 from hexloom.sources.registry import ENTITIES, find_model
 
 
@@ -43,3 +46,26 @@ def table_figures(warehouse: Warehouse, tables: Sequence[tuple[str, str]]) -> Da
         row_count="count_if(is_row)", decoded_count="sum(int(is_decoded))", max_block_number="bigint(max(block_number))"
     )
     return stored_rows(warehouse, tables).groupBy("chain", "model").agg(*figures)
+
+
+def backlog(lake: Lake, warehouse: Warehouse, chain: str) -> DataFrame:
+    """Per decoded table of a chain, its high-water mark and the distinct raw rows that it lacks.
+
+    ``pending_rows`` lie above the mark, where the next run looks. ``late_rows`` lie at or below it, or
+    the table is empty, so only a repair adds them.
+    """
+
+    def lacking(name: str) -> DataFrame:
+        model = find_model(chain, name)
+        stored, identity = warehouse.table(model).current(), model.entity.identity
+        mark = F.lit(high_water_mark(stored)).cast("bigint")
+        raw = typed_rows(model, lake.source(model)).select(*identity, "block_number").distinct()
+        return merge.not_stored(stored, raw, identity).select(
+            F.lit(chain).alias("chain"),
+            F.lit(name).alias("model"),
+            mark.alias("high_water_mark"),
+            F.count_if(F.col("block_number") > mark).alias("pending_rows"),
+            (F.count("*") - F.count_if(F.col("block_number") > mark)).alias("late_rows"),
+        )
+
+    return union_all(concurrently(lake.spark, lacking, ENTITIES))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hexloom.functions.sql import named
 from hexloom.operators.joins import union_all
 from hexloom.plans.builds import build_tables
-from hexloom.plans.figures import stored_rows, table_figures
+from hexloom.plans.figures import backlog, stored_rows, table_figures
 from hexloom.plans.models import Warehouse
 from hexloom.plans.runner import raise_failures, run_models
 from hexloom.sources.lake import Lake
@@ -107,6 +107,14 @@ def other_chains_backfill(
     )
 
 
+def table_backlog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, previous_run: datetime = PREVIOUS_RUN
+) -> DataFrame:
+    """What the main chain's tables of the previous run lack: rows that the next run will see, and late ones."""
+    lake = Lake(spark, data_dir)
+    return backlog(lake, build_tables(lake.as_of(previous_run), ["main"], list(ENTITIES), out_dir), "main")
+
+
 def scheduled_runs_with_restart(
     spark: SparkSession,
     data_dir: str,

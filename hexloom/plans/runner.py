@@ -94,7 +94,8 @@ def run_models(
     stale = {(outcome.chain, outcome.model) for outcome in outcomes if outcome.status in ("failed", "skipped")}
 
     def run_derived(model: UserModel) -> Outcome:
-        return attempt(model.chain, model.name, lambda: _derive(model, warehouse), (model.chain, model.entity) in stale)
+        is_blocked = any((model.chain, entity) in stale for entity in model.reads)
+        return attempt(model.chain, model.name, partial(_derive, model, warehouse), is_blocked)
 
     return outcomes + concurrently(lake.spark, run_derived, derived, threads)
 
@@ -111,5 +112,6 @@ def _refresh(target: DecodedTable, lake: Lake, full_refresh: bool, backfill: boo
 
 
 def _derive(model: UserModel, warehouse: Warehouse) -> str:
-    warehouse.derived_table(model.chain, model.name).replace(model.transform(warehouse.read(model.chain, model.entity)))
+    rows = model.transform(*(warehouse.read(model.chain, entity) for entity in model.reads))
+    warehouse.derived_table(model.chain, model.name).replace(rows)
     return "built"

@@ -1,22 +1,48 @@
-"""Tables that users derive from a decoded table. Each is replaced on every run, after the table it reads."""
+"""Tables that users derive from decoded tables. Each is replaced on every run, after the tables it reads."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexloom import known
+from hexloom.functions.registration import register_functions
+from hexloom.sources.registry import ENTITIES
 
 
 @dataclass(frozen=True)
 class UserModel:
-    """A table ``name``, made by ``transform`` from the decoded table of ``entity`` on ``chain``."""
+    """A table ``name`` on ``chain``. ``transform`` makes it from the decoded tables named in ``reads``, in that order."""
 
     name: str
     chain: str
-    entity: str
-    transform: Callable[[DataFrame], DataFrame]
+    reads: tuple[str, ...]
+    transform: Callable[..., DataFrame]
+
+
+def sql_model(name: str, chain: str, query: str) -> UserModel:
+    """A model from Spark SQL in which ``{blocks}``, ``{transactions}``, ``{logs}`` and ``{traces}`` name decoded tables.
+
+    The query may call the functions of :mod:`hexloom.functions.registration`. Other braces must be doubled.
+    """
+    reads = tuple(entity for entity in ENTITIES if f"{{{entity}}}" in query)
+    if not reads:
+        raise ValueError(f"Model {name} reads no decoded table")
+
+    def transform(*tables: DataFrame) -> DataFrame:
+        spark = tables[0].sparkSession
+        register_functions(spark, only=re.findall(r"\w+", query.lower()))
+        return spark.sql(query, **dict(zip(reads, tables, strict=True)))
+
+    return UserModel(name, chain, reads, transform)
+
+
+def load_sql_models(folder: str) -> list[UserModel]:
+    """The models in the local files ``<folder>/<chain>/<name>.sql``."""
+    return [sql_model(file.stem, file.parent.name, file.read_text()) for file in sorted(Path(folder).glob("*/*.sql"))]
 
 
 def parameter(decoded_column: str, path: str, data_type: str = "string") -> Column:
@@ -44,4 +70,25 @@ def contract_calls(
     return calls.select(*columns).orderBy("transaction_hash", "block_hash", "decoded_input").limit(limit)
 
 
-USER_MODELS = (UserModel("contract_calls", "main", "transactions", contract_calls),)
+CONTRACT_CALLS = UserModel("contract_calls", "main", ("transactions",), contract_calls)
+
+DAILY_METHOD_USAGE = sql_model(
+    "daily_method_usage",
+    "main",
+    """
+    WITH calls AS (
+        SELECT transaction_hash, block_hash, from_address, call_selector(input) AS selector,
+               min(hashable_signature) FILTER (WHERE is_decoded) AS signature, bool_or(is_decoded) AS is_decoded
+        FROM {transactions}
+        WHERE to_address IS NOT NULL AND length(input) >= 10
+        GROUP BY ALL
+    )
+    SELECT day, selector, min(signature) AS signature, count(*) AS calls, count_if(is_decoded) AS decoded,
+           count(DISTINCT from_address) AS senders
+    FROM calls JOIN (SELECT DISTINCT block_hash, date(`timestamp`) AS day FROM {blocks}) USING (block_hash)
+    GROUP BY day, selector
+    """,
+)
+
+# The models of a run that names none of its own.
+USER_MODELS = (CONTRACT_CALLS,)

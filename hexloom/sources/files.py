@@ -14,11 +14,14 @@ class Folder:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def find(self, pattern: str) -> list[str]:
-        """The paths below the folder that match a glob, relative to it and sorted."""
+    def find(self, pattern: str) -> dict[str, int]:
+        """The size of each file below the folder that matches a glob, by its relative path."""
         found = self._system.globStatus(self._new_path(self._path, pattern)) or []
         levels = pattern.count("/") + 1
-        return sorted("/".join(status.getPath().toString().split("/")[-levels:]) for status in found)
+        return {"/".join(status.getPath().toString().split("/")[-levels:]): status.getLen() for status in found}
+
+    def has(self, name: str) -> bool:
+        return self._system.exists(self._new_path(self._path, name))
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._new_path(self._path, name))

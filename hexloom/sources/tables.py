@@ -6,8 +6,11 @@ in force, and a merge replaces just the files that it changes. A table has one w
 """
 
 import json
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from itertools import count
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +34,8 @@ class Version:
     table: "Table"
     number: int = 0
     schema: StructType | None = None
-    files: Sequence[str] = ()
+    files: Mapping[str, int] = field(default_factory=dict)
+    """The size of each file, by its path under ``data/``."""
     batch_id: int = -1
     """The last micro-batch applied, for streams whose updates are not idempotent by themselves."""
 
@@ -44,25 +48,32 @@ class Version:
         rows = spark.read.schema(self.schema).option("basePath", data).parquet(*(f"{data}/{f}" for f in self.files))
         return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
 
+    def file_sizes(self) -> dict[str, int]:
+        """The size of each file, by its name."""
+        return {basename(path): size for path, size in self.files.items()}
+
     def only(self, file_names: Iterable[str]) -> "Version":
         """The part of this version that lies in the files with these names, for reading."""
-        return replace(self, files=_named(self.files, file_names))
+        wanted = set(file_names)
+        return replace(self, files={path: size for path, size in self.files.items() if basename(path) in wanted})
+
+    def without(self, file_names: Iterable[str]) -> "Version":
+        """The part of this version that lies outside the files with these names."""
+        return self.only(self.file_sizes().keys() - set(file_names))
 
     def rows_not_in(self, other: "Version") -> DataFrame:
         """The rows of the files that this version lists and the other does not."""
-        return replace(self, files=sorted(set(self.files) - set(other.files))).read()
+        return self.without(other.file_sizes()).read()
 
     def change(self, add: DataFrame, drop: Iterable[str] = (), batch_id: int | None = None) -> None:
         """Publish the next version: this one without the files named in ``drop`` and with the rows of ``add``."""
-        dropped = set(_named(self.files, drop))
         rows = add.selectExpr(*(f"`{name}`" for name in self.schema.names)) if self.schema else add
-        kept = [file for file in self.files if file not in dropped]
-        self.table.publish(self.number + 1, rows, kept, self.batch_id if batch_id is None else batch_id)
+        last_batch = self.batch_id if batch_id is None else batch_id
+        self.table.publish(self.number + 1, rows, self.without(drop).files, last_batch)
 
 
-def _named(files: Sequence[str], file_names: Iterable[str]) -> list[str]:
-    wanted = set(file_names)
-    return [file for file in files if file.rpartition("/")[2] in wanted]
+def _version_name(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 @dataclass(frozen=True)
@@ -75,15 +86,21 @@ class Table:
     partition_by: Sequence[str] = ()
 
     def current(self) -> Version:
+        """The latest version. Numbers have no gaps, so it is found in few probes however many there are."""
         versions = Folder(self.spark, f"{self.path}/versions")
-        names = versions.find("[0-9]*.json")
-        if not names:
+
+        def is_unused(number: int) -> bool:
+            return not versions.has(_version_name(number))
+
+        beyond = next(filter(is_unused, (4**power for power in count())))
+        number = bisect_left(range(1, beyond), True, key=is_unused)
+        if not number:
             return Version(self)
-        state = json.loads(versions.read_text(names[-1]))
-        return Version(self, state["number"], StructType.fromJson(state["schema"]), state["files"], state["batch_id"])
+        state = json.loads(versions.read_text(_version_name(number)))
+        return Version(self, number, StructType.fromJson(state["schema"]), state["files"], state["batch_id"])
 
     def exists(self) -> bool:
-        return self.current().number > 0
+        return Folder(self.spark, f"{self.path}/versions").has(_version_name(1))
 
     def read(self) -> DataFrame:
         return self.current().read()
@@ -94,19 +111,20 @@ class Table:
 
     def replace(self, rows: DataFrame) -> "Table":
         """Replace the table as a whole."""
-        self.publish(self.current().number + 1, rows)
+        self.publish(self.current().number + 1, rows, kept_files={})
         return self
 
-    def publish(self, number: int, rows: DataFrame, kept_files: Sequence[str] = (), batch_id: int = -1) -> None:
+    def publish(self, number: int, rows: DataFrame, kept_files: Mapping[str, int], batch_id: int = -1) -> None:
         """Write rows and make them, with the kept files, the version of this number."""
         folder = OwnFolder(self.spark, f"{self.path}/data", "write=w")
         ordered = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by) if self.cluster_by else rows
         writer = ordered.write.options(maxRecordsPerFile=ROWS_PER_FILE, **WRITE_OPTIONS)
         writer.partitionBy(*self.partition_by).parquet(folder.path)
-        written = [f"{folder.name}/{file}" for file in folder.find("*/" * len(self.partition_by) + "part-*.parquet")]
-        state = {"number": number, "schema": rows.schema.jsonValue(), "files": [*kept_files, *written], "batch_id": batch_id}
+        written = folder.find("*/" * len(self.partition_by) + "part-*.parquet")
+        files = {**kept_files, **{f"{folder.name}/{path}": size for path, size in written.items()}}
+        state = {"schema": rows.schema.jsonValue(), "files": files, "batch_id": batch_id}
         try:
-            Folder(self.spark, f"{self.path}/versions").publish_text(f"{number:010d}.json", json.dumps(state))
+            Folder(self.spark, f"{self.path}/versions").publish_text(_version_name(number), json.dumps(state))
         except FileExistsError as error:
             folder.remove()
             raise ConcurrentWriteError(f"Version {number} of {self.path} was written by another run") from error

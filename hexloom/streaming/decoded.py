@@ -47,11 +47,14 @@ class DecodedLogs(_DecodedStream):
 
     entity = LOGS
 
+    def __init__(self, lake: Lake, root: str | None = None, chain: str = "main"):
+        super().__init__(lake, root, chain)
+        self.retractions = self.table("retractions", "block_number")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key, heights, retractions = ["block_hash", "log_index"], heights_of(batch), self.table("retractions")
-        before = retractions.current()
+        key, heights, before = ["block_hash", "log_index"], heights_of(batch), self.retractions.current()
         before.change(add=batch.where("removed").select(*key, "block_number").distinct())
-        after, stored = retractions.current(), self.decoded.current()
+        after, stored = self.retractions.current(), self.decoded.current()
         standing = merge.not_stored(after, batch.where("NOT removed"), key, heights)
         unseen = merge.not_stored(stored, standing, key, heights)
         merge.replace_rows(stored, after.rows_not_in(before).select(*key), self.storable(unseen), heights)
@@ -61,7 +64,7 @@ class DecodedTransactions(_DecodedStream):
     """The last mined version of every transaction, if it succeeded.
 
     Its earlier version may lie at any height, so the least and greatest version of each hash are
-    kept in Spark's state store, which a batch reads by key. Use the RocksDB provider on a cluster.
+    kept in Spark's state store, which a batch reads by key; :func:`build_session` puts that on RocksDB.
     """
 
     entity = TRANSACTIONS

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hexloom.operators import merge
 from hexloom.sources.lake import Lake, declared_schema
 from hexloom.sources.scratch import output_folder
 from hexloom.sources.tables import Table
@@ -28,8 +29,11 @@ class StreamJob(ABC):
     ``lake`` holds whatever the job needs apart from its feed, such as fragments.
     """
 
+    batches_per_compaction = 100
+
     def __init__(self, lake: Lake, root: str | None = None):
         self.lake, self.spark, self.root = lake, lake.spark, output_folder(lake.spark, root)
+        self._tables: dict[str, Table] = {}
 
     @abstractmethod
     def feed(self, live: LiveLake) -> DataFrame:
@@ -44,11 +48,18 @@ class StreamJob(ABC):
         """The result as it is stored now."""
 
     def table(self, name: str, *cluster_by: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", cluster_by)
+        """Declare one of the job's tables."""
+        return self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}", cluster_by))
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id)
+        if (batch_id + 1) % self.batches_per_compaction == 0:
+            for table in self._tables.values():
+                merge.compact(table.current())
 
     def start(self, live: LiveLake, **trigger) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.feed(live).writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = self.feed(live).writeStream.outputMode("update").foreachBatch(self._process)
         return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, live: LiveLake) -> None:

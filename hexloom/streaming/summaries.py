@@ -8,7 +8,7 @@ from hexloom.functions.sql import named, record
 from hexloom.functions.times import hour_of
 from hexloom.operators import merge
 from hexloom.operators.events import event_rows
-from hexloom.operators.joins import lookup, union_all
+from hexloom.operators.joins import broadcast_if_small, lookup, union_all
 from hexloom.operators.versions import greatest_per_key
 from hexloom.session import concurrently
 from hexloom.sources.lake import Lake
@@ -25,15 +25,22 @@ _LOG = ["block_hash", "log_index"]
 class BlocksByHeight(StreamJob):
     """The last block to arrive at each height of each chain, and how many rivals it has."""
 
+    def __init__(self, lake: Lake, root: str | None = None):
+        super().__init__(lake, root)
+        self.seen = self.table("seen_blocks", "chain", "block_number")
+        self.winners = self.table("blocks_by_height", "chain", "block_number")
+
     def feed(self, live: LiveLake) -> DataFrame:
         return live.across_chains("blocks").selectExpr(
             "chain", _HEIGHT, "arrived_at", "block_hash", "parent_hash", f"{_BLOCK_TIME} AS `timestamp`", f"{to_long('gas_used')} AS gas_used"
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key, heights, seen = ["chain", "block_number"], heights_of(batch), self.table("seen_blocks")
-        seen.current().change(add=batch.distinct())
-        rivals = lookup(seen.read().where(heights), batch.select(*key).distinct(), key, "left_semi")
+        key = ["chain", "block_number"]
+        spans = batch.groupBy("chain").agg(*named(lowest="min(block_number)", highest="max(block_number)")).collect()
+        heights = " OR ".join(f"chain = '{chain}' AND {between_heights(*span)}" for chain, *span in spans) or "false"
+        self.seen.current().change(add=batch.distinct())
+        rivals = lookup(self.seen.read().where(heights), batch.select(*key).distinct(), key, "left_semi")
         contests = rivals.groupBy(*key).agg(
             *named(
                 winner="max(struct(arrived_at, block_hash, parent_hash, `timestamp`, gas_used))",
@@ -41,10 +48,10 @@ class BlocksByHeight(StreamJob):
             )
         )
         winners = contests.select(*key, "winner.*", "rivals").drop("arrived_at")
-        merge.replace_rows(self.table("blocks_by_height", *key).current(), batch.select(*key), winners, heights)
+        merge.replace_rows(self.winners.current(), batch.select(*key), winners, heights)
 
     def read(self) -> DataFrame:
-        return self.table("blocks_by_height").read()
+        return self.winners.read()
 
 
 class HourlyContractEvents(StreamJob):
@@ -54,30 +61,39 @@ class HourlyContractEvents(StreamJob):
     So each batch recounts the hours that it touches from the logs and blocks seen so far.
     """
 
+    def __init__(self, lake: Lake, root: str | None = None):
+        super().__init__(lake, root)
+        self.logs = self.table("seen_logs", "block_number", "log_index")
+        self.blocks = self.table("seen_blocks", "block_number")
+        self.counts = self.table("hourly_events", "hour", "address")
+
     def feed(self, live: LiveLake) -> DataFrame:
         logs = live.table("raw_logs").selectExpr(*_LOG, _HEIGHT, "removed", "address", "transaction_hash")
         return union_all([logs, live.table("raw_blocks").selectExpr("block_hash", _HEIGHT, f"{hour_of(_BLOCK_TIME)} AS hour")])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        logs, blocks = self.table("seen_logs", "block_number"), self.table("seen_blocks", "block_number")
         arrivals = {
-            logs: batch.where("hour IS NULL").drop("hour"),
-            blocks: batch.where("hour IS NOT NULL").select("block_hash", "block_number", "hour"),
+            self.logs: batch.where("hour IS NULL").drop("hour"),
+            self.blocks: batch.where("hour IS NOT NULL").select("block_hash", "block_number", "hour"),
         }
         concurrently(self.spark, lambda table: table.current().change(add=arrivals[table]), arrivals)
 
-        touched = lookup(blocks.read(), batch.select("block_hash").distinct(), ["block_hash"], "left_semi")
-        in_those_hours = lookup(blocks.read(), touched.select("hour").distinct(), ["hour"], "left_semi").distinct()
+        blocks, named_in_batch = self.blocks.read(), batch.select("block_hash").distinct()
+        touched = lookup(blocks.where(heights_of(batch)), named_in_batch, ["block_hash"], "left_semi")
+        in_those_hours = lookup(blocks, touched.select("hour").distinct(), ["hour"], "left_semi").distinct()
         with Staged(in_those_hours, lowest="min(block_number)", highest="max(block_number)") as hours:
-            nearby = logs.read().where(between_heights(**hours.metrics)).drop("block_number")
-            timed = lookup(nearby, hours.rows.select("block_hash", "hour"), ["block_hash"])
-            counts = greatest_per_key(timed, _LOG, ["removed"]).where("NOT removed").groupBy("hour", "address").agg(
-                *named(logs="count(*)", transactions="count(DISTINCT transaction_hash)")
+            nearby = self.logs.read().where(between_heights(**hours.metrics)).drop("block_number")
+            timed = lookup(nearby, broadcast_if_small(hours.rows.select("block_hash", "hour")), ["block_hash"])
+            counts = (
+                greatest_per_key(timed, _LOG, ["removed"])
+                .where("NOT removed")
+                .groupBy("hour", "address")
+                .agg(*named(logs="count(*)", transactions="count(DISTINCT transaction_hash)"))
             )
-            merge.replace_rows(self.table("hourly_events", "hour").current(), hours.rows.select("hour"), counts)
+            merge.replace_rows(self.counts.current(), hours.rows.select("hour"), counts)
 
     def read(self) -> DataFrame:
-        return self.table("hourly_events").read()
+        return self.counts.read()
 
 
 class TokenBalances(StreamJob):
@@ -85,7 +101,8 @@ class TokenBalances(StreamJob):
 
     def __init__(self, lake: Lake, root: str | None = None):
         super().__init__(lake, root)
-        self.seen, self.balances = self.table("seen_logs", "block_number"), self.table("balances", "token", "holder")
+        self.seen = self.table("seen_logs", "block_number", "log_index")
+        self.balances = self.table("balances", "token", "holder")
 
     def feed(self, live: LiveLake) -> DataFrame:
         transfer = record(**{name: TRANSFER_FIELDS[name] for name in ("token", "sender", "receiver", "amount_digits")})
@@ -100,9 +117,9 @@ class TokenBalances(StreamJob):
             return
         changes = postings(self._movements(batch_id)).groupBy(*account).agg(*named(net=wide.total("change")))
         with Staged(changes) as staged:
-            parts = [staged.rows]
+            parts, touched = [staged.rows], broadcast_if_small(staged.rows.select(*account))
             if stored.files:
-                parts.append(lookup(stored.read().drop("balance"), staged.rows, account, "left_semi"))
+                parts.append(lookup(stored.read().drop("balance"), touched, account, "left_semi"))
             totals = union_all(parts).groupBy(*account).agg(*named(net=wide.total("net")))
             rows = self.balances.spread(totals).selectExpr("*", f"{nonzero_text('net')} AS balance")
             merge.replace_rows(stored, staged.rows.select(*account), rows, batch_id=batch_id)

@@ -38,6 +38,7 @@ DEFINED_JOBS = {
     "plans/incrementally_loaded_blocks": replays.decoded_blocks_incremental,
     "plans/rolled_back_rows": repairs.reorg_rollback,
     "plans/sender_history": builds.clustered_sender_lookup,
+    "plans/table_backlog": replays.table_backlog,
     "plans/typed_blocks": builds.decoded_blocks_build,
     "plans/typed_blocks_of_further_chains": builds.other_chain_blocks_build,
     "tokens/bridge_deposit_matching": bridge.bridge_deposit_matching,

@@ -66,6 +66,29 @@ def test_contract_calls_model(spark, data_dir, plain):
     assert_same_rows(builds.contract_calls_model(spark, data_dir), [pick(row, *columns) for row in _router_multicalls(plain)])
 
 
+def test_a_model_written_in_sql(spark, data_dir, plain):
+    days = {row["block_hash"]: row["timestamp"].date() for row in plain.build("main", "blocks")}
+    calls = [
+        row | {"day": days[row["block_hash"]], "selector": row["input"][:10]}
+        for row in plain.build("main", "transactions")
+        if row["block_hash"] in days and row["to_address"] and len(row["input"] or "") >= 10
+    ]
+    expected = []
+    for (day, selector), rows in grouped(calls, "day", "selector").items():
+        decoded = [row for row in rows if row["is_decoded"]]
+        expected.append(
+            {
+                "day": day,
+                "selector": selector,
+                "signature": min({row["hashable_signature"] for row in decoded} - {None}, default=None),
+                "calls": len(grouped(rows, "transaction_hash", "block_hash")),
+                "decoded": len(grouped(decoded, "transaction_hash", "block_hash")),
+                "senders": len(grouped(rows, "from_address")),
+            }
+        )
+    assert_same_rows(builds.daily_method_usage(spark, data_dir), expected)
+
+
 def test_all_chain_transactions_aligns_the_layouts(spark, data_dir, plain):
     result, expected = builds.all_chain_transactions(spark, data_dir), []
     for chain in ("main", *FURTHER_CHAINS):

@@ -78,6 +78,15 @@ def test_an_upsert_replaces_all_columns_and_can_be_repeated(spark, table):
         assert _rows(table) == [*FIRST_FILE[:2], source[0], *SECOND_FILE, source[1]]
 
 
+def test_compaction_merges_small_files_and_keeps_rows_and_batch_id(spark, table):
+    for batch_id in range(4):
+        table.current().change(add=_frame(spark, []), batch_id=batch_id)
+    merge.compact(table.current(), small_file_bytes=1)
+    assert (table.current().number, len(table.current().files)) == (6, 6)
+    merge.compact(table.current())
+    assert (len(table.current().files), table.current().batch_id, _rows(table)) == (1, 3, FIRST_FILE + SECOND_FILE)
+
+
 def test_clustered_files_hold_disjoint_ranges_and_share_a_hot_value(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     clustered = Table(spark, str(tmp_path), cluster_by=["sender", "id"])

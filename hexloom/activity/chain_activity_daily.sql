@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT chain, block_time::DATE AS day, from_address, status, coalesce(TRY_CAST(mined.gas_used AS BIGINT), 0) AS used,
+    SELECT chain, block_time::DATE AS day, from_address, status,
+           coalesce(TRY_CAST(mined.gas_used AS BIGINT), 0) AS used,
            coalesce(hex_number(effective_gas_price)::DOUBLE, hex_number(gas_price)::DOUBLE, 0) AS price,
            coalesce(hex_number(l1_fee)::DOUBLE, 0) AS posting,
            min(block_time::DATE) OVER (PARTITION BY chain, from_address) AS first_day

@@ -61,7 +61,11 @@ def approx_gas_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         lookup(prices, block_times(lake.table("raw_blocks")), ["block_hash"])
         .groupBy(*named(day="date(block_time)"))
-        .agg(*named(transactions="count(*)", quantiles=f"approx_percentile(price, array({fractions}), {QUANTILE_ACCURACY})"))
+        .agg(
+            *named(
+                transactions="count(*)", quantiles=f"approx_percentile(price, array({fractions}), {QUANTILE_ACCURACY})"
+            )
+        )
         .selectExpr("day", "transactions", *(f"quantiles[{i}] AS p{percent}" for i, percent in enumerate(percents)))
     )
 
@@ -86,6 +90,8 @@ def approx_heavy_calls(spark: SparkSession, data_dir: str, share: float = 0.005)
         merged.selectExpr("all_calls", f"inline(approx_top_k_estimate(sketch, {min(int(2 / share), TRACKED_ITEMS)}))")
         .where(f"count >= {0.9 * share}D * all_calls")
         .selectExpr(
-            f"substr(item, {payloads.SELECTOR_LENGTH + 1}) AS to_address", f"{payloads.selector('item')} AS selector", "count AS calls"
+            f"substr(item, {payloads.SELECTOR_LENGTH + 1}) AS to_address",
+            f"{payloads.selector('item')} AS selector",
+            "count AS calls",
         )
     )

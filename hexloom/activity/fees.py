@@ -38,7 +38,11 @@ def block_fee_split(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*named(transactions="count(*)", gas="sum(gas)"))
     )
     placed = running(
-        tips, ["block_hash"], ["tip"], before={"lower": ("sum", "transactions")}, after={"higher": ("sum", "transactions")}
+        tips,
+        ["block_hash"],
+        ["tip"],
+        before={"lower": ("sum", "transactions")},
+        after={"higher": ("sum", "transactions")},
     )
     per_block = placed.groupBy("block_hash").agg(
         *named(

@@ -5,7 +5,8 @@ SELECT chain, CASE WHEN length(input) >= 10 THEN left(input, 10) ELSE '' END AS
 FROM (
     SELECT chain, input, hex_number(gas_used)::DOUBLE * hex_number(gas_price)::DOUBLE AS execution,
            hex_number(l1_fee)::DOUBLE AS posting,
-           hex_number(l1_gas_used)::DOUBLE * hex_number(l1_gas_price)::DOUBLE * TRY_CAST(l1_fee_scalar AS DOUBLE) AS expected
+           hex_number(l1_gas_used)::DOUBLE * hex_number(l1_gas_price)::DOUBLE
+               * TRY_CAST(l1_fee_scalar AS DOUBLE) AS expected
     FROM latest_transactions
     WHERE chain IN ('rollup', 'testnet') AND length(gas_used) > 2 AND length(gas_price) > 2 AND length(l1_fee) > 2
 )

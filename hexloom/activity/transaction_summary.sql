@@ -5,7 +5,8 @@ SELECT transaction_hash, height AS block_number, from_address, to_address, coale
 FROM latest_transactions
 LEFT JOIN (SELECT transaction_hash, block_hash, count(*) AS log_count FROM standing_logs GROUP BY ALL)
     USING (transaction_hash, block_hash)
-LEFT JOIN (SELECT transaction_hash, block_hash, list_sort(list_distinct(list(signature))) AS events FROM named_logs GROUP BY ALL)
+LEFT JOIN (SELECT transaction_hash, block_hash, list_sort(list_distinct(list(signature))) AS events
+           FROM named_logs GROUP BY ALL)
     USING (transaction_hash, block_hash)
 LEFT JOIN (SELECT transaction_hash, block_hash, count(*) AS trace_count, count(error) AS failed_calls,
                   count(DISTINCT to_address) AS addresses_called FROM traces GROUP BY ALL)

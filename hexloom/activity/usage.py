@@ -26,7 +26,14 @@ def chain_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     sender_days = (
         lookup(transactions, block_times(lake.across_chains("blocks"), block), block)
         .groupBy("chain", "from_address", *named(day="date(block_time)"))
-        .agg(*named(transactions="count(*)", failed="count_if(has_failed)", gas="sum(gas)", fees="sum(gas * price + posting_fee)"))
+        .agg(
+            *named(
+                transactions="count(*)",
+                failed="count_if(has_failed)",
+                gas="sum(gas)",
+                fees="sum(gas * price + posting_fee)",
+            )
+        )
     )
     # A sender has at most one row per calendar day here, so the window is small however busy the sender is.
     return (
@@ -64,7 +71,11 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One overview row per transaction, with counts of its logs and calls and the names of its events."""
     lake, key = Lake(spark, data_dir), ["transaction_hash", "block_hash"]
     transactions = latest_versions(
-        lake.table("raw_transactions"), ["transaction_hash"], "from_address", "to_address", "status <=> '0x1' AS succeeded"
+        lake.table("raw_transactions"),
+        ["transaction_hash"],
+        "from_address",
+        "to_address",
+        "status <=> '0x1' AS succeeded",
     )
     names = lake.fragments("event").groupBy("fragment_id").agg(*named(signatures="collect_set(hashable_signature)"))
     logs = (
@@ -78,7 +89,13 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(*key, "trace_hash", "to_address", "error IS NOT NULL AS has_failed")
         .distinct()
         .groupBy(*key)
-        .agg(*named(trace_count="count(*)", failed_calls="count_if(has_failed)", addresses_called="count(DISTINCT to_address)"))
+        .agg(
+            *named(
+                trace_count="count(*)",
+                failed_calls="count_if(has_failed)",
+                addresses_called="count(DISTINCT to_address)",
+            )
+        )
     )
     counts = ["log_count", "trace_count", "failed_calls", "addresses_called"]
     return (
@@ -86,6 +103,12 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(traces, key, "left")
         .fillna(0, counts)
         .selectExpr(
-            "transaction_hash", "block_number", "from_address", "to_address", "succeeded", *counts, "coalesce(events, array()) AS events"
+            "transaction_hash",
+            "block_number",
+            "from_address",
+            "to_address",
+            "succeeded",
+            *counts,
+            "coalesce(events, array()) AS events",
         )
     )

@@ -1,5 +1,6 @@
 WITH contents AS (
-    SELECT DISTINCT block_hash, transaction_hash, transaction_index::BIGINT AS place, TRY_CAST(gas_used AS BIGINT) AS gas,
+    SELECT DISTINCT block_hash, transaction_hash, transaction_index::BIGINT AS place,
+           TRY_CAST(gas_used AS BIGINT) AS gas,
            EXISTS (FROM raw_traces WHERE parent_hash IS NULL AND transaction_hash = mined.transaction_hash
                                      AND block_hash = mined.block_hash) AS is_traced
     FROM raw_transactions AS mined

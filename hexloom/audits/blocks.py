@@ -15,7 +15,11 @@ _HEIGHT = f"{to_long('block_number')} AS block_number"
 
 def block_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of heights that are missing on each chain, and the time that they span."""
-    blocks = Lake(spark, data_dir).across_chains("blocks").selectExpr("chain", _HEIGHT, f"{to_long('`timestamp`')} AS seconds")
+    blocks = (
+        Lake(spark, data_dir)
+        .across_chains("blocks")
+        .selectExpr("chain", _HEIGHT, f"{to_long('`timestamp`')} AS seconds")
+    )
     heights = blocks.groupBy("chain", "block_number").agg(*named(earliest="min(seconds)", latest="max(seconds)"))
     with_previous = running(
         heights,
@@ -74,5 +78,10 @@ def fork_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     descents = stage(longest_descents(blocks, ["chain"], "block_number"))
     winners = descents.groupBy("chain", "block_number").agg(*named(winner="max(struct(steps, arrived_at, id)).id"))
     return lookup(descents, winners, ["chain", "block_number"]).selectExpr(
-        "chain", "id AS block_hash", "block_number", "steps AS confirmations", "tip AS tip_hash", "id = winner AS is_winner"
+        "chain",
+        "id AS block_hash",
+        "block_number",
+        "steps AS confirmations",
+        "tip AS tip_hash",
+        "id = winner AS is_winner",
     )

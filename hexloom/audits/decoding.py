@@ -32,7 +32,9 @@ def _item_columns(entity: Entity) -> list[str]:
 
 def _staged_layouts(lake: Lake) -> dict[str, DataFrame]:
     return dict(
-        concurrently(lake.spark, lambda entity: (entity.catalogue, stage(fragment_layouts(lake, entity))), [TRACES, LOGS])
+        concurrently(
+            lake.spark, lambda entity: (entity.catalogue, stage(fragment_layouts(lake, entity))), [TRACES, LOGS]
+        )
     )
 
 
@@ -79,7 +81,14 @@ def decode_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         per_block.join(block_times(lake.table("raw_blocks")), "block_hash")
         .groupBy("model", *named(day="date(block_time)"))
-        .agg(*named(items="sum(items)", with_abi="sum(with_abi)", decoded="sum(decoded)", coverage="sum(decoded) / sum(items)"))
+        .agg(
+            *named(
+                items="sum(items)",
+                with_abi="sum(with_abi)",
+                decoded="sum(decoded)",
+                coverage="sum(decoded) / sum(items)",
+            )
+        )
     )
 
 
@@ -91,14 +100,20 @@ def merge_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         columns = list(dict.fromkeys([*entity.merge_key, *entity.identity]))
         if not entity.catalogue:
             return _kept(lake, entity).selectExpr(*columns, "string(NULL) AS signature")
-        rows = _kept(lake, entity).selectExpr(*columns, f"{CATALOGUES[entity.catalogue].row_id} AS fragment_id").distinct()
+        rows = (
+            _kept(lake, entity).selectExpr(*columns, f"{CATALOGUES[entity.catalogue].row_id} AS fragment_id").distinct()
+        )
         fragments = lake.fragments(entity.catalogue).drop("arrived_at").distinct()
         signatures = fragments.selectExpr("fragment_id", "IF(abi IS NULL, NULL, hashable_signature) AS signature")
         return rows.join(broadcast_if_small(signatures), "fragment_id", "left")
 
     def audit(entity: Entity) -> DataFrame:
         keys = keyed_rows(entity).groupBy(*entity.merge_key).agg(
-            *named(rows="count(*)", is_forked="min(block_hash) < max(block_hash)", is_ambiguous="min(signature) < max(signature)")
+            *named(
+                rows="count(*)",
+                is_forked="min(block_hash) < max(block_hash)",
+                is_ambiguous="min(signature) < max(signature)",
+            )
         )
         return keys.selectExpr(
             f"'{entity.name}' AS model",
@@ -142,7 +157,7 @@ def selector_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def undescribed_calls(lake: Lake, *columns: str) -> DataFrame:
-    """The distinct calls whose ``selector`` has no readable description, with ``is_listed`` and the given expressions."""
+    """The distinct calls whose ``selector`` has no readable description, with ``is_listed`` and the ``columns``."""
     described = lake.fragments("method").groupBy(*named(selector="fragment_id")).agg(
         *named(is_readable=f"bool_or({abi_types.inputs()} IS NOT NULL)")
     )
@@ -161,7 +176,12 @@ def undescribed_calls(lake: Lake, *columns: str) -> DataFrame:
 def unknown_selector_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selectors without a usable description, busiest first, and the share of unknown calls covered so far."""
     selectors = undescribed_calls(Lake(spark, data_dir), "to_address", _HEIGHT).groupBy("selector", "is_listed").agg(
-        *named(calls="count(*)", fewer_calls="-count(*)", contracts="count(DISTINCT to_address)", first_block="min(block_number)")
+        *named(
+            calls="count(*)",
+            fewer_calls="-count(*)",
+            contracts="count(DISTINCT to_address)",
+            first_block="min(block_number)",
+        )
     )
     ranked = running(
         selectors,

@@ -7,5 +7,6 @@ WITH RECURSIVE descents AS (
     FROM descents QUALIFY row_number() OVER (PARTITION BY chain, block_hash ORDER BY steps DESC, tip_hash) = 1
 )
 SELECT chain, block_hash, height AS block_number, steps AS confirmations, tip_hash,
-       row_number() OVER (PARTITION BY chain, height ORDER BY steps DESC, arrived_at DESC, block_hash DESC) = 1 AS is_winner
+       row_number() OVER (PARTITION BY chain, height ORDER BY steps DESC, arrived_at DESC,
+                          block_hash DESC) = 1 AS is_winner
 FROM longest

@@ -1,5 +1,6 @@
 WITH stored AS (
-    SELECT 'blocks' AS model, [block_hash] AS merge_key, block_hash, NULL AS catalogue, NULL AS fragment_id FROM raw_blocks
+    SELECT 'blocks' AS model, [block_hash] AS merge_key, block_hash, NULL AS catalogue, NULL AS fragment_id
+    FROM raw_blocks
     UNION ALL
     SELECT 'transactions', [transaction_hash], block_hash, 'method', left(input, 10)
     FROM (SELECT DISTINCT * FROM raw_transactions WHERE status = '0x1')
@@ -7,7 +8,8 @@ WITH stored AS (
     SELECT 'logs', [transaction_hash, log_index], block_hash, 'event', substr(topics, 3, 66)
     FROM (SELECT DISTINCT * FROM raw_logs)
     UNION ALL
-    SELECT 'traces', [transaction_hash, trace_hash, parent_hash, trace_index], block_hash, 'method', left(input, 10) FROM traces
+    SELECT 'traces', [transaction_hash, trace_hash, parent_hash, trace_index], block_hash, 'method', left(input, 10)
+    FROM traces
 ), merge_keys AS (
     SELECT model, merge_key, count(*) AS size, count(DISTINCT block_hash) AS blocks,
            count(DISTINCT hashable_signature) FILTER (abi IS NOT NULL) AS signatures

@@ -3,7 +3,8 @@ WITH uses AS (
     UNION ALL
     SELECT 'event', substr(topics, 3, 66), count(*) FROM (SELECT DISTINCT * FROM raw_logs) GROUP BY ALL
 )
-SELECT catalogue, fragment_id, count(DISTINCT abi) AS abi_count, list_sort(list_distinct(list(hashable_signature))) AS signatures,
+SELECT catalogue, fragment_id, count(DISTINCT abi) AS abi_count,
+       list_sort(list_distinct(list(hashable_signature))) AS signatures,
        CASE WHEN count(DISTINCT [entry.type FOR entry IN inputs]) > 1 THEN 'types'
             WHEN count(DISTINCT [entry.indexed FOR entry IN inputs]) > 1 THEN 'indexed'
             WHEN count(DISTINCT [entry.name FOR entry IN inputs]) > 1 THEN 'names'

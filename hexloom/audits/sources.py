@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hexloom.functions import quantities
+from hexloom.functions import payloads, quantities
 from hexloom.functions.sql import named
 from hexloom.operators.joins import lookup, union_all
 from hexloom.operators.versions import block_times
@@ -19,12 +19,21 @@ def _deliveries(lake: Lake, entity: Entity) -> DataFrame:
         needs, own_time, is_bad = "parent_hash", quantities.seconds_to_timestamp("`timestamp`"), "false"
     else:
         payload = "data" if entity is LOGS else "input"
-        is_hex = f"startswith({payload}, '0x') AND octet_length({payload}) % 2 = 0 AND unhex(substr({payload}, 3)) IS NOT NULL"
+        is_hex = f"""startswith({payload}, '0x') AND octet_length({payload}) % 2 = 0
+                     AND unhex(string({payloads.data_digits(payload)})) IS NOT NULL"""
         needs, own_time, is_bad = "block_hash", "CAST(NULL AS TIMESTAMP_NTZ)", f"NOT coalesce({is_hex}, false)"
     rows = lake.across_chains(entity.name).selectExpr("*", f"{own_time} AS own_time", f"{is_bad} AS is_bad")
-    distinct = rows.groupBy(*dict.fromkeys(["chain", *entity.identity, needs, "arrived_at", "own_time", "is_bad"])).count()
+    distinct = (
+        rows.groupBy(*dict.fromkeys(["chain", *entity.identity, needs, "arrived_at", "own_time", "is_bad"])).count()
+    )
     return distinct.selectExpr(
-        "chain", f"'{entity.name}' AS entity", f"{needs} AS block_hash", "arrived_at", "own_time", "is_bad", "count AS copies"
+        "chain",
+        f"'{entity.name}' AS entity",
+        f"{needs} AS block_hash",
+        "arrived_at",
+        "own_time",
+        "is_bad",
+        "count AS copies",
     )
 
 
@@ -36,7 +45,9 @@ def raw_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     concurrently(spark, lake.check, sorted({model.source for model in MODELS}))
     times = block_times(lake.across_chains("blocks"), ["chain", "block_hash"])
-    rows = lookup(union_all(_deliveries(lake, entity) for entity in ENTITIES.values()), times, ["chain", "block_hash"], "left")
+    rows = lookup(
+        union_all(_deliveries(lake, entity) for entity in ENTITIES.values()), times, ["chain", "block_hash"], "left"
+    )
     sources = ", ".join(f"('{model.chain}', '{model.entity.name}')" for model in MODELS)
     return (
         union_all([rows, spark.sql(f"VALUES {sources} AS sources(chain, entity)")])
@@ -54,7 +65,7 @@ def raw_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_trace_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each call's value as exact text, as a decimal and as the double of the decoded tables, and whether that is lossy."""
+    """Each call's value as exact text, as a decimal and as the stored tables' double, which may be lossy."""
     traces = Lake(spark, data_dir).table("raw_traces").select("trace_hash", "block_hash", "value").distinct()
     return traces.selectExpr(
         "trace_hash",

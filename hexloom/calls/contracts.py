@@ -31,7 +31,11 @@ def revert_reason_report(spark: SparkSession, data_dir: str, error_selector: str
         .join(passed_up, ["trace_hash", "block_hash"], "left")
         .groupBy("to_address", "error", "reason")
         .agg(
-            *named(calls="count(*)", transactions="count(DISTINCT transaction_hash)", origin_calls="count_if(failed_below IS NULL)")
+            *named(
+                calls="count(*)",
+                transactions="count(DISTINCT transaction_hash)",
+                origin_calls="count_if(failed_below IS NULL)",
+            )
         )
     )
 
@@ -40,7 +44,11 @@ def top_gas_contracts_weekly(spark: SparkSession, data_dir: str, limit: int = 20
     """The contracts that burn most gas in their own code each week, leaving out the calls that they make."""
     lake = Lake(spark, data_dir)
     traces = latest_versions(
-        lake.table("raw_traces"), ["trace_hash"], "parent_hash", "to_address", f"coalesce({to_long('gas_used')}, 0) AS gas"
+        lake.table("raw_traces"),
+        ["trace_hash"],
+        "parent_hash",
+        "to_address",
+        f"coalesce({to_long('gas_used')}, 0) AS gas",
     )
     # Each call credits itself with its gas and debits its caller, so one aggregate replaces a self-join.
     entries = traces.selectExpr(
@@ -71,7 +79,11 @@ def _forwards(traces: DataFrame) -> DataFrame:
     call = ["trace_hash", "block_hash", "input_digest"]
     digested = traces.where("input IS NOT NULL").selectExpr("*", "unhex(sha2(input, 256)) AS input_digest")
     delegations = digested.where("type = 'DELEGATECALL' AND to_address != from_address").selectExpr(
-        *call, "parent_hash", "from_address AS proxy", "to_address AS implementation", f"{to_long('block_number')} AS block_number"
+        *call,
+        "parent_hash",
+        "from_address AS proxy",
+        "to_address AS implementation",
+        f"{to_long('block_number')} AS block_number",
     )
     by_parent = delegations.distinct().drop("trace_hash").withColumnRenamed("parent_hash", "trace_hash")
     return (

@@ -1,4 +1,5 @@
-SELECT trace_hash, block_hash, transaction_hash, (len(calls) - 1)::INTEGER AS depth, path, is_rooted, is_reverted, descendants
+SELECT trace_hash, block_hash, transaction_hash, (len(calls) - 1)::INTEGER AS depth, path, is_rooted, is_reverted,
+       descendants
 FROM call_paths
 JOIN traces USING (trace_hash, block_hash)
 JOIN (SELECT trace_hash, block_hash, count(*) - 1 AS descendants

@@ -45,7 +45,10 @@ def trace_call_tree(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     alone = record(
-        path="string(call_order)", calls="array(trace_hash)", is_rooted="parent_hash IS NULL", is_reverted="error IS NOT NULL"
+        path="string(call_order)",
+        calls="array(trace_hash)",
+        is_rooted="parent_hash IS NULL",
+        is_reverted="error IS NOT NULL",
     )
     paths = fold_calls(Lake(spark, data_dir).table("raw_traces"), alone, joined)
     above = paths.selectExpr("block_hash", "explode(slice(value.calls, 1, size(value.calls) - 1)) AS trace_hash")
@@ -74,9 +77,8 @@ def native_balance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*named(received=wide.total("received"), sent=wide.total("sent")))
     )
     figures = f"array(received, sent, {wide.subtract('received', 'sent')})"
-    return totals.selectExpr("address", f"transform({figures}, figure -> {wide.to_text('figure')}) AS texts").selectExpr(
-        "address", "texts[0] AS received", "texts[1] AS sent", "texts[2] AS net"
-    )
+    printed = totals.selectExpr("address", f"transform({figures}, figure -> {wide.to_text('figure')}) AS texts")
+    return printed.selectExpr("address", "texts[0] AS received", "texts[1] AS sent", "texts[2] AS net")
 
 
 def deployer_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

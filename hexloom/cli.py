@@ -139,7 +139,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "keep a table current from files as they land")
     stream.add_argument("name", choices=list(STREAMS))
     stream.add_argument("--feed", help="the folder that files land in, if it is not --data")
-    stream.add_argument("--every", help="run for good with a batch this often, such as '1 minute'; else catch up and stop")
+    stream.add_argument(
+        "--every", help="run for good with a batch this often, such as '1 minute'; else catch up and stop"
+    )
 
     job = command("job", _job, "run one job and store its result")
     job.add_argument("name", choices=list(find_jobs()), metavar="name")

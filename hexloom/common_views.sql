@@ -99,8 +99,9 @@ fragments AS (
 ),
 readable_fragments AS (
     SELECT * FROM (
-        SELECT *, from_json(CASE WHEN json_valid(abi) THEN abi END,
-                            '{"inputs": [{"name": "VARCHAR", "type": "VARCHAR", "indexed": "BOOLEAN"}]}').inputs AS inputs
+        SELECT *, from_json(
+            CASE WHEN json_valid(abi) THEN abi END,
+            '{"inputs": [{"name": "VARCHAR", "type": "VARCHAR", "indexed": "BOOLEAN"}]}').inputs AS inputs
         FROM fragments)
     WHERE len([entry FOR entry IN inputs IF entry.name IS NULL OR entry.type IS NULL]) = 0
 )

@@ -76,7 +76,9 @@ def open_array(payload: str, head: str, element: Callable[[str, str], str]) -> s
     read = element(f"count_at + {WORD} * (nth + 1)", f"count_at + {WORD}")
     elements = f"transform(array_repeat(0, int(element_count)), (zero, nth) -> {read})"
     whole = let("elements", elements, "CASE WHEN NOT exists(elements, item -> item IS NULL) THEN elements END")
-    counted = let("element_count", size_at(payload, "count_at"), f"IF(element_count <= {MAX_ARRAY_LENGTH}L, {whole}, NULL)")
+    counted = let(
+        "element_count", size_at(payload, "count_at"), f"IF(element_count <= {MAX_ARRAY_LENGTH}L, {whole}, NULL)"
+    )
     return let("count_at", offset_target(payload, head, "1"), counted)
 
 

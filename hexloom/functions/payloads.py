@@ -84,8 +84,9 @@ def negated_word(word: str) -> str:
     Trailing zeros stay, the last other digit is taken from 16 and all before it from 15.
     """
     body = f"trim(TRAILING '0' FROM {word})"
-    return f"""rpad(concat(translate(substr({body}, 1, octet_length({body}) - 1), '0123456789abcdef', 'fedcba9876543210'),
-                           translate(substr({body}, -1), '123456789abcdef', 'fedcba987654321')), {WORD}, '0')"""
+    earlier = f"translate({cut(body, 1, f'octet_length({body}) - 1')}, '0123456789abcdef', 'fedcba9876543210')"
+    last = f"translate({cut(body, -1, 1)}, '123456789abcdef', 'fedcba987654321')"
+    return f"rpad(concat({earlier}, {last}), {WORD}, '0')"
 
 
 def signed_double(word: str) -> str:

@@ -77,7 +77,9 @@ def _tree_tallies(lake: Lake) -> DataFrame:
 
 def _log_tallies(lake: Lake) -> DataFrame:
     fragments = lake.fragments("event")
-    transfers = fragments.where(fragments.hashable_signature == known.TRANSFER_EVENT).selectExpr("fragment_id", "1 AS transfer_logs")
+    transfers = fragments.where(fragments.hashable_signature == known.TRANSFER_EVENT).selectExpr(
+        "fragment_id", "1 AS transfer_logs"
+    )
     logs = standing_logs(lake.table("raw_logs"), "address AS contract", f"{payloads.first_topic()} AS fragment_id")
     return (
         _marked(logs, fragments)
@@ -95,9 +97,13 @@ def suspicious_contract_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake(spark, data_dir)
     tallies = union_all([_call_tallies(lake), _tree_tallies(lake), _log_tallies(lake)]).where("contract IS NOT NULL")
-    totals = tallies.groupBy("contract").agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in tallies.columns[1:]}))
+    totals = (
+        tallies.groupBy("contract").agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in tallies.columns[1:]}))
+    )
     contracts = stage(
-        totals.where("calls > 0").selectExpr("contract", "calls", *(f"{value} AS {name}" for name, value in SIGNALS.items()))
+        totals.where("calls > 0").selectExpr(
+            "contract", "calls", *(f"{value} AS {name}" for name, value in SIGNALS.items())
+        )
     )
     strengths = contracts.unpivot("contract", list(SIGNALS), "signal", "strength").selectExpr(
         "contract", "signal", "floor(8 * log2(1 + 100 * strength)) AS step"

@@ -49,7 +49,9 @@ def head_looks(payload: str = "payload") -> str:
         return abi_values.digits_at(payload, f"int({word}) * {WORD} + 1", length)
 
     words = f"(length({payload}) div {WORD})"
-    target = let("bytes", size("nth"), f"IF(bytes % 32 = 0 AND bytes > 32 * nth AND bytes < 32 * {words}, bytes div 32, NULL)")
+    target = let(
+        "bytes", size("nth"), f"IF(bytes % 32 = 0 AND bytes > 32 * nth AND bytes < 32 * {words}, bytes div 32, NULL)"
+    )
     plain = " ".join(f"WHEN word RLIKE '{pattern}' THEN '{look}'" for look, pattern in _PLAIN_LOOKS.items())
     room = f"coalesce(array_min(filter(head, other -> other > target)), {words}) - target - 1"
     behind_offset = f"""CASE
@@ -95,7 +97,9 @@ def word_types(fragments: DataFrame) -> DataFrame:
     """
     repeats = f"int(least(shape.words, {abi_values.MAX_ARRAY_LENGTH}) div size(shape.parts))"
     spread = let(
-        "shape", "shapes[entry.type]", f"IF(NOT shape.indirect, flatten(array_repeat(shape.parts, {repeats})), array(entry.type))"
+        "shape",
+        "shapes[entry.type]",
+        f"IF(NOT shape.indirect, flatten(array_repeat(shape.parts, {repeats})), array(entry.type))",
     )
     described = place_parameters(readable_abis(fragments), METHODS).selectExpr(
         "fragment_id AS selector", f"flatten(transform(inputs, entry -> {spread})) AS types"
@@ -113,14 +117,23 @@ def unknown_selector_types(spark: SparkSession, data_dir: str) -> DataFrame:
     assembler = VectorAssembler(inputCols=[*LOOKS, "payloads"], outputCol="features")
     words = assembler.transform(word_profiles(lake.table("raw_traces")))
     described = broadcast_if_small(stage(word_types(lake.fragments("method"))))
-    examples = stage(words.join(described, "selector").where("array_size(types) = width AND width > 0").selectExpr("features", "types[word] AS type"))
+    examples = stage(
+        words.join(described, "selector")
+        .where("array_size(types) = width AND width > 0")
+        .selectExpr("features", "types[word] AS type")
+    )
     unknown = words.join(described, "selector", "left_anti")
 
-    names = [row.type for row in examples.groupBy("type").count().orderBy(F.desc("count"), "type").take(PROPOSABLE_TYPES)]
+    names = [
+        row.type for row in examples.groupBy("type").count().orderBy(F.desc("count"), "type").take(PROPOSABLE_TYPES)
+    ]
     if names:
         labelled = examples.withColumn("label", F.array_position(F.lit(names), F.col("type")) - 1).where("label >= 0")
         forest = fit_without_summary(RandomForestClassifier(numTrees=30, maxDepth=10, seed=1), labelled)
-        proposal = {"type": F.lit(names)[F.col("prediction").cast("int")], "certainty": F.array_max(vector_to_array("probability"))}
+        proposal = {
+            "type": F.lit(names)[F.col("prediction").cast("int")],
+            "certainty": F.array_max(vector_to_array("probability")),
+        }
         proposed = forest.transform(unknown).withColumns(proposal)
     else:
         proposed = unknown.selectExpr("*", "'unknown' AS type", "0D AS certainty")

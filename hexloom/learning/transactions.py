@@ -55,15 +55,21 @@ RISK_FEATURES = {
 }
 
 
-def _examples(lake: Lake, features: Mapping[str, str], outcome: str, train_until: datetime) -> tuple[DataFrame, DataFrame]:
+def _examples(
+    lake: Lake, features: Mapping[str, str], outcome: str, train_until: datetime
+) -> tuple[DataFrame, DataFrame]:
     """The transactions with a non-null ``outcome``: those that arrived before the moment, and the rest."""
     columns = (f"{value} AS {name}" for name, value in {**features, "outcome": outcome}.items())
-    rows = stage(latest_versions(lake.table("raw_transactions"), ["transaction_hash"], *columns).where("outcome IS NOT NULL"))
+    rows = stage(
+        latest_versions(lake.table("raw_transactions"), ["transaction_hash"], *columns).where("outcome IS NOT NULL")
+    )
     is_past = f"arrived_at < TIMESTAMP_NTZ '{train_until.isoformat()}'"
     return rows.where(is_past), rows.where(f"NOT {is_past}")
 
 
-def _fit(labelled: DataFrame, features: Mapping[str, str], learner: Estimator, penalty: float, priors: str) -> PipelineModel:
+def _fit(
+    labelled: DataFrame, features: Mapping[str, str], learner: Estimator, penalty: float, priors: str
+) -> PipelineModel:
     """Fit a learner with a ridge ``penalty`` that is worth that many rows, whatever the number of rows.
 
     ``priors`` are the labels of featureless rows that keep the fit defined for any input, even an empty one.
@@ -72,18 +78,23 @@ def _fit(labelled: DataFrame, features: Mapping[str, str], learner: Estimator, p
     rows = union_all([labelled, labelled.sparkSession.sql(f"SELECT explode(array({priors})) AS label, 1L AS weight")])
     with Staged(rows, weight="sum(weight)") as training:
         learner = learner.setParams(
-            weightCol="weight", regParam=penalty / training.metrics["weight"], standardization=False, maxIter=MAX_ITERATIONS
+            weightCol="weight",
+            regParam=penalty / training.metrics["weight"],
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
         )
         return PipelineModel([hasher, fit_without_summary(learner, hasher.transform(training.rows))])
 
 
 def gas_used_model(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
-    """The gas of each later successful transaction, and its estimate by a regression on the logarithm of earlier ones."""
+    """The gas of each later successful transaction, and its estimate by a log-linear regression on earlier ones."""
     gas_used = f"IF(status = '0x1', nullif({to_long('gas_used')}, 0), NULL)"
     past, later = _examples(Lake(spark, data_dir), GAS_FEATURES, gas_used, train_until)
     labelled = past.groupBy(*GAS_FEATURES).agg(*named(label="avg(ln(outcome))", weight="count(*)"))
     model = _fit(labelled, GAS_FEATURES, LinearRegression(solver="l-bfgs"), penalty=0.3, priors=f"ln({BASE_GAS})")
-    return model.transform(later).selectExpr("transaction_hash", "outcome AS gas_used", "exp(prediction) AS predicted_gas")
+    return (
+        model.transform(later).selectExpr("transaction_hash", "outcome AS gas_used", "exp(prediction) AS predicted_gas")
+    )
 
 
 def failure_risk_model(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:

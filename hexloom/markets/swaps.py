@@ -29,7 +29,9 @@ _IN_ORDER = ", ".join(_LOG_ORDER)
 def swaps(lake: Lake, *fields: str) -> DataFrame:
     """Each standing swap, with the named ``SWAP_FIELDS`` or all of them."""
     chosen = {name: SWAP_FIELDS[name] for name in fields or SWAP_FIELDS}
-    return standing_events(lake.table("raw_logs"), lake.fragments("event"), known.SWAP_EVENT, topics=3, words=2, **chosen)
+    return standing_events(
+        lake.table("raw_logs"), lake.fragments("event"), known.SWAP_EVENT, topics=3, words=2, **chosen
+    )
 
 
 def _two_sided_swaps(lake: Lake) -> DataFrame:
@@ -57,7 +59,16 @@ def pool_swaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     lake = Lake(spark, data_dir)
     with_tokens = lookup(swaps(lake), pool_tokens(lake), ["pool"], "left")
     rows = lookup(with_tokens, block_times(lake.table("raw_blocks")), ["block_hash"], "left").select(
-        "block_hash", "log_index", "block_number", "block_time", "transaction_hash", "pool", "token0", "token1", "amount0", "amount1"
+        "block_hash",
+        "log_index",
+        "block_number",
+        "block_time",
+        "transaction_hash",
+        "pool",
+        "token0",
+        "token1",
+        "amount0",
+        "amount1",
     )
     return materialize(rows, "pool_swaps", out_dir)
 

@@ -15,14 +15,18 @@ def call_graph_rank(spark: SparkSession, data_dir: str, iterations: int = 20) ->
     """Weighted PageRank of every address in the graph of successful calls, and its number of distinct callers."""
     edge = "IF(error IS NULL AND to_address != from_address, struct(from_address, to_address), NULL) AS edge"
     calls = latest_versions(Lake(spark, data_dir).table("raw_traces"), ["trace_hash"], edge).where("edge IS NOT NULL")
-    edges = stage(calls.groupBy(*named(source="edge.from_address", target="edge.to_address")).agg(*named(weight="count(*)")))
+    edges = stage(
+        calls.groupBy(*named(source="edge.from_address", target="edge.to_address")).agg(*named(weight="count(*)"))
+    )
     callers = edges.groupBy(*named(node="target")).count()
     ranked = graphs.pagerank(edges, iterations).join(callers, "node", "left")
     return ranked.selectExpr("node AS address", "score", "coalesce(count, 0) AS callers")
 
 
-def similar_contracts(spark: SparkSession, data_dir: str, min_methods: int = 3, min_similarity: float = 0.5) -> DataFrame:
-    """For each contract, the one with the most similar set of called methods: a likely clone or donor of descriptions."""
+def similar_contracts(
+    spark: SparkSession, data_dir: str, min_methods: int = 3, min_similarity: float = 0.5
+) -> DataFrame:
+    """For each contract, the one with the most similar set of called methods: a likely clone."""
     calls = Lake(spark, data_dir).table("raw_traces").where("type IN ('CALL', 'STATICCALL')")
     methods = calls.selectExpr("to_address AS id", f"{payloads.whole_selector()} AS element").dropna()
     return most_similar(methods, min_methods, min_similarity).toDF("contract", "similar_contract", "similarity")

@@ -1,5 +1,6 @@
 WITH RECURSIVE neighbours AS (
-    SELECT from_address AS address, to_address AS other FROM payments UNION SELECT to_address, from_address FROM payments
+    SELECT from_address AS address, to_address AS other FROM payments
+    UNION SELECT to_address, from_address FROM payments
 ), wallets AS (
     SELECT address FROM neighbours GROUP BY address HAVING count(*) <= 50
 ), reached AS (

@@ -15,17 +15,25 @@ from hexloom.sources.scratch import stage
 def payments(lake: Lake) -> DataFrame:
     """Successful transactions that only move coin to someone else: ``source``, ``target`` and an ordered ``time``."""
     is_payment = f"status = '0x1' AND input = '0x' AND to_address != from_address AND {to_double('value')} > 0"
-    payment = f"IF({is_payment}, struct(from_address, to_address, {to_long('transaction_index')} AS place), NULL) AS payment"
+    payment = (
+        f"IF({is_payment}, struct(from_address, to_address, {to_long('transaction_index')} AS place), NULL) AS payment"
+    )
     return (
         latest_versions(lake.table("raw_transactions"), ["transaction_hash"], payment)
         .where("payment IS NOT NULL")
-        .selectExpr("payment.from_address AS source", "payment.to_address AS target", "struct(block_number, payment.place) AS time")
+        .selectExpr(
+            "payment.from_address AS source",
+            "payment.to_address AS target",
+            "struct(block_number, payment.place) AS time",
+        )
     )
 
 
 def payment_components(spark: SparkSession, data_dir: str, max_neighbours: int = 50) -> DataFrame:
     """Wallets grouped by the payments that link them; hubs such as exchanges would link everyone and are left out."""
-    both_ways = payments(Lake(spark, data_dir)).selectExpr("stack(2, source, target, target, source) AS (source, target)")
+    both_ways = (
+        payments(Lake(spark, data_dir)).selectExpr("stack(2, source, target, target, source) AS (source, target)")
+    )
     neighbours = stage(both_ways.distinct())
     wallets = stage(neighbours.groupBy("source").count().where(f"count <= {max_neighbours}").select("source"))
     links = lookup(neighbours.where("source < target"), wallets, ["source"], "left_semi")
@@ -39,7 +47,9 @@ def payment_components(spark: SparkSession, data_dir: str, max_neighbours: int =
     return lookup(labelled, components, ["label"]).drop("label")
 
 
-def fund_tracing(spark: SparkSession, data_dir: str, wallet: str = known.EXCHANGE_WALLET, max_hops: int = 6) -> DataFrame:
+def fund_tracing(
+    spark: SparkSession, data_dir: str, wallet: str = known.EXCHANGE_WALLET, max_hops: int = 6
+) -> DataFrame:
     """Everyone whom a wallet's funds may have reached through payments that follow each other in time, and when."""
     reached = graphs.earliest_arrivals(payments(Lake(spark, data_dir)), wallet, max_hops)
     return reached.selectExpr("node AS address", "hops", "time.block_number AS first_block")

@@ -34,7 +34,9 @@ def readable_abis(fragments: DataFrame) -> DataFrame:
     return distinct.selectExpr("*", "sha2(abi, 256) AS abi_hash", f"{unless_null(abi_types.inputs())} AS inputs")
 
 
-def place_parameters(abis: DataFrame, catalogue: Catalogue, entries: str = "inputs", standard: bool = False) -> DataFrame:
+def place_parameters(
+    abis: DataFrame, catalogue: Catalogue, entries: str = "inputs", standard: bool = False
+) -> DataFrame:
     """Repeat each ABI for each ``placement``, with its ``shapes`` and its entries as placed ``parameters``."""
     placements = ", ".join(f"'{name}'" for name in catalogue.placements)
     return (

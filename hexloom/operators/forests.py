@@ -31,7 +31,9 @@ def _climb_in_chunks(nodes: DataFrame, chunk: Sequence[str], order: str, combine
     """Fold each ``value`` up to the top of its chunk, and point ``parent`` at whatever lies above that."""
     climbed = record(parent="above.parent", value=combine("above.value", "member.value"))
     alone = record(parent="member.parent", value="member.value")
-    step = let("above", "get(done, int(array_position(ids, member.parent)) - 1)", f"IF(above IS NULL, {alone}, {climbed})")
+    step = let(
+        "above", "get(done, int(array_position(ids, member.parent)) - 1)", f"IF(above IS NULL, {alone}, {climbed})"
+    )
     nothing = f"transform(slice(members, 1, 0), member -> {alone})"
     paths = let("ids", "members.id", f"aggregate(members, {nothing}, (done, member) -> concat(done, array({step})))")
     carried = [f"members.`{name}`" for name in nodes.columns if name not in (*chunk, "parent", "value")]
@@ -113,7 +115,9 @@ def longest_descents(nodes: DataFrame, scope: Sequence[str], order: str, chunk_n
     # Downwards, each chunk is finished from its last member to its first.
     seeded = lookup(climbed.drop("parent", "value"), settled.rows.select(*key, "best"), key, "left")
     own = f"coalesce(member.best, {descent('0L', 'member.id')})"
-    through_children = f"transform(filter(done, child -> child.link = member.id), child -> {extended('child.best', '1L')})"
+    through_children = (
+        f"transform(filter(done, child -> child.link = member.id), child -> {extended('child.best', '1L')})"
+    )
     step = record(link="member.link", best=f"least({own}, array_min({through_children}))")
     nothing = f"transform(slice(members, 1, 0), member -> {record(link='member.link', best='member.best')})"
     descents = f"aggregate(reverse(members), {nothing}, (done, member) -> concat(array({step}), done))"

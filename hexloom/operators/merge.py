@@ -33,7 +33,9 @@ def files_holding(stored: Version, wanted: DataFrame, within: str = "true") -> l
     return [row.file for row in _locate(stored, wanted, wanted.columns, within).select("file").distinct().collect()]
 
 
-def best_per_key(source: DataFrame, keys: Sequence[str], columns: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
+def best_per_key(
+    source: DataFrame, keys: Sequence[str], columns: Sequence[str], prefer: Sequence[str] = ()
+) -> DataFrame:
     """One row per key with the struct ``changed``, from the source row that is smallest in ``prefer``.
 
     Without a preference, source rows that share a key are ambiguous and stop the job.
@@ -133,4 +135,6 @@ def compact(stored: Version, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
     file_names = [name for name, size in stored.file_sizes().items() if size < small_file_bytes]
     if len(file_names) > 1:
         rows = stored.only(file_names).read()
-        stored.change(add=stored.table.spread(rows) if stored.table.cluster_by else rows.hint("rebalance"), drop=file_names)
+        stored.change(
+            add=stored.table.spread(rows) if stored.table.cluster_by else rows.hint("rebalance"), drop=file_names
+        )

@@ -60,7 +60,8 @@ def running(
     )
     totals = rows.groupBy(*group).agg(*named(**{name: f"{how}({value})" for name, how, value, _ in wanted}))
     carried = totals.selectExpr(
-        *group, *(f"{how}({name}) {_preceding(keys, ['segment'], way)} AS carried_{name}" for name, how, _, way in wanted)
+        *group,
+        *(f"{how}({name}) {_preceding(keys, ['segment'], way)} AS carried_{name}" for name, how, _, way in wanted),
     ).where(" OR ".join(f"carried_{name} IS NOT NULL" for name, *_ in wanted))
     combined = (_COMBINE[how].format(f"inside_{name}", f"carried_{name}") + f" AS {name}" for name, how, *_ in wanted)
     return inside.join(carried, group, "left").selectExpr(*columns, *combined)

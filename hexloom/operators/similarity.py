@@ -45,7 +45,9 @@ def most_similar(memberships: DataFrame, min_size: int, min_similarity: float) -
     probability. A set is never gathered into one row, whatever its size.
     """
     elements = stage(memberships.distinct())
-    fingerprint = "struct(count(*) AS size, bit_xor(xxhash64(1, element)) AS left, bit_xor(xxhash64(2, element)) AS right)"
+    fingerprint = (
+        "struct(count(*) AS size, bit_xor(xxhash64(1, element)) AS left, bit_xor(xxhash64(2, element)) AS right)"
+    )
     sets = elements.groupBy("id").agg(*named(fingerprint=fingerprint)).where(f"fingerprint.size >= {min_size}")
     kinds = sets.groupBy("fingerprint").agg(*named(first="min(id)", last="max(id)"))
     sets = stage(lookup(sets, kinds, ["fingerprint"]).drop("fingerprint"))
@@ -53,7 +55,11 @@ def most_similar(memberships: DataFrame, min_size: int, min_similarity: float) -
 
     one_of_each = lookup(elements, sets.where("id = first").select("id"), ["id"], "left_semi")
     pairs = _candidates(one_of_each).where(f"size >= {min_similarity}D * other_size").distinct()
-    shared = lookup(lookup(pairs, elements, ["id"]), elements.toDF("other", "element"), ["other", "element"], "left_semi")
+    shared = lookup(
+        lookup(pairs, elements, ["id"]), elements.toDF("other", "element"), ["other", "element"], "left_semi"
+    )
     scored = shared.groupBy(*pairs.columns).agg(*named(similarity="count(*) / (size + other_size - count(*))"))
-    near = scored.where(f"similarity >= {min_similarity}D").selectExpr("stack(2, id, other, other, id) AS (id, other)", "similarity")
+    near = scored.where(f"similarity >= {min_similarity}D").selectExpr(
+        "stack(2, id, other, other, id) AS (id, other)", "similarity"
+    )
     return greatest_per_key(twins.unionByName(near), ["id"], ["similarity"]).select("id", "other", "similarity")

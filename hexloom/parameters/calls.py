@@ -115,14 +115,17 @@ def inner_calls(call_input: str, batch_selector: str, max_depth: int = MAX_BATCH
     elements = let("packed", payloads.call_digits("batch.input"), abi_values.open_array("packed", "1", element))
     inner = record(path="concat_ws('.', batch.path, string(place + 1))", depth="level", input="inner_input")
     unpacked = f"transform(coalesce({elements}, array()), (inner_input, place) -> {inner})"
-    newest = f"flatten(transform(filter(state.newest, call -> startswith(call.input, '{batch_selector}')), batch -> {unpacked}))"
+    batches = f"filter(state.newest, call -> startswith(call.input, '{batch_selector}'))"
+    newest = f"flatten(transform({batches}, batch -> {unpacked}))"
     outermost = f"array({record(path='string(NULL)', depth='0', input=call_input)})"
     deeper = let("calls", newest, record(found="concat(state.found, calls)", newest="calls"))
     return f"""aggregate(sequence(1, {max_depth}), {record(found=f"slice({outermost}, 1, 0)", newest=outermost)},
                          (state, level) -> IF(size(state.newest) = 0, state, {deeper}), state -> state.found)"""
 
 
-def multicall_inner_calls(spark: SparkSession, data_dir: str, batch_selector: str = known.MULTICALL_SELECTOR) -> DataFrame:
+def multicall_inner_calls(
+    spark: SparkSession, data_dir: str, batch_selector: str = known.MULTICALL_SELECTOR
+) -> DataFrame:
     """The calls packed into successful batch transactions, nested batches included, each with a signature."""
     lake = Lake(spark, data_dir)
     batch_input = f"IF(status = '0x1' AND startswith(input, '{batch_selector}'), input, NULL) AS batch_input"

@@ -11,7 +11,7 @@ from hexloom.sources.lake import Lake
 def placed_parameters(
     fragments: DataFrame, catalogue: Catalogue, side: str = "inputs", standard: bool = False
 ) -> DataFrame:
-    """One row per readable ABI, placement and entry of its ``inputs`` or ``outputs``, with its ``kind`` and ``layout``."""
+    """One row per readable ABI, placement and input (or output), with its ``kind`` and ``layout``."""
     abis = readable_abis(fragments).selectExpr("*", f"{abi_types.entries('abi', 'outputs')} AS outputs")
     return (
         place_parameters(abis, catalogue, side, standard)
@@ -30,7 +30,9 @@ def placed_parameters(
 def abi_fragment_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input of every readable method and event description, with its kind, width and place in the head."""
     lake = Lake(spark, data_dir)
-    abis = union_all(readable_abis(lake.fragments(name)).selectExpr(f"'{name}' AS catalogue", "*") for name in CATALOGUES)
+    abis = union_all(
+        readable_abis(lake.fragments(name)).selectExpr(f"'{name}' AS catalogue", "*") for name in CATALOGUES
+    )
     entries = abis.selectExpr("*", f"{abi_types.shapes_of('inputs.type')} AS shapes").selectExpr(
         "*", "posexplode(inputs) AS (earlier, entry)"
     )

@@ -57,7 +57,11 @@ def best_fragment_per_log(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return chosen.selectExpr(
-        "* EXCEPT (best)", "best.hashable_signature", "sha2(best.abi, 256) AS abi_hash", "best.flags_fit", "best.decoded_result"
+        "* EXCEPT (best)",
+        "best.hashable_signature",
+        "sha2(best.abi, 256) AS abi_hash",
+        "best.flags_fit",
+        "best.decoded_result",
     )
 
 
@@ -91,8 +95,11 @@ def _column_layouts(fragments: DataFrame) -> DataFrame:
     letters = "regexp_replace(entry.name, '[^A-Za-z0-9]', '')"
     lowered = f"translate({letters}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
     renamed = record(name=f"concat('p', place + 1, '_', {lowered})", type="entry.type", indexed="entry.indexed")
-    abis = decoding.readable_abis(fragments).withColumn("inputs", F.expr(f"transform(inputs, (entry, place) -> {renamed})"))
-    column_type = f"""CASE WHEN {abi_types.kind("entry.type")} != 'word' THEN 'STRING' WHEN entry.type = 'bool' THEN 'BOOLEAN'
+    abis = decoding.readable_abis(fragments).withColumn(
+        "inputs", F.expr(f"transform(inputs, (entry, place) -> {renamed})")
+    )
+    column_type = f"""CASE WHEN {abi_types.kind("entry.type")} != 'word' THEN 'STRING'
+                           WHEN entry.type = 'bool' THEN 'BOOLEAN'
                            WHEN entry.type RLIKE '^u?int' THEN 'DOUBLE' ELSE 'STRING' END"""
     return decoding.place_parameters(abis, EVENTS).selectExpr(
         "fragment_id",
@@ -117,7 +124,9 @@ def typed_event_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     with Staged(decoded.sortWithinPartitions("abi_hash")) as staged:
 
         def store(event: Row) -> DataFrame:
-            rows = staged.rows.where((F.col("abi_hash") == event.abi_hash) & (F.col("fragment_id") == event.fragment_id))
+            rows = staged.rows.where(
+                (F.col("abi_hash") == event.abi_hash) & (F.col("fragment_id") == event.fragment_id)
+            )
             typed = rows.selectExpr("*", "from_json(decoded, 'MAP<STRING, STRING>') AS by_name").selectExpr(
                 "block_hash",
                 "log_index",
@@ -126,10 +135,14 @@ def typed_event_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
             )
             stored = Table(spark, f"{root}/events/{event.fragment_id}_{event.abi_hash}").replace(typed).read()
             names = F.lit([column.name for column in event.columns]).cast("array<string>")
-            return stored.select(F.lit(event.fragment_id), F.lit(event.abi_hash), names, "address").toDF(*summary_columns)
+            return (
+                stored.select(F.lit(event.fragment_id), F.lit(event.abi_hash), names, "address").toDF(*summary_columns)
+            )
 
         summary_columns = ["event_id", "abi_hash", "parameter_columns", "address"]
-        busiest = staged.rows.groupBy(*description).count().orderBy(F.desc("count"), "fragment_id", "abi_hash").take(tables)
+        busiest = (
+            staged.rows.groupBy(*description).count().orderBy(F.desc("count"), "fragment_id", "abi_hash").take(tables)
+        )
         stored_tables = concurrently(spark, store, busiest)
 
     nothing = spark.range(0).selectExpr("''", "''", "CAST(array() AS ARRAY<STRING>)", "''").toDF(*summary_columns)

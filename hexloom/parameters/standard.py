@@ -35,7 +35,11 @@ def standard_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     pairs = paired_calls(lake.table("raw_traces"), placed_parameters(lake.fragments("method"), METHODS, standard=True))
     return one_row_per_leaf(pairs, _standard_leaf).selectExpr(
-        *PARAMETER_COLUMNS, "coalesce(leaf.path, '') AS path", "leaf.value.type AS leaf_type", "leaf.value.text AS value", "ok"
+        *PARAMETER_COLUMNS,
+        "coalesce(leaf.path, '') AS path",
+        "leaf.value.type AS leaf_type",
+        "leaf.value.text AS value",
+        "ok",
     )
 
 
@@ -51,15 +55,18 @@ def standard_decode_differences(spark: SparkSession, data_dir: str) -> DataFrame
     ``padding``           fixed bytes that are shown with the rest of their word
     """
     lake, parameter = Lake(spark, data_dir), ["fragment_id", "abi_hash", "position"]
-    compatible = placed_parameters(lake.fragments("method"), METHODS).select(*parameter, "name", "type", "slot", "layout")
+    compatible = (
+        placed_parameters(lake.fragments("method"), METHODS).select(*parameter, "name", "type", "slot", "layout")
+    )
     standard = placed_parameters(lake.fragments("method"), METHODS, standard=True)
     both = stage(compatible.join(standard.selectExpr(*parameter, "layout AS standard_layout"), parameter))
 
     pairs = paired_calls(lake.table("raw_traces"), both)
     settled = _plainly_agrees("type", abi_values.head_word(METHODS.row_payloads, "slot"))
+    standard_leaves = abi_values.leaves("standard_layout", METHODS.row_payloads, _standard_leaf)
     decoded = pairs.where(f"NOT {settled}").selectExpr(
         *PARAMETER_COLUMNS,
-        f"map_from_entries({abi_values.leaves('standard_layout', METHODS.row_payloads, _standard_leaf)}) AS by_standard",
+        f"map_from_entries({standard_leaves}) AS by_standard",
         f"map_from_entries({abi_values.leaves('layout', METHODS.row_payloads)}) AS by_tables",
     )
     difference = """CASE
@@ -79,5 +86,9 @@ def standard_decode_differences(spark: SparkSession, data_dir: str) -> DataFrame
         standard_value="exact.text",
         compatible_value="coalesce(stored.text_value, string(stored.number_value))",
     )
-    leaves = f"map_zip_with(coalesce(by_standard, map()), coalesce(by_tables, map()), (path, exact, stored) -> {compared})"
-    return decoded.selectExpr(*PARAMETER_COLUMNS, f"inline(filter(map_values({leaves}), leaf -> leaf.difference IS NOT NULL))")
+    leaves = (
+        f"map_zip_with(coalesce(by_standard, map()), coalesce(by_tables, map()), (path, exact, stored) -> {compared})"
+    )
+    return decoded.selectExpr(
+        *PARAMETER_COLUMNS, f"inline(filter(map_values({leaves}), leaf -> leaf.difference IS NOT NULL))"
+    )

@@ -99,7 +99,9 @@ def contract_calls_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
     ``selection`` takes the ``contract``, ``signature``, ``above_block`` and ``limit`` of :func:`contract_calls`.
     """
-    return build_user_model(Lake(spark, data_dir), replace(CONTRACT_CALLS, transform=partial(contract_calls, **selection)), out_dir)
+    return build_user_model(
+        Lake(spark, data_dir), replace(CONTRACT_CALLS, transform=partial(contract_calls, **selection)), out_dir
+    )
 
 
 def daily_method_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -124,7 +126,9 @@ def all_chain_transactions(spark: SparkSession, data_dir: str, out_dir: str | No
     models = sorted((find_model(chain, "transactions") for chain in CHAINS), key=lambda model: -len(model.layout))
     concurrently(spark, lake.check, [model.source for model in models])
     typed = union_all(
-        typed_rows(replace(model, layout={**model.layout, "transaction_index": quantities.to_decimal}), lake.source(model))
+        typed_rows(
+            replace(model, layout={**model.layout, "transaction_index": quantities.to_decimal}), lake.source(model)
+        )
         .withColumnRenamed("max_priority_fee", "max_priority_fee_per_gas")
         .selectExpr(f"'{model.chain}' AS chain", "*")
         for model in models

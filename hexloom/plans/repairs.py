@@ -36,7 +36,9 @@ def replaced_blocks(raw_blocks: DataFrame) -> DataFrame:
     height = f"{quantities.to_long('block_number')} AS block_number"
     blocks = raw_blocks.selectExpr("block_hash", height, "arrived_at")
     contested = blocks.groupBy("block_number").agg(
-        *named(replaced_by="max(struct(arrived_at, block_hash)).block_hash", has_rivals="min(block_hash) < max(block_hash)")
+        *named(
+            replaced_by="max(struct(arrived_at, block_hash)).block_hash", has_rivals="min(block_hash) < max(block_hash)"
+        )
     )
     rivals = lookup(blocks, contested.where("has_rivals"), ["block_number"])
     return rivals.where("block_hash != replaced_by").select("block_hash", "block_number", "replaced_by").distinct()
@@ -54,7 +56,9 @@ def roll_back_replaced_blocks(lake: Lake, warehouse: Warehouse, chain: str) -> D
 
     rewritten = union_all(concurrently(lake.spark, roll_back, ENTITIES))
     counts = rewritten.groupBy("model", "block_hash").agg(*named(deleted_rows="count(*)"))
-    return counts.join(replaced, "block_hash").select("model", "block_hash", "block_number", "replaced_by", "deleted_rows")
+    return (
+        counts.join(replaced, "block_hash").select("model", "block_hash", "block_number", "replaced_by", "deleted_rows")
+    )
 
 
 def late_rows_repair(

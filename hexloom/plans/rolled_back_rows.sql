@@ -7,7 +7,8 @@ WITH stored AS (
     SELECT 'logs', block_hash FROM (SELECT DISTINCT * FROM raw_logs)
     LEFT JOIN fragments ON catalogue = 'event' AND fragment_id = substr(topics, 3, 66)
     UNION ALL
-    SELECT 'traces', block_hash FROM traces LEFT JOIN fragments ON catalogue = 'method' AND fragment_id = left(input, 10)
+    SELECT 'traces', block_hash FROM traces
+    LEFT JOIN fragments ON catalogue = 'method' AND fragment_id = left(input, 10)
 ), contests AS (
     SELECT block_hash, height AS block_number,
            first_value(block_hash) OVER (PARTITION BY height ORDER BY arrived_at DESC, block_hash DESC) AS replaced_by

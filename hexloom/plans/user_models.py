@@ -15,7 +15,7 @@ from hexloom.sources.registry import ENTITIES
 
 @dataclass(frozen=True)
 class UserModel:
-    """A table ``name`` on ``chain``. ``transform`` makes it from the decoded tables named in ``reads``, in that order."""
+    """A table ``name`` on ``chain``. ``transform`` makes it from the decoded tables that ``reads`` names."""
 
     name: str
     chain: str
@@ -24,7 +24,7 @@ class UserModel:
 
 
 def sql_model(name: str, chain: str, query: str) -> UserModel:
-    """A model from Spark SQL in which ``{blocks}``, ``{transactions}``, ``{logs}`` and ``{traces}`` name decoded tables.
+    """A model from Spark SQL over the tables ``{blocks}``, ``{transactions}``, ``{logs}`` and ``{traces}``.
 
     The query may call the functions of :mod:`hexloom.functions.registration`. Other braces must be doubled.
     """

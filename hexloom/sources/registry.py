@@ -175,11 +175,16 @@ def find_model(chain: str, entity: str) -> Model:
 
 
 def _source_schemas() -> dict[str, dict[str, str]]:
-    columns = {f"{catalogue}_fragments": [f"{catalogue}_id", "hashable_signature", "abi"] for catalogue in ("method", "event")}
+    columns = {
+        f"{catalogue}_fragments": [f"{catalogue}_id", "hashable_signature", "abi"] for catalogue in ("method", "event")
+    }
     for model in MODELS:
         columns.setdefault(model.source, []).extend([*model.layout, "chain"] if model.shares_source else model.layout)
     types = {"removed": "boolean", "arrived_at": "timestamp_ntz"}
-    return {source: {name: types.get(name, "string") for name in [*names, "arrived_at"]} for source, names in columns.items()}
+    return {
+        source: {name: types.get(name, "string") for name in [*names, "arrived_at"]}
+        for source, names in columns.items()
+    }
 
 
 # The declared columns and types of every raw table.

@@ -72,7 +72,9 @@ class DecodedTransactions(_DecodedStream):
     def feed(self, live: LiveLake) -> DataFrame:
         version = f"struct({quantities.to_long('block_number')} AS height, arrived_at, block_hash) AS version"
         rows = live.source(self.model).selectExpr("*", version)
-        return union_all([rows, rows.groupBy("transaction_hash").agg(*named(least="min(version)", greatest="max(version)"))])
+        return union_all(
+            [rows, rows.groupBy("transaction_hash").agg(*named(least="min(version)", greatest="max(version)"))]
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with Staged(batch, self.spark, lowest="min(least.height)", highest="max(greatest.height)") as staged:
@@ -117,7 +119,9 @@ class FragmentBackfill(StreamJob):
         if not affected.files:
             return
         calls = affected.read().selectExpr(*TRACES.identity, "input", f"{precedence} AS held")
-        decoded = decoding.decode_successes(calls, decoding.layouts(batch, decoding.METHODS), decoding.METHODS, "decoded_input")
+        decoded = decoding.decode_successes(
+            calls, decoding.layouts(batch, decoding.METHODS), decoding.METHODS, "decoded_input"
+        )
         better = decoded.where(f"held.described_at IS NULL OR {precedence} < held")
         columns = ["described_at", "hashable_signature", "abi", "decoded_input"]
         merge.update_columns(stored, better, TRACES.identity, columns, prefer, among=affected)

@@ -32,7 +32,13 @@ class BlocksByHeight(StreamJob):
 
     def feed(self, live: LiveLake) -> DataFrame:
         return live.across_chains("blocks").selectExpr(
-            "chain", _HEIGHT, "arrived_at", "block_hash", "parent_hash", f"{_BLOCK_TIME} AS `timestamp`", f"{to_long('gas_used')} AS gas_used"
+            "chain",
+            _HEIGHT,
+            "arrived_at",
+            "block_hash",
+            "parent_hash",
+            f"{_BLOCK_TIME} AS `timestamp`",
+            f"{to_long('gas_used')} AS gas_used",
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -69,7 +75,9 @@ class HourlyContractEvents(StreamJob):
 
     def feed(self, live: LiveLake) -> DataFrame:
         logs = live.table("raw_logs").selectExpr(*_LOG, _HEIGHT, "removed", "address", "transaction_hash")
-        return union_all([logs, live.table("raw_blocks").selectExpr("block_hash", _HEIGHT, f"{hour_of(_BLOCK_TIME)} AS hour")])
+        return union_all(
+            [logs, live.table("raw_blocks").selectExpr("block_hash", _HEIGHT, f"{hour_of(_BLOCK_TIME)} AS hour")]
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = {
@@ -127,7 +135,9 @@ class TokenBalances(StreamJob):
     def _movements(self, batch_id: int) -> DataFrame:
         """The transfers that count only since this batch, and the reverse of those that counted only before it."""
         arrived = self.seen.read().where(f"batch_id = {batch_id}")
-        history = lookup(self.seen.read().where(heights_of(arrived)), arrived.select(*_LOG).distinct(), _LOG, "left_semi")
+        history = lookup(
+            self.seen.read().where(heights_of(arrived)), arrived.select(*_LOG).distinct(), _LOG, "left_semi"
+        )
         logs = history.groupBy(*_LOG).agg(
             *named(
                 transfer="max(transfer)",

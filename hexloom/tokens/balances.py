@@ -42,7 +42,9 @@ def token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_top_holders(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The largest holders of each token, and their share of all positive balances."""
-    holdings = token_balances(spark, data_dir).where("NOT startswith(balance, '-')").select("token", "holder", "balance")
+    holdings = (
+        token_balances(spark, data_dir).where("NOT startswith(balance, '-')").select("token", "holder", "balance")
+    )
     totals = holdings.groupBy("token").agg(*named(holders="count(*)", held="sum(double(balance))"))
     largest = top_per_key(holdings, ["token"], "length(balance) DESC, balance DESC, holder", limit)
     return largest.join(totals, "token").selectExpr(
@@ -59,7 +61,12 @@ def token_supply_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     active_days = (
         changes.selectExpr("*", f"{wide.from_hex('amount_digits')} AS amount")
         .groupBy("token", *named(active_day="date(block_time)"))
-        .agg(*named(minted=wide.total("amount", f"FILTER (WHERE {mints})"), burned=wide.total("amount", f"FILTER (WHERE {burns})")))
+        .agg(
+            *named(
+                minted=wide.total("amount", f"FILTER (WHERE {mints})"),
+                burned=wide.total("amount", f"FILTER (WHERE {burns})"),
+            )
+        )
     )
     # A token has at most one row per calendar day here, so its window is small however busy it is.
     by_day = "OVER (PARTITION BY token ORDER BY active_day)"

@@ -59,7 +59,9 @@ def bridge_deposit_matching(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("* EXCEPT (digits)", f"{wide.hex_to_text('digits')} AS amount")
         .selectExpr("*", f"to_json(struct({', '.join(_TERMS)})) AS terms")
     )
-    numbered = running(sides, ["terms", "is_deposit"], ["block_number", "place", "tie_break"], before={"nth": ("sum", "1")})
+    numbered = running(
+        sides, ["terms", "is_deposit"], ["block_number", "place", "tie_break"], before={"nth": ("sum", "1")}
+    )
     pairs = numbered.groupBy(*_TERMS, "nth").agg(
         *named(
             deposit_hash="max(transaction_hash) FILTER (WHERE is_deposit)",

@@ -53,7 +53,9 @@ def _whole_words(payload: str, head: int) -> str:
         return f"IF({is_whole(start)}, {abi_values.digits_at(payload, start)}, NULL)"
 
     count_at = abi_values.offset_target(payload, str(head), "1")
-    return f"IF({is_whole(str(head))} AND {is_whole(count_at)}, {abi_values.open_array(payload, str(head), word)}, NULL)"
+    return (
+        f"IF({is_whole(str(head))} AND {is_whole(count_at)}, {abi_values.open_array(payload, str(head), word)}, NULL)"
+    )
 
 
 def batch_transfer_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,7 +72,11 @@ def batch_transfer_entries(spark: SparkSession, data_dir: str, out_dir: str | No
         receiver=topic_address(3),
         data="data",
     )
-    lists = let("packed", payloads.data_digits(), record(ids=_whole_words("packed", 1), amounts=_whole_words("packed", 1 + WORD)))
+    lists = let(
+        "packed",
+        payloads.data_digits(),
+        record(ids=_whole_words("packed", 1), amounts=_whole_words("packed", 1 + WORD)),
+    )
     problem = """CASE WHEN data IS NULL THEN 'no_data'
                       WHEN lists.ids IS NULL OR lists.amounts IS NULL THEN 'unreadable_array'
                       WHEN size(lists.ids) != size(lists.amounts) THEN 'lengths_differ' END"""
@@ -80,7 +86,9 @@ def batch_transfer_entries(spark: SparkSession, data_dir: str, out_dir: str | No
         .selectExpr("* EXCEPT (data)", "IF(problem IS NULL, NULL, data) AS data")
     )
     materialize(parsed.where("problem IS NOT NULL").drop("lists"), "malformed_batches", out_dir)
-    entries = parsed.where("problem IS NULL").selectExpr("*", "posexplode(arrays_zip(lists.ids, lists.amounts)) AS (earlier, moved)")
+    entries = parsed.where("problem IS NULL").selectExpr(
+        "*", "posexplode(arrays_zip(lists.ids, lists.amounts)) AS (earlier, moved)"
+    )
     return entries.selectExpr(
         "block_hash",
         "log_index",

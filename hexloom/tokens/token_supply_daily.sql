@@ -5,7 +5,8 @@ WITH changes AS (
     FROM transfers JOIN main_blocks USING (block_hash)
     WHERE '0x' || repeat('0', 40) IN (sender, receiver)
 ), days AS (
-    SELECT token, unnest(generate_series(first_day, (SELECT max(block_time) FROM main_blocks), INTERVAL 1 DAY))::DATE AS day
+    SELECT token, unnest(generate_series(first_day, (SELECT max(block_time) FROM main_blocks),
+                                         INTERVAL 1 DAY))::DATE AS day
     FROM (SELECT token, min(changed_on) AS first_day FROM changes GROUP BY token)
 )
 SELECT token, day,

@@ -1,2 +1,3 @@
-SELECT block_hash, log_index, block_number, block_time, transaction_hash, token, sender, receiver, amount::VARCHAR AS amount
+SELECT block_hash, log_index, block_number, block_time, transaction_hash, token, sender, receiver,
+       amount::VARCHAR AS amount
 FROM transfers LEFT JOIN main_blocks USING (block_hash)

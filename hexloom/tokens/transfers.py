@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hexloom import known
 from hexloom.functions import payloads, wide
 from hexloom.functions.payloads import SELECTOR_LENGTH, WORD
-from hexloom.functions.sql import named
+from hexloom.functions.sql import named, record
 from hexloom.operators.events import standing_events, topic_address
 from hexloom.operators.joins import lookup
 from hexloom.operators.versions import block_times, latest_versions
@@ -53,9 +53,13 @@ def transfer_call_event_mismatch(
     lake, length = Lake(spark, data_dir), SELECTOR_LENGTH + 2 * WORD
     is_call = f"""status = '0x1' AND to_address IS NOT NULL
                   AND startswith(input, '{transfer_selector}') AND octet_length(input) >= {length}"""
-    call = f"""IF({is_call}, struct(to_address AS token, from_address AS sender,
-                                    {payloads.word_address(f"substr(input, {SELECTOR_LENGTH + 1}, {WORD})")} AS receiver,
-                                    substr(input, {SELECTOR_LENGTH + WORD + 1}, {WORD}) AS digits), NULL) AS call"""
+    arguments = record(
+        token="to_address",
+        sender="from_address",
+        receiver=payloads.word_address(payloads.cut("input", SELECTOR_LENGTH + 1, WORD)),
+        digits=payloads.cut("input", SELECTOR_LENGTH + WORD + 1, WORD),
+    )
+    call = f"IF({is_call}, {arguments}, NULL) AS call"
     calls = latest_versions(lake.table("raw_transactions"), ["transaction_hash"], call).where("call IS NOT NULL")
     calls = calls.selectExpr("transaction_hash", "block_hash", "call.*", f"{wide.from_hex('call.digits')} AS named")
 
@@ -69,6 +73,9 @@ def transfer_call_event_mismatch(
     )
     return compared.groupBy("token").agg(
         *named(
-            calls="count(*)", matching="count_if(matches)", differing="count_if(NOT matches)", silent="count_if(matches IS NULL)"
+            calls="count(*)",
+            matching="count_if(matches)",
+            differing="count_if(NOT matches)",
+            silent="count_if(matches IS NULL)",
         )
     )

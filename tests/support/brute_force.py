@@ -19,9 +19,10 @@ MERGE_KEYS = {
     "logs": ["transaction_hash", "log_index"],
     "traces": ["transaction_hash", "trace_hash", "parent_hash", "trace_index"],
 }
-_DOUBLES = """base_fee_per_gas block_number cumulative_gas_used deposit_nonce difficulty effective_gas_price gas gas_limit
-    gas_price gas_used l1_block_number l1_fee l1_gas_price l1_gas_used log_index max_fee_per_gas max_priority_fee
-    max_priority_fee_per_gas mint nonce size total_difficulty trace_index transaction_index value""".split()
+_DOUBLES = """base_fee_per_gas block_number cumulative_gas_used deposit_nonce difficulty effective_gas_price gas
+    gas_limit gas_price gas_used l1_block_number l1_fee l1_gas_price l1_gas_used log_index max_fee_per_gas
+    max_priority_fee max_priority_fee_per_gas mint nonce size total_difficulty trace_index transaction_index
+    value""".split()
 
 
 def grouped(rows: Iterable[dict], *columns: str) -> dict[tuple, list[dict]]:
@@ -62,7 +63,10 @@ def standing(logs: list[dict]) -> list[dict]:
 
 def latest(transactions: list[dict]) -> list[dict]:
     versions = grouped(transactions, "transaction_hash").values()
-    return [max(rows, key=lambda row: (int(row["block_number"], 16), row["arrived_at"], row["block_hash"])) for rows in versions]
+    return [
+        max(rows, key=lambda row: (int(row["block_number"], 16), row["arrived_at"], row["block_hash"]))
+        for rows in versions
+    ]
 
 
 def _quantity(convert: Callable) -> Callable:
@@ -83,11 +87,15 @@ def _number(text: str | None) -> float | None:
 
 def _flag(text: str | None) -> bool | None:
     spelled = (text or "").lower()
-    return True if spelled in "true t yes y on 1".split() else False if spelled in "false f no n off 0".split() else None
+    return (
+        True if spelled in "true t yes y on 1".split() else False if spelled in "false f no n off 0".split() else None
+    )
 
 
 def _conversions(chain: str, entity: str) -> dict[str, Callable]:
-    conversions = dict.fromkeys(_DOUBLES, _quantity(float)) | dict.fromkeys(["timestamp", "l1_timestamp"], _quantity(_moment))
+    conversions = dict.fromkeys(_DOUBLES, _quantity(float)) | dict.fromkeys(
+        ["timestamp", "l1_timestamp"], _quantity(_moment)
+    )
     if entity == "transactions":
         conversions |= dict.fromkeys(["nonce", "index", "queue_index"], _quantity(Decimal))
         conversions |= {"type": _quantity(float), "status": bool, "l1_fee_scalar": _number, "is_system_tx": _flag}
@@ -119,7 +127,9 @@ class PlainLake:
     def fragments(self, catalogue: str, before: datetime | None = None) -> dict[str, list[dict]]:
         """The distinct fragments of each id, each as it first arrived."""
         by_id = defaultdict(list)
-        submitted = grouped(self.table(f"{catalogue}_fragments", before), f"{catalogue}_id", "hashable_signature", "abi")
+        submitted = grouped(
+            self.table(f"{catalogue}_fragments", before), f"{catalogue}_id", "hashable_signature", "abi"
+        )
         for key, rows in submitted.items():
             by_id[key[0]].append(min(rows, key=lambda row: row["arrived_at"]))
         return dict(by_id)
@@ -131,19 +141,33 @@ class PlainLake:
         }
 
     def decode(self, entity: str, rows: Iterable[dict], before: datetime | None = None) -> list[dict]:
-        fragments, unknown, decoded = self.fragments("event" if entity == "logs" else "method", before), [{"abi": None}], []
+        fragments, unknown, decoded = (
+            self.fragments("event" if entity == "logs" else "method", before), [{"abi": None}], []
+        )
         for row in rows:
             for fragment in fragments.get(fragment_id(row), unknown):
                 found = plain_abi.decoded_object(fragment["abi"], row)
                 signature = None if fragment["abi"] is None else fragment["hashable_signature"]
-                result = {"hashable_signature": signature, decoded_column(entity): found, "is_decoded": found is not None}
+                result = {
+                    "hashable_signature": signature,
+                    decoded_column(entity): found,
+                    "is_decoded": found is not None,
+                }
                 decoded.append({**row, **result, "fragment": fragment})
         return decoded
 
-    def build(self, chain: str, entity: str, raw: list[dict] | None = None, fragments_before: datetime | None = None) -> list[dict]:
-        conversions, left_out = _conversions(chain, entity), {"arrived_at", "chain", chain == "rollup" and "base_fee_per_gas"}
+    def build(
+        self, chain: str, entity: str, raw: list[dict] | None = None, fragments_before: datetime | None = None
+    ) -> list[dict]:
+        conversions, left_out = (
+            _conversions(chain, entity), {"arrived_at", "chain", chain == "rollup" and "base_fee_per_gas"}
+        )
         typed = [
-            {name: conversions[name](value) if name in conversions else value for name, value in row.items() if name not in left_out}
+            {
+                name: conversions[name](value) if name in conversions else value
+                for name, value in row.items()
+                if name not in left_out
+            }
             for row in (self.raw(chain, entity) if raw is None else raw)
             if row.get("status", "0x1") == "0x1"
         ]
@@ -154,7 +178,12 @@ class PlainLake:
 
     def extend(self, chain: str, entity: str, stored: list[dict], moment: datetime | None = None) -> list[dict]:
         mark = max((row["block_number"] for row in stored), default=float("inf"))
-        new = self.build(chain, entity, [row for row in self.raw(chain, entity, moment) if int(row["block_number"], 16) > mark], moment)
+        new = self.build(
+            chain,
+            entity,
+            [row for row in self.raw(chain, entity, moment) if int(row["block_number"], 16) > mark],
+            moment,
+        )
         if entity == "blocks":
             return stored + new
         known = grouped(stored, *MERGE_KEYS[entity])
@@ -162,7 +191,9 @@ class PlainLake:
         return _updated(entity, stored, new) + inserted
 
     def backfill(self, entity: str, stored: list[dict]) -> list[dict]:
-        retried = self.decode(entity, [row for row in stored if not row["is_decoded"] and row.get("input", "") not in (None, "0x")])
+        retried = self.decode(
+            entity, [row for row in stored if not row["is_decoded"] and row.get("input", "") not in (None, "0x")]
+        )
         return _updated(entity, stored, [row for row in retried if row["is_decoded"]])
 
 

@@ -16,7 +16,9 @@ def rows_of(result) -> list[dict]:
 
 
 def _canonical(row: dict) -> dict:
-    objects = {name: json.loads(row[name]) if isinstance(row[name], str) else row[name] for name in JSON_COLUMNS if name in row}
+    objects = {
+        name: json.loads(row[name]) if isinstance(row[name], str) else row[name] for name in JSON_COLUMNS if name in row
+    }
     return dict(sorted({**row, **{name: json.dumps(value, sort_keys=True) for name, value in objects.items()}}.items()))
 
 
@@ -41,9 +43,8 @@ def assert_same_rows(actual, expected, tolerance: float = 0.0) -> None:
 
 
 def assert_matches_sql(actual: DataFrame, expected: pyarrow.Table) -> None:
-    """Fail unless a job's result has the columns, types and rows of a SQL result; sums of doubles may differ a little."""
+    """Fail unless a result has the columns, types and rows of a SQL result; sums of doubles may differ a little."""
     table = actual.toArrow()
-    assert [(field.name, field.type.id) for field in table.schema] == [(field.name, field.type.id) for field in expected.schema], (
-        f"schema\n{table.schema}\ninstead of\n{expected.schema}"
-    )
+    found, wanted = ([(field.name, field.type.id) for field in side.schema] for side in (table, expected))
+    assert found == wanted, f"schema\n{table.schema}\ninstead of\n{expected.schema}"
     assert_same_rows(table, expected, tolerance=1e-9)

@@ -41,26 +41,53 @@ def block(height: int, fork: int = 0, parent_fork: int = 0, **columns) -> dict:
 def transaction(number: int, height: int = 1, fork: int = 0, sender: int = 1, to: int = 2, **columns) -> dict:
     parties = {"from_address": address(sender), "to_address": address(to)}
     counters = {"transaction_index": hex(number), "nonce": hex(number)}
-    return _in_block(height, fork) | parties | counters | {"transaction_hash": digest(number), "status": "0x1", "input": "0x"} | columns
-
-
-def log(index: int, height: int = 1, fork: int = 0, topics: tuple[int, ...] | None = (), contract: int = 9, **columns) -> dict:
+    return (
+        _in_block(height, fork)
+        | parties
+        | counters
+        | {"transaction_hash": digest(number), "status": "0x1", "input": "0x"}
+        | columns
+    )
+
+
+def log(
+    index: int, height: int = 1, fork: int = 0, topics: tuple[int, ...] | None = (), contract: int = 9, **columns
+) -> dict:
     listed = None if topics is None else json.dumps([digest(topic) for topic in topics], separators=(",", ":"))
     place = {"log_index": hex(index), "transaction_hash": digest(index), "transaction_index": hex(index)}
-    return _in_block(height, fork) | place | {"address": address(contract), "topics": listed, "data": "0x", "removed": False} | columns
+    return (
+        _in_block(height, fork)
+        | place
+        | {"address": address(contract), "topics": listed, "data": "0x", "removed": False}
+        | columns
+    )
 
 
 def event(signature: str, index: int, indexed: tuple[int, ...], words: tuple[int, ...] = (), **columns) -> dict:
-    return log(index, **{"topics": (EVENT_IDS[signature], *indexed), "data": "0x" + "".join(map(word, words)), **columns})
+    return log(
+        index, **{"topics": (EVENT_IDS[signature], *indexed), "data": "0x" + "".join(map(word, words)), **columns}
+    )
 
 
 def transfer(index: int, sender: int, receiver: int, amount: int, **columns) -> dict:
     return event(known.TRANSFER_EVENT, index, (sender, receiver), (amount,), **columns)
 
 
-def trace(index: int, parent: int | None = None, of: int = 1, height: int = 1, fork: int = 0, sender: int = 1, to: int = 2, **columns) -> dict:
+def trace(
+    index: int,
+    parent: int | None = None,
+    of: int = 1,
+    height: int = 1,
+    fork: int = 0,
+    sender: int = 1,
+    to: int = 2,
+    **columns,
+) -> dict:
     """The call numbered ``index`` of transaction ``of``."""
-    hashes = {"trace_hash": digest(of * 10**6 + index), "parent_hash": None if parent is None else digest(of * 10**6 + parent)}
+    hashes = {
+        "trace_hash": digest(of * 10**6 + index),
+        "parent_hash": None if parent is None else digest(of * 10**6 + parent),
+    }
     parties = {"from_address": address(sender), "to_address": address(to)}
     call = {"transaction_hash": digest(of), "trace_index": hex(index), "type": "CALL", "input": "0x"}
     return _in_block(height, fork) | hashes | parties | call | columns
@@ -70,7 +97,9 @@ def abi(*inputs: str) -> str:
     """An ABI from inputs such as ``"uint256 amount"``, ``"address owner indexed"`` or ``"bool done unflagged"``."""
     flags = {"": {"indexed": False}, "indexed": {"indexed": True}, "unflagged": {}}
     entries = [(*text.split(" "), "", "")[:3] for text in inputs]
-    return json.dumps({"inputs": [{"name": name, "type": type_text, **flags[flag]} for type_text, name, flag in entries]})
+    return json.dumps(
+        {"inputs": [{"name": name, "type": type_text, **flags[flag]} for type_text, name, flag in entries]}
+    )
 
 
 def method_fragment(selector: str, signature: str | None, abi_text: str | None, arrived_at: datetime = EARLY) -> dict:
@@ -89,7 +118,9 @@ def deliver(folder: Path, name: str, rows: list[dict]) -> None:
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     schema = pyarrow.schema((column, _ARROW_TYPES[data_type]) for column, data_type in SOURCE_SCHEMAS[name].items())
-    pyarrow.parquet.write_table(pyarrow.Table.from_pylist(rows, schema), table / f"{len(list(table.iterdir())):04d}.parquet")
+    pyarrow.parquet.write_table(
+        pyarrow.Table.from_pylist(rows, schema), table / f"{len(list(table.iterdir())):04d}.parquet"
+    )
 
 
 def write_lake(folder: Path, **tables: list[dict]) -> str:

@@ -55,7 +55,9 @@ class AbiType:
 def parse_type(text: str) -> AbiType:
     if inside := re.fullmatch(r"\((.*)\)", text):
         levels = accumulate({"(": 1, ")": -1}.get(letter, 0) for letter in inside[1])
-        marked = "".join("|" if (letter, level) == (",", 0) else letter for letter, level in zip(inside[1], levels, strict=True))
+        marked = "".join(
+            "|" if (letter, level) == (",", 0) else letter for letter, level in zip(inside[1], levels, strict=True)
+        )
         return AbiType(text, members=tuple(parse_type(member.strip()) for member in marked.split("|")))
     if array := re.fullmatch(r"(.*)\[([^\[]*)\]", text):
         return AbiType(text, element=parse_type(array[1]), size=array[2])
@@ -92,7 +94,10 @@ class Payload:
             start = origin + 2 * self.number(head)
             return [(member, start + 64 * i, start) for i, member in enumerate(of.members)]
         if of.members:
-            return [(member, head + 64 * sum(m.words for m in of.members[:i]), origin) for i, member in enumerate(of.members)]
+            return [
+                (member, head + 64 * sum(m.words for m in of.members[:i]), origin)
+                for i, member in enumerate(of.members)
+            ]
         count = int(of.size) if of.size.isdigit() else None
         if of.size == "":
             head = origin + 2 * self.number(head) + 64

@@ -20,12 +20,20 @@ SELECTOR = "0x0000000a"
 CALLS = {
     "an unsigned zero is text": (abi("uint256 a", "uint8 b"), word(0) + word(7), {"a": "0", "b": 7.0}),
     "a cut or absent uint succeeds": (abi("uint256 a", "uint256 b"), "00ff", {"a": 255.0, "b": "0"}),
-    "ints are 256-bit two's complement": (abi("int8 a", "int8 b", "int8 c"), word(-1) + word(0) + word(255), {"a": -1.0, "b": 0.0, "c": 255.0}),
+    "ints are 256-bit two's complement": (
+        abi("int8 a", "int8 b", "int8 c"),
+        word(-1) + word(0) + word(255),
+        {"a": -1.0, "b": 0.0, "c": 255.0},
+    ),
     "a cut int is never negative": (abi("int256 a"), "ff", {"a": 255.0}),
     "an absent int fails": (abi("int256 a"), "", None),
     "only a bool's last digit counts": (abi("bool a", "bool b"), word(2) + word(16), {"a": "True", "b": "False"}),
     "an absent bool fails": (abi("bool a"), "", None),
-    "addresses are not checked": (abi("address a", "address b"), "f" * 24 + "0" * 39 + "1", {"a": address(1), "b": "0x"}),
+    "addresses are not checked": (
+        abi("address a", "address b"),
+        "f" * 24 + "0" * 39 + "1",
+        {"a": address(1), "b": "0x"},
+    ),
     "fixed bytes keep the whole word": (abi("bytes4 a", "bytes4 b"), word(5), {"a": digest(5), "b": "0x"}),
     "strings are escaped": (abi("string a"), encode(["string"], ['[é"\\\n\0]']), {"a": '[é"\\\n\0]'}),
     "empty texts": (abi("string a", "bytes b"), encode(["string", "bytes"], ["", b""]), {"a": "", "b": "0x"}),
@@ -60,7 +68,11 @@ CALLS = {
     ),
     "unsupported types": (abi("tuple a"), word(1), None),
     "an empty tuple": (abi("() a"), word(1), None),
-    "the last of equal names wins": (abi("uint8", "uint8[1] a", "uint8", "uint8 a"), "".join(map(word, range(1, 5))), {"": 3.0, "a": 4.0}),
+    "the last of equal names wins": (
+        abi("uint8", "uint8[1] a", "uint8", "uint8 a"),
+        "".join(map(word, range(1, 5))),
+        {"": 3.0, "a": 4.0},
+    ),
     "a hidden parameter still fails": (abi("function a", "uint8 a"), word(1) * 2, None),
     "no parameters": (abi(), "ff", {}),
     "a cut ABI": ('{"inputs": [], "outputs": [', "", None),
@@ -73,7 +85,12 @@ CALLS = {
 
 PAIR = abi("uint8 a indexed", "uint8 b")
 EVENTS = {
-    "flags decide": (abi("uint8 a", "uint8 b indexed", "uint8 c"), "0x" + word(1) + word(3), [2], {"a": 1.0, "b": 2.0, "c": 3.0}),
+    "flags decide": (
+        abi("uint8 a", "uint8 b indexed", "uint8 c"),
+        "0x" + word(1) + word(3),
+        [2],
+        {"a": 1.0, "b": 2.0, "c": 3.0},
+    ),
     "without data all are topics": (PAIR, "0x", [1, 2], {"a": 1.0, "b": 2.0}),
     "blank data is no data": (PAIR, "", [1, 2], {"a": 1.0, "b": 2.0}),
     "with one topic all are data": (PAIR, "0x" + word(1) + word(2), [], {"a": 1.0, "b": 2.0}),
@@ -94,12 +111,20 @@ def _objects(frame) -> dict:
 @pytest.fixture(scope="module")
 def decoded(spark) -> dict:
     register_functions(spark)
-    calls = spark.createDataFrame([(name, text, SELECTOR + digits) for name, (text, digits, _) in CALLS.items()], "name string, abi string, input string")
+    calls = spark.createDataFrame(
+        [(name, text, SELECTOR + digits) for name, (text, digits, _) in CALLS.items()],
+        "name string, abi string, input string",
+    )
     logs = spark.createDataFrame(
-        [(name, text, data, made_up.log(0, topics=(0, *topics))["topics"]) for name, (text, data, topics, _) in EVENTS.items()],
+        [
+            (name, text, data, made_up.log(0, topics=(0, *topics))["topics"])
+            for name, (text, data, topics, _) in EVENTS.items()
+        ],
         "name string, abi string, data string, topics string",
     )
-    return _objects(calls.selectExpr("name", "decode_call(abi, input)")) | _objects(logs.selectExpr("name", "decode_event(abi, data, topics)"))
+    return _objects(calls.selectExpr("name", "decode_call(abi, input)")) | _objects(
+        logs.selectExpr("name", "decode_event(abi, data, topics)")
+    )
 
 
 @pytest.mark.parametrize("rule", CALLS | EVENTS)
@@ -109,19 +134,30 @@ def test_rule(decoded, rule):
 
 def test_conversions_as_sql_functions(spark):
     register_functions(spark)
-    found = spark.sql(f"SELECT hex_to_text('{digest(2**255)}'), hex_to_double('0x'), hex_to_long('0xFF'), call_selector('{SELECTOR}00')")
+    found = spark.sql(
+        f"""SELECT hex_to_text('{digest(2**255)}'), hex_to_double('0x'), hex_to_long('0xFF'),
+                   call_selector('{SELECTOR}00')"""
+    )
     assert tuple(found.first()) == (str(2**255), None, 255, SELECTOR)
 
 
 def test_parameters_are_taken_from_an_object_with_their_types(spark):
     row = spark.createDataFrame([('{"zero":"0","amount":1.0E22,"ok":"True","path":["0xa"]}',)], "decoded string")
     wanted = [("zero", "double"), ("amount", "double"), ("ok", "boolean"), ("path[0]", "string"), ("absent", "double")]
-    assert tuple(row.select([parameter("decoded", *field) for field in wanted]).first()) == (0.0, 1e22, True, "0xa", None)
+    assert tuple(row.select([parameter("decoded", *field) for field in wanted]).first()) == (
+        0.0,
+        1e22,
+        True,
+        "0xa",
+        None,
+    )
 
 
 def _random_type(chance: random.Random, depth: int) -> str:
     if depth == 0 or chance.random() < 0.3:
-        return chance.choice(["uint256", "uint24", "int256", "int16", "address", "bool", "bytes4", "bytes32", "string", "bytes"])
+        return chance.choice(
+            ["uint256", "uint24", "int256", "int16", "address", "bool", "bytes4", "bytes32", "string", "bytes"]
+        )
     if chance.random() < 0.4:
         return "(" + ",".join(_random_type(chance, depth - 1) for _ in range(chance.randint(1, 3))) + ")"
     return _random_type(chance, depth - 1) + chance.choice(["[]", "[]", "[1]", "[2]"])
@@ -129,7 +165,9 @@ def _random_type(chance: random.Random, depth: int) -> str:
 
 def _random_value(chance: random.Random, of: plain_abi.AbiType):
     if of.parts:
-        return [_random_value(chance, part) for part in of.members or [of.element] * int(of.size or chance.randint(0, 3))]
+        return [
+            _random_value(chance, part) for part in of.members or [of.element] * int(of.size or chance.randint(0, 3))
+        ]
     if "int" in of.text:
         bits = int(of.text.partition("int")[2])
         return chance.getrandbits(chance.randint(1, bits - 1)) * (chance.choice([1, -1]) if of.text[0] == "i" else 1)
@@ -153,10 +191,14 @@ def _damaged(chance: random.Random, digits: str) -> str:
 
 
 def test_random_types_and_damaged_payloads_decode_like_the_plain_reader(spark, tmp_path):
-    chance, tables = random.Random(3), {name: [] for name in ("method_fragments", "event_fragments", "raw_traces", "raw_logs")}
+    chance, tables = (
+        random.Random(3), {name: [] for name in ("method_fragments", "event_fragments", "raw_traces", "raw_logs")}
+    )
     for number, types, values in _random_calls(seed=4, count=250):
         flags = chance.choices(["", "indexed", "unflagged"], [12, 3, 1], k=len(types))
-        text = abi(*(f"{type_text} {chance.choice('abcdef')} {flag}" for type_text, flag in zip(types, flags, strict=True)))
+        text = abi(
+            *(f"{type_text} {chance.choice('abcdef')} {flag}" for type_text, flag in zip(types, flags, strict=True))
+        )
         tables["method_fragments"].append(made_up.method_fragment(f"0x{number:08x}", "f", text))
         tables["event_fragments"].append(made_up.event_fragment(number, "F", text))
         whole = encode(types, values)
@@ -172,7 +214,9 @@ def test_random_types_and_damaged_payloads_decode_like_the_plain_reader(spark, t
 def _lake_of_calls(folder, calls: list[tuple[list[str], str]]) -> str:
     return made_up.write_lake(
         folder,
-        method_fragments=[made_up.method_fragment(f"0x{n:08x}", "f", abi(*types)) for n, (types, _) in enumerate(calls)],
+        method_fragments=[
+            made_up.method_fragment(f"0x{n:08x}", "f", abi(*types)) for n, (types, _) in enumerate(calls)
+        ],
         raw_traces=[made_up.trace(n, of=0, input=f"0x{n:08x}{digits}") for n, (_, digits) in enumerate(calls)],
     )
 
@@ -180,7 +224,10 @@ def _lake_of_calls(folder, calls: list[tuple[list[str], str]]) -> str:
 def test_standard_decoding_returns_exactly_what_was_encoded(spark, tmp_path):
     calls = list(_random_calls(seed=5, count=200))
     lake = _lake_of_calls(tmp_path, [(types, encode(types, values)) for _, types, values in calls])
-    found = {(int(row.trace_hash, 16), f"{row.position}.{row.path}".rstrip(".")): row for row in standard_parameters(spark, lake).collect()}
+    found = {
+        (int(row.trace_hash, 16), f"{row.position}.{row.path}".rstrip(".")): row
+        for row in standard_parameters(spark, lake).collect()
+    }
     assert all(row.ok for row in found.values())
     expected = {(number, path): leaf for number, _, values in calls for path, leaf in plain_abi.leaves(values)}
     assert {key for key, row in found.items() if row.value is not None} == set(expected)

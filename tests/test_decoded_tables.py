@@ -50,7 +50,12 @@ def test_backfill(spark, data_dir, plain, entity):
 def test_late_rows_repair_inserts_what_the_incremental_run_left_out(spark, data_dir, plain):
     identity = ("block_hash", "log_index", "removed")
     stored = grouped(plain.extend("main", "logs", plain.build_as_of("main", "logs", PREVIOUS_RUN)), *identity)
-    missing = [row for key, rows in grouped(plain.build("main", "logs"), *identity).items() if key not in stored for row in rows]
+    missing = [
+        row
+        for key, rows in grouped(plain.build("main", "logs"), *identity).items()
+        if key not in stored
+        for row in rows
+    ]
     assert_same_rows(repairs.late_rows_repair(spark, data_dir), visible(missing))
 
 
@@ -63,7 +68,9 @@ def _router_multicalls(plain) -> list[dict]:
 
 def test_contract_calls_model(spark, data_dir, plain):
     columns = ("block_number", "block_hash", "transaction_hash", "from_address", "to_address", "value", "decoded_input")
-    assert_same_rows(builds.contract_calls_model(spark, data_dir), [pick(row, *columns) for row in _router_multicalls(plain)])
+    assert_same_rows(
+        builds.contract_calls_model(spark, data_dir), [pick(row, *columns) for row in _router_multicalls(plain)]
+    )
 
 
 def test_a_model_written_in_sql(spark, data_dir, plain):
@@ -94,7 +101,11 @@ def test_all_chain_transactions_aligns_the_layouts(spark, data_dir, plain):
     for chain in ("main", *FURTHER_CHAINS):
         for row in visible(plain.build(chain, "transactions")):
             row.setdefault("max_priority_fee_per_gas", row.pop("max_priority_fee", None))
-            expected.append(dict.fromkeys(result.columns) | row | {"chain": chain, "transaction_index": Decimal(row["transaction_index"])})
+            expected.append(
+                dict.fromkeys(result.columns)
+                | row
+                | {"chain": chain, "transaction_index": Decimal(row["transaction_index"])}
+            )
     assert_same_rows(result, expected)
     assert all("/chain=" in file for file in result.inputFiles())
 
@@ -109,7 +120,9 @@ def _decoded_count(rows: list[dict]) -> int:
 
 
 def test_run_all_models_reports_seventeen_tables(spark, data_dir, plain):
-    tables = {(chain, entity): plain.build(chain, entity) for chain in ("main", *FURTHER_CHAINS) for entity in MERGE_KEYS}
+    tables = {
+        (chain, entity): plain.build(chain, entity) for chain in ("main", *FURTHER_CHAINS) for entity in MERGE_KEYS
+    }
     tables["main", "contract_calls"] = _router_multicalls(plain)
     expected = [
         _figures(chain, model, rows) | {"decoded_count": None if model == "blocks" else _decoded_count(rows)}
@@ -126,7 +139,9 @@ def test_backfill_of_the_further_chains(spark, data_dir, plain):
             after = plain.backfill(entity, before)
             signatures = {row["hashable_signature"] for row in after if row["is_decoded"]} - {None}
             gains = {"decoded_before": _decoded_count(before), "decoded_after": _decoded_count(after)}
-            expected.append({"chain": chain, "model": entity, "row_count": len(after), "signatures_after": len(signatures), **gains})
+            expected.append(
+                {"chain": chain, "model": entity, "row_count": len(after), "signatures_after": len(signatures), **gains}
+            )
     assert_same_rows(replays.other_chains_backfill(spark, data_dir), expected)
 
 
@@ -138,5 +153,8 @@ def test_a_stopped_and_restarted_schedule_equals_an_undisturbed_one(spark, data_
             for moment in (PREVIOUS_RUN, None):
                 states.append(plain.extend(chain, entity, states[-1], moment))
             for run in (1, 2, 3):
-                expected.append(_figures(chain, entity, states[run]) | {"run": run, "rows_added": len(states[run]) - len(states[run - 1])})
+                expected.append(
+                    _figures(chain, entity, states[run])
+                    | {"run": run, "rows_added": len(states[run]) - len(states[run - 1])}
+                )
     assert_same_rows(replays.scheduled_runs_with_restart(spark, data_dir), expected)

@@ -16,5 +16,7 @@ def test_job_returns_what_its_sql_defines(spark, data_dir, run_sql, name):
 
 def test_every_definition_is_checked():
     folders = [entry for entry in files("hexloom").iterdir() if entry.is_dir()]
-    found = {f"{folder.name}/{file.name}" for folder in folders for file in folder.iterdir() if file.name.endswith(".sql")}
+    found = {
+        f"{folder.name}/{file.name}" for folder in folders for file in folder.iterdir() if file.name.endswith(".sql")
+    }
     assert found == {f"{name}.sql" for name in DEFINED_JOBS}

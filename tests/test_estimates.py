@@ -19,13 +19,20 @@ def exact(run_sql, data_dir):
 
 
 def test_active_senders_are_within_five_percent(spark, data_dir, exact):
-    dated = exact("SELECT chain, block_time::DATE AS day, from_address FROM delivered_transactions JOIN blocks USING (chain, block_hash)")
+    dated = exact(
+        """SELECT chain, block_time::DATE AS day, from_address
+           FROM delivered_transactions JOIN blocks USING (chain, block_hash)"""
+    )
     days = grouped(dated, "chain", "day")
     found = estimates.approx_active_senders(spark, data_dir).collect()
     assert sorted(row[:2] for row in found) == sorted(days)
     for row in found:
         for estimate, span in ((row.daily_senders, 1), (row.weekly_senders, 7)):
-            senders = {sent["from_address"] for back in range(span) for sent in days.get((row.chain, row.day - timedelta(back)), [])}
+            senders = {
+                sent["from_address"]
+                for back in range(span)
+                for sent in days.get((row.chain, row.day - timedelta(back)), [])
+            }
             assert abs(estimate - len(senders)) <= max(2, 0.05 * len(senders))
 
 
@@ -55,7 +62,10 @@ def test_heavy_calls_are_all_found_and_nearly_counted(spark, data_dir, plain):
 
 
 def test_call_graph_rank_equals_twenty_plain_iterations(spark, data_dir, exact):
-    edges = exact("SELECT from_address, to_address, count(*) FROM latest_traces WHERE error IS NULL AND to_address <> from_address GROUP BY ALL")
+    edges = exact(
+        """SELECT from_address, to_address, count(*) FROM latest_traces
+           WHERE error IS NULL AND to_address <> from_address GROUP BY ALL"""
+    )
     edges = [tuple(edge.values()) for edge in edges]
     nodes, outgoing = {node for edge in edges for node in edge[:2]}, Counter()
     for source, _, weight in edges:

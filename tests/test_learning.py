@@ -20,13 +20,18 @@ from tests.support.made_up import LATE, abi, address, digest, trace, transaction
 
 def _split(plain, keep) -> tuple[list[dict], list[dict]]:
     rows = [row for row in latest(plain.table("raw_transactions")) if keep(row)]
-    return [row for row in rows if row["arrived_at"] < PREVIOUS_RUN], [row for row in rows if row["arrived_at"] >= PREVIOUS_RUN]
+    return (
+        [row for row in rows if row["arrived_at"] < PREVIOUS_RUN],
+        [row for row in rows if row["arrived_at"] >= PREVIOUS_RUN],
+    )
 
 
 def test_gas_estimates_beat_the_median_by_far(spark, data_dir, plain):
     past, later = _split(plain, lambda row: row["status"] == "0x1" and (row["gas_used"] or "").strip("0x"))
     found = gas_used_model(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == sorted((row["transaction_hash"], int(row["gas_used"], 16)) for row in later)
+    assert sorted(row[:2] for row in found) == sorted(
+        (row["transaction_hash"], int(row["gas_used"], 16)) for row in later
+    )
     median = statistics.median(int(row["gas_used"], 16) for row in past)
     error = statistics.mean(abs(math.log(row.predicted_gas / row.gas_used)) for row in found)
     assert error <= 0.6 * statistics.mean(abs(math.log(median / row.gas_used)) for row in found)
@@ -35,7 +40,9 @@ def test_gas_estimates_beat_the_median_by_far(spark, data_dir, plain):
 def test_failure_risk_is_calibrated_and_ranks_failures_higher(spark, data_dir, plain):
     past, later = _split(plain, lambda row: row["status"] in ("0x0", "0x1"))
     found = failure_risk_model(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == sorted((row["transaction_hash"], row["status"] == "0x0") for row in later)
+    assert sorted(row[:2] for row in found) == sorted(
+        (row["transaction_hash"], row["status"] == "0x0") for row in later
+    )
     risks, failed = pandas.Series([row.risk for row in found]), numpy.array([row.failed for row in found])
     assert risks.between(0, 1).all()
     assert 0.5 <= risks.mean() / statistics.mean(row["status"] == "0x0" for row in past) <= 2
@@ -44,7 +51,9 @@ def test_failure_risk_is_calibrated_and_ranks_failures_higher(spark, data_dir, p
 
 
 def test_both_models_answer_for_blank_rows_without_any_training(spark, tmp_path):
-    lake = made_up.write_lake(tmp_path, raw_transactions=[transaction(1, input=None, to_address=None, gas_used="0x5", arrived_at=LATE)])
+    lake = made_up.write_lake(
+        tmp_path, raw_transactions=[transaction(1, input=None, to_address=None, gas_used="0x5", arrived_at=LATE)]
+    )
     assert tuple(gas_used_model(spark, lake).first()) == (digest(1), 5, pytest.approx(21_000))
     assert tuple(failure_risk_model(spark, lake).first()) == (digest(1), False, pytest.approx(0.5))
 
@@ -52,7 +61,10 @@ def test_both_models_answer_for_blank_rows_without_any_training(spark, tmp_path)
 def test_wallet_segments_explain_most_of_the_variance(spark, data_dir, plain):
     expected = {}
     for (wallet,), rows in grouped(latest(plain.table("raw_transactions")), "from_address").items():
-        kinds = [(row["input"] == "0x", fragment_id(row) == known.TRANSFER_SELECTOR, row["to_address"] == known.ROUTER) for row in rows]
+        kinds = [
+            (row["input"] == "0x", fragment_id(row) == known.TRANSFER_SELECTOR, row["to_address"] == known.ROUTER)
+            for row in rows
+        ]
         if len(rows) >= 3:
             expected[wallet] = (len(rows), *(sum(flags) / len(rows) for flags in zip(*kinds, strict=True)))
     found = wallet_segments(spark, data_dir).collect()
@@ -60,13 +72,17 @@ def test_wallet_segments_explain_most_of_the_variance(spark, data_dir, plain):
     assert len({row[2:] for row in found}) == len({row[2:5] for row in found})
     features, segments = numpy.array([row[2:5] for row in found]), numpy.array([row.segment for row in found])
     assert set(segments) <= set(range(5))
-    within = sum(features[segments == segment].var(axis=0).sum() * (segments == segment).sum() for segment in set(segments))
+    within = sum(
+        features[segments == segment].var(axis=0).sum() * (segments == segment).sum() for segment in set(segments)
+    )
     assert within <= 0.45 * features.var(axis=0).sum() * len(found)
 
 
 def test_types_of_hidden_descriptions_are_mostly_recovered(spark, plain, tmp_path):
     called = Counter(map(fragment_id, plain.table("raw_traces")))
-    described = {key: abis.pop() for key, abis in sorted(plain.readable_abis("method").items()) if len(abis) == 1 and called[key]}
+    described = {
+        key: abis.pop() for key, abis in sorted(plain.readable_abis("method").items()) if len(abis) == 1 and called[key]
+    }
     hidden = {key: [entry["type"] for entry in plain_abi.inputs_of(text)] for key, text in list(described.items())[::3]}
     fragments = [row for row in plain.table("method_fragments") if row["method_id"] not in hidden]
     lake = made_up.write_lake(tmp_path, raw_traces=plain.table("raw_traces"), method_fragments=fragments)
@@ -83,11 +99,15 @@ def test_a_planted_exploit_gets_the_highest_score(spark, tmp_path):
     ordinary = [trace(0, of=10 + n, to=100 + n % 40, **call) for n in range(200)]
     # A made-up attack: contract 7 is re-entered again and again, and pays out each time.
     attack = [
-        trace(n, parent=n - 1 if n else None, sender=7, to=8, value="0x64") if n % 2 else trace(n, parent=n - 1 if n else None, sender=8, to=7, **call)
+        trace(n, parent=n - 1 if n else None, sender=7, to=8, value="0x64")
+        if n % 2
+        else trace(n, parent=n - 1 if n else None, sender=8, to=7, **call)
         for n in range(12)
     ]
     fragments = [made_up.method_fragment(call["input"], "f()", abi())]
-    lake = made_up.write_lake(tmp_path, raw_traces=[*ordinary, *attack, *attack, trace(0, of=2, to_address=None)], method_fragments=fragments)
+    lake = made_up.write_lake(
+        tmp_path, raw_traces=[*ordinary, *attack, *attack, trace(0, of=2, to_address=None)], method_fragments=fragments
+    )
     first, *others = sorted(suspicious_contract_scores(spark, lake).collect(), key=lambda row: -row.score)
     assert (first.contract, first.calls, first.reentry_share) == (address(7), 6, 5 / 11)
     assert first.reasons == ["drained_share", "mean_depth", "reentry_share"]

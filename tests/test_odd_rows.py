@@ -22,46 +22,110 @@ QUOTE, EXCHANGE = int(known.QUOTE_TOKEN, 16), int(known.EXCHANGE_WALLET, 16)
 
 def _blocks() -> list[dict]:
     line = [block(height, base_fee_per_gas=hex(2**200), gas_used="0x0") for height in range(1, 300) if height != 290]
-    rivals = [block(5, fork=1, arrived_at=LATE), block(6, fork=1, parent_fork=1), block(289, fork=1, base_fee_per_gas="0x")]
+    rivals = [
+        block(5, fork=1, arrived_at=LATE),
+        block(6, fork=1, parent_fork=1),
+        block(289, fork=1, base_fee_per_gas="0x"),
+    ]
     return line + rivals * 2
 
 
 def _transactions() -> list[dict]:
-    traders = [transaction(n, height=3, sender=n % 5, gas_used=hex(n), effective_gas_price=hex(2**200 + n % 7 - 2)) for n in range(80)]
+    traders = [
+        transaction(n, height=3, sender=n % 5, gas_used=hex(n), effective_gas_price=hex(2**200 + n % 7 - 2))
+        for n in range(80)
+    ]
     line = [transaction(100 + n, height=10 + n, sender=1000 + n, to=1001 + n, value="0x01") for n in range(9)]
     hub = [transaction(200 + n, height=9, sender=EXCHANGE, to=1000 + 20 * n, value="0xA") for n in range(51)]
-    mined_again = [transaction(300, height=5, fork=1, value="0x1"), transaction(300, height=200, status="0x0"), transaction(301, height=290, status=None)]
-    calls = [transaction(400 + n, height=2, to=9, input=known.TRANSFER_SELECTOR + word(2) + word(MOST)[: 64 - n // 3]) for n in range(4)]
+    mined_again = [
+        transaction(300, height=5, fork=1, value="0x1"),
+        transaction(300, height=200, status="0x0"),
+        transaction(301, height=290, status=None),
+    ]
+    calls = [
+        transaction(400 + n, height=2, to=9, input=known.TRANSFER_SELECTOR + word(2) + word(MOST)[: 64 - n // 3])
+        for n in range(4)
+    ]
     return traders + line + hub + calls + mined_again * 2
 
 
 def _logs() -> list[dict]:
     chance = random.Random(1)
-    swaps = [event(known.SWAP_EVENT, n, (1, 2), (chance.choice([-(2**255), -3, 0, 5, 2**90]), n - 9), height=3, contract=50 + n % 2) for n in range(80)]
-    pools = [event(known.POOL_CREATED_EVENT, n, tokens, (pool,)) for n, (tokens, pool) in enumerate([((9, QUOTE), 50), ((8, QUOTE), 50), ((QUOTE, QUOTE), 51)])]
+    swaps = [
+        event(
+            known.SWAP_EVENT,
+            n,
+            (1, 2),
+            (chance.choice([-(2**255), -3, 0, 5, 2**90]), n - 9),
+            height=3,
+            contract=50 + n % 2,
+        )
+        for n in range(80)
+    ]
+    pools = [
+        event(known.POOL_CREATED_EVENT, n, tokens, (pool,))
+        for n, (tokens, pool) in enumerate([((9, QUOTE), 50), ((8, QUOTE), 50), ((QUOTE, QUOTE), 51)])
+    ]
     halves = [transfer(n, 1, 2, 2**255 - n % 2, height=2, transaction_hash=digest(400 + n // 2)) for n in range(3)]
-    supply = [transfer(0, *move, height=height) for height, *move in [(4, 0, 1, MOST), (30, 0, 1, MOST), (99, 0, 0, 1), (150, 3, 0, 9), (290, 0, 1, 1), (7, 4, 4, 3)]]
-    retracted = [transfer(1, 1, 2, 5, height=5, fork=1), log(1, height=5, fork=1, removed=True, topics=None, data=None), transfer(2, 1, 2, 5, height=5, removed=True)]
+    supply = [
+        transfer(0, *move, height=height)
+        for height, *move in [
+            (4, 0, 1, MOST),
+            (30, 0, 1, MOST),
+            (99, 0, 0, 1),
+            (150, 3, 0, 9),
+            (290, 0, 1, 1),
+            (7, 4, 4, 3),
+        ]
+    ]
+    retracted = [
+        transfer(1, 1, 2, 5, height=5, fork=1),
+        log(1, height=5, fork=1, removed=True, topics=None, data=None),
+        transfer(2, 1, 2, 5, height=5, removed=True),
+    ]
     misshapen = [transfer(3, 1, 2, 5, height=5, data=None), event(known.TRANSFER_EVENT, 4, (1, 2), (5, 5), height=5)]
-    collectibles = [event(known.TRANSFER_EVENT, n, (1, receiver, MOST), height=8, data=None) for n, receiver in enumerate([2, 3, 2, 0])]
-    approvals = [event(known.APPROVAL_EVENT, n, (1, n // 2), (amount,), height=9) for n, amount in enumerate([5, 0, 0, MOST])]
+    collectibles = [
+        event(known.TRANSFER_EVENT, n, (1, receiver, MOST), height=8, data=None)
+        for n, receiver in enumerate([2, 3, 2, 0])
+    ]
+    approvals = [
+        event(known.APPROVAL_EVENT, n, (1, n // 2), (amount,), height=9) for n, amount in enumerate([5, 0, 0, MOST])
+    ]
     deposits = [event(known.DEPOSIT_EVENT, n, (1, 2), (MOST,), height=10) for n in range(3)]
     return swaps + pools + halves + supply * 2 + retracted + misshapen + collectibles + approvals + deposits
 
 
 def _traces() -> list[dict]:
     deep = [
-        trace(n, parent=n - 1 if n else None, sender=n % 3, to=n % 4, value=hex(MOST), gas_used=hex(900 - n), error="out of gas" if n == 140 else None)
+        trace(
+            n,
+            parent=n - 1 if n else None,
+            sender=n % 3,
+            to=n % 4,
+            value=hex(MOST),
+            gas_used=hex(900 - n),
+            error="out of gas" if n == 140 else None,
+        )
         for n in range(420)
         if n != 400
     ]
-    mined_again = [trace(n, parent=0 if n else None, of=2, height=5, fork=fork, value="0x5", error="failed" if fork > n else None) for n in (0, 1) for fork in (0, 1)]
+    mined_again = [
+        trace(n, parent=0 if n else None, of=2, height=5, fork=fork, value="0x5", error="failed" if fork > n else None)
+        for n in (0, 1)
+        for fork in (0, 1)
+    ]
     makers = [(20, 21), (21, 22), (22, 23), (30, 31), (31, 30), (31, 32), (40, 40), (23, 24), (20, 24)]
-    creations = [trace(0, of=10 + n, height=n + 1, sender=maker, to=made, type="CREATE2") for n, (maker, made) in enumerate(makers)]
+    creations = [
+        trace(0, of=10 + n, height=n + 1, sender=maker, to=made, type="CREATE2")
+        for n, (maker, made) in enumerate(makers)
+    ]
     forwards = [
         row
         for n, (height, target) in enumerate([(1, 61), (2, 61), (2, 62), (3, 61), (3, 61), (4, 60)])
-        for row in (trace(0, of=30 + n, height=height, to=60, input="0x0000000a"), trace(1, 0, 30 + n, height, sender=60, to=target, type="DELEGATECALL", input="0x0000000a"))
+        for row in (
+            trace(0, of=30 + n, height=height, to=60, input="0x0000000a"),
+            trace(1, 0, 30 + n, height, sender=60, to=target, type="DELEGATECALL", input="0x0000000a"),
+        )
     ]
     return deep + mined_again + creations + forwards * 2
 
@@ -74,7 +138,11 @@ def odd_lake(tmp_path_factory) -> str:
     return made_up.write_lake(
         tmp_path_factory.mktemp("odd"),
         raw_blocks=_blocks(),
-        other_blocks=[block(1, chain="rollup", base_fee_per_gas="0x1"), block(3, chain="rollup"), block(2, chain="side")],
+        other_blocks=[
+            block(1, chain="rollup", base_fee_per_gas="0x1"),
+            block(3, chain="rollup"),
+            block(2, chain="side"),
+        ],
         raw_transactions=_transactions(),
         rollup_transactions=[free],
         testnet_transactions=credits,
@@ -94,11 +162,22 @@ def test_malformed_batches_are_set_aside(spark, tmp_path):
         return "0x" + encode(["uint256[]", "uint256[]"], [ids, amounts])
 
     # All but the first two payloads are damaged on purpose.
-    payloads = [lists([7, 7], [MOST, 0]), lists([], []), None, lists([1], []), lists([1], [2])[:-1], lists([], [])[:-1], "0x", "0x" + word(2**99) * 2]
+    payloads = [
+        lists([7, 7], [MOST, 0]),
+        lists([], []),
+        None,
+        lists([1], []),
+        lists([1], [2])[:-1],
+        lists([], [])[:-1],
+        "0x",
+        "0x" + word(2**99) * 2,
+    ]
     logs = [event(known.TRANSFER_BATCH_EVENT, n, (1, 2, 3), data=data) for n, data in enumerate(payloads)]
     lake = made_up.write_lake(tmp_path, raw_logs=logs * 2, event_fragments=made_up.KNOWN_EVENTS)
     entries = sorted(row[1:] for row in batch_transfer_entries(spark, lake, str(tmp_path)).collect())
-    assert entries == [(0, entry, address(9), address(2), address(3), "7", str(amount)) for entry, amount in [(1, MOST), (2, 0)]]
+    assert entries == [
+        (0, entry, address(9), address(2), address(3), "7", str(amount)) for entry, amount in [(1, MOST), (2, 0)]
+    ]
     set_aside = dict(Table(spark, f"{tmp_path}/malformed_batches").read().select("log_index", "problem").collect())
     assert set_aside == {2: "no_data", 3: "lengths_differ"} | dict.fromkeys([4, 5, 6, 7], "unreadable_array")
 
@@ -123,7 +202,11 @@ def test_batches_are_unpacked_to_the_depth_limit(spark, tmp_path):
     packed = known.MULTICALL_SELECTOR
     for _ in range(35):
         packed = known.MULTICALL_SELECTOR + encode(["bytes[]"], [[b"\x01", bytes.fromhex(packed[2:])]])
-    lake = made_up.write_lake(tmp_path, raw_transactions=[transaction(1, input=packed), transaction(2, input=known.MULTICALL_SELECTOR)])
+    lake = made_up.write_lake(
+        tmp_path, raw_transactions=[transaction(1, input=packed), transaction(2, input=known.MULTICALL_SELECTOR)]
+    )
     found = {(row.path, row.depth, row.selector) for row in multicall_inner_calls(spark, lake).collect()}
     places = {"1": None, "2": known.MULTICALL_SELECTOR}
-    assert found == {("2." * above + place, above + 1, selector) for above in range(32) for place, selector in places.items()}
+    assert found == {
+        ("2." * above + place, above + 1, selector) for above in range(32) for place, selector in places.items()
+    }

@@ -18,7 +18,9 @@ from hexloom.sources.lake import Lake
 @pytest.mark.parametrize(("keys", "segment"), [(["key"], None), ([], None), (["key"], "place div 7")])
 def test_running_aggregates_cross_segments(spark, keys, segment):
     chance = random.Random(1)
-    rows = [(chance.choice("aaaabc"), place, chance.choice([None, None, chance.randint(-9, 99)])) for place in range(150)]
+    rows = [
+        (chance.choice("aaaabc"), place, chance.choice([None, None, chance.randint(-9, 99)])) for place in range(150)
+    ]
     result = running(
         spark.createDataFrame(rows, "key string, place int, amount int"),
         keys,
@@ -32,13 +34,19 @@ def test_running_aggregates_cross_segments(spark, keys, segment):
     for row in result:
         group = [(place, amount) for key, place, amount in rows if amount is not None and (key == row.key or not keys)]
         before, after = [n for place, n in group if place < row.place], [n for place, n in group if place > row.place]
-        assert (row.total, row.highest, row.lowest) == (sum(before), max(before, default=None), min(after, default=None))
+        assert (row.total, row.highest, row.lowest) == (
+            sum(before),
+            max(before, default=None),
+            min(after, default=None),
+        )
 
 
 def test_best_cover(spark):
     chance = random.Random(2)
     starts = [(chance.choice("ab"), chance.randrange(300)) for _ in range(60)]
-    intervals = [(key, low, low + chance.choice([-1, 0, 1, 7, 8, 33]), chance.random()) for key, low in starts] + [("c", 0, 255, 1.0)]
+    intervals = [
+        (key, low, low + chance.choice([-1, 0, 1, 7, 8, 33]), chance.random()) for key, low in starts
+    ] + [("c", 0, 255, 1.0)]
     points = [(key, place) for key in "abcd" for place in range(340)]
     found = best_cover(
         spark.createDataFrame(points, "key string, place long"),
@@ -46,14 +54,21 @@ def test_best_cover(spark):
         ["key"],
         "place",
     )
-    covers = {(key, place): [v for k, low, high, v in intervals if k == key and low <= place <= high] for key, place in points}
-    assert {row[:2]: row.cover for row in found.collect()} == {point: max(values) for point, values in covers.items() if values}
+    covers = {
+        (key, place): [v for k, low, high, v in intervals if k == key and low <= place <= high] for key, place in points
+    }
+    assert {row[:2]: row.cover for row in found.collect()} == {
+        point: max(values) for point, values in covers.items() if values
+    }
 
 
 def _forest(size: int) -> dict[int, int | None]:
     """Mostly one long line, with side branches, further tops and absent parents."""
     chance = random.Random(3)
-    return {node: chance.choices([node - 1, chance.randint(-1, node - 1), None, -5], [88, 10, 1, 1])[0] for node in range(size)}
+    return {
+        node: chance.choices([node - 1, chance.randint(-1, node - 1), None, -5], [88, 10, 1, 1])[0]
+        for node in range(size)
+    }
 
 
 def _path(parents: dict, node: int) -> list[int]:
@@ -68,16 +83,24 @@ def test_paths_are_folded_across_any_chunks_and_loops_are_marked(spark, chunk):
     parents, loops = _forest(150), {200: 201, 201: 202, 202: 200, 203: 202, 204: 204}
     nodes = spark.createDataFrame(list((parents | loops).items()), "id long, parent long")
     nodes = nodes.selectExpr("*", "array(id) AS value", "id AS place", f"{chunk or 0} AS chunk")
-    folded = forests.fold_paths(nodes, "concat({}, {})".format, chunk=["chunk"] if chunk else [], order="place").collect()
+    folded = (
+        forests.fold_paths(nodes, "concat({}, {})".format, chunk=["chunk"] if chunk else [], order="place").collect()
+    )
     assert sorted(row.id for row in folded if row.is_looped) == list(loops)
-    assert sorted((row.id, row.value) for row in folded if not row.is_looped) == [(node, _path(parents, node)) for node in parents]
+    assert sorted((row.id, row.value) for row in folded if not row.is_looped) == [
+        (node, _path(parents, node)) for node in parents
+    ]
 
 
 def test_longest_descents_cross_chunks(spark):
     parents = _forest(200)
-    nodes = spark.createDataFrame([("x", node, parent, node) for node, parent in parents.items()], "tree string, id long, parent long, place long")
+    nodes = spark.createDataFrame(
+        [("x", node, parent, node) for node, parent in parents.items()], "tree string, id long, parent long, place long"
+    )
     paths = [_path(parents, node) for node in parents]
-    expected = {node: min((path.index(node) + 1 - len(path), path[-1]) for path in paths if node in path) for node in parents}
+    expected = {
+        node: min((path.index(node) + 1 - len(path), path[-1]) for path in paths if node in path) for node in parents
+    }
     found = forests.longest_descents(nodes, ["tree"], "place", chunk_nodes=6).collect()
     assert sorted((row.id, (-row.steps, row.tip)) for row in found) == sorted(expected.items())
 
@@ -88,7 +111,9 @@ def test_connected_components_of_a_long_line_a_star_and_scattered_links(spark):
     links += [tuple(chance.sample(range(300, 500), 2)) for _ in range(110)]
     groups = []
     for link in map(set, links):
-        groups = [group for group in groups if not group & link] + [link.union(*(group for group in groups if group & link))]
+        groups = [group for group in groups if not group & link] + [
+            link.union(*(group for group in groups if group & link))
+        ]
     found = graphs.connected_components(spark.createDataFrame(links, "source long, target long")).collect()
     by_label = [sorted(row.node for row in found if row.label == label) for label in {row.label for row in found}]
     assert sorted(by_label) == sorted(map(sorted, groups))
@@ -97,7 +122,11 @@ def test_connected_components_of_a_long_line_a_star_and_scattered_links(spark):
 @pytest.mark.parametrize("sources", [12, 20], ids=["with dead ends", "without dead ends"])
 def test_pagerank_equals_the_power_method(spark, sources):
     chance = random.Random(5)
-    weights = {(node, (node + step) % 20): chance.randint(1, 9) for node in range(sources) for step in (1, 8, chance.randint(1, 19))}
+    weights = {
+        (node, (node + step) % 20): chance.randint(1, 9)
+        for node in range(sources)
+        for step in (1, 8, chance.randint(1, 19))
+    }
     matrix = numpy.zeros((20, 20))
     matrix[sources:] = 1
     for edge, weight in weights.items():
@@ -105,13 +134,19 @@ def test_pagerank_equals_the_power_method(spark, sources):
     scores = numpy.full(20, 1 / 20)
     for _ in range(7):
         scores = 0.15 / 20 + 0.85 * scores @ (matrix / matrix.sum(axis=1, keepdims=True))
-    edges = spark.createDataFrame([(*edge, weight) for edge, weight in weights.items()], "source long, target long, weight long")
-    assert [score for _, score in sorted(graphs.pagerank(edges, iterations=7).collect())] == pytest.approx(scores, rel=1e-12)
+    edges = spark.createDataFrame(
+        [(*edge, weight) for edge, weight in weights.items()], "source long, target long, weight long"
+    )
+    assert [
+        score for _, score in sorted(graphs.pagerank(edges, iterations=7).collect())
+    ] == pytest.approx(scores, rel=1e-12)
 
 
 def test_a_longer_trail_may_arrive_earlier_and_go_further(spark):
     moves = [("s", "a", 9), ("s", "b", 1), ("b", "a", 2), ("a", "c", 3), ("c", "d", 4), ("b", "e", 1), ("a", "s", 10)]
-    found = graphs.earliest_arrivals(spark.createDataFrame(moves, "source string, target string, time int"), "s", max_hops=3)
+    found = graphs.earliest_arrivals(
+        spark.createDataFrame(moves, "source string, target string, time int"), "s", max_hops=3
+    )
     assert sorted(map(tuple, found.collect())) == [("a", 1, 2), ("b", 1, 1), ("c", 3, 3)]
 
 
@@ -119,7 +154,9 @@ def test_most_similar_sets_in_one_crowded_family(spark):
     chance = random.Random(6)
     sets = {n: {e for e in range(12) if chance.random() < 0.7} | {chance.randrange(12, 40)} for n in range(300)}
     sets |= {300: sets[0], 301: sets[0], 302: {1, 2}, 303: {1, 2}, 304: {50, 51, 52}}
-    rows = spark.createDataFrame([(n, e) for n, elements in sets.items() for e in elements] * 2, "id long, element long")
+    rows = spark.createDataFrame(
+        [(n, e) for n, elements in sets.items() for e in elements] * 2, "id long, element long"
+    )
     found = {row.id: row for row in most_similar(rows, min_size=3, min_similarity=0.5).collect()}
 
     def similarity(left: int, right: int) -> float:

@@ -51,7 +51,11 @@ def test_single_values(spark, data_dir, plain, job, kinds, side, left_out):
 
 @pytest.mark.parametrize(
     ("job", "kind", "place"),
-    [(calls.abi_array_params, "array", "element"), (calls.abi_tuple_params, "tuple", "member"), (calls.abi_nested_params, "nested", "path")],
+    [
+        (calls.abi_array_params, "array", "element"),
+        (calls.abi_tuple_params, "tuple", "member"),
+        (calls.abi_nested_params, "nested", "path"),
+    ],
 )
 def test_leaves_of_composite_parameters(spark, data_dir, plain, job, kind, place):
     expected = [
@@ -85,7 +89,12 @@ def test_event_parameters(spark, data_dir, plain):
             entries = plain_abi.inputs_of(abi)
             values = plain_abi.event_values(entries, log["data"], json.loads(log["topics"]))
             for position, (entry, (source, value)) in enumerate(zip(entries, values, strict=True), start=1):
-                described = {"abi_hash": sha256(abi), "position": position, "source": source, **pick(entry, "name", "type")}
+                described = {
+                    "abi_hash": sha256(abi),
+                    "position": position,
+                    "source": source,
+                    **pick(entry, "name", "type"),
+                }
                 expected.append(identity | described | _value_columns(value) | {"ok": value is not None})
     assert_same_rows(events.abi_event_params(spark, data_dir), expected)
 
@@ -98,8 +107,14 @@ def test_inner_calls_of_batches(spark, data_dir, plain):
             return
         for place, inner in enumerate(plain_abi.read(batch[10:], "bytes[]") or [], start=1):
             selector = inner[:10] if len(inner) >= 10 else None
-            signature = min((row["hashable_signature"] for row in fragments.get(selector, [])), key=nulls_last, default=None)
-            located = {"transaction_hash": transaction_hash, "path": ".".join(map(str, (*path, place))), "depth": len(path) + 1}
+            signature = min(
+                (row["hashable_signature"] for row in fragments.get(selector, [])), key=nulls_last, default=None
+            )
+            located = {
+                "transaction_hash": transaction_hash,
+                "path": ".".join(map(str, (*path, place))),
+                "depth": len(path) + 1,
+            }
             yield located | {"selector": selector, "hashable_signature": signature, "input": inner}
             yield from unpack(transaction_hash, inner, (*path, place))
 
@@ -114,7 +129,9 @@ def test_best_fragment_per_log(spark, data_dir, plain):
         return flagged == len(json.loads(row["topics"])) - 1
 
     def preference(row: dict) -> tuple:
-        return not fits(row), row["fragment"]["arrived_at"], row["fragment"]["abi"], nulls_last(row["hashable_signature"])
+        return (
+            not fits(row), row["fragment"]["arrived_at"], row["fragment"]["abi"], nulls_last(row["hashable_signature"])
+        )
 
     expected = []
     for rows in grouped(plain.decode("logs", standing(plain.table("raw_logs"))), "block_hash", "log_index").values():
@@ -122,7 +139,10 @@ def test_best_fragment_per_log(spark, data_dir, plain):
         choice = dict.fromkeys(["hashable_signature", "decoded_result", "abi_hash", "flags_fit"])
         if candidates:
             best = min(candidates, key=preference)
-            choice = pick(best, "hashable_signature", "decoded_result") | {"abi_hash": sha256(best["fragment"]["abi"]), "flags_fit": fits(best)}
+            choice = pick(best, "hashable_signature", "decoded_result") | {
+                "abi_hash": sha256(best["fragment"]["abi"]),
+                "flags_fit": fits(best),
+            }
         log = pick(rows[0], "block_hash", "transaction_hash") | {"log_index": int(rows[0]["log_index"], 16)}
         expected.append(log | choice | {"candidates": len(candidates)})
     assert_same_rows(events.best_fragment_per_log(spark, data_dir), expected)
@@ -134,12 +154,18 @@ def test_typed_event_tables(spark, data_dir, plain, tmp_path):
         for row in plain.decode("logs", standing(plain.table("raw_logs")))
         if row["is_decoded"]
     ]
-    logs = distinct(pick(row, "event_id", "abi", "block_hash", "log_index", "address", "topics", "data") for row in decoded)
-    busiest = sorted(grouped(logs, "event_id", "abi").items(), key=lambda item: (-len(item[1]), item[0][0], sha256(item[0][1])))[:10]
+    logs = distinct(
+        pick(row, "event_id", "abi", "block_hash", "log_index", "address", "topics", "data") for row in decoded
+    )
+    busiest = sorted(
+        grouped(logs, "event_id", "abi").items(), key=lambda item: (-len(item[1]), item[0][0], sha256(item[0][1]))
+    )[:10]
     summary, expected = events.typed_event_tables(spark, data_dir, str(tmp_path)), []
     for (event_id, abi), rows in busiest:
         entries = plain_abi.inputs_of(abi)
-        columns = [f"p{i}_{re.sub('[^A-Za-z0-9]', '', entry['name']).lower()}" for i, entry in enumerate(entries, start=1)]
+        columns = [
+            f"p{i}_{re.sub('[^A-Za-z0-9]', '', entry['name']).lower()}" for i, entry in enumerate(entries, start=1)
+        ]
         counts = {"row_count": len(rows), "contracts": len({row["address"] for row in rows})}
         expected.append({"event_id": event_id, "abi_hash": sha256(abi), "parameter_columns": columns, **counts})
 
@@ -152,7 +178,13 @@ def test_typed_event_tables(spark, data_dir, plain, tmp_path):
                 if isinstance(value, list):
                     assert json.loads(found) == value
                 else:
-                    assert found == (float(value) if "int" in entry["type"] else value == "True" if entry["type"] == "bool" else value)
+                    assert found == (
+                        float(value)
+                        if "int" in entry["type"]
+                        else value == "True"
+                        if entry["type"] == "bool"
+                        else value
+                    )
     assert_same_rows(summary, expected)
 
 
@@ -166,20 +198,32 @@ def test_decode_failure_report(spark, data_dir, plain):
         return "bad_abi" if plain_abi.inputs_of(fragment["abi"]) is None else "bad_parameter"
 
     classified = [
-        {"model": model, "signature": row["hashable_signature"] or "", "outcome": outcome(row), "block": int(row["block_number"])}
+        {
+            "model": model,
+            "signature": row["hashable_signature"] or "",
+            "outcome": outcome(row),
+            "block": int(row["block_number"]),
+        }
         for model in ("transactions", "logs", "traces")
         for row in plain.build("main", model)
     ]
     expected = [
         pick(rows[0], "model", "signature", "outcome")
-        | {"row_count": len(rows), "first_block": min(row["block"] for row in rows), "last_block": max(row["block"] for row in rows)}
+        | {
+            "row_count": len(rows),
+            "first_block": min(row["block"] for row in rows),
+            "last_block": max(row["block"] for row in rows),
+        }
         for rows in grouped(classified, "model", "signature", "outcome").values()
     ]
     assert_same_rows(decoding.decode_failure_report(spark, data_dir), expected)
 
 
 def test_decode_coverage_daily(spark, data_dir, plain):
-    days = {row["block_hash"]: datetime.fromtimestamp(int(row["timestamp"], 16), UTC).date() for row in plain.table("raw_blocks")}
+    days = {
+        row["block_hash"]: datetime.fromtimestamp(int(row["timestamp"], 16), UTC).date()
+        for row in plain.table("raw_blocks")
+    }
     identities = {"transactions": ["transaction_hash"], "logs": ["log_index", "removed"], "traces": ["trace_hash"]}
     items = [
         {
@@ -195,5 +239,7 @@ def test_decode_coverage_daily(spark, data_dir, plain):
     expected = []
     for (model, day), rows in grouped(items, "model", "day").items():
         counts = {name: sum(row[name] for row in rows) for name in ("with_abi", "decoded")}
-        expected.append({"model": model, "day": day, "items": len(rows), "coverage": counts["decoded"] / len(rows), **counts})
+        expected.append(
+            {"model": model, "day": day, "items": len(rows), "coverage": counts["decoded"] / len(rows), **counts}
+        )
     assert_same_rows(decoding.decode_coverage_daily(spark, data_dir), expected)

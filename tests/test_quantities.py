@@ -14,13 +14,29 @@ from tests.support.plain_abi import word
 
 def _numbers() -> list[int]:
     chance = random.Random(1)
-    borders = [base + step for base in (2**53, 2**60, 2**63, 2**64, 2**120, 10**38, 2**128, 2**255) for step in (-1, 0, 1)]
-    halfway = [((2**53 + odd) << shift) + step for odd in (1, 3) for shift in (0, 5, 11, 70, 202) for step in (-1, 0, 1)]
-    return [0, 1, 10**18, 10**54, 2**256 - 1, *borders, *halfway, *(chance.getrandbits(chance.randint(1, 256)) for _ in range(600))]
+    borders = [
+        base + step for base in (2**53, 2**60, 2**63, 2**64, 2**120, 10**38, 2**128, 2**255) for step in (-1, 0, 1)
+    ]
+    halfway = [
+        ((2**53 + odd) << shift) + step for odd in (1, 3) for shift in (0, 5, 11, 70, 202) for step in (-1, 0, 1)
+    ]
+    return [
+        0,
+        1,
+        10**18,
+        10**54,
+        2**256 - 1,
+        *borders,
+        *halfway,
+        *(chance.getrandbits(chance.randint(1, 256)) for _ in range(600)),
+    ]
 
 
 def _evaluate(spark, expression: str, texts: list[str | None]) -> list:
-    return [row[0] for row in spark.createDataFrame([(text,) for text in texts], "x string").selectExpr(expression).collect()]
+    return [
+        row[0]
+        for row in spark.createDataFrame([(text,) for text in texts], "x string").selectExpr(expression).collect()
+    ]
 
 
 @pytest.mark.parametrize(
@@ -44,7 +60,9 @@ def test_conversions_are_exact_in_any_spelling(spark, settings, ansi, conversion
 def test_a_malformed_quantity_stops_the_job_unless_told_otherwise(spark, text):
     with pytest.raises(Exception, match="Malformed hex quantity"):
         spark.sql(f"SELECT {quantities.to_double('x')} FROM VALUES ('{text}') AS t(x)").collect()
-    assert spark.sql(f"SELECT {quantities.to_long('x', strict=False)} FROM VALUES ('{text}') AS t(x)").first()[0] is None
+    assert (
+        spark.sql(f"SELECT {quantities.to_long('x', strict=False)} FROM VALUES ('{text}') AS t(x)").first()[0] is None
+    )
 
 
 def test_epoch_counts_are_told_apart_by_size(spark):
@@ -61,23 +79,49 @@ def test_epoch_counts_are_told_apart_by_size(spark):
 
 
 def test_decimal_and_boolean_text(spark):
-    numbers = {"1.5": 1.5, "15e-1": 1.5, ".5": 0.5, "1": 1.0, "": None, "n/a": None, "0x1p0": None, "1d": None, None: None}
+    numbers = {
+        "1.5": 1.5,
+        "15e-1": 1.5,
+        ".5": 0.5,
+        "1": 1.0,
+        "": None,
+        "n/a": None,
+        "0x1p0": None,
+        "1d": None,
+        None: None,
+    }
     assert _evaluate(spark, quantities.decimal_text_to_double("x"), list(numbers)) == list(numbers.values())
-    flags = {"TRUE": True, "On": True, "1": True, "False": False, "off": False, "n": False, "n/a": None, "": None, None: None}
+    flags = {
+        "TRUE": True,
+        "On": True,
+        "1": True,
+        "False": False,
+        "off": False,
+        "n": False,
+        "n/a": None,
+        "": None,
+        None: None,
+    }
     assert _evaluate(spark, quantities.text_to_boolean("x"), list(flags)) == list(flags.values())
 
 
 def test_signed_words_give_the_nearest_double(spark):
     numbers = [sign * number for number in _numbers() if number < 2**255 for sign in (1, -1)] + [-(2**255)]
-    assert _evaluate(spark, payloads.signed_double("x"), [word(number) for number in numbers]) == list(map(float, numbers))
+    assert _evaluate(
+        spark, payloads.signed_double("x"), [word(number) for number in numbers]
+    ) == list(map(float, numbers))
 
 
 def test_wide_sums_neither_lose_digits_nor_wrap(spark):
     chance = random.Random(2)
     terms = [(chance.randrange(150), chance.choice([1, -1]), number) for number in _numbers()]
     terms += [(-1, 1, 2**256 - 1)] * 300 + [(-2, 1, 2**200), (-2, -1, 2**200 - 1), (-3, 1, 2**180), (-3, -1, 2**180)]
-    rows = spark.createDataFrame([(key, sign, f"{number:x}") for key, sign, number in terms], "key int, sign int, x string")
-    signed = rows.selectExpr("*", f"{wide.from_hex('x')} AS n").selectExpr("key", f"IF(sign > 0, n, {wide.negate('n')}) AS n")
+    rows = spark.createDataFrame(
+        [(key, sign, f"{number:x}") for key, sign, number in terms], "key int, sign int, x string"
+    )
+    signed = rows.selectExpr("*", f"{wide.from_hex('x')} AS n").selectExpr(
+        "key", f"IF(sign > 0, n, {wide.negate('n')}) AS n"
+    )
     sums = signed.groupBy("key").agg(*named(n=wide.total("n"))).selectExpr("key", wide.to_text("n"))
     assert dict(sums.collect()) == {key: str(sum(s * n for k, s, n in terms if k == key)) for key, _, _ in terms}
 
@@ -85,7 +129,9 @@ def test_wide_sums_neither_lose_digits_nor_wrap(spark):
 def test_close_wide_numbers_are_subtracted_exactly(spark):
     pairs = [(5, 7), (2**200 + 3, 2**200), (2**120, 2**120 - 1), (1, 2**255)]
     rows = spark.createDataFrame([(f"{a:x}", f"{b:x}") for a, b in pairs], "a string, b string")
-    assert [row[0] for row in rows.selectExpr(wide.difference_as_double("a", "b")).collect()] == [float(a - b) for a, b in pairs]
+    assert [row[0] for row in rows.selectExpr(wide.difference_as_double("a", "b")).collect()] == [
+        float(a - b) for a, b in pairs
+    ]
 
 
 def test_topics_are_split_with_or_without_spaces(spark):

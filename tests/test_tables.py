@@ -12,7 +12,8 @@ from hexloom.sources.scratch import shared_folder
 from hexloom.sources.tables import ConcurrentWriteError, Table
 
 KEYS = ["key", "part"]
-FIRST_FILE, SECOND_FILE = [(1, "a", "old", "kept"), (1, "a", "old", "twin"), (2, None, "old", "kept")], [(3, "a", "old", "kept")]
+FIRST_FILE = [(1, "a", "old", "kept"), (1, "a", "old", "twin"), (2, None, "old", "kept")]
+SECOND_FILE = [(3, "a", "old", "kept")]
 
 
 def _frame(spark, rows):
@@ -57,7 +58,13 @@ def test_a_merge_updates_listed_columns_and_rewrites_only_matching_files(spark,
     source = _frame(spark, [(1, "a", "worse", "z"), (1, "a", "better", "b"), (2, None, None, ""), *new])
     first_file, second_file = table.current().files
     merge.merge_columns(table.current(), source, KEYS, ["state"], prefer=["other"])
-    assert _rows(table) == [(1, "a", "better", "kept"), (1, "a", "better", "twin"), (2, None, None, "kept"), *SECOND_FILE, *new]
+    assert _rows(table) == [
+        (1, "a", "better", "kept"),
+        (1, "a", "better", "twin"),
+        (2, None, None, "kept"),
+        *SECOND_FILE,
+        *new,
+    ]
     assert second_file in table.current().files and first_file not in table.current().files
 
 
@@ -90,7 +97,9 @@ def test_compaction_merges_small_files_and_keeps_rows_and_batch_id(spark, table)
 def test_clustered_files_hold_disjoint_ranges_and_share_a_hot_value(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     clustered = Table(spark, str(tmp_path), cluster_by=["sender", "id"])
-    clustered.replace(clustered.spread(spark.range(9000).selectExpr("IF(id % 3 = 0, 500, pmod(hash(id), 1000)) AS sender", "id")))
+    clustered.replace(
+        clustered.spread(spark.range(9000).selectExpr("IF(id % 3 = 0, 500, pmod(hash(id), 1000)) AS sender", "id"))
+    )
     files = clustered.read().groupBy("_metadata.file_name").agg(F.min("sender"), F.max("sender"), F.count("*"))
     ranges = sorted(row[1:] for row in files.collect())
     assert all(left[1] <= right[0] for left, right in pairwise(ranges))

@@ -39,11 +39,12 @@ def trailing_senders(summaries: DataFrame, days: int = 7) -> DataFrame:
 def approx_active_senders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily and seven-day active senders per chain, from one stored HyperLogLog summary per chain and day."""
     lake, block = Lake(spark, data_dir), ["chain", "block_hash"]
-    transactions = lake.across_chains("transactions").select(*block, "from_address")
+    sketch = f"hll_sketch_agg(from_address, {SENDER_SKETCH_BITS})"
+    per_block = lake.across_chains("transactions").groupBy(*block).agg(*named(senders=sketch))
     summaries = (
-        lookup(transactions, block_times(lake.across_chains("blocks"), block), block)
+        per_block.join(block_times(lake.across_chains("blocks"), block), block)
         .groupBy("chain", *named(day="date(block_time)"))
-        .agg(*named(senders=f"hll_sketch_agg(from_address, {SENDER_SKETCH_BITS})"))
+        .agg(*named(senders="hll_union_agg(senders)"))
     )
     return trailing_senders(materialize(summaries, "daily_sender_summaries", out_dir))
 

@@ -7,7 +7,7 @@ from hexloom.functions.quantities import decimal_text_to_double, is_blank, to_di
 from hexloom.functions.sql import named
 from hexloom.operators.joins import lookup
 from hexloom.operators.ordered import running
-from hexloom.operators.versions import latest_versions
+from hexloom.operators.versions import HEIGHT, latest_versions
 from hexloom.sources.lake import Lake
 
 LAYER_TWO_CHAINS = ("rollup", "testnet")
@@ -20,7 +20,7 @@ def block_fee_split(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks = (
         lake.table("raw_blocks")
         .where(f"NOT {is_blank('base_fee_per_gas')}")
-        .selectExpr("block_hash", f"{to_long('block_number')} AS block_number", "miner", "base_fee_per_gas")
+        .selectExpr("block_hash", HEIGHT, "miner", "base_fee_per_gas")
         .distinct()
     )
     paid = (

@@ -56,7 +56,8 @@ def sender_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each week's first-time senders, the share with a successful transaction in each later week."""
     lake = Lake(spark, data_dir)
     transactions = latest_versions(lake.table("raw_transactions"), ["transaction_hash"], "from_address", "status")
-    timed = lookup(transactions.where("status = '0x1'"), block_times(lake.table("raw_blocks")), ["block_hash"])
+    appearances = transactions.where("status = '0x1'").select("block_hash", "from_address").distinct()
+    timed = lookup(appearances, block_times(lake.table("raw_blocks")), ["block_hash"])
     senders = timed.groupBy("from_address").agg(*named(weeks=f"collect_set({week_of('block_time')})"))
     cells = (
         senders.selectExpr("array_min(weeks) AS cohort_week", "explode(weeks) AS week")

@@ -7,18 +7,17 @@ from hexloom.functions.sql import named
 from hexloom.operators.forests import longest_descents
 from hexloom.operators.joins import lookup
 from hexloom.operators.ordered import SEGMENT_ROWS, running
+from hexloom.operators.versions import HEIGHT
 from hexloom.sources.lake import Lake
 from hexloom.sources.scratch import stage
 
-_HEIGHT = f"{to_long('block_number')} AS block_number"
-
 
 def block_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of heights that are missing on each chain, and the time that they span."""
     blocks = (
         Lake(spark, data_dir)
         .across_chains("blocks")
-        .selectExpr("chain", _HEIGHT, f"{to_long('`timestamp`')} AS seconds")
+        .selectExpr("chain", HEIGHT, f"{to_long('`timestamp`')} AS seconds")
     )
     heights = blocks.groupBy("chain", "block_number").agg(*named(earliest="min(seconds)", latest="max(seconds)"))
     with_previous = running(
@@ -74,7 +73,7 @@ def block_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def fork_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each block, the longest chain built on it and whether that makes it the winner of its height."""
     raw = Lake(spark, data_dir).across_chains("blocks")
-    blocks = raw.selectExpr("chain", "block_hash AS id", "parent_hash AS parent", _HEIGHT, "arrived_at").distinct()
+    blocks = raw.selectExpr("chain", "block_hash AS id", "parent_hash AS parent", HEIGHT, "arrived_at").distinct()
     descents = stage(longest_descents(blocks, ["chain"], "block_number"))
     winners = descents.groupBy("chain", "block_number").agg(*named(winner="max(struct(steps, arrived_at, id)).id"))
     return lookup(descents, winners, ["chain", "block_number"]).selectExpr(

@@ -5,20 +5,18 @@ These reports work from the few raw columns that they need, so they do not depen
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hexloom.functions import abi_types, payloads
-from hexloom.functions.quantities import to_long
+from hexloom.functions import abi_types, abi_values, payloads
 from hexloom.functions.sql import named, unless_null
+from hexloom.operators import decoding
 from hexloom.operators.decoding import CATALOGUES
 from hexloom.operators.joins import broadcast_if_small, union_all
 from hexloom.operators.ordered import running
-from hexloom.operators.versions import block_times
-from hexloom.plans.models import decoded_rows, fragment_layouts
+from hexloom.operators.versions import HEIGHT, block_times
 from hexloom.session import concurrently
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import ENTITIES, LOGS, TRACES, TRANSACTIONS, Entity, find_model
 from hexloom.sources.scratch import stage
 
-_HEIGHT = f"{to_long('block_number')} AS block_number"
 _WITH_PAYLOADS = (TRANSACTIONS, LOGS, TRACES)
 
 
@@ -31,11 +29,10 @@ def _item_columns(entity: Entity) -> list[str]:
 
 
 def _staged_layouts(lake: Lake) -> dict[str, DataFrame]:
-    return dict(
-        concurrently(
-            lake.spark, lambda entity: (entity.catalogue, stage(fragment_layouts(lake, entity))), [TRACES, LOGS]
-        )
-    )
+    def prepare(name: str) -> DataFrame:
+        return stage(decoding.layouts(lake.fragments(name), CATALOGUES[name]))
+
+    return dict(zip(CATALOGUES, concurrently(lake.spark, prepare, CATALOGUES), strict=True))
 
 
 def decode_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,15 +41,16 @@ def decode_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     layouts = _staged_layouts(lake)
 
     def outcomes(entity: Entity) -> DataFrame:
-        items = _kept(lake, entity).selectExpr(*_item_columns(entity), _HEIGHT).distinct()
-        return decoded_rows(items, entity, layouts[entity.catalogue]).selectExpr(
+        catalogue = CATALOGUES[entity.catalogue]
+        items = _kept(lake, entity).selectExpr(*_item_columns(entity), HEIGHT).distinct()
+        return decoding.attach(items, layouts[catalogue.name], catalogue, "left").selectExpr(
             f"'{entity.name}' AS model",
             "coalesce(hashable_signature, '') AS signature",
             f"""CASE WHEN fragment_id IS NULL THEN 'no_fragment'
                      WHEN NOT has_abi THEN 'null_abi'
                      WHEN NOT is_readable THEN 'bad_abi'
-                     WHEN {entity.decoded_column} IS NULL THEN 'bad_parameter'
-                     ELSE 'decoded' END AS outcome""",
+                     WHEN {abi_values.decodes("layout", catalogue.row_payloads)} THEN 'decoded'
+                     ELSE 'bad_parameter' END AS outcome""",
             "block_number",
         )
 
@@ -66,29 +64,24 @@ def decode_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     layouts = _staged_layouts(lake)
 
     def items(entity: Entity) -> DataFrame:
+        catalogue = CATALOGUES[entity.catalogue]
+        by_id = layouts[catalogue.name].where("has_abi").groupBy("fragment_id", "placement")
         distinct = _kept(lake, entity).where(entity.has_payload).select(*_item_columns(entity)).distinct()
-        # Grouping by the very columns of the distinct rows undoes the fan-out without another shuffle.
-        return (
-            decoded_rows(distinct, entity, layouts[entity.catalogue])
-            .groupBy(*distinct.columns)
-            .agg(*named(has_abi="bool_or(has_abi)", is_decoded=f"count({entity.decoded_column}) > 0"))
-            .selectExpr(f"'{entity.name}' AS model", "block_hash", "has_abi", "is_decoded")
+        attached = decoding.attach(distinct, by_id.agg(*named(layouts="collect_list(layout)")), catalogue, "left")
+        return attached.selectExpr(
+            f"'{entity.name}' AS model",
+            "block_hash",
+            "layouts IS NOT NULL AS has_abi",
+            f"exists(layouts, layout -> {abi_values.decodes('layout', catalogue.row_payloads)}) AS is_decoded",
         )
 
-    per_block = union_all(map(items, _WITH_PAYLOADS)).groupBy("model", "block_hash").agg(
-        *named(items="count(*)", with_abi="count_if(has_abi)", decoded="count_if(is_decoded)")
-    )
+    counts = named(items="count(*)", with_abi="count_if(has_abi)", decoded="count_if(is_decoded)")
+    per_block = union_all(map(items, _WITH_PAYLOADS)).groupBy("model", "block_hash").agg(*counts)
     return (
         per_block.join(block_times(lake.table("raw_blocks")), "block_hash")
         .groupBy("model", *named(day="date(block_time)"))
-        .agg(
-            *named(
-                items="sum(items)",
-                with_abi="sum(with_abi)",
-                decoded="sum(decoded)",
-                coverage="sum(decoded) / sum(items)",
-            )
-        )
+        .agg(*named(items="sum(items)", with_abi="sum(with_abi)", decoded="sum(decoded)"))
+        .selectExpr("*", "decoded / items AS coverage")
     )
 
 
@@ -175,7 +168,7 @@ def undescribed_calls(lake: Lake, *columns: str) -> DataFrame:
 
 def unknown_selector_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selectors without a usable description, busiest first, and the share of unknown calls covered so far."""
-    selectors = undescribed_calls(Lake(spark, data_dir), "to_address", _HEIGHT).groupBy("selector", "is_listed").agg(
+    selectors = undescribed_calls(Lake(spark, data_dir), "to_address", HEIGHT).groupBy("selector", "is_listed").agg(
         *named(
             calls="count(*)",
             fewer_calls="-count(*)",

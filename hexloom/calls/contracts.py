@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hexloom import known
 from hexloom.functions import abi_values, payloads
 from hexloom.functions.quantities import to_long
-from hexloom.functions.sql import let, named
+from hexloom.functions.sql import let, literal, named
 from hexloom.functions.times import week_of
 from hexloom.operators.joins import lookup
 from hexloom.operators.ordered import running, top_per_key
-from hexloom.operators.versions import block_times, latest_versions
+from hexloom.operators.versions import HEIGHT, block_times, latest_versions
 from hexloom.sources.lake import Lake
 from hexloom.sources.scratch import stage
 
@@ -20,7 +20,8 @@ def revert_reason_report(spark: SparkSession, data_dir: str, error_selector: str
     ``origin_calls`` counts those where the failure began, as opposed to being passed up from a call below.
     """
     message = let("digits", abi_values.content(payloads.call_digits("output"), "1", "1"), abi_values.utf8("digits"))
-    reason = f"coalesce(revert_reason, IF(startswith(output, '{error_selector}'), {message}, NULL), '') AS reason"
+    recovered = f"IF(startswith(output, {literal(error_selector)}), {message}, NULL)"
+    reason = f"coalesce(revert_reason, {recovered}, '') AS reason"
     failed = Lake(spark, data_dir).table("raw_traces").where("error IS NOT NULL")
     calls = failed.where("to_address IS NOT NULL").selectExpr(
         "trace_hash", "block_hash", "transaction_hash", "to_address", "error", reason
@@ -83,7 +84,7 @@ def _forwards(traces: DataFrame) -> DataFrame:
         "parent_hash",
         "from_address AS proxy",
         "to_address AS implementation",
-        f"{to_long('block_number')} AS block_number",
+        HEIGHT,
     )
     by_parent = delegations.distinct().drop("trace_hash").withColumnRenamed("parent_hash", "trace_hash")
     return (

@@ -10,7 +10,7 @@ Payloads are hex digits held as binary. They may be cut anywhere: a cut word is
 remaining digits spell, and what a wholly absent word means depends on the type.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 from hexloom.functions import abi_types
@@ -105,6 +105,7 @@ def _text_column(text: str) -> str:
 
 AS_JSON = Form("string({})".format, """concat('"', {}, '"')""".format, _json_string)
 AS_COLUMNS = Form(record(text_value="string(NULL)", number_value="{}").format, _text_column, _text_column)
+_AS_SUCCESS = Form(lambda number: "true", "{} IS NOT NULL".format, "{} IS NOT NULL".format)
 
 
 def word_value(abi_type: str, word: str, form: Form) -> str:
@@ -252,6 +253,13 @@ def json_object(layout: str, payloads: str) -> str:
     return f"CASE WHEN {layout}.slots IS NOT NULL THEN {let('pieces', pieces, whole)} END"
 
 
+def decodes(layout: str, payloads: str) -> str:
+    """Whether :func:`json_object` is not null, without the cost of spelling it."""
+    slots = _leaf_slots(layout, shown="true", before="string(NULL)", after="string(NULL)")
+    succeeds = f"{_PAYLOAD} IS NOT NULL AND ({slot_value(_PAYLOAD, 'slot', _AS_SUCCESS)} OR slot.type = {_EMPTY})"
+    return f"coalesce({let('payloads', payloads, f'forall({slots}, slot -> {succeeds})')}, false)"
+
+
 def parameter_layout(parameter: str, shapes: str = "shapes") -> str:
     """The layout for :func:`leaves` of one placed parameter."""
     return record(

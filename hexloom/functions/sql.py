@@ -1,9 +1,19 @@
 """Small aids for composing SQL expressions."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def literal(value: str | datetime) -> str:
+    """Text, or a moment in UTC, as a SQL literal."""
+    if isinstance(value, datetime):
+        in_utc = value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
+        return f"TIMESTAMP_NTZ '{in_utc.isoformat()}'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and make it available to ``body`` as ``name``.
 

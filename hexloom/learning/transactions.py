@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.functions import payloads
 from hexloom.functions.quantities import to_double, to_long
-from hexloom.functions.sql import named
+from hexloom.functions.sql import literal, named
 from hexloom.learning.fitting import fit_without_summary
 from hexloom.operators.joins import union_all
 from hexloom.operators.versions import latest_versions
@@ -63,7 +63,7 @@ def _examples(
     rows = stage(
         latest_versions(lake.table("raw_transactions"), ["transaction_hash"], *columns).where("outcome IS NOT NULL")
     )
-    is_past = f"arrived_at < TIMESTAMP_NTZ '{train_until.isoformat()}'"
+    is_past = f"arrived_at < {literal(train_until)}"
     return rows.where(is_past), rows.where(f"NOT {is_past}")
 
 

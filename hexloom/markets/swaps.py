@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexloom import known
 from hexloom.functions import payloads
-from hexloom.functions.sql import named
+from hexloom.functions.sql import literal, named
 from hexloom.functions.times import hour_of
 from hexloom.operators.events import standing_events, topic_address
 from hexloom.operators.joins import lookup, union_all
@@ -99,7 +99,7 @@ def transfers_priced_asof(spark: SparkSession, data_dir: str, quote_token: str =
 
     Transfers and prices form one ordered sequence per token, along which the last price is carried.
     """
-    lake, quote = Lake(spark, data_dir), f"'{quote_token}'"
+    lake, quote = Lake(spark, data_dir), literal(quote_token)
     quoted_pools = pool_tokens(lake).where(f"(token0 = {quote}) != (token1 = {quote})")
     prices = lookup(_two_sided_swaps(lake), quoted_pools, ["pool"]).selectExpr(
         *_LOG_ORDER,

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from hexloom.functions.sql import let, named, record
-from hexloom.operators.joins import lookup
+from hexloom.operators.joins import broadcast_if_small, lookup
 from hexloom.operators.ordered import segmented
 from hexloom.sources.scratch import Staged, stage
 
@@ -21,6 +21,15 @@ CHUNK_NODES = 128
 Combine = Callable[[str, str], str]
 
 
+def _split_crowded(nodes: DataFrame, chunk: Sequence[str]) -> DataFrame:
+    """Add ``part``, which deals the nodes of any chunk far above ``CHUNK_NODES`` out to parts of about that size."""
+    keyed = nodes.selectExpr("*", f"xxhash64({', '.join(chunk)}) AS chunk_key")
+    crowded = stage(keyed.groupBy("chunk_key").count().where(f"count > {4 * CHUNK_NODES}"))
+    return lookup(keyed, broadcast_if_small(crowded), ["chunk_key"], "left").selectExpr(
+        "* EXCEPT (chunk_key, count)", f"pmod(xxhash64(id), count div {CHUNK_NODES}) AS part"
+    )
+
+
 def _chunks(nodes: DataFrame, chunk: Sequence[str], order: str) -> DataFrame:
     """One row per chunk with its distinct nodes as ``members``, parents first."""
     fields = ", ".join(f"`{name}`" for name in dict.fromkeys([order, *nodes.columns]) if name not in chunk)
@@ -72,11 +81,14 @@ def fold_paths(
     """Replace each ``value`` by the fold of all values from its top down to it.
 
     ``combine(upper, lower)`` gives associative SQL. ``chunk`` optionally names columns that group
-    boundedly many neighbours, among which parents come first in the column ``order``; copies of a
-    node then collapse. Other columns are carried along. In place of ``parent`` the result has
-    ``is_looped``, true if following parents never ends, in which case the value means nothing.
+    neighbours, among which parents come first in the column ``order``; copies of a node then
+    collapse. Other columns are carried along. In place of ``parent`` the result has ``is_looped``,
+    true if following parents never ends, in which case the value means nothing.
     """
-    nodes = stage(_climb_in_chunks(nodes, [*scope, *chunk], order, combine) if chunk else nodes)
+    if chunk:
+        parted = _split_crowded(nodes, [*scope, *chunk])
+        nodes = _climb_in_chunks(parted, [*scope, *chunk, "part"], order, combine).drop("part")
+    nodes = stage(nodes)
     pointed_at = nodes.where("parent IS NOT NULL").selectExpr(*scope, "parent AS id").distinct()
     inner = lookup(nodes.select(*scope, "id", "parent", "value"), pointed_at, [*scope, "id"], "left_semi")
     settled = _until_settled(inner, lambda rows: _jump(rows, rows, scope, combine))

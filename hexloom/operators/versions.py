@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from hexloom.functions import quantities
 from hexloom.functions.sql import named
 
+# A raw row's height as a number, for ``selectExpr``.
+HEIGHT = f"{quantities.to_long('block_number')} AS block_number"
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in the ``order`` columns; other columns settle ties."""
@@ -23,8 +26,7 @@ def latest_versions(raw: DataFrame, keys: Sequence[str], *columns: str) -> DataF
     Returns the keys, a numeric ``block_number``, ``arrived_at``, ``block_hash`` and the SQL
     expressions in ``columns``, which are worked out first so that only their results are shuffled.
     """
-    height = f"{quantities.to_long('block_number')} AS block_number"
-    versions = raw.selectExpr(*keys, height, "arrived_at", "block_hash", *columns)
+    versions = raw.selectExpr(*keys, HEIGHT, "arrived_at", "block_hash", *columns)
     return greatest_per_key(versions, keys, ["block_number", "arrived_at", "block_hash"])
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hexloom import known
 from hexloom.functions import abi_values, payloads
 from hexloom.functions.abi_values import AS_COLUMNS
-from hexloom.functions.sql import let, named, record
+from hexloom.functions.sql import let, literal, named, record
 from hexloom.operators.decoding import METHODS
 from hexloom.operators.joins import broadcast_if_small
 from hexloom.operators.versions import latest_versions
@@ -115,7 +115,7 @@ def inner_calls(call_input: str, batch_selector: str, max_depth: int = MAX_BATCH
     elements = let("packed", payloads.call_digits("batch.input"), abi_values.open_array("packed", "1", element))
     inner = record(path="concat_ws('.', batch.path, string(place + 1))", depth="level", input="inner_input")
     unpacked = f"transform(coalesce({elements}, array()), (inner_input, place) -> {inner})"
-    batches = f"filter(state.newest, call -> startswith(call.input, '{batch_selector}'))"
+    batches = f"filter(state.newest, call -> startswith(call.input, {literal(batch_selector)}))"
     newest = f"flatten(transform({batches}, batch -> {unpacked}))"
     outermost = f"array({record(path='string(NULL)', depth='0', input=call_input)})"
     deeper = let("calls", newest, record(found="concat(state.found, calls)", newest="calls"))
@@ -128,7 +128,7 @@ def multicall_inner_calls(
 ) -> DataFrame:
     """The calls packed into successful batch transactions, nested batches included, each with a signature."""
     lake = Lake(spark, data_dir)
-    batch_input = f"IF(status = '0x1' AND startswith(input, '{batch_selector}'), input, NULL) AS batch_input"
+    batch_input = f"IF(status = '0x1' AND startswith(input, {literal(batch_selector)}), input, NULL) AS batch_input"
     batches = latest_versions(lake.table("raw_transactions"), ["transaction_hash"], batch_input)
     calls = batches.where("batch_input IS NOT NULL").selectExpr(
         "transaction_hash", f"inline({inner_calls('batch_input', batch_selector)})"

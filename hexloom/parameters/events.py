@@ -8,7 +8,7 @@ from hexloom.functions.sql import named, nulls_last, record
 from hexloom.operators import decoding
 from hexloom.operators.decoding import EVENTS
 from hexloom.operators.joins import union_all
-from hexloom.operators.versions import standing_logs
+from hexloom.operators.versions import HEIGHT, standing_logs
 from hexloom.parameters.catalogue import placed_parameters
 from hexloom.session import concurrently
 from hexloom.sources.lake import Lake
@@ -70,8 +70,7 @@ def topic_address_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A topic counts as an address if it is padded like one and is too large to be a small number.
     """
-    height = f"{quantities.to_long('block_number')} AS block_number"
-    logs = standing_logs(Lake(spark, data_dir).table("raw_logs"), "address", height, "topics")
+    logs = standing_logs(Lake(spark, data_dir).table("raw_logs"), "address", HEIGHT, "topics")
     mentions = logs.selectExpr(
         "address", "block_number", f"{payloads.first_topic()} AS event_id", "topics"
     ).selectExpr("* EXCEPT (topics)", f"posexplode({payloads.topic_list()}) AS (topic_position, topic)")

@@ -109,13 +109,18 @@ def daily_method_usage(spark: SparkSession, data_dir: str, out_dir: str | None =
     return build_user_model(Lake(spark, data_dir), DAILY_METHOD_USAGE, out_dir)
 
 
-def run_all_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
-    """Bring all sixteen decoded tables and the user models up to date, and report what is stored.
-
-    ``options`` are those of :func:`run_models`: ``chains``, ``models``, ``full_refresh``, ``backfill`` and so on.
-    """
-    warehouse = Warehouse(spark, out_dir)
-    outcomes = run_models(Lake(spark, data_dir), warehouse, **options)
+def run_all_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    chains: Sequence[str] = CHAINS,
+    models: Sequence[str] | None = None,
+    full_refresh: bool = False,
+    backfill: bool = False,
+) -> DataFrame:
+    """Bring all sixteen decoded tables and the user model up to date, and report what is stored."""
+    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
+    outcomes = run_models(lake, warehouse, chains, models, full_refresh=full_refresh, backfill=backfill)
     raise_failures(outcomes)
     return table_figures(warehouse, [(outcome.chain, outcome.model) for outcome in outcomes])
 

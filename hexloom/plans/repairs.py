@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hexloom.functions import quantities
-from hexloom.functions.sql import named
+from hexloom.functions.sql import literal, named
 from hexloom.operators import merge
 from hexloom.operators.joins import lookup, union_all
+from hexloom.operators.versions import HEIGHT
 from hexloom.plans.builds import build_tables
 from hexloom.plans.models import DecodedTable, Warehouse, flag_decoded, typed_rows
 from hexloom.plans.replays import PREVIOUS_RUN, build_then_extend
@@ -20,7 +20,7 @@ from hexloom.sources.scratch import stage
 def replay_blocks(lake: Lake, warehouse: Warehouse, chain: str, since: datetime) -> DataFrame:
     """Merge the raw blocks from a block time on into the stored table, replacing matches in every column."""
     model = find_model(chain, "blocks")
-    period = typed_rows(model, lake.source(model)).where(f"`timestamp` >= TIMESTAMP_NTZ '{since.isoformat()}'")
+    period = typed_rows(model, lake.source(model)).where(f"`timestamp` >= {literal(since)}")
     merge.upsert(warehouse.table(model).current(), period.distinct(), model.entity.merge_key)
     return warehouse.read(chain, "blocks")
 
@@ -33,8 +33,7 @@ def add_late_rows(lake: Lake, warehouse: Warehouse, chain: str, entity: str) ->
 
 def replaced_blocks(raw_blocks: DataFrame) -> DataFrame:
     """The blocks that a later arrival at the same height has replaced, with the hash of the last one."""
-    height = f"{quantities.to_long('block_number')} AS block_number"
-    blocks = raw_blocks.selectExpr("block_hash", height, "arrived_at")
+    blocks = raw_blocks.selectExpr("block_hash", HEIGHT, "arrived_at")
     contested = blocks.groupBy("block_number").agg(
         *named(
             replaced_by="max(struct(arrived_at, block_hash)).block_hash", has_rivals="min(block_hash) < max(block_hash)"

@@ -1,18 +1,19 @@
 """The entry point that brings any set of decoded tables and user models up to date."""
 
 import logging
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hexloom.plans.models import DecodedTable, Warehouse, fragment_layouts
+from hexloom.operators import decoding
+from hexloom.plans.models import DecodedTable, Warehouse
 from hexloom.plans.user_models import USER_MODELS, UserModel
 from hexloom.session import DEFAULT_THREADS, concurrently
 from hexloom.sources.lake import Lake
-from hexloom.sources.registry import CHAINS, ENTITIES, Entity, Model, find_model
+from hexloom.sources.registry import CHAINS, ENTITIES, Model, find_model
 from hexloom.sources.scratch import Staged
 
 log = logging.getLogger(__name__)
@@ -54,64 +55,73 @@ def run_models(
     is every table under ``full_refresh``. An existing one is extended with the blocks above its
     high-water mark or, under ``backfill``, has its undecoded rows retried; blocks ignore that flag.
     A table that exists but is empty has no mark and takes nothing, unless ``load_if_empty`` is set.
+
     A failed model skips only the user models that read it. ``should_stop`` is asked before each
     table; a run that is stopped, in this or any other way, is finished by running it again.
     """
     if full_refresh and backfill:
         raise ValueError("A full refresh decodes every row anew and cannot be combined with a backfill")
-    offered = [*ENTITIES, *(model.name for model in user_models)]
-    names = offered if models is None else models
-    if unknown := set(names) - set(offered):
-        raise ValueError(f"Unknown models {sorted(unknown)}; choose from {offered}")
-    decoded = [find_model(chain, name) for chain in chains for name in ENTITIES if name in names]
-    derived = [model for model in user_models if model.name in names and model.chain in chains]
-
-    entities = {model.entity.catalogue: model.entity for model in decoded if model.entity.catalogue}
-    sources = {model.source for model in decoded} | {f"{catalogue}_fragments" for catalogue in entities}
+    decoded, derived = _select(chains, models, user_models)
+    sources = {model.source for model in decoded} | {f"{name}_fragments" for name in _catalogue_users(decoded)}
     concurrently(lake.spark, lake.check, sorted(sources), threads)
 
-    def attempt(chain: str, name: str, action: Callable[[], str], is_blocked: bool = False) -> Outcome:
+    def attempt(model: Model | UserModel, action: Callable[..., str]) -> Outcome:
         try:
-            return Outcome(chain, name, "skipped" if is_blocked or should_stop() else action())
+            return Outcome(model.chain, model.name, "skipped" if should_stop() else action(model))
         except Exception as error:
-            log.error("Model %s on chain %s failed: %s", name, chain, error)
-            return Outcome(chain, name, "failed", error)
+            log.error("Model %s on chain %s failed: %s", model.name, model.chain, error)
+            return Outcome(model.chain, model.name, "failed", error)
 
-    with ExitStack() as cleanup:
-
-        def prepare(entity: Entity) -> DataFrame:
-            return cleanup.enter_context(Staged(fragment_layouts(lake, entity))).rows
+    with _shared_layouts(lake, decoded) as layouts:
 
-        layouts = dict(zip(entities, concurrently(lake.spark, prepare, entities.values()), strict=True))
-
-        def run_decoded(model: Model) -> Outcome:
+        def refresh(model: Model) -> str:
             target = DecodedTable(model, warehouse.table(model), layouts.get(model.entity.catalogue))
-            refresh = partial(_refresh, target, lake, full_refresh, backfill, load_if_empty)
-            return attempt(model.chain, model.entity.name, refresh)
+            if full_refresh or not target.table.exists():
+                target.build(lake.source(model))
+                return "built"
+            if backfill and model.entity.catalogue:
+                target.backfill()
+                return "backfilled"
+            target.extend(lake.source(model), load_if_empty)
+            return "extended"
 
-        outcomes = concurrently(lake.spark, run_decoded, decoded, threads)
+        outcomes = concurrently(lake.spark, lambda model: attempt(model, refresh), decoded, threads)
 
     stale = {(outcome.chain, outcome.model) for outcome in outcomes if outcome.status in ("failed", "skipped")}
 
-    def run_derived(model: UserModel) -> Outcome:
-        is_blocked = any((model.chain, entity) in stale for entity in model.reads)
-        return attempt(model.chain, model.name, partial(_derive, model, warehouse), is_blocked)
+    def derive(model: UserModel) -> str:
+        if any((model.chain, entity) in stale for entity in model.reads):
+            return "skipped"
+        rows = model.transform(*(warehouse.read(model.chain, entity) for entity in model.reads))
+        warehouse.derived_table(model.chain, model.name).replace(rows)
+        return "built"
+
+    return outcomes + concurrently(lake.spark, lambda model: attempt(model, derive), derived, threads)
 
-    return outcomes + concurrently(lake.spark, run_derived, derived, threads)
 
+def _select(
+    chains: Sequence[str], names: Sequence[str] | None, user_models: Sequence[UserModel]
+) -> tuple[list[Model], list[UserModel]]:
+    offered = [*ENTITIES, *(model.name for model in user_models)]
+    wanted = set(offered if names is None else names)
+    if unknown := wanted.difference(offered):
+        raise ValueError(f"Unknown models {sorted(unknown)}; choose from {offered}")
+    decoded = [find_model(chain, name) for chain in dict.fromkeys(chains) for name in ENTITIES if name in wanted]
+    return decoded, [model for model in user_models if model.name in wanted and model.chain in chains]
 
-def _refresh(target: DecodedTable, lake: Lake, full_refresh: bool, backfill: bool, load_if_empty: bool) -> str:
-    if full_refresh or not target.table.exists():
-        target.build(lake.source(target.model))
-        return "built"
-    if backfill and target.model.entity.catalogue:
-        target.backfill()
-        return "backfilled"
-    target.extend(lake.source(target.model), load_if_empty)
-    return "extended"
 
+def _catalogue_users(models: Sequence[Model]) -> Counter:
+    return Counter(model.entity.catalogue for model in models if model.entity.catalogue)
+
+
+@contextmanager
+def _shared_layouts(lake: Lake, models: Sequence[Model]) -> Iterator[dict[str, DataFrame]]:
+    """The fragment layouts that the models need, by catalogue. Those that several need are worked out once."""
+    users = _catalogue_users(models)
+    with ExitStack() as cleanup:
+
+        def prepare(name: str) -> DataFrame:
+            layouts = decoding.layouts(lake.fragments(name), decoding.CATALOGUES[name])
+            return cleanup.enter_context(Staged(layouts)).rows if users[name] > 1 else layouts
 
-def _derive(model: UserModel, warehouse: Warehouse) -> str:
-    rows = model.transform(*(warehouse.read(model.chain, entity) for entity in model.reads))
-    warehouse.derived_table(model.chain, model.name).replace(rows)
-    return "built"
+        yield dict(zip(users, concurrently(lake.spark, prepare, users), strict=True))

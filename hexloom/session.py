@@ -1,9 +1,10 @@
 """Spark sessions with the settings that the jobs run best under, and concurrent actions on them."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_THREADS = 8
@@ -12,23 +13,34 @@ DEFAULT_THREADS = 8
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(app_name: str = "hexloom", settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session; ``settings`` override everything else."""
     spark = SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate()
-    given = {**dict(SparkConf().getAll()), **(settings or {})}
-    for key, value in SQL_DEFAULTS.items():
-        if key not in given:
-            spark.conf.set(key, value)
+    _set_missing(spark, SQL_DEFAULTS)
     return spark
 
 
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings that the session leaves open."""
+    applied = _set_missing(spark, settings)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def concurrently(spark: SparkSession, action: Callable, items: Iterable, threads: int = DEFAULT_THREADS) -> list:
     """Submit independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(threads) as pool:

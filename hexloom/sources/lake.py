@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hexloom.functions.sql import literal
 from hexloom.sources.registry import CHAINS, SOURCE_SCHEMAS, Model, find_model
 
 
@@ -48,7 +49,7 @@ class Lake:
         """All rows of a raw table, as delivered."""
         rows = self.spark.read.schema(declared_schema(name)).parquet(self.path(name))
         before = self.fragments_before if name.endswith("_fragments") else self.rows_before
-        return rows.where(f"arrived_at < TIMESTAMP_NTZ '{before.isoformat()}'") if before else rows
+        return rows.where(f"arrived_at < {literal(before)}") if before else rows
 
     def source(self, model: Model) -> DataFrame:
         """The raw rows of a model."""

@@ -139,9 +139,13 @@ class Model:
     shares_source: bool = False
     """Whether the source holds several chains, told apart by its ``chain`` column."""
 
+    @property
+    def name(self) -> str:
+        return self.entity.name
+
     @property
     def table_name(self) -> str:
-        return f"{self.chain}/decoded_{self.entity.name}"
+        return f"{self.chain}/decoded_{self.name}"
 
 
 MODELS = (

@@ -1,8 +1,11 @@
 """Intermediate results in the cluster's shared folder, where they outlive the loss of any executor."""
 
+import atexit
 import tempfile
+from contextlib import suppress
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from hexloom.functions.sql import named
@@ -11,6 +14,8 @@ from hexloom.sources.files import OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_staged_folders: set[OwnFolder] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the folder in ``spark.checkpoint.dir``.
@@ -35,13 +40,14 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
 class Staged:
     """A frame written once as Parquet, so that it can be read many times and its lineage is cut.
 
-    ``metrics`` are aggregates that are gathered during the write, at no further pass. Used as a
-    context manager, the files are removed on exit.
+    ``metrics`` are aggregates that are gathered during the write, at no further pass. The files are
+    removed by :meth:`discard`, on leaving a ``with`` block, or else when the program ends.
     """
 
     def __init__(self, frame: DataFrame, read_with: SparkSession | None = None, **metrics: str):
         spark, observation = read_with or frame.sparkSession, Observation()
         self._folder = OwnFolder(spark, shared_folder(spark), "stage-")
+        _staged_folders.add(self._folder)
         observed = frame.observe(observation, *named(**metrics)) if metrics else frame
         observed.write.options(**WRITE_OPTIONS).parquet(self._folder.path)
         self.metrics = observation.get if metrics else {}
@@ -49,6 +55,7 @@ class Staged:
 
     def discard(self) -> None:
         self._folder.remove()
+        _staged_folders.discard(self._folder)
 
     def __enter__(self) -> "Staged":
         return self
@@ -58,5 +65,13 @@ class Staged:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Write a frame to the shared folder and read it back; the files stay for as long as results need them."""
+    """Write a frame to the shared folder and read it back; lazy results may rely on it until the program ends."""
     return Staged(frame).rows
+
+
+@atexit.register
+def _remove_staged_folders() -> None:
+    """Tidy up, unless the JVM has already gone."""
+    with suppress(Py4JError, OSError):
+        while _staged_folders:
+            _staged_folders.pop().remove()

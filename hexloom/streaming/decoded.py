@@ -37,8 +37,8 @@ class DecodedTraces(_DecodedStream):
     entity = TRACES
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.decoded.current()
-        unseen = merge.not_stored(stored, batch, TRACES.identity, heights_of(batch)) if stored.files else batch
+        stored, traces = self.decoded.current(), batch.distinct()
+        unseen = merge.not_stored(stored, traces, TRACES.identity, heights_of(batch)) if stored.files else traces
         stored.change(add=self.storable(unseen))
 
 
@@ -55,7 +55,7 @@ class DecodedLogs(_DecodedStream):
         key, heights, before = ["block_hash", "log_index"], heights_of(batch), self.retractions.current()
         before.change(add=batch.where("removed").select(*key, "block_number").distinct())
         after, stored = self.retractions.current(), self.decoded.current()
-        standing = merge.not_stored(after, batch.where("NOT removed"), key, heights)
+        standing = merge.not_stored(after, batch.where("NOT removed").distinct(), key, heights)
         unseen = merge.not_stored(stored, standing, key, heights)
         merge.replace_rows(stored, after.rows_not_in(before).select(*key), self.storable(unseen), heights)
 
@@ -64,7 +64,7 @@ class DecodedTransactions(_DecodedStream):
     """The last mined version of every transaction, if it succeeded.
 
     Its earlier version may lie at any height, so the least and greatest version of each hash are
-    kept in Spark's state store, which a batch reads by key; :func:`build_session` puts that on RocksDB.
+    kept in Spark's state store, which a batch reads by key.
     """
 
     entity = TRANSACTIONS
@@ -79,11 +79,15 @@ class DecodedTransactions(_DecodedStream):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with Staged(batch, self.spark, lowest="min(least.height)", highest="max(greatest.height)") as staged:
             greatest = staged.rows.where("greatest IS NOT NULL").selectExpr("transaction_hash", "greatest AS version")
-            winners = lookup(staged.rows.where("version IS NOT NULL"), greatest, greatest.columns, "left_semi")
+            arrivals = staged.rows.where("version IS NOT NULL")
+
+            def winning(rows: DataFrame) -> DataFrame:
+                return lookup(rows.distinct(), greatest, greatest.columns, "left_semi")
+
             merge.replace_rows(
                 self.decoded.current(),
-                winners.select("transaction_hash"),
-                self.storable(typed_rows(self.model, winners)),
+                winning(arrivals.select(greatest.columns)).select("transaction_hash"),
+                self.storable(typed_rows(self.model, winning(arrivals))),
                 between_heights(**staged.metrics),
             )
 

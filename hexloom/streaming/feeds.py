@@ -7,10 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hexloom.operators import merge
+from hexloom.session import default_settings
 from hexloom.sources.lake import Lake, declared_schema
 from hexloom.sources.scratch import output_folder
 from hexloom.sources.tables import Table
 
+# Streaming state may outgrow the executors' memory. A query copies the session's settings when it starts.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class LiveLake(Lake):
@@ -60,7 +69,8 @@ class StreamJob(ABC):
     def start(self, live: LiveLake, **trigger) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
         writer = self.feed(live).writeStream.outputMode("update").foreachBatch(self._process)
-        return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
+        with default_settings(self.spark, _STATE_ON_DISK):
+            return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, live: LiveLake) -> None:
         """Apply all files that have landed so far, then stop."""

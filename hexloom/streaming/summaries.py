@@ -9,7 +9,7 @@ from hexloom.functions.times import hour_of
 from hexloom.operators import merge
 from hexloom.operators.events import event_rows
 from hexloom.operators.joins import broadcast_if_small, lookup, union_all
-from hexloom.operators.versions import greatest_per_key
+from hexloom.operators.versions import HEIGHT, greatest_per_key
 from hexloom.session import concurrently
 from hexloom.sources.lake import Lake
 from hexloom.sources.scratch import Staged
@@ -17,7 +17,6 @@ from hexloom.streaming.feeds import LiveLake, StreamJob, between_heights, height
 from hexloom.tokens.balances import nonzero_text, postings
 from hexloom.tokens.transfers import TRANSFER_FIELDS, TRANSFER_SHAPE
 
-_HEIGHT = f"{to_long('block_number')} AS block_number"
 _BLOCK_TIME = seconds_to_timestamp("`timestamp`")
 _LOG = ["block_hash", "log_index"]
 
@@ -33,7 +32,7 @@ class BlocksByHeight(StreamJob):
     def feed(self, live: LiveLake) -> DataFrame:
         return live.across_chains("blocks").selectExpr(
             "chain",
-            _HEIGHT,
+            HEIGHT,
             "arrived_at",
             "block_hash",
             "parent_hash",
@@ -74,14 +73,14 @@ class HourlyContractEvents(StreamJob):
         self.counts = self.table("hourly_events", "hour", "address")
 
     def feed(self, live: LiveLake) -> DataFrame:
-        logs = live.table("raw_logs").selectExpr(*_LOG, _HEIGHT, "removed", "address", "transaction_hash")
+        logs = live.table("raw_logs").selectExpr(*_LOG, HEIGHT, "removed", "address", "transaction_hash")
         return union_all(
-            [logs, live.table("raw_blocks").selectExpr("block_hash", _HEIGHT, f"{hour_of(_BLOCK_TIME)} AS hour")]
+            [logs, live.table("raw_blocks").selectExpr("block_hash", HEIGHT, f"{hour_of(_BLOCK_TIME)} AS hour")]
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = {
-            self.logs: batch.where("hour IS NULL").drop("hour"),
+            self.logs: batch.where("hour IS NULL").drop("hour").distinct(),
             self.blocks: batch.where("hour IS NOT NULL").select("block_hash", "block_number", "hour"),
         }
         concurrently(self.spark, lambda table: table.current().change(add=arrivals[table]), arrivals)
@@ -115,12 +114,12 @@ class TokenBalances(StreamJob):
     def feed(self, live: LiveLake) -> DataFrame:
         transfer = record(**{name: TRANSFER_FIELDS[name] for name in ("token", "sender", "receiver", "amount_digits")})
         rows = event_rows(live.table("raw_logs"), self.lake.fragments("event"), **TRANSFER_SHAPE)
-        return rows.selectExpr(*_LOG, _HEIGHT, "removed", f"IF(removed, NULL, {transfer}) AS transfer")
+        return rows.selectExpr(*_LOG, HEIGHT, "removed", f"IF(removed, NULL, {transfer}) AS transfer")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         seen, stored, account = self.seen.current(), self.balances.current(), ["token", "holder"]
         if seen.batch_id < batch_id:
-            seen.change(add=batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id=batch_id)
+            seen.change(add=batch.distinct().selectExpr("*", f"{batch_id}L AS batch_id"), batch_id=batch_id)
         if stored.batch_id >= batch_id:
             return
         changes = postings(self._movements(batch_id)).groupBy(*account).agg(*named(net=wide.total("change")))

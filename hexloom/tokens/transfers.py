@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hexloom import known
 from hexloom.functions import payloads, wide
 from hexloom.functions.payloads import SELECTOR_LENGTH, WORD
-from hexloom.functions.sql import named, record
+from hexloom.functions.sql import literal, named, record
 from hexloom.operators.events import standing_events, topic_address
 from hexloom.operators.joins import lookup
 from hexloom.operators.versions import block_times, latest_versions
@@ -52,7 +52,7 @@ def transfer_call_event_mismatch(
     """Per token, how many successful transfer calls emit the amount they name, another amount, or nothing."""
     lake, length = Lake(spark, data_dir), SELECTOR_LENGTH + 2 * WORD
     is_call = f"""status = '0x1' AND to_address IS NOT NULL
-                  AND startswith(input, '{transfer_selector}') AND octet_length(input) >= {length}"""
+                  AND startswith(input, {literal(transfer_selector)}) AND octet_length(input) >= {length}"""
     arguments = record(
         token="to_address",
         sender="from_address",

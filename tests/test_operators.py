@@ -92,6 +92,12 @@ def test_paths_are_folded_across_any_chunks_and_loops_are_marked(spark, chunk):
     ]
 
 
+def test_a_crowded_chunk_is_split_without_changing_the_paths(spark):
+    heap = spark.range(1, 40_000).selectExpr("id", "id div 2 AS parent", "1 AS value", "0 AS chunk", "0 AS place")
+    folded = forests.fold_paths(heap.union(heap), "{} + {}".format, chunk=["chunk"], order="place")
+    assert sorted((row.id, row.value) for row in folded.collect()) == [(n, n.bit_length()) for n in range(1, 40_000)]
+
+
 def test_longest_descents_cross_chunks(spark):
     parents = _forest(200)
     nodes = spark.createDataFrame(

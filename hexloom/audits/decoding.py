@@ -5,7 +5,7 @@ These reports work from the few raw columns that they need, so they do not depen
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hexloom.functions import abi_types, abi_values, payloads
+from hexloom.functions import abi_decoder, abi_types, payloads
 from hexloom.functions.sql import named, unless_null
 from hexloom.operators import decoding
 from hexloom.operators.decoding import CATALOGUES
@@ -49,7 +49,7 @@ def decode_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
             f"""CASE WHEN fragment_id IS NULL THEN 'no_fragment'
                      WHEN NOT has_abi THEN 'null_abi'
                      WHEN NOT is_readable THEN 'bad_abi'
-                     WHEN {abi_values.decodes("layout", catalogue.row_payloads)} THEN 'decoded'
+                     WHEN {abi_decoder.decodes("layout", catalogue.row_payloads)} THEN 'decoded'
                      ELSE 'bad_parameter' END AS outcome""",
             "block_number",
         )
@@ -72,7 +72,7 @@ def decode_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
             f"'{entity.name}' AS model",
             "block_hash",
             "layouts IS NOT NULL AS has_abi",
-            f"exists(layouts, layout -> {abi_values.decodes('layout', catalogue.row_payloads)}) AS is_decoded",
+            f"exists(layouts, layout -> {abi_decoder.decodes('layout', catalogue.row_payloads)}) AS is_decoded",
         )
 
     counts = named(items="count(*)", with_abi="count_if(has_abi)", decoded="count_if(is_decoded)")

@@ -1,45 +1,24 @@
-"""Reading parameter values out of payloads with Spark's array functions.
+"""Reading single values out of a payload, by the compatible rules.
 
-A *slot* is a place to read: an ABI ``type``, the ``source`` payload that holds it, the digit where
-its ``head`` lies and the ``origin`` that its offsets count from (both from 1). A fragment's layout
-lists one slot per parameter. Slots of tuples and arrays are replaced by the slots of their parts,
-level by level, until only words and texts remain; a flat signature needs no such step. Layouts are
-data that is joined to the rows, so one expression serves any number of signatures.
-
-Payloads are hex digits held as binary. They may be cut anywhere: a cut word is the number that its
-remaining digits spell, and what a wholly absent word means depends on the type.
+A payload is hex digits held as binary, and positions in it count from 1. It may be cut anywhere: a
+cut word is the number that its remaining digits spell, and what a wholly absent word means depends
+on the type.
 """
 
 from collections.abc import Callable
 from typing import NamedTuple
 
 from hexloom.functions import abi_types
-from hexloom.functions.payloads import (
-    WORD,
-    all_zeros,
-    call_digits,
-    cut,
-    data_digits,
-    signed_double,
-    topic,
-    topic_count,
-    unsigned_double,
-)
-from hexloom.functions.sql import let, record
+from hexloom.functions.payloads import WORD, all_zeros, cut, signed_double, unsigned_double
+from hexloom.functions.sql import json_string, let, record
 
 # An array that claims more elements than this is taken for a damaged payload and fails.
 MAX_ARRAY_LENGTH = 10_000
 
-# How the parameters of an event can be spread over its log.
-PLACEMENTS = ("topics", "data", "flagged")
-
-# The type of the single slot that stands for an array without elements. A failed one has a null type.
-_EMPTY = "'[empty]'"
 _PAST_ANY_END = "2000000000L"
-_PAYLOAD = "get(payloads, slot.source)"
 
 
-def _position(start: str) -> str:
+def position(start: str) -> str:
     """Any position, however wild, as an int; null lies past the end too."""
     return f"int(least({start}, {_PAST_ANY_END}))"
 
@@ -49,6 +28,11 @@ def digits_at(payload: str, start: str, length: str = str(WORD)) -> str:
     return f"string(substr({payload}, {start}, {length}))"
 
 
+def head_word(payloads: str, slot: str) -> str:
+    """The digits of a slot's head."""
+    return digits_at(f"get({payloads}, {slot}.source)", f"{slot}.head")
+
+
 def size_at(payload: str, start: str) -> str:
     """The offset, length or count word at ``start``; null if it is absent. Huge values saturate."""
     is_small = f"lpad(size_word, {WORD}, binary('0')) < binary(concat(repeat('0', {WORD - 9}), '1'))"
@@ -58,12 +42,12 @@ def size_at(payload: str, start: str) -> str:
 
 def offset_target(payload: str, head: str, origin: str) -> str:
     """The position that the offset at ``head`` points at; past the end if the offset is absent."""
-    return _position(f"bigint({origin}) + 2L * {size_at(payload, head)}")
+    return position(f"bigint({origin}) + 2L * {size_at(payload, head)}")
 
 
 def content(payload: str, head: str, origin: str) -> str:
     """The digits of the ``string`` or ``bytes`` at ``head``, shortened at the payload's end; null if it fails."""
-    digits = digits_at(payload, f"length_at + {WORD}", _position(f"2L * {size_at(payload, 'length_at')}"))
+    digits = digits_at(payload, f"length_at + {WORD}", position(f"2L * {size_at(payload, 'length_at')}"))
     present = f"CASE WHEN length_at <= length({payload}) THEN {digits} END"
     return let("length_at", offset_target(payload, head, origin), present)
 
@@ -95,17 +79,13 @@ class Form(NamedTuple):
     free_text: Callable[[str], str]
 
 
-def _json_string(text: str) -> str:
-    return let("text", text, "CASE WHEN text IS NOT NULL THEN trim(BOTH '[]' FROM to_json(array(text))) END")
-
-
 def _text_column(text: str) -> str:
     return record(text_value=text, number_value="double(NULL)")
 
 
-AS_JSON = Form("string({})".format, """concat('"', {}, '"')""".format, _json_string)
+AS_JSON = Form("string({})".format, """concat('"', {}, '"')""".format, json_string)
 AS_COLUMNS = Form(record(text_value="string(NULL)", number_value="{}").format, _text_column, _text_column)
-_AS_SUCCESS = Form(lambda number: "true", "{} IS NOT NULL".format, "{} IS NOT NULL".format)
+AS_SUCCESS = Form(lambda number: "true", "{} IS NOT NULL".format, "{} IS NOT NULL".format)
 
 
 def word_value(abi_type: str, word: str, form: Form) -> str:
@@ -144,134 +124,3 @@ def was_read(value: str) -> str:
 def typed_value(payload: str, slot: str) -> str:
     """A word or text slot as a struct with one of ``text_value`` and ``number_value``; null if it fails."""
     return let("typed", slot_value(payload, slot, AS_COLUMNS), f"CASE WHEN {was_read('typed')} THEN typed END")
-
-
-def _leaf_slots(layout: str, **labels: str) -> str:
-    """The word and text slots under a layout, in order. The array ``payloads`` must be in scope.
-
-    ``labels`` derive the further fields of the part numbered ``i`` from those of its ``slot``.
-    """
-    content_at = f"IF(shape.indirect, {offset_target(_PAYLOAD, 'slot.head', 'slot.origin')}, slot.head)"
-    extent = record(
-        start=f"bigint(content_at) + IF(shape.count IS NULL, {WORD}L, 0L)",
-        count=f"CASE WHEN {_PAYLOAD} IS NOT NULL THEN coalesce(shape.count, {size_at(_PAYLOAD, 'content_at')}) END",
-    )
-    has_parts = f"extent.count >= 1L AND extent.count <= {MAX_ARRAY_LENGTH}L"
-    member = "(i - 1) % size(shape.parts)"
-    part = record(
-        type=f"CASE WHEN {has_parts} THEN shape.parts[{member}] WHEN extent.count = 0L THEN {_EMPTY} END",
-        source="slot.source",
-        origin="IF(shape.rebases, int(extent.start), slot.origin)",
-        head=_position(f"extent.start + {WORD}L * (shape.starts[{member}] + bigint(i - 1) * shape.stride)"),
-        **labels,
-    )
-    parts = f"transform(sequence(1, IF({has_parts}, int(extent.count), 1)), i -> {part})"
-    opened = f"IF(shape IS NULL, array(slot), {let('extent', let('content_at', content_at, extent), parts)})"
-    return f"""aggregate(array_repeat(0, {layout}.depth), {layout}.slots, (slots, level) ->
-                   flatten(transform(slots, slot -> {let("shape", f"{layout}.shapes[slot.type]", opened)})))"""
-
-
-def placement(data: str = "data", topics: str = "topics") -> str:
-    """Where a log's parameters lie: all in topics, all in data, or as their ``indexed`` flags say."""
-    return f"CASE WHEN {data} IN ('', '0x') THEN 'topics' WHEN contains({topics}, ',') THEN 'flagged' ELSE 'data' END"
-
-
-def call_payloads(call_input: str = "input") -> str:
-    """A call's payloads: just the one after its selector."""
-    return f"array({call_digits(call_input)})"
-
-
-def log_payloads(data: str = "data", topics: str = "topics") -> str:
-    """A log's payloads: its data, then the three topics that may follow the event id; null where absent."""
-    indexed = (f"IF({topic_count(topics)} > {n}, {data_digits(topic(n, topics))}, NULL)" for n in (1, 2, 3))
-    return f"array({data_digits(data)}, {', '.join(indexed)})"
-
-
-def head_word(payloads: str, slot: str) -> str:
-    """The digits of a slot's head."""
-    return digits_at(f"get({payloads}, {slot}.source)", f"{slot}.head")
-
-
-def placed(entries: str, shapes: str = "shapes", where: str = "'data'") -> str:
-    """An ABI's entries as slots under a placement, with their ``position``, ``name`` and ``indexed``.
-
-    Source 0 is the data and source n the nth indexed topic. It is null if the placement needs an
-    ``indexed`` flag that the entry lacks.
-    """
-
-    def in_topic(entry: str) -> str:
-        return f"CASE {where} WHEN 'data' THEN false WHEN 'topics' THEN true ELSE {entry}.indexed END"
-
-    earlier = f"slice({entries}, 1, place)"
-    topic = f"1 + size(filter({earlier}, other -> {in_topic('other')}))"
-    data_words = abi_types.total_words(f"filter({earlier}, other -> NOT {in_topic('other')}).type", shapes)
-    located = record(
-        position="place + 1",
-        name="entry.name",
-        type="entry.type",
-        indexed="entry.indexed",
-        source=f"CASE {in_topic('entry')} WHEN true THEN {topic} WHEN false THEN 0 END",
-        origin="1",
-        head=f"IF({in_topic('entry')}, 1, {_position(f'1L + {WORD}L * {data_words}')})",
-    )
-    return f"transform({entries}, (entry, place) -> {located})"
-
-
-def _slot(parameter: str, **labels: str) -> str:
-    return record(**{field: f"{parameter}.{field}" for field in ("type", "source", "origin", "head")}, **labels)
-
-
-def object_layout(parameters: str, shapes: str = "shapes") -> str:
-    """The layout for :func:`json_object` of placed parameters. Of equal names, the last is shown."""
-
-    def is_shown(entry: str) -> str:
-        return f"NOT array_contains(slice({parameters}.name, {entry}.position + 1, size({parameters})), {entry}.name)"
-
-    follows_another = f"exists({parameters}, other -> other.position < entry.position AND {is_shown('other')})"
-    key = f"concat(IF({follows_another}, ',', ''), {_json_string('entry.name')}, ':')"
-    slot = _slot("entry", shown=is_shown("entry"), before=key, after="''")
-    return record(
-        slots=f"transform({parameters}, entry -> {slot})",
-        shapes=shapes,
-        depth=abi_types.depth(f"{parameters}.type", shapes),
-    )
-
-
-def json_object(layout: str, payloads: str) -> str:
-    """A JSON object from parameter names to values; null without a layout or if any parameter fails."""
-    slots = _leaf_slots(
-        layout,
-        shown="slot.shown",
-        before="IF(i = 1, concat(slot.before, '['), ',')",
-        after="IF(bigint(i) >= extent.count, concat(']', slot.after), '')",
-    )
-    value = f"coalesce({slot_value(_PAYLOAD, 'slot', AS_JSON)}, CASE slot.type WHEN {_EMPTY} THEN '' END)"
-    # A hidden parameter is repeated zero times: it adds no text, but its failure still gives null.
-    piece = f"repeat(concat(slot.before, {value}, slot.after), int(slot.shown))"
-    pieces = let("payloads", payloads, f"transform({slots}, slot -> {piece})")
-    whole = "CASE WHEN NOT exists(pieces, piece -> piece IS NULL) THEN concat('{', concat_ws('', pieces), '}') END"
-    return f"CASE WHEN {layout}.slots IS NOT NULL THEN {let('pieces', pieces, whole)} END"
-
-
-def decodes(layout: str, payloads: str) -> str:
-    """Whether :func:`json_object` is not null, without the cost of spelling it."""
-    slots = _leaf_slots(layout, shown="true", before="string(NULL)", after="string(NULL)")
-    succeeds = f"{_PAYLOAD} IS NOT NULL AND ({slot_value(_PAYLOAD, 'slot', _AS_SUCCESS)} OR slot.type = {_EMPTY})"
-    return f"coalesce({let('payloads', payloads, f'forall({slots}, slot -> {succeeds})')}, false)"
-
-
-def parameter_layout(parameter: str, shapes: str = "shapes") -> str:
-    """The layout for :func:`leaves` of one placed parameter."""
-    return record(
-        slots=f"array({_slot(parameter, path='string(NULL)')})",
-        shapes=shapes,
-        depth=f"coalesce({shapes}[{parameter}.type].depth, 0)",
-    )
-
-
-def leaves(layout: str, payloads: str, read: Callable[[str, str], str] = typed_value) -> str:
-    """The word and text leaves of one parameter as structs of dotted ``path`` and ``value``; null if any fails."""
-    slots = _leaf_slots(layout, path="concat_ws('.', slot.path, string(i))")
-    leaf = record(path="coalesce(slot.path, '')", value=read(_PAYLOAD, "slot"))
-    found = let("payloads", payloads, f"transform(filter({slots}, slot -> NOT slot.type <=> {_EMPTY}), slot -> {leaf})")
-    return let("found", found, "CASE WHEN NOT exists(found, leaf -> leaf.value IS NULL) THEN found END")

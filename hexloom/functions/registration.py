@@ -4,24 +4,24 @@ from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
-from hexloom.functions import abi_types, abi_values, payloads, quantities
+from hexloom.functions import abi_decoder, abi_layouts, abi_types, payloads, quantities
 from hexloom.functions.sql import let
 
 
 def _decode(abi: str, where: str, sources: str) -> str:
-    layout = let("parameters", abi_values.placed("inputs", where=where), abi_values.object_layout("parameters"))
+    layout = let("parameters", abi_layouts.placed("inputs", where=where), abi_layouts.object_layout("parameters"))
     layout = let("inputs", abi_types.inputs(abi), let("shapes", abi_types.shapes_of("inputs.type"), layout))
-    return let("layout", layout, abi_values.json_object("layout", sources))
+    return let("layout", layout, abi_decoder.json_object("layout", sources))
 
 
 def decode_call(abi: str, call_input: str) -> str:
     """The JSON object of a call's input under an ABI given per row; null if it does not decode."""
-    return _decode(abi, "'data'", abi_values.call_payloads(call_input))
+    return _decode(abi, "'data'", abi_layouts.call_payloads(call_input))
 
 
 def decode_event(abi: str, data: str, topics: str) -> str:
     """The JSON object of a log under an ABI given per row; null if it does not decode."""
-    return _decode(abi, abi_values.placement(data, topics), abi_values.log_payloads(data, topics))
+    return _decode(abi, abi_layouts.placement(data, topics), abi_layouts.log_payloads(data, topics))
 
 
 # Name, builder, string parameters and result type of each SQL function.

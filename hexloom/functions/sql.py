@@ -27,6 +27,11 @@ def unless_null(value: str) -> str:
     return f"explode(filter(array({value}), kept -> kept IS NOT NULL))"
 
 
+def json_string(text: str) -> str:
+    """Text as a quoted and escaped JSON string; null stays null."""
+    return let("text", text, "CASE WHEN text IS NOT NULL THEN trim(BOTH '[]' FROM to_json(array(text))) END")
+
+
 def record(**fields: str) -> str:
     """A struct with the given field names and expressions, in order."""
     return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"

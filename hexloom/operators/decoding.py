@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexloom.functions import abi_types, abi_values, payloads
+from hexloom.functions import abi_decoder, abi_layouts, abi_types, payloads
 from hexloom.functions.sql import named, unless_null
 from hexloom.operators.joins import broadcast_if_small
 
@@ -21,9 +21,9 @@ class Catalogue:
     placements: tuple[str, ...]
 
 
-METHODS = Catalogue("method", payloads.selector(), "'data'", abi_values.call_payloads(), ("data",))
+METHODS = Catalogue("method", payloads.selector(), "'data'", abi_layouts.call_payloads(), ("data",))
 EVENTS = Catalogue(
-    "event", payloads.first_topic(), abi_values.placement(), abi_values.log_payloads(), abi_values.PLACEMENTS
+    "event", payloads.first_topic(), abi_layouts.placement(), abi_layouts.log_payloads(), abi_layouts.PLACEMENTS
 )
 CATALOGUES = {catalogue.name: catalogue for catalogue in (METHODS, EVENTS)}
 
@@ -42,7 +42,7 @@ def place_parameters(
     return (
         abis.selectExpr("*", f"{abi_types.shapes_of(f'{entries}.type', standard)} AS shapes")
         .selectExpr("*", f"explode(array({placements})) AS placement")
-        .selectExpr("*", f"{abi_values.placed(entries, where='placement')} AS parameters")
+        .selectExpr("*", f"{abi_layouts.placed(entries, where='placement')} AS parameters")
     )
 
 
@@ -64,7 +64,7 @@ def layouts(fragments: DataFrame, catalogue: Catalogue) -> DataFrame:
         "abi IS NOT NULL AS has_abi",
         "inputs IS NOT NULL AS is_readable",
         "array_size(filter(inputs, entry -> entry.indexed)) AS indexed_inputs",
-        f"{abi_values.object_layout('parameters')} AS layout",
+        f"{abi_layouts.object_layout('parameters')} AS layout",
     )
 
 
@@ -74,13 +74,13 @@ def decode(rows: DataFrame, fragment_layouts: DataFrame, catalogue: Catalogue, i
     The object is null unless every parameter decodes, and a row without a fragment stays once. Rows
     keep their partitioning as long as the fragments are small enough to broadcast.
     """
-    decoded = abi_values.json_object("layout", catalogue.row_payloads)
+    decoded = abi_decoder.json_object("layout", catalogue.row_payloads)
     attached = attach(rows, fragment_layouts, catalogue, "left")
     return attached.selectExpr("* EXCEPT (layout, placement)", f"{decoded} AS {into}")
 
 
 def decode_successes(rows: DataFrame, fragment_layouts: DataFrame, catalogue: Catalogue, into: str) -> DataFrame:
     """The rows of :func:`decode` whose object is not null."""
-    decoded = abi_values.json_object("layout", catalogue.row_payloads)
+    decoded = abi_decoder.json_object("layout", catalogue.row_payloads)
     attached = attach(rows, fragment_layouts, catalogue)
     return attached.selectExpr("* EXCEPT (layout, placement)", f"{unless_null(decoded)} AS {into}")

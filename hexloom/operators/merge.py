@@ -16,11 +16,17 @@ from hexloom.sources.tables import Version
 SMALL_FILE_BYTES = 32 * 1024 * 1024
 
 
-def _locate(stored: Version, source: DataFrame, keys: Sequence[str], within: str = "true") -> DataFrame:
-    """The stored keys that occur in the source, with the name of the ``file`` that holds them."""
-    file_name = "_metadata.file_name" if stored.files else "string(NULL)"
-    candidates = stored.read().where(within).selectExpr(*keys, f"{file_name} AS file")
-    return lookup(candidates, broadcast_if_small(source.select(*keys).distinct()), keys, "left_semi")
+def _located(stored: Version, columns: Sequence[str], within: str = "true") -> DataFrame:
+    """Some expressions over the stored rows, with the name of the ``file`` that holds each row."""
+    return stored.read().where(within).selectExpr(*columns, "_metadata.file_name AS file")
+
+
+def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return lookup(rows, broadcast_if_small(wanted.distinct()), wanted.columns, "left_semi")
+
+
+def _file_names(located: DataFrame) -> list[str]:
+    return [row.file for row in located.select("file").distinct().collect()]
 
 
 def files_holding(stored: Version, wanted: DataFrame, within: str = "true") -> list[str]:
@@ -28,9 +34,20 @@ def files_holding(stored: Version, wanted: DataFrame, within: str = "true") -> l
 
     ``within`` is a condition that all matching rows are known to meet; it lets the search skip files.
     """
-    if not stored.files:
-        return []
-    return [row.file for row in _locate(stored, wanted, wanted.columns, within).select("file").distinct().collect()]
+    return _file_names(_matching(_located(stored, wanted.columns, within), wanted)) if stored.files else []
+
+
+def _narrowed(stored: Version, source: DataFrame, column: str) -> Version:
+    """A part of a table that holds every row with a value of ``column`` that the source has.
+
+    Of a large table, only that column is read and only its hashes are compared. Those of the source
+    are usually few enough to broadcast, so that nothing of the table is shuffled.
+    """
+    if not stored.files or is_small(stored.read()):
+        return stored
+    probe = f"xxhash64({column}) AS probe"
+    with Staged(source.selectExpr(probe).distinct()) as probes:
+        return stored.only(_file_names(_matching(_located(stored, [probe]), probes.rows)))
 
 
 def best_per_key(
@@ -92,8 +109,12 @@ def merge_columns(
     With ``null_safe=False`` a key with a null part is always new, as in a SQL ``MERGE``.
     """
     as_inserts = as_inserts or stored.table.spread
-    comparable = source if null_safe else source.dropna(subset=list(keys))
-    with Staged(_locate(stored, comparable, keys).distinct(), files="collect_set(file)") as matches:
+    source_keys = source.select(*keys) if null_safe else source.select(*keys).dropna()
+    near = _narrowed(stored, source_keys, keys[0])
+    if not near.files:
+        stored.change(add=as_inserts(source))
+        return
+    with Staged(_matching(_located(near, keys), source_keys).distinct(), files="collect_set(file)") as matches:
         file_names = list(matches.metrics["files"])
         if not file_names:
             stored.change(add=as_inserts(source))
@@ -118,9 +139,9 @@ def replace_rows(
         stored.change(add=rows, drop=file_names, batch_id=batch_id)
 
 
-def upsert(stored: Version, rows: DataFrame, keys: Sequence[str], within: str = "true") -> None:
+def upsert(stored: Version, rows: DataFrame, keys: Sequence[str]) -> None:
     """Replace the stored rows of each source key in all columns, and insert the rest."""
-    replace_rows(stored, rows.select(*keys), stored.table.spread(rows), within)
+    replace_rows(stored, rows.select(*keys), stored.table.spread(rows))
 
 
 def not_stored(stored: Version, rows: DataFrame, keys: Sequence[str], within: str = "true") -> DataFrame:
@@ -134,7 +155,5 @@ def compact(stored: Version, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
     """Rewrite the small files that frequent runs leave as few clustered ones. No row changes."""
     file_names = [name for name, size in stored.file_sizes().items() if size < small_file_bytes]
     if len(file_names) > 1:
-        rows = stored.only(file_names).read()
-        stored.change(
-            add=stored.table.spread(rows) if stored.table.cluster_by else rows.hint("rebalance"), drop=file_names
-        )
+        rows, table = stored.only(file_names).read(), stored.table
+        stored.change(add=table.spread(rows) if table.cluster_by else rows.hint("rebalance"), drop=file_names)

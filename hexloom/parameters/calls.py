@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexloom import known
-from hexloom.functions import abi_values, payloads
+from hexloom.functions import abi_decoder, abi_values, payloads
 from hexloom.functions.abi_values import AS_COLUMNS
 from hexloom.functions.sql import let, literal, named, record
 from hexloom.operators.decoding import METHODS
@@ -60,7 +60,7 @@ def single_parameters(lake: Lake, kind: str) -> DataFrame:
 def one_row_per_leaf(pairs: DataFrame, read: Callable[[str, str], str] = abi_values.typed_value) -> DataFrame:
     """Each ``leaf`` of each paired parameter; one that fails (not ``ok``) or has no leaves gives a null leaf."""
     return (
-        pairs.selectExpr(*PARAMETER_COLUMNS, f"{abi_values.leaves('layout', METHODS.row_payloads, read)} AS leaves")
+        pairs.selectExpr(*PARAMETER_COLUMNS, f"{abi_decoder.leaves('layout', METHODS.row_payloads, read)} AS leaves")
         .selectExpr("*", "leaves IS NOT NULL AS ok")
         .selectExpr(*PARAMETER_COLUMNS, "ok", "explode_outer(leaves) AS leaf")
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hexloom.functions import abi_types, abi_values
+from hexloom.functions import abi_layouts, abi_types
 from hexloom.operators.decoding import CATALOGUES, Catalogue, place_parameters, readable_abis
 from hexloom.operators.joins import union_all
 from hexloom.sources.lake import Lake
@@ -22,7 +22,7 @@ def placed_parameters(
             "slot.name",
             "slot.type",
             f"{abi_types.kind('slot.type')} AS kind",
-            f"{abi_values.parameter_layout('slot')} AS layout",
+            f"{abi_layouts.parameter_layout('slot')} AS layout",
         )
     )
 

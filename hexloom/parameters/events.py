@@ -1,19 +1,14 @@
-"""Event parameters as rows, one decoding per log, and typed tables for the busiest events."""
+"""Event parameters as rows, one decoding per log, and the addresses that topics mention."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from hexloom.functions import abi_types, abi_values, payloads, quantities
-from hexloom.functions.sql import named, nulls_last, record
+from hexloom.functions import abi_decoder, abi_values, payloads, quantities
+from hexloom.functions.sql import named, nulls_last
 from hexloom.operators import decoding
 from hexloom.operators.decoding import EVENTS
-from hexloom.operators.joins import union_all
 from hexloom.operators.versions import HEIGHT, standing_logs
 from hexloom.parameters.catalogue import placed_parameters
-from hexloom.session import concurrently
 from hexloom.sources.lake import Lake
-from hexloom.sources.scratch import Staged, output_folder
-from hexloom.sources.tables import Table
 
 
 def abi_event_params(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +25,7 @@ def abi_event_params(spark: SparkSession, data_dir: str) -> DataFrame:
         "kind",
         "slot.source",
         f"{abi_values.word_value('type', 'word', abi_values.AS_COLUMNS)} AS word_value",
-        f"IF(kind = 'word', NULL, {abi_values.leaves('layout', EVENTS.row_payloads)}) AS leaves",
+        f"IF(kind = 'word', NULL, {abi_decoder.leaves('layout', EVENTS.row_payloads)}) AS leaves",
     ).selectExpr(
         *parameter,
         "CASE WHEN source = 0 THEN 'data' WHEN source > 0 THEN 'topic' END AS source",
@@ -71,9 +66,8 @@ def topic_address_index(spark: SparkSession, data_dir: str) -> DataFrame:
     A topic counts as an address if it is padded like one and is too large to be a small number.
     """
     logs = standing_logs(Lake(spark, data_dir).table("raw_logs"), "address", HEIGHT, "topics")
-    mentions = logs.selectExpr(
-        "address", "block_number", f"{payloads.first_topic()} AS event_id", "topics"
-    ).selectExpr("* EXCEPT (topics)", f"posexplode({payloads.topic_list()}) AS (topic_position, topic)")
+    with_ids = logs.selectExpr("*", f"{payloads.first_topic()} AS event_id")
+    mentions = with_ids.selectExpr("*", f"posexplode({payloads.topic_list()}) AS (topic_position, topic)")
     is_address = f"startswith(topic, '0x{'0' * 24}') AND NOT startswith(topic, '0x{'0' * 32}')"
     return (
         mentions.where(f"topic_position > 0 AND {is_address}")
@@ -87,67 +81,3 @@ def topic_address_index(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-
-
-def _column_layouts(fragments: DataFrame) -> DataFrame:
-    """Layouts whose objects are keyed by column name, so that no parameter hides another of its name."""
-    letters = "regexp_replace(entry.name, '[^A-Za-z0-9]', '')"
-    lowered = f"translate({letters}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-    renamed = record(name=f"concat('p', place + 1, '_', {lowered})", type="entry.type", indexed="entry.indexed")
-    abis = decoding.readable_abis(fragments).withColumn(
-        "inputs", F.expr(f"transform(inputs, (entry, place) -> {renamed})")
-    )
-    column_type = f"""CASE WHEN {abi_types.kind("entry.type")} != 'word' THEN 'STRING'
-                           WHEN entry.type = 'bool' THEN 'BOOLEAN'
-                           WHEN entry.type RLIKE '^u?int' THEN 'DOUBLE' ELSE 'STRING' END"""
-    return decoding.place_parameters(abis, EVENTS).selectExpr(
-        "fragment_id",
-        "placement",
-        "abi_hash",
-        f"transform(inputs, entry -> {record(name='entry.name', type=column_type)}) AS columns",
-        f"{abi_values.object_layout('parameters')} AS layout",
-    )
-
-
-def typed_event_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: int = 10) -> DataFrame:
-    """Store a table with one typed column per parameter for each of the busiest event descriptions.
-
-    Returns one row per table, counted from what was stored.
-    """
-    lake, root = Lake(spark, data_dir), output_folder(spark, out_dir)
-    logs = standing_logs(lake.table("raw_logs"), "address", "topics", "data")
-    description = ["fragment_id", "abi_hash", "columns"]
-    decoded = decoding.decode_successes(logs, _column_layouts(lake.fragments("event")), EVENTS, "decoded")
-    decoded = decoded.select(*description, "block_hash", "log_index", "address", "decoded")
-
-    with Staged(decoded.sortWithinPartitions("abi_hash")) as staged:
-
-        def store(event: Row) -> DataFrame:
-            rows = staged.rows.where(
-                (F.col("abi_hash") == event.abi_hash) & (F.col("fragment_id") == event.fragment_id)
-            )
-            typed = rows.selectExpr("*", "from_json(decoded, 'MAP<STRING, STRING>') AS by_name").selectExpr(
-                "block_hash",
-                "log_index",
-                "address",
-                *(f"CAST(by_name['{column.name}'] AS {column.type}) AS {column.name}" for column in event.columns),
-            )
-            stored = Table(spark, f"{root}/events/{event.fragment_id}_{event.abi_hash}").replace(typed).read()
-            names = F.lit([column.name for column in event.columns]).cast("array<string>")
-            return (
-                stored.select(F.lit(event.fragment_id), F.lit(event.abi_hash), names, "address").toDF(*summary_columns)
-            )
-
-        summary_columns = ["event_id", "abi_hash", "parameter_columns", "address"]
-        busiest = (
-            staged.rows.groupBy(*description).count().orderBy(F.desc("count"), "fragment_id", "abi_hash").take(tables)
-        )
-        stored_tables = concurrently(spark, store, busiest)
-
-    nothing = spark.range(0).selectExpr("''", "''", "CAST(array() AS ARRAY<STRING>)", "''").toDF(*summary_columns)
-    return (
-        union_all([nothing, *stored_tables])
-        .groupBy("event_id", "abi_hash", "parameter_columns")
-        .agg(*named(row_count="count(*)", contracts="count(DISTINCT address)"))
-        .select("event_id", "abi_hash", "row_count", "contracts", "parameter_columns")
-    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hexloom.functions import abi_standard, abi_values, payloads, quantities
+from hexloom.functions import abi_decoder, abi_standard, abi_values, payloads, quantities
 from hexloom.functions.sql import let, record
 from hexloom.operators.decoding import METHODS
 from hexloom.parameters.calls import PARAMETER_COLUMNS, one_row_per_leaf, paired_calls
@@ -63,11 +63,11 @@ def standard_decode_differences(spark: SparkSession, data_dir: str) -> DataFrame
 
     pairs = paired_calls(lake.table("raw_traces"), both)
     settled = _plainly_agrees("type", abi_values.head_word(METHODS.row_payloads, "slot"))
-    standard_leaves = abi_values.leaves("standard_layout", METHODS.row_payloads, _standard_leaf)
+    standard_leaves = abi_decoder.leaves("standard_layout", METHODS.row_payloads, _standard_leaf)
     decoded = pairs.where(f"NOT {settled}").selectExpr(
         *PARAMETER_COLUMNS,
         f"map_from_entries({standard_leaves}) AS by_standard",
-        f"map_from_entries({abi_values.leaves('layout', METHODS.row_payloads)}) AS by_tables",
+        f"map_from_entries({abi_decoder.leaves('layout', METHODS.row_payloads)}) AS by_tables",
     )
     difference = """CASE
         WHEN by_tables IS NULL THEN 'compatible_fails'

@@ -17,7 +17,7 @@ from hexloom.plans.runner import raise_failures, run_models
 from hexloom.plans.user_models import CONTRACT_CALLS, DAILY_METHOD_USAGE, UserModel, contract_calls
 from hexloom.session import concurrently
 from hexloom.sources.lake import Lake
-from hexloom.sources.registry import CHAINS, FURTHER_CHAINS, TRANSACTIONS, find_model
+from hexloom.sources.registry import CHAINS, FURTHER_CHAINS, TRANSACTIONS, Model, find_model
 from hexloom.sources.scratch import output_folder
 from hexloom.sources.tables import Table
 
@@ -99,9 +99,8 @@ def contract_calls_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
     ``selection`` takes the ``contract``, ``signature``, ``above_block`` and ``limit`` of :func:`contract_calls`.
     """
-    return build_user_model(
-        Lake(spark, data_dir), replace(CONTRACT_CALLS, transform=partial(contract_calls, **selection)), out_dir
-    )
+    model = replace(CONTRACT_CALLS, transform=partial(contract_calls, **selection))
+    return build_user_model(Lake(spark, data_dir), model, out_dir)
 
 
 def daily_method_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -125,19 +124,19 @@ def run_all_models(
     return table_figures(warehouse, [(outcome.chain, outcome.model) for outcome in outcomes])
 
 
+def _aligned_transactions(model: Model, lake: Lake) -> DataFrame:
+    """A chain's typed transactions, with the names and types in which the layouts differ evened out."""
+    numbered = replace(model, layout={**model.layout, "transaction_index": quantities.to_decimal})
+    typed = typed_rows(numbered, lake.source(model)).withColumnRenamed("max_priority_fee", "max_priority_fee_per_gas")
+    return typed.selectExpr(f"'{model.chain}' AS chain", "*")
+
+
 def all_chain_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The decoded transactions of all chains in one table with a folder per chain, columns aligned by name."""
+    """The decoded transactions of all chains in one table with a folder per chain, in the widest layout."""
     lake = Lake(spark, data_dir)
     models = sorted((find_model(chain, "transactions") for chain in CHAINS), key=lambda model: -len(model.layout))
     concurrently(spark, lake.check, [model.source for model in models])
-    typed = union_all(
-        typed_rows(
-            replace(model, layout={**model.layout, "transaction_index": quantities.to_decimal}), lake.source(model)
-        )
-        .withColumnRenamed("max_priority_fee", "max_priority_fee_per_gas")
-        .selectExpr(f"'{model.chain}' AS chain", "*")
-        for model in models
-    )
+    typed = union_all(_aligned_transactions(model, lake) for model in models)
     table = Table(spark, f"{output_folder(spark, out_dir)}/all_chain_transactions", TRANSACTIONS.cluster_by, ["chain"])
     table.replace(rows_to_store(typed, TRANSACTIONS, fragment_layouts(lake, TRANSACTIONS), table))
     return flag_decoded(table.read(), TRANSACTIONS)

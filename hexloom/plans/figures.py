@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexloom.functions.sql import named
+from hexloom.functions.sql import literal, named
 from hexloom.operators import merge
 from hexloom.operators.joins import union_all
 from hexloom.plans.models import Warehouse, high_water_mark, typed_rows
@@ -14,30 +14,32 @@ from hexloom.sources.lake import Lake
 from hexloom.sources.registry import ENTITIES, find_model
 
 
+def _narrow_view(warehouse: Warehouse, chain: str, name: str) -> DataFrame:
+    table = warehouse.table(find_model(chain, name)) if name in ENTITIES else warehouse.derived_table(chain, name)
+    rows = table.read()
+    wanted = {
+        "block_number": "double(block_number) AS block_number",
+        "hashable_signature": "hashable_signature",
+        "decoded_input": "decoded_input IS NOT NULL AS is_decoded",
+        "decoded_result": "decoded_result IS NOT NULL AS is_decoded",
+    }
+    present = (expression for column, expression in wanted.items() if column in rows.columns)
+    return rows.selectExpr(f"{literal(chain)} AS chain", f"{literal(name)} AS model", "true AS is_row", *present)
+
+
 def stored_rows(warehouse: Warehouse, tables: Sequence[tuple[str, str]]) -> DataFrame:
     """A narrow view of the current rows of several (chain, model) tables, for figures on all at once.
 
     Each table also has one row where ``is_row`` is false, so that an empty one keeps its group.
     ``is_decoded`` is null for a table without a decoded column.
     """
-
-    def view(chain_and_model: tuple[str, str]) -> tuple[DataFrame, str]:
-        chain, name = chain_and_model
-        table = warehouse.table(find_model(chain, name)) if name in ENTITIES else warehouse.derived_table(chain, name)
-        rows = table.read()
-        decoded = [column for column in rows.columns if column.startswith("decoded_")][:1]
-        narrow = rows.selectExpr(
-            f"'{chain}' AS chain",
-            f"'{name}' AS model",
-            "true AS is_row",
-            *(f"{column} IS NOT NULL AS is_decoded" for column in decoded),
-            *(column for column in ("block_number", "hashable_signature") if column in rows.columns),
-        )
-        return narrow, f"('{chain}', '{name}', false, boolean({'false' if decoded else 'NULL'}), double(NULL), '')"
-
-    views, placeholders = zip(*concurrently(warehouse.spark, view, tables), strict=True)
+    views = concurrently(warehouse.spark, lambda table: _narrow_view(warehouse, *table), tables)
+    placeholders = ", ".join(
+        f"({literal(chain)}, {literal(name)}, false, IF({'is_decoded' in view.columns}, false, NULL), double(NULL), '')"
+        for (chain, name), view in zip(tables, views, strict=True)
+    )
     columns = "chain, model, is_row, is_decoded, block_number, hashable_signature"
-    return union_all([warehouse.spark.sql(f"VALUES {', '.join(placeholders)} AS tables({columns})"), *views])
+    return union_all([warehouse.spark.sql(f"VALUES {placeholders} AS tables({columns})"), *views])
 
 
 def table_figures(warehouse: Warehouse, tables: Sequence[tuple[str, str]]) -> DataFrame:

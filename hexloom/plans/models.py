@@ -153,6 +153,7 @@ class DecodedTable:
 
     def _update_rule(self) -> tuple[list[str], list[str]]:
         """The columns that a merge updates, and which of several rows with one key it takes them from."""
-        decoded = self.model.entity.decoded_column
-        prefer = [f"{decoded} IS NULL", *nulls_last("hashable_signature"), *nulls_last("abi"), "block_hash"]
-        return ["hashable_signature", decoded], prefer + ["removed"] * ("removed" in self.model.layout)
+        entity = self.model.entity
+        tie_breakers = [column for column in entity.identity if column not in entity.merge_key]
+        prefer = [f"{entity.decoded_column} IS NULL", *nulls_last("hashable_signature"), *nulls_last("abi")]
+        return ["hashable_signature", entity.decoded_column], prefer + tie_breakers

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 import pytest
 
 from hexloom.audits import decoding
-from hexloom.parameters import calls, catalogue, events
+from hexloom.parameters import calls, catalogue, events, typed_tables
 from hexloom.sources.tables import Table
 from tests.support import plain_abi
 from tests.support.brute_force import distinct, fragment_id, grouped, latest, nulls_last, pick, sha256, standing
@@ -160,7 +160,7 @@ def test_typed_event_tables(spark, data_dir, plain, tmp_path):
     busiest = sorted(
         grouped(logs, "event_id", "abi").items(), key=lambda item: (-len(item[1]), item[0][0], sha256(item[0][1]))
     )[:10]
-    summary, expected = events.typed_event_tables(spark, data_dir, str(tmp_path)), []
+    summary, expected = typed_tables.typed_event_tables(spark, data_dir, str(tmp_path)), []
     for (event_id, abi), rows in busiest:
         entries = plain_abi.inputs_of(abi)
         columns = [

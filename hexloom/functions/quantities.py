@@ -76,7 +76,7 @@ def to_text(quantity: str, strict: bool = True) -> str:
 
 
 def to_index_text(quantity: str, strict: bool = True) -> str:
-    """A counter as decimal text; unlike :func:`to_text` it stays inside whole-stage codegen."""
+    """A counter below 2^63 as decimal text; a far smaller expression than :func:`to_text`."""
     return f"string({to_long(quantity, strict)})"
 
 

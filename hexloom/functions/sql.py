@@ -22,6 +22,15 @@ def let(name: str, value: str, body: str) -> str:
     return f"aggregate(array(), {value}, ({name}, nothing) -> {name}, {name} -> {body})"
 
 
+def outside_whole_stage(value: str) -> str:
+    """The value itself, in a form that keeps its projection out of whole-stage code generation.
+
+    That puts a stage into one Java method, which the JVM only interprets once it passes 8 KB. A
+    projection by itself is split into methods that are compiled.
+    """
+    return let("unchanged", value, "unchanged")
+
+
 def unless_null(value: str) -> str:
     """A generator that drops the row if ``value`` is null. A filter would work the value out twice."""
     return f"explode(filter(array({value}), kept -> kept IS NOT NULL))"

@@ -3,18 +3,23 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_SETTING = "spark.hexloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a frame may take to be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether all files under a frame together are within the broadcast limit. Runs no job."""
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     scans = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size())) <= limit
+    size = sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
+    return size <= broadcast_limit(frame.sparkSession)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

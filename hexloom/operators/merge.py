@@ -7,13 +7,15 @@ files are rewritten, and the whole change becomes visible at once.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hexloom.functions.sql import named
-from hexloom.operators.joins import broadcast_if_small, is_small, lookup
+from hexloom.operators.joins import broadcast_if_small, broadcast_limit, is_small, lookup
 from hexloom.sources.scratch import Staged
 from hexloom.sources.tables import Version
 
 SMALL_FILE_BYTES = 32 * 1024 * 1024
+_HASH_BYTES = 8
 
 
 def _located(stored: Version, columns: Sequence[str], within: str = "true") -> DataFrame:
@@ -65,13 +67,30 @@ def best_per_key(
     return source.groupBy(*keys).agg(*named(changed=changed))
 
 
-def _updated(stored: Version, file_names: list[str], changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of some files with the changes applied, laid out for writing."""
-    updated = changes.schema["changed"].dataType.names
-    rows = lookup(stored.only(file_names).read(), broadcast_if_small(changes), keys, "left").selectExpr(
-        *(f"IF(changed IS NULL, {c}, changed.{c}) AS {c}" if c in updated else f"`{c}`" for c in stored.schema.names)
-    )
-    return rows if is_small(changes) else stored.table.spread(rows)
+def _changes(source: DataFrame, keys: Sequence[str], columns: Sequence[str], prefer: Sequence[str]) -> Staged:
+    return Staged(best_per_key(source, keys, columns, prefer), keys="count(*)")
+
+
+def _updated(part: Version, changes: Staged, keys: Sequence[str]) -> DataFrame:
+    """The rows of a part of a table with the changes applied, laid out for writing.
+
+    As few rows as possible are shuffled: none if the changes can be broadcast, and only those that
+    may change if at least the hashes of the changed keys can be.
+    """
+    rows, updated = part.read(), changes.rows.schema["changed"].dataType.names
+    columns = [f"IF(changed IS NULL, {c}, changed.{c}) AS {c}" if c in updated else f"`{c}`" for c in rows.columns]
+
+    def applied(some_rows: DataFrame) -> DataFrame:
+        return lookup(some_rows, broadcast_if_small(changes.rows), keys, "left").selectExpr(*columns)
+
+    if is_small(changes.rows):
+        return applied(rows)
+    if _HASH_BYTES * changes.metrics["keys"] > broadcast_limit(rows.sparkSession):
+        return part.table.spread(applied(rows))
+    hashes = F.broadcast(changes.rows.select(F.xxhash64(*keys).alias("changed_hash")))
+    may_change = F.xxhash64(*keys) == F.col("changed_hash")
+    affected, unaffected = rows.join(hashes, may_change, "left_semi"), rows.join(hashes, may_change, "left_anti")
+    return unaffected.unionByName(part.table.spread(applied(affected)))
 
 
 def update_columns(
@@ -86,10 +105,10 @@ def update_columns(
 
     ``among`` is a part of the table that is known to hold all matching rows.
     """
-    with Staged(best_per_key(source, keys, columns, prefer), keys="count(*)") as changes:
+    with _changes(source, keys, columns, prefer) as changes:
         file_names = files_holding(among or stored, changes.rows.select(*keys)) if changes.metrics["keys"] else []
         if file_names:
-            stored.change(add=_updated(stored, file_names, changes.rows, keys), drop=file_names)
+            stored.change(add=_updated(stored.only(file_names), changes, keys), drop=file_names)
 
 
 def merge_columns(
@@ -122,8 +141,8 @@ def merge_columns(
         known = broadcast_if_small(matches.rows.select(*keys))
         inserts = as_inserts(lookup(source, known, keys, "left_anti"))
         updates = as_updates(lookup(source, known, keys, "left_semi"))
-        with Staged(best_per_key(updates, keys, columns, prefer)) as changes:
-            stored.change(add=_updated(stored, file_names, changes.rows, keys).unionByName(inserts), drop=file_names)
+        with _changes(updates, keys, columns, prefer) as changes:
+            stored.change(add=_updated(stored.only(file_names), changes, keys).unionByName(inserts), drop=file_names)
 
 
 def replace_rows(

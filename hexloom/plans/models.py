@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexloom.functions import quantities
-from hexloom.functions.sql import nulls_last
+from hexloom.functions.sql import nulls_last, outside_whole_stage
 from hexloom.operators import decoding, merge
 from hexloom.operators.joins import broadcast_if_small, is_small, lookup, union_all
 from hexloom.sources.lake import Lake
@@ -14,6 +14,8 @@ from hexloom.sources.registry import Entity, Model, find_model
 from hexloom.sources.scratch import Staged, output_folder
 from hexloom.sources.tables import Table, Version
 
+_COLUMNS_THAT_FIT_ONE_METHOD = 16
+
 
 class Warehouse:
     """The folder of the stored tables, one per chain and model. By default a new one in the shared folder."""
@@ -44,7 +46,10 @@ def flag_decoded(rows: DataFrame, entity: Entity) -> DataFrame:
 
 def typed_rows(model: Model, raw: DataFrame) -> DataFrame:
     """The raw rows that a model keeps, in its layout. A malformed quantity stops the job."""
-    columns = (f"{convert(f'`{name}`')} AS `{name}`" for name, convert in model.layout.items())
+    values = [convert(f"`{name}`") for name, convert in model.layout.items()]
+    if len(values) > _COLUMNS_THAT_FIT_ONE_METHOD:
+        values[-1] = outside_whole_stage(values[-1])
+    columns = (f"{value} AS `{name}`" for name, value in zip(model.layout, values, strict=True))
     return raw.where(model.entity.keeps).selectExpr(*columns)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from hexloom.functions import payloads, quantities
 from hexloom.functions.sql import named, nulls_last
 from hexloom.operators import decoding, merge
-from hexloom.operators.joins import lookup, union_all
+from hexloom.operators.joins import broadcast_if_small, lookup, union_all
 from hexloom.plans.models import DecodedTable, flag_decoded, fragment_layouts, typed_rows
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import LOGS, TRACES, TRANSACTIONS, Entity, find_model
@@ -63,8 +63,9 @@ class DecodedLogs(_DecodedStream):
 class DecodedTransactions(_DecodedStream):
     """The last mined version of every transaction, if it succeeded.
 
-    Its earlier version may lie at any height, so the least and greatest version of each hash are
-    kept in Spark's state store, which a batch reads by key.
+    An earlier version may lie at any height, so a summary of each hash's versions is kept in Spark's
+    state store, which a batch reads by key. A batch holds its raw rows and the summaries that they
+    changed. The table is searched only for the few transactions that were seen before.
     """
 
     entity = TRANSACTIONS
@@ -72,24 +73,33 @@ class DecodedTransactions(_DecodedStream):
     def feed(self, live: LiveLake) -> DataFrame:
         version = f"struct({quantities.to_long('block_number')} AS height, arrived_at, block_hash) AS version"
         rows = live.source(self.model).selectExpr("*", version)
-        return union_all(
-            [rows, rows.groupBy("transaction_hash").agg(*named(least="min(version)", greatest="max(version)"))]
-        )
+        summary = named(last_version="max(version)", first_height="min(version.height)", deliveries="count(*)")
+        return union_all([rows, rows.groupBy("transaction_hash").agg(*summary)])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with Staged(batch, self.spark, lowest="min(least.height)", highest="max(greatest.height)") as staged:
-            greatest = staged.rows.where("greatest IS NOT NULL").selectExpr("transaction_hash", "greatest AS version")
-            arrivals = staged.rows.where("version IS NOT NULL")
-
-            def winning(rows: DataFrame) -> DataFrame:
-                return lookup(rows.distinct(), greatest, greatest.columns, "left_semi")
-
-            merge.replace_rows(
-                self.decoded.current(),
-                winning(arrivals.select(greatest.columns)).select("transaction_hash"),
-                self.storable(typed_rows(self.model, winning(arrivals))),
-                between_heights(**staged.metrics),
-            )
+        stored = self.decoded.current()
+        # Spark commits its state only if the batch is read, even one that has been applied before.
+        with Staged(batch, self.spark) as staged:
+            if stored.batch_id >= batch_id:
+                return
+            arrivals, summaries = staged.rows.where("version IS NOT NULL"), staged.rows.where("version IS NULL")
+            heights = {"lowest": "min(first_height)", "highest": "max(height)"}
+            with Staged(self._contested(arrivals, summaries), **heights) as contested:
+                outdated = broadcast_if_small(contested.rows.where("NOT is_last").select(*TRANSACTIONS.identity))
+                winners = lookup(typed_rows(self.model, arrivals).distinct(), outdated, outdated.columns, "left_anti")
+                replaced = contested.rows.where("is_last").select("transaction_hash")
+                within = between_heights(**contested.metrics)
+                merge.replace_rows(stored, replaced, self.storable(winners), within, batch_id)
+
+    @staticmethod
+    def _contested(arrivals: DataFrame, summaries: DataFrame) -> DataFrame:
+        """The versions in a batch whose transaction also came earlier or in another version."""
+        versions = arrivals.groupBy("transaction_hash", "version").count()
+        return (
+            lookup(versions, summaries.drop("version").where("deliveries > 1"), ["transaction_hash"])
+            .where("deliveries > count")
+            .selectExpr("transaction_hash", "version.*", "first_height", "version = last_version AS is_last")
+        )
 
 
 class FragmentBackfill(StreamJob):

@@ -51,7 +51,7 @@ def test_a_writer_that_was_overtaken_fails(spark, table):
     assert _rows(table)[-1] == (4, "a", "first", "") and not table.obsolete_files()
 
 
-@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+@pytest.mark.parametrize("broadcast_limit", ["0", "100", "1000000"], ids=["nothing", "hashes", "changes"])
 def test_a_merge_updates_listed_columns_and_rewrites_only_matching_files(spark, table, settings, broadcast_limit):
     settings({BROADCAST_LIMIT_SETTING: broadcast_limit})
     new = [(9, "a", "new", "x"), (9, "a", "new", "y")]

@@ -1,4 +1,4 @@
-"""Figures from sketches of bounded size, for when an exact answer is not worth a shuffle of every row."""
+"""Distinct counts, quantiles and frequent items, from mergeable sketches of bounded size."""
 
 from pyspark.sql import DataFrame, SparkSession
 

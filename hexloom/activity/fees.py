@@ -15,7 +15,11 @@ POSTING_FEE_TOLERANCE = 0.01
 
 
 def block_fee_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each block's burned base fee, its miner's tips and the exact median tip."""
+    """Each block's burned base fee, its miner's tips and the exact median tip.
+
+    A tip is the effective gas price less the base fee, but at least 0. Blocks without a base fee are left
+    out.
+    """
     lake = Lake(spark, data_dir)
     blocks = (
         lake.table("raw_blocks")
@@ -64,7 +68,11 @@ def block_fee_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_fee_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per layer-two chain and method, fees for execution and for posting, and posting fees that defy their formula."""
+    """Per layer-two chain and method, fees for execution and for posting, and posting fees that defy their formula.
+
+    The formula is layer-one gas times its price times the fee scalar; a fee that is over 1% off is a
+    mismatch.
+    """
     formula = f"{to_double('l1_gas_used')} * {to_double('l1_gas_price')} * {decimal_text_to_double('l1_fee_scalar')}"
     transactions = latest_versions(
         Lake(spark, data_dir).across_chains("transactions", LAYER_TWO_CHAINS),

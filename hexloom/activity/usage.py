@@ -12,7 +12,11 @@ from hexloom.sources.lake import Lake
 
 
 def chain_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions, failures, senders, first-time senders, gas and fees per chain and day."""
+    """Transactions, failures, senders, first-time senders, gas and fees per chain and day.
+
+    Only the last mined version of a transaction counts, whatever its status. Fees are gas times the
+    effective price, or the offered one where that is unknown, plus any fee for posting to the main chain.
+    """
     lake, block = Lake(spark, data_dir), ["chain", "block_hash"]
     transactions = latest_versions(
         lake.across_chains("transactions"),
@@ -69,7 +73,10 @@ def sender_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One overview row per transaction, with counts of its logs and calls and the names of its events."""
+    """One overview row per transaction, with counts of its logs and calls and the names of its events.
+
+    Only the last mined version counts, with the logs and traces of that block.
+    """
     lake, key = Lake(spark, data_dir), ["transaction_hash", "block_hash"]
     transactions = latest_versions(
         lake.table("raw_transactions"),

@@ -13,7 +13,10 @@ from hexloom.sources.scratch import stage
 
 
 def block_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of heights that are missing on each chain, and the time that they span."""
+    """The ranges of heights that are missing on each chain, and the time that they span.
+
+    ``gap_seconds`` runs from the latest block just below a gap to the earliest just above it.
+    """
     blocks = (
         Lake(spark, data_dir)
         .across_chains("blocks")
@@ -37,7 +40,11 @@ def block_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each main-chain header set against its transactions and traces, to find blocks that were loaded in part."""
+    """Each main-chain header set against its transactions and traces, to find blocks that were loaded in part.
+
+    A block is complete if its transactions' gas adds up to the header's, their indexes have no holes, and
+    each has a top call among the traces.
+    """
     lake, key = Lake(spark, data_dir), ["transaction_hash", "block_hash"]
     transactions = lake.table("raw_transactions").groupBy(*key).agg(
         *named(place=f"max({to_long('transaction_index')})", gas=f"max({to_long('gas_used')})")
@@ -71,7 +78,11 @@ def block_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fork_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each block, the longest chain built on it and whether that makes it the winner of its height."""
+    """For each block, the longest chain built on it and whether that makes it the winner of its height.
+
+    ``confirmations`` counts the steps to the farthest descendant, ``tip_hash``. Later arrival, then the
+    greater hash, settles ties between rivals.
+    """
     raw = Lake(spark, data_dir).across_chains("blocks")
     blocks = raw.selectExpr("chain", "block_hash AS id", "parent_hash AS parent", HEIGHT, "arrived_at").distinct()
     descents = stage(longest_descents(blocks, ["chain"], "block_number"))

@@ -36,7 +36,11 @@ def _staged_layouts(lake: Lake) -> dict[str, DataFrame]:
 
 
 def decode_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model and signature, how many rows of the decoded tables decode, and why the others do not."""
+    """Per model and signature, how many rows of the decoded tables decode, and why the others do not.
+
+    The ``outcome`` is ``decoded``, ``no_fragment`` (plain payments too), ``null_abi``, ``bad_abi`` for one
+    that is not readable, or ``bad_parameter``.
+    """
     lake = Lake(spark, data_dir)
     layouts = _staged_layouts(lake)
 
@@ -59,7 +63,11 @@ def decode_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model and day, the share of calls and logs that at least one fragment decodes."""
+    """Per model and day, the share of calls and logs that at least one fragment decodes.
+
+    An item counts once however many fragments match it. Calls without a payload and items whose block is
+    absent are left out.
+    """
     lake = Lake(spark, data_dir)
     layouts = _staged_layouts(lake)
 
@@ -86,7 +94,11 @@ def decode_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the merge keys of the decoded tables are unique, telling forks from the fan-out of fragments."""
+    """Whether the merge keys of the decoded tables are unique, telling forks from the fan-out of fragments.
+
+    A key is *repeated* if it has several rows, *forked* if they lie in several blocks, and *ambiguous* if
+    they have several signatures. Merges update all rows of a key alike, so these are the rows to watch.
+    """
     lake = Lake(spark, data_dir)
 
     def keyed_rows(entity: Entity) -> DataFrame:
@@ -123,7 +135,10 @@ def merge_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def selector_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids with several readable descriptions, what these disagree on, and how many chain rows they multiply."""
+    """Ids with several readable descriptions, what these disagree on, and how many chain rows they multiply.
+
+    ``conflict`` is the gravest difference: ``types``, ``indexed`` flags, ``names``, or else ``cosmetic``.
+    """
     lake = Lake(spark, data_dir)
     conflicts = {"types": "inputs.type", "indexed": "inputs.indexed", "names": "inputs.name"}
     first_conflict = " ".join(f"WHEN min({part}) != max({part}) THEN '{name}'" for name, part in conflicts.items())
@@ -167,7 +182,11 @@ def undescribed_calls(lake: Lake, *columns: str) -> DataFrame:
 
 
 def unknown_selector_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The selectors without a usable description, busiest first, and the share of unknown calls covered so far."""
+    """The selectors without a usable description, busiest first, and the share of unknown calls covered so far.
+
+    It shows which descriptions are worth fetching first. ``is_listed`` marks selectors whose only fragments
+    are unreadable.
+    """
     selectors = undescribed_calls(Lake(spark, data_dir), "to_address", HEIGHT).groupBy("selector", "is_listed").agg(
         *named(
             calls="count(*)",

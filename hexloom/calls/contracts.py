@@ -97,7 +97,11 @@ def _forwards(traces: DataFrame) -> DataFrame:
 
 
 def proxy_implementation_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The implementations that each proxy forwarded to, as numbered versions with their ranges of blocks."""
+    """The implementations that each proxy forwarded to, as numbered versions with their ranges of blocks.
+
+    A forward is a delegate call with the same input as its parent. Going back to an earlier implementation
+    starts a new version.
+    """
     order = ["block_number", "implementation"]
     forwards = running(
         _forwards(Lake(spark, data_dir).table("raw_traces")),

@@ -34,7 +34,11 @@ def without_undone(rows: DataFrame, traces: DataFrame) -> DataFrame:
 
 
 def trace_call_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each call's depth, path and number of descendants, and whether a failure above it undid it."""
+    """Each call's depth, path and number of descendants, and whether a failure above it undid it.
+
+    A call whose parent was lost becomes the top of its own tree, with ``is_rooted`` false. ``path`` joins
+    the trace indexes from the top down.
+    """
 
     def joined(upper: str, lower: str) -> str:
         return record(
@@ -82,7 +86,11 @@ def native_balance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deployer_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every created contract traced back through its factories to the address that started the line."""
+    """Every created contract traced back through its factories to the address that started the line.
+
+    Only a contract's last creation that took effect counts. If creators form a loop, deployer, generation
+    and family size are null.
+    """
     traces = Lake(spark, data_dir).table("raw_traces")
     attempts = traces.where("type IN ('CREATE', 'CREATE2') AND to_address IS NOT NULL").selectExpr(
         *_TRACE, "to_address AS id", "from_address AS creator", f"{quantities.to_long('block_number')} AS created_block"

@@ -15,7 +15,7 @@ from hexloom.plans.models import Warehouse
 from hexloom.plans.runner import run_models
 from hexloom.plans.user_models import USER_MODELS, load_sql_models
 from hexloom.session import DEFAULT_THREADS, build_session
-from hexloom.sources.lake import Lake
+from hexloom.sources.lake import CatalogLake, Lake
 from hexloom.sources.registry import CHAINS, ENTITIES, SOURCE_SCHEMAS, find_model
 from hexloom.sources.tables import materialize
 from hexloom.streaming import decoded, summaries
@@ -108,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, action: Callable, summary: str, writes: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary, description=summary)
-        options.set_defaults(action=action)
+        options.set_defaults(action=action, lake=Lake)
         options.add_argument("--data", required=True, help="the folder of the raw tables")
         if writes:
             options.add_argument("--out", required=True, help="the folder of the stored tables")
@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--full-refresh", action="store_true", help="rebuild existing tables from all raw rows")
     mode.add_argument("--backfill", action="store_true", help="retry undecoded rows instead of adding new ones")
 
-    command("check", _check, "compare the raw tables with their declared schemas", writes=False)
+    check = command("check", _check, "compare the raw tables with their declared schemas", writes=False)
 
     late = command("add-late-rows", _add_late_rows, "insert the raw rows that incremental runs passed over")
     late.add_argument("--model", choices=list(ENTITIES), required=True)
@@ -135,6 +135,10 @@ def _parser() -> argparse.ArgumentParser:
     compaction = command("compact", _compact, "rewrite small files as few clustered ones")
     for per_chain in (late, rollback, replay, status, compaction):
         per_chain.add_argument("--chain", choices=CHAINS, default="main")
+    for maintenance in (run, check, late, rollback, replay, status):
+        maintenance.add_argument(
+            "--catalog", dest="lake", action="store_const", const=CatalogLake, help="--data names a database instead"
+        )
 
     stream = command("stream", _stream, "keep a table current from files as they land")
     stream.add_argument("name", choices=list(STREAMS))
@@ -155,4 +159,4 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in find_jobs().items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return 0
-    return arguments.action(Lake(build_session(), arguments.data), arguments) or 0
+    return arguments.action(arguments.lake(build_session(), arguments.data), arguments) or 0

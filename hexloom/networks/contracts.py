@@ -26,7 +26,11 @@ def call_graph_rank(spark: SparkSession, data_dir: str, iterations: int = 20) ->
 def similar_contracts(
     spark: SparkSession, data_dir: str, min_methods: int = 3, min_similarity: float = 0.5
 ) -> DataFrame:
-    """For each contract, the one with the most similar set of called methods: a likely clone."""
+    """For each contract, the one with the most similar set of called methods: a likely clone.
+
+    A twin's descriptions often fit a contract that has none. Partners are found by min-hashing, so the best
+    one is very likely but not certain; the Jaccard similarity shown is exact.
+    """
     calls = Lake(spark, data_dir).table("raw_traces").where("type IN ('CALL', 'STATICCALL')")
     methods = calls.selectExpr("to_address AS id", f"{payloads.whole_selector()} AS element").dropna()
     return most_similar(methods, min_methods, min_similarity).toDF("contract", "similar_contract", "similarity")

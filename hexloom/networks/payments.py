@@ -30,7 +30,10 @@ def payments(lake: Lake) -> DataFrame:
 
 
 def payment_components(spark: SparkSession, data_dir: str, max_neighbours: int = 50) -> DataFrame:
-    """Wallets grouped by the payments that link them; hubs such as exchanges would link everyone and are left out."""
+    """Wallets grouped by the payments that link them; hubs such as exchanges would link everyone and are left out.
+
+    A hub has more than ``max_neighbours`` partners. A component is named after its smallest address.
+    """
     both_ways = (
         payments(Lake(spark, data_dir)).selectExpr("stack(2, source, target, target, source) AS (source, target)")
     )
@@ -50,6 +53,10 @@ def payment_components(spark: SparkSession, data_dir: str, max_neighbours: int =
 def fund_tracing(
     spark: SparkSession, data_dir: str, wallet: str = known.EXCHANGE_WALLET, max_hops: int = 6
 ) -> DataFrame:
-    """Everyone whom a wallet's funds may have reached through payments that follow each other in time, and when."""
+    """Everyone whom a wallet's funds may have reached through payments that follow each other in time, and when.
+
+    ``hops`` is the length of the shortest trail, and ``first_block`` the earliest arrival over any trail.
+    Amounts play no part.
+    """
     reached = graphs.earliest_arrivals(payments(Lake(spark, data_dir)), wallet, max_hops)
     return reached.selectExpr("node AS address", "hops", "time.block_number AS first_block")

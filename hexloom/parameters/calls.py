@@ -126,7 +126,11 @@ def inner_calls(call_input: str, batch_selector: str, max_depth: int = MAX_BATCH
 def multicall_inner_calls(
     spark: SparkSession, data_dir: str, batch_selector: str = known.MULTICALL_SELECTOR
 ) -> DataFrame:
-    """The calls packed into successful batch transactions, nested batches included, each with a signature."""
+    """The calls packed into successful batch transactions, nested batches included, each with a signature.
+
+    ``path`` joins a call's positions with dots, down to ``MAX_BATCH_DEPTH``. A batch that does not decode
+    gives no rows.
+    """
     lake = Lake(spark, data_dir)
     batch_input = f"IF(status = '0x1' AND startswith(input, {literal(batch_selector)}), input, NULL) AS batch_input"
     batches = latest_versions(lake.table("raw_transactions"), ["transaction_hash"], batch_input)

@@ -12,7 +12,11 @@ from hexloom.sources.lake import Lake
 
 
 def abi_event_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per log, readable ABI of its event and parameter, read from a topic or from the data."""
+    """One row per log, readable ABI of its event and parameter, read from a topic or from the data.
+
+    ``ok`` tells whether the parameter could be read. Values are shown for words and texts; tuples and
+    arrays are only checked.
+    """
     lake = Lake(spark, data_dir)
     log_index = f"{quantities.to_long('log_index')} AS log_index"
     logs = lake.table("raw_logs").selectExpr("block_hash", log_index, "removed", "topics", "data").distinct()

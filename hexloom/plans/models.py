@@ -10,7 +10,7 @@ from hexloom.functions.sql import nulls_last, outside_whole_stage
 from hexloom.operators import decoding, merge
 from hexloom.operators.joins import broadcast_if_small, is_small, lookup, union_all
 from hexloom.sources.lake import Lake
-from hexloom.sources.registry import Entity, Model, find_model
+from hexloom.sources.registry import MODELS, Entity, Model, find_model
 from hexloom.sources.scratch import Staged, output_folder
 from hexloom.sources.tables import Table, Version
 
@@ -38,6 +38,12 @@ class Warehouse:
         """The decoded tables of one entity on several chains together, with ``chain``."""
         return union_all(self.read(chain, entity).selectExpr(f"'{chain}' AS chain", "*") for chain in chains)
 
+    def create_views(self) -> None:
+        """Name the current version of each stored decoded table ``<chain>_decoded_<entity>`` for ``spark.sql``."""
+        for model in MODELS:
+            if self.table(model).exists():
+                self.read(model.chain, model.name).createOrReplaceTempView(f"{model.chain}_decoded_{model.name}")
+
 
 def flag_decoded(rows: DataFrame, entity: Entity) -> DataFrame:
     """Add ``is_decoded`` to the rows of an entity that has payloads."""

@@ -89,7 +89,10 @@ def decoded_traces_backfill(
 def other_chains_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, previous_run: datetime = PREVIOUS_RUN
 ) -> DataFrame:
-    """What a backfill gains in each decoded table of the further chains."""
+    """What a backfill gains in each decoded table of the further chains.
+
+    Counts the decoded rows before and after, and the distinct signatures among them at the end.
+    """
     lake, entities = Lake(spark, data_dir), [name for name, entity in ENTITIES.items() if entity.catalogue]
     tables = [(chain, entity) for chain in FURTHER_CHAINS for entity in entities]
     warehouse = build_tables(lake.with_fragments_as_of(previous_run), FURTHER_CHAINS, entities, out_dir)

@@ -45,9 +45,17 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{str(self.root).rstrip('/')}/{name}.parquet"
 
+    def load(self, name: str) -> DataFrame:
+        """A raw table with its declared columns."""
+        return self.spark.read.schema(declared_schema(name)).parquet(self.path(name))
+
+    def stored_types(self, name: str) -> dict[str, str]:
+        """The columns and types that a raw table really has."""
+        return dict(self.spark.read.parquet(self.path(name)).dtypes)
+
     def table(self, name: str) -> DataFrame:
-        """All rows of a raw table, as delivered."""
-        rows = self.spark.read.schema(declared_schema(name)).parquet(self.path(name))
+        """The rows of a raw table, as delivered."""
+        rows = self.load(name)
         before = self.fragments_before if name.endswith("_fragments") else self.rows_before
         return rows.where(f"arrived_at < {literal(before)}") if before else rows
 
@@ -72,8 +80,8 @@ class Lake:
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
     def check(self, name: str) -> None:
-        """Compare a table's files with its declared schema, under which a missing column would read as null."""
-        found = dict(self.spark.read.parquet(self.path(name)).dtypes)
+        """Compare a table with its declared schema, under which a missing column would read as null."""
+        found = self.stored_types(name)
         problems = [
             f"column {column} is {found.get(column, 'missing')}, expected {expected}"
             for column, expected in SOURCE_SCHEMAS[name].items()
@@ -81,3 +89,16 @@ class Lake:
         ]
         if problems:
             raise SourceSchemaError(f"Source {name} does not match its declared schema: " + "; ".join(problems))
+
+
+class CatalogLake(Lake):
+    """Raw tables in Spark's catalog, in any format; ``root`` names their database."""
+
+    def path(self, name: str) -> str:
+        return f"{self.root}.{name}"
+
+    def load(self, name: str) -> DataFrame:
+        return self.spark.table(self.path(name)).select(*SOURCE_SCHEMAS[name])
+
+    def stored_types(self, name: str) -> dict[str, str]:
+        return dict(self.spark.table(self.path(name)).dtypes)

@@ -86,6 +86,7 @@ def _layout(columns: str, **exceptions: Callable[[str], str]) -> Layout:
     return {name: exceptions.get(name) or _CONVERSIONS.get(name, _copied) for name in columns.split()}
 
 
+# The columns of each decoded table, in the order in which they are stored.
 _BLOCK_COLUMNS = """difficulty extra_data gas_limit gas_used {early_fee} block_hash block_number logs_bloom miner
     mix_hash nonce parent_hash receipts_root sha3_uncles size state_root timestamp total_difficulty
     transactions_root uncles {late_fee}"""

@@ -27,7 +27,7 @@ class LiveLake(Lake):
 
     files_per_batch: int = 1000
 
-    def table(self, name: str) -> DataFrame:
+    def load(self, name: str) -> DataFrame:
         reader = self.spark.readStream.schema(declared_schema(name))
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path(name))
 

@@ -53,7 +53,11 @@ def token_top_holders(spark: SparkSession, data_dir: str, limit: int = 10) -> Da
 
 
 def token_supply_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each token's minted, burned and outstanding amounts for every day from its first mint or burn on."""
+    """Each token's minted, burned and outstanding amounts for every day from its first mint or burn on.
+
+    A transfer from the zero address mints and one to it burns. Days run up to that of the latest block, and
+    all amounts are exact decimal text.
+    """
     lake = Lake(spark, data_dir)
     blocks = lake.table("raw_blocks")
     mints, burns = f"sender = '{ZERO_ADDRESS}'", f"receiver = '{ZERO_ADDRESS}'"
@@ -87,7 +91,10 @@ def token_supply_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spending approvals that are still in force, marking the unlimited ones."""
+    """The spending approvals that are still in force, marking the unlimited ones.
+
+    The last approval of each token, owner and spender decides; one of zero closes the allowance.
+    """
     lake = Lake(spark, data_dir)
     approvals = standing_events(
         lake.table("raw_logs"),

@@ -51,7 +51,11 @@ def _credits(lake: Lake) -> DataFrame:
 
 
 def bridge_deposit_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deposits paired with credits of equal terms, the nth with the nth; the rest are ``pending`` or ``unbacked``."""
+    """Deposits paired with credits of equal terms, the nth with the nth; the rest are ``pending`` or ``unbacked``.
+
+    The terms are sender, receiver, amount and main-chain height. A pending deposit has no credit yet; an
+    unbacked credit has no deposit.
+    """
     lake = Lake(spark, data_dir)
     sides = (
         _deposits(lake)

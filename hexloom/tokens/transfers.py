@@ -49,7 +49,10 @@ def token_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def transfer_call_event_mismatch(
     spark: SparkSession, data_dir: str, transfer_selector: str = known.TRANSFER_SELECTOR
 ) -> DataFrame:
-    """Per token, how many successful transfer calls emit the amount they name, another amount, or nothing."""
+    """Per token, how many successful transfer calls emit the amount they name, another amount, or nothing.
+
+    Tokens that take a cut show up as ``differing``, and tokens that skip the event as ``silent``.
+    """
     lake, length = Lake(spark, data_dir), SELECTOR_LENGTH + 2 * WORD
     is_call = f"""status = '0x1' AND to_address IS NOT NULL
                   AND startswith(input, {literal(transfer_selector)}) AND octet_length(input) >= {length}"""

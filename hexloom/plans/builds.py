@@ -135,7 +135,7 @@ def all_chain_transactions(spark: SparkSession, data_dir: str, out_dir: str | No
     """The decoded transactions of all chains in one table with a folder per chain, in the widest layout."""
     lake = Lake(spark, data_dir)
     models = sorted((find_model(chain, "transactions") for chain in CHAINS), key=lambda model: -len(model.layout))
-    concurrently(spark, lake.check, [model.source for model in models])
+    concurrently(spark, lake.check, {source for model in models for source in model.sources})
     typed = union_all(_aligned_transactions(model, lake) for model in models)
     table = Table(spark, f"{output_folder(spark, out_dir)}/all_chain_transactions", TRANSACTIONS.cluster_by, ["chain"])
     table.replace(rows_to_store(typed, TRANSACTIONS, fragment_layouts(lake, TRANSACTIONS), table))

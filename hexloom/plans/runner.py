@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -62,9 +62,14 @@ def run_models(
     if full_refresh and backfill:
         raise ValueError("A full refresh decodes every row anew and cannot be combined with a backfill")
     decoded, derived = _select(chains, models, user_models)
-    sources = {model.source for model in decoded} | {f"{name}_fragments" for name in _catalogue_users(decoded)}
+    sources = {source for model in decoded for source in model.sources}
     concurrently(lake.spark, lake.check, sorted(sources), threads)
 
+    def goal(model: Model) -> str:
+        if full_refresh or not warehouse.table(model).exists():
+            return "built"
+        return "backfilled" if backfill and model.entity.catalogue else "extended"
+
     def attempt(model: Model | UserModel, action: Callable[..., str]) -> Outcome:
         try:
             return Outcome(model.chain, model.name, "skipped" if should_stop() else action(model))
@@ -72,18 +77,19 @@ def run_models(
             log.error("Model %s on chain %s failed: %s", model.name, model.chain, error)
             return Outcome(model.chain, model.name, "failed", error)
 
-    with _shared_layouts(lake, decoded) as layouts:
+    goals = {model: goal(model) for model in decoded}
+    with _fragment_layouts(lake, goals) as layouts:
 
         def refresh(model: Model) -> str:
             target = DecodedTable(model, warehouse.table(model), layouts.get(model.entity.catalogue))
-            if full_refresh or not target.table.exists():
-                target.build(lake.source(model))
-                return "built"
-            if backfill and model.entity.catalogue:
-                target.backfill()
-                return "backfilled"
-            target.extend(lake.source(model), load_if_empty)
-            return "extended"
+            match goals[model]:
+                case "built":
+                    target.build(lake.source(model))
+                case "extended":
+                    target.extend(lake.source(model), load_if_empty)
+                case "backfilled":
+                    target.backfill()
+            return goals[model]
 
         outcomes = concurrently(lake.spark, lambda model: attempt(model, refresh), decoded, threads)
 
@@ -110,18 +116,17 @@ def _select(
     return decoded, [model for model in user_models if model.name in wanted and model.chain in chains]
 
 
-def _catalogue_users(models: Sequence[Model]) -> Counter:
-    return Counter(model.entity.catalogue for model in models if model.entity.catalogue)
-
-
 @contextmanager
-def _shared_layouts(lake: Lake, models: Sequence[Model]) -> Iterator[dict[str, DataFrame]]:
-    """The fragment layouts that the models need, by catalogue. Those that several need are worked out once."""
-    users = _catalogue_users(models)
+def _fragment_layouts(lake: Lake, goals: Mapping[Model, str]) -> Iterator[dict[str, DataFrame]]:
+    """The layouts that the models need, by catalogue. Those needed more than once are worked out beforehand."""
+    uses = Counter()
+    for model, goal in goals.items():
+        if model.entity.catalogue:
+            uses[model.entity.catalogue] += 2 if goal == "extended" else 1
     with ExitStack() as cleanup:
 
         def prepare(name: str) -> DataFrame:
             layouts = decoding.layouts(lake.fragments(name), decoding.CATALOGUES[name])
-            return cleanup.enter_context(Staged(layouts)).rows if users[name] > 1 else layouts
+            return cleanup.enter_context(Staged(layouts)).rows if uses[name] > 1 else layouts
 
-        yield dict(zip(users, concurrently(lake.spark, prepare, users), strict=True))
+        yield dict(zip(uses, concurrently(lake.spark, prepare, uses), strict=True))

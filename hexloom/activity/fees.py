@@ -48,6 +48,7 @@ def block_fee_split(spark: SparkSession, data_dir: str) -> DataFrame:
         before={"lower": ("sum", "transactions")},
         after={"higher": ("sum", "transactions")},
     )
+    # A tip is one of the middle two if neither the lower nor the higher ones are a majority.
     per_block = placed.groupBy("block_hash").agg(
         *named(
             transactions="sum(transactions)",

@@ -23,9 +23,8 @@ def _deliveries(lake: Lake, entity: Entity) -> DataFrame:
                      AND unhex(string({payloads.data_digits(payload)})) IS NOT NULL"""
         needs, own_time, is_bad = "block_hash", "CAST(NULL AS TIMESTAMP_NTZ)", f"NOT coalesce({is_hex}, false)"
     rows = lake.across_chains(entity.name).selectExpr("*", f"{own_time} AS own_time", f"{is_bad} AS is_bad")
-    distinct = (
-        rows.groupBy(*dict.fromkeys(["chain", *entity.identity, needs, "arrived_at", "own_time", "is_bad"])).count()
-    )
+    columns = dict.fromkeys(["chain", *entity.identity, needs, "arrived_at", "own_time", "is_bad"])
+    distinct = rows.groupBy(*columns).count()
     return distinct.selectExpr(
         "chain",
         f"'{entity.name}' AS entity",
@@ -45,9 +44,8 @@ def raw_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     concurrently(spark, lake.check, sorted({model.source for model in MODELS}))
     times = block_times(lake.across_chains("blocks"), ["chain", "block_hash"])
-    rows = lookup(
-        union_all(_deliveries(lake, entity) for entity in ENTITIES.values()), times, ["chain", "block_hash"], "left"
-    )
+    deliveries = union_all(_deliveries(lake, entity) for entity in ENTITIES.values())
+    rows = lookup(deliveries, times, ["chain", "block_hash"], "left")
     sources = ", ".join(f"('{model.chain}', '{model.entity.name}')" for model in MODELS)
     return (
         union_all([rows, spark.sql(f"VALUES {sources} AS sources(chain, entity)")])

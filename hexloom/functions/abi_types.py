@@ -44,7 +44,7 @@ def is_text(abi_type: str) -> str:
 
 
 def _is_tuple(abi_type: str) -> str:
-    return f"{abi_type} LIKE '(%)'"
+    return f"(startswith({abi_type}, '(') AND endswith({abi_type}, ')'))"
 
 
 def _is_composite(abi_type: str) -> str:
@@ -122,7 +122,11 @@ def _shape(standard: bool) -> str:
 
 
 def shapes_of(abi_types: str, standard: bool = False) -> str:
-    """A map from each tuple and array type within an array of types, at any depth, to its shape."""
+    """A map from each tuple and array type within an array of types, at any depth, to its shape.
+
+    Types are opened once per closing bracket, which is at least their depth. Shapes are then worked
+    out from the shortest type up, since the parts of a type are shorter than the type itself.
+    """
     inner = f"filter(flatten(transform(found, holder -> {_parts('holder')})), held -> {_is_composite('held')})"
     composites = f"""aggregate(
         regexp_extract_all(array_join({abi_types}, ''), r'[)\\]]', 0),

@@ -90,6 +90,7 @@ def _long_text(value: str, step: int) -> str:
     weight_digits = ", ".join(
         "array(" + ", ".join(f"{weight // base**place % base}L" for weight in weights) + ")" for place in range(places)
     )
+    # The carry out of the top limb is negative exactly if the whole number is.
     borrow = f"""aggregate(limbs, 0L, (carry, limb) ->
                      (carry + limb - pmod(carry + limb, {LIMB_BASE})) div {LIMB_BASE})"""
     products = " + ".join(f"limbs[{i}] * weight[{i}]" for i in range(LIMBS))

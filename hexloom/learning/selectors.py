@@ -40,7 +40,11 @@ LOOKS = (*_PLAIN_LOOKS, *_OFFSET_LOOKS)
 
 
 def head_looks(payload: str = "payload") -> str:
-    """SQL for the looks of a payload's head words; the head ends where the first offset points."""
+    """SQL for the looks of a payload's head words; the head ends where the first offset points.
+
+    A word is taken for an offset if it points at a later word, its ``target``. What lies there is told
+    by comparing the size ``announced`` at the target with the ``room`` up to the next one.
+    """
 
     def size(word: str) -> str:
         return abi_values.size_at(payload, f"int({word}) * {WORD} + 1")

@@ -52,6 +52,5 @@ def sandwich_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, transaction = Lake(spark, data_dir), ["transaction_hash", "block_hash"]
     senders = lake.table("raw_transactions").selectExpr(*transaction, "from_address AS trader").distinct()
     trades = lookup(swaps(lake, "transaction_hash", "pool", "amount0").where("amount0 != 0"), senders, transaction)
-    return enclosed_trades(
-        stage(trades.selectExpr("block_hash", "pool", "log_index", "trader", "amount0 > 0 AS pays_in"))
-    )
+    directed = trades.selectExpr("block_hash", "pool", "log_index", "trader", "amount0 > 0 AS pays_in")
+    return enclosed_trades(stage(directed))

@@ -34,9 +34,8 @@ def payment_components(spark: SparkSession, data_dir: str, max_neighbours: int =
 
     A hub has more than ``max_neighbours`` partners. A component is named after its smallest address.
     """
-    both_ways = (
-        payments(Lake(spark, data_dir)).selectExpr("stack(2, source, target, target, source) AS (source, target)")
-    )
+    paid = payments(Lake(spark, data_dir))
+    both_ways = paid.selectExpr("stack(2, source, target, target, source) AS (source, target)")
     neighbours = stage(both_ways.distinct())
     wallets = stage(neighbours.groupBy("source").count().where(f"count <= {max_neighbours}").select("source"))
     links = lookup(neighbours.where("source < target"), wallets, ["source"], "left_semi")

@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     the number of passes is logarithmic whatever its diameter.
     """
     both_ways = links.where("source != target").selectExpr("stack(2, source, target, target, source) AS (node, other)")
-    graph, merges = Staged(both_ways.distinct(), links="count(*)"), []
+    graph, merges = Staged(both_ways.distinct()), []
     for seed in count():
         own, neighbour = (record(priority=f"xxhash64({name}, {seed})", id=name) for name in ("node", "other"))
         merges.append(stage(graph.rows.groupBy("node").agg(*named(label=f"min(least({own}, {neighbour})).id"))))

@@ -19,6 +19,7 @@ def best_cover(points: DataFrame, intervals: DataFrame, keys: Sequence[str], pos
     by_level = intervals.where("low <= high").selectExpr(
         "*", "explode(sequence(0, length(bin(high - low + 1)) - 1)) AS level"
     )
+    # Of the cells from ``first`` up to ``end`` that fit in an interval, all but odd ones at the edges pair up.
     first, end = "shiftright(low + shiftleft(1L, level) - 1, level)", "shiftright(high + 1, level)"
     edge_cells = f"array_compact(array(IF({first} % 2 = 1, {first}, NULL), IF({end} % 2 = 1, {end} - 1, NULL)))"
     cells = (

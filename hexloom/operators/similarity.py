@@ -55,9 +55,8 @@ def most_similar(memberships: DataFrame, min_size: int, min_similarity: float) -
 
     one_of_each = lookup(elements, sets.where("id = first").select("id"), ["id"], "left_semi")
     pairs = _candidates(one_of_each).where(f"size >= {min_similarity}D * other_size").distinct()
-    shared = lookup(
-        lookup(pairs, elements, ["id"]), elements.toDF("other", "element"), ["other", "element"], "left_semi"
-    )
+    of_the_smaller = lookup(pairs, elements, ["id"])
+    shared = lookup(of_the_smaller, elements.toDF("other", "element"), ["other", "element"], "left_semi")
     scored = shared.groupBy(*pairs.columns).agg(*named(similarity="count(*) / (size + other_size - count(*))"))
     near = scored.where(f"similarity >= {min_similarity}D").selectExpr(
         "stack(2, id, other, other, id) AS (id, other)", "similarity"

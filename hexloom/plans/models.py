@@ -159,7 +159,9 @@ class DecodedTable:
         absent = merge.not_stored(stored, typed.select(*identity).distinct(), identity)
         with Staged(absent, rows="count(*)") as missing:
             if missing.metrics["rows"]:
-                stored.change(add=self.storable(lookup(typed, broadcast_if_small(missing.rows), identity, "left_semi")))
+                # If the join has to shuffle, copies must collapse before it.
+                rows = typed if is_small(missing.rows) else typed.distinct()
+                stored.change(add=self.storable(lookup(rows, broadcast_if_small(missing.rows), identity, "left_semi")))
         return self.table.current().rows_not_in(stored)
 
     def _update_rule(self) -> tuple[list[str], list[str]]:

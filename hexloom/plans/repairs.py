@@ -55,9 +55,7 @@ def roll_back_replaced_blocks(lake: Lake, warehouse: Warehouse, chain: str) -> D
 
     rewritten = union_all(concurrently(lake.spark, roll_back, ENTITIES))
     counts = rewritten.groupBy("model", "block_hash").agg(*named(deleted_rows="count(*)"))
-    return (
-        counts.join(replaced, "block_hash").select("model", "block_hash", "block_number", "replaced_by", "deleted_rows")
-    )
+    return counts.join(replaced, "block_hash").select("model", *replaced.columns, "deleted_rows")
 
 
 def late_rows_repair(

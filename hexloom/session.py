@@ -23,6 +23,11 @@ def build_session(app_name: str = "hexloom", settings: dict[str, str] | None = N
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in this machine's JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:

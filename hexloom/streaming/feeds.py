@@ -3,22 +3,27 @@
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hexloom.operators import merge
-from hexloom.session import default_settings
+from hexloom.session import default_settings, is_local
 from hexloom.sources.lake import Lake, declared_schema
 from hexloom.sources.scratch import output_folder
 from hexloom.sources.tables import Table
 
-# Streaming state may outgrow the executors' memory. A query copies the session's settings when it starts.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State may outgrow memory, so it lives on disk. Its partitions are never coalesced, so one machine gets few."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 @dataclass(frozen=True)
@@ -69,7 +74,8 @@ class StreamJob(ABC):
     def start(self, live: LiveLake, **trigger) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
         writer = self.feed(live).writeStream.outputMode("update").foreachBatch(self._process)
-        with default_settings(self.spark, _STATE_ON_DISK):
+        # A query copies the session's settings when it starts.
+        with default_settings(self.spark, _state_settings(self.spark)):
             return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
 
     def catch_up(self, live: LiveLake) -> None:

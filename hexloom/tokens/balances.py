@@ -42,9 +42,8 @@ def token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_top_holders(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The largest holders of each token, and their share of all positive balances."""
-    holdings = (
-        token_balances(spark, data_dir).where("NOT startswith(balance, '-')").select("token", "holder", "balance")
-    )
+    balances = token_balances(spark, data_dir).select("token", "holder", "balance")
+    holdings = balances.where("NOT startswith(balance, '-')")
     totals = holdings.groupBy("token").agg(*named(holders="count(*)", held="sum(double(balance))"))
     largest = top_per_key(holdings, ["token"], "length(balance) DESC, balance DESC, holder", limit)
     return largest.join(totals, "token").selectExpr(

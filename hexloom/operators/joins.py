@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hexloom.functions.sql import named
+
 BROADCAST_LIMIT_SETTING = "spark.hexloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 
@@ -15,11 +17,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether all files under a frame together are within the broadcast limit. Runs no job."""
+def scanned_bytes(frame: DataFrame) -> int:
+    """The size of all files under a frame together. Runs no job."""
     scans = frame._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
-    return size <= broadcast_limit(frame.sparkSession)
+    return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether all files under a frame together are within the broadcast limit."""
+    return scanned_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -39,6 +45,25 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, having: str = "true", **totals: tuple[str, str]
+) -> DataFrame:
+    """Add to each row totals over all rows with its keys, and keep the groups whose totals meet ``having``.
+
+    A total is a function (``sum``, ``min``, ``max`` or ``bit_xor``) and its argument. A window would
+    put a whole group into one task. Here ``spread_by``, an expression that varies within groups, cuts
+    each into as many parts as there are shuffle partitions, and only the parts' totals meet.
+    ``rows`` is read twice, so it must be deterministic and should be cheap.
+    """
+    parts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {parts})"))
+    partial = salted.groupBy(*keys, "_salt").agg(*named(**{name: f"{how}({of})" for name, (how, of) in totals.items()}))
+    over = f"OVER (PARTITION BY {', '.join(keys)})"
+    combined = (f"{how}({name}) {over} AS {name}" for name, (how, _) in totals.items())
+    whole = partial.selectExpr(*keys, "_salt", *combined)
+    return lookup(salted, whole.where(having), [*keys, "_salt"]).drop("_salt")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, aligned by name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -19,7 +19,7 @@ SQL_DEFAULTS = {
 def build_session(app_name: str = "hexloom", settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session; ``settings`` override everything else."""
     spark = SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate()
-    _set_missing(spark, SQL_DEFAULTS)
+    set_missing(spark, SQL_DEFAULTS)
     return spark
 
 
@@ -28,7 +28,8 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session leaves open, and return their names."""
     missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
         spark.conf.set(key, settings[key])
@@ -38,7 +39,7 @@ def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for a while, those of the settings that the session leaves open."""
-    applied = _set_missing(spark, settings)
+    applied = set_missing(spark, settings)
     try:
         yield
     finally:

@@ -14,6 +14,11 @@ class Folder:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def find(self, pattern: str) -> dict[str, int]:
         """The size of each file below the folder that matches a glob, by its relative path."""
         found = self._system.globStatus(self._new_path(self._path, pattern)) or []
@@ -30,12 +35,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all; fail if it exists."""
         draft, target = self._new_path(self._path, f".draft-{uuid4().hex}"), self._new_path(self._path, name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):

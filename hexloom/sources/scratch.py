@@ -2,20 +2,32 @@
 
 import atexit
 import tempfile
+from collections.abc import Callable
 from contextlib import suppress
+from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from hexloom.functions.sql import named
-from hexloom.session import is_local
+from hexloom.session import default_settings, is_local
 from hexloom.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Nothing reads the shuffles of a staged frame again, so their files need not wait for garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _staged_folders: set[OwnFolder] = set()
+_made_here: ContextVar[list[OwnFolder]] = ContextVar("made_here")
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="hexloom-")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,8 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not root:
         if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="hexloom-"))
-        root = context.getCheckpointDir()
+        root = _local_folder()
     return f"{root.rstrip('/')}/hexloom-{context.applicationId}"
 
 
@@ -38,6 +49,20 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     return str(out_dir).rstrip("/") if out_dir else f"{shared_folder(spark)}/tables-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder in the shared one, which is removed when the program ends."""
+    folder = OwnFolder(spark, shared_folder(spark), "stage-")
+    _staged_folders.add(folder)
+    _made_here.get([]).append(folder)
+    return folder
+
+
+def _discard(folder: OwnFolder) -> None:
+    if folder in _staged_folders:
+        folder.remove()
+        _staged_folders.discard(folder)
+
+
 class Staged:
     """A frame written once as Parquet, so that it can be read many times and its lineage is cut.
 
@@ -47,16 +72,15 @@ class Staged:
 
     def __init__(self, frame: DataFrame, read_with: SparkSession | None = None, **metrics: str):
         spark, observation = read_with or frame.sparkSession, Observation()
-        self._folder = OwnFolder(spark, shared_folder(spark), "stage-")
-        _staged_folders.add(self._folder)
+        self._folder = scratch_folder(spark)
         observed = frame.observe(observation, *named(**metrics)) if metrics else frame
-        observed.write.options(**WRITE_OPTIONS).parquet(self._folder.path)
+        with default_settings(frame.sparkSession, _FREE_SHUFFLES):
+            observed.write.options(**WRITE_OPTIONS).parquet(self._folder.path)
         self.metrics = observation.get if metrics else {}
         self.rows = spark.read.schema(frame.schema).parquet(self._folder.path)
 
     def discard(self) -> None:
-        self._folder.remove()
-        _staged_folders.discard(self._folder)
+        _discard(self._folder)
 
     def __enter__(self) -> "Staged":
         return self
@@ -70,6 +94,21 @@ def stage(frame: DataFrame) -> DataFrame:
     return Staged(frame).rows
 
 
+def tidily(build: Callable[..., DataFrame], *arguments) -> Staged:
+    """Stage the result of ``build(*arguments)``, and remove everything that was staged on the way to it."""
+    made: list[OwnFolder] = []
+    try:
+        outer = _made_here.set(made)
+        try:
+            result = build(*arguments)
+        finally:
+            _made_here.reset(outer)
+        return Staged(result)
+    finally:
+        for folder in made:
+            _discard(folder)
+
+
 @atexit.register
 def _remove_staged_folders() -> None:
     """Tidy up, unless the JVM has already gone."""

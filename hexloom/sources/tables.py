@@ -124,7 +124,7 @@ class Table:
         files = {**kept_files, **{f"{folder.name}/{path}": size for path, size in written.items()}}
         state = {"schema": rows.schema.jsonValue(), "files": files, "batch_id": batch_id}
         try:
-            Folder(self.spark, f"{self.path}/versions").publish_text(_version_name(number), json.dumps(state))
+            Folder(self.spark, f"{self.path}/versions").publish(_version_name(number), json.dumps(state).encode())
         except FileExistsError as error:
             folder.remove()
             raise ConcurrentWriteError(f"Version {number} of {self.path} was written by another run") from error

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 
 def literal(value: str | datetime) -> str:
@@ -54,3 +55,24 @@ def named(**expressions: str) -> list[Column]:
 def nulls_last(column: str) -> list[str]:
     """Struct fields that order like ``column ASC NULLS LAST``."""
     return [f"{column} IS NULL", column]
+
+
+def _bytes_of(value: str, data_type: DataType) -> str:
+    match data_type:
+        case StringType() | BinaryType():
+            content = f"octet_length({value})"
+        case StructType():
+            content = " + ".join(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in data_type)
+        case ArrayType():
+            content = f"aggregate({value}, 0L, (so_far, item) -> so_far + {_bytes_of('item', data_type.elementType)})"
+        case MapType():
+            entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+            content = _bytes_of(f"map_entries({value})", ArrayType(entry))
+        case _:
+            return "8L"
+    return f"(8L + coalesce({content}, 0))"
+
+
+def total_bytes(schema: StructType) -> str:
+    """Aggregate: about how much memory the rows of this schema take together, with 32 bytes for each row itself."""
+    return f"coalesce(sum(32L + {' + '.join(_bytes_of(f'`{field.name}`', field.dataType) for field in schema)}), 0)"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.functions import payloads, quantities
-from hexloom.operators.joins import broadcast_if_small
+from hexloom.operators.joins import join_catalogue
 from hexloom.operators.versions import standing_logs
 
 
@@ -23,7 +23,7 @@ def event_rows(raw_logs: DataFrame, fragments: DataFrame, signature: str, topics
     has_shape = f"{payloads.topic_count()} = {topics}"
     if words is not None:
         has_shape = f"octet_length(data) = {2 + payloads.WORD * words} AND {has_shape}"
-    marked = raw_logs.join(broadcast_if_small(ids), F.expr(f"{payloads.first_topic()} = fragment_id"), "left")
+    marked = join_catalogue(raw_logs, ids, F.expr(f"{payloads.first_topic()} = fragment_id"), "left")
     return marked.where(f"removed OR fragment_id IS NOT NULL AND {has_shape}").drop("fragment_id")
 
 

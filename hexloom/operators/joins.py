@@ -2,18 +2,26 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexloom.functions.sql import named
+from hexloom.functions.sql import named, total_bytes
+from hexloom.sources.scratch import Staged
 
 BROADCAST_LIMIT_SETTING = "spark.hexloom.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+
+_CATALOGUE_COPIES = 32
+_SMALL_GROUP = 64
+
+# The uncompressed size of the rows in some files, by the files' names and their size on disk.
+_measured: dict[tuple[frozenset[str], int], int] = {}
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that a frame may take to be broadcast."""
+    """The most bytes that a frame may take, uncompressed, to be broadcast."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
@@ -23,14 +31,53 @@ def scanned_bytes(frame: DataFrame) -> int:
     return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
 
 
+class Measured(Staged):
+    """A staged frame whose ``size`` in rows and uncompressed ``bytes`` are among the metrics, for :func:`is_small`."""
+
+    def __init__(self, frame: DataFrame, read_with: SparkSession | None = None, **metrics: str):
+        super().__init__(frame, read_with, size="count(*)", bytes=total_bytes(frame.schema), **metrics)
+        self._files = frozenset(self.rows.inputFiles()), scanned_bytes(self.rows)
+        _measured[self._files] = self.metrics["bytes"]
+
+    def discard(self) -> None:
+        _measured.pop(self._files, None)
+        super().discard()
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether all files under a frame together are within the broadcast limit."""
-    return scanned_bytes(frame) <= broadcast_limit(frame.sparkSession)
+    """Whether all rows in the files under a frame are within the broadcast limit once they are uncompressed.
+
+    Small files prove nothing, since repetitive text compresses a thousandfold. So they are read once
+    to measure them, unless that was done when they were written.
+    """
+    spark, stored = frame.sparkSession, scanned_bytes(frame)
+    if stored > broadcast_limit(spark):
+        return False
+    files = frozenset(frame.inputFiles())
+    if not files or not all(file.endswith(".parquet") for file in files):
+        return frame.selectExpr(total_bytes(frame.schema)).first()[0] <= broadcast_limit(spark)
+    if (files, stored) not in _measured:
+        rows = spark.read.options(mergeSchema="true", recursiveFileLookup="true").parquet(*map(unquote, files))
+        _measured[files, stored] = rows.selectExpr(total_bytes(rows.schema)).first()[0]
+    return _measured[files, stored] <= broadcast_limit(spark)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Ask for a broadcast if the frame's files are small; otherwise the join shuffles and adapts at run time."""
-    return F.broadcast(frame) if is_small(frame) else frame
+    """Ask for a broadcast if the frame is small, and else for a shuffle: Spark would go by the compressed size."""
+    return F.broadcast(frame) if is_small(frame) else frame.hint("merge")
+
+
+def join_catalogue(rows: DataFrame, catalogue: DataFrame, on: str | Column, how: str = "inner") -> DataFrame:
+    """Join many rows, most of them with a few common keys, to a far smaller table.
+
+    If that is too large to broadcast, the rows of each key are dealt out over several copies of it.
+    """
+    if is_small(catalogue):
+        return rows.join(F.broadcast(catalogue), on, how)
+    dealt = rows.withColumn("_copy", F.pmod(F.xxhash64(*rows.columns), F.lit(_CATALOGUE_COPIES)))
+    copies = catalogue.selectExpr("*", f"explode(sequence(0L, {_CATALOGUE_COPIES - 1}L)) AS _copy")
+    condition = [on, "_copy"] if isinstance(on, str) else on & (dealt["_copy"] == copies["_copy"])
+    return dealt.join(copies.hint("merge"), condition, how).drop("_copy")
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -17,6 +17,7 @@ from hexloom.functions.abi_values import (
     AS_JSON,
     AS_SUCCESS,
     MAX_ARRAY_LENGTH,
+    has_word,
     offset_target,
     position,
     size_at,
@@ -31,17 +32,29 @@ _EMPTY = "'[empty]'"
 _PAYLOAD = "get(payloads, slot.source)"
 
 
-def _leaf_slots(layout: str, **labels: str) -> str:
+def _leaf_slots(layout: str, standard: bool = False, **labels: str) -> str:
     """The word and text slots under a layout, in order. The array ``payloads`` must be in scope.
 
-    ``labels`` derive the further fields of the part numbered ``i`` from those of its ``slot``.
+    ``labels`` derive the further fields of the part numbered ``i`` from those of its ``slot``. By the
+    ``standard``, offsets and counts are whole words, and arrays may be as long as the payload allows:
+    every element has a word of its own, so the arrays of one level cannot claim more than there are.
     """
     content_at = f"IF(shape.indirect, {offset_target(_PAYLOAD, 'slot.head', 'slot.origin')}, slot.head)"
+    is_readable = f"{_PAYLOAD} IS NOT NULL"
+    if standard:
+        is_readable += f" AND (NOT shape.indirect OR {has_word(_PAYLOAD, 'slot.head')})"
+        is_readable += f" AND (shape.count IS NOT NULL OR {has_word(_PAYLOAD, 'content_at')})"
     extent = record(
         start=f"bigint(content_at) + IF(shape.count IS NULL, {WORD}L, 0L)",
-        count=f"CASE WHEN {_PAYLOAD} IS NOT NULL THEN coalesce(shape.count, {size_at(_PAYLOAD, 'content_at')}) END",
+        count=f"CASE WHEN {is_readable} THEN coalesce(shape.count, {size_at(_PAYLOAD, 'content_at')}) END",
     )
-    has_parts = f"extent.count >= 1L AND extent.count <= {MAX_ARRAY_LENGTH}L"
+
+    def by_shape(if_composite: str, otherwise: str) -> str:
+        composite = let("extent", let("content_at", content_at, extent), if_composite)
+        return let("shape", f"{layout}.shapes[slot.type]", f"IF(shape IS NULL, {otherwise}, {composite})")
+
+    is_credible = f"claimed <= length({_PAYLOAD}) div {WORD}" if standard else f"extent.count <= {MAX_ARRAY_LENGTH}L"
+    has_parts = f"extent.count >= 1L AND {is_credible}"
     member = "(i - 1) % size(shape.parts)"
     part = record(
         type=f"CASE WHEN {has_parts} THEN shape.parts[{member}] WHEN extent.count = 0L THEN {_EMPTY} END",
@@ -51,9 +64,11 @@ def _leaf_slots(layout: str, **labels: str) -> str:
         **labels,
     )
     parts = f"transform(sequence(1, IF({has_parts}, int(extent.count), 1)), i -> {part})"
-    opened = f"IF(shape IS NULL, array(slot), {let('extent', let('content_at', content_at, extent), parts)})"
-    return f"""aggregate(array_repeat(0, {layout}.depth), {layout}.slots, (slots, level) ->
-                   flatten(transform(slots, slot -> {let("shape", f"{layout}.shapes[slot.type]", opened)})))"""
+    opened = f"flatten(transform(slots, slot -> {by_shape(parts, 'array(slot)')}))"
+    if standard:
+        words = by_shape("IF(endswith(slot.type, ']'), double(extent.count) * greatest(shape.stride, 1), 0D)", "0D")
+        opened = let("claimed", f"aggregate(slots, 0D, (so_far, slot) -> so_far + greatest({words}, 0D))", opened)
+    return f"aggregate(array_repeat(0, {layout}.depth), {layout}.slots, (slots, level) -> {opened})"
 
 
 def json_object(layout: str, payloads: str) -> str:
@@ -79,9 +94,9 @@ def decodes(layout: str, payloads: str) -> str:
     return f"coalesce({let('payloads', payloads, f'forall({slots}, slot -> {succeeds})')}, false)"
 
 
-def leaves(layout: str, payloads: str, read: Callable[[str, str], str] = typed_value) -> str:
+def leaves(layout: str, payloads: str, read: Callable[[str, str], str] = typed_value, standard: bool = False) -> str:
     """The word and text leaves of one parameter as structs of dotted ``path`` and ``value``; null if any fails."""
-    slots = _leaf_slots(layout, path="concat_ws('.', slot.path, string(i))")
+    slots = _leaf_slots(layout, standard, path="concat_ws('.', slot.path, string(i))")
     leaf = record(path="coalesce(slot.path, '')", value=read(_PAYLOAD, "slot"))
     found = let("payloads", payloads, f"transform(filter({slots}, slot -> NOT slot.type <=> {_EMPTY}), slot -> {leaf})")
     return let("found", found, "CASE WHEN NOT exists(found, leaf -> leaf.value IS NULL) THEN found END")

@@ -1,32 +1,80 @@
-"""Leaf values as the public contract ABI specification defines them: exact, and strict about damage."""
+"""The public contract ABI specification: its JSON form of structs, and exact values that are strict about damage."""
 
-from hexloom.functions import abi_values, wide
+from hexloom.functions import abi_types, abi_values, wide
 from hexloom.functions.payloads import WORD, all_zeros, negated_word
-from hexloom.functions.sql import let
+from hexloom.functions.sql import let, record
 
+# The elementary types, and the punctuation that builds the others from them.
+_KNOWN_PARTS = r"\b(u?int\d*|u?fixed(\d+x\d+)?|bytes\d*|address|bool|string|function)\b|\[\d*\]|[(), ]"
+_MEMBERS = "ARRAY<STRUCT<type: STRING, components: STRING>>"
 
-def exact_value(payload: str, slot: str) -> str:
-    """A word or text slot as exact text; null if it is cut short or its padding is not clean."""
-    bits = f"IF(endswith({slot}.type, 'int'), 256, try_cast(substring_index({slot}.type, 'int', -1) AS INT))"
+
+def spelled_entries(abi: str, side: str) -> str:
+    """An ABI's ``inputs`` or ``outputs``, with every ``tuple`` that has ``components`` written out as ``(T1,T2)``."""
+
+    def mark(text: str) -> str:
+        return record(type=text, components="string(NULL)")
+
+    listed = f"flatten(transform(members, (member, place) -> array({mark("IF(place = 0, '(', ',')")}, member)))"
+    closed = f"concat({listed}, array({mark("concat(')', substr(token.type, 6))")}))"
+    opened = let(
+        "members",
+        f"from_json(token.components, '{_MEMBERS}')",
+        f"IF(startswith(token.type, 'tuple') AND array_size(members) > 0, {closed}, array(token))",
+    )
+    spelled = f"""aggregate(regexp_extract_all({abi}, 'components', 0), array(described),
+                            (tokens, level) -> flatten(transform(tokens, token -> {opened})),
+                            tokens -> array_join(tokens.type, '', '?'))"""
+    entry = record(name="entry.name", type=spelled, indexed="entry.indexed")
+    nested = f"from_json({abi}, '{side} {_MEMBERS}').{side}"
+    return f"zip_with({abi_types.entries(abi, side)}, {nested}, (entry, described) -> {entry})"
+
+
+def up_to_unknown_width(parameters: str, shapes: str = "shapes") -> str:
+    """Placed parameters, of which those behind an inline type that the standard does not know have no source."""
+    is_inline = f"NOT {shapes}[other.type].indirect <=> true"
+    is_unknown = f"{is_inline} AND regexp_replace(other.type, r'{_KNOWN_PARTS}', '') != ''"
+    is_lost = f"entry.source = 0 AND exists(slice(listed, 1, place), other -> other.source = 0 AND {is_unknown})"
+    kept = {name: f"entry.{name}" for name in ("position", "name", "type", "indexed", "source", "origin", "head")}
+    entry = record(**kept | {"source": f"IF({is_lost}, NULL, entry.source)"})
+    return let("listed", parameters, f"transform(listed, (entry, place) -> {entry})")
+
+
+def _number(abi_type: str) -> str:
+    """The integer or fixed-point number in a whole ``word``."""
+    declared = f"try_cast(regexp_extract({abi_type}, r'\\d+', 0) AS SMALLINT)"
+    bits = f"coalesce({declared}, IF(contains({abi_type}, 'int'), 256, 128))"
     negative = let("magnitude", negated_word("word"), f"concat('-', {wide.hex_to_text('magnitude')})")
     integer = f"""CASE
-        WHEN startswith({slot}.type, 'uint') OR substr(word, padding + 1, 1) < '8'
+        WHEN startswith({abi_type}, 'u') OR substr(word, padding + 1, 1) < '8'
             THEN IF({all_zeros("substr(word, 1, padding)")}, {wide.hex_to_text("word")}, NULL)
         WHEN startswith(word, repeat('f', padding)) THEN {negative} END"""
+    places = f"coalesce(try_cast(substring_index({abi_type}, 'x', -1) AS TINYINT), 18)"
+    padded = f"regexp_replace(units, '^-?', concat('$0', repeat(r'\\0', {places})))"
+    pointed = f"regexp_replace({padded}, concat(r'^(-?)0*(\\d+)(\\d{{', {places}, '}})$'), '$1$2.$3')"
+    units = let("padding", f"{WORD} - int({bits} div 4)", integer)
+    return let("units", units, f"IF(contains({abi_type}, 'fixed'), {pointed}, units)")
+
+
+def exact_value(payload: str, slot: str) -> str:
+    """A word or text slot as exact text; null if any of its words is cut short or its padding is not clean."""
+    abi_type, head, origin = f"{slot}.type", f"{slot}.head", f"{slot}.origin"
     fixed_bytes = f"IF({all_zeros('substr(word, used + 1)')}, concat('0x', substr(word, 1, used)), NULL)"
+    used = f"2 * IF({abi_type} = 'function', 24, try_cast(substr({abi_type}, 6) AS SMALLINT))"
     from_word = f"""CASE
-        WHEN octet_length(word) < {WORD} THEN NULL
-        WHEN {slot}.type = 'address' AND startswith(word, repeat('0', 24)) THEN concat('0x', substr(word, 25))
-        WHEN startswith({slot}.type, 'uint') OR startswith({slot}.type, 'int')
-            THEN {let("padding", f"{WORD} - int({bits} div 4)", integer)}
-        WHEN {slot}.type = 'bool' AND word <= lpad('1', {WORD}, '0') THEN string(endswith(word, '1'))
-        WHEN startswith({slot}.type, 'bytes')
-            THEN {let("used", f"2 * try_cast(substr({slot}.type, 6) AS SMALLINT)", fixed_bytes)} END"""
-
-    head, origin = f"{slot}.head", f"{slot}.origin"
-    announced = abi_values.size_at(payload, abi_values.offset_target(payload, head, origin))
-    from_content = f"""CASE WHEN octet_length(digits) = 2 * {announced}
-                       THEN IF({slot}.type = 'bytes', concat('0x', digits), {abi_values.utf8("digits")}) END"""
-    return f"""IF({slot}.type IN ('string', 'bytes'),
-                  {let("digits", abi_values.content(payload, head, origin), from_content)},
-                  {let("word", abi_values.digits_at(payload, head), from_word)})"""
+        WHEN {abi_type} = 'address' AND startswith(word, repeat('0', 24)) THEN concat('0x', substr(word, 25))
+        WHEN {abi_type} RLIKE r'^u?(int\\d*|fixed(\\d+x\\d+)?)$' THEN {_number(abi_type)}
+        WHEN {abi_type} = 'bool' AND word <= lpad('1', {WORD}, '0') THEN string(endswith(word, '1'))
+        WHEN startswith({abi_type}, 'bytes') OR {abi_type} = 'function' THEN {let("used", used, fixed_bytes)} END"""
+
+    padding = f"int(pmod(-announced, {WORD}))"
+    filler = abi_values.digits_at(payload, abi_values.position(f"length_at + {WORD}L + announced"), padding)
+    digits = abi_values.digits_at(payload, f"length_at + {WORD}", "int(announced)")
+    text = let("digits", digits, f"IF({abi_type} = 'bytes', concat('0x', digits), {abi_values.utf8('digits')})")
+    is_whole = abi_values.has_word(payload, f"length_at + announced + {padding}")
+    announced = f"2L * {abi_values.size_at(payload, 'length_at')}"
+    checked = let("announced", announced, f"CASE WHEN {is_whole} AND {all_zeros(filler)} THEN {text} END")
+    return f"""CASE WHEN NOT {abi_values.has_word(payload, head)} THEN NULL
+                    WHEN {abi_types.is_text(abi_type)}
+                        THEN {let("length_at", abi_values.offset_target(payload, head, origin), checked)}
+                    ELSE {let("word", abi_values.digits_at(payload, head), from_word)} END"""

@@ -12,7 +12,7 @@ from hexloom.functions import abi_types
 from hexloom.functions.payloads import WORD, all_zeros, cut, signed_double, unsigned_double
 from hexloom.functions.sql import json_string, let, record
 
-# An array that claims more elements than this is taken for a damaged payload and fails.
+# By the compatible rules, an array that claims more elements than this is taken for damaged and fails.
 MAX_ARRAY_LENGTH = 10_000
 
 _PAST_ANY_END = "2000000000L"
@@ -28,6 +28,11 @@ def digits_at(payload: str, start: str, length: str = str(WORD)) -> str:
     return f"string(substr({payload}, {start}, {length}))"
 
 
+def has_word(payload: str, start: str) -> str:
+    """Whether a whole word lies at position ``start``."""
+    return f"(bigint({start}) + {WORD - 1}L <= length({payload}))"
+
+
 def head_word(payloads: str, slot: str) -> str:
     """The digits of a slot's head."""
     return digits_at(f"get({payloads}, {slot}.source)", f"{slot}.head")

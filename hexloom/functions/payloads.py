@@ -62,14 +62,19 @@ def data_word(position: int, data: str = "data") -> str:
     return cut(data, 3 + WORD * position, WORD)
 
 
+def data_words(data: str = "data") -> str:
+    """A payload's digits in pieces of one word, the last perhaps shorter; empty for null."""
+    return f"regexp_extract_all(coalesce(substr({data}, 3), ''), '.{{1,{WORD}}}', 0)"
+
+
 def word_address(word: str) -> str:
     """The address in the last 40 digits of a whole word or topic."""
     return f"concat('0x', {cut(word, -40, 40)})"
 
 
 def all_zeros(digits: str) -> str:
-    """Whether up to two words of digits are all 0, or absent. Much cheaper than trimming zeros."""
-    return f"startswith(repeat('0', {2 * WORD}), {digits})"
+    """Whether digits are all 0, or absent. Much cheaper than trimming zeros."""
+    return f"({digits} = repeat('0', octet_length({digits})))"
 
 
 def unsigned_double(word: str) -> str:

@@ -6,7 +6,7 @@ integers add limb by limb with Spark's own partial ``sum``. Carries are settled
 a result is printed. Sums stay exact for up to 10^13 terms of 256 bits.
 """
 
-from hexloom.functions.payloads import all_zeros, cut
+from hexloom.functions.payloads import cut
 from hexloom.functions.sql import let, record
 
 LIMBS = 5
@@ -23,7 +23,7 @@ def _each_limb(template: str) -> str:
 
 
 def _fits(digits: str, width: int) -> str:
-    return all_zeros(cut(digits, 1, f"octet_length({digits}) - {width}"))
+    return f"startswith({digits}, repeat('0', octet_length({digits}) - {width}))"
 
 
 def from_hex(digits: str) -> str:

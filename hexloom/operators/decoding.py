@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexloom.functions import abi_decoder, abi_layouts, abi_types, payloads
+from hexloom.functions import abi_decoder, abi_layouts, abi_standard, abi_types, payloads
 from hexloom.functions.sql import named, unless_null
-from hexloom.operators.joins import broadcast_if_small
+from hexloom.operators.joins import join_catalogue
 
 
 @dataclass(frozen=True)
@@ -39,17 +39,21 @@ def place_parameters(
 ) -> DataFrame:
     """Repeat each ABI for each ``placement``, with its ``shapes`` and its entries as placed ``parameters``."""
     placements = ", ".join(f"'{name}'" for name in catalogue.placements)
+    parameters = abi_layouts.placed(entries, where="placement")
+    if standard:
+        abis = abis.withColumn(entries, F.expr(abi_standard.spelled_entries("abi", entries)))
+        parameters = abi_standard.up_to_unknown_width(parameters)
     return (
         abis.selectExpr("*", f"{abi_types.shapes_of(f'{entries}.type', standard)} AS shapes")
         .selectExpr("*", f"explode(array({placements})) AS placement")
-        .selectExpr("*", f"{abi_layouts.placed(entries, where='placement')} AS parameters")
+        .selectExpr("*", f"{parameters} AS parameters")
     )
 
 
 def attach(rows: DataFrame, placed: DataFrame, catalogue: Catalogue, how: str = "inner") -> DataFrame:
     """Join rows to placed fragments by id and placement; ids compare case-sensitively."""
     matches = F.expr(f"{catalogue.row_id} = fragment_id AND {catalogue.row_placement} = placement")
-    return rows.join(broadcast_if_small(placed), matches, how)
+    return join_catalogue(rows, placed, matches, how)
 
 
 def layouts(fragments: DataFrame, catalogue: Catalogue) -> DataFrame:

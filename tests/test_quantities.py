@@ -51,7 +51,7 @@ def _evaluate(spark, expression: str, texts: list[str | None]) -> list:
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_conversions_are_exact_in_any_spelling(spark, settings, ansi, conversion, expected):
     settings({"spark.sql.ansi.enabled": ansi})
-    texts = [form.format(number) for number in _numbers() for form in ("0x{:x}", "0x00{:X}", "0x{:080x}")]
+    texts = [form.format(number) for number in _numbers() for form in ("0x{:x}", "0x00{:X}", "0x{:080x}", "0x{:0400x}")]
     found = _evaluate(spark, conversion("x"), [None, "", "0x", *texts])
     assert found == [None, None, None, *(expected(int(text, 16)) for text in texts)]
 

@@ -1,64 +1,130 @@
-"""The most similar other set for each set, by Jaccard similarity, in time linear in the number of sets."""
+"""The most similar other set for each set, by Jaccard similarity, with a forest of min-hashes.
+
+Each *band* sorts the sets by a sequence of min-hashes (Bawa, Condie and Ganesan, 2005). Sets that agree
+in the first few form a bucket, each further hash splits it, and the members of every such bucket are
+neighbours in that order. So comparing neighbours compares all members of every bucket that has become
+small, however many hashes that took, and no task ever holds a crowded one.
+
+The more hashes a set needs to leave the crowd, the likelier it is parted from a good partner. Each set
+keeps track of that risk, and bands are added until it is small (Aumüller et al., 2019).
+"""
+
+from itertools import count
 
 from pyspark.sql import DataFrame
 
-from hexloom.functions.sql import named
-from hexloom.operators.joins import lookup
-from hexloom.operators.versions import greatest_per_key
-from hexloom.sources.scratch import stage
+from hexloom.functions.sql import let, named, record
+from hexloom.operators.joins import lookup, union_all, with_group_totals
+from hexloom.operators.ordered import SEGMENT_ROWS, segmented
+from hexloom.sources.scratch import Staged
+
+SMALL_BUCKET = 6
+
+_BANDS_PER_PASS = 16
+_HASHES = 16
 
-# Each band of min-hashes gives a bucket per prefix length: long prefixes find close sets, short ones distant sets.
-BANDS = 16
-PREFIX_LENGTHS = (1, 2, 3, 5)
+# Sets up to this size travel as arrays. Larger ones are intersected by a join on their elements.
+_LISTED_ELEMENTS = 256
 
 
-def _candidates(elements: DataFrame) -> DataFrame:
-    """Pairs of sets (``id``, ``other``) with their sizes, from min-hash buckets.
+def _neighbours(elements: DataFrame, kinds: DataFrame, first_band: int, min_similarity: float) -> DataFrame:
+    """Per set and band, its ``partners``, and the ``depth``: the min-hashes that any other needs to share to be one.
 
-    A bucket proposes only its two ends in a random order as partners for its members. That keeps
-    even a bucket that holds most sets linear, while every band draws other partners.
+    A partner's ``similarity`` is null if either set is too large to be listed.
     """
-    width = max(PREFIX_LENGTHS)
-    minimums = ", ".join(f"min(xxhash64(band * {width} + {i}, element))" for i in range(width))
-    bands = (
-        elements.selectExpr("*", f"explode(sequence(1, {BANDS})) AS band")
+    minimums = ", ".join(f"min(hash(band, {place}, code))" for place in range(_HASHES))
+    signatures = (
+        elements.selectExpr("id", "xxhash64(element) AS code")
+        .selectExpr("*", f"explode(sequence({first_band}, {first_band + _BANDS_PER_PASS - 1})) AS band")
         .groupBy("id", "band")
-        .agg(*named(size="count(*)", minimums=f"array({minimums})"))
-    )
-    keys = ", ".join(f"xxhash64(band, slice(minimums, 1, {length}))" for length in PREFIX_LENGTHS)
-    members = bands.selectExpr("id", "size", f"explode(array({keys})) AS bucket")
-    drawn = "struct(xxhash64(bucket, id) AS draw, id AS other, size AS other_size)"
-    ends = members.groupBy("bucket").agg(*named(ends=f"array(min({drawn}), max({drawn}))", members="count(*)"))
-    pairs = lookup(members, ends.where("members > 1"), ["bucket"]).selectExpr("id", "size", "inline(ends)")
-    smaller_first = "sort_array(array(struct(size, id), struct(other_size AS size, other AS id)))"
-    return (
-        pairs.where("id != other")
-        .selectExpr(f"{smaller_first} AS pair")
-        .selectExpr("pair[0].id AS id", "pair[0].size AS size", "pair[1].id AS other", "pair[1].size AS other_size")
+        .agg(*named(signature=f"array(band, {minimums})"))
     )
+    members = lookup(signatures, kinds.selectExpr("id", "struct(id, size, listed, is_open) AS own"), ["id"])
+    order = ["band", "signature", "draw"]
+    ordered = segmented(members.selectExpr("*", "xxhash64(band, id) AS draw"), order, SEGMENT_ROWS)
 
+    over = f"OVER (PARTITION BY segment ORDER BY {', '.join(order)})"
+    following = ", ".join(f"lead(own, {step}) {over}" for step in range(1, SMALL_BUCKET))
+    beyond = ", ".join(f"{way}(signature, {SMALL_BUCKET}, array()) {over}" for way in ("lag", "lead"))
+    depth = "nullif(array_position(zip_with(signature, other, (ours, theirs) -> ours <=> theirs), false), 0) - 1"
+    common = "array_size(array_intersect(own.listed, next.listed))"
+    similarity = let("common", common, "common / (own.size + next.size - common)")
+    partner = record(other="next.id", other_size="next.size", similarity=similarity)
+    comparable = f"least(own.size, next.size) >= {min_similarity} * greatest(own.size, next.size)"
+    wanted = f"filter(following, next -> (own.is_open OR next.is_open) AND {comparable})"
+    compared = f"transform({wanted}, next -> {partner})"
+    return ordered.selectExpr("*", f"array({following}) AS following", f"array({beyond}) AS beyond").selectExpr(
+        "id",
+        "own.size",
+        f"array_max(transform(beyond, other -> coalesce({depth}, double('inf')))) AS depth",
+        f"filter({compared}, partner -> coalesce(partner.similarity, 1) >= {min_similarity}D) AS partners",
+    )
 
-def most_similar(memberships: DataFrame, min_size: int, min_similarity: float) -> DataFrame:
-    """For sets given as rows of (``id``, ``element``), the best ``other`` set found and their exact ``similarity``.
 
-    Equal sets always find each other. Others are found by locality-sensitive hashing, so with high
-    probability. A set is never gathered into one row, whatever its size.
-    """
-    elements = stage(memberships.distinct())
-    fingerprint = (
-        "struct(count(*) AS size, bit_xor(xxhash64(1, element)) AS left, bit_xor(xxhash64(2, element)) AS right)"
+def _scored_pairs(neighbours: DataFrame, elements: DataFrame) -> DataFrame:
+    """All pairs of partners (``id``, ``other``) with their exact ``similarity``."""
+    pairs = neighbours.selectExpr("id", "size", "inline(partners)")
+    smaller_first = "sort_array(array(struct(size, id), struct(other_size AS size, other AS id))).id"
+    large = pairs.where("similarity IS NULL").selectExpr(
+        f"{smaller_first}[0] AS id", f"{smaller_first}[1] AS other", "size + other_size AS sizes"
     )
-    sets = elements.groupBy("id").agg(*named(fingerprint=fingerprint)).where(f"fingerprint.size >= {min_size}")
-    kinds = sets.groupBy("fingerprint").agg(*named(first="min(id)", last="max(id)"))
-    sets = stage(lookup(sets, kinds, ["fingerprint"]).drop("fingerprint"))
-    twins = sets.where("first != last").selectExpr("id", "IF(id = first, last, first) AS other", "1D AS similarity")
-
-    one_of_each = lookup(elements, sets.where("id = first").select("id"), ["id"], "left_semi")
-    pairs = _candidates(one_of_each).where(f"size >= {min_similarity}D * other_size").distinct()
-    of_the_smaller = lookup(pairs, elements, ["id"])
+    of_the_smaller = lookup(large.distinct(), elements, ["id"])
     shared = lookup(of_the_smaller, elements.toDF("other", "element"), ["other", "element"], "left_semi")
-    scored = shared.groupBy(*pairs.columns).agg(*named(similarity="count(*) / (size + other_size - count(*))"))
-    near = scored.where(f"similarity >= {min_similarity}D").selectExpr(
-        "stack(2, id, other, other, id) AS (id, other)", "similarity"
+    joined = shared.groupBy(*large.columns).agg(*named(similarity="count(*) / (sizes - count(*))"))
+    return union_all([pairs.where("similarity IS NOT NULL"), joined])
+
+
+def _with_risks(kinds: DataFrame, sure_from: float, tolerance: float, max_risk: float) -> Staged:
+    """Mark as open the sets for which all bands so far may well have missed a clearly better partner."""
+    better = f"greatest({sure_from}D, best.similarity + {tolerance}D)"
+    missed = f"aggregate(depths, 1D, (so_far, depth) -> so_far * (1 - pow({better}, depth)))"
+    rated = kinds.selectExpr("*", f"IF({better} >= 1, 0D, {missed}) AS risk")
+    metrics = {"misses": "coalesce(sum(IF(is_open, risk, 0)), 0)", "hits": f"count_if(best.similarity >= {sure_from}D)"}
+    return Staged(rated.selectExpr("*", f"risk > {max_risk} AS is_open"), **metrics)
+
+
+def _improved(kinds: DataFrame, neighbours: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sets with the ``best`` partner so far, and the ``depths`` of all bands so far."""
+    both_ways = "stack(2, id, struct(similarity, other), other, struct(similarity, id AS other)) AS (id, offer)"
+    news = union_all([pairs.selectExpr(both_ways), neighbours.select("id", "depth")])
+    found = news.groupBy("id").agg(*named(offer="max(offer)", new_depths="collect_list(depth)"))
+    return lookup(kinds, found, ["id"]).selectExpr(
+        "id", "size", "listed", "greatest(best, offer) AS best", "concat(depths, new_depths) AS depths"
     )
-    return greatest_per_key(twins.unionByName(near), ["id"], ["similarity"]).select("id", "other", "similarity")
+
+
+def most_similar(
+    memberships: DataFrame,
+    min_size: int,
+    min_similarity: float,
+    sure_from: float = 0.6,
+    tolerance: float = 0.1,
+    max_risk: float = 0.025,
+) -> DataFrame:
+    """For sets given as rows of (``id``, ``element``), the best ``other`` set found and their exact ``similarity``.
+
+    Equal sets always find each other. Of the sets whose best similarity is at least ``sure_from``, no
+    more than twice ``max_risk`` are expected to miss it by over ``tolerance``, however many sets there are.
+    """
+    with Staged(memberships.select("id", "element").distinct()) as elements:
+        hashes = {f"hash_{seed}": f"bit_xor(xxhash64({seed}, element))" for seed in (1, 2)}
+        sets = elements.rows.groupBy("id").agg(*named(size="count(*)", **hashes)).where(f"size >= {min_size}")
+        sets = Staged(with_group_totals(sets, ["size", *hashes], "id", first=("min", "id"), last=("max", "id"))).rows
+        of_kinds = lookup(elements.rows, sets.where("id = first").select("id", "size", "last"), ["id"])
+        is_listed = f"size <= {_LISTED_ELEMENTS}"
+        unsearched = of_kinds.groupBy("id", "size").agg(
+            *named(
+                listed=f"IF({is_listed}, collect_list(IF({is_listed}, element, NULL)), NULL)",
+                best=f"max(IF(id = last, NULL, {record(similarity='1D', other='last')}))",
+                depths="CAST(array() AS ARRAY<DOUBLE>)",
+            )
+        )
+        kinds = _with_risks(unsearched, sure_from, tolerance, max_risk)
+        for first_band in count(0, _BANDS_PER_PASS):
+            if kinds.metrics["misses"] <= max_risk * kinds.metrics["hits"]:
+                break
+            with kinds, Staged(_neighbours(of_kinds, kinds.rows, first_band, min_similarity)) as neighbours:
+                pairs = _scored_pairs(neighbours.rows, elements.rows).where(f"similarity >= {min_similarity}D")
+                kinds = _with_risks(_improved(kinds.rows, neighbours.rows, pairs), sure_from, tolerance, max_risk)
+    twins = sets.where("id != first").selectExpr("id", "first AS other", "1D AS similarity")
+    return twins.unionByName(kinds.rows.where("best IS NOT NULL").select("id", "best.*"))

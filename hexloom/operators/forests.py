@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from hexloom.functions.sql import let, named, record
-from hexloom.operators.joins import broadcast_if_small, lookup
+from hexloom.operators.joins import Measured, broadcast_if_small, lookup
 from hexloom.operators.ordered import segmented
 from hexloom.sources.scratch import Staged, stage
 
@@ -24,8 +24,10 @@ Combine = Callable[[str, str], str]
 def _split_crowded(nodes: DataFrame, chunk: Sequence[str]) -> DataFrame:
     """Add ``part``, which deals the nodes of any chunk far above ``CHUNK_NODES`` out to parts of about that size."""
     keyed = nodes.selectExpr("*", f"xxhash64({', '.join(chunk)}) AS chunk_key")
-    crowded = stage(keyed.groupBy("chunk_key").count().where(f"count > {4 * CHUNK_NODES}"))
-    return lookup(keyed, broadcast_if_small(crowded), ["chunk_key"], "left").selectExpr(
+    crowded = Measured(keyed.groupBy("chunk_key").count().where(f"count > {4 * CHUNK_NODES}"))
+    if not crowded.metrics["size"]:
+        return nodes.selectExpr("*", "0L AS part")
+    return lookup(keyed, broadcast_if_small(crowded.rows), ["chunk_key"], "left").selectExpr(
         "* EXCEPT (chunk_key, count)", f"pmod(xxhash64(id), count div {CHUNK_NODES}) AS part"
     )
 
@@ -36,8 +38,11 @@ def _chunks(nodes: DataFrame, chunk: Sequence[str], order: str) -> DataFrame:
     return nodes.groupBy(*chunk).agg(*named(members=f"sort_array(collect_set(struct({fields})))"))
 
 
-def _climb_in_chunks(nodes: DataFrame, chunk: Sequence[str], order: str, combine: Combine) -> DataFrame:
-    """Fold each ``value`` up to the top of its chunk, and point ``parent`` at whatever lies above that."""
+def _climb_in_chunks(nodes: DataFrame, chunk: Sequence[str], order: str, combine: Combine, **further: str) -> DataFrame:
+    """Fold each ``value`` up to the top of its chunk, and point ``parent`` at whatever lies above that.
+
+    ``further`` columns are given as arrays with one entry for each of a chunk's ``members``.
+    """
     climbed = record(parent="above.parent", value=combine("above.value", "member.value"))
     alone = record(parent="member.parent", value="member.value")
     step = let(
@@ -46,10 +51,11 @@ def _climb_in_chunks(nodes: DataFrame, chunk: Sequence[str], order: str, combine
     nothing = f"transform(slice(members, 1, 0), member -> {alone})"
     paths = let("ids", "members.id", f"aggregate(members, {nothing}, (done, member) -> concat(done, array({step})))")
     carried = [f"members.`{name}`" for name in nodes.columns if name not in (*chunk, "parent", "value")]
+    arrays = {"members": "members", "path": paths, **further}
     return (
         _chunks(nodes, chunk, order)
-        .selectExpr(*chunk, f"inline(arrays_zip(members, {paths})) AS (members, path)")
-        .selectExpr(*chunk, *carried, "path.parent", "path.value")
+        .selectExpr(*chunk, f"inline(arrays_zip({', '.join(arrays.values())})) AS ({', '.join(arrays)})")
+        .selectExpr(*chunk, *carried, "path.parent", "path.value", *further)
     )
 
 
@@ -97,6 +103,50 @@ def fold_paths(
     return _jump(nodes, settled.rows, scope, combine).selectExpr("* EXCEPT (parent)", "parent IS NOT NULL AS is_looped")
 
 
+def _summed_upwards(own: str) -> str:
+    """For each of a chunk's ``members``, the sum of ``own`` over itself and the members below it."""
+    from_children = "aggregate(done, 0L, (so_far, child) -> so_far + IF(child.link = member.id, child.total, 0L))"
+    step = record(link="member.link", total=f"{own} + {from_children}")
+    nothing = f"transform(slice(members, 1, 0), member -> {record(link='member.link', total='0L')})"
+    return f"aggregate(reverse(members), {nothing}, (done, member) -> concat(array({step}), done)).total"
+
+
+def fold_paths_and_count(
+    nodes: DataFrame, combine: Combine, scope: Sequence[str], chunk: Sequence[str], order: str
+) -> DataFrame:
+    """The folded values of :func:`fold_paths` in a forest without loops, and each node's number of ``descendants``.
+
+    These are counted upwards inside the chunks. What hangs below a node in other chunks is summed up
+    while the pointers double, and only the chunks with such nodes are gone through again.
+    """
+    key, linked = [*scope, "id"], _split_crowded(nodes.selectExpr("*", "parent AS link"), [*scope, *chunk])
+    columns, chunk = [name for name in nodes.columns if name != "parent"], [*scope, *chunk, "part"]
+
+    def passed_up(rows: DataFrame, amount: str) -> DataFrame:
+        sums = rows.where("parent IS NOT NULL").groupBy(*scope, "parent").agg(*named(passed=f"sum({amount})"))
+        return sums.withColumnRenamed("parent", "id")
+
+    def double(rows: DataFrame) -> DataFrame:
+        jumped = lookup(_jump(rows, rows, scope, combine), passed_up(rows, "hanging"), key, "left")
+        return jumped.selectExpr("* EXCEPT (hanging, passed)", "hanging + coalesce(passed, 0) AS hanging")
+
+    in_chunks = _climb_in_chunks(linked, chunk, order, combine, subtree=_summed_upwards("1L"))
+    climbed = Staged(in_chunks, open="count(parent)")
+    if not climbed.metrics["open"]:
+        return climbed.rows.selectExpr(*columns, "subtree - 1 AS descendants")
+    inner = lookup(climbed.rows, passed_up(climbed.rows, "1L"), key)
+    settled = _until_settled(inner.selectExpr(*chunk, "id", "parent", "value", "passed AS hanging"), double)
+    if not settled.metrics["nodes"]:
+        return climbed.rows.selectExpr(*columns, "subtree - 1 AS descendants")
+
+    affected = lookup(climbed.rows.select(*chunk, order, "id", "link"), settled.rows.select(*chunk), chunk, "left_semi")
+    seeded = _chunks(lookup(affected, settled.rows.select(*key, "hanging"), key, "left"), chunk, order)
+    sums = _summed_upwards("coalesce(member.hanging, 0L)")
+    beyond = seeded.selectExpr(*scope, f"inline(arrays_zip(members.id, {sums})) AS (id, beyond)")
+    counted = lookup(_jump(climbed.rows, settled.rows, scope, combine), beyond.where("beyond > 0"), key, "left")
+    return counted.selectExpr(*columns, "subtree - 1 + coalesce(beyond, 0) AS descendants")
+
+
 def longest_descents(nodes: DataFrame, scope: Sequence[str], order: str, chunk_nodes: int = CHUNK_NODES) -> DataFrame:
     """Add to distinct nodes the ``steps`` of the longest path through children, and the ``tip`` at its end.
 

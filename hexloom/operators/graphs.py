@@ -11,6 +11,7 @@ from hexloom.sources.scratch import Staged, stage
 
 _ITERATIONS_PER_STAGE = 5
 _DEAD_ENDS = "-1L"
+EDGES_PER_PART = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -39,43 +40,54 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _transitions(edges: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+def _transitions(edges: DataFrame, nodes: DataFrame, size: int, edges_per_part: int) -> DataFrame:
     """The ``share`` of its score that each numbered ``source`` passes to each ``target``.
 
     A node without targets spreads its score over all nodes. The joint score of such dead ends is held
-    by one extra node, which gets a copy of every edge into them and has an edge to every node.
+    by one extra node, which gets a copy of every edge into them and has an edge to every node. Each edge
+    lies in one ``part`` of its source's edges, and knows how many ``parts`` its target has.
     """
-    from_nodes = lookup(edges, nodes.toDF("source", "outgoing", "sender"), ["source"])
-    followed = from_nodes.selectExpr("sender AS source", "target AS node", "double(weight) / outgoing AS share")
-    spread = nodes.selectExpr("*", f"{_DEAD_ENDS} AS source", f"1D / {max(size, 1)} AS share")
+    dead_end_parts = size // edges_per_part + 1
+    from_nodes = lookup(edges, nodes.toDF("source", "outgoing", "source_parts", "sender"), ["source"])
+    followed = from_nodes.selectExpr(
+        "sender AS source", "source_parts", "target AS node", "double(weight) / outgoing AS share"
+    )
+    spread = nodes.selectExpr(
+        "*", f"{_DEAD_ENDS} AS source", f"{dead_end_parts}L AS source_parts", f"1D / {max(size, 1)} AS share"
+    )
+    both_ends = f"number, parts, share, {_DEAD_ENDS}, {dead_end_parts}L, IF(outgoing IS NULL, share, 0D)"
     arrows = union_all([lookup(followed, nodes, ["node"]), spread]).selectExpr(
-        "source", f"stack(2, number, share, {_DEAD_ENDS}, IF(outgoing IS NULL, share, 0D)) AS (target, share)"
+        "source", "pmod(hash(node), source_parts) AS part", f"stack(2, {both_ends}) AS (target, parts, share)"
     )
-    merged = arrows.groupBy("source", "target").agg(*named(share="sum(share)"))
+    merged = arrows.groupBy("source", "part", "target", "parts").agg(*named(share="sum(share)"))
     return merged.where(f"share > 0 OR source = {_DEAD_ENDS}")
 
 
-def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def pagerank(
+    edges: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_part: int = EDGES_PER_PART
+) -> DataFrame:
     """The ``score`` of each ``node`` on distinct edges (``source``, ``target``, ``weight``), from a uniform start.
 
     An iteration is one join and one aggregate on node numbers, and needs no total to be fetched in between.
+    The edges of a busy node are split into parts of about ``edges_per_part``, and each gets a copy of its score.
     """
     ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
-    weights = ends.groupBy("node").agg(*named(outgoing="sum(weight)"))
+    weights = ends.groupBy("node").agg(*named(outgoing="sum(weight)", parts=f"count(weight) div {edges_per_part} + 1"))
     nodes = Staged(weights.selectExpr("*", "monotonically_increasing_id() AS number"), size="count(*)")
-    transitions = stage(_transitions(edges, nodes.rows, nodes.metrics["size"]))
+    transitions = stage(_transitions(edges, nodes.rows, nodes.metrics["size"], edges_per_part))
 
     received = f"sum(share * ({damping!r}D * score + IF(source = {_DEAD_ENDS}, 1D - {damping!r}D, 0D)))"
-    scores, staged = transitions.where(f"source = {_DEAD_ENDS}").selectExpr("target", "share AS score"), None
+    uniform, staged = transitions.where(f"source = {_DEAD_ENDS}"), None
+    scores = uniform.groupBy("target", "parts").agg(*named(score="sum(share)"))
     for iteration in range(1, iterations + 1):
-        passed_on = lookup(transitions, scores.toDF("source", "score"), ["source"])
-        scores = passed_on.groupBy("target").agg(*named(score=received))
+        copies = scores.selectExpr("target AS source", "explode(sequence(0L, parts - 1)) AS part", "score")
+        scores = lookup(transitions, copies, ["source", "part"]).groupBy("target", "parts").agg(*named(score=received))
         if iteration % _ITERATIONS_PER_STAGE == 0 and iteration < iterations:
             previous, staged = staged, Staged(scores)
             scores = staged.rows
             if previous:
                 previous.discard()
-    return nodes.rows.join(scores.toDF("number", "score"), "number").select("node", "score")
+    return nodes.rows.join(scores.selectExpr("target AS number", "score"), "number").select("node", "score")
 
 
 def earliest_arrivals(moves: DataFrame, start: str, max_hops: int) -> DataFrame:
@@ -87,15 +99,15 @@ def earliest_arrivals(moves: DataFrame, start: str, max_hops: int) -> DataFrame:
     """
     if max_hops < 1:
         raise ValueError("max_hops must be at least 1")
-    moves = stage(moves.where(F.col("target") != start))
-    usable, improvements = moves.where(F.col("source") == start), []
-    for hops in range(1, max_hops + 1):
-        arrivals = union_all([usable.selectExpr("target AS node", "time", f"{hops} AS hops"), *improvements])
-        first = arrivals.groupBy("node").agg(*named(first="min(struct(time, hops))")).selectExpr("node", "first.*")
-        improved = Staged(first.where(f"hops = {hops}"), nodes="count(*)")
-        improvements.append(improved.rows)
-        if not improved.metrics["nodes"]:
-            break
-        frontier = improved.rows.selectExpr("node AS source", "time AS since")
-        usable = lookup(moves, frontier, ["source"]).where("time > since")
+    with Staged(moves.where(F.col("target") != start)) as onward:
+        usable, improvements = onward.rows.where(F.col("source") == start), []
+        for hops in range(1, max_hops + 1):
+            arrivals = union_all([usable.selectExpr("target AS node", "time", f"{hops} AS hops"), *improvements])
+            first = arrivals.groupBy("node").agg(*named(first="min(struct(time, hops))")).selectExpr("node", "first.*")
+            improved = Staged(first.where(f"hops = {hops}"), nodes="count(*)")
+            improvements.append(improved.rows)
+            if not improved.metrics["nodes"]:
+                break
+            frontier = improved.rows.selectExpr("node AS source", "time AS since")
+            usable = lookup(onward.rows, frontier, ["source"]).where("time > since")
     return union_all(improvements).groupBy("node").agg(*named(hops="min(hops)", time="min(time)"))

@@ -38,7 +38,7 @@ def trailing_senders(summaries: DataFrame, days: int = 7) -> DataFrame:
 
 def approx_active_senders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily and seven-day active senders per chain, from one stored HyperLogLog summary per chain and day."""
-    lake, block = Lake(spark, data_dir), ["chain", "block_hash"]
+    lake, block = Lake.of(spark, data_dir), ["chain", "block_hash"]
     sketch = f"hll_sketch_agg(from_address, {SENDER_SKETCH_BITS})"
     per_block = lake.across_chains("transactions").groupBy(*block).agg(*named(senders=sketch))
     summaries = (
@@ -51,7 +51,7 @@ def approx_active_senders(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def approx_gas_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10th, 50th, 90th and 99th percentile of the gas prices paid on each day."""
-    lake, percents = Lake(spark, data_dir), (10, 50, 90, 99)
+    lake, percents = Lake.of(spark, data_dir), (10, 50, 90, 99)
     prices = (
         lake.table("raw_transactions")
         .where(f"NOT {is_blank('effective_gas_price')}")
@@ -77,7 +77,7 @@ def approx_heavy_calls(spark: SparkSession, data_dir: str, share: float = 0.005)
     Frequent-item sketches are merged in two steps, so that no task receives one from every input split.
     The cut lies a tenth below ``share``, which is more than the sketch can be off by default.
     """
-    calls = Lake(spark, data_dir).table("raw_traces").selectExpr(
+    calls = Lake.of(spark, data_dir).table("raw_traces").selectExpr(
         f"concat({payloads.whole_selector()}, to_address) AS pair",
         f"pmod(hash(_metadata.file_path, _metadata.file_block_start), {SKETCH_MERGE_GROUPS}) AS merge_group",
     )

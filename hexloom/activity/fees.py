@@ -20,7 +20,7 @@ def block_fee_split(spark: SparkSession, data_dir: str) -> DataFrame:
     A tip is the effective gas price less the base fee, but at least 0. Blocks without a base fee are left
     out.
     """
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     blocks = (
         lake.table("raw_blocks")
         .where(f"NOT {is_blank('base_fee_per_gas')}")
@@ -76,7 +76,7 @@ def rollup_fee_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     formula = f"{to_double('l1_gas_used')} * {to_double('l1_gas_price')} * {decimal_text_to_double('l1_fee_scalar')}"
     transactions = latest_versions(
-        Lake(spark, data_dir).across_chains("transactions", LAYER_TWO_CHAINS),
+        Lake.of(spark, data_dir).across_chains("transactions", LAYER_TWO_CHAINS),
         ["chain", "transaction_hash"],
         f"coalesce({payloads.whole_selector()}, '') AS selector",
         f"{to_double('gas_used')} * {to_double('gas_price')} AS execution",

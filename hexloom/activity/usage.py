@@ -17,7 +17,7 @@ def chain_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the last mined version of a transaction counts, whatever its status. Fees are gas times the
     effective price, or the offered one where that is unknown, plus any fee for posting to the main chain.
     """
-    lake, block = Lake(spark, data_dir), ["chain", "block_hash"]
+    lake, block = Lake.of(spark, data_dir), ["chain", "block_hash"]
     transactions = latest_versions(
         lake.across_chains("transactions"),
         ["chain", "transaction_hash"],
@@ -58,7 +58,7 @@ def chain_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each week's first-time senders, the share with a successful transaction in each later week."""
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     transactions = latest_versions(lake.table("raw_transactions"), ["transaction_hash"], "from_address", "status")
     appearances = transactions.where("status = '0x1'").select("block_hash", "from_address").distinct()
     timed = lookup(appearances, block_times(lake.table("raw_blocks")), ["block_hash"])
@@ -77,7 +77,7 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the last mined version counts, with the logs and traces of that block.
     """
-    lake, key = Lake(spark, data_dir), ["transaction_hash", "block_hash"]
+    lake, key = Lake.of(spark, data_dir), ["transaction_hash", "block_hash"]
     transactions = latest_versions(
         lake.table("raw_transactions"),
         ["transaction_hash"],

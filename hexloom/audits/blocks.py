@@ -18,7 +18,7 @@ def block_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     ``gap_seconds`` runs from the latest block just below a gap to the earliest just above it.
     """
     blocks = (
-        Lake(spark, data_dir)
+        Lake.of(spark, data_dir)
         .across_chains("blocks")
         .selectExpr("chain", HEIGHT, f"{to_long('`timestamp`')} AS seconds")
     )
@@ -45,7 +45,7 @@ def block_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     A block is complete if its transactions' gas adds up to the header's, their indexes have no holes, and
     each has a top call among the traces.
     """
-    lake, key = Lake(spark, data_dir), ["transaction_hash", "block_hash"]
+    lake, key = Lake.of(spark, data_dir), ["transaction_hash", "block_hash"]
     transactions = lake.table("raw_transactions").groupBy(*key).agg(
         *named(place=f"max({to_long('transaction_index')})", gas=f"max({to_long('gas_used')})")
     )
@@ -83,7 +83,7 @@ def fork_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     ``confirmations`` counts the steps to the farthest descendant, ``tip_hash``. Later arrival, then the
     greater hash, settles ties between rivals.
     """
-    raw = Lake(spark, data_dir).across_chains("blocks")
+    raw = Lake.of(spark, data_dir).across_chains("blocks")
     blocks = raw.selectExpr("chain", "block_hash AS id", "parent_hash AS parent", HEIGHT, "arrived_at").distinct()
     descents = stage(longest_descents(blocks, ["chain"], "block_number"))
     winners = descents.groupBy("chain", "block_number").agg(*named(winner="max(struct(steps, arrived_at, id)).id"))

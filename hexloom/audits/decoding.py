@@ -41,7 +41,7 @@ def decode_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``outcome`` is ``decoded``, ``no_fragment`` (plain payments too), ``null_abi``, ``bad_abi`` for one
     that is not readable, or ``bad_parameter``.
     """
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     layouts = _staged_layouts(lake)
 
     def outcomes(entity: Entity) -> DataFrame:
@@ -68,7 +68,7 @@ def decode_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     An item counts once however many fragments match it. Calls without a payload and items whose block is
     absent are left out.
     """
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     layouts = _staged_layouts(lake)
 
     def items(entity: Entity) -> DataFrame:
@@ -99,7 +99,7 @@ def merge_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A key is *repeated* if it has several rows, *forked* if they lie in several blocks, and *ambiguous* if
     they have several signatures. Merges update all rows of a key alike, so these are the rows to watch.
     """
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
 
     def keyed_rows(entity: Entity) -> DataFrame:
         columns = list(dict.fromkeys([*entity.merge_key, *entity.identity]))
@@ -139,7 +139,7 @@ def selector_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``conflict`` is the gravest difference: ``types``, ``indexed`` flags, ``names``, or else ``cosmetic``.
     """
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     conflicts = {"types": "inputs.type", "indexed": "inputs.indexed", "names": "inputs.name"}
     first_conflict = " ".join(f"WHEN min({part}) != max({part}) THEN '{name}'" for name, part in conflicts.items())
 
@@ -187,7 +187,7 @@ def unknown_selector_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     It shows which descriptions are worth fetching first. ``is_listed`` marks selectors whose only fragments
     are unreadable.
     """
-    selectors = undescribed_calls(Lake(spark, data_dir), "to_address", HEIGHT).groupBy("selector", "is_listed").agg(
+    selectors = undescribed_calls(Lake.of(spark, data_dir), "to_address", HEIGHT).groupBy("selector", "is_listed").agg(
         *named(
             calls="count(*)",
             fewer_calls="-count(*)",

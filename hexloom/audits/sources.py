@@ -6,7 +6,6 @@ from hexloom.functions import payloads, quantities
 from hexloom.functions.sql import named
 from hexloom.operators.joins import lookup, union_all
 from hexloom.operators.versions import block_times
-from hexloom.session import concurrently
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import BLOCKS, ENTITIES, LOGS, MODELS, Entity
 
@@ -41,8 +40,8 @@ def raw_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Stops with a clear message if a source lacks a declared column or has it with another type.
     """
-    lake = Lake(spark, data_dir)
-    concurrently(spark, lake.check, sorted({model.source for model in MODELS}))
+    lake = Lake.of(spark, data_dir)
+    lake.check(lake.sources(MODELS, with_fragments=False))
     times = block_times(lake.across_chains("blocks"), ["chain", "block_hash"])
     deliveries = union_all(_deliveries(lake, entity) for entity in ENTITIES.values())
     rows = lookup(deliveries, times, ["chain", "block_hash"], "left")
@@ -64,7 +63,7 @@ def raw_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_trace_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call's value as exact text, as a decimal and as the stored tables' double, which may be lossy."""
-    traces = Lake(spark, data_dir).table("raw_traces").select("trace_hash", "block_hash", "value").distinct()
+    traces = Lake.of(spark, data_dir).table("raw_traces").select("trace_hash", "block_hash", "value").distinct()
     return traces.selectExpr(
         "trace_hash",
         "block_hash",

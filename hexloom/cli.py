@@ -5,26 +5,29 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 import hexloom
-from hexloom.operators.merge import compact
+from hexloom.operators.merge import SMALL_FILE_BYTES, compact
 from hexloom.plans import repairs
 from hexloom.plans.figures import backlog
 from hexloom.plans.models import Warehouse
 from hexloom.plans.runner import run_models
+from hexloom.plans.targets import refresh_drift
 from hexloom.plans.user_models import USER_MODELS, load_sql_models
 from hexloom.session import DEFAULT_THREADS, build_session
 from hexloom.sources.lake import CatalogLake, Lake
-from hexloom.sources.registry import CHAINS, ENTITIES, SOURCE_SCHEMAS, find_model
+from hexloom.sources.registry import CHAINS, ENTITIES, MODELS, find_model
+from hexloom.sources.settings import Settings
 from hexloom.sources.tables import materialize
 from hexloom.streaming import decoded, summaries
-from hexloom.streaming.feeds import LiveLake
+from hexloom.streaming.chains import DECODED_STREAMS, ChainStreams
+from hexloom.streaming.feeds import LiveCatalogLake, LiveLake
 
-STREAMS = {
-    "logs": decoded.DecodedLogs,
-    "transactions": decoded.DecodedTransactions,
-    "traces": decoded.DecodedTraces,
+JOB_PACKAGES = ("activity", "audits", "calls", "learning", "markets", "networks", "parameters", "plans", "tokens")
+
+OTHER_STREAMS = {
     "fragment-backfill": decoded.FragmentBackfill,
     "blocks-by-height": summaries.BlocksByHeight,
     "hourly-events": summaries.HourlyContractEvents,
@@ -32,22 +35,26 @@ STREAMS = {
 }
 
 
-def find_jobs() -> dict[str, Callable]:
-    """All jobs by name: the public functions whose first parameters are ``spark`` and ``data_dir``."""
-    found = pkgutil.walk_packages(hexloom.__path__, "hexloom.")
-    modules = [importlib.import_module(module.name) for module in found if not module.name.endswith("__main__")]
+def find_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Callable]:
+    """The jobs of some packages by name: the public functions whose first parameters are ``spark`` and ``data_dir``."""
+    parents = (importlib.import_module(f"hexloom.{name}") for name in packages)
+    found = (module for parent in parents for module in pkgutil.iter_modules(parent.__path__, f"{parent.__name__}."))
     return {
         name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
+        for module in found
+        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
+def _warehouse(lake: Lake, arguments: argparse.Namespace) -> Warehouse:
+    return Warehouse(lake.spark, arguments.out, lake.settings)
+
+
 def _run(lake: Lake, arguments: argparse.Namespace) -> int:
     outcomes = run_models(
         lake,
-        Warehouse(lake.spark, arguments.out),
+        _warehouse(lake, arguments),
         arguments.chains,
         arguments.models,
         full_refresh=arguments.full_refresh,
@@ -62,44 +69,58 @@ def _run(lake: Lake, arguments: argparse.Namespace) -> int:
 
 
 def _check(lake: Lake, arguments: argparse.Namespace) -> None:
-    for source in SOURCE_SCHEMAS:
-        lake.check(source)
-        print(f"{source}: ok")
+    for source in lake.sources(model for model in MODELS if model.chain in arguments.chains):
+        lake.check([source])
+        print(f"{source.name}: ok")
 
 
 def _add_late_rows(lake: Lake, arguments: argparse.Namespace) -> None:
-    added = repairs.add_late_rows(lake, Warehouse(lake.spark, arguments.out), arguments.chain, arguments.model)
+    added = repairs.add_late_rows(lake, _warehouse(lake, arguments), arguments.chain, arguments.model)
     print(f"{added.count()} rows added")
 
 
 def _roll_back(lake: Lake, arguments: argparse.Namespace) -> None:
-    deleted = repairs.roll_back_replaced_blocks(lake, Warehouse(lake.spark, arguments.out), arguments.chain)
+    deleted = repairs.roll_back_replaced_blocks(lake, _warehouse(lake, arguments), arguments.chain)
     deleted.groupBy("model").sum("deleted_rows").show()
 
 
 def _replay_blocks(lake: Lake, arguments: argparse.Namespace) -> None:
-    repairs.replay_blocks(lake, Warehouse(lake.spark, arguments.out), arguments.chain, arguments.since)
+    repairs.replay_blocks(lake, _warehouse(lake, arguments), arguments.chain, arguments.since)
 
 
 def _status(lake: Lake, arguments: argparse.Namespace) -> None:
-    backlog(lake, Warehouse(lake.spark, arguments.out), arguments.chain).show()
+    backlog(lake, _warehouse(lake, arguments), arguments.chain).show()
+
+
+def _drift(lake: Lake, arguments: argparse.Namespace) -> None:
+    differences = refresh_drift(lake, _warehouse(lake, arguments), arguments.chain, arguments.development)
+    materialize(differences, "drift", arguments.development).groupBy("model", "change").count().show()
 
 
 def _compact(lake: Lake, arguments: argparse.Namespace) -> None:
     for entity in ENTITIES:
-        compact(Warehouse(lake.spark, arguments.out).table(find_model(arguments.chain, entity)).current())
+        stored = _warehouse(lake, arguments).table(find_model(arguments.chain, entity)).current()
+        compact(stored, arguments.small_file_bytes)
 
 
 def _stream(lake: Lake, arguments: argparse.Namespace) -> None:
-    job = STREAMS[arguments.name](lake, f"{arguments.out}/streams/{arguments.name}")
+    root, feed = f"{arguments.out}/streams", LiveCatalogLake if arguments.catalog else LiveLake
+    if set(arguments.names) <= set(DECODED_STREAMS):
+        job = ChainStreams(lake, root, arguments.chains, arguments.names)
+    elif len(arguments.names) == len(arguments.chains) == 1:
+        lake = replace(lake, main_chain=arguments.chains[0])
+        job = OTHER_STREAMS[arguments.names[0]](lake, f"{root}/{lake.main_chain}/{arguments.names[0]}")
+    else:
+        raise ValueError(f"Only {list(DECODED_STREAMS)} can be streamed together or for several chains")
     trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
-    job.start(LiveLake(lake.spark, arguments.feed or arguments.data), **trigger).awaitTermination()
+    job.run(feed(lake.spark, arguments.feed or arguments.data, lake.settings, lake.main_chain), **trigger)
 
 
 def _job(lake: Lake, arguments: argparse.Namespace) -> None:
-    job, folder = find_jobs()[arguments.name], f"{arguments.out}/jobs/{arguments.name}"
+    job = find_jobs()[arguments.name]
+    folder = f"{arguments.out}/jobs/{arguments.name}" + ("" if arguments.chain == "main" else f"-{arguments.chain}")
     options = {"out_dir": folder} if "out_dir" in inspect.signature(job).parameters else {}
-    materialize(job(lake.spark, arguments.data, **options), "result", folder).show()
+    materialize(job(lake.spark, replace(lake, main_chain=arguments.chain), **options), "result", folder).show()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,8 +129,10 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, action: Callable, summary: str, writes: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary, description=summary)
-        options.set_defaults(action=action, lake=Lake)
+        options.set_defaults(action=action)
         options.add_argument("--data", required=True, help="the folder of the raw tables")
+        options.add_argument("--catalog", action="store_true", help="--data names a database instead")
+        options.add_argument("--settings", type=Settings.load, default=Settings(), help="a TOML file of table names")
         if writes:
             options.add_argument("--out", required=True, help="the folder of the stored tables")
         return options
@@ -125,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--backfill", action="store_true", help="retry undecoded rows instead of adding new ones")
 
     check = command("check", _check, "compare the raw tables with their declared schemas", writes=False)
+    check.add_argument("--chains", nargs="+", choices=CHAINS, default=CHAINS)
 
     late = command("add-late-rows", _add_late_rows, "insert the raw rows that incremental runs passed over")
     late.add_argument("--model", choices=list(ENTITIES), required=True)
@@ -133,15 +157,13 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--since", type=datetime.fromisoformat, required=True, help="a date or time in UTC")
     status = command("status", _status, "show each table's high-water mark and the raw rows that it lacks")
     compaction = command("compact", _compact, "rewrite small files as few clustered ones")
-    for per_chain in (late, rollback, replay, status, compaction):
-        per_chain.add_argument("--chain", choices=CHAINS, default="main")
-    for maintenance in (run, check, late, rollback, replay, status):
-        maintenance.add_argument(
-            "--catalog", dest="lake", action="store_const", const=CatalogLake, help="--data names a database instead"
-        )
+    compaction.add_argument("--small-file-bytes", type=int, default=SMALL_FILE_BYTES, help="larger files stay")
+    drift = command("drift", _drift, "rebuild the tables elsewhere and list what a full refresh would change")
+    drift.add_argument("--development", required=True, help="the folder for the rebuilt tables and the list")
 
-    stream = command("stream", _stream, "keep a table current from files as they land")
-    stream.add_argument("name", choices=list(STREAMS))
+    stream = command("stream", _stream, "keep tables current from files as they land")
+    stream.add_argument("names", nargs="+", choices=[*DECODED_STREAMS, *OTHER_STREAMS])
+    stream.add_argument("--chains", "--chain", nargs="+", choices=CHAINS, default=["main"])
     stream.add_argument("--feed", help="the folder that files land in, if it is not --data")
     stream.add_argument(
         "--every", help="run for good with a batch this often, such as '1 minute'; else catch up and stop"
@@ -149,6 +171,8 @@ def _parser() -> argparse.ArgumentParser:
 
     job = command("job", _job, "run one job and store its result")
     job.add_argument("name", choices=list(find_jobs()), metavar="name")
+    for per_chain in (late, rollback, replay, status, compaction, drift, job):
+        per_chain.add_argument("--chain", choices=CHAINS, default="main")
     commands.add_parser("jobs", help="list the jobs")
     return parser
 
@@ -159,4 +183,5 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, job in find_jobs().items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return 0
-    return arguments.action(arguments.lake(build_session(), arguments.data), arguments) or 0
+    lake = (CatalogLake if arguments.catalog else Lake)(build_session(), arguments.data, arguments.settings)
+    return arguments.action(lake, arguments) or 0

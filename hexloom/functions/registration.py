@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
-from hexloom.functions import abi_decoder, abi_layouts, abi_types, payloads, quantities
+from hexloom.functions import abi_decoder, abi_layouts, abi_types, big_numbers, payloads, quantities
 from hexloom.functions.sql import let
 
 
@@ -26,7 +26,7 @@ def decode_event(abi: str, data: str, topics: str) -> str:
 
 # Name, builder, string parameters and result type of each SQL function.
 _FUNCTIONS = (
-    ("hex_to_text", quantities.to_text, ("quantity",), "STRING"),
+    ("quantity_to_text", quantities.to_text, ("quantity",), "STRING"),
     ("hex_to_long", quantities.to_long, ("quantity",), "BIGINT"),
     ("hex_to_double", quantities.to_double, ("quantity",), "DOUBLE"),
     ("hex_to_decimal", quantities.to_decimal, ("quantity",), "DECIMAL(38, 0)"),
@@ -34,14 +34,17 @@ _FUNCTIONS = (
     ("call_selector", payloads.selector, ("call_input",), "STRING"),
     ("first_topic", payloads.first_topic, ("topics",), "STRING"),
     ("topic_list", payloads.topic_list, ("topics",), "ARRAY<STRING>"),
+    ("data_words", payloads.data_words, ("log_data",), "ARRAY<STRING>"),
     ("decode_call", decode_call, ("abi", "call_input"), "STRING"),
     ("decode_event", decode_event, ("abi", "log_data", "topics"), "STRING"),
 )
 
 
 def register_functions(spark: SparkSession, only: Collection[str] | None = None) -> None:
-    """Create the functions in a session, or ``only`` those named. Spark inlines them into each query.
+    """Create the functions in a session, or ``only`` those named.
 
+    ``hex_to_text`` and ``hex_list_to_text`` take numbers of any width, with or without ``0x``, and run in
+    Python on Arrow batches. Spark inlines all others, and their conversions take only quantities.
     ``decode_call`` and ``decode_event`` work out the ABI's layout for every row, which suits ad hoc
     queries. Whole tables are faster through :mod:`hexloom.operators.decoding`.
     """
@@ -49,3 +52,6 @@ def register_functions(spark: SparkSession, only: Collection[str] | None = None)
         if only is None or name in only:
             head = f"{name}({', '.join(f'{parameter} STRING' for parameter in parameters)})"
             spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {head} RETURNS {result} RETURN {builder(*parameters)}")
+    for name, of_lists in (("hex_to_text", False), ("hex_list_to_text", True)):
+        if only is None or name in only:
+            spark.udf.register(name, big_numbers.hex_to_text_function(of_lists))

@@ -89,7 +89,7 @@ def _fit(
 def gas_used_model(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
     """The gas of each later successful transaction, and its estimate by a log-linear regression on earlier ones."""
     gas_used = f"IF(status = '0x1', nullif({to_long('gas_used')}, 0), NULL)"
-    past, later = _examples(Lake(spark, data_dir), GAS_FEATURES, gas_used, train_until)
+    past, later = _examples(Lake.of(spark, data_dir), GAS_FEATURES, gas_used, train_until)
     labelled = past.groupBy(*GAS_FEATURES).agg(*named(label="avg(ln(outcome))", weight="count(*)"))
     model = _fit(labelled, GAS_FEATURES, LinearRegression(solver="l-bfgs"), penalty=0.3, priors=f"ln({BASE_GAS})")
     return (
@@ -100,7 +100,7 @@ def gas_used_model(spark: SparkSession, data_dir: str, train_until: datetime = T
 def failure_risk_model(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
     """Whether each later transaction failed, and its risk by a logistic regression on earlier ones."""
     failed = "CASE status WHEN '0x0' THEN true WHEN '0x1' THEN false END"
-    past, later = _examples(Lake(spark, data_dir), RISK_FEATURES, failed, train_until)
+    past, later = _examples(Lake.of(spark, data_dir), RISK_FEATURES, failed, train_until)
     labelled = past.groupBy(*RISK_FEATURES, *named(label="double(outcome)")).agg(*named(weight="count(*)"))
     model = _fit(labelled, RISK_FEATURES, LogisticRegression(), penalty=3.0, priors="0D, 1D")
     scored = model.transform(later).withColumn("risk", vector_to_array("probability")[1])

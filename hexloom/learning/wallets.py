@@ -22,7 +22,7 @@ def wallet_segments(spark: SparkSession, data_dir: str, segments: int = 5, min_t
     """Each active wallet's shares of payments, token transfers and trades, and its k-means segment by them."""
     flags = (f"{condition} AS {name}" for name, condition in BEHAVIOURS.items())
     transactions = latest_versions(
-        Lake(spark, data_dir).table("raw_transactions"), ["transaction_hash"], "from_address", *flags
+        Lake.of(spark, data_dir).table("raw_transactions"), ["transaction_hash"], "from_address", *flags
     )
     profiles = transactions.groupBy(*named(wallet="from_address")).agg(
         *named(transactions="count(*)", **{name: f"count_if({name}) / count(*)" for name in BEHAVIOURS})

@@ -49,7 +49,7 @@ def sandwich_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     Within one block and pool, the attacker traded in the victim's direction before it and in the opposite
     direction after it. A swap's trader is the sender of its transaction.
     """
-    lake, transaction = Lake(spark, data_dir), ["transaction_hash", "block_hash"]
+    lake, transaction = Lake.of(spark, data_dir), ["transaction_hash", "block_hash"]
     senders = lake.table("raw_transactions").selectExpr(*transaction, "from_address AS trader").distinct()
     trades = lookup(swaps(lake, "transaction_hash", "pool", "amount0").where("amount0 != 0"), senders, transaction)
     directed = trades.selectExpr("block_hash", "pool", "log_index", "trader", "amount0 > 0 AS pays_in")

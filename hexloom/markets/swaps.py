@@ -56,7 +56,7 @@ def pool_tokens(lake: Lake) -> DataFrame:
 
 def pool_swaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored table of all trades, with the traded tokens, signed amounts and block times."""
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     with_tokens = lookup(swaps(lake), pool_tokens(lake), ["pool"], "left")
     rows = lookup(with_tokens, block_times(lake.table("raw_blocks")), ["block_hash"], "left").select(
         "block_hash",
@@ -75,7 +75,7 @@ def pool_swaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def pool_swap_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open, high, low and close of the price of token0 in token1, and the volumes, per pool and hour with trades."""
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     timed = lookup(_two_sided_swaps(lake), block_times(lake.table("raw_blocks")), ["block_hash"])
     return (
         timed.selectExpr("*", "abs(amount1 / amount0) AS price")
@@ -99,7 +99,7 @@ def transfers_priced_asof(spark: SparkSession, data_dir: str, quote_token: str =
 
     Transfers and prices form one ordered sequence per token, along which the last price is carried.
     """
-    lake, quote = Lake(spark, data_dir), literal(quote_token)
+    lake, quote = Lake.of(spark, data_dir), literal(quote_token)
     quoted_pools = pool_tokens(lake).where(f"(token0 = {quote}) != (token1 = {quote})")
     prices = lookup(_two_sided_swaps(lake), quoted_pools, ["pool"]).selectExpr(
         *_LOG_ORDER,

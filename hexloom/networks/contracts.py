@@ -14,7 +14,8 @@ from hexloom.sources.scratch import stage
 def call_graph_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Weighted PageRank of every address in the graph of successful calls, and its number of distinct callers."""
     edge = "IF(error IS NULL AND to_address != from_address, struct(from_address, to_address), NULL) AS edge"
-    calls = latest_versions(Lake(spark, data_dir).table("raw_traces"), ["trace_hash"], edge).where("edge IS NOT NULL")
+    traces = Lake.of(spark, data_dir).table("raw_traces")
+    calls = latest_versions(traces, ["trace_hash"], edge).where("edge IS NOT NULL")
     edges = stage(
         calls.groupBy(*named(source="edge.from_address", target="edge.to_address")).agg(*named(weight="count(*)"))
     )
@@ -31,6 +32,6 @@ def similar_contracts(
     A twin's descriptions often fit a contract that has none. Partners are found by min-hashing, so the best
     one is very likely but not certain; the Jaccard similarity shown is exact.
     """
-    calls = Lake(spark, data_dir).table("raw_traces").where("type IN ('CALL', 'STATICCALL')")
+    calls = Lake.of(spark, data_dir).table("raw_traces").where("type IN ('CALL', 'STATICCALL')")
     methods = calls.selectExpr("to_address AS id", f"{payloads.whole_selector()} AS element").dropna()
     return most_similar(methods, min_methods, min_similarity).toDF("contract", "similar_contract", "similarity")

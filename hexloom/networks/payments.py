@@ -34,12 +34,12 @@ def payment_components(spark: SparkSession, data_dir: str, max_neighbours: int =
 
     A hub has more than ``max_neighbours`` partners. A component is named after its smallest address.
     """
-    paid = payments(Lake(spark, data_dir))
+    paid = payments(Lake.of(spark, data_dir))
     both_ways = paid.selectExpr("stack(2, source, target, target, source) AS (source, target)")
     neighbours = stage(both_ways.distinct())
     wallets = stage(neighbours.groupBy("source").count().where(f"count <= {max_neighbours}").select("source"))
     links = lookup(neighbours.where("source < target"), wallets, ["source"], "left_semi")
-    links = lookup(links, wallets.toDF("target"), ["target"], "left_semi")
+    links = stage(lookup(links, wallets.toDF("target"), ["target"], "left_semi"))
     labelled = stage(
         wallets.toDF("node")
         .join(graphs.connected_components(links), "node", "left")
@@ -57,5 +57,5 @@ def fund_tracing(
     ``hops`` is the length of the shortest trail, and ``first_block`` the earliest arrival over any trail.
     Amounts play no part.
     """
-    reached = graphs.earliest_arrivals(payments(Lake(spark, data_dir)), wallet, max_hops)
+    reached = graphs.earliest_arrivals(payments(Lake.of(spark, data_dir)), wallet, max_hops)
     return reached.selectExpr("node AS address", "hops", "time.block_number AS first_block")

@@ -4,39 +4,39 @@ A merge first reads only the key columns, to find the files that hold a matching
 files are rewritten, and the whole change becomes visible at once.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
+from posixpath import dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.functions.sql import named
-from hexloom.operators.joins import broadcast_if_small, broadcast_limit, is_small, lookup
-from hexloom.sources.scratch import Staged
-from hexloom.sources.tables import Version
+from hexloom.operators.joins import Measured, broadcast_if_small, broadcast_limit, is_small, lookup
+from hexloom.sources.tables import FILE_OF_ROW, Version
 
 SMALL_FILE_BYTES = 32 * 1024 * 1024
-_HASH_BYTES = 8
+_HASH_BYTES = 16
 
 
-def _located(stored: Version, columns: Sequence[str], within: str = "true") -> DataFrame:
+def _located(stored: Version, columns: Sequence[str]) -> DataFrame:
     """Some expressions over the stored rows, with the name of the ``file`` that holds each row."""
-    return stored.read().where(within).selectExpr(*columns, "_metadata.file_name AS file")
+    return stored.read().selectExpr(*columns, f"{FILE_OF_ROW} AS file")
 
 
-def _matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    return lookup(rows, broadcast_if_small(wanted.distinct()), wanted.columns, "left_semi")
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``wanted`` in all its columns."""
+    side = F.broadcast(wanted) if is_small(wanted) else wanted.distinct().hint("merge")
+    return lookup(rows, side, wanted.columns, "left_semi")
 
 
 def _file_names(located: DataFrame) -> list[str]:
     return [row.file for row in located.select("file").distinct().collect()]
 
 
-def files_holding(stored: Version, wanted: DataFrame, within: str = "true") -> list[str]:
-    """The names of the files with a row that matches ``wanted`` in all its columns.
-
-    ``within`` is a condition that all matching rows are known to meet; it lets the search skip files.
-    """
-    return _file_names(_matching(_located(stored, wanted.columns, within), wanted)) if stored.files else []
+def files_holding(stored: Version, wanted: DataFrame) -> list[str]:
+    """The names of the files with a row that matches ``wanted`` in all its columns."""
+    return _file_names(matching(_located(stored, wanted.columns), wanted)) if stored.files else []
 
 
 def _narrowed(stored: Version, source: DataFrame, column: str) -> Version:
@@ -45,11 +45,11 @@ def _narrowed(stored: Version, source: DataFrame, column: str) -> Version:
     Of a large table, only that column is read and only its hashes are compared. Those of the source
     are usually few enough to broadcast, so that nothing of the table is shuffled.
     """
-    if not stored.files or is_small(stored.read()):
+    if sum(stored.files.values()) <= broadcast_limit(source.sparkSession):
         return stored
     probe = f"xxhash64({column}) AS probe"
-    with Staged(source.selectExpr(probe).distinct()) as probes:
-        return stored.only(_file_names(_matching(_located(stored, [probe]), probes.rows)))
+    with Measured(source.selectExpr(probe).distinct()) as probes:
+        return stored.only(_file_names(matching(_located(stored, [probe]), probes.rows)))
 
 
 def best_per_key(
@@ -67,11 +67,31 @@ def best_per_key(
     return source.groupBy(*keys).agg(*named(changed=changed))
 
 
-def _changes(source: DataFrame, keys: Sequence[str], columns: Sequence[str], prefer: Sequence[str]) -> Staged:
-    return Staged(best_per_key(source, keys, columns, prefer), keys="count(*)")
+def _changes(source: DataFrame, keys: Sequence[str], columns: Sequence[str], prefer: Sequence[str]) -> Measured:
+    return Measured(best_per_key(source, keys, columns, prefer))
+
+
+def _has_few_keys(changes: Measured) -> bool:
+    """Whether hashes of the changes can be broadcast, however large the changed values are."""
+    return _HASH_BYTES * changes.metrics["size"] <= broadcast_limit(changes.rows.sparkSession)
+
 
+def _files_changed_by(part: Version, changes: Measured, keys: Sequence[str]) -> list[str]:
+    """The files with a row that has the key of a change and not yet its values."""
+    columns, key = changes.rows.schema["changed"].dataType.names, f"xxhash64({', '.join(keys)}) AS key_hash"
 
-def _updated(part: Version, changes: Staged, keys: Sequence[str]) -> DataFrame:
+    def values(prefix: str) -> str:
+        return f"xxhash64({', '.join(f'{prefix}{column} IS NULL, {prefix}{column}' for column in columns)})"
+
+    if not part.files:
+        return []
+    offered = changes.rows.selectExpr(key, f"{values('changed.')} AS offered")
+    offered = offered.hint("broadcast" if _has_few_keys(changes) else "merge")
+    held = _located(part, [key, f"{values('')} AS held"])
+    return _file_names(held.join(offered, "key_hash").where("held != offered"))
+
+
+def _updated(part: Version, changes: Measured, keys: Sequence[str]) -> DataFrame:
     """The rows of a part of a table with the changes applied, laid out for writing.
 
     As few rows as possible are shuffled: none if the changes can be broadcast, and only those that
@@ -85,7 +105,7 @@ def _updated(part: Version, changes: Staged, keys: Sequence[str]) -> DataFrame:
 
     if is_small(changes.rows):
         return applied(rows)
-    if _HASH_BYTES * changes.metrics["keys"] > broadcast_limit(rows.sparkSession):
+    if not _has_few_keys(changes):
         return part.table.spread(applied(rows))
     hashes = F.broadcast(changes.rows.select(F.xxhash64(*keys).alias("changed_hash")))
     may_change = F.xxhash64(*keys) == F.col("changed_hash")
@@ -106,8 +126,9 @@ def update_columns(
     ``among`` is a part of the table that is known to hold all matching rows.
     """
     with _changes(source, keys, columns, prefer) as changes:
-        file_names = files_holding(among or stored, changes.rows.select(*keys)) if changes.metrics["keys"] else []
-        if file_names:
+        if not changes.metrics["size"]:
+            return
+        if file_names := _files_changed_by(among or _narrowed(stored, changes.rows, keys[0]), changes, keys):
             stored.change(add=_updated(stored.only(file_names), changes, keys), drop=file_names)
 
 
@@ -133,7 +154,7 @@ def merge_columns(
     if not near.files:
         stored.change(add=as_inserts(source))
         return
-    with Staged(_matching(_located(near, keys), source_keys).distinct(), files="collect_set(file)") as matches:
+    with Measured(matching(_located(near, keys), source_keys).distinct(), files="collect_set(file)") as matches:
         file_names = list(matches.metrics["files"])
         if not file_names:
             stored.change(add=as_inserts(source))
@@ -146,10 +167,17 @@ def merge_columns(
 
 
 def replace_rows(
-    stored: Version, doomed: DataFrame, rows: DataFrame | None = None, within: str = "true", batch_id: int | None = None
+    stored: Version,
+    doomed: DataFrame,
+    rows: DataFrame | None = None,
+    among: Version | None = None,
+    batch_id: int | None = None,
 ) -> None:
-    """Delete the stored rows that match ``doomed`` in all its columns, and add ``rows`` as they are laid out."""
-    keys, file_names = doomed.columns, files_holding(stored, doomed, within)
+    """Delete the stored rows that match ``doomed`` in all its columns, and add ``rows`` as they are laid out.
+
+    ``among`` is a part of the table that is known to hold all matching rows.
+    """
+    keys, file_names = doomed.columns, files_holding(among or stored, doomed)
     if file_names:
         survivors = lookup(stored.only(file_names).read(), broadcast_if_small(doomed.distinct()), keys, "left_anti")
         survivors = survivors if is_small(doomed) else stored.table.spread(survivors)
@@ -163,16 +191,29 @@ def upsert(stored: Version, rows: DataFrame, keys: Sequence[str]) -> None:
     replace_rows(stored, rows.select(*keys), stored.table.spread(rows))
 
 
-def not_stored(stored: Version, rows: DataFrame, keys: Sequence[str], within: str = "true") -> DataFrame:
-    """The rows whose key no stored row has."""
+def not_stored(stored: Version, rows: DataFrame, keys: Sequence[str], arrived: DataFrame | None = None) -> DataFrame:
+    """The rows whose key no stored row has.
+
+    If ``arrived`` lists all their keys and is small, only the stored rows with those are shuffled.
+    """
     if not stored.files:
         return rows
-    return lookup(rows, stored.read().where(within).select(*keys), keys, "left_anti")
+    known = stored.read().select(*keys)
+    known = matching(known, arrived.select(*keys)) if arrived is not None and is_small(arrived) else known
+    return lookup(rows, known, keys, "left_anti")
 
 
-def compact(stored: Version, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
-    """Rewrite the small files that frequent runs leave as few clustered ones. No row changes."""
-    file_names = [name for name, size in stored.file_sizes().items() if size < small_file_bytes]
-    if len(file_names) > 1:
-        rows, table = stored.only(file_names).read(), stored.table
+def compact(
+    stored: Version,
+    small_file_bytes: float = SMALL_FILE_BYTES,
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Rewrite the small files that frequent runs leave as few clustered ones, in each partition that has several.
+
+    No row changes, unless ``fold`` sums rows up.
+    """
+    small = {path: dirname(path).partition("/")[2] for path, size in stored.files.items() if size < small_file_bytes}
+    per_partition = Counter(small.values())
+    if file_names := [path for path, partition in small.items() if per_partition[partition] > 1]:
+        rows, table = fold(stored.only(file_names).read()), stored.table
         stored.change(add=table.spread(rows) if table.cluster_by else rows.hint("rebalance"), drop=file_names)

@@ -4,7 +4,7 @@ Unlike in the decoded tables, a parameter that fails does not affect the others
 trace is paired with every distinct readable ABI of its selector.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from hexloom.functions import abi_decoder, abi_values, payloads
 from hexloom.functions.abi_values import AS_COLUMNS
 from hexloom.functions.sql import let, literal, named, record
 from hexloom.operators.decoding import METHODS
-from hexloom.operators.joins import broadcast_if_small
+from hexloom.operators.joins import join_catalogue
 from hexloom.operators.versions import latest_versions
 from hexloom.parameters.catalogue import placed_parameters
 from hexloom.sources.lake import Lake
@@ -30,8 +30,8 @@ def paired_calls(traces: DataFrame, parameters: DataFrame, payload: str = "input
     Traces whose selector has none of these parameters are dropped before the shuffle.
     """
     calls = traces.selectExpr("trace_hash", "block_hash", f"{payloads.selector()} AS fragment_id", payload)
-    wanted = calls.join(broadcast_if_small(parameters.select("fragment_id")), "fragment_id", "left_semi")
-    return wanted.distinct().join(broadcast_if_small(parameters), "fragment_id")
+    wanted = join_catalogue(calls, parameters.select("fragment_id"), "fragment_id", "left_semi")
+    return join_catalogue(wanted.distinct(), parameters, "fragment_id")
 
 
 def _of_kinds(fragments: DataFrame, kinds: Sequence[str], side: str = "inputs") -> DataFrame:
@@ -57,10 +57,10 @@ def single_parameters(lake: Lake, kind: str) -> DataFrame:
     return _single_values(pairs, payloads.call_digits(), [kind])
 
 
-def one_row_per_leaf(pairs: DataFrame, read: Callable[[str, str], str] = abi_values.typed_value) -> DataFrame:
+def one_row_per_leaf(pairs: DataFrame, leaves: str) -> DataFrame:
     """Each ``leaf`` of each paired parameter; one that fails (not ``ok``) or has no leaves gives a null leaf."""
     return (
-        pairs.selectExpr(*PARAMETER_COLUMNS, f"{abi_decoder.leaves('layout', METHODS.row_payloads, read)} AS leaves")
+        pairs.selectExpr(*PARAMETER_COLUMNS, f"{leaves} AS leaves")
         .selectExpr("*", "leaves IS NOT NULL AS ok")
         .selectExpr(*PARAMETER_COLUMNS, "ok", "explode_outer(leaves) AS leaf")
     )
@@ -69,37 +69,38 @@ def one_row_per_leaf(pairs: DataFrame, read: Callable[[str, str], str] = abi_val
 def parameter_leaves(lake: Lake, kind: str, place: str) -> DataFrame:
     """One row per call and leaf of a composite parameter, placed by SQL over ``leaf.path``."""
     pairs = paired_calls(lake.table("raw_traces"), _of_kinds(lake.fragments("method"), [kind]))
-    return one_row_per_leaf(pairs).selectExpr(*PARAMETER_COLUMNS, place, "leaf.value.*", "ok")
+    leaves = abi_decoder.leaves("layout", METHODS.row_payloads)
+    return one_row_per_leaf(pairs, leaves).selectExpr(*PARAMETER_COLUMNS, place, "leaf.value.*", "ok")
 
 
 def abi_word_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer, address, boolean and fixed-bytes parameters of all calls."""
-    return single_parameters(Lake(spark, data_dir), "word")
+    return single_parameters(Lake.of(spark, data_dir), "word")
 
 
 def abi_text_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``string`` and ``bytes`` parameters of all calls."""
-    return single_parameters(Lake(spark, data_dir), "text").drop("number_value")
+    return single_parameters(Lake.of(spark, data_dir), "text").drop("number_value")
 
 
 def abi_array_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat array parameters of all calls, one row per element; a failed or empty one gives element 0."""
-    return parameter_leaves(Lake(spark, data_dir), "array", "coalesce(int(leaf.path), 0) AS element")
+    return parameter_leaves(Lake.of(spark, data_dir), "array", "coalesce(int(leaf.path), 0) AS element")
 
 
 def abi_tuple_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat tuple parameters of all calls, one row per member; a failed one gives member 0."""
-    return parameter_leaves(Lake(spark, data_dir), "tuple", "coalesce(int(leaf.path), 0) AS member")
+    return parameter_leaves(Lake.of(spark, data_dir), "tuple", "coalesce(int(leaf.path), 0) AS member")
 
 
 def abi_nested_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested parameters of all calls, one row per leaf; a failed or leafless one gives an empty path."""
-    return parameter_leaves(Lake(spark, data_dir), "nested", "coalesce(leaf.path, '') AS path")
+    return parameter_leaves(Lake.of(spark, data_dir), "nested", "coalesce(leaf.path, '') AS path")
 
 
 def trace_return_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words and texts that successful calls returned, by the outputs of their descriptions."""
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     returned = lake.table("raw_traces").where("error IS NULL AND startswith(output, '0x')")
     kinds = ["word", "text"]
     pairs = paired_calls(returned, _of_kinds(lake.fragments("method"), kinds, side="outputs"), "output")
@@ -131,7 +132,7 @@ def multicall_inner_calls(
     ``path`` joins a call's positions with dots, down to ``MAX_BATCH_DEPTH``. A batch that does not decode
     gives no rows.
     """
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     batch_input = f"IF(status = '0x1' AND startswith(input, {literal(batch_selector)}), input, NULL) AS batch_input"
     batches = latest_versions(lake.table("raw_transactions"), ["transaction_hash"], batch_input)
     calls = batches.where("batch_input IS NOT NULL").selectExpr(
@@ -140,8 +141,6 @@ def multicall_inner_calls(
     names = lake.fragments("method").groupBy(*named(selector="fragment_id")).agg(
         *named(hashable_signature="min(hashable_signature)")
     )
-    return (
-        calls.selectExpr("*", f"{payloads.whole_selector()} AS selector")
-        .join(broadcast_if_small(names), "selector", "left")
-        .select("transaction_hash", "path", "depth", "selector", "hashable_signature", "input")
-    )
+    selected = calls.selectExpr("*", f"{payloads.whole_selector()} AS selector")
+    described = join_catalogue(selected, names, "selector", "left")
+    return described.select("transaction_hash", "path", "depth", "selector", "hashable_signature", "input")

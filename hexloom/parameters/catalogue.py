@@ -29,7 +29,7 @@ def placed_parameters(
 
 def abi_fragment_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input of every readable method and event description, with its kind, width and place in the head."""
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     abis = union_all(
         readable_abis(lake.fragments(name)).selectExpr(f"'{name}' AS catalogue", "*") for name in CATALOGUES
     )

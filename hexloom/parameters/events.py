@@ -17,7 +17,7 @@ def abi_event_params(spark: SparkSession, data_dir: str) -> DataFrame:
     ``ok`` tells whether the parameter could be read. Values are shown for words and texts; tuples and
     arrays are only checked.
     """
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     log_index = f"{quantities.to_long('log_index')} AS log_index"
     logs = lake.table("raw_logs").selectExpr("block_hash", log_index, "removed", "topics", "data").distinct()
     pairs = decoding.attach(logs, placed_parameters(lake.fragments("event"), EVENTS), EVENTS)
@@ -44,7 +44,7 @@ def best_fragment_per_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A fragment whose indexed flags match the number of topics wins, then the one known longest.
     """
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     logs = standing_logs(lake.table("raw_logs"), "transaction_hash", "topics", "data")
     decoded = decoding.decode(logs, decoding.layouts(lake.fragments("event"), EVENTS), EVENTS, "decoded_result")
     scored = decoded.selectExpr("*", f"indexed_inputs = {payloads.topic_count()} - 1 AS flags_fit")
@@ -69,7 +69,7 @@ def topic_address_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A topic counts as an address if it is padded like one and is too large to be a small number.
     """
-    logs = standing_logs(Lake(spark, data_dir).table("raw_logs"), "address", HEIGHT, "topics")
+    logs = standing_logs(Lake.of(spark, data_dir).table("raw_logs"), "address", HEIGHT, "topics")
     with_ids = logs.selectExpr("*", f"{payloads.first_topic()} AS event_id")
     mentions = with_ids.selectExpr("*", f"posexplode({payloads.topic_list()}) AS (topic_position, topic)")
     is_address = f"startswith(topic, '0x{'0' * 24}') AND NOT startswith(topic, '0x{'0' * 32}')"

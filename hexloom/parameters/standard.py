@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hexloom.functions import abi_decoder, abi_standard, abi_values, payloads, quantities
 from hexloom.functions.sql import let, record
 from hexloom.operators.decoding import METHODS
+from hexloom.operators.joins import Measured
 from hexloom.parameters.calls import PARAMETER_COLUMNS, one_row_per_leaf, paired_calls
 from hexloom.parameters.catalogue import placed_parameters
 from hexloom.sources.lake import Lake
-from hexloom.sources.scratch import stage
 
 
 def _standard_leaf(payload: str, slot: str) -> str:
@@ -20,6 +20,10 @@ def _standard_leaf(payload: str, slot: str) -> str:
     return let("exact", abi_standard.exact_value(payload, slot), f"CASE WHEN exact IS NOT NULL THEN {leaf} END")
 
 
+def _standard_leaves(layout: str) -> str:
+    return abi_decoder.leaves(layout, METHODS.row_payloads, _standard_leaf, standard=True)
+
+
 def _plainly_agrees(abi_type: str, word: str) -> str:
     """A cheap test that settles most parameters: a whole address or hash, or a ``uint256`` below 2^52."""
     zeros = f"CASE {abi_type} WHEN 'address' THEN 24 WHEN 'uint256' THEN 51 WHEN 'bytes32' THEN 0 END"
@@ -30,11 +34,13 @@ def standard_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every call parameter by the standard, with integers as exact text.
 
     A parameter that is damaged or has no leaves gives one row with an empty path and no value;
-    ``ok`` is false only if it is damaged.
+    ``ok`` is false only if it is damaged: a word of it is cut, its padding is not clean, its arrays claim
+    more than the payload holds, or it has or follows a type of unknown width. A ``tuple`` with
+    ``components`` is shown as the type ``(T1,T2)``.
     """
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     pairs = paired_calls(lake.table("raw_traces"), placed_parameters(lake.fragments("method"), METHODS, standard=True))
-    return one_row_per_leaf(pairs, _standard_leaf).selectExpr(
+    return one_row_per_leaf(pairs, _standard_leaves("layout")).selectExpr(
         *PARAMETER_COLUMNS,
         "coalesce(leaf.path, '') AS path",
         "leaf.value.type AS leaf_type",
@@ -54,19 +60,19 @@ def standard_decode_differences(spark: SparkSession, data_dir: str) -> DataFrame
     ``precision``         an integer whose nearest double is another number
     ``padding``           fixed bytes that are shown with the rest of their word
     """
-    lake, parameter = Lake(spark, data_dir), ["fragment_id", "abi_hash", "position"]
+    lake, parameter = Lake.of(spark, data_dir), ["fragment_id", "abi_hash", "position"]
     compatible = (
         placed_parameters(lake.fragments("method"), METHODS).select(*parameter, "name", "type", "slot", "layout")
     )
     standard = placed_parameters(lake.fragments("method"), METHODS, standard=True)
-    both = stage(compatible.join(standard.selectExpr(*parameter, "layout AS standard_layout"), parameter))
+    standard = standard.selectExpr(*parameter, "slot AS standard_slot", "layout AS standard_layout")
+    both = Measured(compatible.join(standard, parameter)).rows
 
     pairs = paired_calls(lake.table("raw_traces"), both)
     settled = _plainly_agrees("type", abi_values.head_word(METHODS.row_payloads, "slot"))
-    standard_leaves = abi_decoder.leaves("standard_layout", METHODS.row_payloads, _standard_leaf)
-    decoded = pairs.where(f"NOT {settled}").selectExpr(
+    decoded = pairs.where(f"NOT (slot = standard_slot AND {settled})").selectExpr(
         *PARAMETER_COLUMNS,
-        f"map_from_entries({standard_leaves}) AS by_standard",
+        f"map_from_entries({_standard_leaves('standard_layout')}) AS by_standard",
         f"map_from_entries({abi_decoder.leaves('layout', METHODS.row_payloads)}) AS by_tables",
     )
     difference = """CASE
@@ -86,9 +92,10 @@ def standard_decode_differences(spark: SparkSession, data_dir: str) -> DataFrame
         standard_value="exact.text",
         compatible_value="coalesce(stored.text_value, string(stored.number_value))",
     )
-    leaves = (
-        f"map_zip_with(coalesce(by_standard, map()), coalesce(by_tables, map()), (path, exact, stored) -> {compared})"
-    )
+    # A parameter that fails on one side and has no leaves on the other is listed under the empty path.
+    leafless = "coalesce(array_size(map_keys(by_standard)), -1) + coalesce(array_size(map_keys(by_tables)), -1) = -1"
+    sides = f"IF({leafless}, map('', NULL), coalesce(by_standard, map())), coalesce(by_tables, map())"
+    leaves = f"map_zip_with({sides}, (path, exact, stored) -> {compared})"
     return decoded.selectExpr(
         *PARAMETER_COLUMNS, f"inline(filter(map_values({leaves}), leaf -> leaf.difference IS NOT NULL))"
     )

@@ -59,7 +59,7 @@ def typed_event_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Integers are doubles, booleans are booleans, tuples and arrays are JSON text, and the rest is text.
     """
-    lake, root = Lake(spark, data_dir), output_folder(spark, out_dir)
+    lake, root = Lake.of(spark, data_dir), output_folder(spark, out_dir)
     layouts = _column_layouts(lake.fragments("event"))
     logs = standing_logs(lake.table("raw_logs"), "address", "topics", "data")
     decoded = decoding.decode_successes(logs, layouts, EVENTS, "decoded")

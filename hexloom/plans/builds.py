@@ -14,10 +14,9 @@ from hexloom.operators.joins import union_all
 from hexloom.plans.figures import table_figures
 from hexloom.plans.models import Warehouse, flag_decoded, fragment_layouts, rows_to_store, typed_rows
 from hexloom.plans.runner import raise_failures, run_models
-from hexloom.plans.user_models import CONTRACT_CALLS, DAILY_METHOD_USAGE, UserModel, contract_calls
-from hexloom.session import concurrently
+from hexloom.plans.user_models import CONTRACT_CALLS, DAILY_METHOD_USAGE, LOG_NUMBERS, UserModel, contract_calls
 from hexloom.sources.lake import Lake
-from hexloom.sources.registry import CHAINS, FURTHER_CHAINS, TRANSACTIONS, Model, find_model
+from hexloom.sources.registry import CHAINS, ENTITIES, FURTHER_CHAINS, TRANSACTIONS, Model, find_model
 from hexloom.sources.scratch import output_folder
 from hexloom.sources.tables import Table
 
@@ -31,17 +30,17 @@ def build_tables(lake: Lake, chains: Sequence[str], entities: Sequence[str], out
 
 def build_user_model(lake: Lake, model: UserModel, out_dir: str | None = None) -> DataFrame:
     """Bring the decoded tables that a model reads up to date, then replace its table and read that back."""
-    warehouse = Warehouse(lake.spark, out_dir)
-    raise_failures(run_models(lake, warehouse, [model.chain], [*model.reads, model.name], user_models=[model]))
+    warehouse, decoded = Warehouse(lake.spark, out_dir), [name for name in model.reads if name in ENTITIES]
+    raise_failures(run_models(lake, warehouse, [model.chain], [*decoded, model.name], user_models=[model]))
     return warehouse.derived_table(model.chain, model.name).read()
 
 
 def _build(spark: SparkSession, data_dir: str, chain: str, entity: str, out_dir: str | None) -> DataFrame:
-    return build_tables(Lake(spark, data_dir), [chain], [entity], out_dir).read(chain, entity)
+    return build_tables(Lake.of(spark, data_dir), [chain], [entity], out_dir).read(chain, entity)
 
 
 def _build_further(spark: SparkSession, data_dir: str, entity: str, out_dir: str | None) -> DataFrame:
-    return build_tables(Lake(spark, data_dir), FURTHER_CHAINS, [entity], out_dir).read_chains(FURTHER_CHAINS, entity)
+    return build_tables(Lake.of(spark, data_dir), FURTHER_CHAINS, [entity], out_dir).read_chains(FURTHER_CHAINS, entity)
 
 
 def decoded_blocks_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,12 +99,23 @@ def contract_calls_model(spark: SparkSession, data_dir: str, out_dir: str | None
     ``selection`` takes the ``contract``, ``signature``, ``above_block`` and ``limit`` of :func:`contract_calls`.
     """
     model = replace(CONTRACT_CALLS, transform=partial(contract_calls, **selection))
-    return build_user_model(Lake(spark, data_dir), model, out_dir)
+    return build_user_model(Lake.of(spark, data_dir), model, out_dir)
 
 
 def daily_method_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A user's table written in SQL: the successful calls and senders of each method per day."""
-    return build_user_model(Lake(spark, data_dir), DAILY_METHOD_USAGE, out_dir)
+    """A user's table written in SQL: the successful calls and senders of each method per day.
+
+    A transaction that was mined again counts once, in its greatest block.
+    """
+    return build_user_model(Lake.of(spark, data_dir), DAILY_METHOD_USAGE, out_dir)
+
+
+def sql_log_numbers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A user's table written in SQL: the topics, words and whole data of every standing log as exact numbers.
+
+    It reads the raw logs, so it also serves for events that no fragment describes.
+    """
+    return build_user_model(Lake.of(spark, data_dir), LOG_NUMBERS, out_dir)
 
 
 def run_all_models(
@@ -118,7 +128,7 @@ def run_all_models(
     backfill: bool = False,
 ) -> DataFrame:
     """Bring all sixteen decoded tables and the user model up to date, and report what is stored."""
-    lake, warehouse = Lake(spark, data_dir), Warehouse(spark, out_dir)
+    lake, warehouse = Lake.of(spark, data_dir), Warehouse(spark, out_dir)
     outcomes = run_models(lake, warehouse, chains, models, full_refresh=full_refresh, backfill=backfill)
     raise_failures(outcomes)
     return table_figures(warehouse, [(outcome.chain, outcome.model) for outcome in outcomes])
@@ -133,11 +143,12 @@ def _aligned_transactions(model: Model, lake: Lake) -> DataFrame:
 
 def all_chain_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The decoded transactions of all chains in one table with a folder per chain, in the widest layout."""
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     models = sorted((find_model(chain, "transactions") for chain in CHAINS), key=lambda model: -len(model.layout))
-    concurrently(spark, lake.check, {source for model in models for source in model.sources})
+    lake.check(lake.sources(models))
     typed = union_all(_aligned_transactions(model, lake) for model in models)
-    table = Table(spark, f"{output_folder(spark, out_dir)}/all_chain_transactions", TRANSACTIONS.cluster_by, ["chain"])
+    path = f"{output_folder(spark, out_dir)}/all_chain_transactions"
+    table = Table(spark, path, TRANSACTIONS.cluster_by, partition_by={"chain": "chain"})
     table.replace(rows_to_store(typed, TRANSACTIONS, fragment_layouts(lake, TRANSACTIONS), table))
     return flag_decoded(table.read(), TRANSACTIONS)
 

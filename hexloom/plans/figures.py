@@ -1,6 +1,6 @@
 """Figures on what the stored tables hold, and on what they lack."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,18 @@ from hexloom.plans.models import Warehouse, high_water_mark, typed_rows
 from hexloom.session import concurrently
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import ENTITIES, find_model
+from hexloom.sources.tables import Table
 
 
-def _narrow_view(warehouse: Warehouse, chain: str, name: str) -> DataFrame:
-    table = warehouse.table(find_model(chain, name)) if name in ENTITIES else warehouse.derived_table(chain, name)
-    rows = table.read()
+def _read(warehouse: Warehouse, tables: Sequence[tuple[str, str]]) -> dict[tuple[str, str], DataFrame]:
+    stored = [
+        warehouse.table(find_model(chain, name)) if name in ENTITIES else warehouse.derived_table(chain, name)
+        for chain, name in tables
+    ]
+    return dict(zip(tables, concurrently(warehouse.spark, Table.read, stored), strict=True))
+
+
+def _narrow_view(rows: DataFrame, chain: str, name: str) -> DataFrame:
     wanted = {
         "block_number": "double(block_number) AS block_number",
         "hashable_signature": "hashable_signature",
@@ -33,21 +40,30 @@ def stored_rows(warehouse: Warehouse, tables: Sequence[tuple[str, str]]) -> Data
     Each table also has one row where ``is_row`` is false, so that an empty one keeps its group.
     ``is_decoded`` is null for a table without a decoded column.
     """
-    views = concurrently(warehouse.spark, lambda table: _narrow_view(warehouse, *table), tables)
+    return _narrow_views(_read(warehouse, tables))
+
+
+def _narrow_views(tables: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+    views = [_narrow_view(rows, *table) for table, rows in tables.items()]
     placeholders = ", ".join(
         f"({literal(chain)}, {literal(name)}, false, IF({'is_decoded' in view.columns}, false, NULL), double(NULL), '')"
         for (chain, name), view in zip(tables, views, strict=True)
     )
     columns = "chain, model, is_row, is_decoded, block_number, hashable_signature"
-    return union_all([warehouse.spark.sql(f"VALUES {placeholders} AS tables({columns})"), *views])
+    return union_all([views[0].sparkSession.sql(f"VALUES {placeholders} AS tables({columns})"), *views])
 
 
 def table_figures(warehouse: Warehouse, tables: Sequence[tuple[str, str]]) -> DataFrame:
     """The ``row_count``, ``decoded_count`` and ``max_block_number`` of each (chain, model) table."""
+    return frame_figures(_read(warehouse, tables))
+
+
+def frame_figures(tables: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+    """The :func:`table_figures` of tables that are given as their rows."""
     figures = named(
         row_count="count_if(is_row)", decoded_count="sum(int(is_decoded))", max_block_number="bigint(max(block_number))"
     )
-    return stored_rows(warehouse, tables).groupBy("chain", "model").agg(*figures)
+    return _narrow_views(tables).groupBy("chain", "model").agg(*figures)
 
 
 def backlog(lake: Lake, warehouse: Warehouse, chain: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The life of one decoded table: full build, incremental run, backfill and repair of late rows."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,23 +10,36 @@ from pyspark.sql import functions as F
 from hexloom.functions import quantities
 from hexloom.functions.sql import nulls_last, outside_whole_stage
 from hexloom.operators import decoding, merge
-from hexloom.operators.joins import broadcast_if_small, is_small, lookup, union_all
+from hexloom.operators.joins import Measured, broadcast_if_small, is_small, lookup, union_all
+from hexloom.sources.heights import by_height, top_bucket
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import MODELS, Entity, Model, find_model
-from hexloom.sources.scratch import Staged, output_folder
+from hexloom.sources.scratch import output_folder
+from hexloom.sources.settings import Settings
 from hexloom.sources.tables import Table, Version
 
 _COLUMNS_THAT_FIT_ONE_METHOD = 16
+_PENDING = "pending"
+
+
+def _is_pending(entity: Entity) -> str:
+    return f"coalesce({entity.decoded_column} IS NULL AND {entity.has_payload}, false)"
 
 
 class Warehouse:
-    """The folder of the stored tables, one per chain and model. By default a new one in the shared folder."""
+    """The folder of the stored tables, one per chain and model. By default a new one in the shared folder.
+
+    ``settings`` name the decoded tables, and say which are published in the catalog.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark, self.root = spark, output_folder(spark, root)
+    def __init__(self, spark: SparkSession, root: str | None = None, settings: Settings | None = None):
+        self.spark, self.root, self.settings = spark, output_folder(spark, root), settings or Settings()
 
     def table(self, model: Model) -> Table:
-        return Table(self.spark, f"{self.root}/{model.table_name}", model.entity.cluster_by)
+        """A decoded table. All but blocks lie in buckets of heights, with the rows that a backfill retries apart."""
+        entity, path = model.entity, f"{self.root}/{model.chain}/{self.settings.table_name(model)}"
+        folders = (by_height(self.spark), {_PENDING: _is_pending(entity)}) if entity.catalogue else ({}, {})
+        return Table(self.spark, path, entity.cluster_by, *folders, self.settings.published_name(model))
 
     def derived_table(self, chain: str, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{chain}/{name}")
@@ -84,18 +99,19 @@ def rows_to_store(typed: DataFrame, entity: Entity, layouts: DataFrame | None, t
 
 def high_water_mark(stored: Version) -> int | None:
     """The highest stored block number; none for an empty table."""
-    return stored.read().selectExpr("bigint(max(block_number))").first()[0]
+    return top_bucket(stored).read().selectExpr("bigint(max(block_number))").first()[0]
 
 
 def above_height(raw: DataFrame, height: int) -> DataFrame | None:
     """The raw rows strictly above a height, or none if there are no such rows.
 
     A condition on the numeric value of hex text cannot skip files. So one pass over that column
-    alone finds the range of the text itself, which Parquet statistics can check.
+    alone finds the range of the text itself, which Parquet statistics can check. Text is in numeric order
+    only within one length, so each length gets its own range.
     """
-    newer = raw.where(f"{quantities.to_long('block_number')} > {height}")
-    lowest, highest = newer.selectExpr("min(block_number)", "max(block_number)").first()
-    return None if lowest is None else newer.where(F.col("block_number").between(lowest, highest))
+    newer, text = raw.where(f"{quantities.to_long('block_number')} > {height}"), F.col("block_number")
+    ranges = newer.groupBy(F.length(text)).agg(F.min(text), F.max(text)).collect()
+    return newer.where(reduce(or_, (text.between(low, high) for _, low, high in ranges))) if ranges else None
 
 
 @dataclass(frozen=True)
@@ -128,23 +144,26 @@ class DecodedTable:
         newer = above_height(raw, mark) if mark is not None else raw if load_if_empty else None
         if newer is None:
             return
-        typed = typed_rows(self.model, newer)
-        if not entity.catalogue:
-            merge.upsert(stored, typed, entity.merge_key)
-            return
-        merge.merge_columns(
-            stored,
-            typed,
-            entity.merge_key,
-            *self._update_rule(),
-            as_updates=lambda rows: decoded_rows(rows, entity, self.layouts),
-            as_inserts=self.storable,
-        )
+        with Measured(typed_rows(self.model, newer)) as typed:
+            if not entity.catalogue:
+                merge.upsert(stored, typed.rows, entity.merge_key)
+            elif typed.metrics["size"]:
+                merge.merge_columns(
+                    stored,
+                    typed.rows,
+                    entity.merge_key,
+                    *self._update_rule(),
+                    as_updates=lambda rows: decoded_rows(rows, entity, self.layouts),
+                    as_inserts=self.storable,
+                )
 
     def backfill(self) -> None:
-        """Retry the stored rows that are still undecoded; a success updates every row with its merge key."""
+        """Retry the stored rows that are still undecoded; a success updates every row with its merge key.
+
+        Only the files of such rows are decoded, and only files in which a value changes are rewritten.
+        """
         entity, stored = self.model.entity, self.table.current()
-        undecoded = stored.read().where(f"{entity.decoded_column} IS NULL AND {entity.has_payload}")
+        undecoded = stored.partitions(_PENDING, lambda value: value == "true").read().where(_is_pending(entity))
         retried = decoding.decode_successes(
             undecoded.drop("hashable_signature", entity.decoded_column),
             self.layouts,
@@ -157,8 +176,8 @@ class DecodedTable:
         """Insert the raw rows that the table lacks, at any height, and return them as stored."""
         identity, stored, typed = self.model.entity.identity, self.table.current(), typed_rows(self.model, raw)
         absent = merge.not_stored(stored, typed.select(*identity).distinct(), identity)
-        with Staged(absent, rows="count(*)") as missing:
-            if missing.metrics["rows"]:
+        with Measured(absent) as missing:
+            if missing.metrics["size"]:
                 # If the join has to shuffle, copies must collapse before it.
                 rows = typed if is_small(missing.rows) else typed.distinct()
                 stored.change(add=self.storable(lookup(rows, broadcast_if_small(missing.rows), identity, "left_semi")))

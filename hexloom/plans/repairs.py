@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.functions.sql import literal, named
 from hexloom.operators import merge
-from hexloom.operators.joins import lookup, union_all
+from hexloom.operators.joins import Measured, lookup, union_all
 from hexloom.operators.versions import HEIGHT
 from hexloom.plans.builds import build_tables
 from hexloom.plans.models import DecodedTable, Warehouse, flag_decoded, typed_rows
@@ -14,7 +14,6 @@ from hexloom.plans.replays import PREVIOUS_RUN, build_then_extend
 from hexloom.session import concurrently
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import ENTITIES, find_model
-from hexloom.sources.scratch import stage
 
 
 def replay_blocks(lake: Lake, warehouse: Warehouse, chain: str, since: datetime) -> DataFrame:
@@ -45,7 +44,7 @@ def replaced_blocks(raw_blocks: DataFrame) -> DataFrame:
 
 def roll_back_replaced_blocks(lake: Lake, warehouse: Warehouse, chain: str) -> DataFrame:
     """Delete the rows of replaced blocks from a chain's four tables; returns the rows lost per model and block."""
-    replaced = stage(replaced_blocks(lake.source(find_model(chain, "blocks"))))
+    replaced = Measured(replaced_blocks(lake.source(find_model(chain, "blocks")))).rows
 
     def roll_back(entity: str) -> DataFrame:
         table = warehouse.table(find_model(chain, entity))
@@ -62,11 +61,11 @@ def late_rows_repair(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, previous_run: datetime = PREVIOUS_RUN
 ) -> DataFrame:
     """The logs that an incremental run skipped because they came late, decoded and added to its table."""
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     return add_late_rows(lake, build_then_extend(lake, "logs", previous_run, out_dir), "main", "logs")
 
 
 def reorg_rollback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the main chain's four tables, delete the rows of replaced blocks and report them."""
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     return roll_back_replaced_blocks(lake, build_tables(lake, ["main"], list(ENTITIES), out_dir), "main")

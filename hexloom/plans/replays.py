@@ -18,7 +18,7 @@ from hexloom.plans.figures import backlog, stored_rows, table_figures
 from hexloom.plans.models import Warehouse
 from hexloom.plans.runner import raise_failures, run_models
 from hexloom.sources.lake import Lake
-from hexloom.sources.registry import ENTITIES, FURTHER_CHAINS
+from hexloom.sources.registry import ENTITIES, FURTHER_CHAINS, find_model
 
 EARLY_RUN = datetime(2024, 1, 22)
 PREVIOUS_RUN = datetime(2024, 2, 12)
@@ -31,6 +31,13 @@ def build_then_extend(lake: Lake, entity: str, previous_run: datetime, out_dir:
     return warehouse
 
 
+def build_missing(lake: Lake, warehouse: Warehouse, chain: str) -> list[str]:
+    """Build those of a chain's decoded tables that do not exist, and return their entities. The others stay."""
+    missing = [entity for entity in ENTITIES if not warehouse.table(find_model(chain, entity)).exists()]
+    raise_failures(run_models(lake, warehouse, [chain], missing))
+    return missing
+
+
 def _backfilled(lake: Lake, entity: str, previous_run: datetime, out_dir: str | None) -> DataFrame:
     warehouse = build_tables(lake.with_fragments_as_of(previous_run), ["main"], [entity], out_dir)
     raise_failures(run_models(lake, warehouse, ["main"], [entity], backfill=True))
@@ -41,49 +48,50 @@ def decoded_blocks_incremental(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, previous_run: datetime = PREVIOUS_RUN
 ) -> DataFrame:
     """The block table after a first build and one incremental run above its highest block."""
-    return build_then_extend(Lake(spark, data_dir), "blocks", previous_run, out_dir).read("main", "blocks")
+    return build_then_extend(Lake.of(spark, data_dir), "blocks", previous_run, out_dir).read("main", "blocks")
 
 
 def decoded_transactions_incremental(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, previous_run: datetime = PREVIOUS_RUN
 ) -> DataFrame:
     """The transaction table after a first build and one incremental run; one mined again keeps its old block."""
-    return build_then_extend(Lake(spark, data_dir), "transactions", previous_run, out_dir).read("main", "transactions")
+    warehouse = build_then_extend(Lake.of(spark, data_dir), "transactions", previous_run, out_dir)
+    return warehouse.read("main", "transactions")
 
 
 def decoded_logs_incremental(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, previous_run: datetime = PREVIOUS_RUN
 ) -> DataFrame:
     """The log table after a first build and one incremental run, merged on transaction and log index."""
-    return build_then_extend(Lake(spark, data_dir), "logs", previous_run, out_dir).read("main", "logs")
+    return build_then_extend(Lake.of(spark, data_dir), "logs", previous_run, out_dir).read("main", "logs")
 
 
 def decoded_traces_incremental(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, previous_run: datetime = PREVIOUS_RUN
 ) -> DataFrame:
     """The trace table after a first build and one incremental run, merged on a key that may hold nulls."""
-    return build_then_extend(Lake(spark, data_dir), "traces", previous_run, out_dir).read("main", "traces")
+    return build_then_extend(Lake.of(spark, data_dir), "traces", previous_run, out_dir).read("main", "traces")
 
 
 def decoded_transactions_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, previous_run: datetime = PREVIOUS_RUN
 ) -> DataFrame:
     """The transaction table, built with the earlier fragments and then backfilled with all of them."""
-    return _backfilled(Lake(spark, data_dir), "transactions", previous_run, out_dir)
+    return _backfilled(Lake.of(spark, data_dir), "transactions", previous_run, out_dir)
 
 
 def decoded_logs_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, previous_run: datetime = PREVIOUS_RUN
 ) -> DataFrame:
     """The log table, built with the earlier fragments and then backfilled with all of them."""
-    return _backfilled(Lake(spark, data_dir), "logs", previous_run, out_dir)
+    return _backfilled(Lake.of(spark, data_dir), "logs", previous_run, out_dir)
 
 
 def decoded_traces_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, previous_run: datetime = PREVIOUS_RUN
 ) -> DataFrame:
     """The trace table, built with the earlier fragments and then backfilled with all of them."""
-    return _backfilled(Lake(spark, data_dir), "traces", previous_run, out_dir)
+    return _backfilled(Lake.of(spark, data_dir), "traces", previous_run, out_dir)
 
 
 def other_chains_backfill(
@@ -93,7 +101,7 @@ def other_chains_backfill(
 
     Counts the decoded rows before and after, and the distinct signatures among them at the end.
     """
-    lake, entities = Lake(spark, data_dir), [name for name, entity in ENTITIES.items() if entity.catalogue]
+    lake, entities = Lake.of(spark, data_dir), [name for name, entity in ENTITIES.items() if entity.catalogue]
     tables = [(chain, entity) for chain in FURTHER_CHAINS for entity in entities]
     warehouse = build_tables(lake.with_fragments_as_of(previous_run), FURTHER_CHAINS, entities, out_dir)
     before = stored_rows(warehouse, tables).groupBy("chain", "model").agg(*named(decoded_before="count_if(is_decoded)"))
@@ -113,9 +121,13 @@ def other_chains_backfill(
 def table_backlog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, previous_run: datetime = PREVIOUS_RUN
 ) -> DataFrame:
-    """What the main chain's tables of the previous run lack: rows that the next run will see, and late ones."""
-    lake = Lake(spark, data_dir)
-    return backlog(lake, build_tables(lake.as_of(previous_run), ["main"], list(ENTITIES), out_dir), "main")
+    """What the main chain's stored tables lack: rows that the next run will see, and late ones.
+
+    Existing tables are only read. One that does not exist is first built as of the previous run.
+    """
+    lake, warehouse = Lake.of(spark, data_dir), Warehouse(spark, out_dir)
+    build_missing(lake.as_of(previous_run), warehouse, "main")
+    return backlog(lake, warehouse, "main")
 
 
 def scheduled_runs_with_restart(
@@ -134,7 +146,7 @@ def scheduled_runs_with_restart(
     tables = [(chain, entity) for chain in FURTHER_CHAINS for entity in ENTITIES]
     started_tables = count(1)
     for run, moment in enumerate(schedule, start=1):
-        lake = Lake(spark, data_dir).as_of(moment)
+        lake = Lake.of(spark, data_dir).as_of(moment)
         if run == stopped_run:
             run_models(lake, warehouse, FURTHER_CHAINS, should_stop=lambda: next(started_tables) > stop_after_tables)
         raise_failures(run_models(lake, warehouse, FURTHER_CHAINS, full_refresh=run == 1))

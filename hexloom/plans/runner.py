@@ -9,12 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from hexloom.operators import decoding
+from hexloom.operators.joins import Measured
 from hexloom.plans.models import DecodedTable, Warehouse
-from hexloom.plans.user_models import USER_MODELS, UserModel
+from hexloom.plans.user_models import RAW, USER_MODELS, UserModel
 from hexloom.session import DEFAULT_THREADS, concurrently
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import CHAINS, ENTITIES, Model, find_model
-from hexloom.sources.scratch import Staged
 
 log = logging.getLogger(__name__)
 
@@ -62,8 +62,8 @@ def run_models(
     if full_refresh and backfill:
         raise ValueError("A full refresh decodes every row anew and cannot be combined with a backfill")
     decoded, derived = _select(chains, models, user_models)
-    sources = {source for model in decoded for source in model.sources}
-    concurrently(lake.spark, lake.check, sorted(sources), threads)
+    read_raw = [raw for model in derived for name in model.reads if (raw := _raw_model(model, name))]
+    lake.check(dict.fromkeys([*lake.sources(decoded), *lake.sources(read_raw, with_fragments=False)]), threads)
 
     def goal(model: Model) -> str:
         if full_refresh or not warehouse.table(model).exists():
@@ -82,6 +82,9 @@ def run_models(
 
         def refresh(model: Model) -> str:
             target = DecodedTable(model, warehouse.table(model), layouts.get(model.entity.catalogue))
+            if goals[model] != "built":
+                # An earlier run may have stopped between storing a version and showing it under its name.
+                target.table.show_in_catalog()
             match goals[model]:
                 case "built":
                     target.build(lake.source(model))
@@ -95,16 +98,23 @@ def run_models(
 
     stale = {(outcome.chain, outcome.model) for outcome in outcomes if outcome.status in ("failed", "skipped")}
 
+    def read(model: UserModel, name: str) -> DataFrame:
+        return lake.source(raw) if (raw := _raw_model(model, name)) else warehouse.read(model.chain, name)
+
     def derive(model: UserModel) -> str:
         if any((model.chain, entity) in stale for entity in model.reads):
             return "skipped"
-        rows = model.transform(*(warehouse.read(model.chain, entity) for entity in model.reads))
+        rows = model.transform(*(read(model, name) for name in model.reads))
         warehouse.derived_table(model.chain, model.name).replace(rows)
         return "built"
 
     return outcomes + concurrently(lake.spark, lambda model: attempt(model, derive), derived, threads)
 
 
+def _raw_model(model: UserModel, name: str) -> Model | None:
+    return find_model(model.chain, name.removeprefix(RAW)) if name.startswith(RAW) else None
+
+
 def _select(
     chains: Sequence[str], names: Sequence[str] | None, user_models: Sequence[UserModel]
 ) -> tuple[list[Model], list[UserModel]]:
@@ -127,6 +137,6 @@ def _fragment_layouts(lake: Lake, goals: Mapping[Model, str]) -> Iterator[dict[s
 
         def prepare(name: str) -> DataFrame:
             layouts = decoding.layouts(lake.fragments(name), decoding.CATALOGUES[name])
-            return cleanup.enter_context(Staged(layouts)).rows if uses[name] > 1 else layouts
+            return cleanup.enter_context(Measured(layouts)).rows if uses[name] > 1 else layouts
 
         yield dict(zip(uses, concurrently(lake.spark, prepare, uses), strict=True))

@@ -12,10 +12,15 @@ from hexloom import known
 from hexloom.functions.registration import register_functions
 from hexloom.sources.registry import ENTITIES
 
+RAW = "raw_"
+
 
 @dataclass(frozen=True)
 class UserModel:
-    """A table ``name`` on ``chain``. ``transform`` makes it from the decoded tables that ``reads`` names."""
+    """A table ``name`` on ``chain``. ``transform`` makes it from the tables that ``reads`` names.
+
+    An entity's name, such as ``logs``, stands for its decoded table, and ``raw_logs`` for its source.
+    """
 
     name: str
     chain: str
@@ -26,11 +31,12 @@ class UserModel:
 def sql_model(name: str, chain: str, query: str) -> UserModel:
     """A model from Spark SQL over the tables ``{blocks}``, ``{transactions}``, ``{logs}`` and ``{traces}``.
 
-    The query may call the functions of :mod:`hexloom.functions.registration`. Other braces must be doubled.
+    ``{raw_blocks}`` and so on are their sources. The query may call the functions of
+    :mod:`hexloom.functions.registration`. Other braces must be doubled.
     """
-    reads = tuple(entity for entity in ENTITIES if f"{{{entity}}}" in query)
+    reads = tuple(table for entity in ENTITIES for table in (entity, RAW + entity) if f"{{{table}}}" in query)
     if not reads:
-        raise ValueError(f"Model {name} reads no decoded table")
+        raise ValueError(f"Model {name} reads no table")
 
     def transform(*tables: DataFrame) -> DataFrame:
         spark = tables[0].sparkSession
@@ -76,19 +82,40 @@ DAILY_METHOD_USAGE = sql_model(
     "daily_method_usage",
     "main",
     """
-    WITH calls AS (
-        SELECT transaction_hash, block_hash, from_address, call_selector(input) AS selector,
+    WITH versions AS (
+        SELECT transaction_hash, block_number, block_hash, from_address, call_selector(input) AS selector,
                min(hashable_signature) FILTER (WHERE is_decoded) AS signature, bool_or(is_decoded) AS is_decoded
         FROM {transactions}
         WHERE to_address IS NOT NULL AND length(input) >= 10
         GROUP BY ALL
+    ), calls AS (
+        SELECT *, row_number() OVER (PARTITION BY transaction_hash ORDER BY block_number DESC, block_hash DESC) AS age
+        FROM versions
     )
     SELECT day, selector, min(signature) AS signature, count(*) AS calls, count_if(is_decoded) AS decoded,
            count(DISTINCT from_address) AS senders
     FROM calls JOIN (SELECT DISTINCT block_hash, date(`timestamp`) AS day FROM {blocks}) USING (block_hash)
+    WHERE age = 1
     GROUP BY day, selector
     """,
 )
 
+LOG_NUMBERS = sql_model(
+    "log_numbers",
+    "main",
+    """
+    WITH published AS (
+        SELECT DISTINCT block_hash, log_index, address, topics, data FROM {raw_logs} WHERE NOT removed
+    ), retracted AS (
+        SELECT DISTINCT block_hash, log_index FROM {raw_logs} WHERE removed
+    )
+    SELECT block_hash, hex_to_long(log_index) AS log_index, address,
+           hex_list_to_text(filter(topic_list(coalesce(topics, '')), (topic, place) -> place > 0)) AS topic_numbers,
+           hex_list_to_text(data_words(data)) AS word_numbers,
+           hex_to_text(data) AS data_number
+    FROM published LEFT ANTI JOIN retracted USING (block_hash, log_index)
+    """,
+)
+
 # The models of a run that names none of its own.
 USER_MODELS = (CONTRACT_CALLS,)

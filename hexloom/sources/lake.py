@@ -1,39 +1,41 @@
 """The raw tables, read with their declared schemas."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.functions.sql import literal
-from hexloom.sources.registry import CHAINS, SOURCE_SCHEMAS, Model, find_model
+from hexloom.session import DEFAULT_THREADS, concurrently
+from hexloom.sources.registry import CHAINS, MODELS, Model, find_model
+from hexloom.sources.settings import Settings, Source
 
 
 class SourceSchemaError(ValueError):
     """A raw table lacks a declared column or holds it with another type."""
 
 
-def declared_schema(source: str) -> str:
-    """The schema of a raw table, as DDL text."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in SOURCE_SCHEMAS[source].items())
-
-
-def rows_of(model: Model, source: DataFrame) -> DataFrame:
-    """The rows of a model's chain in its source."""
-    return source.where(f"chain = '{model.chain}'").drop("chain") if model.shares_source else source
-
-
 @dataclass(frozen=True)
 class Lake:
-    """A folder with a Parquet file or folder ``<table>.parquet`` for each raw table."""
+    """A folder with a Parquet file or folder ``<table>.parquet`` for each raw table.
+
+    ``main_chain`` lets another chain take the place of ``main``; columns that its layout lacks are null.
+    """
 
     spark: SparkSession
     root: str
+    settings: Settings = field(default_factory=Settings)
+    main_chain: str = "main"
     rows_before: datetime | None = None
     fragments_before: datetime | None = None
 
+    @staticmethod
+    def of(spark: SparkSession, data: "str | Lake") -> "Lake":
+        """What a job reads: a folder with the default names, or any lake."""
+        return data if isinstance(data, Lake) else Lake(spark, data)
+
     def as_of(self, moment: datetime | None) -> "Lake":
         """The lake as it was at a moment in UTC: only rows and fragments that had arrived before it."""
         return replace(self, rows_before=moment, fragments_before=moment)
@@ -43,25 +45,40 @@ class Lake:
         return replace(self, fragments_before=moment)
 
     def path(self, name: str) -> str:
-        return f"{str(self.root).rstrip('/')}/{name}.parquet"
+        return f"{str(self.root).rstrip('/')}/{name.replace('.', '/')}.parquet"
 
-    def load(self, name: str) -> DataFrame:
+    def load(self, source: Source) -> DataFrame:
         """A raw table with its declared columns."""
-        return self.spark.read.schema(declared_schema(name)).parquet(self.path(name))
+        return self.spark.read.schema(source.schema).parquet(self.path(source.name))
 
     def stored_types(self, name: str) -> dict[str, str]:
         """The columns and types that a raw table really has."""
         return dict(self.spark.read.parquet(self.path(name)).dtypes)
 
-    def table(self, name: str) -> DataFrame:
-        """The rows of a raw table, as delivered."""
-        rows = self.load(name)
-        before = self.fragments_before if name.endswith("_fragments") else self.rows_before
+    def _arrived(self, source: Source, before: datetime | None) -> DataFrame:
+        rows = self.load(source)
         return rows.where(f"arrived_at < {literal(before)}") if before else rows
 
+    def _stand_in(self, model: Model) -> Model:
+        return find_model(self.main_chain if model.chain == "main" else model.chain, model.name)
+
     def source(self, model: Model) -> DataFrame:
         """The raw rows of a model."""
-        return rows_of(model, self.table(model.source))
+        actual = self._stand_in(model)
+        source = self.settings.source(actual)
+        rows = self._arrived(source, self.rows_before)
+        rows = rows.where(f"chain = '{actual.chain}'").drop("chain") if "chain" in source.columns else rows
+        lacking = [f"string(NULL) AS {column}" for column in model.layout if column not in source.columns]
+        return rows.selectExpr("*", *lacking) if lacking else rows
+
+    def table(self, name: str) -> DataFrame:
+        """The rows, as delivered, of the raw table that has this name by default."""
+        models = [model for model in MODELS if model.source == name]
+        if not models:
+            return self._arrived(self.settings.fragment_source(name.removesuffix("_fragments")), self.fragments_before)
+        if models[0].shares_source:
+            return self.across_chains(models[0].name, [model.chain for model in models])
+        return self.source(models[0])
 
     def fragments(self, catalogue: str) -> DataFrame:
         """The submitted ``method`` or ``event`` descriptions, with their id as ``fragment_id``."""
@@ -69,36 +86,48 @@ class Lake:
 
     def across_chains(self, entity: str, chains: Iterable[str] = CHAINS) -> DataFrame:
         """An entity's raw rows on several chains, with ``chain``; columns that a layout lacks are null."""
-        by_source: dict[str, list[Model]] = {}
-        for model in (find_model(chain, entity) for chain in chains):
-            by_source.setdefault(model.source, []).append(model)
+        by_source: dict[Source, list[str]] = {}
+        for chain in chains:
+            by_source.setdefault(self.settings.source(find_model(chain, entity)), []).append(literal(chain))
         parts = []
-        for source, models in by_source.items():
-            rows, names = self.table(source), ", ".join(f"'{model.chain}'" for model in models)
-            shared = models[0].shares_source
+        for source, held in by_source.items():
+            rows, names = self._arrived(source, self.rows_before), ", ".join(held)
+            shared = "chain" in source.columns
             parts.append(rows.where(f"chain IN ({names})") if shared else rows.selectExpr("*", f"{names} AS chain"))
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
-    def check(self, name: str) -> None:
-        """Compare a table with its declared schema, under which a missing column would read as null."""
-        found = self.stored_types(name)
+    def sources(self, models: Iterable[Model], with_fragments: bool = True) -> list[Source]:
+        """The distinct raw tables that these models read."""
+        found = []
+        for model in models:
+            found.append(self.settings.source(self._stand_in(model)))
+            if with_fragments and model.entity.catalogue:
+                found.append(self.settings.fragment_source(model.entity.catalogue))
+        return list(dict.fromkeys(found))
+
+    def check(self, sources: Iterable[Source], threads: int = DEFAULT_THREADS) -> None:
+        """Compare tables with their declared schemas, under which a missing column would read as null."""
+        concurrently(self.spark, self._check, sources, threads)
+
+    def _check(self, source: Source) -> None:
+        found = self.stored_types(source.name)
         problems = [
             f"column {column} is {found.get(column, 'missing')}, expected {expected}"
-            for column, expected in SOURCE_SCHEMAS[name].items()
+            for column, expected in source.columns.items()
             if found.get(column) not in (expected, expected.removesuffix("_ntz"))
         ]
         if problems:
-            raise SourceSchemaError(f"Source {name} does not match its declared schema: " + "; ".join(problems))
+            raise SourceSchemaError(f"Source {source.name} does not match its declared schema: " + "; ".join(problems))
 
 
 class CatalogLake(Lake):
-    """Raw tables in Spark's catalog, in any format; ``root`` names their database."""
+    """Raw tables in Spark's catalog, in any format; ``root`` is the database of those that are given none."""
 
     def path(self, name: str) -> str:
-        return f"{self.root}.{name}"
+        return name if "." in name else f"{self.root}.{name}"
 
-    def load(self, name: str) -> DataFrame:
-        return self.spark.table(self.path(name)).select(*SOURCE_SCHEMAS[name])
+    def load(self, source: Source) -> DataFrame:
+        return self.spark.table(self.path(source.name)).select(*source.columns)
 
     def stored_types(self, name: str) -> dict[str, str]:
         return dict(self.spark.table(self.path(name)).dtypes)

@@ -144,15 +144,6 @@ class Model:
     def name(self) -> str:
         return self.entity.name
 
-    @property
-    def sources(self) -> list[str]:
-        """All raw tables that the model reads."""
-        return [self.source, f"{self.entity.catalogue}_fragments"] if self.entity.catalogue else [self.source]
-
-    @property
-    def table_name(self) -> str:
-        return f"{self.chain}/decoded_{self.name}"
-
 
 MODELS = (
     Model("main", BLOCKS, "raw_blocks", _block_layout(late_fee="base_fee_per_gas")),

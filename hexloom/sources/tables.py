@@ -6,11 +6,12 @@ in force, and a merge replaces just the files that it changes. A table has one w
 """
 
 import json
+import re
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import count
-from posixpath import basename
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from hexloom.sources.scratch import WRITE_OPTIONS, output_folder
 # Bounds what a merge must rewrite for one changed row.
 ROWS_PER_FILE = 1_000_000
 
+# For a row that is read from a table, its file as :attr:`Version.files` lists it.
+FILE_OF_ROW = "concat('write=', substring_index(_metadata.file_path, '/write=', -1))"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another run changed the table after this one read it."""
@@ -38,6 +42,8 @@ class Version:
     """The size of each file, by its path under ``data/``."""
     batch_id: int = -1
     """The last micro-batch applied, for streams whose updates are not idempotent by themselves."""
+    condition: str | None = None
+    """For a part of a version, what all rows of interest in it are known to meet."""
 
     def read(self) -> DataFrame:
         spark, data = self.table.spark, f"{self.table.path}/data"
@@ -45,25 +51,42 @@ class Version:
             raise FileNotFoundError(f"No table at {self.table.path}")
         if not self.files:
             return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]).limit(0)
-        rows = spark.read.schema(self.schema).option("basePath", data).parquet(*(f"{data}/{f}" for f in self.files))
-        return rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
-
-    def file_sizes(self) -> dict[str, int]:
-        """The size of each file, by its name."""
-        return {basename(path): size for path, size in self.files.items()}
-
-    def only(self, file_names: Iterable[str]) -> "Version":
-        """The part of this version that lies in the files with these names, for reading."""
-        wanted = set(file_names)
-        return replace(self, files={path: size for path, size in self.files.items() if basename(path) in wanted})
-
-    def without(self, file_names: Iterable[str]) -> "Version":
-        """The part of this version that lies outside the files with these names."""
-        return self.only(self.file_sizes().keys() - set(file_names))
+        has_folder_columns = not set(self.table.partition_by).isdisjoint(self.schema.names)
+        options = {"basePath": data} if has_folder_columns else {"recursiveFileLookup": "true"}
+        rows = spark.read.schema(self.schema).options(**options).parquet(*(f"{data}/{file}" for file in self.files))
+        rows = rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+        return rows.where(self.condition) if self.condition else rows
+
+    def as_query(self) -> str:
+        """Plain Spark SQL for the rows of this version."""
+        if not self.files:
+            nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema)
+            return f"SELECT {', '.join(nulls)} LIMIT 0"
+        data = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", unquote(Folder(self.table.spark, f"{self.table.path}/data").uri))
+        pattern = f"{data}/{{{','.join(self.files)}}}".replace("`", "``")
+        return f"SELECT {', '.join(f'`{name}`' for name in self.schema.names)} FROM parquet.`{pattern}`"
+
+    def partition_values(self, name: str) -> set[str]:
+        """The values of the partition folders of this name."""
+        return {_partition_value(path, name) for path in self.files} - {None}
+
+    def partitions(self, name: str, wanted: Callable[[str], bool]) -> "Version":
+        """The part of this version in the folders ``name=value`` with a wanted value, or in no such folder."""
+        values = {None, *filter(wanted, self.partition_values(name))}
+        return self.only(path for path in self.files if _partition_value(path, name) in values)
+
+    def only(self, files: Iterable[str]) -> "Version":
+        """The part of this version that lies in these files, for reading."""
+        wanted = set(files)
+        return replace(self, files={path: size for path, size in self.files.items() if path in wanted})
+
+    def without(self, files: Iterable[str]) -> "Version":
+        """The part of this version that lies outside these files."""
+        return self.only(self.files.keys() - set(files))
 
     def rows_not_in(self, other: "Version") -> DataFrame:
         """The rows of the files that this version lists and the other does not."""
-        return self.without(other.file_sizes()).read()
+        return self.without(other.files).read()
 
     def change(self, add: DataFrame, drop: Iterable[str] = (), batch_id: int | None = None) -> None:
         """Publish the next version: this one without the files named in ``drop`` and with the rows of ``add``."""
@@ -72,18 +95,29 @@ class Version:
         self.table.publish(self.number + 1, rows, self.without(drop).files, last_batch)
 
 
+def _partition_value(path: str, name: str) -> str | None:
+    return path.partition(f"/{name}=")[2].partition("/")[0] or None
+
+
 def _version_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Its files are sorted by ``cluster_by``, so that filters on it skip most of them."""
+    """A stored table. Its files are sorted by ``cluster_by``, so that filters on it skip most of them.
+
+    ``partition_by`` gives the name and SQL of each level of folders. ``set_apart`` adds further levels,
+    which split each task's rows but play no part in spreading them. With ``published_as``, the catalog
+    has a view of that name on the current version.
+    """
 
     spark: SparkSession
     path: str
     cluster_by: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    partition_by: Mapping[str, str] = field(default_factory=dict, hash=False)
+    set_apart: Mapping[str, str] = field(default_factory=dict, hash=False)
+    published_as: str | None = None
 
     def current(self) -> Version:
         """The latest version. Numbers have no gaps, so it is found in few probes however many there are."""
@@ -106,8 +140,9 @@ class Table:
         return self.current().read()
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Give each task, and so each file, its own range of the clustering columns."""
-        return rows.repartitionByRange(*self.partition_by, *self.cluster_by) if self.cluster_by else rows
+        """Give each task, and so each file, its own range of the partitions and the clustering columns."""
+        order = [*map(F.expr, self.partition_by.values()), *self.cluster_by]
+        return rows.repartitionByRange(*order) if self.cluster_by else rows
 
     def replace(self, rows: DataFrame) -> "Table":
         """Replace the table as a whole."""
@@ -117,10 +152,12 @@ class Table:
     def publish(self, number: int, rows: DataFrame, kept_files: Mapping[str, int], batch_id: int = -1) -> None:
         """Write rows and make them, with the kept files, the version of this number."""
         folder = OwnFolder(self.spark, f"{self.path}/data", "write=w")
-        ordered = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by) if self.cluster_by else rows
+        levels = {**self.partition_by, **self.set_apart}
+        placed = rows.withColumns({name: F.expr(value) for name, value in levels.items()})
+        ordered = placed.sortWithinPartitions(*levels, *self.cluster_by) if self.cluster_by else placed
         writer = ordered.write.options(maxRecordsPerFile=ROWS_PER_FILE, **WRITE_OPTIONS)
-        writer.partitionBy(*self.partition_by).parquet(folder.path)
-        written = folder.find("*/" * len(self.partition_by) + "part-*.parquet")
+        writer.partitionBy(*levels).parquet(folder.path)
+        written = folder.find("*/" * len(levels) + "part-*.parquet")
         files = {**kept_files, **{f"{folder.name}/{path}": size for path, size in written.items()}}
         state = {"schema": rows.schema.jsonValue(), "files": files, "batch_id": batch_id}
         try:
@@ -128,10 +165,18 @@ class Table:
         except FileExistsError as error:
             folder.remove()
             raise ConcurrentWriteError(f"Version {number} of {self.path} was written by another run") from error
+        self.show_in_catalog()
+
+    def show_in_catalog(self) -> None:
+        """Point the table's name, if it has one, at the current version. Readers see the old rows or the new."""
+        if self.published_as:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.published_as.partition('.')[0]}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.published_as} AS {self.current().as_query()}")
 
     def obsolete_files(self) -> list[str]:
         """Data files that the current version does not list, for a retention job to remove between runs."""
-        stored = Folder(self.spark, f"{self.path}/data").find("*/" * (1 + len(self.partition_by)) + "part-*.parquet")
+        data, levels = Folder(self.spark, f"{self.path}/data"), len(self.partition_by) + len(self.set_apart)
+        stored = [file for depth in range(1, levels + 2) for file in data.find("*/" * depth + "part-*.parquet")]
         return [f"{self.path}/data/{file}" for file in sorted(set(stored) - set(self.current().files))]
 
 

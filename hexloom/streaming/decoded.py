@@ -5,30 +5,44 @@ from pyspark.sql import DataFrame
 from hexloom.functions import payloads, quantities
 from hexloom.functions.sql import named, nulls_last
 from hexloom.operators import decoding, merge
-from hexloom.operators.joins import broadcast_if_small, lookup, union_all
+from hexloom.operators.joins import Measured, broadcast_if_small, lookup, union_all
 from hexloom.plans.models import DecodedTable, flag_decoded, fragment_layouts, typed_rows
+from hexloom.sources.heights import at_heights, by_height, stretches
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import LOGS, TRACES, TRANSACTIONS, Entity, find_model
-from hexloom.sources.scratch import Staged, stage
-from hexloom.streaming.feeds import LiveLake, StreamJob, between_heights, heights_of
+from hexloom.sources.scratch import Staged
+from hexloom.streaming.feeds import StreamJob, arrivals
 
 
 class _DecodedStream(StreamJob):
-    """One chain's decoded table of an entity, decoded by the fragments that ``lake`` holds at the start."""
+    """One chain's decoded table of an entity, decoded by the fragments that ``lake`` holds at the start.
+
+    Several streams may share their ``layouts``. The lake's settings name the table and may publish it.
+    """
 
     entity: Entity
 
-    def __init__(self, lake: Lake, root: str | None = None, chain: str = "main"):
+    def __init__(self, lake: Lake, root: str | None = None, chain: str = "main", layouts: DataFrame | None = None):
         super().__init__(lake, root)
         self.model = find_model(chain, self.entity.name)
-        self.decoded = self.table(f"decoded_{self.entity.name}", *self.entity.cluster_by)
-        self.storable = DecodedTable(self.model, self.decoded, stage(fragment_layouts(lake, self.entity))).storable
+        self.decoded = self.table(
+            lake.settings.table_name(self.model),
+            *self.entity.cluster_by,
+            partition_by=by_height(self.spark),
+            published_as=lake.settings.published_name(self.model),
+        )
+        layouts = Measured(fragment_layouts(lake, self.entity)).rows if layouts is None else layouts
+        self.storable = DecodedTable(self.model, self.decoded, layouts).storable
 
-    def feed(self, live: LiveLake) -> DataFrame:
+    def feed(self, live: Lake) -> DataFrame:
         return typed_rows(self.model, live.source(self.model))
 
     def read(self) -> DataFrame:
-        return flag_decoded(self.decoded.read(), self.entity)
+        """The stored rows; none if the feed has not delivered a file yet."""
+        if self.decoded.exists():
+            return flag_decoded(self.decoded.read(), self.entity)
+        nothing = self.spark.createDataFrame([], self.lake.settings.source(self.model).schema).limit(0)
+        return flag_decoded(self.storable(typed_rows(self.model, nothing)), self.entity)
 
 
 class DecodedTraces(_DecodedStream):
@@ -37,9 +51,13 @@ class DecodedTraces(_DecodedStream):
     entity = TRACES
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored, traces = self.decoded.current(), batch.distinct()
-        unseen = merge.not_stored(stored, traces, TRACES.identity, heights_of(batch)) if stored.files else traces
-        stored.change(add=self.storable(unseen))
+        stored = self.decoded.current()
+        if not stored.files:
+            stored.change(add=self.storable(batch))
+            return
+        with arrivals(batch, *TRACES.identity) as arrived:
+            nearby = at_heights(stored, arrived.metrics["heights"])
+            stored.change(add=self.storable(merge.not_stored(nearby, batch.distinct(), TRACES.identity, arrived.rows)))
 
 
 class DecodedLogs(_DecodedStream):
@@ -47,17 +65,16 @@ class DecodedLogs(_DecodedStream):
 
     entity = LOGS
 
-    def __init__(self, lake: Lake, root: str | None = None, chain: str = "main"):
-        super().__init__(lake, root, chain)
-        self.retractions = self.table("retractions", "block_number")
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key, heights, before = ["block_hash", "log_index"], heights_of(batch), self.retractions.current()
-        before.change(add=batch.where("removed").select(*key, "block_number").distinct())
-        after, stored = self.retractions.current(), self.decoded.current()
-        standing = merge.not_stored(after, batch.where("NOT removed").distinct(), key, heights)
-        unseen = merge.not_stored(stored, standing, key, heights)
-        merge.replace_rows(stored, after.rows_not_in(before).select(*key), self.storable(unseen), heights)
+        key, stored = ["block_hash", "log_index"], self.decoded.current()
+        retractions = self.table("retractions", "block_number")
+        with arrivals(batch, *key) as arrived, arrivals(batch.where("removed"), *key) as retracted:
+            retractions.current().change(add=retracted.rows.distinct())
+            unseen = batch.where("NOT removed").distinct()
+            for known in (retractions.current(), stored):
+                unseen = merge.not_stored(at_heights(known, arrived.metrics["heights"]), unseen, key, arrived.rows)
+            among = at_heights(stored, retracted.metrics["heights"])
+            merge.replace_rows(stored, retracted.rows.select(*key), self.storable(unseen), among)
 
 
 class DecodedTransactions(_DecodedStream):
@@ -70,7 +87,7 @@ class DecodedTransactions(_DecodedStream):
 
     entity = TRANSACTIONS
 
-    def feed(self, live: LiveLake) -> DataFrame:
+    def feed(self, live: Lake) -> DataFrame:
         version = f"struct({quantities.to_long('block_number')} AS height, arrived_at, block_hash) AS version"
         rows = live.source(self.model).selectExpr("*", version)
         summary = named(last_version="max(version)", first_height="min(version.height)", deliveries="count(*)")
@@ -82,19 +99,18 @@ class DecodedTransactions(_DecodedStream):
         with Staged(batch, self.spark) as staged:
             if stored.batch_id >= batch_id:
                 return
-            arrivals, summaries = staged.rows.where("version IS NOT NULL"), staged.rows.where("version IS NULL")
-            heights = {"lowest": "min(first_height)", "highest": "max(height)"}
-            with Staged(self._contested(arrivals, summaries), **heights) as contested:
+            rows, summaries = staged.rows.where("version IS NOT NULL"), staged.rows.where("version IS NULL")
+            with Measured(self._contested(rows, summaries), heights=stretches("first_height", "height")) as contested:
                 outdated = broadcast_if_small(contested.rows.where("NOT is_last").select(*TRANSACTIONS.identity))
-                winners = lookup(typed_rows(self.model, arrivals).distinct(), outdated, outdated.columns, "left_anti")
+                winners = lookup(typed_rows(self.model, rows).distinct(), outdated, outdated.columns, "left_anti")
                 replaced = contested.rows.where("is_last").select("transaction_hash")
-                within = between_heights(**contested.metrics)
-                merge.replace_rows(stored, replaced, self.storable(winners), within, batch_id)
+                among = at_heights(stored, contested.metrics["heights"])
+                merge.replace_rows(stored, replaced, self.storable(winners), among, batch_id)
 
     @staticmethod
-    def _contested(arrivals: DataFrame, summaries: DataFrame) -> DataFrame:
+    def _contested(rows: DataFrame, summaries: DataFrame) -> DataFrame:
         """The versions in a batch whose transaction also came earlier or in another version."""
-        versions = arrivals.groupBy("transaction_hash", "version").count()
+        versions = rows.groupBy("transaction_hash", "version").count()
         return (
             lookup(versions, summaries.drop("version").where("deliveries > 1"), ["transaction_hash"])
             .where("deliveries > count")
@@ -123,7 +139,7 @@ class FragmentBackfill(StreamJob):
         )
         self.traces.replace(undecoded)
 
-    def feed(self, live: LiveLake) -> DataFrame:
+    def feed(self, live: Lake) -> DataFrame:
         return live.fragments("method")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

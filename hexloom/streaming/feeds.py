@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hexloom.operators import merge
+from hexloom.operators.joins import Measured
 from hexloom.session import default_settings, is_local
-from hexloom.sources.lake import Lake, declared_schema
+from hexloom.sources.heights import stretches
+from hexloom.sources.lake import CatalogLake, Lake
 from hexloom.sources.scratch import output_folder
+from hexloom.sources.settings import Source
 from hexloom.sources.tables import Table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,9 +35,16 @@ class LiveLake(Lake):
 
     files_per_batch: int = 1000
 
-    def load(self, name: str) -> DataFrame:
-        reader = self.spark.readStream.schema(declared_schema(name))
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path(name))
+    def load(self, source: Source) -> DataFrame:
+        reader = self.spark.readStream.schema(source.schema)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path(source.name))
+
+
+class LiveCatalogLake(CatalogLake):
+    """Tables of the catalog that rows are appended to; every table is read as a stream."""
+
+    def load(self, source: Source) -> DataFrame:
+        return self.spark.readStream.table(self.path(source.name)).select(*source.columns)
 
 
 class StreamJob(ABC):
@@ -50,7 +60,7 @@ class StreamJob(ABC):
         self._tables: dict[str, Table] = {}
 
     @abstractmethod
-    def feed(self, live: LiveLake) -> DataFrame:
+    def feed(self, live: Lake) -> DataFrame:
         """The stream that the job consumes."""
 
     @abstractmethod
@@ -61,33 +71,36 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as it is stored now."""
 
-    def table(self, name: str, *cluster_by: str) -> Table:
-        """Declare one of the job's tables."""
-        return self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}", cluster_by))
+    def table(self, name: str, *cluster_by: str, **options) -> Table:
+        """Declare one of the job's tables, with any further ``options`` of a :class:`Table`."""
+        return self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}", cluster_by, **options))
+
+    def compact(self, table: Table) -> None:
+        """Tidy up one of the job's tables; done every ``batches_per_compaction``."""
+        merge.compact(table.current())
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         self.apply(batch, batch_id)
         if (batch_id + 1) % self.batches_per_compaction == 0:
             for table in self._tables.values():
-                merge.compact(table.current())
+                self.compact(table)
 
-    def start(self, live: LiveLake, **trigger) -> StreamingQuery:
+    def start(self, live: Lake, **trigger) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
         writer = self.feed(live).writeStream.outputMode("update").foreachBatch(self._process)
         # A query copies the session's settings when it starts.
         with default_settings(self.spark, _state_settings(self.spark)):
             return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
 
-    def catch_up(self, live: LiveLake) -> None:
-        """Apply all files that have landed so far, then stop."""
-        self.start(live, availableNow=True).awaitTermination()
-
+    def run(self, live: Lake, **trigger) -> None:
+        """Run the job until it ends."""
+        self.start(live, **trigger).awaitTermination()
 
-def between_heights(lowest: float | None, highest: float | None) -> str:
-    """A condition on ``block_number`` that Parquet statistics can check; false if there are no heights."""
-    return "false" if lowest is None else f"block_number BETWEEN {int(lowest)} AND {int(highest)}"
+    def catch_up(self, live: Lake) -> None:
+        """Apply all files that have landed so far, then stop."""
+        self.run(live, availableNow=True)
 
 
-def heights_of(rows: DataFrame) -> str:
-    """The condition of :func:`between_heights` that covers these rows."""
-    return between_heights(*rows.selectExpr("min(block_number)", "max(block_number)").first())
+def arrivals(batch: DataFrame, *keys: str) -> Measured:
+    """The keys in a batch, and in the metric ``heights`` the stretches of the chain that they lie in."""
+    return Measured(batch.select(*keys, "block_number"), heights=stretches())

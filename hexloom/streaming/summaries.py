@@ -1,5 +1,7 @@
 """Live summaries: the block at each height, hourly event counts and exact token balances."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from hexloom.functions import wide
@@ -8,17 +10,19 @@ from hexloom.functions.sql import named, record
 from hexloom.functions.times import hour_of
 from hexloom.operators import merge
 from hexloom.operators.events import event_rows
-from hexloom.operators.joins import broadcast_if_small, lookup, union_all
+from hexloom.operators.joins import Measured, broadcast_if_small, lookup, union_all
 from hexloom.operators.versions import HEIGHT, greatest_per_key
 from hexloom.session import concurrently
+from hexloom.sources.heights import at_heights, by_height, stretches
 from hexloom.sources.lake import Lake
-from hexloom.sources.scratch import Staged
-from hexloom.streaming.feeds import LiveLake, StreamJob, between_heights, heights_of
+from hexloom.sources.tables import Table
+from hexloom.streaming.feeds import StreamJob, arrivals
 from hexloom.tokens.balances import nonzero_text, postings
 from hexloom.tokens.transfers import TRANSFER_FIELDS, TRANSFER_SHAPE
 
 _BLOCK_TIME = seconds_to_timestamp("`timestamp`")
 _LOG = ["block_hash", "log_index"]
+_MONTH = "left(string(hour), 7)"
 
 
 class BlocksByHeight(StreamJob):
@@ -29,7 +33,7 @@ class BlocksByHeight(StreamJob):
         self.seen = self.table("seen_blocks", "chain", "block_number")
         self.winners = self.table("blocks_by_height", "chain", "block_number")
 
-    def feed(self, live: LiveLake) -> DataFrame:
+    def feed(self, live: Lake) -> DataFrame:
         return live.across_chains("blocks").selectExpr(
             "chain",
             HEIGHT,
@@ -41,19 +45,19 @@ class BlocksByHeight(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key = ["chain", "block_number"]
-        spans = batch.groupBy("chain").agg(*named(lowest="min(block_number)", highest="max(block_number)")).collect()
-        heights = " OR ".join(f"chain = '{chain}' AND {between_heights(*span)}" for chain, *span in spans) or "false"
+        key, stored = ["chain", "block_number"], self.winners.current()
         self.seen.current().change(add=batch.distinct())
-        rivals = lookup(self.seen.read().where(heights), batch.select(*key).distinct(), key, "left_semi")
-        contests = rivals.groupBy(*key).agg(
-            *named(
-                winner="max(struct(arrived_at, block_hash, parent_hash, `timestamp`, gas_used))",
-                rivals="count(DISTINCT block_hash) - 1",
+        with arrivals(batch, "chain") as arrived:
+            heights = arrived.metrics["heights"]
+            rivals = merge.matching(at_heights(self.seen.current(), heights).read(), arrived.rows)
+            contests = rivals.groupBy(*key).agg(
+                *named(
+                    winner="max(struct(arrived_at, block_hash, parent_hash, `timestamp`, gas_used))",
+                    rivals="count(DISTINCT block_hash) - 1",
+                )
             )
-        )
-        winners = contests.select(*key, "winner.*", "rivals").drop("arrived_at")
-        merge.replace_rows(self.winners.current(), batch.select(*key), winners, heights)
+            winners = contests.select(*key, "winner.*", "rivals").drop("arrived_at")
+            merge.replace_rows(stored, arrived.rows, winners, at_heights(stored, heights))
 
     def read(self) -> DataFrame:
         return self.winners.read()
@@ -63,80 +67,98 @@ class HourlyContractEvents(StreamJob):
     """Standing logs and their transactions per contract and hour of block time.
 
     A log and its block may come in either order, and distinct counts cannot be undone by subtraction.
-    So each batch recounts the hours that it touches from the logs and blocks seen so far.
+    So each batch recounts the hours that it touches from the logs and blocks seen so far. It finds those
+    by height and by month, so its work does not grow with the history.
     """
 
     def __init__(self, lake: Lake, root: str | None = None):
         super().__init__(lake, root)
-        self.logs = self.table("seen_logs", "block_number", "log_index")
-        self.blocks = self.table("seen_blocks", "block_number")
-        self.counts = self.table("hourly_events", "hour", "address")
+        heights, months = by_height(self.spark), {"month": _MONTH}
+        self.logs = self.table("seen_logs", "block_number", "log_index", partition_by=heights)
+        self.blocks = self.table("seen_blocks", "block_number", partition_by=months | heights)
+        self.counts = self.table("hourly_events", "hour", "address", partition_by=months)
 
-    def feed(self, live: LiveLake) -> DataFrame:
+    def feed(self, live: Lake) -> DataFrame:
         logs = live.table("raw_logs").selectExpr(*_LOG, HEIGHT, "removed", "address", "transaction_hash")
         return union_all(
             [logs, live.table("raw_blocks").selectExpr("block_hash", HEIGHT, f"{hour_of(_BLOCK_TIME)} AS hour")]
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = {
+        news = {
             self.logs: batch.where("hour IS NULL").drop("hour").distinct(),
             self.blocks: batch.where("hour IS NOT NULL").select("block_hash", "block_number", "hour"),
         }
-        concurrently(self.spark, lambda table: table.current().change(add=arrivals[table]), arrivals)
-
-        blocks, named_in_batch = self.blocks.read(), batch.select("block_hash").distinct()
-        touched = lookup(blocks.where(heights_of(batch)), named_in_batch, ["block_hash"], "left_semi")
-        in_those_hours = lookup(blocks, touched.select("hour").distinct(), ["hour"], "left_semi").distinct()
-        with Staged(in_those_hours, lowest="min(block_number)", highest="max(block_number)") as hours:
-            nearby = self.logs.read().where(between_heights(**hours.metrics)).drop("block_number")
-            timed = lookup(nearby, broadcast_if_small(hours.rows.select("block_hash", "hour")), ["block_hash"])
+        concurrently(self.spark, lambda table: table.current().change(add=news[table]), news)
+
+        with arrivals(batch.select("block_hash", "block_number").distinct(), "block_hash") as arrived:
+            nearby = at_heights(self.blocks.current(), arrived.metrics["heights"]).read()
+            touched = merge.matching(nearby, arrived.rows).select("hour").distinct()
+            with Measured(touched, months=f"collect_set({_MONTH})") as hours:
+                self._recount(hours.rows, hours.metrics["months"])
+
+    def _recount(self, hours: DataFrame, months: list[str]) -> None:
+        stored = self.counts.current()
+        seen, counted = (table.partitions("month", months.__contains__) for table in (self.blocks.current(), stored))
+        with Measured(merge.matching(seen.read(), hours).distinct(), heights=stretches()) as blocks:
+            nearby = at_heights(self.logs.current(), blocks.metrics["heights"]).read().drop("block_number")
+            timed = lookup(nearby, broadcast_if_small(blocks.rows.select("block_hash", "hour")), ["block_hash"])
             counts = (
                 greatest_per_key(timed, _LOG, ["removed"])
                 .where("NOT removed")
                 .groupBy("hour", "address")
                 .agg(*named(logs="count(*)", transactions="count(DISTINCT transaction_hash)"))
             )
-            merge.replace_rows(self.counts.current(), hours.rows.select("hour"), counts)
+            merge.replace_rows(stored, hours, counts, among=counted)
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
 
+def _summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("token", "holder").agg(*named(net=wide.total("net")))
+
+
 class TokenBalances(StreamJob):
-    """Exact balances. Each batch adds the transfers that it makes count and takes back those that it retracts."""
+    """Exact balances. Each batch adds the transfers that it makes count and takes back those that it retracts.
+
+    A batch only appends its net change per account, so it rewrites nothing. Reading sums the changes up.
+    Compactions fold the recent ones together, and every ``compactions_per_fold`` all of them.
+    """
+
+    compactions_per_fold = 100
 
     def __init__(self, lake: Lake, root: str | None = None):
         super().__init__(lake, root)
-        self.seen = self.table("seen_logs", "block_number", "log_index")
+        self.seen = self.table("seen_logs", "block_number", "log_index", partition_by=by_height(self.spark))
         self.balances = self.table("balances", "token", "holder")
 
-    def feed(self, live: LiveLake) -> DataFrame:
+    def feed(self, live: Lake) -> DataFrame:
         transfer = record(**{name: TRANSFER_FIELDS[name] for name in ("token", "sender", "receiver", "amount_digits")})
         rows = event_rows(live.table("raw_logs"), self.lake.fragments("event"), **TRANSFER_SHAPE)
         return rows.selectExpr(*_LOG, HEIGHT, "removed", f"IF(removed, NULL, {transfer}) AS transfer")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        seen, stored, account = self.seen.current(), self.balances.current(), ["token", "holder"]
+        seen, stored = self.seen.current(), self.balances.current()
         if seen.batch_id < batch_id:
             seen.change(add=batch.distinct().selectExpr("*", f"{batch_id}L AS batch_id"), batch_id=batch_id)
-        if stored.batch_id >= batch_id:
+        if stored.batch_id < batch_id:
+            with arrivals(batch, *_LOG) as arrived:
+                nearby = at_heights(self.seen.current(), arrived.metrics["heights"]).read()
+                movements = self._movements(merge.matching(nearby, arrived.rows), batch_id)
+                stored.change(add=_summed(postings(movements).withColumnRenamed("change", "net")), batch_id=batch_id)
+
+    def compact(self, table: Table) -> None:
+        if table != self.balances:
+            super().compact(table)
             return
-        changes = postings(self._movements(batch_id)).groupBy(*account).agg(*named(net=wide.total("change")))
-        with Staged(changes) as staged:
-            parts, touched = [staged.rows], broadcast_if_small(staged.rows.select(*account))
-            if stored.files:
-                parts.append(lookup(stored.read().drop("balance"), touched, account, "left_semi"))
-            totals = union_all(parts).groupBy(*account).agg(*named(net=wide.total("net")))
-            rows = self.balances.spread(totals).selectExpr("*", f"{nonzero_text('net')} AS balance")
-            merge.replace_rows(stored, staged.rows.select(*account), rows, batch_id=batch_id)
-
-    def _movements(self, batch_id: int) -> DataFrame:
+        stored = table.current()
+        is_due = (stored.batch_id + 1) % (self.batches_per_compaction * self.compactions_per_fold) == 0
+        merge.compact(stored, math.inf if is_due else merge.SMALL_FILE_BYTES, fold=_summed)
+
+    @staticmethod
+    def _movements(history: DataFrame, batch_id: int) -> DataFrame:
         """The transfers that count only since this batch, and the reverse of those that counted only before it."""
-        arrived = self.seen.read().where(f"batch_id = {batch_id}")
-        history = lookup(
-            self.seen.read().where(heights_of(arrived)), arrived.select(*_LOG).distinct(), _LOG, "left_semi"
-        )
         logs = history.groupBy(*_LOG).agg(
             *named(
                 transfer="max(transfer)",
@@ -152,4 +174,4 @@ class TokenBalances(StreamJob):
         )
 
     def read(self) -> DataFrame:
-        return self.balances.read().drop("net")
+        return _summed(self.balances.read()).selectExpr("token", "holder", f"{nonzero_text('net')} AS balance")

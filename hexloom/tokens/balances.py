@@ -12,6 +12,7 @@ from hexloom.operators.joins import lookup
 from hexloom.operators.ordered import top_per_key
 from hexloom.operators.versions import block_times
 from hexloom.sources.lake import Lake
+from hexloom.sources.scratch import stage
 from hexloom.tokens.transfers import transfers
 
 _MOVEMENT = ("token", "sender", "receiver", "amount_digits")
@@ -34,7 +35,7 @@ def nonzero_text(value: str) -> str:
 
 def token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holder's non-zero net balance in every token; it is negative if receipts lie before the captured blocks."""
-    accounts = postings(transfers(Lake(spark, data_dir), *_MOVEMENT)).groupBy("token", "holder").agg(
+    accounts = postings(transfers(Lake.of(spark, data_dir), *_MOVEMENT)).groupBy("token", "holder").agg(
         *named(net=wide.total("change"), transfers="count(*)", last_block="max(block_number)")
     )
     return accounts.selectExpr("token", "holder", f"{nonzero_text('net')} AS balance", "transfers", "last_block")
@@ -43,7 +44,7 @@ def token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_top_holders(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The largest holders of each token, and their share of all positive balances."""
     balances = token_balances(spark, data_dir).select("token", "holder", "balance")
-    holdings = balances.where("NOT startswith(balance, '-')")
+    holdings = stage(balances.where("NOT startswith(balance, '-')"))
     totals = holdings.groupBy("token").agg(*named(holders="count(*)", held="sum(double(balance))"))
     largest = top_per_key(holdings, ["token"], "length(balance) DESC, balance DESC, holder", limit)
     return largest.join(totals, "token").selectExpr(
@@ -57,7 +58,7 @@ def token_supply_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     A transfer from the zero address mints and one to it burns. Days run up to that of the latest block, and
     all amounts are exact decimal text.
     """
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     blocks = lake.table("raw_blocks")
     mints, burns = f"sender = '{ZERO_ADDRESS}'", f"receiver = '{ZERO_ADDRESS}'"
     changes = lookup(transfers(lake, *_MOVEMENT).where(f"{mints} OR {burns}"), block_times(blocks), ["block_hash"])
@@ -94,7 +95,7 @@ def open_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The last approval of each token, owner and spender decides; one of zero closes the allowance.
     """
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     approvals = standing_events(
         lake.table("raw_logs"),
         lake.fragments("event"),

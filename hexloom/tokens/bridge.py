@@ -56,7 +56,7 @@ def bridge_deposit_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     The terms are sender, receiver, amount and main-chain height. A pending deposit has no credit yet; an
     unbacked credit has no deposit.
     """
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     sides = (
         _deposits(lake)
         .unionByName(_credits(lake))

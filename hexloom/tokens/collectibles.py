@@ -14,7 +14,7 @@ from hexloom.sources.tables import materialize
 
 def collectible_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current owner of every collectible, and how often and to how many it has moved."""
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     moves = standing_events(
         lake.table("raw_logs"),
         lake.fragments("event"),
@@ -60,7 +60,7 @@ def _whole_words(payload: str, head: int) -> str:
 
 def batch_transfer_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per id that a batch transfer moved. Malformed batches go to the table ``malformed_batches``."""
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     batches = standing_events(
         lake.table("raw_logs"),
         lake.fragments("event"),

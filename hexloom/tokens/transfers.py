@@ -31,7 +31,7 @@ def transfers(lake: Lake, *fields: str) -> DataFrame:
 
 def token_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored table of all token transfers, with exact amounts and block times."""
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     rows = lookup(transfers(lake), block_times(lake.table("raw_blocks")), ["block_hash"], "left").selectExpr(
         "block_hash",
         "log_index",
@@ -53,7 +53,7 @@ def transfer_call_event_mismatch(
 
     Tokens that take a cut show up as ``differing``, and tokens that skip the event as ``silent``.
     """
-    lake, length = Lake(spark, data_dir), SELECTOR_LENGTH + 2 * WORD
+    lake, length = Lake.of(spark, data_dir), SELECTOR_LENGTH + 2 * WORD
     is_call = f"""status = '0x1' AND to_address IS NOT NULL
                   AND startswith(input, {literal(transfer_selector)}) AND octet_length(input) >= {length}"""
     arguments = record(

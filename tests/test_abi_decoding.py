@@ -249,9 +249,72 @@ def test_differences_from_the_standard_are_classified(spark, tmp_path):
         ("standard_rejects", "int8", word(128)),
         ("standard_rejects", "address", "00"),
         ("standard_rejects", "bytes", word(32) + word(5) + "ab"),
+        ("standard_rejects", "uint256[]", word(32) + "00"),
+        ("standard_rejects", "bytes", word(32) + "00"),
+        ("standard_rejects", "uint256[]", "00"),
+        ("standard_rejects", "bytes", word(32) + word(1) + "ab" + "ff" * 31),
+        ("standard_rejects", "string", word(32) + word(2) + "6869"),
+        ("compatible_fails", "uint16[]", encode(["uint16[]"], [[7] * 10_001])),
+        ("compatible_fails", "function", word(2**64)),
         ("compatible_fails", "string[1]", encode(["string[1]"], [["é" * 100]])),
         ("misread", "uint8[][]", encode(["uint8[][]"], [[[7]]])),
     ]
     lake = _lake_of_calls(tmp_path, [([type_text], digits) for _, type_text, digits in cases])
     found = {(int(row.trace_hash, 16), row.difference) for row in standard_decode_differences(spark, lake).collect()}
     assert found == {(number, case[0]) for number, case in enumerate(cases) if case[0]}
+
+
+def test_standard_arrays_are_bounded_by_their_payload_alone(spark, tmp_path):
+    # In the last call, 20,000 offsets point at one list of 20,000 numbers.
+    calls = [
+        (["uint16[]"], encode(["uint16[]"], [list(range(10_001))])),
+        (["uint16[10001]"], encode(["uint16[10001]"], [list(range(10_001))])),
+        (["uint16[]"], word(32) + word(2**31 - 1) + word(1)),
+        (["uint16[999999999999]"], word(1)),
+        (["uint16[][]"], word(32) + word(20_000) + word(32 * 20_000) * 20_000 + word(20_000) * 20_001),
+    ]
+    found = standard_parameters(spark, _lake_of_calls(tmp_path, calls))
+    counts = found.where("NOT ok OR int(path) = int(value) + 1").groupBy("trace_hash", "ok").count().collect()
+    assert [row[1:] for row in sorted(counts)] == [(True, 10_001)] * 2 + [(False, 1)] * 3
+
+
+def test_standard_structs_functions_and_fixed_point_numbers(spark, tmp_path):
+    def entry(abi_type: str, *components: dict) -> dict:
+        return {"name": "", "type": abi_type} | ({"components": components} if components else {})
+
+    number = entry("uint256")
+    pair = entry("tuple", number, number)
+    nested = entry("tuple[]", entry("string"), entry("tuple[1]", pair))
+    cases = [
+        ([pair, number], word(1) + word(2) + word(3), ["1", "2", "3"]),
+        ([nested], encode(["(string,((uint256,uint256))[1])[]"], [[["a", [[[4, 5]]]]]]), ["a", "4", "5"]),
+        ([number, entry("tuple"), number], word(1) + word(2) + word(3), ["1", None, None]),
+        ([entry("tuple[]"), number], word(64) + word(6) + word(1) + word(0), [None, "6"]),
+        ([entry("function"), entry("function")], word(2**64) + word(1), ["0x" + "0" * 47 + "1", None]),
+        ([entry("fixed8x2"), entry("ufixed")], word(-5) + word(15 * 10**17), ["-0.05", "1.500000000000000000"]),
+    ]
+    lake = made_up.write_lake(
+        tmp_path,
+        method_fragments=[
+            made_up.method_fragment(f"0x{n:08x}", "f", json.dumps({"inputs": case[0]})) for n, case in enumerate(cases)
+        ],
+        raw_traces=[made_up.trace(n, of=0, input=f"0x{n:08x}{case[1]}") for n, case in enumerate(cases)],
+    )
+    found = standard_parameters(spark, lake).orderBy("trace_hash", "position", "path").collect()
+    assert [(row.value, row.ok) for row in found] == [(value, value is not None) for case in cases for value in case[2]]
+    (behind,) = standard_decode_differences(spark, lake).where(f"trace_hash = '{digest(0)}' AND position = 2").collect()
+    assert (behind.difference, behind.standard_value, behind.compatible_value) == ("misread", "3", "2.0")
+
+
+def test_hex_of_any_width_can_be_converted_anywhere_in_sql(spark):
+    register_functions(spark, only=["hex_to_text", "hex_list_to_text"])
+    texts = spark.createDataFrame([(f"{10**50_000:X}",)], "text string")
+    found = spark.sql(
+        """SELECT max(hex_to_text(text)), hex_list_to_text(array('ff', '0X0A', '0x', '', NULL)),
+                  hex_list_to_text(CAST(NULL AS ARRAY<STRING>)) FROM {texts}""",
+        texts=texts,
+    )
+    assert tuple(found.first()) == ("1" + "0" * 50_000, ["255", "10", None, None, None], None)
+    for text in ("0xzz", "-1", "1_0"):
+        with pytest.raises(Exception, match="Malformed hex number"):
+            spark.sql(f"SELECT hex_to_text('{text}')").collect()

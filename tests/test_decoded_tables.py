@@ -1,12 +1,13 @@
 """Builds, incremental runs, backfills and repairs on the sample tables, against their brute-force versions."""
 
+import json
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
-from hexloom.plans import builds, repairs, replays
-from tests.support.brute_force import FURTHER_CHAINS, MERGE_KEYS, PREVIOUS_RUN, grouped, pick, visible
+from hexloom.plans import builds, repairs, replays, targets
+from tests.support.brute_force import FURTHER_CHAINS, MERGE_KEYS, PREVIOUS_RUN, grouped, pick, standing, visible
 from tests.support.compare import assert_same_rows
 
 DECODED = ("transactions", "logs", "traces")
@@ -77,7 +78,8 @@ def test_a_model_written_in_sql(spark, data_dir, plain):
     days = {row["block_hash"]: row["timestamp"].date() for row in plain.build("main", "blocks")}
     calls = [
         row | {"day": days[row["block_hash"]], "selector": row["input"][:10]}
-        for row in plain.build("main", "transactions")
+        for versions in grouped(plain.build("main", "transactions"), "transaction_hash").values()
+        for row in max(grouped(versions, "block_number", "block_hash").items())[1]
         if row["block_hash"] in days and row["to_address"] and len(row["input"] or "") >= 10
     ]
     expected = []
@@ -88,14 +90,54 @@ def test_a_model_written_in_sql(spark, data_dir, plain):
                 "day": day,
                 "selector": selector,
                 "signature": min({row["hashable_signature"] for row in decoded} - {None}, default=None),
-                "calls": len(grouped(rows, "transaction_hash", "block_hash")),
-                "decoded": len(grouped(decoded, "transaction_hash", "block_hash")),
+                "calls": len(grouped(rows, "transaction_hash")),
+                "decoded": len(grouped(decoded, "transaction_hash")),
                 "senders": len(grouped(rows, "from_address")),
             }
         )
     assert_same_rows(builds.daily_method_usage(spark, data_dir), expected)
 
 
+def test_log_numbers(spark, data_dir, plain):
+    def number(digits: str) -> str | None:
+        return format(Decimal(int(digits, 16)), "f") if digits else None
+
+    expected = [
+        pick(row, "block_hash", "address")
+        | {
+            "log_index": int(row["log_index"], 16),
+            "topic_numbers": [number(topic) for topic in json.loads(row["topics"] or "[]")[1:]],
+            "word_numbers": [number(digits[start : start + 64]) for start in range(0, len(digits), 64)],
+            "data_number": number(digits),
+        }
+        for row in standing(plain.table("raw_logs"))
+        for digits in [(row["data"] or "")[2:]]
+    ]
+    assert_same_rows(builds.sql_log_numbers(spark, data_dir), expected)
+
+
+def test_full_refresh_drift(spark, data_dir, plain):
+    items = {"blocks": "{block_hash}", "transactions": "{transaction_hash}", "traces": "{trace_hash}"}
+    expected = []
+    for entity in MERGE_KEYS:
+        kept, item = plain.extend("main", entity, plain.build_as_of("main", entity, PREVIOUS_RUN)), items.get(entity)
+        named = (
+            [row | {"item": (item or "{log_index:.0f}/{removed}").format(**row).lower()} for row in visible(rows)]
+            for rows in (kept, plain.build("main", entity))
+        )
+        production, development = (grouped(rows, "block_hash", "item") for rows in named)
+        for key in production.keys() | development.keys():
+            old, new = production.get(key, []), development.get(key, [])
+            if any(old.count(row) != new.count(row) for row in old + new):
+                change = "changed" if old and new else "added" if new else "dropped"
+                row = {"model": entity, "block_hash": key[0], "item": key[1], "change": change}
+                for target, rows in (("production", old), ("development", new)):
+                    row[f"{target}_rows"] = len(rows)
+                    row[f"{target}_decoded"] = sum(stored.get("is_decoded", False) for stored in rows)
+                expected.append(row)
+    assert_same_rows(targets.full_refresh_drift(spark, data_dir), expected)
+
+
 def test_all_chain_transactions_aligns_the_layouts(spark, data_dir, plain):
     result, expected = builds.all_chain_transactions(spark, data_dir), []
     for chain in ("main", *FURTHER_CHAINS):

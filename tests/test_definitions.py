@@ -4,6 +4,7 @@ from importlib.resources import files
 
 import pytest
 
+from hexloom.cli import JOB_PACKAGES
 from hexloom.definitions import definition
 from tests.support.compare import assert_matches_sql
 from tests.support.defined_jobs import DEFINED_JOBS
@@ -15,7 +16,7 @@ def test_job_returns_what_its_sql_defines(spark, data_dir, run_sql, name):
 
 
 def test_every_definition_is_checked():
-    folders = [entry for entry in files("hexloom").iterdir() if entry.is_dir()]
+    folders = [files("hexloom") / package for package in JOB_PACKAGES]
     found = {
         f"{folder.name}/{file.name}" for folder in folders for file in folder.iterdir() if file.name.endswith(".sql")
     }

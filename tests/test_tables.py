@@ -1,6 +1,8 @@
 """Stored tables and the merges into them."""
 
+import re
 from itertools import pairwise
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hexloom.operators import merge
 from hexloom.operators.joins import BROADCAST_LIMIT_SETTING
-from hexloom.sources.scratch import shared_folder
+from hexloom.sources.scratch import shared_folder, stage, tidily
 from hexloom.sources.tables import ConcurrentWriteError, Table
 
 KEYS = ["key", "part"]
@@ -68,6 +70,26 @@ def test_a_merge_updates_listed_columns_and_rewrites_only_matching_files(spark,
     assert second_file in table.current().files and first_file not in table.current().files
 
 
+def test_changes_that_only_compress_well_are_not_broadcast(spark, table, monkeypatch):
+    plans, publish = [], Table.publish
+
+    def watched(self, number, rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        publish(self, number, rows, *arguments)
+
+    monkeypatch.setattr(Table, "publish", watched)
+    source = spark.range(500).selectExpr("int(id) AS key", "'a' AS part", "repeat('x', 100000) AS state")
+    merge.update_columns(table.current(), source, KEYS, ["state"])
+    (plan,) = plans
+    assert re.findall(r"(\w+Join) .*LeftOuter", plan) == ["SortMergeJoin"]
+    assert [len(row[2]) for row in _rows(table)] == [100_000, 100_000, 3, 100_000]
+
+
+def test_an_update_that_changes_no_value_rewrites_nothing(spark, table):
+    merge.update_columns(table.current(), _frame(spark, [(3, "a", "old", "")]), KEYS, ["state"])
+    assert table.current().number == 2
+
+
 def test_a_null_key_can_be_made_to_match_nothing(spark, table):
     merge.merge_columns(table.current(), _frame(spark, [(2, None, "new", "")]), KEYS, ["state"], null_safe=False)
     assert [row[2] for row in _rows(table) if row[0] == 2] == ["new", "old"]
@@ -112,3 +134,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
     assert shared_folder(named) == "hdfs:///shared/hexloom-app"
+    context.master = "local[2]"
+    assert Path(shared_folder(SimpleNamespace(conf={}, sparkContext=context))).parent.is_dir()
+
+
+def test_a_tidy_job_leaves_only_its_result(spark):
+    def staged() -> set[Path]:
+        return set(Path(shared_folder(spark)).glob("stage-*"))
+
+    before = staged()
+    with tidily(lambda size: stage(stage(spark.range(size)).where("id > 0")), 3) as result:
+        assert (result.rows.count(), len(staged() - before)) == (2, 1)
+    assert staged() == before

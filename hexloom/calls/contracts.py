@@ -1,18 +1,21 @@
 """Per contract: why calls to it fail, how much gas its own code burns, and where it forwards to."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hexloom import known
 from hexloom.functions import abi_values, payloads
 from hexloom.functions.quantities import to_long
 from hexloom.functions.sql import let, literal, named
 from hexloom.functions.times import week_of
-from hexloom.operators.joins import lookup
+from hexloom.operators.joins import Measured, is_small, lookup
 from hexloom.operators.ordered import running, top_per_key
 from hexloom.operators.versions import HEIGHT, block_times, latest_versions
 from hexloom.sources.lake import Lake
 from hexloom.sources.scratch import stage
 
+_TRACE_CODE = "xxhash64(trace_hash, block_hash)"
+
 
 def revert_reason_report(spark: SparkSession, data_dir: str, error_selector: str = known.ERROR_SELECTOR) -> DataFrame:
     """Failed calls per contract, error and reason, with missing reasons recovered from the returned data.
@@ -22,7 +25,7 @@ def revert_reason_report(spark: SparkSession, data_dir: str, error_selector: str
     message = let("digits", abi_values.content(payloads.call_digits("output"), "1", "1"), abi_values.utf8("digits"))
     recovered = f"IF(startswith(output, {literal(error_selector)}), {message}, NULL)"
     reason = f"coalesce(revert_reason, {recovered}, '') AS reason"
-    failed = Lake(spark, data_dir).table("raw_traces").where("error IS NOT NULL")
+    failed = Lake.of(spark, data_dir).table("raw_traces").where("error IS NOT NULL")
     calls = failed.where("to_address IS NOT NULL").selectExpr(
         "trace_hash", "block_hash", "transaction_hash", "to_address", "error", reason
     )
@@ -43,7 +46,7 @@ def revert_reason_report(spark: SparkSession, data_dir: str, error_selector: str
 
 def top_gas_contracts_weekly(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The contracts that burn most gas in their own code each week, leaving out the calls that they make."""
-    lake = Lake(spark, data_dir)
+    lake = Lake.of(spark, data_dir)
     traces = latest_versions(
         lake.table("raw_traces"),
         ["trace_hash"],
@@ -75,10 +78,14 @@ def top_gas_contracts_weekly(spark: SparkSession, data_dir: str, limit: int = 20
     )
 
 
+def _with_digests(traces: DataFrame) -> DataFrame:
+    return traces.where("input IS NOT NULL").selectExpr("*", "unhex(sha2(input, 256)) AS input_digest")
+
+
 def _forwards(traces: DataFrame) -> DataFrame:
     """How many ``calls`` each proxy passed on unchanged to each implementation at each height."""
     call = ["trace_hash", "block_hash", "input_digest"]
-    digested = traces.where("input IS NOT NULL").selectExpr("*", "unhex(sha2(input, 256)) AS input_digest")
+    digested = _with_digests(traces)
     delegations = digested.where("type = 'DELEGATECALL' AND to_address != from_address").selectExpr(
         *call,
         "parent_hash",
@@ -87,10 +94,14 @@ def _forwards(traces: DataFrame) -> DataFrame:
         HEIGHT,
     )
     by_parent = delegations.distinct().drop("trace_hash").withColumnRenamed("parent_hash", "trace_hash")
+    wanted = stage(by_parent.groupBy(*by_parent.columns).count())
+    # A parent is known by a hash of its key, so that far more of them can be broadcast than with the key itself.
+    parents = Measured(wanted.selectExpr(f"{_TRACE_CODE} AS code").distinct()).rows
+    if is_small(parents):
+        is_parent = F.expr(f"{_TRACE_CODE} = code")
+        digested = _with_digests(traces.join(F.broadcast(parents), is_parent, "left_semi"))
     return (
-        by_parent.groupBy(*by_parent.columns)
-        .count()
-        .join(digested.select(*call).distinct(), call)
+        wanted.join(digested.select(*call).distinct(), call)
         .groupBy("proxy", "block_number", "implementation")
         .agg(*named(calls="sum(count)"))
     )
@@ -104,7 +115,7 @@ def proxy_implementation_history(spark: SparkSession, data_dir: str) -> DataFram
     """
     order = ["block_number", "implementation"]
     forwards = running(
-        _forwards(Lake(spark, data_dir).table("raw_traces")),
+        _forwards(Lake.of(spark, data_dir).table("raw_traces")),
         ["proxy"],
         order,
         before={"previous": ("max", "struct(block_number, implementation)")},

@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.functions import quantities, wide
 from hexloom.functions.sql import named, record
-from hexloom.operators.forests import CHUNK_NODES, Combine, fold_paths
-from hexloom.operators.joins import lookup
+from hexloom.operators.forests import CHUNK_NODES, Combine, fold_paths, fold_paths_and_count
+from hexloom.operators.joins import Measured, broadcast_if_small, lookup
 from hexloom.operators.versions import greatest_per_key, latest_versions
 from hexloom.sources.lake import Lake
 
 _TRACE = ["trace_hash", "block_hash"]
 
 
-def fold_calls(traces: DataFrame, value: str, combine: Combine) -> DataFrame:
-    """Each distinct trace with the fold of the SQL ``value`` from its top call down to it."""
+def fold_calls(traces: DataFrame, value: str, combine: Combine, count: bool = False) -> DataFrame:
+    """Each distinct trace with the fold of the SQL ``value`` from its top call down to it.
+
+    With ``count``, it also gets its number of ``descendants``.
+    """
     nodes = traces.selectExpr("*", f"{quantities.to_long('trace_index')} AS call_order").selectExpr(
         "block_hash",
         "transaction_hash",
@@ -23,13 +26,19 @@ def fold_calls(traces: DataFrame, value: str, combine: Combine) -> DataFrame:
         "parent_hash AS parent",
         f"{value} AS value",
     )
-    folded = fold_paths(nodes, combine, scope=["block_hash"], chunk=["transaction_hash", "stretch"], order="call_order")
-    return folded.selectExpr("id AS trace_hash", "block_hash", "transaction_hash", "value")
+    fold, counted = (fold_paths_and_count, ["descendants"]) if count else (fold_paths, [])
+    folded = fold(nodes, combine, scope=["block_hash"], chunk=["transaction_hash", "stretch"], order="call_order")
+    return folded.selectExpr("id AS trace_hash", "block_hash", "transaction_hash", "value", *counted)
 
 
 def without_undone(rows: DataFrame, traces: DataFrame) -> DataFrame:
-    """The rows whose trace took effect: neither it nor any call above it failed."""
-    undone = fold_calls(traces, "error IS NOT NULL", "({} OR {})".format).where("value")
+    """The rows whose trace took effect: neither it nor any call above it failed.
+
+    Only the transactions in which some call failed are folded.
+    """
+    failures = Measured(traces.where("error IS NOT NULL").select("block_hash", "transaction_hash").distinct()).rows
+    troubled = lookup(traces, broadcast_if_small(failures), failures.columns, "left_semi")
+    undone = fold_calls(troubled, "error IS NOT NULL", "({} OR {})".format).where("value")
     return rows.join(undone.select(*_TRACE), _TRACE, "left_anti")
 
 
@@ -43,33 +52,25 @@ def trace_call_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(upper: str, lower: str) -> str:
         return record(
             path=f"concat({upper}.path, '.', {lower}.path)",
-            calls=f"concat({upper}.calls, {lower}.calls)",
+            depth=f"{upper}.depth + {lower}.depth + 1",
             is_rooted=f"{upper}.is_rooted",
             is_reverted=f"{upper}.is_reverted OR {lower}.is_reverted",
         )
 
     alone = record(
         path="string(call_order)",
-        calls="array(trace_hash)",
+        depth="0",
         is_rooted="parent_hash IS NULL",
         is_reverted="error IS NOT NULL",
     )
-    paths = fold_calls(Lake(spark, data_dir).table("raw_traces"), alone, joined)
-    above = paths.selectExpr("block_hash", "explode(slice(value.calls, 1, size(value.calls) - 1)) AS trace_hash")
-    return paths.join(above.groupBy(*_TRACE).count(), _TRACE, "left").selectExpr(
-        *_TRACE,
-        "transaction_hash",
-        "size(value.calls) - 1 AS depth",
-        "value.path",
-        "value.is_rooted",
-        "value.is_reverted",
-        "coalesce(count, 0) AS descendants",
-    )
+    paths = fold_calls(Lake.of(spark, data_dir).table("raw_traces"), alone, joined, count=True)
+    folded = [f"value.{name}" for name in ("depth", "path", "is_rooted", "is_reverted")]
+    return paths.select(*_TRACE, "transaction_hash", *folded, "descendants")
 
 
 def native_balance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact native coin that each address received and sent, internal calls included and undone ones not."""
-    traces = Lake(spark, data_dir).table("raw_traces")
+    traces = Lake.of(spark, data_dir).table("raw_traces")
     moves_coin = f"""type IN ('CALL', 'CREATE', 'CREATE2', 'SELFDESTRUCT')
                      AND to_address IS NOT NULL AND {quantities.to_double("value")} > 0"""
     move = f"IF({moves_coin}, struct(from_address, to_address, substr(value, 3) AS digits), NULL) AS move"
@@ -91,7 +92,7 @@ def deployer_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     Only a contract's last creation that took effect counts. If creators form a loop, deployer, generation
     and family size are null.
     """
-    traces = Lake(spark, data_dir).table("raw_traces")
+    traces = Lake.of(spark, data_dir).table("raw_traces")
     attempts = traces.where("type IN ('CREATE', 'CREATE2') AND to_address IS NOT NULL").selectExpr(
         *_TRACE, "to_address AS id", "from_address AS creator", f"{quantities.to_long('block_number')} AS created_block"
     )

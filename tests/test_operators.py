@@ -5,11 +5,12 @@ from collections import Counter
 from itertools import permutations
 
 import numpy
+import pyarrow
 import pytest
 
 from hexloom.operators import forests, graphs
 from hexloom.operators.intervals import best_cover
-from hexloom.operators.joins import BROADCAST_LIMIT_SETTING, is_small, lookup
+from hexloom.operators.joins import BROADCAST_LIMIT_SETTING, is_small, join_catalogue, lookup, with_group_totals
 from hexloom.operators.ordered import running
 from hexloom.operators.similarity import most_similar
 from hexloom.sources.lake import Lake
@@ -92,6 +93,17 @@ def test_paths_are_folded_across_any_chunks_and_loops_are_marked(spark, chunk):
     ]
 
 
+@pytest.mark.parametrize("chunk", ["0", "id div 16", "id % 5"])
+def test_descendants_are_counted_across_any_chunks(spark, chunk):
+    parents = _forest(150)
+    nodes = spark.createDataFrame(list(parents.items()) * 2, "id long, parent long")
+    nodes = nodes.selectExpr("*", "1 AS value", "id AS place", f"{chunk} AS chunk")
+    found = forests.fold_paths_and_count(nodes, "{} + {}".format, [], ["chunk"], "place").collect()
+    paths = [_path(parents, node) for node in parents]
+    expected = [(node, len(paths[node]), sum(node in path[:-1] for path in paths)) for node in parents]
+    assert sorted((row.id, row.value, row.descendants) for row in found) == expected
+
+
 def test_a_crowded_chunk_is_split_without_changing_the_paths(spark):
     heap = spark.range(1, 40_000).selectExpr("id", "id div 2 AS parent", "1 AS value", "0 AS chunk", "0 AS place")
     folded = forests.fold_paths(heap.union(heap), "{} + {}".format, chunk=["chunk"], order="place")
@@ -144,7 +156,7 @@ def test_pagerank_equals_the_power_method(spark, sources):
         [(*edge, weight) for edge, weight in weights.items()], "source long, target long, weight long"
     )
     assert [
-        score for _, score in sorted(graphs.pagerank(edges, iterations=7).collect())
+        score for _, score in sorted(graphs.pagerank(edges, iterations=7, edges_per_part=2).collect())
     ] == pytest.approx(scores, rel=1e-12)
 
 
@@ -160,6 +172,7 @@ def test_most_similar_sets_in_one_crowded_family(spark):
     chance = random.Random(6)
     sets = {n: {e for e in range(12) if chance.random() < 0.7} | {chance.randrange(12, 40)} for n in range(300)}
     sets |= {300: sets[0], 301: sets[0], 302: {1, 2}, 303: {1, 2}, 304: {50, 51, 52}}
+    sets |= {n: set(range(*ends)) for n, ends in enumerate([(100, 1100), (200, 1200), (100, 340), (100, 400)], 305)}
     rows = spark.createDataFrame(
         [(n, e) for n, elements in sets.items() for e in elements] * 2, "id long, element long"
     )
@@ -173,10 +186,41 @@ def test_most_similar_sets_in_one_crowded_family(spark):
         best[left] = max(best[left], similarity(left, right))
     assert all(row.id != row.other and 0.5 <= row.similarity == similarity(row.id, row.other) for row in found.values())
     assert [found[n].similarity for n in (0, 300, 301)] == [1, 1, 1] and not {302, 303, 304} & set(found)
+    assert [found[n].other for n in range(305, 309)] == [306, 305, 308, 307]
     close = [n in found and found[n].similarity >= value - 0.1 for n, value in best.items() if value >= 0.6]
     assert sum(close) >= 0.9 * len(close)
 
 
+def test_most_similar_sets_among_seventy_thousand_over_few_elements(spark):
+    chance = random.Random(1)
+    sets = [chance.sample(range(27), 9) for _ in range(70_000)]
+    rows = spark.createDataFrame(pyarrow.table({"id": range(len(sets)), "elements": sets}))
+    found = most_similar(rows.selectExpr("id", "explode(elements) AS element"), min_size=3, min_similarity=0.5)
+    similarities = dict(found.select("id", "similarity").collect())
+    masks, close = (1 << numpy.array(sets)).sum(axis=1), []
+    for n in range(0, len(sets), 35):
+        common = numpy.bitwise_count(numpy.delete(masks, n) & masks[n]).max()
+        close.append(similarities.get(n, 0) >= common / (18 - common) - 0.1)
+    assert sum(close) >= 0.95 * len(close)
+
+
+def test_group_totals_meet_although_their_rows_are_spread(spark):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, NULL, id div 2) AS key", "id")
+    found = with_group_totals(rows, ["key"], "id", "size > 1", size=("sum", "1"), first=("min", "id"))
+    places = Counter((row.size, row.id - row.first) for row in found.where("key IS NOT NULL").collect())
+    assert places == {(2, 0): 500, (2, 1): 500}
+    assert found.where("key IS NULL AND size = 1000 AND first = 0").count() == 1000
+
+
+def test_a_hot_key_meets_several_copies_of_a_large_catalogue(spark, settings):
+    settings({BROADCAST_LIMIT_SETTING: "0", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(3000).selectExpr("id", "id % 2 AS key")
+    catalogue = spark.range(1).selectExpr("id AS key", "1 AS n")
+    joined = join_catalogue(rows, catalogue, "key", "left").selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:3] for row in joined) == sorted((n % 2, n, None if n % 2 else 1) for n in range(3000))
+    assert max(Counter(row.task for row in joined).values()) < 1000
+
+
 def test_a_hot_key_is_split_between_two_aggregates_on_that_key(spark, settings):
     settings(
         {
@@ -197,3 +241,10 @@ def test_only_frames_over_small_files_count_as_small(spark, data_dir, settings):
     assert is_small(fragments) and not is_small(spark.createDataFrame([(1,)], "unknown_size int"))
     settings({BROADCAST_LIMIT_SETTING: "1000"})
     assert not is_small(fragments.select("fragment_id").limit(1))
+
+
+def test_files_that_are_small_only_by_compression_do_not_count_as_small(spark, tmp_path, settings):
+    settings({BROADCAST_LIMIT_SETTING: "100000"})
+    spark.range(100).selectExpr("map(id, array(repeat('x', 5000))) AS nested").write.parquet(str(tmp_path / "a b"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 100_000
+    assert not is_small(spark.read.parquet(str(tmp_path / "a b")))

@@ -6,10 +6,10 @@ from hexloom import known
 from hexloom.calls.trees import fold_calls
 from hexloom.functions import payloads
 from hexloom.functions.quantities import to_double
-from hexloom.functions.sql import named
+from hexloom.functions.sql import named, record
 from hexloom.operators.decoding import readable_abis
-from hexloom.operators.joins import broadcast_if_small, lookup, union_all
-from hexloom.operators.versions import standing_logs
+from hexloom.operators.joins import Measured, broadcast_if_small, join_catalogue, lookup, union_all
+from hexloom.operators.versions import latest_versions, standing_logs
 from hexloom.sources.lake import Lake
 from hexloom.sources.scratch import stage
 
@@ -25,53 +25,84 @@ SIGNALS = {
     "undescribed_call_share": f"undescribed_calls / (calls + {BENEFIT_OF_DOUBT})",
     "undescribed_log_share": f"undescribed_logs / (logs + {BENEFIT_OF_DOUBT})",
     "silent_transfer_share": f"greatest(transfer_calls - transfer_logs, 0) / (transfer_calls + {BENEFIT_OF_DOUBT})",
-    "reentry_share": f"reentries / (calls + {BENEFIT_OF_DOUBT})",
-    "mean_depth": f"depths / (calls + {BENEFIT_OF_DOUBT})",
+    "reentry_share": f"reentries / (entries + {BENEFIT_OF_DOUBT})",
+    "mean_depth": f"depths / (entries + {BENEFIT_OF_DOUBT})",
     "drained_share": "coalesce(try_divide(greatest(sent - received, 0), sent), 0)",
     "self_destructs": "double(destructs)",
 }
 
+_TRACE = ["trace_hash", "block_hash"]
+
 
 def _marked(rows: DataFrame, fragments: DataFrame) -> DataFrame:
     described = readable_abis(fragments).selectExpr("fragment_id", "true AS is_described").distinct()
-    return rows.join(broadcast_if_small(described), "fragment_id", "left")
+    return join_catalogue(rows, described, "fragment_id", "left")
 
 
-def _call_tallies(lake: Lake) -> DataFrame:
-    calls = lake.table("raw_traces").selectExpr(
-        "trace_hash",
-        "block_hash",
+def _places_in_trees(traces: DataFrame) -> DataFrame:
+    """Each call's ``depth``, whether a failure on its path undid it, and whether it re-enters a contract.
+
+    That is a contract which was called further up the path, unless it is the direct caller.
+    """
+
+    def joined(upper: str, lower: str) -> str:
+        return record(
+            depth=f"{upper}.depth + {lower}.depth + 1",
+            is_undone=f"{upper}.is_undone OR {lower}.is_undone",
+            entered=f"array_union(array_append({upper}.entered, {upper}.callee), {lower}.entered)",
+            caller=f"coalesce({lower}.caller, {upper}.callee)",
+            callee=f"{lower}.callee",
+        )
+
+    alone = record(
+        depth="0",
+        is_undone="error IS NOT NULL",
+        entered="CAST(array() AS ARRAY<BIGINT>)",
+        caller="bigint(NULL)",
+        callee="xxhash64(to_address)",
+    )
+    is_reentry = "array_contains(value.entered, value.callee) AND value.callee != value.caller AS is_reentry"
+    return fold_calls(traces, alone, joined).selectExpr(*_TRACE, "value.depth", "value.is_undone", is_reentry)
+
+
+def _standing_calls(lake: Lake) -> DataFrame:
+    """The last mined version of each call, outside the blocks that a retracted log shows to have lost."""
+    lost_blocks = Measured(lake.table("raw_logs").where("removed").select("block_hash").distinct()).rows
+    traces = lookup(lake.table("raw_traces"), broadcast_if_small(lost_blocks), ["block_hash"], "left_anti")
+    calls = latest_versions(
+        traces,
+        ["trace_hash"],
         "from_address",
         "to_address",
         "type",
-        "error IS NULL AS succeeded",
+        "error IS NOT NULL AS has_failed",
+        "parent_hash IS NOT NULL AS is_inner",
+        "type LIKE 'CREATE%' OR coalesce(octet_length(input), 0) > 2 AS runs_code",
         f"IF(type LIKE 'CREATE%', NULL, {payloads.whole_selector()}) AS fragment_id",
-        f"IF(error IS NULL AND type != 'DELEGATECALL', {to_double('value')}, NULL) AS coin",
+        f"IF(type != 'DELEGATECALL', {to_double('value')}, NULL) AS coin",
     )
-    sides = _marked(calls.distinct(), lake.fragments("method")).selectExpr(
+    return calls.join(_places_in_trees(traces), _TRACE)
+
+
+def _call_tallies(lake: Lake) -> DataFrame:
+    sides = _marked(_standing_calls(lake), lake.fragments("method")).selectExpr(
         "*", "stack(2, to_address, true, from_address, false) AS (contract, is_callee)"
     )
     is_called = "is_callee AND fragment_id IS NOT NULL"
-    is_transfer = f"succeeded AND type = 'CALL' AND fragment_id = '{known.TRANSFER_SELECTOR}'"
+    is_transfer = f"NOT is_undone AND type = 'CALL' AND fragment_id = '{known.TRANSFER_SELECTOR}'"
     return sides.selectExpr(
         "contract",
+        "int(IF(is_callee, runs_code, is_inner OR type = 'SELFDESTRUCT')) AS signs_of_code",
         f"int({is_called}) AS calls",
-        f"int({is_called} AND NOT succeeded) AS failed",
+        f"int({is_called} AND has_failed) AS failed",
         f"int({is_called} AND is_described IS NULL) AS undescribed_calls",
         f"int({is_called} AND {is_transfer}) AS transfer_calls",
-        "int(NOT is_callee AND type = 'SELFDESTRUCT') AS destructs",
-        "IF(is_callee, coin, NULL) AS received",
-        "IF(is_callee, NULL, coin) AS sent",
-    )
-
-
-def _tree_tallies(lake: Lake) -> DataFrame:
-    """A call re-enters a contract that is already on its path, other than as its direct caller."""
-    paths = fold_calls(lake.table("raw_traces"), "array(to_address)", "concat({}, {})".format)
-    return paths.selectExpr("element_at(value, -1) AS contract", "value AS path").selectExpr(
-        "contract",
-        "size(path) - 1 AS depths",
-        "int(array_position(path, contract) < size(path) AND NOT contract <=> try_element_at(path, -2)) AS reentries",
+        "int(is_callee) AS entries",
+        "int(is_callee AND is_reentry) AS reentries",
+        "IF(is_callee, depth, 0) AS depths",
+        "int(NOT is_callee AND NOT is_undone AND type = 'SELFDESTRUCT') AS destructs",
+        "IF(is_callee AND NOT is_undone, coin, NULL) AS received",
+        "IF(is_callee OR is_undone, NULL, coin) AS sent",
     )
 
 
@@ -81,27 +112,27 @@ def _log_tallies(lake: Lake) -> DataFrame:
         "fragment_id", "1 AS transfer_logs"
     )
     logs = standing_logs(lake.table("raw_logs"), "address AS contract", f"{payloads.first_topic()} AS fragment_id")
-    return (
-        _marked(logs, fragments)
-        .join(broadcast_if_small(transfers.distinct()), "fragment_id", "left")
-        .selectExpr("contract", "1 AS logs", "int(is_described IS NULL) AS undescribed_logs", "transfer_logs")
-    )
+    marked = join_catalogue(_marked(logs, fragments), transfers.distinct(), "fragment_id", "left")
+    return marked.selectExpr("contract", "1 AS logs", "int(is_described IS NULL) AS undescribed_logs", "transfer_logs")
 
 
 def suspicious_contract_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every called contract with its signals, a ``score`` and the ``reasons`` for it, rarest first.
+    """Every contract with its signals, a ``score`` and the ``reasons`` for it, rarest first.
+
+    A contract is an address that was created, was called with input, or made an inner call. A call that
+    was mined again counts once, and one that a failure above it undid moves neither coin nor tokens.
 
     A signal's surprise is minus the logarithm of the share of contracts that show it at least as
     strongly, and the score adds the surprises up (after Li et al., "ECOD", 2022). Strengths are
     compared in logarithmic steps, so their distribution is a small table however many contracts there are.
     """
-    lake = Lake(spark, data_dir)
-    tallies = union_all([_call_tallies(lake), _tree_tallies(lake), _log_tallies(lake)]).where("contract IS NOT NULL")
+    lake = Lake.of(spark, data_dir)
+    tallies = union_all([_call_tallies(lake), _log_tallies(lake)]).where("contract IS NOT NULL")
     totals = (
         tallies.groupBy("contract").agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in tallies.columns[1:]}))
     )
     contracts = stage(
-        totals.where("calls > 0").selectExpr(
+        totals.where("signs_of_code > 0").selectExpr(
             "contract", "calls", *(f"{value} AS {name}" for name, value in SIGNALS.items())
         )
     )

@@ -11,17 +11,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexloom.functions import abi_values, payloads
+from hexloom.functions import abi_types, abi_values, payloads
 from hexloom.functions.payloads import WORD
-from hexloom.functions.sql import let, named
+from hexloom.functions.sql import let, named, record
 from hexloom.learning.fitting import fit_without_summary
 from hexloom.operators.decoding import METHODS, place_parameters, readable_abis
-from hexloom.operators.joins import broadcast_if_small
+from hexloom.operators.joins import Measured, broadcast_if_small, lookup
 from hexloom.sources.lake import Lake
 from hexloom.sources.scratch import stage
 
-PROPOSABLE_TYPES = 40
-
 # The looks of a word that is no offset; the first pattern that matches decides.
 _PLAIN_LOOKS = {
     "zero": "^0{64}",
@@ -77,63 +75,81 @@ def head_looks(payload: str = "payload") -> str:
 
 
 def word_profiles(traces: DataFrame) -> DataFrame:
-    """Per selector and head ``word``, the share of each look among its distinct payloads of the commonest head width.
+    """Per selector and head ``word``, the share of each look among all distinct payloads that have that word.
 
-    A selector whose calls have no parameters gets one row, with a null word.
+    ``holders`` counts those, and ``payloads`` all of the selector's, whatever their width. The words that
+    at least half of them have make up its ``width``; ``width_share`` is the share with exactly that many.
+    Every selector also has a row for word -1, so one without parameters is not lost.
     """
     calls = traces.where(f"type NOT IN ('CREATE', 'CREATE2') AND {payloads.whole_selector()} IS NOT NULL")
     distinct = calls.selectExpr(f"{payloads.selector()} AS selector", f"{payloads.call_digits()} AS payload").distinct()
+    shares = {look: f"count_if(look = '{look}') / count(*)" for look in LOOKS}
     profiles = stage(
-        distinct.selectExpr("selector", f"{head_looks()} AS looks")
-        .selectExpr("*", "size(looks) AS width")
-        .selectExpr("selector", "width", "posexplode_outer(looks) AS (word, look)")
-        .groupBy("selector", "width", "word")
-        .agg(*named(payloads="count(*)", **{look: f"count_if(look = '{look}') / count(*)" for look in LOOKS}))
+        distinct.selectExpr("selector", f"posexplode(array_prepend({head_looks()}, NULL)) AS (place, look)")
+        .groupBy("selector", *named(word="place - 1"))
+        .agg(*named(holders="count(*)", **shares))
     )
-    commonest = profiles.groupBy("selector").agg(*named(width="max(struct(payloads, width)).width"))
-    return profiles.join(commonest, ["selector", "width"])
+    totals = profiles.where("word = -1").selectExpr("selector", "holders AS payloads")
+    is_usual = "2 * holders >= payloads"
+    widths = lookup(profiles, totals, ["selector"]).groupBy("selector", "payloads").agg(
+        *named(
+            width=f"count_if({is_usual}) - 1",
+            width_share=f"(min(IF({is_usual}, holders, NULL)) - max(IF({is_usual}, 0, holders))) / payloads",
+        )
+    )
+    return lookup(profiles, widths, ["selector"])
 
 
-def word_types(fragments: DataFrame) -> DataFrame:
-    """Per described selector, the ``types`` of its head words, or null if its descriptions disagree on them.
+def _type_at(word: str) -> str:
+    """SQL for the type that a head word holds under placed ``parameters``.
 
     A tuple or array that lies inline counts as its parts, since a payload cannot tell them apart.
     """
-    repeats = f"int(least(shape.words, {abi_values.MAX_ARRAY_LENGTH}) div size(shape.parts))"
-    spread = let(
-        "shape",
-        "shapes[entry.type]",
-        f"IF(NOT shape.indirect, flatten(array_repeat(shape.parts, {repeats})), array(entry.type))",
-    )
-    described = place_parameters(readable_abis(fragments), METHODS).selectExpr(
-        "fragment_id AS selector", f"flatten(transform(inputs, entry -> {spread})) AS types"
+
+    def part_at(types: str, starts: str, offset: str) -> str:
+        found = record(type=f"get({types}, nth)", offset=f"wanted - get({starts}, nth)")
+        return let("wanted", offset, let("nth", f"size(filter({starts}, start -> start <= wanted)) - 1", found))
+
+    outermost = part_at("parameters.type", f"transform(parameters, entry -> entry.head div {WORD})", f"bigint({word})")
+    inner = part_at("shape.parts", "shape.starts", "coalesce(try_mod(held.offset, shape.stride), held.offset)")
+    step = let("shape", "shapes[held.type]", f"IF(NOT shape.indirect, {inner}, held)")
+    levels = f"array_repeat(0, {abi_types.depth('parameters.type')})"
+    return f"aggregate({levels}, {outermost}, (held, level) -> {step}).type"
+
+
+def _examples(words: DataFrame, described: DataFrame) -> DataFrame:
+    """The ``features`` and ``type`` of each head word on whose type all descriptions of its selector agree."""
+    labelled = words.join(broadcast_if_small(described), "selector").where("word BETWEEN 0 AND described_width - 1")
+    opinions = labelled.selectExpr("selector", "word", "features", f"{_type_at('word')} AS type")
+    agreed = opinions.groupBy("selector", "word").agg(
+        *named(features="any_value(features)", type="IF(min(type) = max(type), min(type), NULL)")
     )
-    return described.groupBy("selector").agg(*named(types="IF(min(types) = max(types), min(types), NULL)"))
+    return agreed.where("type IS NOT NULL")
 
 
 def unknown_selector_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each called selector without a readable description, the parameter types that a random forest proposes.
 
-    ``confidence`` is that of the least certain type and ``payloads`` the number of distinct payloads
-    behind it. Without any described call to learn from, every type is ``unknown``.
+    Every type that a described call has can be proposed. ``payloads`` counts the selector's distinct
+    payloads of all widths, and ``width_share`` says how many of them have just the proposed words.
+    ``confidence`` is that share times the certainty of the least certain type. Without any described
+    call to learn from, every type is ``unknown``.
     """
-    lake = Lake(spark, data_dir)
-    assembler = VectorAssembler(inputCols=[*LOOKS, "payloads"], outputCol="features")
+    lake = Lake.of(spark, data_dir)
+    assembler = VectorAssembler(inputCols=[*LOOKS, "holders"], outputCol="features")
     words = assembler.transform(word_profiles(lake.table("raw_traces")))
-    described = broadcast_if_small(stage(word_types(lake.fragments("method"))))
-    examples = stage(
-        words.join(described, "selector")
-        .where("array_size(types) = width AND width > 0")
-        .selectExpr("features", "types[word] AS type")
-    )
-    unknown = words.join(described, "selector", "left_anti")
-
-    names = [
-        row.type for row in examples.groupBy("type").count().orderBy(F.desc("count"), "type").take(PROPOSABLE_TYPES)
-    ]
-    if names:
-        labelled = examples.withColumn("label", F.array_position(F.lit(names), F.col("type")) - 1).where("label >= 0")
-        forest = fit_without_summary(RandomForestClassifier(numTrees=30, maxDepth=10, seed=1), labelled)
+    width = f"{abi_types.total_words('parameters.type')} AS described_width"
+    placed = place_parameters(readable_abis(lake.fragments("method")), METHODS)
+    described = Measured(placed.selectExpr("fragment_id AS selector", "shapes", "parameters", width)).rows
+    examples = stage(_examples(words, described))
+    unknown = words.where("word < width").join(broadcast_if_small(described), "selector", "left_anti")
+
+    if names := sorted(row.type for row in examples.select("type").distinct().collect()):
+        # Declaring the number of classes lifts Spark's limit of 100 on those that it infers.
+        label = (F.array_position(F.lit(names), F.col("type")) - 1).cast("double")
+        classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(names), 2)}}
+        labelled = examples.select("features", label.alias("label", metadata=classes))
+        forest = fit_without_summary(RandomForestClassifier(numTrees=30, maxDepth=12, seed=1), labelled)
         proposal = {
             "type": F.lit(names)[F.col("prediction").cast("int")],
             "certainty": F.array_max(vector_to_array("probability")),
@@ -141,10 +157,9 @@ def unknown_selector_types(spark: SparkSession, data_dir: str) -> DataFrame:
         proposed = forest.transform(unknown).withColumns(proposal)
     else:
         proposed = unknown.selectExpr("*", "'unknown' AS type", "0D AS certainty")
-    return proposed.groupBy("selector").agg(
+    return proposed.groupBy("selector", "payloads", "width_share").agg(
         *named(
-            payloads="max(payloads)",
-            proposed_types="sort_array(collect_list(struct(word, type)) FILTER (WHERE word IS NOT NULL)).type",
-            confidence="min(IF(word IS NULL, 1D, certainty))",
+            proposed_types="sort_array(collect_list(struct(word, type)) FILTER (WHERE word >= 0)).type",
+            confidence="width_share * min(IF(word < 0, 1D, certainty))",
         )
     )

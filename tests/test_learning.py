@@ -16,6 +16,7 @@ from hexloom.learning.wallets import wallet_segments
 from tests.support import made_up, plain_abi
 from tests.support.brute_force import PREVIOUS_RUN, fragment_id, grouped, latest
 from tests.support.made_up import LATE, abi, address, digest, trace, transaction
+from tests.support.plain_abi import word
 
 
 def _split(plain, keep) -> tuple[list[dict], list[dict]]:
@@ -111,4 +112,35 @@ def test_a_planted_exploit_gets_the_highest_score(spark, tmp_path):
     first, *others = sorted(suspicious_contract_scores(spark, lake).collect(), key=lambda row: -row.score)
     assert (first.contract, first.calls, first.reentry_share) == (address(7), 6, 5 / 11)
     assert first.reasons == ["drained_share", "mean_depth", "reentry_share"]
-    assert first.score == pytest.approx(3 * math.log(41)) and {row.score for row in others} == {0}
+    assert (others[0].contract, others[0].calls) == (address(8), 0)
+    assert first.score > others[0].score and {row.score for row in others[1:]} == {0}
+
+
+def test_forks_and_undone_calls_raise_no_signal_and_every_contract_is_scored(spark, tmp_path):
+    transfer_call = {"to": 9, "input": known.TRANSFER_SELECTOR}
+    # Token 9 is honest; of its ten transfers in a losing block, nine are mined again.
+    traces = [trace(0, of=n, fork=fork, **transfer_call) for fork in (0, 1) for n in range(9 + fork)]
+    logs = [made_up.transfer(n, 1, 2, 5, fork=fork) for fork in (0, 1) for n in range(9 + fork)]
+    logs += [made_up.transfer(n, 1, 2, 5, fork=1, removed=True) for n in range(10)]
+    # Contract 20 pays out and transfers, but its call fails. Contract 30 is created, paid and destroyed.
+    traces += [trace(0, of=20, to=20, input="0xaa", error="failed"), trace(1, 0, of=20, sender=20, value="0x64")]
+    traces += [trace(2, 0, of=20, sender=20, **transfer_call), trace(0, of=30, to=30, type="CREATE", input=None)]
+    traces += [trace(0, of=31, to=30, value="0x1"), trace(1, 0, of=31, sender=30, type="SELFDESTRUCT", value="0x4")]
+    lake = made_up.write_lake(tmp_path, raw_traces=traces, raw_logs=logs, event_fragments=made_up.KNOWN_EVENTS)
+    columns = ("contract", "calls", "silent_transfer_share", "drained_share", "self_destructs")
+    found = sorted(map(tuple, suspicious_contract_scores(spark, lake).select(*columns).collect()))
+    assert found == [(address(9), 10, 0, 0, 0), (address(20), 0, 0, 0, 0), (address(30), 0, 0, 0.75, 1)]
+
+
+def test_rare_types_among_many_are_proposed_and_calls_of_every_width_count(spark, tmp_path):
+    described = [(f"uint8[{size}][]", word(32) + word(0)) for size in range(1, 121) for _ in range(9)]
+    described += [("int256", word(-5))] * 8 + [("(bool[2],bool)[2]", word(1) * 6)]
+    calls = [f"0x{n:08x}{digits}" for n, (_, digits) in enumerate(described)]
+    calls += [f"0xffffffff{word(-5 - n)}{word(1) * flags}" for n, flags in enumerate([0, 1, 1, 2])]
+    lake = made_up.write_lake(
+        tmp_path,
+        method_fragments=[made_up.method_fragment(f"0x{n:08x}", "f", abi(of)) for n, (of, _) in enumerate(described)],
+        raw_traces=[trace(0, of=n, input=call) for n, call in enumerate([*calls, "0xeeeeeeee"])],
+    )
+    found = unknown_selector_types(spark, lake).select("selector", "payloads", "width_share", "proposed_types")
+    assert sorted(map(tuple, found.collect())) == [("0xeeeeeeee", 1, 1, []), ("0xffffffff", 4, 0.5, ["int256", "bool"])]

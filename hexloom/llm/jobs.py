@@ -3,6 +3,8 @@
 Jobs whose real output is bulky report sizes and digests of it, which can be compared between runs.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.llm.archive_reader import read_index, read_records, with_response_columns
@@ -23,9 +25,14 @@ END_OF_DOCUMENT = 2
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the corpus folder: the Parquet file or folder ``<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of a corpus folder: the Parquet file or folder ``<name>.parquet``."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def definition(job: str) -> str:
+    """A job's result in plain DuckDB SQL, with no regard for scale, for the jobs that have a ``.sql`` file."""
+    return files("hexloom.llm").joinpath(f"{job}.sql").read_text()
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

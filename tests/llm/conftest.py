@@ -1,11 +1,11 @@
 """The sample corpus as plain rows, and SQL definitions run over it."""
 
-from importlib.resources import files
-
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from hexloom.llm.jobs import definition
+
 
 @pytest.fixture(scope="session")
 def sample_rows(data_dir):
@@ -19,6 +19,6 @@ def defined():
     def run(job: str, corpus_dir: str, table: str) -> list[tuple]:
         with duckdb.connect() as connection:
             connection.register(table, pq.read_table(f"{corpus_dir}/{table}.parquet"))
-            return sorted(connection.sql(files("hexloom.llm").joinpath(f"{job}.sql").read_text()).fetchall())
+            return sorted(connection.sql(definition(job)).fetchall())
 
     return run

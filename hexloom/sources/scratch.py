@@ -49,11 +49,12 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     return str(out_dir).rstrip("/") if out_dir else f"{shared_folder(spark)}/tables-{uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> OwnFolder:
-    """A new folder in the shared one, which is removed when the program ends."""
-    folder = OwnFolder(spark, shared_folder(spark), "stage-")
+def scratch_folder(spark: SparkSession, lasting: bool = False) -> OwnFolder:
+    """A new folder in the shared one. It is removed when the program ends or, unless ``lasting``, by :func:`tidily`."""
+    folder = OwnFolder(spark, shared_folder(spark), "lasting-" if lasting else "stage-")
     _staged_folders.add(folder)
-    _made_here.get([]).append(folder)
+    if not lasting:
+        _made_here.get([]).append(folder)
     return folder
 
 

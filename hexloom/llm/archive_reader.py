@@ -7,6 +7,7 @@ just the remaining records. A large package is read by many tasks, and none is e
 
 import json
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from itertools import batched, pairwise
 
@@ -34,9 +35,15 @@ _ROWS_AT_ONCE = 1000
 _INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 
 
-def _open(uri: str) -> pa.NativeFile:
+@contextmanager
+def _opened(uri: str) -> Iterator[pa.NativeFile]:
+    """A package for range reads; any damage that is found in it is reported under its address."""
     system, path = FileSystem.from_uri(uri)
-    return system.open_input_file(path)
+    try:
+        with system.open_input_file(path) as source:
+            yield source
+    except ArchiveError as error:
+        raise ArchiveError(f"{uri}: {error}") from error
 
 
 def _lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
@@ -75,33 +82,27 @@ def _index_entries(uri: str, source: pa.NativeFile) -> Iterator[tuple]:
 
 def _read_indexes(batches: Batches) -> Columns:
     for uri in (uri for batch in batches for uri in batch["package"].to_pylist()):
-        try:
-            with _open(uri) as source:
-                for entries in batched(_index_entries(uri, source), _ROWS_AT_ONCE):
-                    yield tuple(zip(*entries))
-        except ArchiveError as error:
-            raise ArchiveError(f"{uri}: {error}") from error
+        with _opened(uri) as source:
+            for entries in batched(_index_entries(uri, source), _ROWS_AT_ONCE):
+                yield tuple(zip(*entries))
 
 
-def _stored_records(source: pa.NativeFile, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
+def _fetched(source: pa.NativeFile, starts: np.ndarray, stops: np.ndarray) -> Iterator[list[bytes]]:
+    """The stored records in ordered byte ranges, one request's worth at a time."""
     gaps = np.cumulative_sum(starts[1:] - stops[:-1] > _GAP_BYTES, include_initial=True)
     for first, last in pairwise(run_offsets(gaps, starts // _STRETCH_BYTES)):
         begin = int(starts[first])
-        fetched = read_range(source, begin, int(stops[first:last].max()) - begin)
-        yield from (fetched[start - begin : stop - begin] for start, stop in zip(starts[first:last], stops[first:last]))
+        stretch = read_range(source, begin, int(stops[first:last].max()) - begin)
+        yield [stretch[start - begin : stop - begin] for start, stop in zip(starts[first:last], stops[first:last])]
 
 
 def _read_records(batches: Batches) -> Columns:
     for batch in batches:
         packages, starts, lengths = numbers(batch, "package", "position", "length")
         for rows in (slice(*edges) for edges in pairwise(run_offsets(packages))):
-            try:
-                with _open(packages[rows.start]) as source:
-                    stored = _stored_records(source, starts[rows], starts[rows] + lengths[rows])
-                    for records in batched(map(parsed_record, stored), _ROWS_AT_ONCE):
-                        yield tuple(zip(*records))
-            except ArchiveError as error:
-                raise ArchiveError(f"{packages[rows.start]}: {error}") from error
+            with _opened(packages[rows.start]) as source:
+                for stored in _fetched(source, starts[rows], starts[rows] + lengths[rows]):
+                    yield tuple(zip(*map(parsed_record, stored)))
 
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from hexloom.functions.sql import let
-from hexloom.llm.arrays import offsets_of
 from hexloom.llm.merge_trees import ABSORBED, Merges, merge_pieces
 from hexloom.llm.pieces import character_classes, piece_offsets
 from hexloom.llm.tasks import Batches, Columns, binary_array, flat_bytes, map_batches, strings, text_portions

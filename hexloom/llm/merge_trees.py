@@ -3,11 +3,14 @@
 Each piece has a tree with one leaf per byte. A leaf holds the rank of the pair that starts there, with
 the leaf's own place in the low bits, and an inner node the smaller of its children. So the root names
 the leftmost pair of the lowest rank. A merge changes three leaves, and each change climbs to the root
-in logarithmic time. The trees of pieces of similar length form a forest and take their steps together.
+in logarithmic time. The trees of pieces of similar length form a forest and take their steps together,
+unless they are too few for that to pay, as for a very long run of one character.
 """
 
-from itertools import pairwise
-from typing import NamedTuple
+from array import array
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,14 +22,46 @@ ABSORBED = -1
 _NO_RANK = 2**31 - 1
 _PLACE_MASK = 2**32 - 1
 _LEAVES_AT_ONCE = 1 << 16
+_SMALLEST_FOREST = 8
 
 
-class Merges(NamedTuple):
+@dataclass(frozen=True)
+class Merges:
     """By rank, the pairs of token ids (as ``left << 32 | right``) and the token that each becomes."""
 
     pairs: pd.Index
     results: np.ndarray
 
+    @cached_property
+    def ranks(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), count()))
+
+
+def _merge_tree(tokens: np.ndarray, height: int, merges: Merges) -> array:
+    """Merge a single piece. Node ``n`` of its tree has the children ``2n`` and ``2n + 1``."""
+    size, first_leaf, ranks = len(tokens), 1 << height, merges.ranks
+    symbols = array("i", [*tokens.tolist(), ABSORBED])
+    preceding, following = array("i", range(-1, size)), array("i", range(1, size + 1))
+    tree = array("q", [_NO_RANK << 32]) * (2 * first_leaf)
+
+    def update(left: int) -> None:
+        pair = symbols[left] << 32 | symbols[following[left]]
+        node, value = first_leaf + left, ranks.get(pair, _NO_RANK) << 32 | left
+        while node and tree[node] != value:
+            tree[node], value = value, min(value, tree[node ^ 1])
+            node >>= 1
+
+    for place in range(size):
+        update(place)
+    while (rank := tree[1] >> 32) != _NO_RANK:
+        left = tree[1] & _PLACE_MASK
+        right = following[left]
+        symbols[left], symbols[right] = merges.results[rank], ABSORBED
+        following[left], preceding[following[right]] = following[right], left
+        for changed in (right, max(preceding[left], 0), left):
+            update(changed)
+    return symbols[:size]
+
 
 def _merge_forest(tokens: np.ndarray, lengths: np.ndarray, height: int, merges: Merges) -> np.ndarray:
     """Merge pieces of at most ``2 ** height`` tokens. One more tree, which stays empty, stands for no neighbour."""
@@ -69,7 +104,11 @@ def merge_pieces(tokens: np.ndarray, offsets: np.ndarray, merges: Merges) -> Non
     lengths = np.diff(offsets)
     heights = np.frexp(lengths - 1)[1]
     for height in np.unique(heights[lengths > 1]).tolist():
-        pieces, step = np.flatnonzero(heights == height), max(1, _LEAVES_AT_ONCE >> height)
+        pieces, step = np.flatnonzero(heights == height), _LEAVES_AT_ONCE >> height
+        if min(len(pieces), step) < _SMALLEST_FOREST:
+            for start, stop in zip(offsets[pieces], offsets[pieces + 1]):
+                tokens[start:stop] = _merge_tree(tokens[start:stop], height, merges)
+            continue
         for some in np.split(pieces, range(step, len(pieces), step)):
             places = ranges(offsets[some], lengths[some])
             tokens[places] = _merge_forest(tokens[places], lengths[some], height, merges)

@@ -21,8 +21,6 @@ from hexloom.sources.scratch import stage
 
 SEQUENCE_TOKENS = 1024
 
-_SHARD_PIECES = 1024
-
 
 class Slots(NamedTuple):
     """Room for ``pieces`` consecutive ranks of one length, ``each`` to a sequence, behind ``used`` tokens."""
@@ -102,12 +100,12 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
         number="monotonically_increasing_id()",
     )
     staged = stage(pieces.select(F.struct("*").alias("row"), *ordering))
-    histogram = dict(staged.where("length > 0").groupBy("length").count().collect())
-    slots = pd.DataFrame(plan_slots(histogram, capacity), columns=Slots._fields, dtype="int64")
+    histogram = dict(staged.groupBy("length").count().collect())
+    slots = pd.DataFrame(plan_slots(histogram | {0: 0}, capacity), columns=Slots._fields, dtype="int64")
     plan = pieces.sparkSession.createDataFrame(slots, ", ".join(f"{name} long" for name in Slots._fields))
 
-    # Full pieces alone can be most of the corpus, so each length is ranked in shards of bounded size.
-    shards = [math.ceil(histogram.get(length, 1) / _SHARD_PIECES) for length in range(capacity + 1)]
+    # Full pieces alone can be most of the corpus. The n pieces of a length are ranked in sqrt(n) shards.
+    shards = [math.isqrt(histogram.get(length, 1)) for length in range(capacity + 1)]
     shard = f"pmod(hash(number), array({', '.join(map(str, shards))})[length])"
     ranked = running(staged, ["length"], ["lot", "number"], before={"rank": ("sum", "1L")}, segment=shard)
     in_slots = F.expr("length = planned AND rank BETWEEN first_rank AND first_rank + pieces - 1")

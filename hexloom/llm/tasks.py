@@ -5,7 +5,6 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +16,7 @@ import hexloom
 from hexloom.llm.arrays import offsets_of, portions, run_offsets
 from hexloom.operators.joins import scanned_bytes
 from hexloom.session import set_missing
-from hexloom.sources.files import Folder
-from hexloom.sources.scratch import shared_folder
+from hexloom.sources.scratch import scratch_folder
 
 # A kernel needs some multiple of its batch in memory, so batches are limited by bytes, not only by rows.
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
@@ -37,9 +35,9 @@ def _ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as package:
         for module in root.rglob("*.py"):
             package.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    folder, name = shared_folder(spark), f"hexloom-{uuid4().hex}.zip"
-    Folder(spark, folder).publish(name, archive.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/{name}")
+    folder = scratch_folder(spark, lasting=True)
+    folder.publish(f"{folder.name}.zip", archive.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.uri}/{folder.name}.zip")
 
 
 def map_batches(frame: DataFrame, kernel: Callable[..., Columns], schema: str | StructType, *arguments) -> DataFrame:

@@ -50,9 +50,11 @@ def test_all_of_unicode_encodes_like_the_library():
     assert_encodes_like_the_library([f"{chr(point)}'s {chr(point)}" for point in points])
 
 
-def test_long_pieces_merge_leftmost_first():
+def test_pieces_merge_leftmost_first_alone_and_in_forests():
     chance = random.Random(8)
-    assert_encodes_like_the_library(["a" * 3001, " " * 1000, "=" * 2049, "".join(chance.choices("thean", k=5000))])
+    assert_encodes_like_the_library(["a" * 100_001, " " * 1000, "=" * 2049, "".join(chance.choices("thean", k=5000))])
+    alphabets = ["a", "=", "\n", "01", "thean", "éü中"]
+    assert_encodes_like_the_library(["".join(chance.choices(of, k=size)) for of in alphabets for size in range(300)])
 
 
 @settings(deadline=None)

@@ -19,18 +19,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every node merges into the
     one with the smallest hash among itself and its neighbours. The graph shrinks geometrically, so
-    the number of passes is logarithmic whatever its diameter.
+    the number of passes is logarithmic whatever its diameter. Every other pass goes by the ids themselves,
+    which finishes stars and cliques at once. ``links`` is read twice, so it should be cheap.
     """
-    both_ways = links.where("source != target").selectExpr("stack(2, source, target, target, source) AS (node, other)")
-    graph, merges = Staged(both_ways.distinct()), []
+    graph = links.where("source != target").selectExpr("stack(2, source, target, target, source) AS (node, other)")
+    staged, merges = None, []
     for seed in count():
         own, neighbour = (record(priority=f"xxhash64({name}, {seed})", id=name) for name in ("node", "other"))
-        merges.append(stage(graph.rows.groupBy("node").agg(*named(label=f"min(least({own}, {neighbour})).id"))))
-        half_merged = lookup(graph.rows, merges[-1], ["node"]).selectExpr("other AS node", "label AS merged")
+        label = f"min(least({own}, {neighbour})).id" if seed % 2 else "min(least(node, other))"
+        merges.append(stage(graph.groupBy("node").agg(*named(label=label))))
+        half_merged = lookup(graph, merges[-1], ["node"]).selectExpr("other AS node", "label AS merged")
         merged = lookup(half_merged, merges[-1], ["node"]).where("label != merged").select("label", "merged")
-        previous, graph = graph, Staged(merged.toDF("node", "other").distinct(), links="count(*)")
-        previous.discard()
-        if not graph.metrics["links"]:
+        previous, staged = staged, Staged(merged.toDF("node", "other").distinct(), links="count(*)")
+        graph = staged.rows
+        if previous:
+            previous.discard()
+        if not staged.metrics["links"]:
             break
 
     labels = merges.pop()

@@ -97,18 +97,20 @@ def with_group_totals(
 ) -> DataFrame:
     """Add to each row totals over all rows with its keys, and keep the groups whose totals meet ``having``.
 
-    A total is a function (``sum``, ``min``, ``max`` or ``bit_xor``) and its argument. A window would
-    put a whole group into one task. Here ``spread_by``, an expression that varies within groups, cuts
-    each into as many parts as there are shuffle partitions, and only the parts' totals meet.
-    ``rows`` is read twice, so it must be deterministic and should be cheap.
+    A total is an aggregate function and its argument. A window alone would put a whole group into one
+    task. So the totals of the largest groups come from an aggregate and are broadcast, and ``spread_by``,
+    an expression that varies within groups, scatters their rows. There are as many of these as shuffle
+    partitions, so no other group exceeds an average partition. ``rows`` is read twice, so it must be
+    deterministic and should be cheap.
     """
-    parts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {parts})"))
-    partial = salted.groupBy(*keys, "_salt").agg(*named(**{name: f"{how}({of})" for name, (how, of) in totals.items()}))
-    over = f"OVER (PARTITION BY {', '.join(keys)})"
-    combined = (f"{how}({name}) {over} AS {name}" for name, (how, _) in totals.items())
-    whole = partial.selectExpr(*keys, "_salt", *combined)
-    return lookup(salted, whole.where(having), [*keys, "_salt"]).drop("_salt")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    calls = {name: f"{how}({of})" for name, (how, of) in totals.items()}
+    whole = named(_rows="count(*)", **{f"_whole_{name}": call for name, call in calls.items()})
+    largest = rows.groupBy(*keys).agg(*whole).where(f"_rows > {_SMALL_GROUP}").orderBy(F.desc("_rows"))
+    marked = lookup(rows, F.broadcast(largest.limit(partitions)), keys, "left")
+    over = f"OVER (PARTITION BY {', '.join(keys)}, IF(_rows IS NULL, NULL, xxhash64({spread_by})))"
+    combined = (f"IF(_rows IS NULL, {call} {over}, _whole_{name}) AS {name}" for name, call in calls.items())
+    return marked.selectExpr(*(f"`{name}`" for name in rows.columns), *combined).where(having)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -10,6 +10,8 @@ quadratic, so tiles are laid only where a link is possible:
 4. Each family is tiled with its whole sets. A pair meets exactly once, so links can be counted.
 
 No step can lose a link, and no step emits pairs: a tile reports link counts and a spanning forest.
+Where only the components are wanted, pairs that are already connected are passed over, which keeps
+even a crowd of near copies close to linear.
 """
 
 from fractions import Fraction
@@ -21,13 +23,23 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from hexloom.functions.sql import named
 from hexloom.llm.arrays import run_offsets
 from hexloom.llm.identity import keyed
 from hexloom.llm.shared_keys import Sightings, keep_shared
 from hexloom.llm.shingles import Threshold, bitmap, narrowed, overlaps, shingle_sets
 from hexloom.llm.tasks import Batches, Columns, flat_bytes, map_batches, numbers, text_portions, whole_groups
-from hexloom.llm.tiles import BLOCKS, LINK_SUMMARY, LinkSummary, linked_groups, tile_pairs, tiled, with_components
-from hexloom.operators.joins import lookup, with_group_totals
+from hexloom.llm.tiles import (
+    BLOCKS,
+    LINK_SUMMARY,
+    LinkSummary,
+    connecting_links,
+    linked_groups,
+    tile_pairs,
+    tiled,
+    with_components,
+)
+from hexloom.operators.joins import with_group_totals
 from hexloom.sources.scratch import Staged, stage
 
 SHINGLE_WORDS = 5
@@ -111,15 +123,16 @@ def _list_shingles(batches: Batches, width: int) -> Columns:
         yield *batch.drop_columns(["text"]).columns, [shingles.tobytes() for shingles in _sets_of(batch, width)]
 
 
-def _compare_band(tiles: pa.RecordBatch, threshold: Threshold, exact: bool) -> LinkSummary:
-    """Compare within whole tiles of one band; unless ``exact``, every pair that passes the bound is a link."""
+def _compare_band(tiles: pa.RecordBatch, threshold: Threshold, count_links: bool) -> LinkSummary:
+    """Compare within whole tiles of one band. Without their ``shingles``, all pairs that pass the bound link."""
+    exact = "shingles" in tiles.schema.names
     words = threshold.bitmap_words(tiles["band"][0].as_py())
     signatures = np.stack([narrowed(signature, words) for signature in _unpacked(tiles["signature"])])
     sets = _unpacked(tiles["shingles"]) if exact else None
     nodes, copies, sizes = numbers(tiles, "node", "copies", "n_shingles")
     links = LinkSummary(nodes, copies)
     for left, right in tile_pairs(tiles, run_offsets(*numbers(tiles, "label", *BLOCKS)), _WORDS_AT_ONCE // words):
-        if not exact:
+        if not count_links:
             left, right = links.apart(left, right)
         both = sizes[left] + sizes[right]
         differing = np.bitwise_count(signatures[left] ^ signatures[right]).sum(axis=1, dtype=np.int64)
@@ -134,37 +147,46 @@ def _compare_band(tiles: pa.RecordBatch, threshold: Threshold, exact: bool) -> L
     return links
 
 
-def _compare_tiles(batches: Batches, threshold: Threshold, exact: bool) -> Columns:
+def _compare_tiles(batches: Batches, threshold: Threshold, count_links: bool) -> Columns:
     for batch, _ in whole_groups(batches, *_CELL, *BLOCKS):
         for start, stop in pairwise(run_offsets(*numbers(batch, "band"))):
-            yield _compare_band(batch[start:stop], threshold, exact).columns()
+            yield _compare_band(batch[start:stop], threshold, count_links).columns()
 
 
-def _neighbourhoods(nodes: DataFrame) -> Staged:
-    """Cells (``label``, ``node``) such that any two nodes whose prefixes overlap are together in at least one.
+def _neighbourhoods(nodes: DataFrame, prefixes: DataFrame) -> Staged:
+    """Cells (``label``) such that any two nodes whose prefixes overlap are together in at least one.
 
     The holders of a shingle join the cell of the first among them. Near copies share hundreds of
     shingles, but mostly with the same first holder, so a node lands in few cells.
     """
-    postings = map_batches(nodes.select("node", "prefix"), _post_prefixes, "shingle long, node long, sighting byte")
+    chosen = prefixes.join(nodes, "node", "left_semi")
+    postings = map_batches(chosen, _post_prefixes, "shingle long, node long, sighting byte")
     with Staged(keep_shared(postings, "shingle", "node")) as shared:
         led = with_group_totals(shared.rows, ["shingle"], "node", label=("min", "xxhash64(node)"))
-        return Staged(led.select("label", "node").distinct())
+        cells = led.groupBy("node").agg(*named(labels="collect_set(label)")).join(nodes, "node")
+        return Staged(cells.selectExpr("explode(labels) AS label", "node", "n_shingles", "band"))
 
 
-def _join_cells(cells: DataFrame, nodes: DataFrame, payloads: DataFrame, threshold: Threshold, rows: int) -> DataFrame:
+def _join_cells(
+    cells: DataFrame, payloads: DataFrame, threshold: Threshold, block_rows: int, count_links: bool = False
+) -> DataFrame:
     """The linked groups within cells. A node is at home in its own size band and a guest in the one below."""
-    members = lookup(cells.select("label", "node"), nodes, ["node"]).selectExpr(
+    members = cells.selectExpr(
         "label",
         "node",
-        f"greatest(1, n_shingles / {_SHINGLES_PER_ROW}) / {rows} AS share",
+        f"greatest(1, n_shingles / {_SHINGLES_PER_ROW}) / {block_rows} AS share",
         "stack(2, band, false, band - 1, true) AS (band, guest)",
     )
-    exact = "shingles" in payloads.columns
-    return linked_groups(map_batches(tiled(members, _CELL, payloads), _compare_tiles, LINK_SUMMARY, threshold, exact))
 
+    def compare(seated: DataFrame) -> DataFrame:
+        return map_batches(tiled(seated, _CELL, payloads), _compare_tiles, LINK_SUMMARY, threshold, count_links)
+
+    return linked_groups(compare(members) if count_links else connecting_links(members, _CELL, compare))
 
-def _linked_documents(documents: DataFrame, width: int, min_similarity: float, block_rows: int) -> DataFrame:
+
+def _linked_documents(
+    documents: DataFrame, width: int, min_similarity: float, count_links: bool, block_rows: int
+) -> DataFrame:
     """The result of :func:`jaccard_join` for keyed documents, with their ``key`` and their component's ``label``."""
     if width < 1 or not 0 < min_similarity <= 1:
         raise ValueError("A shingle needs at least one word, and the similarity must be above 0 and at most 1")
@@ -174,42 +196,45 @@ def _linked_documents(documents: DataFrame, width: int, min_similarity: float, b
     schema = "key binary, doc_id long, n_shingles long, digest binary, band int, prefix binary, signature binary"
     signed = map_batches(texts, _sign, schema, width, threshold, commonness)
 
+    described = ["node", "copies", "n_shingles", "signature"]
     with Staged(signed.selectExpr("*", "monotonically_increasing_id() AS number")) as numbered:
+        commonness.unpersist()
         own_class = "IF(n_shingles = 0, binary(string(number)), digest) AS digest"
-        thin = numbered.rows.selectExpr("number", "key", "doc_id", "n_shingles", own_class)
-        classes = stage(with_group_totals(thin, ["digest"], "number", node=("min", "number"), copies=("sum", "1")))
-        chosen = classes.where("number = node AND n_shingles > 0").select("number", "node", "copies")
-        nodes = numbered.rows.join(chosen, "number")
-        described = ["node", "copies", "n_shingles", "signature"]
-        with _neighbourhoods(nodes) as cells:
-            families = _join_cells(cells.rows, nodes, nodes.select(*described), threshold, block_rows)
-
-        related = nodes.join(families, "node", "left_semi").select("key", *described)
-        their_texts = lookup(texts, related, ["key"]).select(*described, "text").dropDuplicates(["node"])
+        thin = numbered.rows.selectExpr("* EXCEPT (prefix, digest)", own_class)
+        totals = {"node": ("min", "number"), "copies": ("count", "1")}
+        classes = stage(with_group_totals(thin, ["digest"], "number", **totals).drop("digest"))
+        nodes = classes.where("number = node AND n_shingles > 0")
+        cells = _neighbourhoods(nodes, numbered.rows.selectExpr("number AS node", "prefix"))
+    with cells:
+        families = _join_cells(cells.rows, nodes.select(*described), threshold, block_rows)
+
+    with Staged(nodes.join(families.select("node", "label"), "node")) as related:
+        their_texts = texts.join(related.rows, "key").dropDuplicates(["key"]).select(*described, "text")
         schema = "node long, copies long, n_shingles long, signature binary, shingles binary"
         sets = map_batches(their_texts, _list_shingles, schema, width)
-        groups = _join_cells(families, nodes, sets, threshold, block_rows)
-    commonness.unpersist()
-    return with_components(classes.drop("digest"), "doc_id", groups)
+        groups = _join_cells(related.rows, sets, threshold, block_rows, count_links)
+    return with_components(classes.select("key", "doc_id", "n_shingles", "node", "copies"), "doc_id", groups)
 
 
 def jaccard_join(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
+    count_links: bool = True,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Link all documents (``doc_id``, ``text``) whose shingle sets have at least the given Jaccard similarity.
 
     Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
-    links lead to, its own included) and ``n_links`` (other rows linked directly). Shingles are compared
-    by 64-bit hashes. A tile holds about twice ``block_rows`` sets, and fewer if they are large.
+    links lead to, its own included) and, with ``count_links``, ``n_links`` (other rows linked directly).
+    Counting must intersect every linked pair of different sets. Shingles are compared by 64-bit hashes.
+    A tile holds about twice ``block_rows`` sets, and fewer if they are large.
 
     A null or blank text has no shingles and links with nothing. Repeated rows link like any copies. A
     row with a null id takes part but never names a component. Other columns are ignored.
     """
-    linked = _linked_documents(keyed(documents), shingle_words, min_similarity, block_rows)
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    linked = _linked_documents(keyed(documents), shingle_words, min_similarity, count_links, block_rows)
+    return linked.select("doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []))
 
 
 def drop_near_duplicates(
@@ -220,6 +245,6 @@ def drop_near_duplicates(
     Rows that agree in id and text count as one, also if they are blank.
     """
     documents = keyed(documents)
-    linked = _linked_documents(documents, shingle_words, min_similarity, BLOCK_ROWS)
-    kept = linked.where("doc_id <=> component_id").groupBy("label").agg({"key": "min"}).toDF("label", "key")
+    linked = _linked_documents(documents, shingle_words, min_similarity, count_links=False, block_rows=BLOCK_ROWS)
+    kept = linked.where("doc_id <=> component_id").groupBy("label").agg(*named(key="min(key)"))
     return documents.join(kept, "key", "left_semi").select("key", "row").dropDuplicates(["key"]).select("row.*")

@@ -48,7 +48,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, at a Jaccard similarity of 0.8 on five-word shingles."""
-    return jaccard_join(_documents(spark, data_dir))
+    return jaccard_join(_documents(spark, data_dir), count_links=False)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

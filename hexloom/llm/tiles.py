@@ -5,22 +5,25 @@ at home must meet each other and the guests; guests need not meet. A cell of any
 blocks, and each pair of blocks that must meet is a tile, which any task can work on.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hexloom.functions.sql import named
 from hexloom.llm.arrays import portions, ranges
 from hexloom.llm.tasks import numbers
 from hexloom.operators.graphs import connected_components
-from hexloom.operators.joins import lookup, with_group_totals
+from hexloom.operators.joins import Measured, broadcast_if_small, lookup, with_group_totals
 from hexloom.sources.scratch import Staged, stage
 
 BLOCKS = ("left_block", "right_block")
 LINK_SUMMARY = "node long, root long, n_links long"
 
+_CROWDED_BLOCKS = 6
+
 
 def tiled(members: DataFrame, cell: Sequence[str], payloads: DataFrame) -> DataFrame:
     """One row per tile and member, with the member's row of ``payloads``; a tile's rows lie together, left ones first.
@@ -101,12 +104,32 @@ def linked_groups(summaries: DataFrame) -> DataFrame:
         return stage(lookup(found.rows.groupBy("node").agg(*named(n_links="sum(n_links)")), labels, ["node"]))
 
 
+def connecting_links(members: DataFrame, cell: Sequence[str], compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Link summaries that connect the same nodes as ``compare(members)``, but whose counts mean nothing.
+
+    The tiles of a cell grow with the square of its size. So in a crowded cell one block of members meets
+    all others first, which connects most of a crowd of near copies. The largest component of each such
+    cell then become its guests: they still meet every other member, but no longer each other.
+    """
+    sizes = members.groupBy(*cell).agg(*named(blocks="ceil(sum(least(share, 1)))"))
+    with Measured(sizes.where(f"blocks > {_CROWDED_BLOCKS}")) as crowded:
+        if not crowded.metrics["size"]:
+            return compare(members)
+        crowds = lookup(members, broadcast_if_small(crowded.rows), cell)
+        probed = linked_groups(compare(crowds.withColumn("guest", F.expr("pmod(xxhash64(node), blocks) != 0"))))
+        known = probed.selectExpr("node", "label AS root", "n_links")
+        counted = lookup(crowds, known, ["node"]).groupBy(*cell, "root").count()
+        with Measured(counted.groupBy(*cell).agg(*named(largest="max_by(root, count)"))) as cores:
+            placed = lookup(lookup(members, broadcast_if_small(cores.rows), cell, "left"), known, ["node"], "left")
+            seated = stage(placed.withColumn("guest", F.expr("IF(largest IS NULL, guest, root <=> largest)")))
+    return compare(seated.select(*members.columns)).unionByName(known)
+
+
 def with_components(rows: DataFrame, id_column: str, groups: DataFrame) -> DataFrame:
     """Add ``n_links``, the component's ``label`` and ``component_id``, the smallest id that links lead to.
 
     Each row names the ``node`` that stood for it and its ``copies``, all of which link with each other.
     """
-    labelled = lookup(rows, groups, ["node"], "left").selectExpr(
-        *rows.columns, "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(label, node) AS label"
-    )
+    own = "coalesce(n_links, 0) + copies - 1 AS n_links", "coalesce(label, node) AS label"
+    labelled = stage(lookup(rows, groups, ["node"], "left").selectExpr(*rows.columns, *own))
     return with_group_totals(labelled, ["label"], f"{id_column}, node", component_id=("min", id_column))

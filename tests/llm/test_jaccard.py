@@ -82,10 +82,16 @@ def test_a_task_announces_a_frequent_key_once():
 @pytest.mark.parametrize(("width", "percent", "block_rows"), [(5, 80, 16), (2, 50, 512)])
 def test_join_equals_comparing_all_pairs(spark, width, percent, block_rows):
     rows = odd_documents()
-    found = jaccard_join(table(spark, rows, DOCUMENTS), width, percent / 100, block_rows)
+    found = jaccard_join(table(spark, rows, DOCUMENTS), width, percent / 100, block_rows=block_rows)
     assert counted(found) == plain_join(rows, width, percent)
 
 
+def test_passing_over_connected_pairs_in_crowded_cells_loses_no_link(spark):
+    rows = odd_documents()
+    found = jaccard_join(table(spark, rows, DOCUMENTS), count_links=False, block_rows=3)
+    assert counted(found) == Counter(row[:3] for row in plain_join(rows, 5, 80).elements())
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     words = made_up_words(random.Random(2), 100)
     first, second = " ".join(words), " ".join(words[1:])

@@ -58,13 +58,13 @@ def _record(page: dict, uri: str, digest: str, date: str) -> bytes:
     }
     if not original:
         return packed_record(fields, head.encode() + payload)
-    reference = {
+    revisit = {
         "WARC-Profile": IDENTICAL_PAYLOAD,
         "WARC-Refers-To": f"<{UUID(original['record'], version=3).urn}>",
         "WARC-Refers-To-Target-URI": _uri(original["url"]),
         "WARC-Refers-To-Date": date,
     }
-    return packed_record(fields | reference, head.encode())
+    return packed_record(fields | revisit, head.encode())
 
 
 def _store(package: zipfile.ZipFile, path: str, chunks: Iterable[bytes]) -> dict:

@@ -16,6 +16,7 @@ _BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = frozenset("blockquote p pre".split())
+_BOXES = frozenset("article aside center div footer form header main nav section td".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _RAW_TEXT = "iframe|noembed|noframes|noscript|script|style|textarea|title"
 
@@ -41,6 +42,9 @@ _HEADER_WORDS = frozenset(["header"])
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _MAIN_WORDS = frozenset("content main".split())
 
+# How much prose counts for the box around its own, and for a box at the headline.
+_OUTER_WEIGHT, _HEADLINE_WEIGHT = 0.6, 6
+
 _LINK, _HIDDEN, _HEADING, _PARAGRAPH, _FURNITURE, _HEADER, _MAIN, _ARTICLE = (1 << bit for bit in range(8))
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -60,9 +64,10 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 class Block(NamedTuple):
     """A run of text between block-level tags, with what the elements around it say.
 
-    ``standing`` is -1 in furniture, such as menus and comments, 2 in an article or main area but outside
-    its header, and else 1. The latter two shrink by the share of the page's prose that is marked more
-    clearly: an article is clearer than a main area, and that is clearer than no mark.
+    ``standing`` is -1 in furniture, such as menus and comments. Other blocks have 1, and 1 more for
+    lying in an article or main area but outside its header, for lying inside the box (such as a ``div``)
+    that holds most prose, and for lying directly in that box. The sum shrinks by the share of the page's
+    prose that is marked more clearly: an article is clearer than a main area, and that than no mark.
     """
 
     text: str
@@ -93,75 +98,129 @@ def _flags(tag: str, attribute_text: str) -> int:
     return part | _LINK * (tag == "a" and "href" in attributes) | _PARAGRAPH * (tag in _PROSE)
 
 
+class _Element(NamedTuple):
+    """An open element, with the flags, the innermost block's tag and the innermost box's position so far."""
+
+    tag: str
+    flags: int
+    block: str
+    box: int
+
+
 class _OpenElements:
-    """The elements around the current place, each with the flags so far and the innermost block so far."""
+    """The elements around the current place. Boxes are known by their position; their ends and parents are noted."""
 
     def __init__(self):
-        self._stack, self._open = [("", 0, "")], Counter()
+        self._stack, self._open = [_Element("", 0, "", -1)], Counter()
+        self.box_ends, self.outer_boxes = {}, {}
 
     @property
-    def flags(self) -> int:
-        return self._stack[-1][1]
+    def innermost(self) -> _Element:
+        return self._stack[-1]
 
-    def start(self, tag: str, attribute_text: str) -> None:
+    def start(self, tag: str, attribute_text: str, position: int) -> None:
         if tag in _BLOCKS:
-            while (block := self._stack[-1][2]) == "p" or block in _HEADINGS or block in _ENDS_SIBLING.get(tag, ()):
-                self.end(block)
+            while (block := self.innermost.block) == "p" or block in _HEADINGS or block in _ENDS_SIBLING.get(tag, ()):
+                self.end(block, position)
         elif tag == "a":
-            self.end(tag)
+            self.end(tag, position)
         if tag in _VOID or (tag == "svg" or self._open["svg"]) and attribute_text.endswith("/"):
             return
-        _, inherited, block = self._stack[-1]
-        if tag == "main":
-            inherited &= _HIDDEN
-        self._stack.append((tag, inherited | _flags(tag, attribute_text), tag if tag in _BLOCKS else block))
+        _, inherited, block, box = self.innermost
+        flags = (inherited & _HIDDEN if tag == "main" else inherited) | _flags(tag, attribute_text)
+        self._stack.append(_Element(tag, flags, tag if tag in _BLOCKS else block, position if tag in _BOXES else box))
         self._open[tag] += 1
 
-    def end(self, tag: str) -> None:
+    def end(self, tag: str, position: int) -> None:
         closed = None
         while closed != tag and self._open[tag]:
-            closed = self._stack.pop()[0]
+            closed, _, _, box = self._stack.pop()
             self._open[closed] -= 1
+            if closed in _BOXES:
+                self.box_ends[box], self.outer_boxes[box] = position, self.innermost.box
 
 
-def _runs(html: str) -> Iterator[list[tuple[str, int]]]:
-    """For each block, its stretches of text with their flags."""
-    elements, run, position = _OpenElements(), [], 0
+def _runs(html: str, elements: _OpenElements) -> Iterator[list[tuple[str, _Element]]]:
+    """For each block, its stretches of text, each with the element that holds it."""
+    run, position = [], 0
     for markup in _MARKUP.finditer(html):
-        if markup.start() > position and not elements.flags & _HIDDEN:
-            run.append((unescape(html[position : markup.start()]), elements.flags))
+        if markup.start() > position:
+            run.append((unescape(html[position : markup.start()]), elements.innermost))
         position, (_, is_end, tag, attribute_text) = markup.end(), markup.groups()
         if not tag:
             continue
         tag = tag.lower()
         if tag == "br":
-            run.append((" ", elements.flags))
+            run.append((" ", elements.innermost))
         elif run and tag in _BLOCKS:
             yield run
             run = []
         if is_end:
-            elements.end(tag)
+            elements.end(tag, position)
         else:
-            elements.start(tag, attribute_text)
-    yield run if elements.flags & _HIDDEN else [*run, (unescape(html[position:]), elements.flags)]
+            elements.start(tag, attribute_text, position)
+    yield [*run, (unescape(html[position:]), elements.innermost)]
 
 
-def text_blocks(html: str) -> list[Block]:
-    """The page's blocks in order, with references decoded and white space reduced to single inner spaces."""
-    found, prose = [], [0.0, 0.0, 0.0]
-    for run in _runs(html.removeprefix("\N{BYTE ORDER MARK}")):
-        visible = [flags for text, flags in run if text.strip()]
+class _Text(NamedTuple):
+    """A block before the page as a whole is weighed."""
+
+    holder: _Element
+    words: list[str]
+    link_density: float
+
+    @property
+    def prose(self) -> float:
+        """The number of its words that are neither links nor furniture."""
+        return 0 if self.holder.flags & _FURNITURE else len(self.words) * (1 - self.link_density)
+
+    @property
+    def level(self) -> int:
+        return 2 if self.holder.flags & _ARTICLE else 1 if self.holder.flags & _MAIN else 0
+
+
+def _texts(html: str, elements: _OpenElements) -> Iterator[_Text]:
+    for run in _runs(html, elements):
+        visible = [holder for text, holder in run if not holder.flags & _HIDDEN and text.strip()]
         if not visible:
             continue
-        # Furniture in the middle of other text, such as an advert in a span, is no block that could be judged.
-        flags = next((flags for flags in visible if not flags & _FURNITURE), visible[0])
-        run = [(text, own) for text, own in run if own & _FURNITURE <= flags & _FURNITURE]
-        words = "".join(text for text, _ in run).split()
-        linked = min(1.0, sum(len(text.split()) for text, own in run if own & _LINK) / len(words))
-        level = 2 if flags & _ARTICLE else 1 if flags & _MAIN else 0
-        prose[level] += 0 if flags & _FURNITURE else len(words) * (1 - linked)
-        standing = -1.0 if flags & _FURNITURE else 2.0 if level and not flags & _HEADER else 1.0
-        marks = (bool(flags & flag) for flag in (_HEADING, _PARAGRAPH, _HEADER))
-        found.append((level, standing, " ".join(words), len(words), linked, *marks))
-    shares = [1 - sum(prose[level + 1 :]) / (sum(prose) or 1) for level in range(3)]
-    return [Block(*block, min(standing, standing * shares[level])) for level, standing, *block in found]
+        # Furniture in the middle of other text, such as an advert in a span, is no block that could be classified.
+        first = next((holder for holder in visible if not holder.flags & _FURNITURE), visible[0])
+        left_out = _HIDDEN | _FURNITURE & ~first.flags
+        shown = [(text, holder.flags) for text, holder in run if not holder.flags & left_out]
+        words = "".join(text for text, _ in shown).split()
+        linked = sum(len(text.split()) for text, flags in shown if flags & _LINK)
+        yield _Text(first, words, min(1.0, linked / len(words)))
+
+
+def _core_box(texts: list[_Text], outer_boxes: dict[int, int]) -> int:
+    """The box with the most prose. Those of the headline and of the text right after it are favoured."""
+    texts, scores = [text for text in texts if text.prose], Counter({-1: 0})
+    for text in texts:
+        scores[text.holder.box] += text.prose
+        if text.holder.box in outer_boxes:
+            scores[outer_boxes[text.holder.box]] += _OUTER_WEIGHT * text.prose
+    headlines = (place for place, text in enumerate(texts) if text.holder.block == "h1")
+    headline = max(headlines, key=lambda place: (len(texts[place].words), place), default=len(texts))
+    for box in {text.holder.box for text in texts[headline : headline + 2]}:
+        scores[box] *= _HEADLINE_WEIGHT
+    return max(scores, key=scores.get)
+
+
+def text_blocks(html: str) -> list[Block]:
+    """The page's blocks in order, with references decoded and white space reduced to single inner spaces."""
+    elements = _OpenElements()
+    texts = list(_texts(html.removeprefix("\N{BYTE ORDER MARK}"), elements))
+    by_level = [sum(text.prose for text in texts if text.level == level) for level in range(3)]
+    shares = [1 - sum(by_level[level + 1 :]) / (sum(by_level) or 1) for level in range(3)]
+    core = _core_box(texts, elements.outer_boxes)
+    inside = range(core, elements.box_ends.get(core, len(html) + 1))
+
+    def block(text: _Text) -> Block:
+        flags, box = text.holder.flags, text.holder.box
+        points = 1 + bool(text.level and not flags & _HEADER) + (box in inside) + (box == core)
+        standing = -1.0 if flags & _FURNITURE else points * shares[text.level]
+        kinds = (bool(flags & kind) for kind in (_HEADING, _PARAGRAPH, _HEADER))
+        return Block(" ".join(text.words), len(text.words), text.link_density, *kinds, standing)
+
+    return list(map(block, texts))

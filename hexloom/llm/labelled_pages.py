@@ -7,6 +7,7 @@ of these. The words are filler, since the classifier sees only how many there ar
 
 import random
 import re
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ _PARAGRAPHS = (
     "<p>{10-60}</p>",
     "<p>{1-12}</p>",
     "<p>{8-50} [{1-5}] {5-40}</p>",
+    "<p>{1-5} [{1-3}] {1-6}</p>",
     "<p><b>{2-6}</b> {10-40}<br>{5-30}</p>",
 )
 _ARTICLE_INSERTS = (
@@ -41,6 +43,7 @@ _ABOVE = (
     ("<ul>(<li>[{1-2}]</li>)*</ul>", "nav", "menu"),
     ("([{1-2}] | )*", "nav", "breadcrumbs"),
     ("<p>{12-40} [{1-3}]</p>", "dialog", "cookie-notice"),
+    ("<p>{30-90}</p>", "aside", "notice"),
     ("{4-16}", "aside", "ad"),
 )
 _WITHIN = (
@@ -49,10 +52,13 @@ _WITHIN = (
     ("<p>{1-3} [{1-3}]</p><div>{2-6}</div>", "header", "post-header"),
     ("<p>{10-40}</p><label>{1-2}</label>", "form", "newsletter"),
     ("<ul>(<li>[{3-9}]</li>)*</ul>", "div", "box"),
+    ("(<li>[{1-6}]</li>)*", "ul", "list"),
     ("{0-1} ([{1-2}] )*", "div", "row"),
 )
 _BELOW = (
     ("<h3>{1-3}</h3>(<div>[{1-2}] {2-4}</div><p>{4-70}</p><div>[{1-1}]</div>)*", "aside", "comments"),
+    ("(<div><b>{1-3}</b><p>{4-120}</p></div>)*", "aside", "comments"),
+    ("(<p>{20-100}</p>)*", "aside", "replies"),
     ("<h3>{1-3}</h3><ul>(<li>[{3-10}]</li>)*</ul>", "aside", "related"),
     ("<h4>{1-3}</h4><div>{8-40}</div><ul>(<li>[{1-3}] {0-1}</li>)*</ul>", "aside", "sidebar"),
     ("<div>{4-16}</div><label>{1-2}</label>", "form", "signup"),
@@ -87,6 +93,9 @@ def labelled_page(style: str, chance: random.Random) -> tuple[str, list[str]]:
         parts += [chance.choice(_PARAGRAPHS), *chance.sample(_ARTICLE_INSERTS, chance.random() < 0.3)]
     title, *body = main = [_filled(part, chance) for part in parts]
     body.insert(chance.randint(1, len(body)), furniture(chance.sample(_WITHIN, chance.randint(0, 2))))
+    if per_box := chance.choice([0, 0, 0, 1, 3, len(body)]):
+        body = [f"<div>{''.join(section)}</div>" for section in batched(body, per_box)]
+        body = ["<div>", *body, "</div>"] if chance.random() < 0.4 else body
     title = wrapped(title, "header", "entry-header") if chance.random() < 0.3 else title
     outer, name = chance.choice([("article", "post"), ("article", "story"), ("main", "content")])
     middle = wrapped(title + "".join(body), outer, name) + furniture(chance.sample(_BELOW, chance.randint(0, 3)))

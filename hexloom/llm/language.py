@@ -149,7 +149,7 @@ def identify_languages(
 
     The score runs from 0, no n-gram in the language's profile, to 1, all at the same rank. Ties go to
     the language that sorts first. A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if there are no profiles. Each row is judged alone, without a shuffle. Columns with the two
+    every text if there are no profiles. Each row is scored alone, without a shuffle. Columns with the two
     new names are replaced, and ``text`` is dropped unless ``keep_text``.
     """
     keys = {name: pd.Index(map(_key, profiles.get(name, ())), np.int64) for name in sorted(profiles or [UNDETERMINED])}
@@ -167,6 +167,6 @@ def keep_identified(documents: DataFrame, profiles: Profiles, min_score: float =
     if not profiles:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     others = F.struct("*").withField("text", F.lit("")).alias("row")
-    judged = identify_languages(documents.select("text", others), profiles)
-    accepted = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    scored = identify_languages(documents.select("text", others), profiles)
+    accepted = scored.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
     return accepted.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

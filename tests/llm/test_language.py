@@ -65,7 +65,7 @@ def test_only_texts_without_a_known_script_are_rejected(spark, profiles):
     assert counted(keep_identified(documents, {}).select("doc_id", "text")) == Counter(rows[:3])
 
 
-def test_nothing_to_learn_from_or_to_judge(spark, profiles):
+def test_nothing_to_learn_from_or_to_identify(spark, profiles):
     assert learn_profiles(table(spark, [], LABELLED)) == {}
     assert identify_languages(table(spark, [(1, "text")], DOCUMENTS), {}).first()[-2:] == ("und", 0.0)
     assert identify_languages(table(spark, [], DOCUMENTS), profiles).collect() == []

@@ -32,6 +32,7 @@ LAYOUTS = [
         <form><p>{STORY}<button>Send</button></form></div>
         <div class="sidebar"><p>{STORY}</p></div></div><div class="comment-content">{STORY}</div>""",
     f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>{LINKS}<div>Copyright 2024</div></table>",
+    f"<div><div><p>{STORY}</p></div><div>{ARTICLE}</div><div>{f'<div><b>Ann</b><p>{STORY}</div>' * 4}</div></div>",
     f"<form><div>A short notice</div><main>{ARTICLE}{LINKS}</main></form>",
 ]
 

@@ -25,8 +25,8 @@ from hexloom.llm.identity import keyed
 from hexloom.llm.shared_keys import FIRST, Sightings, keep_shared
 from hexloom.llm.suffix_sort import suffix_array
 from hexloom.llm.tasks import Batches, Columns, flat_bytes, map_batches, numbers, whole_groups
-from hexloom.operators.joins import lookup, union_all, with_group_totals
-from hexloom.sources.scratch import Staged
+from hexloom.operators.joins import Measured, broadcast_if_small, lookup, union_all, with_group_totals
+from hexloom.sources.scratch import Staged, stage
 
 MIN_BYTES = 200
 BUCKET_EXCERPTS = 4096
@@ -35,6 +35,7 @@ _PLACE_BITS = 20
 _SUFFIXES_AT_ONCE = 1 << 15
 _EXCERPT_SUFFIXES = 256
 _SORTED_BYTES_AT_ONCE = 1 << 17
+_ONE_OF_EACH = {"copies": "count(*)", "at": "min(struct(key, start))"}
 
 
 @cache
@@ -82,15 +83,16 @@ def _anchor_runs(batches: Batches, min_bytes: int, anchor_bytes: int) -> Columns
         yield anchors[first], batch["key"].take(rows[first]), starts[first], ends[last], sighting
 
 
-def _shared_excerpts(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
+def _shared_excerpts(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> Staged:
     """The excerpts (``anchor``, ``key``, ``start``, ``end``, ``data``, ``digest``) that are not alone in a bucket."""
     schema = "anchor long, key binary, start int, end int, sighting byte"
     runs = keep_shared(map_batches(texts, _anchor_runs, schema, min_bytes, anchor_bytes), "anchor", "key, start")
-    wanted = runs.groupBy("key").agg(*named(runs="collect_set(struct(anchor, start, end))"))
     excerpt = "struct(run.anchor, run.start, run.end, substring(whole, run.start + 1, run.end - run.start) AS data)"
-    cut = let("whole", "data", f"transform(sort_array(runs), run -> {excerpt})")
-    excerpts = texts.join(wanted, "key").selectExpr("key", f"inline({cut})")
-    return excerpts.selectExpr("*", "unhex(left(sha2(data, 256), 32)) AS digest")
+    cut = let("whole", "data", f"transform(runs, run -> {excerpt})")
+    # In the order of the text, neighbouring excerpts overlap, and so they compress well.
+    with Staged(runs.groupBy("key").agg(*named(runs="sort_array(collect_set(struct(start, end, anchor)))"))) as wanted:
+        excerpts = texts.join(wanted.rows, "key").selectExpr("key", f"inline({cut})")
+        return Staged(excerpts.selectExpr("*", "unhex(left(sha2(data, 256), 32)) AS digest"))
 
 
 def _sort_buckets(batches: Batches, min_bytes: int) -> Columns:
@@ -117,25 +119,24 @@ def _sort_buckets(batches: Batches, min_bytes: int) -> Columns:
 
 
 def _repeated_stretches(texts: DataFrame, min_bytes: int, anchors: Sequence[int], bucket_excerpts: int) -> Staged:
-    """Stretches (``key``, ``start``, ``end``) of ``data`` in which every string of ``min_bytes`` also starts elsewhere.
-
-    Different stretches of one text have no such string in common, so none lies within another.
-    """
+    """Stretches (``key``, ``start``, ``end``) of ``data`` whose strings of ``min_bytes`` all start elsewhere too."""
     anchor_bytes, *longer_anchors = anchors
-    with Staged(_shared_excerpts(texts, min_bytes, anchor_bytes)) as staged:
+    with _shared_excerpts(texts, min_bytes, anchor_bytes) as staged:
         excerpts = staged.rows
         copied = with_group_totals(excerpts.drop("data"), ["digest"], "key, start", "copies > 1", copies=("sum", "1"))
         found = [copied.select("key", "start", "end")]
-        different = excerpts.groupBy("anchor", "data").agg(*named(copies="count(*)", at="min(struct(key, start))"))
+        different = excerpts.groupBy("anchor", "data").agg(*named(**_ONE_OF_EACH))
 
         sizes = excerpts.groupBy("anchor").agg(*named(size="count(DISTINCT digest)"))
-        with Staged(sizes.where(f"size > {bucket_excerpts}").select("anchor"), buckets="count(*)") as crowded:
-            if longer_anchors and crowded.metrics["buckets"]:
-                different = lookup(different, crowded.rows, ["anchor"], "left_anti")
-                again = lookup(excerpts, crowded.rows, ["anchor"], "left_semi")
-                as_texts = again.selectExpr("digest AS key", "data").distinct()
-                inner = _repeated_stretches(as_texts, min_bytes, longer_anchors, bucket_excerpts)
-                placed = lookup(again.drop("data"), inner.rows.toDF("digest", "since", "until"), ["digest"])
+        with Measured(sizes.where(f"size > {bucket_excerpts}").select("anchor")) as crowded:
+            if longer_anchors and crowded.metrics["size"]:
+                different = lookup(different, broadcast_if_small(crowded.rows), ["anchor"], "left_anti")
+                again = lookup(excerpts, broadcast_if_small(crowded.rows), ["anchor"], "left_semi")
+                as_texts = stage(again.groupBy("digest", "data").agg(*named(**_ONE_OF_EACH)))
+                keyed_anew = as_texts.selectExpr("digest AS key", "data")
+                inner = _repeated_stretches(keyed_anew, min_bytes, longer_anchors, bucket_excerpts)
+                singles = as_texts.where("copies = 1").select("digest", "at.*")
+                placed = singles.join(inner.rows.toDF("digest", "since", "until"), "digest")
                 found.append(placed.selectExpr("key", "start + since AS start", "start + until AS end"))
 
             buckets = different.selectExpr("anchor", "data", "copies", "at.*").repartition("anchor")

@@ -159,7 +159,7 @@ def _neighbourhoods(nodes: DataFrame, prefixes: DataFrame) -> Staged:
     The holders of a shingle join the cell of the first among them. Near copies share hundreds of
     shingles, but mostly with the same first holder, so a node lands in few cells.
     """
-    chosen = prefixes.join(nodes, "node", "left_semi")
+    chosen = prefixes.join(nodes, "node", "left_semi").sortWithinPartitions("node")
     postings = map_batches(chosen, _post_prefixes, "shingle long, node long, sighting byte")
     with Staged(keep_shared(postings, "shingle", "node")) as shared:
         led = with_group_totals(shared.rows, ["shingle"], "node", label=("min", "xxhash64(node)"))

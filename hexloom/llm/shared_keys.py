@@ -2,7 +2,8 @@
 
 Most keys of a corpus (shingles, anchors) occur once, and a few occur everywhere. A task that meets a
 key twice already knows that it is shared. It sends only one of those rows to the key's partition,
-to tell the rows of other tasks, and the rest anywhere.
+to tell the rows of other tasks, and the rest anywhere. So a task must get its rows in a repeatable order,
+or it would route them differently when it is run again for a lost executor.
 """
 
 import numpy as np

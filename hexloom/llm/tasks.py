@@ -63,7 +63,7 @@ def on_all_cores(table: DataFrame, key: str) -> DataFrame:
     """A table of files, dealt out by ``key`` if it is too small for its scan to keep all cores busy."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     is_tiny = scanned_bytes(table) < cores * _MIN_SCAN_BYTES and len(table.inputFiles()) < cores
-    return table.repartition(cores, key) if is_tiny else table
+    return table.repartition(cores, key).sortWithinPartitions(key) if is_tiny else table
 
 
 def strings(texts: pa.Array) -> list[str]:

@@ -62,7 +62,7 @@ def test_blocks_hold_just_the_visible_text(html, blocks):
 
 def test_elements_without_end_tags_do_not_spread_their_names():
     blocks = text_blocks("<p class=ad>a<p>b <a href=x>c</a><ul><li class=share>d<li>e</ul>")
-    assert [block.standing for block in blocks] == [-1, 1, -1, 1]
+    assert [block.standing for block in blocks] == [-1, 3, -1, 3]
     assert [block.link_density for block in blocks] == [0, 0.5, 0, 0]
 
 

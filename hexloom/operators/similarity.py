@@ -51,7 +51,7 @@ def _neighbours(elements: DataFrame, kinds: DataFrame, first_band: int, min_simi
     similarity = let("common", common, "common / (own.size + next.size - common)")
     partner = record(other="next.id", other_size="next.size", similarity=similarity)
     comparable = f"least(own.size, next.size) >= {min_similarity} * greatest(own.size, next.size)"
-    wanted = f"filter(following, next -> (own.is_open OR next.is_open) AND {comparable})"
+    wanted = f"filter(following, next -> next.id != own.id AND (own.is_open OR next.is_open) AND {comparable})"
     compared = f"transform({wanted}, next -> {partner})"
     return ordered.selectExpr("*", f"array({following}) AS following", f"array({beyond}) AS beyond").selectExpr(
         "id",

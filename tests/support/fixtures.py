@@ -10,7 +10,6 @@ import duckdb
 import pytest
 
 from hexloom.session import build_session
-from hexloom.sources.registry import SOURCE_SCHEMAS
 from tests.support.brute_force import PlainLake
 
 
@@ -48,9 +47,9 @@ def run_sql():
 
     def run(statement: str, lake_dir: str):
         with duckdb.connect() as connection:
-            for name in SOURCE_SCHEMAS:
-                table = Path(lake_dir) / f"{name}.parquet"
-                connection.execute(f"CREATE VIEW {name} AS FROM '{table / '*.parquet' if table.is_dir() else table}'")
+            for table in Path(lake_dir).glob("*.parquet"):
+                files = table / "*.parquet" if table.is_dir() else table
+                connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
             return connection.sql(statement).to_arrow_table()
 
     return run

@@ -2,18 +2,28 @@
 
 A :class:`~hexloom.llm.chat_templates.Template` is compiled into SQL: its state machine becomes a fold
 over the roles, which validates their order, and each step emits the turn's segments with their loss flags.
+
+A very long conversation is cut into parts that different tasks format. Each part is first reduced to the
+state in which it leaves the machine for every state in which it might find it. Chaining these few bytes
+tells each part where it really starts (Mytkowicz, Musuvathi and Schulte, 2014).
 """
 
 from collections.abc import Iterable, Mapping
 from string import ascii_uppercase
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hexloom.functions.sql import let, literal, named, record
 from hexloom.llm.chat_templates import INSTRUCT, Template
+from hexloom.operators.joins import Measured, broadcast_if_small, lookup, union_all
+from hexloom.operators.ordered import segmented
+from hexloom.sources.scratch import Staged, stage
+
+PART_TURNS = 4096
 
 # States are single letters, so that a conversation's path through the machine is a short byte string.
-_REJECTED = "?"
+_START, _REJECTED = "A", "?"
 
 
 def _quoted(text: str) -> str:
@@ -44,16 +54,20 @@ def _codes(template: Template) -> dict[str, str]:
     return dict(zip(template.states, ascii_uppercase))
 
 
+def _last(path: str) -> str:
+    return f"string(substring({path}, -1))"
+
+
 def _path(template: Template) -> str:
-    """The states before each of the ``turns`` and after the last. A move that is not permitted rejects for good."""
+    """The state ``entry`` and those after each of the ``turns``. A move that is not permitted rejects for good."""
     codes = _codes(template)
     moves = {
         codes[name] + role: literal(codes[to])
         for name, state in template.states.items()
         for role, to in state.moves.items()
     }
-    step = _look_up("concat(string(substring(walked, -1)), turn.role)", moves, literal(_REJECTED))
-    return f"aggregate(turns, binary('A'), (walked, turn) -> concat(walked, binary({step})))"
+    step = _look_up(f"concat({_last('walked')}, turn.role)", moves, literal(_REJECTED))
+    return f"aggregate(turns, binary(entry), (walked, turn) -> concat(walked, binary({step})))"
 
 
 def _segments(template: Template) -> str:
@@ -76,24 +90,75 @@ def _segments(template: Template) -> str:
     return let("states", "path", f"flatten(transform(turns, (turn, i) -> array({', '.join(segments)})))")
 
 
-def format_conversations(rows: DataFrame, template: Template = INSTRUCT) -> DataFrame:
-    """Format the turns (``conv_id``, ``turn``, ``role``, ``text``) of each conversation, in one shuffle.
+def _gathered(turns: DataFrame, *keys: str) -> DataFrame:
+    return turns.groupBy(*keys).agg(*named(turns="sort_array(collect_list(turn))"))
+
+
+def _entries(cut: DataFrame, template: Template) -> DataFrame:
+    """Per ``conv_id`` and ``segment``: its ``first_turn``, ``entry`` state and the conversation's ``outcome``."""
+    codes = "".join(_codes(template).values())
+    roles = _gathered(cut.withColumn("turn", F.col("turn").dropFields("text")), "conv_id", "segment")
+    exits = f"transform(split('{codes}', ''), entry -> {_last(_path(template))})"
+    summaries = roles.selectExpr("conv_id", "segment", "size(turns) AS size", f"{exits} AS exits").selectExpr(
+        "*", "sum(size) OVER (PARTITION BY conv_id ORDER BY segment) - size AS first_turn"
+    )
+    chains = summaries.groupBy("conv_id").agg(
+        *named(parts="sort_array(collect_list(struct(segment, first_turn, exits)))")
+    )
+    step = f"coalesce(get(part.exits, instr('{codes}', {_last('walked')}) - 1), '{_REJECTED}')"
+    route = f"aggregate(parts, binary('{_START}'), (walked, part) -> concat(walked, binary({step})))"
+    entered = record(
+        segment="part.segment",
+        first_turn="part.first_turn",
+        entry="string(substring(route, i + 1, 1))",
+        outcome=_last("route"),
+    )
+    return chains.selectExpr("conv_id", f"inline({let('route', route, f'transform(parts, (part, i) -> {entered})')})")
+
+
+def _parts(turns: DataFrame, template: Template, part_turns: int) -> DataFrame:
+    """At most ``part_turns`` ordered ``turns`` a row, with the columns of :func:`_entries` and ``whole``."""
+    uncut = ["*", "true AS whole", "0L AS first_turn", f"'{_START}' AS entry", "string(NULL) AS outcome"]
+    long = Measured(turns.groupBy("conv_id").count().where(f"count > {part_turns}").select("conv_id"))
+    if not long.metrics["size"]:
+        long.discard()
+        return _gathered(turns, "conv_id").selectExpr(*uncut)
+
+    ids = broadcast_if_small(long.rows)
+    of_short, of_long = (lookup(turns, ids, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    # A stored number tells the copies of a turn apart, so that even they are spread over tasks.
+    with Staged(of_long.selectExpr("*", "monotonically_increasing_id() AS number")) as numbered:
+        cut = stage(segmented(numbered.rows, ["conv_id", "turn", "number"], part_turns).drop("number"))
+    parts = lookup(_gathered(cut, "conv_id", "segment"), _entries(cut, template), ["conv_id", "segment"])
+    return union_all([_gathered(of_short, "conv_id").selectExpr(*uncut), parts.selectExpr("*", "false AS whole")])
 
-    Returns per ``conv_id``: ``valid`` (whether the machine accepts its roles), ``first_misplaced`` (the
+
+def format_conversations(rows: DataFrame, template: Template = INSTRUCT, part_turns: int = PART_TURNS) -> DataFrame:
+    """Format the turns (``conv_id``, ``turn``, ``role``, ``text``) of each conversation.
+
+    Returns ``conv_id``, ``valid`` (whether the machine accepts all its roles), ``first_misplaced`` (the
     position, from 0, of the turn that it rejected, or null), ``segments`` (``text`` and ``loss``) and
-    ``formatted``, their concatenation. Invalid conversations are formatted too, so the caller decides
-    about them. A conversation is one training example and one row, so it has to fit in a task.
+    ``formatted``, their concatenation. Invalid conversations are formatted too, so the caller decides about them.
+
+    A conversation of up to ``part_turns`` turns is one row, which is ``whole``; its texts are shuffled once.
+    A longer one comes in several rows of at most that many turns, which give the same text when joined in
+    the order of ``first_turn``. Of these, only the row with the rejected turn has ``first_misplaced``.
 
     Null texts and roles are empty. Null turn numbers come last, ties are ordered by role and text, and
     a repeated row is a repeated turn. Rows with a null id form one conversation. Other columns are ignored.
     """
+    if part_turns < 1:
+        raise ValueError("A part holds at least one turn")
     turn = record(last="turn IS NULL", number="turn", role="coalesce(role, '')", text="coalesce(text, '')")
-    conversations = rows.groupBy("conv_id").agg(*named(turns=f"sort_array(collect_list({turn}))"))
+    parts = _parts(rows.selectExpr("conv_id", f"{turn} AS turn"), template, part_turns)
     accepting = "".join(code for name, code in _codes(template).items() if template.states[name].may_end)
-    emitted = conversations.selectExpr("*", f"{_path(template)} AS path").selectExpr(
+    rejected_at = f"first_turn + nullif(instr(string(path), '{_REJECTED}'), 0) - 2"
+    emitted = parts.selectExpr("*", f"{_path(template)} AS path").selectExpr(
         "conv_id",
-        f"contains('{accepting}', string(substring(path, -1))) AS valid",
-        f"nullif(instr(string(path), '{_REJECTED}'), 0) - 2 AS first_misplaced",
+        "whole",
+        "first_turn",
+        f"contains('{accepting}', coalesce(outcome, {_last('path')})) AS valid",
+        f"IF(entry = '{_REJECTED}', NULL, {rejected_at}) AS first_misplaced",
         f"{_segments(template)} AS segments",
     )
     return emitted.selectExpr("*", "array_join(segments.text, '') AS formatted")
@@ -116,22 +181,40 @@ def loss_text(segments: str) -> str:
     return f"array_join(transform(filter({segments}, segment -> segment.loss), kept -> {unescaped('kept.text')}), '')"
 
 
-def conversation_digests(rows: DataFrame, template: Template = INSTRUCT) -> DataFrame:
+def conversation_digests(rows: DataFrame, template: Template = INSTRUCT, part_turns: int = PART_TURNS) -> DataFrame:
     """Format conversations and digest what can be read back, to prove that nothing was lost or let in.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of each turn's role and text, a line feed behind
     both), ``loss_chars`` and ``loss_sha256`` (of the text under the mask), ``formatted_chars`` and ``valid``.
+    Parts are read back one by one, but SHA-256 cannot be split: a conversation's plain text has to fit in a task.
     """
-    read_back = format_conversations(rows, template).selectExpr(
-        "*", f"{parsed_turns('formatted', template)} AS turns", f"{loss_text('segments')} AS learned"
+
+    def in_order(column: str) -> str:
+        return f"array_join(sort_array(collect_list(struct(first_turn, {column}))).{column}, '')"
+
+    parsed = format_conversations(rows, template, part_turns).selectExpr(
+        "*", f"{parsed_turns('formatted', template)} AS turns"
     )
-    listed = r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))"
-    return read_back.selectExpr(
-        "conv_id",
+    read_back = parsed.selectExpr(
+        "*",
         "bigint(size(turns)) AS n_turns",
-        f"sha2(array_join({listed}, ''), 256) AS turns_sha256",
+        r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS listed",
+        f"{loss_text('segments')} AS learned",
+        "bigint(length(formatted)) AS formatted_chars",
+    )
+    totals = named(
+        n_turns="sum(n_turns)",
+        listed=in_order("listed"),
+        learned=in_order("learned"),
+        formatted_chars="sum(formatted_chars)",
+    )
+    rejoined = read_back.where("NOT whole").groupBy("conv_id", "valid").agg(*totals)
+    return union_all([read_back.where("whole").select(rejoined.columns), rejoined]).selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(listed, 256) AS turns_sha256",
         "bigint(length(learned)) AS loss_chars",
         "sha2(learned, 256) AS loss_sha256",
-        "bigint(length(formatted)) AS formatted_chars",
+        "formatted_chars",
         "valid",
     )

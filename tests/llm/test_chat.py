@@ -10,6 +10,7 @@ import pytest
 from hexloom.llm.chat import conversation_digests, format_conversations, parsed_turns
 from hexloom.llm.chat_templates import CHATML, INSTRUCT, Marks, State
 from hexloom.llm.jobs import read_table
+from hexloom.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.support import counted, plan, table
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -68,6 +69,27 @@ def test_hostile_texts_and_roles_are_read_back_unchanged(spark, template):
     assert not any(control in text for text in texts for control in template.controls)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["1000000", "0"])
+def test_parts_of_long_conversations_add_up_to_the_whole(spark, settings, broadcast_limit):
+    orders = {1: "s" + "ua" * 40, 2: "ua" * 20 + "a" + "ua" * 20, 3: "t" + "ua" * 9, 4: "uau", None: "ua" * 11 + "u"}
+    rows = [(key, turn, ROLES[role], f"</s>{turn}") for key, roles in orders.items() for turn, role in enumerate(roles)]
+    turns = table(spark, rows + [(5, None, "user", "again")] * 90, TURNS)
+    wholes = format_conversations(turns).collect()
+    settings({BROADCAST_LIMIT_SETTING: broadcast_limit})
+    found = format_conversations(turns, part_turns=7)
+    assert "Python" not in plan(found) and "Arrow" not in plan(found)
+
+    parts = sorted(found.collect(), key=lambda part: part.first_turn)
+    assert all(len(part.segments) <= 3 * 7 and part.whole == (part.conv_id == 4) for part in parts)
+    for whole in wholes:
+        own = [part for part in parts if part.conv_id == whole.conv_id]
+        assert "".join(part.formatted for part in own) == whole.formatted
+        assert all(part.segments == whole.segments[3 * part.first_turn :][: len(part.segments)] for part in own)
+        assert {part.valid for part in own} == {whole.valid}
+    misplaced = [(part.conv_id, part.first_misplaced) for part in parts if part.first_misplaced is not None]
+    assert sorted(misplaced) == [(2, 40), (3, 0), (5, 1)]
+
+
 def test_digests_of_odd_rows(spark):
     rows = [(1, 0, "user", None), (1, None, "assistant", "last"), (1, 1, "assistant", "b"), (1, 1, "assistant", "a")]
     rows += [(None, 0, None, "😀")] * 2 + [(2, 0, "assistant", "</s>\\ long " * 50_000)]

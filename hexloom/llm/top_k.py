@@ -7,11 +7,13 @@ window then merges the shards' lists. Nothing is broadcast, so both sides may be
 """
 
 import math
+from collections.abc import Mapping
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from hexloom.llm.arrays import run_offsets
 from hexloom.llm.tasks import Batches, Columns, flat_values, map_batches, numbers, whole_groups
@@ -21,18 +23,18 @@ from hexloom.sources.scratch import Staged
 
 SHARD_POSTINGS = 1 << 19
 
-# With squared lengths below this, no inner product and no partial sum of one leaves the 64-bit range.
-_MAX_SQUARED_LENGTH = "9.2e18"
+# No partial sum of an inner product exceeds the product of the two lengths, so below this all fit in 64 bits.
+_SAFE_PRODUCT = 9e18
+_LONG = np.iinfo(np.int64)
 
 
 def quantized(embeddings: DataFrame, scale: int) -> DataFrame:
     """Dense vectors (``vec_id``, ``embedding``) as sparse rows (``id``, ``terms``, ``weights``) of whole numbers.
 
-    A component ``x`` becomes ``floor(scale * x)``, and its place is its term. Vectors that are null,
-    have a null or non-finite component, or are so long that their scores could overflow are left out.
+    A component ``x`` becomes ``floor(scale * x)``, or the nearest 64-bit number, and its place is its
+    term. Vectors that are null or have a null or non-finite component are left out.
     """
-    squares = f"aggregate(embedding, 0D, (total, x) -> total + pow(abs({scale} * double(x)) + 1, 2))"
-    dense = embeddings.where(f"{squares} < {_MAX_SQUARED_LENGTH}").selectExpr(
+    dense = embeddings.where("forall(embedding, x -> abs(x) < double('inf'))").selectExpr(
         "vec_id AS id", f"transform(embedding, x -> floor({scale} * double(x))) AS dense"
     )
     return dense.selectExpr(
@@ -65,17 +67,35 @@ def _highest(scores: np.ndarray, count: int) -> np.ndarray:
     return np.concatenate([np.flatnonzero(scores > least), np.flatnonzero(scores == least)])[:count]
 
 
+def _lengths(rows: pa.RecordBatch) -> np.ndarray:
+    weights, offsets = flat_values(rows["weights"])
+    owners = np.repeat(np.arange(rows.num_rows), np.diff(offsets))
+    return np.sqrt(np.bincount(owners, np.square(weights, dtype=np.float64), rows.num_rows))
+
+
+def _wide_scores(query: Mapping[int, int], rows: pa.RecordBatch) -> list[int]:
+    """Inner products in numbers of any width, each brought to the nearest one of 64 bits."""
+    sparse = map(zip, rows["terms"].to_pylist(), rows["weights"].to_pylist())
+    scores = (sum(query.get(term, 0) * weight for term, weight in row) for row in sparse)
+    return [min(max(score, _LONG.min), _LONG.max) for score in scores]
+
+
 def _search_shard(shard: pa.RecordBatch, queries: pa.RecordBatch, k: int, skip_own: bool) -> list[np.ndarray]:
     """The best rows of a shard, which is sorted by id, for each query."""
     lists, (ids,) = _posting_lists(shard), numbers(shard, "id")
     (terms, offsets), (weights, _) = flat_values(queries["terms"]), flat_values(queries["weights"])
-    found = []
-    for query, (start, stop) in zip(queries["id"].to_pylist(), pairwise(offsets)):
+    lengths, found = _lengths(shard), []
+    longest = lengths.max() if np.issubdtype(weights.dtype, np.integer) else 0
+    for query, length, (start, stop) in zip(queries["id"].to_pylist(), _lengths(queries), pairwise(offsets)):
+        asked = dict(zip(terms[start:stop].tolist(), weights[start:stop].tolist()))
         scores = np.zeros(len(ids), dtype=weights.dtype)
-        for term, weight in zip(terms[start:stop].tolist(), weights[start:stop].tolist()):
+        for term, weight in asked.items():
             if term in lists:
                 holders, held = lists[term]
                 scores[holders] += weight * held
+        if length * longest >= _SAFE_PRODUCT:
+            may_overflow = np.flatnonzero(length * lengths >= _SAFE_PRODUCT)
+            scores[may_overflow] = _wide_scores(asked, shard.take(may_overflow))
         own = (ids == query) & skip_own
         best = _highest(scores, k + np.count_nonzero(own))
         best = best[~own[best]]
@@ -94,9 +114,14 @@ def _search(batches: Batches, k: int, skip_own: bool) -> Columns:
 
 def _dealt(rows: DataFrame, part_postings: int) -> tuple[DataFrame, int]:
     """The usable rows with the ``part`` that each belongs to, and the number of parts."""
-    complete = "size(array_distinct(array_compact(terms))) = size(terms) AND size(array_compact(weights)) = size(terms)"
-    usable = rows.where(f"id IS NOT NULL AND size(weights) = size(terms) AND {complete}").selectExpr(
-        "bigint(id) AS id", "CAST(terms AS array<long>) AS terms", "weights", "monotonically_increasing_id() AS number"
+    complete = "size(array_distinct(array_compact(terms))) = size(terms) AND size(weights) = size(terms)"
+    widest = "long" if isinstance(rows.schema["weights"].dataType.elementType, IntegralType) else "double"
+    finite = "forall(weights, weight -> abs(double(weight)) < double('inf'))"
+    usable = rows.where(f"id IS NOT NULL AND {complete} AND {finite}").selectExpr(
+        "bigint(id) AS id",
+        "CAST(terms AS array<long>) AS terms",
+        f"CAST(weights AS array<{widest}>) AS weights",
+        "monotonically_increasing_id() AS number",
     )
     staged = Staged(usable, postings="coalesce(sum(size(terms) + 8), 1)")
     parts = math.ceil(staged.metrics["postings"] / part_postings)
@@ -108,13 +133,14 @@ def top_inner_products(
 ) -> DataFrame:
     """For each query, the ``k`` candidates with the highest inner product, or all if there are fewer.
 
-    Both sides are sparse rows (``id``, ``terms``, ``weights``) with weights of type long or double.
+    Both sides are sparse rows (``id``, ``terms``, ``weights``); weights are widened to long or double.
     Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``; ties go to the smaller id. A candidate
     with no term in common scores 0. With ``skip_own``, a query passes over the rows that have its id.
+    Scores of whole numbers are exact; one beyond the range of a long counts as the end of that range.
 
-    Rows with a null anywhere, a term listed twice or arrays of unequal length take no part. A repeated
-    query is answered once, and different queries under one id share one list. A repeated candidate
-    takes a rank each time. Other columns are ignored.
+    Rows with a null anywhere, a non-finite weight, a term listed twice or arrays of unequal length take
+    no part. A repeated query is answered once, and different queries under one id share one list. A
+    repeated candidate takes a rank each time. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

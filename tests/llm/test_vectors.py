@@ -73,7 +73,21 @@ def test_top_k_equals_sorting_all_scores(spark, k, skip_own, shard_postings):
 def test_quantizing_rounds_down_and_leaves_out_unusable_vectors(spark):
     rows = list(enumerate([[0.5, 0.001, -0.001], [0.0, 0.0], [], [1e30], *UNUSABLE]))
     found = quantized(table(spark, rows, EMBEDDINGS), 256).collect()
-    assert sorted(map(tuple, found)) == [(0, [0, 2], [128, -1]), (1, [], []), (2, [], [])]
+    assert sorted(map(tuple, found)) == [(0, [0, 2], [128, -1]), (1, [], []), (2, [], []), (3, [0], [2**63 - 1])]
+
+
+def test_very_long_vectors_take_part_and_never_wrap_around(spark):
+    vectors = [[1.0, 1.0], [2.0**40, 1.0], [2.0**54, 2 - 2.0**54], [1e30, 0.0], [-1e30, 0.0], [1.0, 0.0]]
+    rows = quantized(table(spark, list(enumerate(vectors)), EMBEDDINGS), 256)
+    found = top_inner_products(rows.where("id = 0"), rows, 5, skip_own=True).orderBy("rank").select("id", "score")
+    assert found.collect() == [(3, 2**63 - 1), (1, 2**56 + 2**16), (2, 2**17), (5, 2**16), (4, -(2**63))]
+
+
+@pytest.mark.parametrize(("kind", "unusable"), [("byte", None), ("float", math.nan)])
+def test_narrow_weights_are_widened(spark, kind, unusable):
+    schema = f"id long, terms array<int>, weights array<{kind}>"
+    rows = table(spark, [(1, [0, 1], [100, 100]), (2, [0], [-127]), (3, [0], [unusable])], schema)
+    assert counted(top_inner_products(rows.where("id = 1"), rows, 5)) == Counter([(1, 1, 1, 20000), (1, 2, 2, -12700)])
 
 
 def test_empty_tables_and_empty_vectors(spark):

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -42,6 +42,10 @@ _HEADER_WORDS = frozenset(["header"])
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _MAIN_WORDS = frozenset("content main".split())
 
+# Furniture words that also name frames around a whole page, and the least prose that such a frame holds.
+_FRAME_WORDS = frozenset("ad ads form side sidebar widget".split())
+_MIN_FRAMED_PROSE = 50
+
 # How much prose counts for the box around its own, and for a box at the headline.
 _OUTER_WEIGHT, _HEADLINE_WEIGHT = 0.6, 6
 
@@ -58,6 +62,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOT_A_PART = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S+", re.IGNORECASE)
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -80,7 +85,7 @@ class Block(NamedTuple):
 
 
 @lru_cache(maxsize=4096)
-def _flags(tag: str, attribute_text: str) -> int:
+def _flags(tag: str, attribute_text: str, is_frame: bool) -> int:
     """What an element says about the text inside it."""
     if tag in ("html", "body"):
         return 0
@@ -92,27 +97,28 @@ def _flags(tag: str, attribute_text: str) -> int:
     if "main" in (tag, attributes.get("role")):
         return _MAIN
     names = _NOT_A_PART.sub(" ", " ".join(attributes.get(name, "") for name in ("role", "class", "id", "itemprop")))
-    words = {tag, *map(str.lower, _NAME_PARTS.findall(names))}
+    words = {tag, *map(str.lower, _NAME_PARTS.findall(names))}.difference(_FRAME_WORDS if is_frame else ())
     parts = ((_FURNITURE, _FURNITURE_WORDS), (_HEADER, _HEADER_WORDS), (_ARTICLE, _ARTICLE_WORDS), (_MAIN, _MAIN_WORDS))
     part = next((flag for flag, known in parts if not known.isdisjoint(words)), 0)
     return part | _LINK * (tag == "a" and "href" in attributes) | _PARAGRAPH * (tag in _PROSE)
 
 
 class _Element(NamedTuple):
-    """An open element, with the flags, the innermost block's tag and the innermost box's position so far."""
+    """An open element, with the flags so far, the innermost block's tag, and where its box and furniture begin."""
 
     tag: str
     flags: int
     block: str
     box: int
+    furniture: int
 
 
 class _OpenElements:
     """The elements around the current place. Boxes are known by their position; their ends and parents are noted."""
 
-    def __init__(self):
-        self._stack, self._open = [_Element("", 0, "", -1)], Counter()
-        self.box_ends, self.outer_boxes = {}, {}
+    def __init__(self, frames: Collection[int] = ()):
+        self._stack, self._open, self._frames = [_Element("", 0, "", -1, -1)], Counter(), frames
+        self.box_ends, self.outer_boxes, self._outer_furniture = {}, {}, {}
 
     @property
     def innermost(self) -> _Element:
@@ -126,26 +132,44 @@ class _OpenElements:
             self.end(tag, position)
         if tag in _VOID or (tag == "svg" or self._open["svg"]) and attribute_text.endswith("/"):
             return
-        _, inherited, block, box = self.innermost
-        flags = (inherited & _HIDDEN if tag == "main" else inherited) | _flags(tag, attribute_text)
-        self._stack.append(_Element(tag, flags, tag if tag in _BLOCKS else block, position if tag in _BOXES else box))
+        _, inherited, block, box, furniture = self.innermost
+        own = _flags(tag, attribute_text, position in self._frames)
+        if own & _FURNITURE:
+            self._outer_furniture[position], furniture = furniture, position
+        flags = (inherited & _HIDDEN if tag == "main" else inherited) | own
+        block, box = tag if tag in _BLOCKS else block, position if tag in _BOXES else box
+        self._stack.append(_Element(tag, flags, block, box, furniture))
         self._open[tag] += 1
 
     def end(self, tag: str, position: int) -> None:
         closed = None
         while closed != tag and self._open[tag]:
-            closed, _, _, box = self._stack.pop()
+            closed, _, _, box, _ = self._stack.pop()
             self._open[closed] -= 1
             if closed in _BOXES:
                 self.box_ends[box], self.outer_boxes[box] = position, self.innermost.box
 
+    def furniture_around(self, element: _Element) -> Iterator[int]:
+        """The positions of all furniture that an element lies in."""
+        position = element.furniture
+        while position >= 0:
+            yield position
+            position = self._outer_furniture[position]
+
+
+def _decoded(text: str) -> str:
+    """Text with its character references decoded. Python refuses numbers of thousands of digits, so they are cut."""
+    if "&" not in text:
+        return text
+    return unescape(_LONG_REFERENCE.sub(lambda found: f"&#{found[1].lstrip('0')[:8] or 0}", text))
+
 
 def _runs(html: str, elements: _OpenElements) -> Iterator[list[tuple[str, _Element]]]:
     """For each block, its stretches of text, each with the element that holds it."""
     run, position = [], 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
-            run.append((unescape(html[position : markup.start()]), elements.innermost))
+            run.append((_decoded(html[position : markup.start()]), elements.innermost))
         position, (_, is_end, tag, attribute_text) = markup.end(), markup.groups()
         if not tag:
             continue
@@ -159,7 +183,7 @@ def _runs(html: str, elements: _OpenElements) -> Iterator[list[tuple[str, _Eleme
             elements.end(tag, position)
         else:
             elements.start(tag, attribute_text, position)
-    yield [*run, (unescape(html[position:]), elements.innermost)]
+    yield [*run, (_decoded(html[position:]), elements.innermost)]
 
 
 class _Text(NamedTuple):
@@ -193,6 +217,26 @@ def _texts(html: str, elements: _OpenElements) -> Iterator[_Text]:
         yield _Text(first, words, min(1.0, linked / len(words)))
 
 
+def _read_page(html: str) -> tuple[list[_Text], _OpenElements]:
+    """The texts and elements of a page.
+
+    Some sites put everything into a form, or into a box that is named after its sidebar. So if furniture
+    holds the headline and nothing outside looks like an article, it is tried as a mere frame. That
+    reading holds if it at least doubles the prose.
+    """
+    elements = _OpenElements()
+    texts = list(_texts(html, elements))
+    headlines = [text for text in texts if text.holder.block == "h1"]
+    marked = [text for text in texts if text.level] + [text for text in headlines if not text.holder.flags & _HEADER]
+    enclosed = [text for text in headlines if text.holder.flags & _FURNITURE]
+    if not enclosed or any(text.prose for text in marked):
+        return texts, elements
+    framed = _OpenElements(set(elements.furniture_around(max(enclosed, key=lambda text: len(text.words)).holder)))
+    again = list(_texts(html, framed))
+    before, after = (sum(text.prose for text in reading) for reading in (texts, again))
+    return (again, framed) if after >= max(2 * before, _MIN_FRAMED_PROSE) else (texts, elements)
+
+
 def _core_box(texts: list[_Text], outer_boxes: dict[int, int]) -> int:
     """The box with the most prose. Those of the headline and of the text right after it are favoured."""
     texts, scores = [text for text in texts if text.prose], Counter({-1: 0})
@@ -209,8 +253,7 @@ def _core_box(texts: list[_Text], outer_boxes: dict[int, int]) -> int:
 
 def text_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space reduced to single inner spaces."""
-    elements = _OpenElements()
-    texts = list(_texts(html.removeprefix("\N{BYTE ORDER MARK}"), elements))
+    texts, elements = _read_page(html.removeprefix("\N{BYTE ORDER MARK}"))
     by_level = [sum(text.prose for text in texts if text.level == level) for level in range(3)]
     shares = [1 - sum(by_level[level + 1 :]) / (sum(by_level) or 1) for level in range(3)]
     core = _core_box(texts, elements.outer_boxes)

@@ -34,6 +34,9 @@ LAYOUTS = [
     f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>{LINKS}<div>Copyright 2024</div></table>",
     f"<div><div><p>{STORY}</p></div><div>{ARTICLE}</div><div>{f'<div><b>Ann</b><p>{STORY}</div>' * 4}</div></div>",
     f"<form><div>A short notice</div><main>{ARTICLE}{LINKS}</main></form>",
+    f"<form id=page-form><nav>{LINKS}</nav><div>{ARTICLE}</div><div class=comments><p>{STORY}</div></form>",
+    f"""<header><h1>Daily</h1></header><div class="layout sidebar-right"><article class="post ad-free">{ARTICLE}
+        <div class=ad><p>{STORY}</div></article><div class=sidebar><p>{STORY}</div></div>""",
 ]
 
 
@@ -51,6 +54,7 @@ def tree(spark):
         ("""<a title="a > b" href='>'>link</a><img alt=it's>""", ["link"]),
         ("<div hidden>a<p>b</div><i style='display: none'>c</i><select><option>d</select><svg/>e", ["e"]),
         ("<p>before <span class=ad>buy</span> after", ["before after"]),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \ufffd"], id="references of thousands of digits"),
         ("kept<script>never closed<p>text", ["kept"]),
         ("kept<!-- never closed<p>text", ["kept"]),
         ("</div></p>kept<a href='cut", ["kept"]),
@@ -66,6 +70,20 @@ def test_elements_without_end_tags_do_not_spread_their_names():
     assert [block.link_density for block in blocks] == [0, 0.5, 0, 0]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<form><h1>Sign in</h1><p>Enter your name and password</form>",
+        f"<div class=comments><h1>Comments</h1><p>{STORY}</div>",
+        f"<article>Brief.</article><div class=sidebar><h1>About us</h1><p>{STORY}</div>",
+        f"<h1>Brief</h1><div class=sidebar><h1>About us</h1><p>{STORY}</div>",
+    ],
+    ids=["short form", "comments alone", "beside an article", "beside a headline"],
+)
+def test_furniture_with_a_headline_of_its_own_is_no_frame(html):
+    assert [block.standing for block in text_blocks(html)[-2:]] == [-1, -1]
+
+
 @given(st.lists(st.sampled_from(SCRAPS)).map("".join))
 def test_any_markup_gives_trimmed_blocks(html):
     assert all(block.text == " ".join(block.text.split()) != "" for block in text_blocks(html))

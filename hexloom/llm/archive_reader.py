@@ -72,11 +72,15 @@ def _index_entries(uri: str, source: pa.NativeFile) -> Iterator[tuple]:
         for line in _lines(inflated(chunks, GZIP_WINDOW_BITS) if name.endswith(".gz") else chunks):
             if not line.strip() or line.startswith(b"!"):
                 continue
-            _, timestamp, described = line.decode().split(" ", 2)
-            entry = json.loads(described)
-            (start, size), offset, length = extent(entry["filename"]), int(entry["offset"]), int(entry["length"])
-            if not 0 <= offset <= size - length:
-                raise ArchiveError(f"The index points beyond the end of {entry['filename']}")
+            try:
+                _, timestamp, described = line.decode().split(" ", 2)
+                entry = json.loads(described)
+                filename, offset, length = str(entry["filename"]), int(entry["offset"]), int(entry["length"])
+            except (KeyError, TypeError, ValueError) as error:
+                raise ArchiveError(f"A line of {name} does not locate a record: {error!r}") from error
+            start, size = extent(filename)
+            if not 0 <= offset < offset + length <= size:
+                raise ArchiveError(f"The index points outside {filename}")
             yield uri, entry.get("url"), timestamp, entry.get("mime"), entry.get("digest"), start + offset, length
 
 

@@ -60,7 +60,7 @@ def parsed_record(stored: bytes) -> Record:
         http_head, _, payload = payload.partition(_BLANK_LINE)
     # Writers disagree on whether the digest of a chunked body is taken before or after joining the chunks.
     checkable = kind != "revisit" and digest and b"chunked" not in http_head.lower()
-    if checkable and (actual := payload_digest(payload)) != digest and len(actual) == len(digest):
+    if checkable and (actual := payload_digest(payload)).lower() != digest.lower() and len(actual) == len(digest):
         raise ArchiveError(f"The payload of {fields.get('warc-record-id')} does not match its digest")
     page_id = fields.get(PAGE_ID_FIELD.lower())
     named = map(fields.get, ("warc-record-id", "warc-refers-to", "warc-target-uri", "warc-date"))

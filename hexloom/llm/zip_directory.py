@@ -13,7 +13,7 @@ STORED, DEFLATED = 0, 8
 _END_SIGNATURE, _END = b"PK\x05\x06", struct.Struct("<4x6xHIIH")
 _LOCATOR_SIGNATURE, _LOCATOR = b"PK\x06\x07", struct.Struct("<4x4xQ4x")
 _END64_SIGNATURE, _END64 = b"PK\x06\x06", struct.Struct("<4x28xQQQ")
-_ENTRY_SIGNATURE, _ENTRY = b"PK\x01\x02", struct.Struct("<4x4xHH8xIIHHH8xI")
+_ENTRY_SIGNATURE, _ENTRY = b"PK\x01\x02", struct.Struct("<4x4xHH4xIIIHHH8xI")
 _LOCAL_SIGNATURE, _LOCAL = b"PK\x03\x04", struct.Struct("<4x22xHH")
 _EXTRA_HEADER = struct.Struct("<HH")
 _ZIP64_EXTRA, _IN_ZIP64, _MAX_COMMENT = 0x0001, 0xFFFFFFFF, 0xFFFF
@@ -32,6 +32,7 @@ class Member(NamedTuple):
     method: int
     length: int
     header_offset: int
+    crc: int
 
 
 def read_range(source: pa.NativeFile, start: int, length: int) -> bytes:
@@ -81,14 +82,14 @@ def members(source: pa.NativeFile) -> dict[str, Member]:
     count, length, offset = _directory_place(source)
     directory, position, found = read_range(source, offset, length), 0, {}
     for _ in range(count):
-        flags, method, packed, unpacked, *lengths, header = _fields(directory, _ENTRY_SIGNATURE, _ENTRY, position)
+        flags, method, crc, packed, unpacked, *lengths, header = _fields(directory, _ENTRY_SIGNATURE, _ENTRY, position)
         name_start = position + _ENTRY.size
         extra_start = name_start + lengths[0]
         name = directory[name_start:extra_start].decode("utf-8" if flags & _UTF8_NAME else "cp437")
         if flags & _ENCRYPTED:
             raise ArchiveError(f"{name} is encrypted")
         _, packed, header = _widened((unpacked, packed, header), directory[extra_start : extra_start + lengths[1]])
-        found[name], position = Member(method, packed, header), name_start + sum(lengths)
+        found[name], position = Member(method, packed, header, crc), name_start + sum(lengths)
     return found
 
 
@@ -104,7 +105,10 @@ def inflated(chunks: Iterable[bytes], window_bits: int) -> Iterator[bytes]:
     for chunk in chunks:
         while chunk:
             stream = zlib.decompressobj(window_bits) if stream.eof else stream
-            yield stream.decompress(chunk, _BYTES_AT_ONCE)
+            try:
+                yield stream.decompress(chunk, _BYTES_AT_ONCE)
+            except zlib.error as error:
+                raise ArchiveError(f"A stream cannot be decompressed: {error}") from error
             chunk = stream.unused_data if stream.eof else stream.unconsumed_tail
     yield stream.flush()
     if not stream.eof:
@@ -112,10 +116,15 @@ def inflated(chunks: Iterable[bytes], window_bits: int) -> Iterator[bytes]:
 
 
 def content(source: pa.NativeFile, member: Member) -> Iterator[bytes]:
-    """The bytes of a stored or deflated member, in chunks."""
+    """The bytes of a stored or deflated member, in chunks. Its checksum is verified after the last one."""
     if member.method not in (STORED, DEFLATED):
         raise ArchiveError(f"Compression method {member.method} is not supported")
     start = content_offset(source, member)
     stop = start + member.length
     chunks = (read_range(source, at, min(_BYTES_AT_ONCE, stop - at)) for at in range(start, stop, _BYTES_AT_ONCE))
-    return chunks if member.method == STORED else inflated(chunks, -zlib.MAX_WBITS)
+    crc = 0
+    for chunk in chunks if member.method == STORED else inflated(chunks, -zlib.MAX_WBITS):
+        crc = zlib.crc32(chunk, crc)
+        yield chunk
+    if crc != member.crc:
+        raise ArchiveError("A member does not match its checksum")

@@ -17,7 +17,7 @@ from hexloom.llm.archive_reader import list_packages, read_index, read_records
 from hexloom.llm.archive_writer import write_packages
 from hexloom.llm.jobs import archived_pages
 from hexloom.llm.warc_records import packed_record, parsed_record, payload_digest
-from hexloom.llm.zip_directory import ArchiveError, content, members
+from hexloom.llm.zip_directory import ArchiveError, content, content_offset, members
 from tests.llm.support import counted, table
 
 PAGES = "page_id long, url string, html string"
@@ -69,6 +69,28 @@ def test_a_damaged_zip_file_is_refused(damage):
         unzipped(damage(zipped(FILES)))
 
 
+@pytest.mark.parametrize("name", ["archive/a.warc", "indexes/é.cdx"])
+@pytest.mark.parametrize("place", [0, 100])
+def test_a_changed_byte_in_a_member_is_noticed(name, place):
+    archive = bytearray(zipped(FILES))
+    source = pa.BufferReader(bytes(archive))
+    archive[content_offset(source, members(source)[name]) + place] ^= 0x5A
+    with pytest.raises(ArchiveError):
+        unzipped(bytes(archive))
+
+
+@pytest.mark.parametrize("line", [b"cut", b"key 2024 {}", b'key 2024 {"filename": "a", "offset": 2, "length": -1}'])
+def test_a_damaged_index_is_reported_under_the_name_of_its_package(spark, tmp_path, line):
+    (tmp_path / "damaged.wacz").write_bytes(zipped({"archive/a": b"record", "indexes/index.cdxj": line}))
+    with pytest.raises(PythonException, match="ArchiveError: .*damaged.wacz: "):
+        read_index(list_packages(spark, str(tmp_path))).collect()
+
+
+def test_the_case_of_a_digest_does_not_matter():
+    fields = {"WARC-Type": "resource", "WARC-Payload-Digest": payload_digest(b"payload").swapcase()}
+    assert parsed_record(packed_record(fields, b"payload")).payload == b"payload"
+
+
 def test_a_damaged_record_is_refused():
     stored = packed_record({"WARC-Type": "resource", "WARC-Payload-Digest": payload_digest(b"payload")}, b"payload")
     plain = gzip.decompress(stored)

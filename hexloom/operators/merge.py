@@ -30,13 +30,19 @@ def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(rows, side, wanted.columns, "left_semi")
 
 
+def _hits(stored: Version, columns: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """The wanted values of some expressions, with each ``file`` that holds them. Repeats collapse before a shuffle."""
+    located = _located(stored, columns)
+    return matching(located if is_small(wanted) else located.distinct(), wanted)
+
+
 def _file_names(located: DataFrame) -> list[str]:
     return [row.file for row in located.select("file").distinct().collect()]
 
 
 def files_holding(stored: Version, wanted: DataFrame) -> list[str]:
     """The names of the files with a row that matches ``wanted`` in all its columns."""
-    return _file_names(matching(_located(stored, wanted.columns), wanted)) if stored.files else []
+    return _file_names(_hits(stored, wanted.columns, wanted)) if stored.files else []
 
 
 def _narrowed(stored: Version, source: DataFrame, column: str) -> Version:
@@ -49,7 +55,7 @@ def _narrowed(stored: Version, source: DataFrame, column: str) -> Version:
         return stored
     probe = f"xxhash64({column}) AS probe"
     with Measured(source.selectExpr(probe).distinct()) as probes:
-        return stored.only(_file_names(matching(_located(stored, [probe]), probes.rows)))
+        return stored.only(_file_names(_hits(stored, [probe], probes.rows)))
 
 
 def best_per_key(
@@ -154,7 +160,7 @@ def merge_columns(
     if not near.files:
         stored.change(add=as_inserts(source))
         return
-    with Measured(matching(_located(near, keys), source_keys).distinct(), files="collect_set(file)") as matches:
+    with Measured(_hits(near, keys, source_keys).distinct(), files="collect_set(file)") as matches:
         file_names = list(matches.metrics["files"])
         if not file_names:
             stored.change(add=as_inserts(source))
@@ -166,6 +172,19 @@ def merge_columns(
             stored.change(add=_updated(stored.only(file_names), changes, keys).unionByName(inserts), drop=file_names)
 
 
+def _survivors(part: Version, doomed: DataFrame) -> DataFrame:
+    """The rows of a part of a table that match no row of ``doomed``, laid out for writing.
+
+    If they have to be shuffled, their file is part of the key. So a very common key, such as that of
+    a huge block, brings no task more rows at once than one file holds.
+    """
+    keys = doomed.columns
+    if is_small(doomed):
+        return lookup(part.read(), F.broadcast(doomed.distinct()), keys, "left_anti")
+    hits = _hits(part, keys, doomed).hint("merge")
+    return part.table.spread(lookup(_located(part, ["*"]), hits, [*keys, "file"], "left_anti").drop("file"))
+
+
 def replace_rows(
     stored: Version,
     doomed: DataFrame,
@@ -177,10 +196,8 @@ def replace_rows(
 
     ``among`` is a part of the table that is known to hold all matching rows.
     """
-    keys, file_names = doomed.columns, files_holding(among or stored, doomed)
-    if file_names:
-        survivors = lookup(stored.only(file_names).read(), broadcast_if_small(doomed.distinct()), keys, "left_anti")
-        survivors = survivors if is_small(doomed) else stored.table.spread(survivors)
+    if file_names := files_holding(among or stored, doomed):
+        survivors = _survivors(stored.only(file_names), doomed)
         rows = survivors if rows is None else survivors.unionByName(rows)
     if rows is not None:
         stored.change(add=rows, drop=file_names, batch_id=batch_id)

@@ -38,8 +38,8 @@ def replaced_blocks(raw_blocks: DataFrame) -> DataFrame:
             replaced_by="max(struct(arrived_at, block_hash)).block_hash", has_rivals="min(block_hash) < max(block_hash)"
         )
     )
-    rivals = lookup(blocks, contested.where("has_rivals"), ["block_number"])
-    return rivals.where("block_hash != replaced_by").select("block_hash", "block_number", "replaced_by").distinct()
+    rivals = lookup(blocks.drop("arrived_at").distinct(), contested.where("has_rivals"), ["block_number"])
+    return rivals.where("block_hash != replaced_by").select("block_hash", "block_number", "replaced_by")
 
 
 def roll_back_replaced_blocks(lake: Lake, warehouse: Warehouse, chain: str) -> DataFrame:

@@ -33,6 +33,19 @@ def table(spark, tmp_path) -> Table:
     return stored
 
 
+@pytest.fixture
+def plans(table, monkeypatch) -> list[str]:
+    """The plan of each write from now on."""
+    seen, publish = [], Table.publish
+
+    def watched(self, number, rows, *arguments):
+        seen.append(rows._jdf.queryExecution().executedPlan().toString())
+        publish(self, number, rows, *arguments)
+
+    monkeypatch.setattr(Table, "publish", watched)
+    return seen
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table):
     with pytest.raises(Exception, match="stopped midway"):
         table.replace(table.read().withColumn("state", F.expr("IF(key = 3, raise_error('stopped midway'), 'new')")))
@@ -70,14 +83,7 @@ def test_a_merge_updates_listed_columns_and_rewrites_only_matching_files(spark,
     assert second_file in table.current().files and first_file not in table.current().files
 
 
-def test_changes_that_only_compress_well_are_not_broadcast(spark, table, monkeypatch):
-    plans, publish = [], Table.publish
-
-    def watched(self, number, rows, *arguments):
-        plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        publish(self, number, rows, *arguments)
-
-    monkeypatch.setattr(Table, "publish", watched)
+def test_changes_that_only_compress_well_are_not_broadcast(spark, table, plans):
     source = spark.range(500).selectExpr("int(id) AS key", "'a' AS part", "repeat('x', 100000) AS state")
     merge.update_columns(table.current(), source, KEYS, ["state"])
     (plan,) = plans
@@ -85,6 +91,15 @@ def test_changes_that_only_compress_well_are_not_broadcast(spark, table, monkeyp
     assert [len(row[2]) for row in _rows(table)] == [100_000, 100_000, 3, 100_000]
 
 
+def test_a_deletion_that_cannot_be_broadcast_splits_a_hot_key_by_file(spark, table, plans, settings):
+    crowd = spark.range(0, 6000, 1, 6).selectExpr("1 AS key", "'a' AS part", "'old' AS state", "string(id) AS other")
+    table.current().change(add=crowd.withColumn("part", F.expr("IF(other = '4242', 'b', part)")))
+    settings({BROADCAST_LIMIT_SETTING: "0"})
+    merge.replace_rows(table.current(), _frame(spark, FIRST_FILE).select(*KEYS))
+    assert _rows(table) == [(1, "b", "old", "4242"), *SECOND_FILE]
+    assert re.search(r"SortMergeJoin \[[^]]*file#.*LeftAnti", plans[-1]) and "Broadcast" not in plans[-1]
+
+
 def test_an_update_that_changes_no_value_rewrites_nothing(spark, table):
     merge.update_columns(table.current(), _frame(spark, [(3, "a", "old", "")]), KEYS, ["state"])
     assert table.current().number == 2

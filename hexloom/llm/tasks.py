@@ -45,10 +45,10 @@ def map_batches(frame: DataFrame, kernel: Callable[..., Columns], schema: str |
     _ship_package(frame.sparkSession)
     set_missing(frame.sparkSession, BATCH_SETTINGS)
     result = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    fields = to_arrow_schema(result)
+    names, fields = frame.columns, to_arrow_schema(result)
 
     def run(batches: Batches) -> Batches:
-        for columns in kernel((batch for batch in batches if batch.num_rows), *arguments):
+        for columns in kernel((batch.rename_columns(names) for batch in batches if batch.num_rows), *arguments):
             arrays = [
                 column if isinstance(column, pa.Array) else pa.array(column, field.type)
                 for column, field in zip(columns, fields, strict=True)
@@ -56,7 +56,8 @@ def map_batches(frame: DataFrame, kernel: Callable[..., Columns], schema: str |
             yield pa.record_batch(arrays, names=fields.names)
 
     run.__name__ = kernel.__name__.lstrip("_")
-    return frame.mapInArrow(run, result)
+    # Spark looks the input columns up by name, and would take a dot in one for a field of a struct.
+    return frame.toDF(*(f"_{place}" for place in range(len(names)))).mapInArrow(run, result)
 
 
 def on_all_cores(table: DataFrame, key: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hexloom.llm.archive_reader import read_index, read_records, with_response_columns
 from hexloom.llm.archive_writer import write_packages
 from hexloom.llm.bpe import ID_BYTES, Vocabulary, decode, encode
+from hexloom.llm.chat import format_conversations
 from hexloom.llm.jaccard import jaccard_join
 from hexloom.llm.labelled_pages import labelled_pages
 from hexloom.llm.language import identify_languages, learn_profiles
@@ -82,6 +83,11 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in the instruction template, with its loss mask and whether its turns are in a valid order."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its number of tokens and digests of both results."""
     vocabulary = Vocabulary.load(vocabulary_path)

@@ -20,11 +20,16 @@ from hexloom.functions.sql import named
 from hexloom.llm.arrays import ranges, run_offsets
 from hexloom.llm.tasks import Batches, Columns, map_batches, strings, text_portions
 from hexloom.operators.ordered import top_per_key
+from hexloom.sources.scratch import stage
 
 UNDETERMINED = "und"
 LANGUAGE_NGRAMS = 1000
 DOCUMENT_NGRAMS = 300
 MIN_SCORE = 0.1
+MIN_RELATIVE_SCORE = 0.4
+
+# The score of a shorter text depends too much on its few words to be held against that of others.
+MIN_COMPARED_CHARACTERS = 100
 
 # The most n-grams that all profiles together may have, since they are collected and broadcast.
 MAX_MODEL_NGRAMS = 2_000_000
@@ -159,14 +164,24 @@ def identify_languages(
     return map_batches(rows, _identify, schema, rows.sparkSession.sparkContext.broadcast(keys), size, keep_text)
 
 
-def keep_identified(documents: DataFrame, profiles: Profiles, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` has letters and fits a profile with at least ``min_score``.
+def keep_identified(
+    documents: DataFrame, profiles: Profiles, min_score: float = MIN_SCORE, min_relative: float = MIN_RELATIVE_SCORE
+) -> DataFrame:
+    """The rows, with all their columns, whose ``text`` is in one of the languages.
 
-    The default rejects text in scripts that no profile knows. Without profiles only letters are asked for.
+    A text needs letters and a score of ``min_score``, which rejects scripts that no profile knows. Other
+    languages and noise in a known script score higher than that, as high as true text of a language with
+    a large alphabet. So a text that is not very short also needs ``min_relative`` times the median score,
+    in hundredths, of all such texts of its language. Without profiles only letters are asked for.
     """
     if not profiles:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     scored = identify_languages(documents.select("text", others), profiles)
-    accepted = scored.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    known = stage(scored.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)))
+    is_short = F.length("text") < MIN_COMPARED_CHARACTERS
+    # One row per profile, each from counts of at most 101 different values.
+    usual = known.where(~is_short).groupBy("lang_pred").agg(*named(usual="median(round(score, 2))"))
+    compared = known.join(F.broadcast(usual), "lang_pred", "left")
+    accepted = compared.where(is_short | (F.col("score") >= min_relative * F.col("usual")))
     return accepted.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

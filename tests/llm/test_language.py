@@ -1,9 +1,11 @@
+import random
 import zlib
+from base64 import b64encode
 from collections import Counter
 
 import pytest
 
-from hexloom.llm.jobs import document_languages
+from hexloom.llm.jobs import document_languages, read_table
 from hexloom.llm.language import identify_languages, keep_identified, learn_profiles
 from tests.llm.support import CLASHING, DOCUMENTS, counted, plan, table
 
@@ -56,7 +58,7 @@ def test_predictions_equal_the_plain_distance(spark, profiles):
     assert plain_prediction(late_turn, profiles, 40)[0] == "de"
 
 
-def test_only_texts_without_a_known_script_are_rejected(spark, profiles):
+def test_short_texts_are_rejected_only_without_a_known_script(spark, profiles):
     rows = [(1, "the garden"), (None, "Buch"), (3, "Привет 𐐀"), (4, "42"), (5, None)]
     documents = table(spark, rows, DOCUMENTS).selectExpr("*", "'old' AS score")
     kept = keep_identified(documents, profiles)
@@ -65,6 +67,27 @@ def test_only_texts_without_a_known_script_are_rejected(spark, profiles):
     assert counted(keep_identified(documents, {}).select("doc_id", "text")) == Counter(rows[:3])
 
 
+def test_noise_and_other_languages_in_a_known_script_are_rejected(spark, data_dir):
+    # Made-up texts: encoded random bytes, Polish, and a language of 3,000 letters whose true texts score low.
+    chance = random.Random(3)
+    polish = "Wczoraj wieczorem poszliśmy z przyjaciółmi nad rzekę, żeby zobaczyć łódź, którą zbudował mój wujek. "
+    strangers = [b64encode(chance.randbytes(1500)).decode(), chance.randbytes(900).hex(), polish * 2]
+    letters, weights = [chr(0x4E00 + rank) for rank in range(3000)], [1 / (rank + 100) for rank in range(3000)]
+    chance.shuffle(letters)
+    rows = [(-1, text, None) for text in strangers]
+    rows += [(-2, "".join(chance.choices(letters, weights, k=120)), "large alphabet") for _ in range(200)]
+    sample = read_table(spark, data_dir, "documents").where(r"text RLIKE '\\p{L}'").select("doc_id", "text", "lang")
+    documents = sample.union(table(spark, rows, f"doc_id long, {LABELLED}").drop(*CLASHING))
+    kept = keep_identified(documents, learn_profiles(documents))
+    assert counted(kept.select("doc_id")) == counted(documents.where("doc_id != -1").select("doc_id"))
+
+
+def test_columns_with_dots_in_their_names_are_carried_along(spark, profiles):
+    documents = table(spark, [(1, "the garden")], DOCUMENTS).selectExpr("*", "7 AS `text.size`")
+    assert identify_languages(documents, profiles).first()["text.size"] == 7
+    assert keep_identified(documents, profiles).collect() == documents.collect()
+
+
 def test_nothing_to_learn_from_or_to_identify(spark, profiles):
     assert learn_profiles(table(spark, [], LABELLED)) == {}
     assert identify_languages(table(spark, [(1, "text")], DOCUMENTS), {}).first()[-2:] == ("und", 0.0)

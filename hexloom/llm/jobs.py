@@ -3,28 +3,38 @@
 Jobs whose real output is bulky report sizes and digests of it, which can be compared between runs.
 """
 
+from collections.abc import Mapping
+from hashlib import sha256
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hexloom.llm.archive_reader import read_index, read_records, with_response_columns
 from hexloom.llm.archive_writer import write_packages
 from hexloom.llm.bpe import ID_BYTES, Vocabulary, decode, encode
 from hexloom.llm.chat import format_conversations
+from hexloom.llm.clustering import assign_clusters, fit_centroids, with_inertia
 from hexloom.llm.jaccard import jaccard_join
 from hexloom.llm.labelled_pages import labelled_pages
+from hexloom.llm.labelled_urls import labelled_urls
 from hexloom.llm.language import identify_languages, learn_profiles
 from hexloom.llm.main_text import extract_main_text, learn_block_tree
+from hexloom.llm.manifest import audit_documents
 from hexloom.llm.packing import cut_pieces, place_pieces
 from hexloom.llm.range_join import cosine_join
 from hexloom.llm.repeats import find_repeats
 from hexloom.llm.tasks import on_all_cores
 from hexloom.llm.top_k import quantized, top_inner_products
+from hexloom.llm.url_filter import ALLOW, BLOCK, UrlModel, judge_urls, learn_url_model
 from hexloom.sources.scratch import scratch_folder, stage
 
 END_OF_DOCUMENT = 2
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
+# The rules of a job that is given none: a host with the start of a path, and its verdict.
+URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of a corpus folder: the Parquet file or folder ``<name>.parquet``."""
@@ -115,3 +125,35 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _documents(spark, data_dir).selectExpr("doc_id", f"{HELD_OUT} AS held_out", "text", "lang")
     profiles = learn_profiles(documents.where("NOT held_out"))
     return identify_languages(documents.drop("lang"), profiles, keep_text=False)
+
+
+def url_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Mapping[str, str] | DataFrame = URL_RULES,
+    model: UrlModel | None = None,
+) -> DataFrame:
+    """Whether every page's URL is allowed or blocked, by the longest rule that fits it or else by the model."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, model or learn_url_model(labelled_urls(spark)), rules).drop("url")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str, dimensions: int = 64) -> DataFrame:
+    """Every vector's cluster out of 16 after three rounds, how tight the clusters are, and a digest of its centroid."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    centroids = fit_centroids(embeddings, dimensions)
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    assigned = with_inertia(assign_clusters(embeddings, centroids))
+    return assigned.withColumn("centroid_sha256", F.get(F.lit(digests).cast("array<string>"), "cluster"))
+
+
+def manifest_report(documents: DataFrame, received: Mapping[str, str]) -> DataFrame:
+    """The result of :func:`~hexloom.llm.manifest.audit_documents` with a digest in place of each proof."""
+    proof = "sha2(array_join(transform(proof, step -> concat(step.before, step.after)), ''), 256) AS proof_sha256"
+    audited = audit_documents(documents, received)
+    return audited.selectExpr("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's leaf, the digests of its source and of the corpus, and whether its proof leads there."""
+    return manifest_report(read_table(spark, data_dir, "documents"), received={})

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 
 def literal(value: str | datetime) -> str:
@@ -15,6 +15,11 @@ def literal(value: str | datetime) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and make it available to ``body`` as ``name``.
 
@@ -61,6 +66,8 @@ def _bytes_of(value: str, data_type: DataType) -> str:
     match data_type:
         case StringType() | BinaryType():
             content = f"octet_length({value})"
+        case VariantType():
+            content = f"octet_length(to_json({value}))"
         case StructType():
             content = " + ".join(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in data_type)
         case ArrayType():

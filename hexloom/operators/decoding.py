@@ -19,6 +19,8 @@ class Catalogue:
     row_placement: str
     row_payloads: str
     placements: tuple[str, ...]
+    applies: str = "true"
+    """What else must hold between a row and a fragment under its id."""
 
 
 METHODS = Catalogue("method", payloads.selector(), "'data'", abi_layouts.call_payloads(), ("data",))
@@ -52,8 +54,8 @@ def place_parameters(
 
 def attach(rows: DataFrame, placed: DataFrame, catalogue: Catalogue, how: str = "inner") -> DataFrame:
     """Join rows to placed fragments by id and placement; ids compare case-sensitively."""
-    matches = F.expr(f"{catalogue.row_id} = fragment_id AND {catalogue.row_placement} = placement")
-    return join_catalogue(rows, placed, matches, how)
+    matches = f"{catalogue.row_id} = fragment_id AND {catalogue.row_placement} = placement AND {catalogue.applies}"
+    return join_catalogue(rows, placed, F.expr(matches), how)
 
 
 def layouts(fragments: DataFrame, catalogue: Catalogue) -> DataFrame:

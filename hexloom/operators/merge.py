@@ -1,27 +1,42 @@
 """Merges into stored tables, as joins. Keys compare null-safely.
 
-A merge first reads only the key columns, to find the files that hold a matching row. Only those
-files are rewritten, and the whole change becomes visible at once.
+A merge first reads only the key columns, to find the partitions that hold a matching row. Only those
+are rewritten, and the whole change becomes visible at once. A table that is bucketed by the merge key
+is never shuffled, however large the source: each task joins one bucket and writes it back.
 """
 
 from collections import Counter
 from collections.abc import Callable, Sequence
-from posixpath import dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from hexloom.functions.sql import named
 from hexloom.operators.joins import Measured, broadcast_if_small, broadcast_limit, is_small, lookup
-from hexloom.sources.tables import FILE_OF_ROW, Version
+from hexloom.sources.catalog import KEY_HASH
+from hexloom.sources.tables import BY_TASK, PARTITION_OF_ROW, Version, partition_value
 
 SMALL_FILE_BYTES = 32 * 1024 * 1024
 _HASH_BYTES = 16
+_PARTITION, _FILE = f"{PARTITION_OF_ROW} AS partition", "_metadata.file_path AS file"
 
 
-def _located(stored: Version, columns: Sequence[str]) -> DataFrame:
-    """Some expressions over the stored rows, with the name of the ``file`` that holds each row."""
-    return stored.read().selectExpr(*columns, f"{FILE_OF_ROW} AS file")
+def _is_bucketed_by(stored: Version, keys: Sequence[str]) -> bool:
+    return bool(stored.buckets and stored.table.buckets) and list(keys) == list(stored.table.bucket_by)
+
+
+def _join_buckets(part: Version, columns: Sequence[str], other: DataFrame, how: str) -> DataFrame:
+    """Join some expressions over the rows of a bucketed table to a frame that has its key columns.
+
+    Only the hashes are compared by ``=``, since Spark shuffles a table that is not bucketed by all such columns.
+    """
+    keys = ", ".join(part.table.bucket_by)
+    keyed = other.selectExpr("*", f"xxhash64({keys}) AS other_hash", f"array(struct({keys})) AS other_key")
+    side = keyed.drop(*part.table.bucket_by).hint("shuffle_hash" if is_small(other) else "merge")
+    same_key = F.expr(f"{KEY_HASH} = other_hash AND array_contains(other_key, struct({keys}))")
+    rows = part.read_by_bucket().selectExpr(KEY_HASH, *columns)
+    return rows.join(side, same_key, how).drop(KEY_HASH, "other_hash", "other_key")
 
 
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -30,32 +45,34 @@ def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return lookup(rows, side, wanted.columns, "left_semi")
 
 
-def _hits(stored: Version, columns: Sequence[str], wanted: DataFrame) -> DataFrame:
-    """The wanted values of some expressions, with each ``file`` that holds them. Repeats collapse before a shuffle."""
-    located = _located(stored, columns)
+def _hits(stored: Version, columns: Sequence[str], wanted: DataFrame, place: str = _PARTITION) -> DataFrame:
+    """The wanted values of some expressions, with each place that holds them. Repeats collapse before a shuffle."""
+    if _is_bucketed_by(stored, columns):
+        return _join_buckets(stored, [*columns, place], wanted.distinct(), "left_semi")
+    located = stored.read().selectExpr(*columns, place)
     return matching(located if is_small(wanted) else located.distinct(), wanted)
 
 
-def _file_names(located: DataFrame) -> list[str]:
-    return [row.file for row in located.select("file").distinct().collect()]
+def _partitions_of(located: DataFrame) -> list[str]:
+    return [row.partition for row in located.select("partition").distinct().collect()]
 
 
-def files_holding(stored: Version, wanted: DataFrame) -> list[str]:
-    """The names of the files with a row that matches ``wanted`` in all its columns."""
-    return _file_names(_hits(stored, wanted.columns, wanted)) if stored.files else []
+def partitions_holding(stored: Version, wanted: DataFrame) -> list[str]:
+    """The partitions with a row that matches ``wanted`` in all its columns."""
+    return _partitions_of(_hits(stored, wanted.columns, wanted)) if stored.partitions else []
 
 
-def _narrowed(stored: Version, source: DataFrame, column: str) -> Version:
-    """A part of a table that holds every row with a value of ``column`` that the source has.
+def _narrowed(stored: Version, source: DataFrame, keys: Sequence[str]) -> Version:
+    """A part of a table that holds every row with a key that the source has.
 
-    Of a large table, only that column is read and only its hashes are compared. Those of the source
-    are usually few enough to broadcast, so that nothing of the table is shuffled.
+    Of a large table without buckets, only the first key column is read and only its hashes are compared.
+    Those of the source are usually few enough to broadcast, so that nothing of the table is shuffled.
     """
-    if sum(stored.files.values()) <= broadcast_limit(source.sparkSession):
+    if _is_bucketed_by(stored, keys) or sum(stored.partitions.values()) <= broadcast_limit(source.sparkSession):
         return stored
-    probe = f"xxhash64({column}) AS probe"
+    probe = f"xxhash64({keys[0]}) AS probe"
     with Measured(source.selectExpr(probe).distinct()) as probes:
-        return stored.only(_file_names(_hits(stored, [probe], probes.rows)))
+        return stored.only(_partitions_of(_hits(stored, [probe], probes.rows)))
 
 
 def best_per_key(
@@ -69,7 +86,7 @@ def best_per_key(
     if prefer:
         changed = f"min_by({values}, struct({', '.join(prefer)}))"
     else:
-        changed = f"IF(count(*) = 1, min({values}), raise_error('Several source rows share one merge key'))"
+        changed = f"IF(count(*) = 1, first({values}), raise_error('Several source rows share one merge key'))"
     return source.groupBy(*keys).agg(*named(changed=changed))
 
 
@@ -82,33 +99,41 @@ def _has_few_keys(changes: Measured) -> bool:
     return _HASH_BYTES * changes.metrics["size"] <= broadcast_limit(changes.rows.sparkSession)
 
 
-def _files_changed_by(part: Version, changes: Measured, keys: Sequence[str]) -> list[str]:
-    """The files with a row that has the key of a change and not yet its values."""
-    columns, key = changes.rows.schema["changed"].dataType.names, f"xxhash64({', '.join(keys)}) AS key_hash"
+def _partitions_changed_by(part: Version, changes: Measured, keys: Sequence[str]) -> list[str]:
+    """The partitions with a row that has the key of a change and not yet its values."""
+    fields, key = changes.rows.schema["changed"].dataType, f"xxhash64({', '.join(keys)}) AS {KEY_HASH}"
 
     def values(prefix: str) -> str:
-        return f"xxhash64({', '.join(f'{prefix}{column} IS NULL, {prefix}{column}' for column in columns)})"
+        hashable = (f"string({prefix}{f.name})" if f.dataType == VariantType() else prefix + f.name for f in fields)
+        return f"xxhash64({', '.join(f'{value} IS NULL, {value}' for value in hashable)})"
 
-    if not part.files:
+    if not part.partitions:
         return []
+    if _is_bucketed_by(part, keys):
+        rows, own_key, strategy = part.read_by_bucket(), KEY_HASH, "shuffle_hash"
+    else:
+        rows, own_key, strategy = part.read(), key, "broadcast"
     offered = changes.rows.selectExpr(key, f"{values('changed.')} AS offered")
-    offered = offered.hint("broadcast" if _has_few_keys(changes) else "merge")
-    held = _located(part, [key, f"{values('')} AS held"])
-    return _file_names(held.join(offered, "key_hash").where("held != offered"))
+    held = rows.selectExpr(own_key, f"{values('')} AS held", _PARTITION)
+    met = held.join(offered.hint(strategy if _has_few_keys(changes) else "merge"), KEY_HASH)
+    return _partitions_of(met.where("held != offered"))
 
 
 def _updated(part: Version, changes: Measured, keys: Sequence[str]) -> DataFrame:
     """The rows of a part of a table with the changes applied, laid out for writing.
 
-    As few rows as possible are shuffled: none if the changes can be broadcast, and only those that
-    may change if at least the hashes of the changed keys can be.
+    As few rows as possible are shuffled: none if the table is bucketed or the changes can be broadcast,
+    and only those that may change if at least the hashes of the changed keys can be.
     """
-    rows, updated = part.read(), changes.rows.schema["changed"].dataType.names
-    columns = [f"IF(changed IS NULL, {c}, changed.{c}) AS {c}" if c in updated else f"`{c}`" for c in rows.columns]
+    names, updated = part.schema.names, changes.rows.schema["changed"].dataType.names
+    columns = [f"IF(changed IS NULL, {c}, changed.{c}) AS {c}" if c in updated else f"`{c}`" for c in names]
 
     def applied(some_rows: DataFrame) -> DataFrame:
         return lookup(some_rows, broadcast_if_small(changes.rows), keys, "left").selectExpr(*columns)
 
+    if _is_bucketed_by(part, keys):
+        return _join_buckets(part, [f"`{name}`" for name in names], changes.rows, "left").selectExpr(*columns)
+    rows = part.read()
     if is_small(changes.rows):
         return applied(rows)
     if not _has_few_keys(changes):
@@ -134,8 +159,8 @@ def update_columns(
     with _changes(source, keys, columns, prefer) as changes:
         if not changes.metrics["size"]:
             return
-        if file_names := _files_changed_by(among or _narrowed(stored, changes.rows, keys[0]), changes, keys):
-            stored.change(add=_updated(stored.only(file_names), changes, keys), drop=file_names)
+        if touched := _partitions_changed_by(among or _narrowed(stored, changes.rows, keys), changes, keys):
+            stored.change(add=_updated(stored.only(touched), changes, keys), drop=touched)
 
 
 def merge_columns(
@@ -156,20 +181,20 @@ def merge_columns(
     """
     as_inserts = as_inserts or stored.table.spread
     source_keys = source.select(*keys) if null_safe else source.select(*keys).dropna()
-    near = _narrowed(stored, source_keys, keys[0])
-    if not near.files:
+    near = _narrowed(stored, source_keys, keys)
+    if not near.partitions:
         stored.change(add=as_inserts(source))
         return
-    with Measured(_hits(near, keys, source_keys).distinct(), files="collect_set(file)") as matches:
-        file_names = list(matches.metrics["files"])
-        if not file_names:
+    with Measured(_hits(near, keys, source_keys).distinct(), touched="collect_set(partition)") as matches:
+        touched = list(matches.metrics["touched"])
+        if not touched:
             stored.change(add=as_inserts(source))
             return
         known = broadcast_if_small(matches.rows.select(*keys))
         inserts = as_inserts(lookup(source, known, keys, "left_anti"))
         updates = as_updates(lookup(source, known, keys, "left_semi"))
         with _changes(updates, keys, columns, prefer) as changes:
-            stored.change(add=_updated(stored.only(file_names), changes, keys).unionByName(inserts), drop=file_names)
+            stored.change(add=_updated(stored.only(touched), changes, keys).unionByName(inserts), drop=touched)
 
 
 def _survivors(part: Version, doomed: DataFrame) -> DataFrame:
@@ -179,10 +204,13 @@ def _survivors(part: Version, doomed: DataFrame) -> DataFrame:
     a huge block, brings no task more rows at once than one file holds.
     """
     keys = doomed.columns
+    if _is_bucketed_by(part, keys):
+        return _join_buckets(part, [f"`{name}`" for name in part.schema.names], doomed.distinct(), "left_anti")
     if is_small(doomed):
         return lookup(part.read(), F.broadcast(doomed.distinct()), keys, "left_anti")
-    hits = _hits(part, keys, doomed).hint("merge")
-    return part.table.spread(lookup(_located(part, ["*"]), hits, [*keys, "file"], "left_anti").drop("file"))
+    hits = _hits(part, keys, doomed, _FILE).hint("merge")
+    survivors = lookup(part.read().selectExpr("*", _FILE), hits, [*keys, "file"], "left_anti")
+    return part.table.spread(survivors.drop("file"))
 
 
 def replace_rows(
@@ -196,11 +224,11 @@ def replace_rows(
 
     ``among`` is a part of the table that is known to hold all matching rows.
     """
-    if file_names := files_holding(among or stored, doomed):
-        survivors = _survivors(stored.only(file_names), doomed)
+    if touched := partitions_holding(among or stored, doomed):
+        survivors = _survivors(stored.only(touched), doomed)
         rows = survivors if rows is None else survivors.unionByName(rows)
     if rows is not None:
-        stored.change(add=rows, drop=file_names, batch_id=batch_id)
+        stored.change(add=rows, drop=touched, batch_id=batch_id)
 
 
 def upsert(stored: Version, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -213,7 +241,7 @@ def not_stored(stored: Version, rows: DataFrame, keys: Sequence[str], arrived: D
 
     If ``arrived`` lists all their keys and is small, only the stored rows with those are shuffled.
     """
-    if not stored.files:
+    if not stored.partitions:
         return rows
     known = stored.read().select(*keys)
     known = matching(known, arrived.select(*keys)) if arrived is not None and is_small(arrived) else known
@@ -225,12 +253,17 @@ def compact(
     small_file_bytes: float = SMALL_FILE_BYTES,
     fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Rewrite the small files that frequent runs leave as few clustered ones, in each partition that has several.
+    """Rewrite the small partitions that frequent runs leave as few clustered files, where several have equal values.
 
     No row changes, unless ``fold`` sums rows up.
     """
-    small = {path: dirname(path).partition("/")[2] for path, size in stored.files.items() if size < small_file_bytes}
-    per_partition = Counter(small.values())
-    if file_names := [path for path, partition in small.items() if per_partition[partition] > 1]:
-        rows, table = fold(stored.only(file_names).read()), stored.table
-        stored.change(add=table.spread(rows) if table.cluster_by else rows.hint("rebalance"), drop=file_names)
+    table, small_bytes = stored.table, small_file_bytes * max(stored.buckets, 1)
+    small = {
+        folder: tuple(partition_value(folder, name) for name in table.levels if name not in BY_TASK)
+        for folder, size in stored.partitions.items()
+        if size < small_bytes
+    }
+    alike = Counter(small.values())
+    if folders := [folder for folder, values in small.items() if alike[values] > 1]:
+        rows = fold(stored.only(folders).read())
+        stored.change(add=table.spread(rows) if table.cluster_by else rows.hint("rebalance"), drop=folders)

@@ -1,13 +1,11 @@
 """The life of one decoded table: full build, incremental run, backfill and repair of late rows."""
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
-from hexloom.functions import quantities
 from hexloom.functions.sql import nulls_last, outside_whole_stage
 from hexloom.operators import decoding, merge
 from hexloom.operators.joins import Measured, broadcast_if_small, is_small, lookup, union_all
@@ -16,7 +14,7 @@ from hexloom.sources.lake import Lake
 from hexloom.sources.registry import MODELS, Entity, Model, find_model
 from hexloom.sources.scratch import output_folder
 from hexloom.sources.settings import Settings
-from hexloom.sources.tables import Table, Version
+from hexloom.sources.tables import LayoutChangedError, Table, Version
 
 _COLUMNS_THAT_FIT_ONE_METHOD = 16
 _PENDING = "pending"
@@ -29,20 +27,30 @@ def _is_pending(entity: Entity) -> str:
 class Warehouse:
     """The folder of the stored tables, one per chain and model. By default a new one in the shared folder.
 
-    ``settings`` name the decoded tables, and say which are published in the catalog.
+    ``settings`` name the tables, and say how they are stored and which are published in the catalog.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, settings: Settings | None = None):
         self.spark, self.root, self.settings = spark, output_folder(spark, root), settings or Settings()
 
     def table(self, model: Model) -> Table:
-        """A decoded table. All but blocks lie in buckets of heights, with the rows that a backfill retries apart."""
-        entity, path = model.entity, f"{self.root}/{model.chain}/{self.settings.table_name(model)}"
-        folders = (by_height(self.spark), {_PENDING: _is_pending(entity)}) if entity.catalogue else ({}, {})
-        return Table(self.spark, path, entity.cluster_by, *folders, self.settings.published_name(model))
+        """A decoded table. It is partitioned by height, with the rows that a backfill retries apart."""
+        return Table(
+            self.spark,
+            f"{self.root}/{model.chain}/{self.settings.table_name(model)}",
+            cluster_by=model.entity.cluster_by,
+            partition_by=by_height(self.spark),
+            set_apart={_PENDING: _is_pending(model.entity)} if model.entity.catalogue else {},
+            published_as=self.settings.published_name(model),
+            bucket_by=model.entity.merge_key,
+            buckets=self.settings.storage(model.chain).buckets.get(model.name, 0),
+        )
 
-    def derived_table(self, chain: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{chain}/{name}")
+    def derived_table(self, chain: str, name: str, **layout) -> Table:
+        """The table of a user model, with any further options of a :class:`Table`."""
+        database = self.settings.storage(chain).models_database
+        published_as = database and f"{database}.{name}"
+        return Table(self.spark, f"{self.root}/{chain}/{name}", published_as=published_as, **layout)
 
     def read(self, chain: str, entity: str) -> DataFrame:
         """A decoded table; all but blocks get ``is_decoded``."""
@@ -102,79 +110,88 @@ def high_water_mark(stored: Version) -> int | None:
     return top_bucket(stored).read().selectExpr("bigint(max(block_number))").first()[0]
 
 
-def above_height(raw: DataFrame, height: int) -> DataFrame | None:
-    """The raw rows strictly above a height, or none if there are no such rows.
-
-    A condition on the numeric value of hex text cannot skip files. So one pass over that column
-    alone finds the range of the text itself, which Parquet statistics can check. Text is in numeric order
-    only within one length, so each length gets its own range.
-    """
-    newer, text = raw.where(f"{quantities.to_long('block_number')} > {height}"), F.col("block_number")
-    ranges = newer.groupBy(F.length(text)).agg(F.min(text), F.max(text)).collect()
-    return newer.where(reduce(or_, (text.between(low, high) for _, low, high in ranges))) if ranges else None
-
-
 @dataclass(frozen=True)
 class DecodedTable:
-    """A model's stored table, with the fragment layouts that this run decodes by."""
+    """A model's stored table, with the fragment layouts that this run decodes by.
+
+    ``objects`` is the form of the decoded column: ``json`` text, or a ``variant`` that SQL reads by path.
+    """
 
     model: Model
     table: Table
     layouts: DataFrame | None
+    objects: str = "json"
 
     @classmethod
     def open(cls, model: Model, lake: Lake, warehouse: Warehouse) -> "DecodedTable":
-        return cls(model, warehouse.table(model), fragment_layouts(lake, model.entity))
+        objects = warehouse.settings.storage(model.chain).objects
+        return cls(model, warehouse.table(model), fragment_layouts(lake, model.entity), objects)
+
+    def in_stored_form(self, decoded: DataFrame) -> DataFrame:
+        column = self.model.entity.decoded_column
+        return decoded.withColumn(column, F.parse_json(column)) if column and self.objects == "variant" else decoded
 
     def storable(self, typed: DataFrame) -> DataFrame:
-        return rows_to_store(typed, self.model.entity, self.layouts, self.table)
+        return self.in_stored_form(rows_to_store(typed, self.model.entity, self.layouts, self.table))
+
+    def current(self) -> Version:
+        """The stored version, provided that rows of this run can be added to it."""
+        stored, column = self.table.current(), self.model.entity.decoded_column
+        if column and stored.schema:
+            if (stored.schema[column].dataType == VariantType()) != (self.objects == "variant"):
+                raise LayoutChangedError(f"{self.table.path} needs a full refresh to store objects as {self.objects}")
+        return stored
 
     def build(self, raw: DataFrame) -> None:
         """Replace the table with all raw rows."""
         self.table.replace(self.storable(typed_rows(self.model, raw)))
 
-    def extend(self, raw: DataFrame, load_if_empty: bool = False) -> None:
+    def extend(self, lake: Lake, load_if_empty: bool = False) -> None:
         """Merge in the raw rows above the high-water mark.
 
         Late rows at or below the mark stay out until :meth:`add_missing`. An empty table has no mark
         and takes nothing, unless ``load_if_empty`` is set.
         """
-        entity, stored = self.model.entity, self.table.current()
-        mark = high_water_mark(stored)
-        newer = above_height(raw, mark) if mark is not None else raw if load_if_empty else None
+        entity, stored = self.model.entity, self.current()
+        if (mark := high_water_mark(stored)) is not None:
+            newer = lake.source_above(self.model, mark)
+        else:
+            newer = lake.source(self.model) if load_if_empty else None
         if newer is None:
             return
         with Measured(typed_rows(self.model, newer)) as typed:
+            if not typed.metrics["size"]:
+                return
             if not entity.catalogue:
                 merge.upsert(stored, typed.rows, entity.merge_key)
-            elif typed.metrics["size"]:
+            else:
                 merge.merge_columns(
                     stored,
                     typed.rows,
                     entity.merge_key,
                     *self._update_rule(),
-                    as_updates=lambda rows: decoded_rows(rows, entity, self.layouts),
+                    as_updates=lambda rows: self.in_stored_form(decoded_rows(rows, entity, self.layouts)),
                     as_inserts=self.storable,
                 )
 
     def backfill(self) -> None:
         """Retry the stored rows that are still undecoded; a success updates every row with its merge key.
 
-        Only the files of such rows are decoded, and only files in which a value changes are rewritten.
+        Only the partitions of such rows are decoded, and only those in which a value changes are rewritten.
         """
-        entity, stored = self.model.entity, self.table.current()
-        undecoded = stored.partitions(_PENDING, lambda value: value == "true").read().where(_is_pending(entity))
+        entity, stored = self.model.entity, self.current()
+        undecoded = stored.having(_PENDING, lambda value: value == "true").read().where(_is_pending(entity))
         retried = decoding.decode_successes(
             undecoded.drop("hashable_signature", entity.decoded_column),
             self.layouts,
             decoding.CATALOGUES[entity.catalogue],
             entity.decoded_column,
         )
-        merge.update_columns(stored, retried, entity.merge_key, *self._update_rule())
+        merge.update_columns(stored, self.in_stored_form(retried), entity.merge_key, *self._update_rule())
 
     def add_missing(self, raw: DataFrame) -> DataFrame:
         """Insert the raw rows that the table lacks, at any height, and return them as stored."""
-        identity, stored, typed = self.model.entity.identity, self.table.current(), typed_rows(self.model, raw)
+        identity, stored, typed = self.model.entity.identity, self.current(), typed_rows(self.model, raw)
         absent = merge.not_stored(stored, typed.select(*identity).distinct(), identity)
         with Measured(absent) as missing:
             if missing.metrics["size"]:

@@ -5,16 +5,20 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from hexloom.operators import decoding
 from hexloom.operators.joins import Measured
+from hexloom.plans.dependencies import FRAGMENT_TABLES, RAW_TABLES, check_models, in_dependency_order, select_models
+from hexloom.plans.model_tests import run_tests
 from hexloom.plans.models import DecodedTable, Warehouse
-from hexloom.plans.user_models import RAW, USER_MODELS, UserModel
+from hexloom.plans.user_models import USER_MODELS, UserModel
 from hexloom.session import DEFAULT_THREADS, concurrently
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import CHAINS, ENTITIES, Model, find_model
+from hexloom.sources.settings import Source
 
 log = logging.getLogger(__name__)
 
@@ -51,19 +55,21 @@ def run_models(
 ) -> list[Outcome]:
     """Run the named models (by default all) on the given chains, several at a time.
 
-    All source schemas are checked before anything is written. A missing table is built in full, as
+    ``+name`` also selects what a model reads, and ``name+`` what reads it. The dependencies of all user models
+    and the source schemas are checked before anything is written. A missing table is built in full, as
     is every table under ``full_refresh``. An existing one is extended with the blocks above its
     high-water mark or, under ``backfill``, has its undecoded rows retried; blocks ignore that flag.
     A table that exists but is empty has no mark and takes nothing, unless ``load_if_empty`` is set.
 
-    A failed model skips only the user models that read it. ``should_stop`` is asked before each
+    User models run after the tables that they read. A model that fails, or fails one of its tests, keeps its
+    earlier rows and skips only the models that depend on it. ``should_stop`` is asked before each
     table; a run that is stopped, in this or any other way, is finished by running it again.
     """
     if full_refresh and backfill:
         raise ValueError("A full refresh decodes every row anew and cannot be combined with a backfill")
-    decoded, derived = _select(chains, models, user_models)
-    read_raw = [raw for model in derived for name in model.reads if (raw := _raw_model(model, name))]
-    lake.check(dict.fromkeys([*lake.sources(decoded), *lake.sources(read_raw, with_fragments=False)]), threads)
+    check_models(user_models, warehouse.settings)
+    decoded, derived = select_models(chains, models, user_models)
+    lake.check(dict.fromkeys([*lake.sources(decoded), *_sources_read(lake, derived)]), threads)
 
     def goal(model: Model) -> str:
         if full_refresh or not warehouse.table(model).exists():
@@ -81,7 +87,8 @@ def run_models(
     with _fragment_layouts(lake, goals) as layouts:
 
         def refresh(model: Model) -> str:
-            target = DecodedTable(model, warehouse.table(model), layouts.get(model.entity.catalogue))
+            objects = warehouse.settings.storage(model.chain).objects
+            target = DecodedTable(model, warehouse.table(model), layouts.get(model.entity.catalogue), objects)
             if goals[model] != "built":
                 # An earlier run may have stopped between storing a version and showing it under its name.
                 target.table.show_in_catalog()
@@ -89,41 +96,41 @@ def run_models(
                 case "built":
                     target.build(lake.source(model))
                 case "extended":
-                    target.extend(lake.source(model), load_if_empty)
+                    target.extend(lake, load_if_empty)
                 case "backfilled":
                     target.backfill()
             return goals[model]
 
         outcomes = concurrently(lake.spark, lambda model: attempt(model, refresh), decoded, threads)
 
-    stale = {(outcome.chain, outcome.model) for outcome in outcomes if outcome.status in ("failed", "skipped")}
-
-    def read(model: UserModel, name: str) -> DataFrame:
-        return lake.source(raw) if (raw := _raw_model(model, name)) else warehouse.read(model.chain, name)
+    def read(chain: str, name: str) -> DataFrame:
+        if name in FRAGMENT_TABLES:
+            return lake.table(name)
+        if name in RAW_TABLES:
+            return lake.source(find_model(chain, RAW_TABLES[name]))
+        return warehouse.read(chain, name) if name in ENTITIES else warehouse.derived_table(chain, name).read()
 
     def derive(model: UserModel) -> str:
-        if any((model.chain, entity) in stale for entity in model.reads):
+        table = warehouse.derived_table(model.chain, model.name, **model.layout)
+        # Whatever becomes of this run, the name shows the rows that were stored last.
+        table.show_in_catalog()
+        stale = {(outcome.chain, outcome.model) for outcome in outcomes if outcome.status in ("failed", "skipped")}
+        if any((model.chain, name) in stale for name in model.reads):
             return "skipped"
-        rows = model.transform(*(read(model, name) for name in model.reads))
-        warehouse.derived_table(model.chain, model.name).replace(rows)
+        rows = model.transform(*(read(model.chain, name) for name in model.reads))
+        table.replace(table.spread(rows), partial(run_tests, model.tests) if model.tests else None)
         return "built"
 
-    return outcomes + concurrently(lake.spark, lambda model: attempt(model, derive), derived, threads)
-
-
-def _raw_model(model: UserModel, name: str) -> Model | None:
-    return find_model(model.chain, name.removeprefix(RAW)) if name.startswith(RAW) else None
+    for ready in in_dependency_order(derived):
+        outcomes += concurrently(lake.spark, lambda model: attempt(model, derive), ready, threads)
+    return outcomes
 
 
-def _select(
-    chains: Sequence[str], names: Sequence[str] | None, user_models: Sequence[UserModel]
-) -> tuple[list[Model], list[UserModel]]:
-    offered = [*ENTITIES, *(model.name for model in user_models)]
-    wanted = set(offered if names is None else names)
-    if unknown := wanted.difference(offered):
-        raise ValueError(f"Unknown models {sorted(unknown)}; choose from {offered}")
-    decoded = [find_model(chain, name) for chain in dict.fromkeys(chains) for name in ENTITIES if name in wanted]
-    return decoded, [model for model in user_models if model.name in wanted and model.chain in chains]
+def _sources_read(lake: Lake, models: Sequence[UserModel]) -> list[Source]:
+    reads = [(model.chain, name) for model in models for name in model.reads]
+    raw = [find_model(chain, RAW_TABLES[name]) for chain, name in reads if name in RAW_TABLES]
+    fragments = [lake.settings.fragment_source(FRAGMENT_TABLES[name]) for _, name in reads if name in FRAGMENT_TABLES]
+    return lake.sources(raw, with_fragments=False) + fragments
 
 
 @contextmanager

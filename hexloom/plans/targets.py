@@ -1,6 +1,7 @@
 """Decoded tables in more than one place: published for other sessions, and rebuilt apart for comparison."""
 
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from hexloom.plans.figures import frame_figures
 from hexloom.plans.models import Warehouse
 from hexloom.plans.replays import PREVIOUS_RUN, build_missing
 from hexloom.plans.runner import raise_failures, run_models
+from hexloom.plans.user_models import EXAMPLE_MODELS, load_sql_models
 from hexloom.session import concurrently
 from hexloom.sources.files import Folder
 from hexloom.sources.lake import Lake
@@ -46,14 +48,38 @@ def replay_published_runs(lake: Lake, warehouse: Warehouse, previous_run: dateti
         "incremental": (lake, {}),
         "backfill": (lake, {"backfill": True}),
     }
+    chains = [model.chain for model in MODELS if warehouse.settings.published_name(model)]
     reader, seen = lake.spark.newSession(), []
     for run, (source, options) in runs.items():
-        raise_failures(run_models(source, warehouse, models=list(ENTITIES), **options))
+        raise_failures(run_models(source, warehouse, chains, list(ENTITIES), **options))
         figures = Staged(published_figures(reader, warehouse.settings), read_with=lake.spark).rows
         seen.append(figures.selectExpr("chain", "model", f"'{run}' AS run", "* EXCEPT (chain, model)"))
     return union_all(seen)
 
 
+def published_user_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    models_dir: str | Path = EXAMPLE_MODELS / "usage",
+    shown: str = "address_usage",
+    database: str = "usage_data",
+    previous_run: datetime = PREVIOUS_RUN,
+) -> DataFrame:
+    """What a second session finds under the name of a SQL model, after a past ``run`` (1) and after today's (2).
+
+    Each run brings the model and everything that it depends on up to date, tests it and publishes it in
+    ``database``. By default that is how often each address is called and how many logs it emits.
+    """
+    lake, models, reader, seen = Lake.of(spark, data_dir), load_sql_models(models_dir), spark.newSession(), []
+    warehouse = Warehouse(spark, out_dir, Settings.for_chain("main", decoded_database=database))
+    for run, source in enumerate([lake.as_of(previous_run), lake], start=1):
+        outcomes = run_models(source, warehouse, ["main"], [f"+{shown}"], full_refresh=run == 1, user_models=models)
+        raise_failures(outcomes)
+        seen.append(Staged(reader.sql(f"SELECT {run} AS run, * FROM {database}.{shown}"), read_with=spark).rows)
+    return union_all(seen)
+
+
 def canonical_json(text: str) -> str:
     """SQL for one spelling of a JSON value: keys sorted, no spaces, and every number a double."""
     return f"coalesce(to_json(try_parse_json(regexp_replace({text}, {literal(_UP_TO_PLAIN_NUMBER)}, '$0E0'))), {text})"
@@ -61,7 +87,8 @@ def canonical_json(text: str) -> str:
 
 def _digests(rows: DataFrame, entity: Entity, target: str) -> DataFrame:
     decoded = entity.decoded_column
-    values = (f"{canonical_json(name)} AS {name}" if name == decoded else f"`{name}`" for name in sorted(rows.columns))
+    as_json = f"{canonical_json(f'string({decoded})')} AS {decoded}"
+    values = (as_json if name == decoded else f"`{name}`" for name in sorted(rows.columns))
     return rows.selectExpr(
         f"'{entity.name}' AS model",
         "block_hash",

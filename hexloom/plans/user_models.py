@@ -1,62 +1,74 @@
-"""Tables that users derive from decoded tables. Each is replaced on every run, after the tables it reads."""
+"""Tables that users derive from others. Each is replaced on every run, after the tables that it reads."""
 
 import re
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from pathlib import Path
+from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexloom import known
 from hexloom.functions.registration import register_functions
-from hexloom.sources.registry import ENTITIES
+from hexloom.plans.model_tests import ModelTest, declared_tests
 
-RAW = "raw_"
+# The folders of SQL models that come with the library.
+EXAMPLE_MODELS = Path(__file__).parents[1] / "models"
 
 
 @dataclass(frozen=True)
 class UserModel:
     """A table ``name`` on ``chain``. ``transform`` makes it from the tables that ``reads`` names.
 
-    An entity's name, such as ``logs``, stands for its decoded table, and ``raw_logs`` for its source.
+    An entity's name, such as ``logs``, stands for its decoded table, and ``raw_logs`` for its source. A model
+    may also read ``method_fragments``, ``event_fragments`` and the other models of its chain. New rows take
+    the place of the old only if they pass the ``tests``. ``layout`` holds options of the stored table.
     """
 
     name: str
     chain: str
     reads: tuple[str, ...]
     transform: Callable[..., DataFrame]
+    tests: Sequence[ModelTest] = ()
+    layout: Mapping[str, object] = field(default_factory=dict, hash=False)
 
 
-def sql_model(name: str, chain: str, query: str) -> UserModel:
-    """A model from Spark SQL over the tables ``{blocks}``, ``{transactions}``, ``{logs}`` and ``{traces}``.
+def sql_model(name: str, chain: str, query: str, parameters: Mapping[str, object] | None = None) -> UserModel:
+    """A model from Spark SQL that names what it reads in braces, as in ``SELECT * FROM {logs}``.
 
-    ``{raw_blocks}`` and so on are their sources. The query may call the functions of
-    :mod:`hexloom.functions.registration`. Other braces must be doubled.
+    Other braces must be doubled. The query may use ``parameters`` as ``:name`` and call the functions of
+    :mod:`hexloom.functions.registration`. Its comments declare the tests of :mod:`hexloom.plans.model_tests`.
     """
-    reads = tuple(table for entity in ENTITIES for table in (entity, RAW + entity) if f"{{{table}}}" in query)
+    reads = tuple(dict.fromkeys(table for _, table, _, _ in Formatter().parse(query) if table is not None))
     if not reads:
         raise ValueError(f"Model {name} reads no table")
 
     def transform(*tables: DataFrame) -> DataFrame:
         spark = tables[0].sparkSession
         register_functions(spark, only=re.findall(r"\w+", query.lower()))
-        return spark.sql(query, **dict(zip(reads, tables, strict=True)))
+        return spark.sql(query, dict(parameters) if parameters else None, **dict(zip(reads, tables, strict=True)))
 
-    return UserModel(name, chain, reads, transform)
+    return UserModel(name, chain, reads, transform, declared_tests(query))
 
 
-def load_sql_models(folder: str) -> list[UserModel]:
+def load_sql_models(folder: str | Path, parameters: Mapping[str, object] | None = None) -> list[UserModel]:
     """The models in the local files ``<folder>/<chain>/<name>.sql``."""
-    return [sql_model(file.stem, file.parent.name, file.read_text()) for file in sorted(Path(folder).glob("*/*.sql"))]
+    if not (files := sorted(Path(folder).glob("*/*.sql"))):
+        raise ValueError(f"There are no files <chain>/<name>.sql in {folder}")
+    return [sql_model(file.stem, file.parent.name, file.read_text(), parameters) for file in files]
 
 
 def parameter(decoded_column: str, path: str, data_type: str = "string") -> Column:
     """A value inside a decoded object, such as ``amount`` or ``path[0]``, as a Spark type; null if absent.
 
     The cast evens out the objects' spelling: the text ``0`` becomes a number and ``True`` a boolean.
+    An object that is stored as JSON text is parsed, and one that is stored as a variant is not.
     """
-    return F.try_variant_get(F.parse_json(decoded_column), f"$.{path}", data_type)
+    stored = F.col(decoded_column)
+    parsed = F.parse_json(stored.cast("string"))
+    value = F.when(F.typeof(stored) == "variant", stored.cast("variant")).otherwise(parsed)
+    return F.try_variant_get(value, f"$.{path}", data_type)
 
 
 def contract_calls(
@@ -73,7 +85,8 @@ def contract_calls(
         & (F.col("hashable_signature") == signature)
     )
     columns = ["block_number", "block_hash", "transaction_hash", "from_address", "to_address", "value", "decoded_input"]
-    return calls.select(*columns).orderBy("transaction_hash", "block_hash", "decoded_input").limit(limit)
+    order = "transaction_hash", "block_hash", F.col("decoded_input").cast("string")
+    return calls.select(*columns).orderBy(*order).limit(limit)
 
 
 CONTRACT_CALLS = UserModel("contract_calls", "main", ("transactions",), contract_calls)

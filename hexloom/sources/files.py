@@ -20,10 +20,13 @@ class Folder:
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
     def find(self, pattern: str) -> dict[str, int]:
-        """The size of each file below the folder that matches a glob, by its relative path."""
+        """The size of each file or folder below this one that matches a glob, by its relative path."""
         found = self._system.globStatus(self._new_path(self._path, pattern)) or []
         levels = pattern.count("/") + 1
-        return {"/".join(status.getPath().toString().split("/")[-levels:]): status.getLen() for status in found}
+        return {"/".join(status.getPath().toString().split("/")[-levels:]): self._size(status) for status in found}
+
+    def _size(self, status) -> int:
+        return status.getLen() if status.isFile() else self._system.getContentSummary(status.getPath()).getLength()
 
     def has(self, name: str) -> bool:
         return self._system.exists(self._new_path(self._path, name))

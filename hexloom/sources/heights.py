@@ -61,10 +61,10 @@ def at_heights(stored: Version, found: Stretches) -> Version:
     while len(coarse) > _MAX_RANGES:
         coarse, gap = _joined(coarse, gap), 2 * gap
     condition = " OR ".join(f"block_number BETWEEN {low} AND {high}" for low, high in coarse) or "false"
-    return replace(stored.partitions(_FOLDER, is_touched), condition=condition)
+    return replace(stored.having(_FOLDER, is_touched), condition=condition)
 
 
 def top_bucket(stored: Version) -> Version:
     """The part of a table that holds its highest block."""
     floor = max((_bounds(bucket)[0] for bucket in stored.partition_values(_FOLDER)), default=0)
-    return stored.partitions(_FOLDER, lambda bucket: _bounds(bucket)[1] >= floor)
+    return stored.having(_FOLDER, lambda bucket: _bounds(bucket)[1] >= floor)

@@ -4,9 +4,12 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hexloom.functions import quantities
 from hexloom.functions.sql import literal
 from hexloom.session import DEFAULT_THREADS, concurrently
 from hexloom.sources.registry import CHAINS, MODELS, Model, find_model
@@ -17,6 +20,18 @@ class SourceSchemaError(ValueError):
     """A raw table lacks a declared column or holds it with another type."""
 
 
+def above_height(raw: DataFrame, height: int) -> DataFrame | None:
+    """The raw rows strictly above a height, or none if there are no such rows.
+
+    A condition on the numeric value of hex text cannot skip files. So one pass over that column
+    alone finds the range of the text itself, which Parquet statistics can check. Text is in numeric order
+    only within one length, so each length gets its own range.
+    """
+    newer, text = raw.where(f"{quantities.to_long('block_number')} > {height}"), F.col("block_number")
+    ranges = newer.groupBy(F.length(text)).agg(F.min(text), F.max(text)).collect()
+    return newer.where(reduce(or_, (text.between(low, high) for _, low, high in ranges))) if ranges else None
+
+
 @dataclass(frozen=True)
 class Lake:
     """A folder with a Parquet file or folder ``<table>.parquet`` for each raw table.
@@ -30,6 +45,7 @@ class Lake:
     main_chain: str = "main"
     rows_before: datetime | None = None
     fragments_before: datetime | None = None
+    since: datetime | None = None
 
     @staticmethod
     def of(spark: SparkSession, data: "str | Lake") -> "Lake":
@@ -40,6 +56,10 @@ class Lake:
         """The lake as it was at a moment in UTC: only rows and fragments that had arrived before it."""
         return replace(self, rows_before=moment, fragments_before=moment)
 
+    def between(self, since: datetime | None, before: datetime | None) -> "Lake":
+        """What arrived from one moment in UTC on, and before another."""
+        return replace(self.as_of(before), since=since)
+
     def with_fragments_as_of(self, moment: datetime | None) -> "Lake":
         """The lake with only the fragments that had arrived before a moment in UTC."""
         return replace(self, fragments_before=moment)
@@ -55,8 +75,12 @@ class Lake:
         """The columns and types that a raw table really has."""
         return dict(self.spark.read.parquet(self.path(name)).dtypes)
 
+    def refresh(self, source: Source) -> None:
+        """Forget what the session knows of a table's files. Those of a folder are listed anew for every read."""
+
     def _arrived(self, source: Source, before: datetime | None) -> DataFrame:
         rows = self.load(source)
+        rows = rows.where(f"arrived_at >= {literal(self.since)}") if self.since else rows
         return rows.where(f"arrived_at < {literal(before)}") if before else rows
 
     def _stand_in(self, model: Model) -> Model:
@@ -71,6 +95,10 @@ class Lake:
         lacking = [f"string(NULL) AS {column}" for column in model.layout if column not in source.columns]
         return rows.selectExpr("*", *lacking) if lacking else rows
 
+    def source_above(self, model: Model, height: int) -> DataFrame | None:
+        """The raw rows of a model strictly above a height, or none if it is already known that there are none."""
+        return above_height(self.source(model), height)
+
     def table(self, name: str) -> DataFrame:
         """The rows, as delivered, of the raw table that has this name by default."""
         models = [model for model in MODELS if model.source == name]
@@ -131,3 +159,6 @@ class CatalogLake(Lake):
 
     def stored_types(self, name: str) -> dict[str, str]:
         return dict(self.spark.table(self.path(name)).dtypes)
+
+    def refresh(self, source: Source) -> None:
+        self.spark.catalog.refreshTable(self.path(source.name))

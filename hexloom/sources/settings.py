@@ -1,4 +1,4 @@
-"""The names of databases and tables, from a TOML file::
+"""The names of databases and tables, and how the tables are stored, from a TOML file::
 
     [fragments]
     database = "abis"
@@ -9,9 +9,12 @@
     raw_tables = { logs = "events" }      # by default blocks, transactions, logs and traces
     decoded_database = "side_decoded"
     decoded_tables = { logs = "events" }  # by default decoded_blocks and so on
+    models_database = "side_marts"        # for user models; by default the decoded database
+    objects = "variant"                   # decoded parameters as VARIANT; by default "json", which is text
+    buckets = { traces = 1024 }           # published tables to bucket by their merge key
 
 Every key is optional, and what is not named keeps its name from :mod:`hexloom.sources.registry`. In a
-lake of files a raw database is a subfolder. Decoded tables that have a database are published in it.
+lake of files a raw database is a subfolder. Tables that have a database are published in it.
 """
 
 import re
@@ -23,10 +26,13 @@ from pathlib import Path
 from hexloom.sources.registry import CHAINS, ENTITIES, SOURCE_SCHEMAS, Model
 
 CATALOGUES = ("method", "event")
+OBJECT_FORMS = ("json", "variant")
+
+_NAME_KEYS = ("raw_database", "raw_tables", "decoded_database", "decoded_tables", "models_database")
 
 
 class SettingsError(ValueError):
-    """A settings file has an unknown key or an unusable name."""
+    """A settings file has an unknown key or an unusable value."""
 
 
 @dataclass(frozen=True)
@@ -47,39 +53,81 @@ def _only(section: Mapping, keys: Collection[str]) -> Mapping:
     return section
 
 
+def check_name(name: str) -> None:
+    """Refuse a name that a catalog or a folder could not take as it is."""
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        raise SettingsError(f"The name {name!r} may hold only letters, digits and underscores")
+
+
 def _names(database: str | None, tables: Mapping[str, str], defaults: Mapping[str, str]) -> dict[str, str]:
     """The full names of the tables that a section renames or moves."""
     for name in [database or "none", *_only(tables, defaults).values()]:
-        if not re.fullmatch(r"\w+", name, re.ASCII):
-            raise SettingsError(f"The name {name!r} may hold only letters, digits and underscores")
+        check_name(name)
     return {key: f"{database}.{name}" for key, name in {**defaults, **tables}.items()} if database else dict(tables)
 
 
+@dataclass(frozen=True)
+class Storage:
+    """How one chain's decoded tables are stored, and where its user models are published."""
+
+    models_database: str | None = None
+    objects: str = "json"
+    buckets: Mapping[str, int] = field(default_factory=dict)
+
+    def __post_init__(self):
+        check_name(self.models_database or "none")
+        if self.objects not in OBJECT_FORMS:
+            raise SettingsError(f"Objects are stored as one of {OBJECT_FORMS}, not as {self.objects!r}")
+        counts = _only(self.buckets, [name for name, entity in ENTITIES.items() if entity.catalogue]).values()
+        if not all(isinstance(count, int) and count > 0 for count in counts):
+            raise SettingsError("A number of buckets must be a positive integer")
+
+
 @dataclass(frozen=True)
 class Settings:
-    """The names that differ from the defaults: of fragments by catalogue, and of tables by chain and entity."""
+    """What differs from the defaults: names of fragments by catalogue, names of tables by chain and entity, storage."""
 
     fragments: Mapping[str, str] = field(default_factory=dict)
     raw: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     decoded: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    storages: Mapping[str, Storage] = field(default_factory=dict)
 
     def __post_init__(self):
-        full = [name for side in (self.raw, self.decoded) for names in side.values() for name in names.values()]
-        if repeated := {name for name in full if "." in name and full.count(name) > 1}:
+        full = self.full_names()
+        if repeated := {name for name in full if full.count(name) > 1}:
             raise SettingsError(f"Several tables are named {sorted(repeated)}")
 
     @classmethod
     def load(cls, path: str | Path) -> "Settings":
         """Read a local TOML file."""
-        document = _only(tomllib.loads(Path(path).read_text()), ["fragments", "chains"])
-        shared, raw, decoded = _only(document.get("fragments", {}), ["database", "tables"]), {}, {}
+        return cls.of(tomllib.loads(Path(path).read_text()))
+
+    @classmethod
+    def for_chain(cls, chain: str, **keys) -> "Settings":
+        """The settings of a file that has just these keys for one chain."""
+        return cls.of({"chains": {chain: keys}})
+
+    @classmethod
+    def of(cls, document: Mapping) -> "Settings":
+        """The settings of a file with this content."""
+        _only(document, ["fragments", "chains"])
+        shared, raw, decoded, storages = _only(document.get("fragments", {}), ["database", "tables"]), {}, {}, {}
         for chain, own in _only(document.get("chains", {}), CHAINS).items():
-            _only(own, ["raw_database", "raw_tables", "decoded_database", "decoded_tables"])
+            _only(own, [*_NAME_KEYS, "objects", "buckets"])
             for side, names, prefix in (("raw", raw, ""), ("decoded", decoded, "decoded_")):
                 defaults = {entity: prefix + entity for entity in ENTITIES}
                 names[chain] = _names(own.get(f"{side}_database"), own.get(f"{side}_tables", {}), defaults)
+            if own.get("buckets") and not own.get("decoded_database"):
+                raise SettingsError(f"Buckets are recorded in the catalog, so chain {chain} needs a decoded_database")
+            database = own.get("models_database", own.get("decoded_database"))
+            storages[chain] = Storage(database, own.get("objects", "json"), own.get("buckets", {}))
         defaults = {catalogue: f"{catalogue}_fragments" for catalogue in CATALOGUES}
-        return cls(_names(shared.get("database"), shared.get("tables", {}), defaults), raw, decoded)
+        return cls(_names(shared.get("database"), shared.get("tables", {}), defaults), raw, decoded, storages)
+
+    def full_names(self) -> list[str]:
+        """The names of all chain tables that are given a database."""
+        named = (name for side in (self.raw, self.decoded) for names in side.values() for name in names.values())
+        return [name for name in named if "." in name]
 
     def source(self, model: Model) -> Source:
         """Where a model's raw rows are. A table that is named here holds that chain alone."""
@@ -93,6 +141,9 @@ class Settings:
         default = f"{catalogue}_fragments"
         return Source(self.fragments.get(catalogue, default), SOURCE_SCHEMAS[default])
 
+    def storage(self, chain: str) -> Storage:
+        return self.storages.get(chain, Storage())
+
     def table_name(self, model: Model) -> str:
         """The name of a model's decoded table, without its database."""
         return self.decoded.get(model.chain, {}).get(model.name, f"decoded_{model.name}").rpartition(".")[2]

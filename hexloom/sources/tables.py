@@ -1,36 +1,46 @@
 """Parquet tables that readers never see half written.
 
-Every write goes to a new folder under ``data/``. It takes effect when a small numbered file under
-``versions/`` lists the table's Parquet files. A run that stops earlier leaves the previous version
-in force, and a merge replaces just the files that it changes. A table has one writer at a time.
+Every write makes new partition folders under ``data/``. It takes effect when a small numbered file under
+``versions/`` lists the table's partitions. A run that stops earlier leaves the previous version in force,
+and a merge replaces just the partitions that it changes. A table has one writer at a time.
 """
 
 import json
-import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import count
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hexloom.functions.sql import quoted
+from hexloom.sources.catalog import KEY_HASH, CatalogTable, no_rows
 from hexloom.sources.files import Folder, OwnFolder
 from hexloom.sources.scratch import WRITE_OPTIONS, output_folder
 
-# Bounds what a merge must rewrite for one changed row.
 ROWS_PER_FILE = 1_000_000
 
-# For a row that is read from a table, its file as :attr:`Version.files` lists it.
-FILE_OF_ROW = "concat('write=', substring_index(_metadata.file_path, '/write=', -1))"
+# For a row that is read from a table, its folder as :attr:`Version.partitions` lists it.
+PARTITION_OF_ROW = (
+    "concat('write=', replace(substring_index(_metadata.file_path, '/write=', -1), concat('/', _metadata.file_name)))"
+)
+
+# Set apart like this, each range of a table's clustering is a partition, which a merge can replace alone.
+BY_TASK = {"task": "spark_partition_id()"}
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another run changed the table after this one read it."""
 
 
+class LayoutChangedError(RuntimeError):
+    """A table is stored in another way than its settings ask for, which only a full refresh can change."""
+
+
 @dataclass(frozen=True)
 class Version:
     """The state of a table after one write; number 0 is a table that was never written."""
@@ -38,10 +48,11 @@ class Version:
     table: "Table"
     number: int = 0
     schema: StructType | None = None
-    files: Mapping[str, int] = field(default_factory=dict)
-    """The size of each file, by its path under ``data/``."""
+    partitions: Mapping[str, int] = field(default_factory=dict)
+    """The size of each partition, by its folder under ``data/``."""
     batch_id: int = -1
     """The last micro-batch applied, for streams whose updates are not idempotent by themselves."""
+    buckets: int = 0
     condition: str | None = None
     """For a part of a version, what all rows of interest in it are known to meet."""
 
@@ -49,54 +60,61 @@ class Version:
         spark, data = self.table.spark, f"{self.table.path}/data"
         if self.schema is None:
             raise FileNotFoundError(f"No table at {self.table.path}")
-        if not self.files:
-            return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]).limit(0)
+        if not self.partitions:
+            return no_rows(spark, self.schema)
         has_folder_columns = not set(self.table.partition_by).isdisjoint(self.schema.names)
         options = {"basePath": data} if has_folder_columns else {"recursiveFileLookup": "true"}
-        rows = spark.read.schema(self.schema).options(**options).parquet(*(f"{data}/{file}" for file in self.files))
-        rows = rows.selectExpr(*(f"`{name}`" for name in self.schema.names))
+        reader = spark.read.schema(self.schema).options(**options)
+        return self._selected(reader.parquet(*(f"{data}/{folder}" for folder in self.partitions)))
+
+    def read_by_bucket(self) -> DataFrame:
+        """The rows of a bucketed table's current version with their ``key_hash``, on which they join unshuffled."""
+        self.table.show_in_catalog()
+        return self._selected(self.in_catalog().read(self.partitions), KEY_HASH)
+
+    def _selected(self, rows: DataFrame, *hidden: str) -> DataFrame:
+        rows = rows.selectExpr(*map(quoted, self.schema.names), *hidden)
         return rows.where(self.condition) if self.condition else rows
 
-    def as_query(self) -> str:
-        """Plain Spark SQL for the rows of this version."""
-        if not self.files:
-            nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema)
-            return f"SELECT {', '.join(nulls)} LIMIT 0"
-        data = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", unquote(Folder(self.table.spark, f"{self.table.path}/data").uri))
-        pattern = f"{data}/{{{','.join(self.files)}}}".replace("`", "``")
-        return f"SELECT {', '.join(f'`{name}`' for name in self.schema.names)} FROM parquet.`{pattern}`"
+    def in_catalog(self) -> CatalogTable:
+        table = self.table
+        path = unquote(Folder(table.spark, table.path).uri)
+        return CatalogTable(table.spark, table.published_as, path, self.schema, list(table.levels), self.buckets)
 
     def partition_values(self, name: str) -> set[str]:
         """The values of the partition folders of this name."""
-        return {_partition_value(path, name) for path in self.files} - {None}
+        return {partition_value(folder, name) for folder in self.partitions} - {None}
 
-    def partitions(self, name: str, wanted: Callable[[str], bool]) -> "Version":
+    def having(self, name: str, wanted: Callable[[str], bool]) -> "Version":
         """The part of this version in the folders ``name=value`` with a wanted value, or in no such folder."""
         values = {None, *filter(wanted, self.partition_values(name))}
-        return self.only(path for path in self.files if _partition_value(path, name) in values)
+        return self.only(folder for folder in self.partitions if partition_value(folder, name) in values)
 
-    def only(self, files: Iterable[str]) -> "Version":
-        """The part of this version that lies in these files, for reading."""
-        wanted = set(files)
-        return replace(self, files={path: size for path, size in self.files.items() if path in wanted})
+    def only(self, partitions: Iterable[str]) -> "Version":
+        """The part of this version that lies in these partitions, for reading."""
+        wanted = set(partitions)
+        return replace(self, partitions={folder: size for folder, size in self.partitions.items() if folder in wanted})
 
-    def without(self, files: Iterable[str]) -> "Version":
-        """The part of this version that lies outside these files."""
-        return self.only(self.files.keys() - set(files))
+    def without(self, partitions: Iterable[str]) -> "Version":
+        """The part of this version that lies outside these partitions."""
+        return self.only(self.partitions.keys() - set(partitions))
 
     def rows_not_in(self, other: "Version") -> DataFrame:
-        """The rows of the files that this version lists and the other does not."""
-        return self.without(other.files).read()
+        """The rows of the partitions that this version lists and the other does not."""
+        return self.without(other.partitions).read()
 
     def change(self, add: DataFrame, drop: Iterable[str] = (), batch_id: int | None = None) -> None:
-        """Publish the next version: this one without the files named in ``drop`` and with the rows of ``add``."""
-        rows = add.selectExpr(*(f"`{name}`" for name in self.schema.names)) if self.schema else add
+        """Publish the next version: this one without the partitions in ``drop`` and with the rows of ``add``."""
+        if self.number and self.buckets != self.table.buckets:
+            raise LayoutChangedError(f"{self.table.path} has {self.buckets} buckets, not {self.table.buckets}")
+        rows = add.selectExpr(*map(quoted, self.schema.names)) if self.schema else add
         last_batch = self.batch_id if batch_id is None else batch_id
-        self.table.publish(self.number + 1, rows, self.without(drop).files, last_batch)
+        self.table.publish(self.number + 1, rows, self.without(drop).partitions, last_batch)
 
 
-def _partition_value(path: str, name: str) -> str | None:
-    return path.partition(f"/{name}=")[2].partition("/")[0] or None
+def partition_value(folder: str, name: str) -> str | None:
+    """A partition's value at the level of this name, if it has that level."""
+    return folder.partition(f"/{name}=")[2].partition("/")[0] or None
 
 
 def _version_name(number: int) -> str:
@@ -109,7 +127,8 @@ class Table:
 
     ``partition_by`` gives the name and SQL of each level of folders. ``set_apart`` adds further levels,
     which split each task's rows but play no part in spreading them. With ``published_as``, the catalog
-    has a view of that name on the current version.
+    shows the current version under that name. A published table may also be divided into ``buckets`` by
+    the hash of the columns ``bucket_by``, so that merges on those never shuffle it.
     """
 
     spark: SparkSession
@@ -118,6 +137,17 @@ class Table:
     partition_by: Mapping[str, str] = field(default_factory=dict, hash=False)
     set_apart: Mapping[str, str] = field(default_factory=dict, hash=False)
     published_as: str | None = None
+    bucket_by: Sequence[str] = ()
+    buckets: int = 0
+    rows_per_file: int = ROWS_PER_FILE
+
+    def __post_init__(self):
+        if self.buckets and not (self.bucket_by and self.published_as):
+            raise ValueError("A bucketed table needs a key, and a name, since Spark finds buckets through its catalog")
+
+    @property
+    def levels(self) -> dict[str, str]:
+        return {**self.partition_by, **self.set_apart}
 
     def current(self) -> Version:
         """The latest version. Numbers have no gaps, so it is found in few probes however many there are."""
@@ -131,7 +161,7 @@ class Table:
         if not number:
             return Version(self)
         state = json.loads(versions.read_text(_version_name(number)))
-        return Version(self, number, StructType.fromJson(state["schema"]), state["files"], state["batch_id"])
+        return Version(self, number, StructType.fromJson(state.pop("schema")), **state)
 
     def exists(self) -> bool:
         return Folder(self.spark, f"{self.path}/versions").has(_version_name(1))
@@ -140,44 +170,72 @@ class Table:
         return self.current().read()
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Give each task, and so each file, its own range of the partitions and the clustering columns."""
+        """Give each task, and so each file, its own bucket or else its own range of partitions and clustering."""
+        if self.buckets:
+            return rows.repartition(self.buckets, F.xxhash64(*self.bucket_by))
         order = [*map(F.expr, self.partition_by.values()), *self.cluster_by]
         return rows.repartitionByRange(*order) if self.cluster_by else rows
 
-    def replace(self, rows: DataFrame) -> "Table":
-        """Replace the table as a whole."""
-        self.publish(self.current().number + 1, rows, kept_files={})
+    def replace(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> "Table":
+        """Replace the table as a whole, unless ``audit`` raises an error when it is shown the written rows."""
+        self.publish(self.current().number + 1, rows, {}, -1, audit)
         return self
 
-    def publish(self, number: int, rows: DataFrame, kept_files: Mapping[str, int], batch_id: int = -1) -> None:
-        """Write rows and make them, with the kept files, the version of this number."""
+    def publish(
+        self,
+        number: int,
+        rows: DataFrame,
+        kept: Mapping[str, int],
+        batch_id: int = -1,
+        audit: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Write rows and make them, with the kept partitions, the version of this number."""
         folder = OwnFolder(self.spark, f"{self.path}/data", "write=w")
-        levels = {**self.partition_by, **self.set_apart}
-        placed = rows.withColumns({name: F.expr(value) for name, value in levels.items()})
-        ordered = placed.sortWithinPartitions(*levels, *self.cluster_by) if self.cluster_by else placed
-        writer = ordered.write.options(maxRecordsPerFile=ROWS_PER_FILE, **WRITE_OPTIONS)
-        writer.partitionBy(*levels).parquet(folder.path)
-        written = folder.find("*/" * len(levels) + "part-*.parquet")
-        files = {**kept_files, **{f"{folder.name}/{path}": size for path, size in written.items()}}
-        state = {"schema": rows.schema.jsonValue(), "files": files, "batch_id": batch_id}
         try:
-            Folder(self.spark, f"{self.path}/versions").publish(_version_name(number), json.dumps(state).encode())
+            self._write(rows, folder.path)
+            written = Folder(self.spark, f"{self.path}/data").find(folder.name + "/*=*" * len(self.levels))
+            state = {"partitions": {**kept, **written}, "batch_id": batch_id, "buckets": self.buckets}
+            if audit:
+                audit(Version(self, number, rows.schema, **state).read())
+        except Exception:
+            folder.remove()
+            raise
+        try:
+            content = json.dumps({"schema": rows.schema.jsonValue(), **state}).encode()
+            Folder(self.spark, f"{self.path}/versions").publish(_version_name(number), content)
         except FileExistsError as error:
             folder.remove()
             raise ConcurrentWriteError(f"Version {number} of {self.path} was written by another run") from error
         self.show_in_catalog()
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        placed = rows.withColumns({name: F.expr(value) for name, value in self.levels.items()})
+        if self.buckets:
+            placed = placed.withColumn(KEY_HASH, F.xxhash64(*self.bucket_by))
+        elif self.cluster_by:
+            placed = placed.sortWithinPartitions(*self.levels, *self.cluster_by)
+        writer = placed.write.options(maxRecordsPerFile=self.rows_per_file, **WRITE_OPTIONS).partitionBy(*self.levels)
+        if not self.buckets:
+            writer.parquet(path)
+            return
+        # Spark writes buckets only into a table of the catalog. This one is external, so its files outlast it.
+        draft = f"{self.published_as}__{uuid4().hex}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {draft.partition('.')[0]}")
+        writer = writer.bucketBy(self.buckets, KEY_HASH).sortBy(*(self.cluster_by or [KEY_HASH]))
+        writer.saveAsTable(draft, format="parquet", path=unquote(Folder(self.spark, path).uri))
+        self.spark.sql(f"DROP TABLE {draft}")
+
     def show_in_catalog(self) -> None:
         """Point the table's name, if it has one, at the current version. Readers see the old rows or the new."""
-        if self.published_as:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.published_as.partition('.')[0]}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.published_as} AS {self.current().as_query()}")
-
-    def obsolete_files(self) -> list[str]:
-        """Data files that the current version does not list, for a retention job to remove between runs."""
-        data, levels = Folder(self.spark, f"{self.path}/data"), len(self.partition_by) + len(self.set_apart)
-        stored = [file for depth in range(1, levels + 2) for file in data.find("*/" * depth + "part-*.parquet")]
-        return [f"{self.path}/data/{file}" for file in sorted(set(stored) - set(self.current().files))]
+        if self.published_as and (current := self.current()).number:
+            current.in_catalog().show(current.partitions)
+
+    def obsolete_partitions(self) -> list[str]:
+        """The folders that the current version does not list, for a retention job to remove between runs."""
+        listed = self.current().partitions
+        depth = max((folder.count("/") for folder in listed), default=0)
+        stored = Folder(self.spark, f"{self.path}/data").find("write=*" + "/*=*" * depth)
+        return [f"{self.path}/data/{folder}" for folder in sorted(stored.keys() - listed.keys())]
 
 
 def materialize(rows: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:

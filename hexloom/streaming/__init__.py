@@ -1,7 +1,7 @@
 """Tables that are kept current from live feeds of raw files, with Structured Streaming.
 
 Feeds repeat rows, retract logs and deliver rows weeks late, and no result may depend on how they are
-cut into batches. So there are no watermarks. What must be remembered is mostly kept in tables, in
-which a batch looks only at its own block heights. Applying a batch twice changes nothing,
+cut into batches. So no watermark ever drops a row. What must be remembered for good is kept in tables,
+in which a batch mostly looks only at its own block heights. Applying a batch twice changes nothing,
 which makes every job exactly-once across restarts.
 """

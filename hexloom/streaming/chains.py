@@ -6,12 +6,12 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 
 from hexloom.functions.sql import named
-from hexloom.operators.joins import Measured, union_all
-from hexloom.plans.models import fragment_layouts
+from hexloom.operators.joins import union_all
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import CHAINS, find_model
 from hexloom.sources.scratch import output_folder
 from hexloom.streaming.decoded import DecodedLogs, DecodedTraces, DecodedTransactions
+from hexloom.streaming.fragments import LiveLayouts
 
 DECODED_STREAMS = {job.entity.name: job for job in (DecodedTransactions, DecodedLogs, DecodedTraces)}
 
@@ -35,8 +35,7 @@ class ChainStreams:
         if not chains or not models or not set(models) <= set(DECODED_STREAMS):
             raise ValueError(f"Choose at least one chain and some of the models {list(DECODED_STREAMS)}")
         root, chosen = output_folder(lake.spark, root), [find_model(chain, name) for chain in chains for name in models]
-        entities = {model.entity.catalogue: model.entity for model in chosen}
-        layouts = {catalogue: Measured(fragment_layouts(lake, entity)).rows for catalogue, entity in entities.items()}
+        layouts = {model.entity.catalogue: LiveLayouts(lake, model.entity.catalogue) for model in chosen}
         self.jobs = [
             DECODED_STREAMS[model.name](
                 lake, f"{root}/{model.chain}/{model.name}", model.chain, layouts[model.entity.catalogue]

@@ -1,28 +1,35 @@
 """Decoded tables that follow the live feeds, and traces that are decoded as their descriptions arrive."""
 
+from abc import abstractmethod
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hexloom.functions import payloads, quantities
 from hexloom.functions.sql import named, nulls_last
 from hexloom.operators import decoding, merge
-from hexloom.operators.joins import Measured, broadcast_if_small, lookup, union_all
-from hexloom.plans.models import DecodedTable, flag_decoded, fragment_layouts, typed_rows
+from hexloom.operators.joins import Measured, lookup, union_all
+from hexloom.operators.versions import greatest_per_key
+from hexloom.plans.models import DecodedTable, flag_decoded, typed_rows
 from hexloom.sources.heights import at_heights, by_height, stretches
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import LOGS, TRACES, TRANSACTIONS, Entity, find_model
 from hexloom.sources.scratch import Staged
+from hexloom.sources.tables import BY_TASK, Table, Version
 from hexloom.streaming.feeds import StreamJob, arrivals
+from hexloom.streaming.fragments import LiveLayouts
 
 
 class _DecodedStream(StreamJob):
-    """One chain's decoded table of an entity, decoded by the fragments that ``lake`` holds at the start.
+    """One chain's decoded table of an entity. Each batch is decoded by the fragments that ``lake`` holds by then.
 
     Several streams may share their ``layouts``. The lake's settings name the table and may publish it.
     """
 
     entity: Entity
 
-    def __init__(self, lake: Lake, root: str | None = None, chain: str = "main", layouts: DataFrame | None = None):
+    def __init__(self, lake: Lake, root: str | None = None, chain: str = "main", layouts: LiveLayouts | None = None):
         super().__init__(lake, root)
         self.model = find_model(chain, self.entity.name)
         self.decoded = self.table(
@@ -31,33 +38,75 @@ class _DecodedStream(StreamJob):
             partition_by=by_height(self.spark),
             published_as=lake.settings.published_name(self.model),
         )
-        layouts = Measured(fragment_layouts(lake, self.entity)).rows if layouts is None else layouts
-        self.storable = DecodedTable(self.model, self.decoded, layouts).storable
+        self._layouts = layouts or LiveLayouts(lake, self.entity.catalogue)
+        self._objects = lake.settings.storage(chain).objects
+
+    def typed(self, raw: DataFrame) -> DataFrame:
+        return typed_rows(self.model, raw)
+
+    def storable(self, typed: DataFrame, target: DecodedTable) -> DataFrame:
+        return target.storable(typed)
+
+    @abstractmethod
+    def store(self, batch: DataFrame, batch_id: int, target: DecodedTable) -> None:
+        """Apply one batch to the decoded table."""
 
     def feed(self, live: Lake) -> DataFrame:
-        return typed_rows(self.model, live.source(self.model))
+        return self.typed(live.source(self.model))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with self._layouts.current() as layouts:
+            self.store(batch, batch_id, DecodedTable(self.model, self.decoded, layouts, self._objects))
 
     def read(self) -> DataFrame:
         """The stored rows; none if the feed has not delivered a file yet."""
         if self.decoded.exists():
             return flag_decoded(self.decoded.read(), self.entity)
-        nothing = self.spark.createDataFrame([], self.lake.settings.source(self.model).schema).limit(0)
-        return flag_decoded(self.storable(typed_rows(self.model, nothing)), self.entity)
+        nothing = self.typed(self.spark.createDataFrame([], self.lake.settings.source(self.model).schema))
+        with self._layouts.current() as layouts:
+            rows = self.storable(nothing, DecodedTable(self.model, self.decoded, layouts, self._objects))
+        return flag_decoded(rows.limit(0), self.entity)
 
 
-class DecodedTraces(_DecodedStream):
+class _EveryRowOnce(_DecodedStream):
+    """Adds the rows that the table lacks. The table is all that is remembered, and is read at a batch's heights."""
+
+    def store(self, batch: DataFrame, batch_id: int, target: DecodedTable) -> None:
+        stored, identity = target.current(), self.entity.identity
+        if not stored.partitions:
+            stored.change(add=self.storable(batch, target))
+            return
+        with arrivals(batch, *identity) as arrived:
+            nearby = at_heights(stored, arrived.metrics["heights"])
+            stored.change(add=self.storable(merge.not_stored(nearby, batch.distinct(), identity, arrived.rows), target))
+
+
+class DecodedTraces(_EveryRowOnce):
     """Every trace exactly once, however late or often it comes."""
 
     entity = TRACES
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.decoded.current()
-        if not stored.files:
-            stored.change(add=self.storable(batch))
-            return
-        with arrivals(batch, *TRACES.identity) as arrived:
-            nearby = at_heights(stored, arrived.metrics["heights"])
-            stored.change(add=self.storable(merge.not_stored(nearby, batch.distinct(), TRACES.identity, arrived.rows)))
+
+class LogsAsDescribed(_EveryRowOnce):
+    """Every log and retraction once, decoded by the fragments that had arrived by its own ``arrived_at``.
+
+    A fragment applies from its first arrival, ``described_at``, and changes no stored row. So as long as it is
+    delivered no later than the logs that arrived after it, the table does not depend on the batches.
+    """
+
+    entity = LOGS
+
+    def typed(self, raw: DataFrame) -> DataFrame:
+        return typed_rows(replace(self.model, layout={"arrived_at": str, **self.model.layout}), raw)
+
+    def storable(self, typed: DataFrame, target: DecodedTable) -> DataFrame:
+        known_by_then = replace(decoding.EVENTS, applies="described_at <= arrived_at")
+        decoded = decoding.decode(typed.distinct(), target.layouts, known_by_then, LOGS.decoded_column)
+        rows = decoded.select(*self.model.layout, "hashable_signature", LOGS.decoded_column, "described_at")
+        return target.in_stored_form(self.decoded.spread(rows))
+
+    def read(self) -> DataFrame:
+        return super().read().selectExpr("* EXCEPT (described_at)", "described_at")
 
 
 class DecodedLogs(_DecodedStream):
@@ -65,8 +114,8 @@ class DecodedLogs(_DecodedStream):
 
     entity = LOGS
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key, stored = ["block_hash", "log_index"], self.decoded.current()
+    def store(self, batch: DataFrame, batch_id: int, target: DecodedTable) -> None:
+        key, stored = ["block_hash", "log_index"], target.current()
         retractions = self.table("retractions", "block_number")
         with arrivals(batch, *key) as arrived, arrivals(batch.where("removed"), *key) as retracted:
             retractions.current().change(add=retracted.rows.distinct())
@@ -74,59 +123,97 @@ class DecodedLogs(_DecodedStream):
             for known in (retractions.current(), stored):
                 unseen = merge.not_stored(at_heights(known, arrived.metrics["heights"]), unseen, key, arrived.rows)
             among = at_heights(stored, retracted.metrics["heights"])
-            merge.replace_rows(stored, retracted.rows.select(*key), self.storable(unseen), among)
+            merge.replace_rows(stored, retracted.rows.select(*key), target.storable(unseen), among)
 
 
 class DecodedTransactions(_DecodedStream):
     """The last mined version of every transaction, if it succeeded.
 
-    An earlier version may lie at any height, so a summary of each hash's versions is kept in Spark's
-    state store, which a batch reads by key. A batch holds its raw rows and the summaries that they
-    changed. The table is searched only for the few transactions that were seen before.
+    Spark's state store sums up only the versions that arrived within about twice the ``horizon``; a watermark
+    evicts the rest, so the state stays flat. It settles the repeats and outdated versions of recent
+    transactions. For all other rows, however late, the stored table ``versions`` answers, which has the greatest
+    version of every transaction. A batch searches one column of 8 bytes there, and the decoded table only at
+    the heights of the versions that it replaces.
     """
 
     entity = TRANSACTIONS
+    horizon = "1 hour"
+
+    @property
+    def versions(self) -> Table:
+        return self.table("versions", "fingerprint", set_apart=BY_TASK)
 
     def feed(self, live: Lake) -> DataFrame:
+        """The raw rows, which bypass the watermark, and the summaries that they changed."""
         version = f"struct({quantities.to_long('block_number')} AS height, arrived_at, block_hash) AS version"
         rows = live.source(self.model).selectExpr("*", version)
-        summary = named(last_version="max(version)", first_height="min(version.height)", deliveries="count(*)")
-        return union_all([rows, rows.groupBy("transaction_hash").agg(*summary)])
+        timed = rows.selectExpr("*", "timestamp(arrived_at) AS arrival").withWatermark("arrival", self.horizon)
+        summary = named(least_version="min(version)", last_version="max(version)", deliveries="count(*)")
+        recent = timed.groupBy("transaction_hash", F.window("arrival", self.horizon)).agg(*summary)
+        return union_all([rows, recent.drop("window")])
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.decoded.current()
+    def store(self, batch: DataFrame, batch_id: int, target: DecodedTable) -> None:
+        stored, seen = target.current(), self.versions.current()
         # Spark commits its state only if the batch is read, even one that has been applied before.
         with Staged(batch, self.spark) as staged:
-            if stored.batch_id >= batch_id:
+            if seen.batch_id >= batch_id:
                 return
             rows, summaries = staged.rows.where("version IS NOT NULL"), staged.rows.where("version IS NULL")
-            with Measured(self._contested(rows, summaries), heights=stretches("first_height", "height")) as contested:
-                outdated = broadcast_if_small(contested.rows.where("NOT is_last").select(*TRANSACTIONS.identity))
-                winners = lookup(typed_rows(self.model, rows).distinct(), outdated, outdated.columns, "left_anti")
-                replaced = contested.rows.where("is_last").select("transaction_hash")
-                among = at_heights(stored, contested.metrics["heights"])
-                merge.replace_rows(stored, replaced, self.storable(winners), among, batch_id)
+            with Measured(self._unsettled(rows, summaries)) as offered:
+                if stored.number and not offered.metrics["size"]:
+                    return
+                winners = Measured(self._greater(offered.rows, seen), heights=stretches("replaces", "replaces"))
+            # The versions are written last, so a batch that is applied again finds the same winners.
+            with winners:
+                if stored.batch_id < batch_id:
+                    mined = winners.rows.select("transaction_hash", "version.block_hash")
+                    added = target.storable(merge.matching(self.typed(rows).distinct(), mined))
+                    replaced = winners.rows.where("replaces IS NOT NULL").select("transaction_hash")
+                    among = at_heights(stored, [found for found in winners.metrics["heights"] if None not in found])
+                    merge.replace_rows(stored, replaced, added, among, batch_id)
+                seen.change(add=winners.rows.drop("replaces"), batch_id=batch_id)
+
+    def compact(self, table: Table) -> None:
+        if table == self.versions:
+            merge.compact(table.current(), fold=lambda rows: greatest_per_key(rows, ["transaction_hash"], ["version"]))
+        else:
+            super().compact(table)
 
     @staticmethod
-    def _contested(rows: DataFrame, summaries: DataFrame) -> DataFrame:
-        """The versions in a batch whose transaction also came earlier or in another version."""
-        versions = rows.groupBy("transaction_hash", "version").count()
-        return (
-            lookup(versions, summaries.drop("version").where("deliveries > 1"), ["transaction_hash"])
-            .where("deliveries > count")
-            .selectExpr("transaction_hash", "version.*", "first_height", "version = last_version AS is_last")
+    def _unsettled(rows: DataFrame, summaries: DataFrame) -> DataFrame:
+        """Each transaction's greatest version in a batch, unless the state knows a greater one or saw it before."""
+        counted = rows.groupBy("transaction_hash", "version").agg(*named(copies="count(*)"))
+        both = union_all([counted, summaries.select("transaction_hash", "least_version", "last_version", "deliveries")])
+        compared = both.groupBy("transaction_hash").agg(
+            *named(offer="max(struct(version, copies))", recent="max(struct(last_version, least_version, deliveries))")
         )
+        is_outdated = "offer.version < recent.last_version"
+        is_repeat = "offer.version = recent.least_version AND recent.deliveries > offer.copies"
+        return compared.where(f"({is_outdated} OR {is_repeat}) IS NOT TRUE").selectExpr(
+            "xxhash64(transaction_hash) AS fingerprint", "transaction_hash", "offer.version"
+        )
+
+    @staticmethod
+    def _greater(offered: DataFrame, seen: Version) -> DataFrame:
+        """The offered versions that beat all stored ones, with the height of the one that each ``replaces``."""
+        holding = seen.only(merge.partitions_holding(seen, offered.select("fingerprint")))
+        if not holding.partitions:
+            return offered.selectExpr("*", "bigint(NULL) AS replaces")
+        earlier = merge.matching(holding.read(), offered.select("transaction_hash"))
+        held = earlier.groupBy("transaction_hash").agg(*named(held="max(version)"))
+        compared = lookup(offered, held, ["transaction_hash"], "left").where("held IS NULL OR version > held")
+        return compared.selectExpr(*offered.columns, "held.height AS replaces")
 
 
 class FragmentBackfill(StreamJob):
     """The lake's traces, each decoded by the earliest description that succeeds, as soon as that arrives.
 
-    The table is clustered by selector, so a batch of fragments reads only the files that it can affect.
+    The table is clustered by selector, so a batch of fragments reads only the ranges that it can affect.
     """
 
     def __init__(self, lake: Lake, root: str | None = None, chain: str = "main"):
         super().__init__(lake, root)
-        self.traces = self.table("described_traces", "selector", *TRACES.identity)
+        self.traces = self.table("described_traces", "selector", *TRACES.identity, set_apart=BY_TASK)
         if not self.traces.exists():
             self._store_undecoded(lake.source(find_model(chain, "traces")))
 
@@ -145,8 +232,8 @@ class FragmentBackfill(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stored, prefer = self.traces.current(), ["described_at", *nulls_last("hashable_signature"), "abi"]
         precedence = f"struct({', '.join(prefer)})"
-        affected = stored.only(merge.files_holding(stored, batch.selectExpr("fragment_id AS selector")))
-        if not affected.files:
+        affected = stored.only(merge.partitions_holding(stored, batch.selectExpr("fragment_id AS selector")))
+        if not affected.partitions:
             return
         calls = affected.read().selectExpr(*TRACES.identity, "input", f"{precedence} AS held")
         decoded = decoding.decode_successes(

@@ -23,6 +23,8 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     settings = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Old state can wait for the next batch that has rows.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -87,6 +89,9 @@ class StreamJob(ABC):
 
     def start(self, live: Lake, **trigger) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
+        # An earlier run may have stopped between storing a version and showing it under its name.
+        for table in self._tables.values():
+            table.show_in_catalog()
         writer = self.feed(live).writeStream.outputMode("update").foreachBatch(self._process)
         # A query copies the session's settings when it starts.
         with default_settings(self.spark, _state_settings(self.spark)):

@@ -31,7 +31,7 @@ class BlocksByHeight(StreamJob):
     def __init__(self, lake: Lake, root: str | None = None):
         super().__init__(lake, root)
         self.seen = self.table("seen_blocks", "chain", "block_number")
-        self.winners = self.table("blocks_by_height", "chain", "block_number")
+        self.winners = self.table("blocks_by_height", "chain", "block_number", partition_by=by_height(self.spark))
 
     def feed(self, live: Lake) -> DataFrame:
         return live.across_chains("blocks").selectExpr(
@@ -99,7 +99,7 @@ class HourlyContractEvents(StreamJob):
 
     def _recount(self, hours: DataFrame, months: list[str]) -> None:
         stored = self.counts.current()
-        seen, counted = (table.partitions("month", months.__contains__) for table in (self.blocks.current(), stored))
+        seen, counted = (table.having("month", months.__contains__) for table in (self.blocks.current(), stored))
         with Measured(merge.matching(seen.read(), hours).distinct(), heights=stretches()) as blocks:
             nearby = at_heights(self.logs.current(), blocks.metrics["heights"]).read().drop("block_number")
             timed = lookup(nearby, broadcast_if_small(blocks.rows.select("block_hash", "hour")), ["block_hash"])

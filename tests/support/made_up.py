@@ -114,13 +114,13 @@ KNOWN_EVENTS = [event_fragment(event_id, signature, None) for signature, event_i
 
 
 def deliver(folder: Path, name: str, rows: list[dict]) -> None:
-    """Add one file of rows to a raw table."""
+    """Add one file of rows to a raw table. It gets its name only when it is whole, since a stream may be watching."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     schema = pyarrow.schema((column, _ARROW_TYPES[data_type]) for column, data_type in SOURCE_SCHEMAS[name].items())
-    pyarrow.parquet.write_table(
-        pyarrow.Table.from_pylist(rows, schema), table / f"{len(list(table.iterdir())):04d}.parquet"
-    )
+    target, draft = table / f"{len(list(table.iterdir())):04d}.parquet", table / ".draft"
+    pyarrow.parquet.write_table(pyarrow.Table.from_pylist(rows, schema), draft)
+    draft.rename(target)
 
 
 def write_lake(folder: Path, **tables: list[dict]) -> str:

@@ -55,7 +55,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(table):
 def test_a_reader_keeps_its_version_and_replaced_files_are_only_listed(spark, table):
     earlier = table.read()
     table.replace(_frame(spark, []))
-    assert (earlier.count(), table.read().count(), len(table.obsolete_files())) == (4, 0, 2)
+    assert (earlier.count(), table.read().count(), len(table.obsolete_partitions())) == (4, 0, 2)
 
 
 def test_a_writer_that_was_overtaken_fails(spark, table):
@@ -63,7 +63,7 @@ def test_a_writer_that_was_overtaken_fails(spark, table):
     table.current().change(add=_frame(spark, [(4, "a", "first", "")]))
     with pytest.raises(ConcurrentWriteError):
         stale.change(add=_frame(spark, [(4, "a", "second", "")]))
-    assert _rows(table)[-1] == (4, "a", "first", "") and not table.obsolete_files()
+    assert _rows(table)[-1] == (4, "a", "first", "") and not table.obsolete_partitions()
 
 
 @pytest.mark.parametrize("broadcast_limit", ["0", "100", "1000000"], ids=["nothing", "hashes", "changes"])
@@ -71,7 +71,7 @@ def test_a_merge_updates_listed_columns_and_rewrites_only_matching_files(spark,
     settings({BROADCAST_LIMIT_SETTING: broadcast_limit})
     new = [(9, "a", "new", "x"), (9, "a", "new", "y")]
     source = _frame(spark, [(1, "a", "worse", "z"), (1, "a", "better", "b"), (2, None, None, ""), *new])
-    first_file, second_file = table.current().files
+    first_file, second_file = table.current().partitions
     merge.merge_columns(table.current(), source, KEYS, ["state"], prefer=["other"])
     assert _rows(table) == [
         (1, "a", "better", "kept"),
@@ -80,7 +80,7 @@ def test_a_merge_updates_listed_columns_and_rewrites_only_matching_files(spark,
         *SECOND_FILE,
         *new,
     ]
-    assert second_file in table.current().files and first_file not in table.current().files
+    assert second_file in table.current().partitions and first_file not in table.current().partitions
 
 
 def test_changes_that_only_compress_well_are_not_broadcast(spark, table, plans):
@@ -126,9 +126,9 @@ def test_compaction_merges_small_files_and_keeps_rows_and_batch_id(spark, table)
     for batch_id in range(4):
         table.current().change(add=_frame(spark, []), batch_id=batch_id)
     merge.compact(table.current(), small_file_bytes=1)
-    assert (table.current().number, len(table.current().files)) == (6, 6)
+    assert (table.current().number, len(table.current().partitions)) == (6, 6)
     merge.compact(table.current())
-    assert (len(table.current().files), table.current().batch_id, _rows(table)) == (1, 3, FIRST_FILE + SECOND_FILE)
+    assert (len(table.current().partitions), table.current().batch_id, _rows(table)) == (1, 3, FIRST_FILE + SECOND_FILE)
 
 
 def test_clustered_files_hold_disjoint_ranges_and_share_a_hot_value(spark, tmp_path, settings):

@@ -8,7 +8,7 @@ from hexloom import cli
 from hexloom.plans.builds import build_tables
 from hexloom.plans.models import Warehouse
 from hexloom.plans.replays import table_backlog
-from hexloom.plans.targets import canonical_json, full_refresh_drift
+from hexloom.plans.targets import canonical_json, full_refresh_drift, replay_published_runs
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import ENTITIES, find_model
 from hexloom.sources.settings import Settings, SettingsError
@@ -55,6 +55,9 @@ def _versions(root: Path) -> dict[Path, bytes]:
     "text",
     [
         "[chains.moon]",
+        "[chains.side]\nobjects = 'xml'",
+        "[chains.side]\nbuckets = { logs = 8 }",
+        "[chains.side]\ndecoded_database = 'a'\nbuckets = { logs = 0 }",
         "[chains.side]\nraw_databse = 'a'",
         "[chains.side]\nraw_tables = { receipts = 'a' }",
         "[fragments]\ndatabase = 'a; DROP'",
@@ -96,6 +99,18 @@ def test_a_chain_runs_from_renamed_tables_and_other_sessions_read_it_by_name(spa
     assert (cli.main([*run, "--full-refresh"]), published()) == (1, [(1, "{}"), (999_999, None)])
 
 
+def test_a_second_session_sees_a_full_run_an_incremental_one_and_a_backfill(spark, tmp_path):
+    traces = [trace(0, input=CALL, chain="side"), trace(0, of=2, height=4, input=CALL, chain="side", arrived_at=LATE)]
+    lake = write_lake(tmp_path, other_traces=traces, method_fragments=[method_fragment(CALL, "f()", abi(), LATE)])
+    warehouse = Warehouse(spark, settings=Settings.for_chain("side", decoded_database="replayed"))
+    seen = replay_published_runs(Lake(spark, lake), warehouse).where("row_count > 0").drop("chain", "model")
+    assert seen.orderBy("decoded_count").collect() == [
+        ("full", "replayed.decoded_traces", 1, 0, 1),
+        ("incremental", "replayed.decoded_traces", 2, 1, 4),
+        ("backfill", "replayed.decoded_traces", 2, 2, 4),
+    ]
+
+
 def test_streams_and_jobs_take_any_chain_and_catalog_sources(spark, tmp_path):
     logs = [transfer(0, 0, 1, 5, chain="side"), transfer(0, 0, 1, 7, chain="rollup")]
     logs.append(log(0, chain="rollup", removed=True))

@@ -8,10 +8,10 @@ from pathlib import Path
 import pytest
 
 from hexloom.plans import models
-from hexloom.plans.models import Warehouse, above_height, high_water_mark
+from hexloom.plans.models import Warehouse, high_water_mark
 from hexloom.plans.runner import raise_failures, run_models
 from hexloom.sources.heights import BUCKET_SETTING, at_heights
-from hexloom.sources.lake import Lake
+from hexloom.sources.lake import Lake, above_height
 from hexloom.sources.registry import find_model
 from hexloom.sources.tables import Table, Version
 from hexloom.streaming.decoded import DecodedLogs, DecodedTraces, DecodedTransactions
@@ -31,8 +31,8 @@ def small_buckets(settings):
 
 def _spoil(table: Table, *folders: str) -> dict[Path, bytes]:
     """Make the table's files in these folders unreadable, and return what they held."""
-    paths = [Path(table.path, "data", file) for file in table.current().files if set(file.split("/")) & set(folders)]
-    held = {path: path.read_bytes() for path in paths}
+    spoiled = [part for part in table.current().partitions if set(part.split("/")) & set(folders)]
+    held = {path: path.read_bytes() for part in spoiled for path in Path(table.path, "data", part).glob("*.parquet")}
     assert len(held) >= len(folders)
     _write({path: bytes(len(content)) for path, content in held.items()})
     return held
@@ -86,8 +86,9 @@ def test_a_backfill_of_a_rare_selector_rewrites_one_file(spark, tmp_path):
     before = _run(lake, warehouse := Warehouse(spark)).current()
     deliver(tmp_path, "method_fragments", [method_fragment(rare, "c()", abi())])
     after = _run(lake, warehouse, backfill=True).current()
-    (rewritten,) = before.files.keys() - after.files.keys()
-    assert len(before.files) == 8 and "/heights=1000-1999/pending=true/" in rewritten
+    (rewritten,) = before.partitions.keys() - after.partitions.keys()
+    assert len(before.partitions) == 8 and rewritten.endswith("/heights=1000-1999/pending=true")
+    assert len(before.only([rewritten]).read().inputFiles()) == 1
     assert after.read().where("decoded_input IS NOT NULL").count() == 5
 
 
@@ -105,7 +106,7 @@ def test_a_batch_with_a_very_late_row_reads_only_its_buckets_also_after_compacti
     for n in range(2):
         deliver(tmp_path, source, [row(n, height) for height in HEIGHTS])
         job.catch_up(LiveLake(spark, str(tmp_path)))
-    assert len(job.decoded.current().files) == len(HEIGHTS)
+    assert len(job.decoded.current().partitions) == len(HEIGHTS)
 
     held = _spoil(job.decoded, *MIDDLE)
     deliver(tmp_path, source, [row(0, 500), row(2, 500), row(1, 3500), row(2, 3500)])
@@ -131,12 +132,12 @@ def test_a_batch_of_transfers_neither_reads_nor_rewrites_the_balances(spark, tmp
     feed = write_lake(tmp_path, raw_logs=logs, event_fragments=made_up.KNOWN_EVENTS)
     job = TokenBalances(Lake(spark, feed))
     job.catch_up(LiveLake(spark, feed))
-    (first_file,) = job.balances.current().files
+    (first_file,) = job.balances.current().partitions
     held = _spoil(job.seen, *MIDDLE) | _spoil(job.balances, first_file.partition("/")[0])
     deliver(tmp_path, "raw_logs", [transfer(1, 1, 2, 15, height=3500), log(0, 500, removed=True)])
     job.catch_up(LiveLake(spark, feed))
     _write(held)
-    assert first_file in job.balances.current().files
+    assert first_file in job.balances.current().partitions
     job.compact(job.balances)
     assert job.balances.read().count() == 2
     assert [row.balance for row in job.read().orderBy("holder").collect()] == ["15", "15"]

@@ -13,6 +13,7 @@ Layouts are data that is joined to the rows, so one expression serves any number
 
 from collections.abc import Callable
 
+from hexloom.functions.abi_types import is_text
 from hexloom.functions.abi_values import (
     AS_JSON,
     AS_SUCCESS,
@@ -30,14 +31,21 @@ from hexloom.functions.sql import let, record
 # The type of the single slot that stands for an array without elements. A failed one has a null type.
 _EMPTY = "'[empty]'"
 _PAYLOAD = "get(payloads, slot.source)"
+_PATH = "concat_ws('.', slot.path, string(i))"
 
+# The type and head of the part numbered ``i``, from 1, of a ``shape`` whose parts begin at ``extent.start``.
+_MEMBER = "(i - 1) % size(shape.parts)"
+PART_TYPE = f"shape.parts[{_MEMBER}]"
+PART_HEAD = position(f"extent.start + {WORD}L * (shape.starts[{_MEMBER}] + bigint(i - 1) * shape.stride)")
 
-def _leaf_slots(layout: str, standard: bool = False, **labels: str) -> str:
+
+def _leaf_slots(layout: str, standard: bool = False, max_slots: int | None = None, **labels: str) -> str:
     """The word and text slots under a layout, in order. The array ``payloads`` must be in scope.
 
     ``labels`` derive the further fields of the part numbered ``i`` from those of its ``slot``. By the
     ``standard``, offsets and counts are whole words, and arrays may be as long as the payload allows:
     every element has a word of its own, so the arrays of one level cannot claim more than there are.
+    The result is null, before they are listed, if a level has more than ``max_slots``.
     """
     content_at = f"IF(shape.indirect, {offset_target(_PAYLOAD, 'slot.head', 'slot.origin')}, slot.head)"
     is_readable = f"{_PAYLOAD} IS NOT NULL"
@@ -55,12 +63,11 @@ def _leaf_slots(layout: str, standard: bool = False, **labels: str) -> str:
 
     is_credible = f"claimed <= length({_PAYLOAD}) div {WORD}" if standard else f"extent.count <= {MAX_ARRAY_LENGTH}L"
     has_parts = f"extent.count >= 1L AND {is_credible}"
-    member = "(i - 1) % size(shape.parts)"
     part = record(
-        type=f"CASE WHEN {has_parts} THEN shape.parts[{member}] WHEN extent.count = 0L THEN {_EMPTY} END",
+        type=f"CASE WHEN {has_parts} THEN {PART_TYPE} WHEN extent.count = 0L THEN {_EMPTY} END",
         source="slot.source",
         origin="IF(shape.rebases, int(extent.start), slot.origin)",
-        head=position(f"extent.start + {WORD}L * (shape.starts[{member}] + bigint(i - 1) * shape.stride)"),
+        head=PART_HEAD,
         **labels,
     )
     parts = f"transform(sequence(1, IF({has_parts}, int(extent.count), 1)), i -> {part})"
@@ -68,6 +75,11 @@ def _leaf_slots(layout: str, standard: bool = False, **labels: str) -> str:
     if standard:
         words = by_shape("IF(endswith(slot.type, ']'), double(extent.count) * greatest(shape.stride, 1), 0D)", "0D")
         opened = let("claimed", f"aggregate(slots, 0D, (so_far, slot) -> so_far + greatest({words}, 0D))", opened)
+    if max_slots is not None:
+        counts = by_shape(f"IF({has_parts}, extent.count, 1L)", "1L")
+        are_few = f"size(slots) * {MAX_ARRAY_LENGTH}L <= {max_slots}"
+        are_few += f" OR aggregate(slots, 0L, (so_far, slot) -> so_far + {counts}) <= {max_slots}"
+        opened = f"CASE WHEN {are_few} THEN {opened} END"
     return f"aggregate(array_repeat(0, {layout}.depth), {layout}.slots, (slots, level) -> {opened})"
 
 
@@ -94,9 +106,24 @@ def decodes(layout: str, payloads: str) -> str:
     return f"coalesce({let('payloads', payloads, f'forall({slots}, slot -> {succeeds})')}, false)"
 
 
-def leaves(layout: str, payloads: str, read: Callable[[str, str], str] = typed_value, standard: bool = False) -> str:
-    """The word and text leaves of one parameter as structs of dotted ``path`` and ``value``; null if any fails."""
-    slots = _leaf_slots(layout, standard, path="concat_ws('.', slot.path, string(i))")
+def _read_leaves(slots: str, read: Callable[[str, str], str]) -> str:
     leaf = record(path="coalesce(slot.path, '')", value=read(_PAYLOAD, "slot"))
-    found = let("payloads", payloads, f"transform(filter({slots}, slot -> NOT slot.type <=> {_EMPTY}), slot -> {leaf})")
+    found = f"transform(filter({slots}, slot -> NOT slot.type <=> {_EMPTY}), slot -> {leaf})"
     return let("found", found, "CASE WHEN NOT exists(found, leaf -> leaf.value IS NULL) THEN found END")
+
+
+def leaves(layout: str, payloads: str, read: Callable[[str, str], str] = typed_value, standard: bool = False) -> str:
+    """The word and text leaves of one parameter as structs of dotted ``path`` and ``value``; null if any fails."""
+    return let("payloads", payloads, _read_leaves(_leaf_slots(layout, standard, path=_PATH), read))
+
+
+def leaves_if_few(layout: str, payloads: str, max_leaves: int, max_text_digits: int) -> str:
+    """A struct with the :func:`leaves` of one parameter, or null if they are too many or could be too long.
+
+    Offsets may all point at the same content, so a small payload can stand for very many large values.
+    """
+    texts = f"filter(listed, slot -> {is_text('slot.type')})"
+    longest = "array_max(transform(payloads, payload -> bigint(length(coalesce(payload, X'')))))"
+    fits = f"listed IS NOT NULL AND size({texts}) * {longest} <= {max_text_digits}"
+    found = f"CASE WHEN {fits} THEN {record(leaves=_read_leaves('listed', typed_value))} END"
+    return let("payloads", payloads, let("listed", _leaf_slots(layout, max_slots=max_leaves, path=_PATH), found))

@@ -18,8 +18,8 @@ inline. ``standard=True`` follows the public contract ABI specification instead.
 
 from hexloom.functions.sql import let, record
 
-_SHAPES = """MAP<STRING, STRUCT<indirect: BOOLEAN, count: BIGINT, rebases: BOOLEAN, parts: ARRAY<STRING>,
-                                starts: ARRAY<BIGINT>, stride: BIGINT, words: BIGINT, depth: INT>>"""
+SHAPES = """MAP<STRING, STRUCT<indirect: BOOLEAN, count: BIGINT, rebases: BOOLEAN, parts: ARRAY<STRING>,
+                               starts: ARRAY<BIGINT>, stride: BIGINT, words: BIGINT, depth: INT>>"""
 
 # Absurd widths saturate here, far past the end of any payload, so that sums of them cannot overflow.
 _MAX_WORDS = 2**40
@@ -134,5 +134,5 @@ def shapes_of(abi_types: str, standard: bool = False) -> str:
         (found, closing_bracket) -> array_union(found, {inner}))"""
     node = record(size="length(holder)", type="holder", parts=_parts("holder"), count=_declared_count("holder"))
     return f"""aggregate(
-        sort_array(transform({composites}, holder -> {node})), CAST(map() AS {_SHAPES}),
+        sort_array(transform({composites}, holder -> {node})), CAST(map() AS {SHAPES}),
         (known, node) -> map_concat(known, map(node.type, {_shape(standard)})))"""

@@ -108,11 +108,16 @@ def word_value(abi_type: str, word: str, form: Form) -> str:
         WHEN startswith({abi_type}, 'int') AND {word} != '' THEN {form.number(signed_double(word))} END"""
 
 
+def content_value(abi_type: str, digits: str, form: Form) -> str:
+    """The value of a ``string``, or of ``bytes`` as ``0x`` text, given the digits of its content."""
+    as_bytes, as_string = form.plain_text(f"concat('0x', {digits})"), form.free_text(utf8(digits))
+    return f"IF({abi_type} = 'bytes', {as_bytes}, {as_string})"
+
+
 def text_value(payload: str, slot: str, form: Form) -> str:
-    """The value of a ``string`` slot, or of a ``bytes`` slot as ``0x`` text."""
-    as_bytes, as_string = form.plain_text("concat('0x', digits)"), form.free_text(utf8("digits"))
+    """The value of a ``string`` or ``bytes`` slot."""
     digits = content(payload, f"{slot}.head", f"{slot}.origin")
-    return let("digits", digits, f"IF({slot}.type = 'bytes', {as_bytes}, {as_string})")
+    return let("digits", digits, content_value(f"{slot}.type", "digits", form))
 
 
 def slot_value(payload: str, slot: str, form: Form) -> str:

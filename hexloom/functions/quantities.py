@@ -85,11 +85,13 @@ def seconds_to_timestamp(quantity: str, strict: bool = True) -> str:
     return f"({_EPOCH} + INTERVAL '1' SECOND * {to_long(quantity, strict)})"
 
 
-def epoch_to_timestamp(quantity: str, strict: bool = True) -> str:
-    """An epoch count in seconds, milliseconds or microseconds, told apart by size, as UTC."""
+def epoch_to_timestamp(quantity: str, strict: bool = True, nanoseconds: bool = False) -> str:
+    """An epoch count in seconds, milliseconds, microseconds or perhaps ``nanoseconds``, told apart by size, as UTC."""
     count = _long(quantity)
     micros = f"""{count} * CASE WHEN {count} < {EPOCH_SECONDS_LIMIT} THEN 1000000
                                 WHEN {count} < {EPOCH_SECONDS_LIMIT * 1000} THEN 1000 ELSE 1 END"""
+    if nanoseconds:
+        micros = f"IF({count} < {EPOCH_SECONDS_LIMIT * 1000**2}, {micros}, {count} div 1000)"
     return f"({_EPOCH} + INTERVAL '0.000001' SECOND * {_checked(quantity, micros, strict)})"
 
 

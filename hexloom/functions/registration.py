@@ -1,10 +1,13 @@
 """The conversions and decoders as SQL functions, for models written in plain SQL."""
 
 from collections.abc import Collection
+from functools import partial
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
-from hexloom.functions import abi_decoder, abi_layouts, abi_types, big_numbers, payloads, quantities
+from hexloom.functions import abi_decoder, abi_layouts, abi_rows, abi_types, big_numbers, payloads, quantities
 from hexloom.functions.sql import let
 
 
@@ -24,20 +27,30 @@ def decode_event(abi: str, data: str, topics: str) -> str:
     return _decode(abi, abi_layouts.placement(data, topics), abi_layouts.log_payloads(data, topics))
 
 
-# Name, builder, string parameters and result type of each SQL function.
+# Name, builder, parameters and result type of each SQL function. Parameters are strings, but for a prepared ABI.
 _FUNCTIONS = (
     ("quantity_to_text", quantities.to_text, ("quantity",), "STRING"),
     ("hex_to_long", quantities.to_long, ("quantity",), "BIGINT"),
     ("hex_to_double", quantities.to_double, ("quantity",), "DOUBLE"),
     ("hex_to_decimal", quantities.to_decimal, ("quantity",), "DECIMAL(38, 0)"),
-    ("hex_to_timestamp", quantities.epoch_to_timestamp, ("quantity",), "TIMESTAMP_NTZ"),
+    ("hex_to_timestamp", partial(quantities.epoch_to_timestamp, nanoseconds=True), ("quantity",), "TIMESTAMP_NTZ"),
     ("call_selector", payloads.selector, ("call_input",), "STRING"),
     ("first_topic", payloads.first_topic, ("topics",), "STRING"),
     ("topic_list", payloads.topic_list, ("topics",), "ARRAY<STRING>"),
     ("data_words", payloads.data_words, ("log_data",), "ARRAY<STRING>"),
     ("decode_call", decode_call, ("abi", "call_input"), "STRING"),
     ("decode_event", decode_event, ("abi", "log_data", "topics"), "STRING"),
+    ("call_parameters", abi_rows.of_call, ("abi", "call_input"), abi_rows.TABLE),
+    ("event_parameters", abi_rows.of_event, ("abi", "log_data", "topics"), abi_rows.TABLE),
+    ("prepare_abi", abi_rows.prepare, ("abi",), abi_rows.PREPARED),
+    ("prepared_call_parameters", abi_rows.of_prepared_call, ("prepared", "call_input"), abi_rows.TABLE),
+    ("prepared_event_parameters", abi_rows.of_prepared_event, ("prepared", "log_data", "topics"), abi_rows.TABLE),
 )
+_PARAMETER_TYPES = {"prepared": abi_rows.PREPARED}
+
+# Replacing a function removes it for a moment, so models that run side by side must not do that to each other.
+_registered: WeakKeyDictionary[SparkSession, set[str]] = WeakKeyDictionary()
+_registering = Lock()
 
 
 def register_functions(spark: SparkSession, only: Collection[str] | None = None) -> None:
@@ -46,12 +59,17 @@ def register_functions(spark: SparkSession, only: Collection[str] | None = None)
     ``hex_to_text`` and ``hex_list_to_text`` take numbers of any width, with or without ``0x``, and run in
     Python on Arrow batches. Spark inlines all others, and their conversions take only quantities.
     ``decode_call`` and ``decode_event`` work out the ABI's layout for every row, which suits ad hoc
-    queries. Whole tables are faster through :mod:`hexloom.operators.decoding`.
+    queries. Whole tables are faster through :mod:`hexloom.operators.decoding`. The functions that end
+    in ``_parameters`` are the table functions of :mod:`hexloom.functions.abi_rows`.
     """
-    for name, builder, parameters, result in _FUNCTIONS:
-        if only is None or name in only:
-            head = f"{name}({', '.join(f'{parameter} STRING' for parameter in parameters)})"
-            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {head} RETURNS {result} RETURN {builder(*parameters)}")
+    with _registering:
+        present = _registered.setdefault(spark, set())
+        for name, builder, parameters, result in _FUNCTIONS:
+            if (only is None or name in only) and name not in present:
+                typed = ", ".join(f"{one} {_PARAMETER_TYPES.get(one, 'STRING')}" for one in parameters)
+                head = f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({typed})"
+                spark.sql(f"{head} RETURNS {result} RETURN {builder(*parameters)}")
+                present.add(name)
     for name, of_lists in (("hex_to_text", False), ("hex_list_to_text", True)):
         if only is None or name in only:
             spark.udf.register(name, big_numbers.hex_to_text_function(of_lists))

@@ -17,11 +17,17 @@ from hexloom.operators.decoding import METHODS
 from hexloom.operators.joins import join_catalogue
 from hexloom.operators.versions import latest_versions
 from hexloom.parameters.catalogue import placed_parameters
+from hexloom.parameters.expansion import leaf_rows
 from hexloom.sources.lake import Lake
+from hexloom.sources.scratch import Staged
 
 MAX_BATCH_DEPTH = 32
 
+# What one parameter may expand to inside its own row, so that this stays within some tens of megabytes.
+MAX_LEAVES_IN_A_ROW, MAX_TEXT_DIGITS_IN_A_ROW = 100_000, 1 << 25
+
 PARAMETER_COLUMNS = ("trace_hash", "block_hash", "abi_hash", "position", "name", "type")
+_PAYLOAD = f"{payloads.call_digits()} AS payload"
 
 
 def paired_calls(traces: DataFrame, parameters: DataFrame, payload: str = "input") -> DataFrame:
@@ -66,11 +72,33 @@ def one_row_per_leaf(pairs: DataFrame, leaves: str) -> DataFrame:
     )
 
 
-def parameter_leaves(lake: Lake, kind: str, place: str) -> DataFrame:
-    """One row per call and leaf of a composite parameter, placed by SQL over ``leaf.path``."""
+def parameter_leaves(lake: Lake, kind: str, place: str, max_leaves: int = MAX_LEAVES_IN_A_ROW) -> DataFrame:
+    """One row per call and leaf of a composite parameter, placed by SQL over ``leaf.path``.
+
+    The leaves of a parameter are listed inside its own row, which is fastest. Only where they are too many
+    or too long for that, :func:`~hexloom.parameters.expansion.leaf_rows` finds the same ones in bounded memory.
+    """
     pairs = paired_calls(lake.table("raw_traces"), _of_kinds(lake.fragments("method"), [kind]))
-    leaves = abi_decoder.leaves("layout", METHODS.row_payloads)
-    return one_row_per_leaf(pairs, leaves).selectExpr(*PARAMETER_COLUMNS, place, "leaf.value.*", "ok")
+    few = abi_decoder.leaves_if_few("layout", METHODS.row_payloads, max_leaves, MAX_TEXT_DIGITS_IN_A_ROW)
+    tried = pairs.selectExpr("*", f"{few} AS few").selectExpr(
+        *PARAMETER_COLUMNS, "few.leaves", f"IF(few IS NULL, struct({_PAYLOAD}, layout), NULL) AS large"
+    )
+    listed = Staged(tried, large="count(large)")
+    rows = one_row_per_leaf(listed.rows.where("large IS NULL"), "leaves")
+    if listed.metrics["large"]:
+        rows = rows.unionByName(leaf_rows(listed.rows.where("large IS NOT NULL").select(*PARAMETER_COLUMNS, "large.*")))
+    return rows.selectExpr(*PARAMETER_COLUMNS, place, "leaf.value.*", "ok")
+
+
+def abi_leaf_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrays and tuples of all calls, at any depth and of any size, as one row per leaf with its dotted path.
+
+    They are opened level by level in a recursive query. A failed or leafless one gives an empty path.
+    """
+    lake = Lake.of(spark, data_dir)
+    pairs = paired_calls(lake.table("raw_traces"), _of_kinds(lake.fragments("method"), ["array", "tuple", "nested"]))
+    rows = leaf_rows(pairs.selectExpr(*PARAMETER_COLUMNS, _PAYLOAD, "layout"))
+    return rows.selectExpr(*PARAMETER_COLUMNS, "coalesce(leaf.path, '') AS path", "leaf.value.*", "ok")
 
 
 def abi_word_params(spark: SparkSession, data_dir: str) -> DataFrame:

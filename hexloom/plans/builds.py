@@ -14,10 +14,19 @@ from hexloom.operators.joins import union_all
 from hexloom.plans.figures import table_figures
 from hexloom.plans.models import Warehouse, flag_decoded, fragment_layouts, rows_to_store, typed_rows
 from hexloom.plans.runner import raise_failures, run_models
-from hexloom.plans.user_models import CONTRACT_CALLS, DAILY_METHOD_USAGE, LOG_NUMBERS, UserModel, contract_calls
+from hexloom.plans.user_models import (
+    CONTRACT_CALLS,
+    DAILY_METHOD_USAGE,
+    EXAMPLE_MODELS,
+    LOG_NUMBERS,
+    UserModel,
+    contract_calls,
+    load_sql_models,
+)
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import CHAINS, ENTITIES, FURTHER_CHAINS, TRANSACTIONS, Model, find_model
 from hexloom.sources.scratch import output_folder
+from hexloom.sources.settings import Settings
 from hexloom.sources.tables import Table
 
 
@@ -28,10 +37,12 @@ def build_tables(lake: Lake, chains: Sequence[str], entities: Sequence[str], out
     return warehouse
 
 
-def build_user_model(lake: Lake, model: UserModel, out_dir: str | None = None) -> DataFrame:
+def build_user_model(
+    lake: Lake, model: UserModel, out_dir: str | None = None, settings: Settings | None = None
+) -> DataFrame:
     """Bring the decoded tables that a model reads up to date, then replace its table and read that back."""
-    warehouse, decoded = Warehouse(lake.spark, out_dir), [name for name in model.reads if name in ENTITIES]
-    raise_failures(run_models(lake, warehouse, [model.chain], [*decoded, model.name], user_models=[model]))
+    warehouse = Warehouse(lake.spark, out_dir, settings)
+    raise_failures(run_models(lake, warehouse, [model.chain], [f"+{model.name}"], user_models=[model]))
     return warehouse.derived_table(model.chain, model.name).read()
 
 
@@ -118,6 +129,16 @@ def sql_log_numbers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return build_user_model(Lake.of(spark, data_dir), LOG_NUMBERS, out_dir)
 
 
+def sql_parameter_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A user's table written in SQL: how often each method and event parameter is used, and with what values.
+
+    Table functions expand every distinct call and log under each ABI that decodes it as a whole. Per parameter
+    it counts the uses, the leaves at any depth and their distinct values, and gives the range of the numbers.
+    """
+    (model,) = load_sql_models(EXAMPLE_MODELS / "profiles")
+    return build_user_model(Lake.of(spark, data_dir), model, out_dir)
+
+
 def run_all_models(
     spark: SparkSession,
     data_dir: str,

@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import datetime
 
 import pytest
 
@@ -141,6 +142,14 @@ def test_conversions_as_sql_functions(spark):
     assert tuple(found.first()) == (str(2**255), None, 255, SELECTOR)
 
 
+def test_the_timestamp_function_takes_counts_down_to_nanoseconds(spark):
+    register_functions(spark)
+    counts = [1681234567 * 1000**unit for unit in range(4)] + [1681234567_123456_789]
+    found = spark.sql("SELECT " + ", ".join(f"hex_to_timestamp('{count:#x}')" for count in counts)).first()
+    moment = datetime(2023, 4, 11, 17, 36, 7)
+    assert list(found) == [moment] * 4 + [moment.replace(microsecond=123456)]
+
+
 def test_parameters_are_taken_from_an_object_with_their_types(spark):
     row = spark.createDataFrame([('{"zero":"0","amount":1.0E22,"ok":"True","path":["0xa"]}',)], "decoded string")
     wanted = [("zero", "double"), ("amount", "double"), ("ok", "boolean"), ("path[0]", "string"), ("absent", "double")]

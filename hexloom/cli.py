@@ -18,6 +18,7 @@ from hexloom.plans.targets import refresh_drift
 from hexloom.plans.user_models import USER_MODELS, load_sql_models
 from hexloom.session import DEFAULT_THREADS, build_session
 from hexloom.sources.lake import CatalogLake, Lake
+from hexloom.sources.landing import RANGE_WIDTH, LandedLake
 from hexloom.sources.registry import CHAINS, ENTITIES, MODELS, find_model
 from hexloom.sources.settings import Settings
 from hexloom.sources.tables import materialize
@@ -29,6 +30,7 @@ JOB_PACKAGES = ("activity", "audits", "calls", "learning", "markets", "networks"
 
 OTHER_STREAMS = {
     "fragment-backfill": decoded.FragmentBackfill,
+    "logs-as-described": decoded.LogsAsDescribed,
     "blocks-by-height": summaries.BlocksByHeight,
     "hourly-events": summaries.HourlyContractEvents,
     "token-balances": summaries.TokenBalances,
@@ -51,7 +53,16 @@ def _warehouse(lake: Lake, arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(lake.spark, arguments.out, lake.settings)
 
 
+def _land(lake: Lake, arguments: argparse.Namespace) -> None:
+    models = [find_model(chain, entity) for chain in arguments.chains for entity in arguments.models]
+    landing = LandedLake.at(arguments.out, lake, arguments.landed_database)
+    added = landing.land(arguments.delivery, lake, models, arguments.range_width)
+    for model in models:
+        print(f"{model.chain}/{model.name}: {'landed' if model in added else 'landed before'}")
+
+
 def _run(lake: Lake, arguments: argparse.Namespace) -> int:
+    sql_models = load_sql_models(arguments.sql_models, dict(arguments.parameter)) if arguments.sql_models else []
     outcomes = run_models(
         lake,
         _warehouse(lake, arguments),
@@ -60,7 +71,7 @@ def _run(lake: Lake, arguments: argparse.Namespace) -> int:
         full_refresh=arguments.full_refresh,
         backfill=arguments.backfill,
         load_if_empty=arguments.load_if_empty,
-        user_models=[*USER_MODELS, *(load_sql_models(arguments.sql_models) if arguments.sql_models else [])],
+        user_models=[*USER_MODELS, *sql_models],
         threads=arguments.threads,
     )
     for outcome in outcomes:
@@ -113,7 +124,7 @@ def _stream(lake: Lake, arguments: argparse.Namespace) -> None:
     else:
         raise ValueError(f"Only {list(DECODED_STREAMS)} can be streamed together or for several chains")
     trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
-    job.run(feed(lake.spark, arguments.feed or arguments.data, lake.settings, lake.main_chain), **trigger)
+    job.run(feed(lake.spark, arguments.feed or arguments.data, arguments.settings, lake.main_chain), **trigger)
 
 
 def _job(lake: Lake, arguments: argparse.Namespace) -> None:
@@ -133,20 +144,33 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--data", required=True, help="the folder of the raw tables")
         options.add_argument("--catalog", action="store_true", help="--data names a database instead")
         options.add_argument("--settings", type=Settings.load, default=Settings(), help="a TOML file of table names")
+        options.add_argument("--landed", help="read chain tables from this folder of landed ones, not from --data")
+        options.add_argument("--landed-database", help="the database in which landed tables are published")
         if writes:
             options.add_argument("--out", required=True, help="the folder of the stored tables")
         return options
 
     run = command("run", _run, "build missing tables and extend existing ones")
     run.add_argument("--chains", nargs="+", choices=CHAINS, default=CHAINS)
-    run.add_argument("--models", nargs="+", help="blocks, transactions, logs, traces or user models; by default all")
+    run.add_argument(
+        "--models", nargs="+", help="decoded tables or user models, by default all; +name adds inputs, name+ readers"
+    )
     run.add_argument("--sql-models", help="a local folder of further user models, as <chain>/<name>.sql")
+    run.add_argument(
+        "--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a :NAME of SQL models"
+    )
     run.add_argument("--threads", type=int, default=DEFAULT_THREADS, help="how many models run at a time")
     run.add_argument("--load-if-empty", action="store_true", help="let a stored but empty table take all rows")
     mode = run.add_mutually_exclusive_group()
     mode.add_argument("--full-refresh", action="store_true", help="rebuild existing tables from all raw rows")
     mode.add_argument("--backfill", action="store_true", help="retry undecoded rows instead of adding new ones")
 
+    land = command("land", _land, "add a delivery of raw rows to tables that are partitioned by height")
+    land.add_argument("--delivery", required=True, help="its name; a delivery lands only once")
+    land.add_argument("--chains", nargs="+", choices=CHAINS, default=CHAINS)
+    land.add_argument("--models", nargs="+", choices=list(ENTITIES), default=list(ENTITIES))
+    land.add_argument("--range-width", type=int, default=RANGE_WIDTH, help="the heights in one partition")
+
     check = command("check", _check, "compare the raw tables with their declared schemas", writes=False)
     check.add_argument("--chains", nargs="+", choices=CHAINS, default=CHAINS)
 
@@ -184,4 +208,6 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return 0
     lake = (CatalogLake if arguments.catalog else Lake)(build_session(), arguments.data, arguments.settings)
+    if arguments.landed:
+        lake = LandedLake.at(arguments.landed, lake, arguments.landed_database)
     return arguments.action(lake, arguments) or 0

@@ -176,12 +176,14 @@ class PlainLake:
     def build_as_of(self, chain: str, entity: str, moment: datetime) -> list[dict]:
         return self.build(chain, entity, self.raw(chain, entity, moment), moment)
 
-    def extend(self, chain: str, entity: str, stored: list[dict], moment: datetime | None = None) -> list[dict]:
+    def extend(
+        self, chain: str, entity: str, stored: list[dict], moment: datetime | None = None, raw: list[dict] | None = None
+    ) -> list[dict]:
         mark = max((row["block_number"] for row in stored), default=float("inf"))
         new = self.build(
             chain,
             entity,
-            [row for row in self.raw(chain, entity, moment) if int(row["block_number"], 16) > mark],
+            [row for row in raw or self.raw(chain, entity, moment) if int(row["block_number"], 16) > mark],
             moment,
         )
         if entity == "blocks":

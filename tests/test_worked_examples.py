@@ -6,22 +6,28 @@ import pytest
 
 from hexloom import known
 from hexloom.activity.fees import block_fee_split
+from hexloom.audits.blocks import fork_choice
+from hexloom.audits.decoding import merge_key_audit
 from hexloom.calls import trees
 from hexloom.calls.contracts import proxy_implementation_history
 from hexloom.markets.sandwiches import sandwich_swaps
-from hexloom.markets.swaps import transfers_priced_asof
+from hexloom.markets.swaps import pool_swap_candles, transfers_priced_asof
+from hexloom.networks.payments import fund_tracing
 from hexloom.plans.builds import build_tables, daily_method_usage, sql_log_numbers
-from hexloom.plans.repairs import replay_blocks
+from hexloom.plans.repairs import reorg_rollback, replay_blocks
 from hexloom.sources.lake import Lake
 from hexloom.tokens.balances import open_allowances, token_supply_daily, token_top_holders
 from hexloom.tokens.bridge import bridge_deposit_matching
 from tests.support.made_up import (
     KNOWN_EVENTS,
+    LATE,
+    abi,
     address,
     block,
     digest,
     event,
     log,
+    method_fragment,
     trace,
     transaction,
     transfer,
@@ -194,3 +200,74 @@ def test_a_replay_rewrites_the_blocks_of_its_period_in_all_columns(spark, tmp_pa
     replayed = replay_blocks(corrected, build_tables(outdated, ["main"], ["blocks"]), "main", datetime(2024, 1, 1, 2))
     found = sorted(map(tuple, replayed.select("block_number", "miner").collect()))
     assert found == [(1, address(1)), (2, address(2)), (3, address(2))]
+
+
+def test_the_longest_chain_wins_and_never_crosses_a_gap(result):
+    # Block 2/1 arrived last but has the shorter branch. 4/0 and 4/1 tie, and height 5 is missing.
+    blocks = [block(1), block(2), block(2, 1, arrived_at=LATE), block(3), block(3, 1, 1), block(4), block(4, 1), block(6)]
+    found = result(fork_choice, "block_hash confirmations tip_hash is_winner", raw_blocks=blocks)
+    expected = [(16, 3, 64, True), (32, 2, 64, True), (33, 1, 49, False), (48, 1, 64, True), (49, 0, 49, False)]
+    expected += [(64, 0, 64, False), (65, 0, 65, True), (96, 0, 96, True)]
+    assert found == [(digest(own), steps, digest(tip), wins) for own, steps, tip, wins in expected]
+
+
+def test_funds_follow_time_and_a_longer_trail_may_arrive_first(result):
+    start = int(known.EXCHANGE_WALLET, 16)
+    # Wallet 1 pays 4 before it is paid itself, and wallet 2 is reached over 1 before it is paid directly.
+    payments = [(1, 1, 4), (2, start, 1), (3, 1, 2), (4, 2, 3), (9, start, 2), (10, 3, start)]
+    rows = [transaction(at, at, sender=sender, to=to, value="0x1") for at, sender, to in payments]
+    rows += [transaction(20, 20, sender=3, to=5, value="0x0"), transaction(21, 21, sender=3, to=6, value="0x1", status="0x0")]
+    found = result(fund_tracing, "address hops first_block", raw_transactions=rows)
+    assert found == [(address(1), 1, 2), (address(2), 1, 3), (address(3), 3, 4)]
+
+
+def test_lineage_passes_over_undone_creations_and_gives_up_on_loops(result):
+    creations = [(1, 10), (10, 11), (11, 12), (30, 31), (31, 30)]
+    traces = [trace(0, of=n, type="CREATE", sender=sender, to=to) for n, (sender, to) in enumerate(creations, start=1)]
+    traces += [trace(0, of=9, height=5, error="Reverted"), trace(1, 0, of=9, height=5, type="CREATE2", sender=2, to=11)]
+    assert result(trees.deployer_lineage, "contract deployer generation family_size", raw_traces=traces) == [
+        *((address(10 + steps), address(1), steps + 1, 3) for steps in range(3)),
+        (address(30), None, None, None),
+        (address(31), None, None, None),
+    ]
+
+
+def test_a_rollback_counts_repeats_and_fan_out_and_spares_rows_without_a_block(result):
+    found = result(
+        reorg_rollback,
+        "model block_hash replaced_by deleted_rows",
+        raw_blocks=[block(1, fork=2), block(1, arrived_at=LATE), block(2)],
+        raw_transactions=[transaction(1, fork=2, input="0x0000000a"), transaction(1), transaction(2, fork=5)],
+        raw_logs=[log(0, fork=2), log(0, fork=2, removed=True), log(0, height=2)],
+        method_fragments=[method_fragment("0x0000000a", name, abi()) for name in ("a()", "b()", "c()")],
+    )
+    lost = [("blocks", 2), ("logs", 2), ("transactions", 3)]
+    assert found == [(model, digest(18), digest(16), rows) for model, rows in lost]
+
+
+def test_a_candle_orders_its_swaps_by_number_and_skips_those_that_do_not_count(result):
+    def swap(index: int, amount0: int, amount1: int, **columns) -> dict:
+        return event(known.SWAP_EVENT, index, (1, 2), (amount0, amount1), **columns)
+
+    logs = [swap(2, 10, -20), swap(3, -2, 10), swap(9, 8, -4), swap(16, 1, -3), swap(17, 0, 9), swap(0, 1, 1, height=7)]
+    logs += [swap(18, 1, 99), swap(18, 1, 99, removed=True)]
+    columns = "hour open high low close volume0 volume1 swaps"
+    found = result(pool_swap_candles, columns, raw_logs=logs, raw_blocks=[block(1)])
+    assert found == [(datetime(2024, 1, 1, 1), 2.0, 5.0, 0.5, 3.0, 21.0, 37.0, 4)]
+
+
+def test_the_key_audit_tells_forks_from_fan_out(result):
+    found = result(
+        merge_key_audit,
+        "model row_count key_count repeated_keys forked_keys ambiguous_keys null_keys max_rows_per_key",
+        raw_blocks=[block(1), block(2)],
+        raw_transactions=[transaction(1, input="0x0000000a"), transaction(2), transaction(2, fork=1), transaction(3)],
+        raw_traces=[trace(0, input="0x0000000a"), trace(0, fork=1, input="0x0000000a"), trace(1, parent=0)],
+        method_fragments=[method_fragment("0x0000000a", name, abi()) for name in ("a()", "b()")],
+    )
+    assert found == [
+        ("blocks", 4, 2, 2, 0, 0, 0, 2),
+        ("logs", 0, 0, 0, 0, 0, 0, 0),
+        ("traces", 5, 2, 1, 1, 1, 1, 4),
+        ("transactions", 5, 3, 2, 1, 1, 0, 2),
+    ]

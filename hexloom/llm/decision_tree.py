@@ -1,57 +1,89 @@
-"""A binary decision tree, grown on a small table and applied as a SQL expression."""
+"""A binary decision tree, grown on a small table."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+# A feature is cut between at most so many of its quantiles.
+_LEVELS = 48
+
 
 class Split(NamedTuple):
-    """Goes on to ``low`` if the feature is at most the threshold, and else to ``high``. A leaf is a boolean."""
+    """Goes on to ``low`` if the feature is at most the threshold, and else to ``high``.
+
+    A leaf is the share of true labels among the examples that reached it.
+    """
 
     feature: str
     threshold: float
-    low: "Split | bool"
-    high: "Split | bool"
+    low: "Split | float"
+    high: "Split | float"
 
 
-Tree = Split | bool
+Tree = Split | float
 
 
-def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The least Gini impurity that a threshold on one feature leaves, and that threshold."""
-    order = np.argsort(values, kind="stable")
-    values, below, true_below = values[order], np.arange(1, len(values)), np.cumsum(labels[order])[:-1]
-    above, true_above = len(values) - below, labels.sum() - true_below
-    impurity = true_below * (1 - true_below / below) + true_above * (1 - true_above / above)
-    impurity[values[1:] == values[:-1]] = np.inf
-    best = impurity.argmin()
-    return impurity[best], float(values[best] + values[best + 1]) / 2
+def _thresholds(values: np.ndarray) -> np.ndarray:
+    levels = np.unique(values)
+    if len(levels) > _LEVELS:
+        # Without its commonest value, often zero, a feature's quantiles tell the rest apart.
+        others = values[values != np.median(values)]
+        levels = np.union1d(np.quantile(others, np.linspace(0, 1, _LEVELS - 1), method="lower"), np.median(values))
+    return (levels[:-1] + levels[1:]) / 2
 
 
-def grow_tree(features: Mapping[str, np.ndarray], labels: np.ndarray, max_depth: int, min_gain: float) -> Tree:
-    """Fit boolean labels greedily (CART), as long as a split lowers the summed impurity by ``min_gain``.
+def grow_tree(
+    features: Mapping[str, np.ndarray],
+    labels: np.ndarray,
+    max_depth: int,
+    min_gain: float,
+    weights: np.ndarray | None = None,
+) -> Tree:
+    """Fit boolean labels greedily, and prune each subtree that avoids fewer than ``min_gain`` errors per split.
 
-    Of equally good features the first wins, and a tied or empty leaf is true.
+    The impurity is the root of Gini's (Kearns and Mansour, 1996). It prefers cutting off rows that are all
+    alike to a rough halving, which gives plainer trees. An example counts as often as its whole ``weights`` say.
+    Of equally good features the first wins. Without examples the tree is a leaf that says true.
     """
-    majority = bool(2 * labels.sum() >= len(labels))
-    if not max_depth or (labels == majority).all():
-        return majority
-    cuts = {name: _best_cut(values, labels) for name, values in features.items()}
-    feature = min(cuts, key=lambda name: cuts[name][0])
-    impurity, threshold = cuts[feature]
-    if labels.sum() * (1 - labels.mean()) - impurity < min_gain:
-        return majority
-    low, high = (
-        grow_tree({name: values[side] for name, values in features.items()}, labels[side], max_depth - 1, min_gain)
-        for side in (features[feature] <= threshold, features[feature] > threshold)
-    )
-    return low if low == high else Split(feature, threshold, low, high)
-
-
-def tree_sql(tree: Tree, features: Mapping[str, str]) -> str:
-    """The tree's decision, given SQL for each feature."""
-    if isinstance(tree, bool):
-        return str(tree)
-    low, high = tree_sql(tree.low, features), tree_sql(tree.high, features)
-    return f"IF({features[tree.feature]} <= {tree.threshold!r}D, {low}, {high})"
+    if not len(labels):
+        return 1.0
+    names, thresholds = list(features), [_thresholds(values) for values in features.values()]
+    levels = np.stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(thresholds, features.values())], axis=1)
+    weights, first_cells = np.ones(len(labels)) if weights is None else weights, np.arange(len(names)) * _LEVELS
+
+    def histogram(rows: np.ndarray) -> np.ndarray:
+        """By label, feature and level, the weight of the rows at or below that level."""
+        cells = levels[rows] + first_cells + labels[rows, None] * len(names) * _LEVELS
+        totals = np.bincount(cells.ravel(), np.repeat(weights[rows], len(names)), 2 * len(names) * _LEVELS)
+        return totals.reshape(2, -1, _LEVELS).cumsum(axis=2)
+
+    def grow(rows: np.ndarray, below: np.ndarray, depth: int) -> tuple[Tree, float]:
+        """A subtree, and its expected errors plus the price of its splits."""
+        (false, true), above = below[:, 0, -1].tolist(), below[:, :, -1:] - below
+        leaf = true / (false + true), 2 * false * true / (false + true)
+        divides = (below.sum(axis=0) > 0) & (above.sum(axis=0) > 0)
+        if depth == max_depth or leaf[1] <= min_gain or not divides.any():
+            return leaf
+        impurity = np.where(divides, np.sqrt(below.prod(axis=0)) + np.sqrt(above.prod(axis=0)), np.inf)
+        feature, level = np.unravel_index(impurity.argmin(), impurity.shape)
+        is_low = levels[rows, feature] <= level
+        low, high = rows[is_low], rows[~is_low]
+        of_low = histogram(low) if len(low) < len(high) else below - histogram(high)
+        sides, costs = zip(grow(low, of_low, depth + 1), grow(high, below - of_low, depth + 1))
+        split = Split(names[feature], float(thresholds[feature][level]), *sides), sum(costs) + min_gain
+        return split if split[1] < leaf[1] else leaf
+
+    everything = np.arange(len(labels))
+    return grow(everything, histogram(everything), 0)[0]
+
+
+def chances(tree: Tree, names: Sequence[str], rows: Sequence[Sequence[float]]) -> list[float]:
+    """The leaf that each row reaches, given the names of the features in a row."""
+    places, reached = {name: place for place, name in enumerate(names)}, []
+    for row in rows:
+        node = tree
+        while isinstance(node, Split):
+            node = node.low if row[places[node.feature]] <= node.threshold else node.high
+        reached.append(node)
+    return reached

@@ -1,8 +1,12 @@
-"""Flattening a web page into its blocks of visible text, in one pass that tolerates broken markup."""
+"""Flattening a web page into its blocks of visible text, in one pass that tolerates broken markup.
+
+Nothing that a browser would show is left out here. Which blocks matter is for the classifier to decide.
+"""
 
 import re
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -14,9 +18,7 @@ _BLOCKS = frozenset(
     tbody td tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = frozenset("blockquote p pre".split())
-_BOXES = frozenset("article aside center div footer form header main nav section td".split())
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _RAW_TEXT = "iframe|noembed|noframes|noscript|script|style|textarea|title"
 
@@ -30,26 +32,12 @@ _ENDS_SIBLING = {
     "tr": {"td", "th", "tr"},
 }
 
-# What tags, roles, classes and ids call the parts of a page.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment commentlist
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer form gdpr legal
-    login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo recommended
-    related replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget widgets""".split()
-)
-_HEADER_WORDS = frozenset(["header"])
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-_MAIN_WORDS = frozenset("content main".split())
-
-# Furniture words that also name frames around a whole page, and the least prose that such a frame holds.
-_FRAME_WORDS = frozenset("ad ads form side sidebar widget".split())
-_MIN_FRAMED_PROSE = 50
-
-# How much prose counts for the box around its own, and for a box at the headline.
-_OUTER_WEIGHT, _HEADLINE_WEIGHT = 0.6, 6
-
-_LINK, _HIDDEN, _HEADING, _PARAGRAPH, _FURNITURE, _HEADER, _MAIN, _ARTICLE = (1 << bit for bit in range(8))
+# The part of a page that an element's tag or ARIA role declares.
+_PARTS = {
+    **dict.fromkeys("alertdialog aside complementary contentinfo dialog footer nav navigation search".split(), "aside"),
+    **dict.fromkeys(("banner", "header"), "header"),
+    **{name: name for name in ("article", "form", "main")},
+}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
@@ -60,101 +48,82 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_NOT_A_PART = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S+", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Block(NamedTuple):
-    """A run of text between block-level tags, with what the elements around it say.
+class Opening(NamedTuple):
+    """What a start tag says: the ``part`` of the page that it declares, if any, and its names."""
+
+    tag: str
+    part: str | None = None
+    classes: str = ""
+    id: str = ""
+    is_link: bool = False
+    is_hidden: bool = False
 
-    ``standing`` is -1 in furniture, such as menus and comments. Other blocks have 1, and 1 more for
-    lying in an article or main area but outside its header, for lying inside the box (such as a ``div``)
-    that holds most prose, and for lying directly in that box. The sum shrinks by the share of the page's
-    prose that is marked more clearly: an article is clearer than a main area, and that than no mark.
-    """
+
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element with what it inherits. The blocks from ``first`` up to ``stop`` lie in it."""
+
+    opening: Opening
+    parent: "Element | None" = None
+    block: "Element | None" = None
+    in_link: bool = False
+    is_hidden: bool = False
+    first: int = 0
+    stop: int = 0
+
+
+class Block(NamedTuple):
+    """A run of text between block-level tags, and the element that holds it."""
 
     text: str
     words: int
     link_density: float
-    heading: bool
-    paragraph: bool
-    header: bool
-    standing: float
+    holder: Element
 
 
 @lru_cache(maxsize=4096)
-def _flags(tag: str, attribute_text: str, is_frame: bool) -> int:
-    """What an element says about the text inside it."""
+def _opening(tag: str, attribute_text: str) -> Opening:
     if tag in ("html", "body"):
-        return 0
+        return Opening(tag)
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
-    if tag in _UNSEEN or "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
-        return _HIDDEN
-    if tag in _HEADINGS:
-        return _HEADING
-    if "main" in (tag, attributes.get("role")):
-        return _MAIN
-    names = _NOT_A_PART.sub(" ", " ".join(attributes.get(name, "") for name in ("role", "class", "id", "itemprop")))
-    words = {tag, *map(str.lower, _NAME_PARTS.findall(names))}.difference(_FRAME_WORDS if is_frame else ())
-    parts = ((_FURNITURE, _FURNITURE_WORDS), (_HEADER, _HEADER_WORDS), (_ARTICLE, _ARTICLE_WORDS), (_MAIN, _MAIN_WORDS))
-    part = next((flag for flag, known in parts if not known.isdisjoint(words)), 0)
-    return part | _LINK * (tag == "a" and "href" in attributes) | _PARAGRAPH * (tag in _PROSE)
-
-
-class _Element(NamedTuple):
-    """An open element, with the flags so far, the innermost block's tag, and where its box and furniture begin."""
-
-    tag: str
-    flags: int
-    block: str
-    box: int
-    furniture: int
+    is_hidden = tag in _UNSEEN or "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
+    part, is_link = _PARTS.get(attributes.get("role")) or _PARTS.get(tag), tag == "a" and "href" in attributes
+    return Opening(tag, part, attributes.get("class", ""), attributes.get("id", ""), is_link, is_hidden)
 
 
 class _OpenElements:
-    """The elements around the current place. Boxes are known by their position; their ends and parents are noted."""
+    """The elements around the current place, and all that were ever opened, each after its parent."""
 
-    def __init__(self, frames: Collection[int] = ()):
-        self._stack, self._open, self._frames = [_Element("", 0, "", -1, -1)], Counter(), frames
-        self.box_ends, self.outer_boxes, self._outer_furniture = {}, {}, {}
+    def __init__(self):
+        self.innermost = Element(Opening(""))
+        self.innermost.block = self.innermost
+        self.all, self._open = [self.innermost], Counter()
 
-    @property
-    def innermost(self) -> _Element:
-        return self._stack[-1]
-
-    def start(self, tag: str, attribute_text: str, position: int) -> None:
+    def start(self, tag: str, attribute_text: str) -> None:
         if tag in _BLOCKS:
-            while (block := self.innermost.block) == "p" or block in _HEADINGS or block in _ENDS_SIBLING.get(tag, ()):
-                self.end(block, position)
+            while (block := self.innermost.block.opening.tag) in ("p", *HEADINGS, *_ENDS_SIBLING.get(tag, ())):
+                self.end(block)
         elif tag == "a":
-            self.end(tag, position)
+            self.end(tag)
         if tag in _VOID or (tag == "svg" or self._open["svg"]) and attribute_text.endswith("/"):
             return
-        _, inherited, block, box, furniture = self.innermost
-        own = _flags(tag, attribute_text, position in self._frames)
-        if own & _FURNITURE:
-            self._outer_furniture[position], furniture = furniture, position
-        flags = (inherited & _HIDDEN if tag == "main" else inherited) | own
-        block, box = tag if tag in _BLOCKS else block, position if tag in _BOXES else box
-        self._stack.append(_Element(tag, flags, block, box, furniture))
+        outer, own = self.innermost, _opening(tag, attribute_text)
+        element = Element(own, outer, outer.block, outer.in_link or own.is_link, outer.is_hidden or own.is_hidden)
+        if tag in _BLOCKS:
+            element.block = element
+        self.innermost = element
+        self.all.append(element)
         self._open[tag] += 1
 
-    def end(self, tag: str, position: int) -> None:
+    def end(self, tag: str) -> None:
         closed = None
         while closed != tag and self._open[tag]:
-            closed, _, _, box, _ = self._stack.pop()
+            closed, self.innermost = self.innermost.opening.tag, self.innermost.parent
             self._open[closed] -= 1
-            if closed in _BOXES:
-                self.box_ends[box], self.outer_boxes[box] = position, self.innermost.box
-
-    def furniture_around(self, element: _Element) -> Iterator[int]:
-        """The positions of all furniture that an element lies in."""
-        position = element.furniture
-        while position >= 0:
-            yield position
-            position = self._outer_furniture[position]
 
 
 def _decoded(text: str) -> str:
@@ -164,7 +133,7 @@ def _decoded(text: str) -> str:
     return unescape(_LONG_REFERENCE.sub(lambda found: f"&#{found[1].lstrip('0')[:8] or 0}", text))
 
 
-def _runs(html: str, elements: _OpenElements) -> Iterator[list[tuple[str, _Element]]]:
+def _runs(html: str, elements: _OpenElements) -> Iterator[list[tuple[str, Element]]]:
     """For each block, its stretches of text, each with the element that holds it."""
     run, position = [], 0
     for markup in _MARKUP.finditer(html):
@@ -180,90 +149,30 @@ def _runs(html: str, elements: _OpenElements) -> Iterator[list[tuple[str, _Eleme
             yield run
             run = []
         if is_end:
-            elements.end(tag, position)
+            elements.end(tag)
         else:
-            elements.start(tag, attribute_text, position)
+            elements.start(tag, attribute_text)
     yield [*run, (_decoded(html[position:]), elements.innermost)]
 
 
-class _Text(NamedTuple):
-    """A block before the page as a whole is weighed."""
-
-    holder: _Element
-    words: list[str]
-    link_density: float
-
-    @property
-    def prose(self) -> float:
-        """The number of its words that are neither links nor furniture."""
-        return 0 if self.holder.flags & _FURNITURE else len(self.words) * (1 - self.link_density)
-
-    @property
-    def level(self) -> int:
-        return 2 if self.holder.flags & _ARTICLE else 1 if self.holder.flags & _MAIN else 0
-
-
-def _texts(html: str, elements: _OpenElements) -> Iterator[_Text]:
-    for run in _runs(html, elements):
-        visible = [holder for text, holder in run if not holder.flags & _HIDDEN and text.strip()]
-        if not visible:
-            continue
-        # Furniture in the middle of other text, such as an advert in a span, is no block that could be classified.
-        first = next((holder for holder in visible if not holder.flags & _FURNITURE), visible[0])
-        left_out = _HIDDEN | _FURNITURE & ~first.flags
-        shown = [(text, holder.flags) for text, holder in run if not holder.flags & left_out]
-        words = "".join(text for text, _ in shown).split()
-        linked = sum(len(text.split()) for text, flags in shown if flags & _LINK)
-        yield _Text(first, words, min(1.0, linked / len(words)))
-
-
-def _read_page(html: str) -> tuple[list[_Text], _OpenElements]:
-    """The texts and elements of a page.
-
-    Some sites put everything into a form, or into a box that is named after its sidebar. So if furniture
-    holds the headline and nothing outside looks like an article, it is tried as a mere frame. That
-    reading holds if it at least doubles the prose.
-    """
-    elements = _OpenElements()
-    texts = list(_texts(html, elements))
-    headlines = [text for text in texts if text.holder.block == "h1"]
-    marked = [text for text in texts if text.level] + [text for text in headlines if not text.holder.flags & _HEADER]
-    enclosed = [text for text in headlines if text.holder.flags & _FURNITURE]
-    if not enclosed or any(text.prose for text in marked):
-        return texts, elements
-    framed = _OpenElements(set(elements.furniture_around(max(enclosed, key=lambda text: len(text.words)).holder)))
-    again = list(_texts(html, framed))
-    before, after = (sum(text.prose for text in reading) for reading in (texts, again))
-    return (again, framed) if after >= max(2 * before, _MIN_FRAMED_PROSE) else (texts, elements)
-
-
-def _core_box(texts: list[_Text], outer_boxes: dict[int, int]) -> int:
-    """The box with the most prose. Those of the headline and of the text right after it are favoured."""
-    texts, scores = [text for text in texts if text.prose], Counter({-1: 0})
-    for text in texts:
-        scores[text.holder.box] += text.prose
-        if text.holder.box in outer_boxes:
-            scores[outer_boxes[text.holder.box]] += _OUTER_WEIGHT * text.prose
-    headlines = (place for place, text in enumerate(texts) if text.holder.block == "h1")
-    headline = max(headlines, key=lambda place: (len(texts[place].words), place), default=len(texts))
-    for box in {text.holder.box for text in texts[headline : headline + 2]}:
-        scores[box] *= _HEADLINE_WEIGHT
-    return max(scores, key=scores.get)
+def parsed_page(html: str) -> tuple[list[Block], list[Element]]:
+    """The page's :func:`text_blocks`, and the elements that hold any of them, each after its parent."""
+    elements, blocks = _OpenElements(), []
+    for run in _runs(html.removeprefix("\N{BYTE ORDER MARK}"), elements):
+        shown = [(text, holder) for text, holder in run if not holder.is_hidden]
+        if holders := [holder for text, holder in shown if text.strip()]:
+            words = "".join(text for text, _ in shown).split()
+            linked = sum(len(text.split()) for text, holder in shown if holder.in_link)
+            holder = holders[0] if holders[0] is holders[-1] else holders[0].block
+            holder.first, holder.stop = holder.first if holder.stop else len(blocks), len(blocks) + 1
+            blocks.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), holder))
+    for element in reversed(elements.all):
+        if element.stop and (outer := element.parent):
+            outer.first = min(outer.first, element.first) if outer.stop else element.first
+            outer.stop = max(outer.stop, element.stop)
+    return blocks, [element for element in elements.all if element.stop]
 
 
 def text_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space reduced to single inner spaces."""
-    texts, elements = _read_page(html.removeprefix("\N{BYTE ORDER MARK}"))
-    by_level = [sum(text.prose for text in texts if text.level == level) for level in range(3)]
-    shares = [1 - sum(by_level[level + 1 :]) / (sum(by_level) or 1) for level in range(3)]
-    core = _core_box(texts, elements.outer_boxes)
-    inside = range(core, elements.box_ends.get(core, len(html) + 1))
-
-    def block(text: _Text) -> Block:
-        flags, box = text.holder.flags, text.holder.box
-        points = 1 + bool(text.level and not flags & _HEADER) + (box in inside) + (box == core)
-        standing = -1.0 if flags & _FURNITURE else points * shares[text.level]
-        kinds = (bool(flags & kind) for kind in (_HEADING, _PARAGRAPH, _HEADER))
-        return Block(" ".join(text.words), len(text.words), text.link_density, *kinds, standing)
-
-    return list(map(block, texts))
+    return parsed_page(html)[0]

@@ -4,6 +4,7 @@ Jobs whose real output is bulky report sizes and digests of it, which can be com
 """
 
 from collections.abc import Mapping
+from functools import cache
 from hashlib import sha256
 from importlib.resources import files
 
@@ -19,7 +20,7 @@ from hexloom.llm.jaccard import jaccard_join
 from hexloom.llm.labelled_pages import labelled_pages
 from hexloom.llm.labelled_urls import labelled_urls
 from hexloom.llm.language import identify_languages, learn_profiles
-from hexloom.llm.main_text import extract_main_text, learn_block_tree
+from hexloom.llm.main_text import BlockTree, extract_main_text, learn_block_tree
 from hexloom.llm.manifest import audit_documents
 from hexloom.llm.packing import cut_pieces, place_pieces
 from hexloom.llm.range_join import cosine_join
@@ -50,10 +51,16 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"), "doc_id")
 
 
-def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+@cache
+def default_block_tree(spark: SparkSession) -> BlockTree:
+    """The tree of the built-in labelled pages. It is grown once in a session."""
+    return learn_block_tree(labelled_pages(spark))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str, tree: BlockTree | None = None) -> DataFrame:
     """The main ``text`` of every page, and its length in characters."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
-    extracted = extract_main_text(on_all_cores(pages, "page_id"), learn_block_tree(labelled_pages(spark)))
+    extracted = extract_main_text(on_all_cores(pages, "page_id"), tree or default_block_tree(spark))
     return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
 
 

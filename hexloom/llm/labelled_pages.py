@@ -1,8 +1,9 @@
 """A small table of labelled web pages, for users who have labelled none of their own.
 
 The pages are made up. Each is put together from the parts below, which are labelled by hand, in one of
-four styles of markup: with HTML5 sections, with telling class names, with no hints at all, or with a mix
-of these. The words are filler, since the classifier sees only how many there are and where they stand.
+four styles of markup: with HTML5 sections, with class names and ids, with no hints at all, or with a mix
+of these. Names often mislead, as on real pages: an article, its sections or a frame around it may be called
+like furniture. The words are filler, since the classifier sees little more than how many there are.
 """
 
 import random
@@ -16,7 +17,19 @@ from hexloom.llm.html_blocks import text_blocks
 
 STYLES = ("sections", "classes", "bare", "mixed")
 
-# In a part, {3-9} stands for three to nine words, [...] for a link, and (...)* for two to six repetitions.
+# In a part, {3-9} stands for three to nine words, [...] for a link, and (...)* for one to six repetitions.
+_HEADLINES = (
+    *("<h1>{1-12}</h1>",) * 5,
+    "<h1>{1-3}</h1>",
+    "<h1>[{1-10}]</h1>",
+    "<h1>{0-3} comments {2-6}</h1>",
+    "<h2>{1-10}</h2>",
+    "<h2>{1-4}</h2>",
+    "<h2>[{1-10}]</h2>",
+    "",
+    "",
+)
+_BYLINES = ("<p>{2-8}</p>", "<p>{1-2} [{2-2}] {2-4}</p>", "<p>{12-30}</p>")
 _PARAGRAPHS = (
     "<p>{25-140}</p>",
     "<p>{10-60}</p>",
@@ -25,86 +38,223 @@ _PARAGRAPHS = (
     "<p>{1-5} [{1-3}] {1-6}</p>",
     "<p><b>{2-6}</b> {10-40}<br>{5-30}</p>",
 )
+_SUBHEADINGS = (*("<h2>{1-4}</h2>", "<h2>{1-8}</h2>", "<h3>{1-6}</h3>") * 4, "<h2>{0-2} comments {3-6}</h2>")
 _ARTICLE_INSERTS = (
-    "<h2>{1-8}</h2>",
     "<ul>(<li>{1-16}</li>)*</ul>",
+    "<ol>(<li><p>{5-30}</p></li>)*</ol>",
+    "<ul>(<li>[{1-3}] {5-16}</li>)*</ul>",
+    "<dl>(<dt>{1-3}</dt><dd>{3-25}</dd>)*</dl>",
     "<blockquote>{6-40}</blockquote>",
+    "<blockquote><p>{6-40}</p></blockquote>",
     "<pre>{2-30}</pre>",
+    "<div><pre>{2-30}</pre></div>",
+    '<pre><span class="code-comment">{2-12}</span></pre>',
     "<table>(<tr><td>{1-4}</td><td>{1-4}</td></tr>)*</table>",
     "<figure><img src=a.png><figcaption>{3-14}</figcaption></figure>",
-    "<p>{0-4} [{2-8}]</p>",
-    "<div>{20-90}</div>",
+    "<p>{1-4} [{2-8}]</p>",
+    "<div>{25-90}</div>",
 )
 
-# Furniture: its content, its element in HTML5, and its class name.
+# Furniture: its content, its element in HTML5, and its name.
 _ABOVE = (
     ("<div>[{1-3}]</div><div>{3-8}</div>", "header", "header"),
-    ("<h1>{1-3}</h1><p>{3-9}</p>", "header", "site-header"),
-    ("<ul>(<li>[{1-2}]</li>)*</ul>", "nav", "menu"),
+    ("<h1>{1-3}</h1><p>{3-9}</p>", "header", "masthead"),
+    ("<h1>[{1-3}]</h1><ul>(<li>[{1-2}]</li>)*</ul>", "header", "header"),
+    ("<h1>{1-3}</h1>{0-5}", "header", "header"),
+    ("<h1>[{1-3}]</h1><div>{0-6}</div>", "header", "header"),
+    ("<ul>(<li>[{1-2}]</li><li>[{1-1}]</li>)*</ul>", "nav", "menu"),
+    ("<ul>(<li>[{1-2}]</li>)*<li>{1-2}</li></ul>", "nav", "navigation"),
     ("([{1-2}] | )*", "nav", "breadcrumbs"),
-    ("<p>{12-40} [{1-3}]</p>", "dialog", "cookie-notice"),
+    ("<p>{8-40} [{1-3}]</p>", "dialog", "cookie-notice"),
+    ("{6-30}", "dialog", "cookie"),
     ("<p>{30-90}</p>", "aside", "notice"),
-    ("{4-16}", "aside", "ad"),
+    ("{2-24}", "aside", "ad"),
 )
 _WITHIN = (
-    ("{4-20}", "aside", "advert"),
+    ("{1-20}", "aside", "advert"),
+    ("<p>{8-70}</p>", "aside", "ad"),
     ("<p>{0-8} [{2-8}]</p>", "aside", "promo"),
-    ("<p>{1-3} [{1-3}]</p><div>{2-6}</div>", "header", "post-header"),
-    ("<p>{10-40}</p><label>{1-2}</label>", "form", "newsletter"),
+    ("<p>{6-70}</p><label>{0-2}</label>", "form", "newsletter"),
+    ("<h3>{1-4}</h3><p>{6-20}</p><label>{1-2}</label>", "form", "signup"),
+    ("<h3>{1-3}</h3><ul>(<li>[{3-9}]</li>)*</ul>", "section", "related"),
     ("<ul>(<li>[{3-9}]</li>)*</ul>", "div", "box"),
-    ("(<li>[{1-6}]</li>)*", "ul", "list"),
-    ("{0-1} ([{1-2}] )*", "div", "row"),
+    ("<li>[{1-3}]</li>(<li>[{1-6}]</li>)*", "ul", "list"),
+    ("{0-2} ([{1-2}] )*", "div", "share"),
+    ("{2-9} [{0-2}]", "footer", "footer"),
 )
-_BELOW = (
-    ("<h3>{1-3}</h3>(<div>[{1-2}] {2-4}</div><p>{4-70}</p><div>[{1-1}]</div>)*", "aside", "comments"),
-    ("(<div><b>{1-3}</b><p>{4-120}</p></div>)*", "aside", "comments"),
-    ("(<p>{20-100}</p>)*", "aside", "replies"),
+_BESIDE = (
     ("<h3>{1-3}</h3><ul>(<li>[{3-10}]</li>)*</ul>", "aside", "related"),
     ("<h4>{1-3}</h4><div>{8-40}</div><ul>(<li>[{1-3}] {0-1}</li>)*</ul>", "aside", "sidebar"),
+    ("<h2>{1-2}</h2><p>{8-70}</p>", "aside", "sidebar"),
+    ("<p>{20-80}</p>", "aside", "sidebar"),
+    ("<h1>{1-2}</h1><p>{3-9}</p><label>{0-2}</label>", "form", "login"),
     ("<div>{4-16}</div><label>{1-2}</label>", "form", "signup"),
     ("<p>{6-24}</p>", "div", "box"),
-    ("(<article><h3>[{3-8}]</h3><div>{6-16}</div></article>)*", "aside", "widget"),
+    ("(<article><h3>[{3-8}]</h3><p>{6-24}</p></article>)*", "section", "recommended"),
     ("{4-16} [{1-3}]", "div", "ad"),
 )
-_FOOTER = ("<div>([{1-2}] )*</div><p>{4-22}</p>", "footer", "footer")
+# Furniture that looks more like an article than a short article beside it does.
+_RIVALS = ("<h1>{1-4}</h1><p>{20-120}</p>", "<h2>{1-4}</h2>(<p>{20-60}</p>)*")
+_FOOTERS = (
+    ("<div>([{1-2}] )*</div><p>{4-22}</p>", "footer", "footer"),
+    ("{2-20}", "footer", "copyright"),
+    ("<p>{20-80}</p>", "footer", "footer"),
+)
+_COMMENT_HEADINGS = ("Comments", "12 comments", "{1-1} comments", "{1-2} replies", "3 responses {1-2}", "{1-3}", "", "")
+_THREADS = ("comments", "comments", "replies", "talk")
+_COMMENTS = (
+    "<div>[{1-2}] {2-4}</div><p>{4-70}</p><div>[{1-1}]</div>",
+    "<b>{1-3}</b><p>{4-120}</p>",
+    "<p>{1-5}</p><p>{4-90}</p>[{1-1}]",
+    "<h4>{1-3}</h4><p>{4-70}</p><p>[{1-1}]</p>",
+    "<p><b>{1-2}</b> {4-80} [{0-1}]</p>",
+    "{4-90}",
+)
+
+# Whole pages that have no main text.
+_WITHOUT_ARTICLE = (
+    "<nav><ul>(<li>[{1-2}]</li>)*</ul></nav><footer>{0-20}</footer>",
+    "<div><ul>(<li>[{1-6}]</li>)*</ul></div>",
+    "<aside><h2>{0-3}</h2><p>{5-70}</p></aside><footer><p>{0-40}</p></footer>",
+    "<form><h1>{1-3}</h1><p>{3-8}</p><label>{0-2}</label></form>",
+    "<div><h1>Comments</h1>(<p>{8-100}</p>)*</div>",
+)
+
+# Words that stand in the names of articles too, as their subject or as a note on the layout.
+_MISLEADING = "ad comment comments cookie form header legal menu notice search share side sidebar social widget".split()
+_NEUTRAL = "area block box column inner item layout open page right site theme wrap".split()
+
+
+class _PageMaker:
+    """Makes one page, and notes the markup of its main text."""
+
+    def __init__(self, style: str, chance: random.Random):
+        self.style, self.chance, self.main = style, chance, []
+
+    def sometimes(self, share: float) -> bool:
+        return self.chance.random() < share
 
+    def filled(self, part: str) -> str:
+        def words(limits: re.Match) -> str:
+            start, count = self.chance.randrange(10**6), self.chance.randint(int(limits[1]), int(limits[2]))
+            return " ".join(f"w{number}" for number in range(start, start + count))
 
-def _filled(part: str, chance: random.Random) -> str:
-    def words(limits: re.Match) -> str:
-        return " ".join(f"w{chance.randrange(10**6)}" for _ in range(chance.randint(int(limits[1]), int(limits[2]))))
+        repeated = re.sub(r"\((.*?)\)\*", lambda group: group[1] * self.chance.randint(1, 6), part)
+        return re.sub(r"\{(\d+)-(\d+)}", words, repeated).replace("[", '<a href="/">').replace("]", "</a>")
 
-    repeated = re.sub(r"\((.*?)\)\*", lambda group: group[1] * chance.randint(2, 6), part)
-    return re.sub(r"\{(\d+)-(\d+)}", words, repeated).replace("[", '<a href="/">').replace("]", "</a>")
+    def main_part(self, parts: tuple[str, ...]) -> str:
+        self.main.append(self.filled(self.chance.choice(parts)))
+        return self.main[-1]
+
+    def compound(self, name: str, *extra_words: int) -> str:
+        words = [name, *self.chance.sample(_NEUTRAL, self.chance.choice(extra_words))]
+        return "-".join(self.chance.sample(words, len(words)))
+
+    def misleading(self, share: float, *extra_words: int) -> str:
+        is_given = self.style != "bare" and self.sometimes(share)
+        return self.compound(self.chance.choice(_MISLEADING), *extra_words) if is_given else ""
+
+    def wrapped(self, content: str, element: str, name: str, further_name: str = "", marked: bool = False) -> str:
+        """A part in its box. One that only a mark could tell from main text is ``marked``, or else left out."""
+        mixed = ["sections", "classes", "both", *["bare"] * (not marked)]
+        style = self.chance.choice(mixed) if self.style == "mixed" else self.style
+        if marked and (style == "bare" or style == "sections" and element in ("div", "section")):
+            return ""
+        tag = element if style in ("sections", "both") else "div"
+        names = f"{self.compound(name, 0, 0, 1)} {further_name}" if style in ("classes", "both") else further_name
+        attribute = "id" if len(names.split()) == 1 and self.sometimes(0.3) else "class"
+        return f'<{tag} {attribute}="{names.strip()}">{content}</{tag}>'
+
+    def furniture(self, parts: tuple[tuple[str, str, str], ...], *counts: int) -> str:
+        chosen = self.chance.sample(parts, self.chance.choice(counts))
+        return "".join(
+            self.wrapped(self.filled(content), element, name, marked=parts is _WITHIN and "[" not in content)
+            for content, element, name in chosen
+        )
+
+    def comments(self, in_article: bool = False) -> str:
+        title, level = self.chance.choice(_COMMENT_HEADINGS), self.chance.choice("2334")
+        each = self.wrapped(self.chance.choice(_COMMENTS), self.chance.choice(["article", "div", "div"]), "comment")
+        listed = self.chance.choice([f"({each})*"] * 3 + [f"<ol>(<li>{each}</li>)*</ol>", "(<p>{8-100}</p>)*"])
+        listed = f"({self.chance.choice(_COMMENTS[:4])})*" if self.sometimes(0.15) else listed
+        thread = self.filled(f"<h{level}>{title}</h{level}>{listed}")
+        if re.search("[a-z]", title):
+            return thread if self.sometimes(0.3) else self.wrapped(thread, "section", self.chance.choice(_THREADS))
+        return self.wrapped(thread, "section", "comments", marked=in_article and each not in listed)
+
+    def body(self, in_sections: bool) -> list[str]:
+        parts = []
+        for _ in range(self.chance.choice([1, 1, 2, 3] if in_sections else [1, 1, 2, 3, 4, 7, 12])):
+            if parts and not in_sections and self.sometimes(0.15):
+                parts.append(self.main_part(_SUBHEADINGS))
+            parts.append(self.main_part(_PARAGRAPHS))
+            if self.sometimes(0.25):
+                parts.append(self.main_part(_ARTICLE_INSERTS))
+        parts.insert(self.chance.randint(1, len(parts)), self.furniture(_WITHIN, 0, 0, int(not in_sections), 2))
+        return parts
+
+    def section(self) -> str:
+        content = self.main_part(_SUBHEADINGS) + "".join(self.body(in_sections=True))
+        tag = "div" if self.style == "bare" or self.sometimes(0.25) else "section"
+        if self.sometimes(0.7):
+            return f'<{tag} id="{self.misleading(0.5, 1, 1, 2)}">{content}</{tag}>'
+        return f'<{tag} class="{self.misleading(0.3, 1, 1, 2)}">{content}</{tag}>'
+
+    def article(self) -> str:
+        head = self.main_part(_HEADLINES)
+        head += self.main_part(_BYLINES) if head and self.sometimes(0.25) else ""
+        head = self.wrapped(head, "header", "entry-header") if head and self.sometimes(0.25) else head
+        if self.sometimes(0.18):
+            body = [self.main_part(("<p>{1-12}</p>", "<p>{10-60}</p>", "{1-4}<hr>", *[""] * bool(head)))]
+        elif self.sometimes(0.35):
+            opening = self.body(in_sections=True) if self.sometimes(0.7) else []
+            body = opening + [self.section() for _ in range(self.chance.randint(1, 4))]
+            body += self.body(in_sections=True) if self.sometimes(0.2) else []
+        elif self.sometimes(0.06 if head else 0.3):
+            body = [self.main_part(("{1-12}<hr>", "{5-150}<hr>"))]
+        elif self.sometimes(0.08):
+            body = [self.main_part(("<div>{15-120}</div>", "<div>{40-200}<br>{20-80}</div>")) for _ in range(3)]
+        else:
+            body = self.body(in_sections=False)
+            if per_box := self.chance.choice([0] * 8 + [1, 3]):
+                body = [f"<div>{''.join(group)}</div>" for group in batched(body, per_box)]
+        text = "".join(body) + self.furniture(_WITHIN, 0, 0, 1)
+        text = self.wrapped(text, "div", "content") if self.sometimes(0.4) else text
+        whole = head + text + (self.comments(in_article=True) if self.sometimes(0.2) else "")
+        if self.sometimes(0.12) and self.style in ("bare", "mixed"):
+            return whole
+        element, name = self.chance.choice([("article", "post")] * 3 + [("main", "content"), ("section", "story")])
+        return self.wrapped(whole, element, name, self.misleading(0.35, 0, 1, 1, 1, 2))
+
+    def page(self) -> str:
+        top, bottom = self.furniture(_ABOVE, 0, 1, 2, 3, 4), self.furniture(_FOOTERS, 0, 1, 1, 1)
+        if self.sometimes(0.04):
+            return self.filled(self.chance.choice(_WITHOUT_ARTICLE))
+        middle = self.article() + (self.comments() if self.sometimes(0.35) else "")
+        middle = self.wrapped(middle, "main", "main") if "<main" not in middle and self.sometimes(0.35) else middle
+        left, right = self.furniture(_BESIDE, 0, 0, 0, 0, 1), self.furniture(_BESIDE, 0, 0, 1, 2)
+        if self.sometimes(0.25):
+            top = left = bottom = ""
+        if self.sometimes(0.5 if len(self.main) <= 3 else 0.05):
+            rival = self.filled(self.chance.choice(_RIVALS))
+            right += self.wrapped(rival, "aside", self.chance.choice(["sidebar", "footer", "promo"]), marked=True)
+        columns = left + middle + right
+        if self.sometimes(0.08):
+            above, menu, below = map(self.filled, ["{0-6}", "([{1-2}]<br>)*", "{0-12} [{0-2}]"])
+            columns = f"<table><tr><td>{above}<tr><td>{left or menu}<td>{middle}<td>{right}<tr><td>{below}</table>"
+        if self.sometimes(0.25):
+            columns = self.wrapped(columns, "div", "layout", self.misleading(0.6, 0, 1, 1, 2))
+        frame = self.chance.choice(["div", "form"] + ["body"] * 5)
+        return f"<html><{frame}>{top}{columns}{bottom}</{frame}></html>"
 
 
 def labelled_page(style: str, chance: random.Random) -> tuple[str, list[str]]:
     """A page in one of the :data:`STYLES`, and the blocks of its main text."""
+    maker = _PageMaker(style, chance)
+    return maker.page(), [block.text for block in text_blocks("".join(maker.main))]
+
 
-    def wrapped(content: str, element: str, name: str) -> str:
-        openings = {"sections": element, "classes": f'div class="{name}"', "bare": "div"}
-        opening = openings.get(style) or chance.choice(list(openings.values()))
-        return f"<{opening}>{content}</{opening.split()[0]}>"
-
-    def furniture(parts: list[tuple[str, str, str]]) -> str:
-        return "".join(wrapped(_filled(content, chance), element, name) for content, element, name in parts)
-
-    parts = ["<h1>{1-12}</h1>"]
-    for _ in range(chance.choice([1, 2, 4, 7, 12])):
-        parts += [chance.choice(_PARAGRAPHS), *chance.sample(_ARTICLE_INSERTS, chance.random() < 0.3)]
-    title, *body = main = [_filled(part, chance) for part in parts]
-    body.insert(chance.randint(1, len(body)), furniture(chance.sample(_WITHIN, chance.randint(0, 2))))
-    if per_box := chance.choice([0, 0, 0, 1, 3, len(body)]):
-        body = [f"<div>{''.join(section)}</div>" for section in batched(body, per_box)]
-        body = ["<div>", *body, "</div>"] if chance.random() < 0.4 else body
-    title = wrapped(title, "header", "entry-header") if chance.random() < 0.3 else title
-    outer, name = chance.choice([("article", "post"), ("article", "story"), ("main", "content")])
-    middle = wrapped(title + "".join(body), outer, name) + furniture(chance.sample(_BELOW, chance.randint(0, 3)))
-    middle = wrapped(middle, "main", "main") if outer == "article" and chance.random() < 0.5 else middle
-    top, bottom = furniture(chance.sample(_ABOVE, chance.randint(0, 4))), furniture([_FOOTER] * (chance.random() < 0.8))
-    return f"<html><body>{top}{middle}{bottom}</body></html>", [block.text for block in text_blocks("".join(main))]
-
-
-def labelled_pages(spark: SparkSession, pages_per_style: int = 250, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, pages_per_style: int = 1500, seed: int = 0) -> DataFrame:
     """Pages (``html``) with the blocks of their main text (``main_blocks``); the same ones for the same seed."""
     chance = random.Random(seed)
     pages = [labelled_page(style, chance) for style in STYLES for _ in range(pages_per_style)]

@@ -1,67 +1,103 @@
 """The main text of web pages, by shallow features of their text blocks (Kohlschütter et al., 2010).
 
-A page is flattened into blocks. A decision tree keeps or drops each one by its word count and link
-density, those of its two neighbours, and what the elements around it are called. Only the flattening
-runs in Python; the features and the tree are SQL over each page's array of blocks, so nothing is shuffled.
+A page is flattened into blocks, and a decision tree keeps or drops each one by the measurements of
+:mod:`hexloom.llm.block_features`. Some of those are taken from the block that opens the article, which a
+second, small tree picks beforehand. Both are grown on the same labelled pages, and no rule stands beside them.
+Every page is handled alone, so nothing is shuffled.
 """
 
+from itertools import chain
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from hexloom.llm.decision_tree import Tree, grow_tree, tree_sql
-from hexloom.llm.html_blocks import Block, text_blocks
-from hexloom.llm.tasks import Batches, Columns, map_batches, strings
+from hexloom.llm.block_features import BLOCK_FEATURES, OPENING_FEATURES, Page
+from hexloom.llm.decision_tree import Tree, chances, grow_tree
+from hexloom.llm.tasks import Batches, Columns, flat_values, list_array, map_batches, strings
 
 MAX_TRAINING_BLOCKS = 200_000
 
-_SQL_TYPES = {str: "string", int: "int", float: "double", bool: "boolean"}
-_BLOCK = ", ".join(f"{name} {_SQL_TYPES[kind]}" for name, kind in Block.__annotations__.items())
 
-# The features of ``block``, which is number ``i`` of ``blocks``. A missing neighbour has no words.
-FEATURES = {
-    **{name: f"double(block.{name})" for name in Block._fields if name != "text"},
-    **{
-        f"{side}_{name}": f"coalesce(double(get(blocks, i {step}).{name}), 0D)"
-        for side, step in (("previous", "- 1"), ("next", "+ 1"))
-        for name in ("words", "link_density", "paragraph")
-    },
-}
+class BlockTree(NamedTuple):
+    """The tree that classifies blocks, with the one that finds the ``opening`` block for it."""
+
+    opening: Tree
+    main: Tree
+
+
+def _likeliest_opening(page: Page, opening: Tree) -> int:
+    """The number of a block; of equally likely ones the first."""
+    likely = chances(opening, OPENING_FEATURES, page.opening_features())
+    return likely.index(max(likely))
+
+
+def main_text(html: str, tree: BlockTree) -> str:
+    """The blocks of one page that the tree keeps, joined by one space."""
+    if not (page := Page(html)).blocks:
+        return ""
+    likely = chances(tree.main, BLOCK_FEATURES, page.block_features(_likeliest_opening(page, tree.opening)))
+    return " ".join(block.text for block, chance in zip(page.blocks, likely) if chance >= 0.5)
 
 
-def _flatten(batches: Batches) -> Columns:
+def _examples(html: str, main_blocks: set[str], opening: Tree | None) -> tuple[list[tuple], list[bool]]:
+    """A page's features and labels for the opening tree or, once there is one, for the main tree."""
+    page = Page(html)
+    is_main = [block.text in main_blocks for block in page.blocks]
+    first = is_main.index(True) if any(is_main) else None
+    if opening is None or not page.blocks:
+        return page.opening_features(), [place == first for place in range(len(is_main))]
+    # Seen from furniture, an article would teach the main tree to distrust whatever lies near an opening.
+    found = _likeliest_opening(page, opening)
+    return page.block_features(found if is_main[found] or first is None else first), is_main
+
+
+def _list_examples(batches: Batches, opening: Tree | None) -> Columns:
     for batch in batches:
-        yield *batch.drop_columns(["html"]).columns, [text_blocks(html) for html in strings(batch["html"])]
+        pages = zip(strings(batch["html"]), map(set, batch["main_blocks"].to_pylist()))
+        features, labels = (list(chain(*side)) for side in zip(*(_examples(*page, opening) for page in pages)))
+        if labels:
+            matrix = np.array(features, dtype=np.float32)
+            yield list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]), labels
 
 
-def with_blocks(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` with ``blocks``, an array of :class:`~hexloom.llm.html_blocks.Block`."""
-    schema = StructType(list(pages.drop("html", "blocks").schema)).add("blocks", ArrayType(StructType.fromDDL(_BLOCK)))
-    return map_batches(pages.drop("blocks"), _flatten, schema)
+def _extract(batches: Batches, tree: BlockTree) -> Columns:
+    for batch in batches:
+        yield *batch.drop_columns(["html"]).columns, [main_text(html, tree) for html in strings(batch["html"])]
 
 
 def learn_block_tree(
-    labelled: DataFrame, max_blocks: int = MAX_TRAINING_BLOCKS, max_depth: int = 12, min_gain: float = 4.0
-) -> Tree:
-    """Grow the tree on pages (``html``) whose ``main_blocks`` list the texts of the blocks to keep.
+    labelled: DataFrame, max_blocks: int = MAX_TRAINING_BLOCKS, max_depth: int = 28, min_gain: float = 4.0
+) -> BlockTree:
+    """Grow the trees on pages (``html``) whose ``main_blocks`` list the texts of the blocks to keep.
 
-    At most ``max_blocks`` blocks, sampled by hash, are collected for that. Without any, all text is kept.
+    For each, at most ``max_blocks`` blocks, sampled by hash, are collected. Without any, all text is kept.
     """
-    values = ", ".join(f"{value} AS {name}" for name, value in FEATURES.items())
-    example = f"struct({values}, coalesce(array_contains(main_blocks, block.text), false) AS is_main, block.text)"
-    pages = with_blocks(labelled.where("main_blocks IS NOT NULL").select("html", "main_blocks"))
-    examples = pages.selectExpr(f"inline(transform(blocks, (block, i) -> {example}))")
-    table = examples.orderBy(F.xxhash64(*examples.columns)).limit(max_blocks).drop("text").toArrow()
-    features = {name: table[name].to_numpy() for name in FEATURES}
-    return grow_tree(features, table["is_main"].to_numpy(), max_depth, min_gain)
+    pages = labelled.where("main_blocks IS NOT NULL").select("html", "main_blocks")
+
+    def grown(names: tuple[str, ...], opening: Tree | None) -> Tree:
+        examples = map_batches(pages, _list_examples, "features array<float>, label boolean", opening)
+        table = examples.orderBy(F.xxhash64("features", "label")).limit(max_blocks).toArrow()
+        columns = flat_values(table["features"].combine_chunks())[0].reshape(-1, len(names)).T.copy()
+        features = dict(zip(names, columns))
+        labels = table["label"].to_numpy()
+        # Openings are rare, and a long block that is wrongly kept or dropped does more harm than a short one.
+        weights = 1 + (4 * labels if opening is None else np.minimum(features["words"] // 15, 5))
+        return grow_tree(features, labels, max_depth, min_gain, weights)
+
+    opening = grown(OPENING_FEATURES, None)
+    return BlockTree(opening, grown(BLOCK_FEATURES, opening))
 
 
-def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
+def extract_main_text(pages: DataFrame, tree: BlockTree) -> DataFrame:
     """Replace each row's ``html`` with ``text``: the blocks that the tree keeps, in order, joined by one space.
 
     Character references are decoded, and white space in a block becomes one space. A null or empty page,
-    or one of furniture alone, gives an empty text. Markup that is cut off ends with the page. Each row
-    is handled alone and keeps its other columns, except for any named ``text`` or ``blocks``.
+    or one of furniture alone, gives an empty text. A very long page is read whole, in linear time, and markup
+    that is cut off ends with the page. Repeated rows stay repeated, and an empty table stays empty.
+    Other columns are kept, null or not, except for one named ``text``.
     """
-    kept = f"filter(blocks, (block, i) -> {tree_sql(tree, FEATURES)})"
-    return with_blocks(pages).withColumn("text", F.expr(f"array_join({kept}.text, ' ')")).drop("blocks")
+    rows = pages.drop("text")
+    return map_batches(rows, _extract, StructType(list(rows.drop("html").schema)).add("text", "string"), tree)

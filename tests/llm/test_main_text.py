@@ -4,18 +4,22 @@ import random
 import re
 from collections import Counter
 from html import unescape
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from hexloom.llm.decision_tree import Split, grow_tree
+from hexloom.llm.block_features import BLOCK_FEATURES, OPENING_FEATURES, Page
+from hexloom.llm.decision_tree import Split, chances, grow_tree
 from hexloom.llm.html_blocks import text_blocks
-from hexloom.llm.jobs import page_main_texts
-from hexloom.llm.labelled_pages import labelled_page, labelled_pages
-from hexloom.llm.main_text import extract_main_text, learn_block_tree
+from hexloom.llm.jobs import default_block_tree, page_main_texts
+from hexloom.llm.labelled_pages import labelled_page
+from hexloom.llm.main_text import extract_main_text, learn_block_tree, main_text
+from tests.llm.orderly_pages import orderly_page
 from tests.llm.support import CLASHING, counted, plan, table
+from tests.llm.written_pages import FOOTER, MENU, MISLEADING, SITES, UNSEEN, with_expected, without_names
 
 PAGES = "page_id long, html string"
 STORY = " ".join(["The river rose slowly through the night, and the village moved its boats uphill."] * 4)
@@ -42,7 +46,7 @@ LAYOUTS = [
 
 @pytest.fixture(scope="module")
 def tree(spark):
-    return learn_block_tree(labelled_pages(spark))
+    return default_block_tree(spark)
 
 
 @pytest.mark.parametrize(
@@ -53,7 +57,7 @@ def tree(spark):
         ("<title>t</title><style>p{}</style><SCRIPT>a='</p><p>'</script >b<!-- <p>c --><?x?>d", ["bd"]),
         ("""<a title="a > b" href='>'>link</a><img alt=it's>""", ["link"]),
         ("<div hidden>a<p>b</div><i style='display: none'>c</i><select><option>d</select><svg/>e", ["e"]),
-        ("<p>before <span class=ad>buy</span> after", ["before after"]),
+        ("<p>before <span class=ad>buy</span> after", ["before buy after"]),
         pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \ufffd"], id="references of thousands of digits"),
         ("kept<script>never closed<p>text", ["kept"]),
         ("kept<!-- never closed<p>text", ["kept"]),
@@ -65,9 +69,9 @@ def test_blocks_hold_just_the_visible_text(html, blocks):
 
 
 def test_elements_without_end_tags_do_not_spread_their_names():
-    blocks = text_blocks("<p class=ad>a<p>b <a href=x>c</a><ul><li class=share>d<li>e</ul>")
-    assert [block.standing for block in blocks] == [-1, 3, -1, 3]
-    assert [block.link_density for block in blocks] == [0, 0.5, 0, 0]
+    page = Page("<p class=ad>a<p>b <a href=x>c</a><ul><li class='x share-box'>d<li>e</ul>")
+    assert [row[OPENING_FEATURES.index("furniture_class")] for row in page.opening_features()] == [1, 0, 0.5, 0]
+    assert [block.link_density for block in page.blocks] == [0, 0.5, 0, 0]
 
 
 @pytest.mark.parametrize(
@@ -80,12 +84,70 @@ def test_elements_without_end_tags_do_not_spread_their_names():
     ],
     ids=["short form", "comments alone", "beside an article", "beside a headline"],
 )
-def test_furniture_with_a_headline_of_its_own_is_no_frame(html):
-    assert [block.standing for block in text_blocks(html)[-2:]] == [-1, -1]
+def test_furniture_with_a_headline_of_its_own_is_no_frame(tree, html):
+    assert main_text(html, tree) == " ".join(block.text for block in text_blocks(html)[:-2])
+
+
+class PlainCounts(HTMLParser):
+    """The words and the linked words between block-level tags."""
+
+    def __init__(self, html: str):
+        super().__init__()
+        self.counts, self.in_link = [[0, 0]], False
+        self.feed(html)
+
+    def handle_starttag(self, tag, attributes):
+        self.handle_endtag(tag)
+        self.in_link = tag == "a"
+
+    def handle_endtag(self, tag):
+        self.in_link = False
+        self.counts += [[0, 0]] * (tag not in ("a", "b", "br", "img", "label"))
+
+    def handle_data(self, data):
+        self.counts[-1][0] += len(data.split())
+        self.counts[-1][1] += len(data.split()) * self.in_link
+
+
+def test_the_counts_of_a_block_and_its_neighbours_equal_those_of_a_plain_parser():
+    chance = random.Random(4)
+    for html in (orderly_page("mixed", chance)[0] for _ in range(50)):
+        sizes = [(0, 0), *((words, linked / words) for words, linked in PlainCounts(html).counts if words), (0, 0)]
+        expected = [own + before + after for before, own, after in zip(sizes, sizes[1:], sizes[2:])]
+        rows = Page(html).block_features(0)
+        assert [row[:6] for row in rows] == expected and len(rows[0]) == len(BLOCK_FEATURES)
+
+
+@pytest.mark.parametrize("name", MISLEADING)
+def test_names_and_frames_that_mislead_lose_no_text_and_keep_no_comment(tree, name):
+    for html, expected in map(with_expected, (MISLEADING[name], MENU + MISLEADING[name] + FOOTER)):
+        assert main_text(html, tree) == expected
+
+
+@pytest.mark.parametrize("name", SITES)
+def test_pages_written_by_hand_give_their_exact_text(tree, name):
+    html, expected = with_expected(SITES[name])
+    assert main_text(html, tree) == expected
+
+
+def test_an_article_in_a_form_is_kept_at_every_length(tree):
+    for words in (" ".join(["word"] * count) for count in range(1, 130)):
+        assert main_text(f"<form><article><h1>Flood</h1><p>{words}</article></form>", tree) == f"Flood {words}"
+
+
+@pytest.mark.parametrize("pages", [MISLEADING | SITES, UNSEEN], ids=["known", "unseen"])
+@pytest.mark.parametrize(("change", "least"), [(str, 0.99), (without_names, 0.96)])
+def test_words_of_pages_written_by_hand_are_told_apart_also_without_names(tree, pages, change, least):
+    shared = total = 0
+    for html, expected in map(with_expected, pages.values()):
+        found, wanted = Counter(main_text(change(html), tree).split()), Counter(expected.split())
+        shared, total = shared + (found & wanted).total(), total + (found + wanted).total()
+    assert 2 * shared >= least * total
 
 
 @given(st.lists(st.sampled_from(SCRAPS)).map("".join))
-def test_any_markup_gives_trimmed_blocks(html):
+def test_any_markup_gives_trimmed_blocks(tree, html):
+    assert main_text(html, tree) == " ".join(main_text(html, tree).split())
     assert all(block.text == " ".join(block.text.split()) != "" for block in text_blocks(html))
 
 
@@ -94,10 +156,17 @@ def test_degenerate_markup_takes_linear_time(unit):
     assert len(text_blocks(unit * 100_000)) <= 1
 
 
+@pytest.mark.parametrize("unit", ["<div>x", "<div><h2>x</h2>", "<section><p>x</p></section>"])
+def test_features_of_deep_or_long_pages_take_linear_time(unit):
+    page = Page(unit * 20_000)
+    assert len(page.opening_features()) == len(page.block_features(10_000)) == 20_000
+
+
 def test_a_tree_finds_the_deciding_features():
     words, links = np.repeat([2.0, 30.0], 8), np.tile([0.0, 1.0], 8)
     tree = grow_tree({"words": words, "links": links}, (words > 10) & (links == 0), max_depth=5, min_gain=1)
     assert tree == Split("words", 16.0, False, Split("links", 0.5, True, False))
+    assert chances(tree, ["links", "words"], [(0, 30), (1, 30), (0, 2)]) == [1, 0, 0]
 
 
 def test_the_article_is_found_in_every_layout(spark, tree):
@@ -106,10 +175,16 @@ def test_the_article_is_found_in_every_layout(spark, tree):
     assert [row.text for row in found.collect()] == [EXPECTED] * len(LAYOUTS)
 
 
-@pytest.mark.parametrize(("style", "least"), [("sections", 0.99), ("classes", 0.99), ("bare", 0.9)])
-def test_words_of_held_out_pages_are_told_apart(spark, tree, style, least):
+@pytest.mark.parametrize(
+    ("make", "style", "least"),
+    [
+        *((orderly_page, *bar) for bar in [("sections", 0.99), ("classes", 0.99), ("bare", 0.9)]),
+        *((labelled_page, *bar) for bar in [("sections", 0.97), ("classes", 0.97), ("bare", 0.9)]),
+    ],
+)
+def test_words_of_held_out_pages_are_told_apart(spark, tree, make, style, least):
     chance = random.Random(99)
-    pages = table(spark, [labelled_page(style, chance) for _ in range(200)], "html string, main array<string>")
+    pages = table(spark, [make(style, chance) for _ in range(200)], "html string, main array<string>")
     rows = extract_main_text(pages, tree).collect()
     found = Counter(word for row in rows for word in row.text.split())
     wanted = Counter(word for row in rows for block in row.main for word in block.split())

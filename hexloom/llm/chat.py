@@ -145,7 +145,8 @@ def format_conversations(rows: DataFrame, template: Template = INSTRUCT, part_tu
     the order of ``first_turn``. Of these, only the row with the rejected turn has ``first_misplaced``.
 
     Null texts and roles are empty. Null turn numbers come last, ties are ordered by role and text, and
-    a repeated row is a repeated turn. Rows with a null id form one conversation. Other columns are ignored.
+    a repeated row is a repeated turn. Rows with a null id form one conversation. A very long text is
+    kept whole, an empty table gives no rows, and other columns are ignored.
     """
     if part_turns < 1:
         raise ValueError("A part holds at least one turn")
@@ -164,6 +165,20 @@ def format_conversations(rows: DataFrame, template: Template = INSTRUCT, part_tu
     return emitted.selectExpr("*", "array_join(segments.text, '') AS formatted")
 
 
+def conversation_segments(rows: DataFrame, template: Template = INSTRUCT, part_turns: int = PART_TURNS) -> DataFrame:
+    """The segments of :func:`format_conversations` as rows: ``conv_id``, ``position``, ``text``, ``loss`` and ``valid``.
+
+    Positions count from 0 through the whole conversation, so the result does not depend on ``part_turns``.
+    """
+    parts = stage(format_conversations(rows, template, part_turns).drop("formatted"))
+    sizes = parts.where("NOT whole").selectExpr("conv_id", "first_turn", "size(segments) AS size")
+    earlier = "sum(size) OVER (PARTITION BY conv_id ORDER BY first_turn) - size AS earlier"
+    placed = lookup(parts, sizes.selectExpr("*", earlier), ["conv_id", "first_turn"], "left")
+    return placed.selectExpr("*", "posexplode(segments) AS (place, segment)").selectExpr(
+        "conv_id", "coalesce(earlier, 0) + place AS position", "segment.text", "segment.loss", "valid"
+    )
+
+
 def parsed_turns(formatted: str, template: Template = INSTRUCT) -> str:
     """SQL that reads the turns (``role``, ``text``) back from a formatted text alone."""
     before, after = map(_quoted, template.other.opening.split("{role}"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hexloom.llm.archive_reader import read_index, read_records, with_response_columns
 from hexloom.llm.archive_writer import write_packages
 from hexloom.llm.bpe import ID_BYTES, Vocabulary, decode, encode
-from hexloom.llm.chat import format_conversations
+from hexloom.llm.chat import conversation_digests, conversation_segments
 from hexloom.llm.clustering import assign_clusters, fit_centroids, with_inertia
 from hexloom.llm.jaccard import jaccard_join
 from hexloom.llm.labelled_pages import labelled_pages
@@ -101,8 +101,17 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation in the instruction template, with its loss mask and whether its turns are in a valid order."""
-    return format_conversations(read_table(spark, data_dir, "conversations"))
+    """Every conversation in the instruction template, as one row per segment with its loss flag.
+
+    The key is ``conv_id`` and ``position``, for conversations of any length. ``valid`` is the whole conversation's.
+    """
+    return conversation_segments(read_table(spark, data_dir, "conversations"))
+
+
+def chat_digests(spark: SparkSession, data_dir: str, further_turns: DataFrame | None = None) -> DataFrame:
+    """Digests of what can be read back from every formatted conversation, those of ``further_turns`` included."""
+    turns = read_table(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    return conversation_digests(turns if further_turns is None else turns.unionByName(further_turns))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:

@@ -5,8 +5,9 @@ the edges of words. A document gets the language whose profile is nearest to its
 distance: the sum, over the document's n-grams, of how far each lies from its rank in the language.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from hexloom.functions.sql import named
 from hexloom.llm.arrays import ranges, run_offsets
 from hexloom.llm.tasks import Batches, Columns, map_batches, strings, text_portions
 from hexloom.operators.ordered import top_per_key
-from hexloom.sources.scratch import stage
+from hexloom.sources.scratch import Staged
 
 UNDETERMINED = "und"
 LANGUAGE_NGRAMS = 1000
@@ -28,9 +29,6 @@ DOCUMENT_NGRAMS = 300
 MIN_SCORE = 0.1
 MIN_RELATIVE_SCORE = 0.4
 
-# The score of a shorter text depends too much on its few words to be held against that of others.
-MIN_COMPARED_CHARACTERS = 100
-
 # The most n-grams that all profiles together may have, since they are collected and broadcast.
 MAX_MODEL_NGRAMS = 2_000_000
 
@@ -46,6 +44,13 @@ Profiles = Mapping[str, Sequence[str]]
 Counts = tuple[np.ndarray, np.ndarray]
 
 
+class Languages(NamedTuple):
+    """Profiles, and for each the ``coverage``: the share of a new text's n-grams that it can be expected to list."""
+
+    profiles: Profiles
+    coverage: Mapping[str, float]
+
+
 @cache
 def _alphabet() -> np.ndarray:
     """Each letter's lower case in 16 bits, and ``_`` for other characters. Letters beyond share private-use codes."""
@@ -101,21 +106,39 @@ def _count_by_language(batches: Batches) -> Columns:
         yield languages.dictionary.take(keys >> _OWNER_SHIFT), (keys & _NGRAM_MASK).astype(np.int64), counts
 
 
-def learn_profiles(labelled: DataFrame, size: int = LANGUAGE_NGRAMS) -> dict[str, list[str]]:
-    """For each ``lang``, the ``size`` most frequent n-grams of all its ``text``; equally frequent ones alphabetically.
-
-    Rows with a null language or without letters teach nothing, and repeated rows count each time.
-    """
+def _ngram_totals(labelled: DataFrame) -> DataFrame:
     texts = labelled.where("lang IS NOT NULL").select("lang", "text")
     counts = map_batches(texts, _count_by_language, "lang string, ngram long, uses long")
-    totals = counts.groupBy("lang", "ngram").agg(*named(uses="sum(uses)"))
+    return counts.groupBy("lang", "ngram").agg(*named(uses="sum(uses)"))
+
+
+def _most_used(totals: DataFrame, size: int) -> tuple[dict[str, list[str]], dict[str, int]]:
+    """The profile of each language, and the uses of those of its n-grams that were seen more than once."""
     ranked = top_per_key(totals, ["lang"], "uses DESC, ngram", size)
-    lists = ranked.groupBy("lang").agg(*named(ngrams="sort_array(collect_list(struct(rank, ngram))).ngram"))
+    lists = ranked.groupBy("lang").agg(
+        *named(ngrams="sort_array(collect_list(struct(rank, ngram))).ngram", uses="sum(IF(uses > 1, uses, 0))")
+    )
     most = MAX_MODEL_NGRAMS // size
-    profiles = lists.orderBy("lang").limit(most + 1).collect()
-    if len(profiles) > most:
+    rows = lists.orderBy("lang").limit(most + 1).collect()
+    if len(rows) > most:
         raise ValueError(f"There are more than {most} languages")
-    return {language: [_spelled(key) for key in keys] for language, keys in profiles}
+    return {row.lang: list(map(_spelled, row.ngrams)) for row in rows}, {row.lang: row.uses for row in rows}
+
+
+def learn_profiles(labelled: DataFrame, size: int = LANGUAGE_NGRAMS) -> dict[str, list[str]]:
+    """For each ``lang``, the ``size`` most frequent n-grams of all its ``text``; equally frequent ones alphabetically.
+
+    Rows with a null language or without letters teach nothing, and repeated rows count each time.
+    """
+    return _most_used(_ngram_totals(labelled), size)[0]
+
+
+def learn_languages(labelled: DataFrame, size: int = LANGUAGE_NGRAMS) -> Languages:
+    """The profiles of :func:`learn_profiles` with their coverage, from the same single pass over the texts."""
+    with Staged(_ngram_totals(labelled)) as totals:
+        profiles, listed = _most_used(totals.rows, size)
+        all_uses = totals.rows.groupBy("lang").sum("uses").collect()
+    return Languages(profiles, {language: listed[language] / uses for language, uses in all_uses})
 
 
 def _scores(texts: pa.Array, profiles: Sequence[pd.Index], size: int) -> np.ndarray:
@@ -154,8 +177,9 @@ def identify_languages(
 
     The score runs from 0, no n-gram in the language's profile, to 1, all at the same rank. Ties go to
     the language that sorts first. A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if there are no profiles. Each row is scored alone, without a shuffle. Columns with the two
-    new names are replaced, and ``text`` is dropped unless ``keep_text``.
+    every text if there are no profiles. Each row is scored alone, without a shuffle, and a very long text
+    is counted whole. Repeated rows stay repeated, and an empty table stays empty. Columns with the two new
+    names are replaced, all others are kept, and ``text`` is dropped unless ``keep_text``.
     """
     keys = {name: pd.Index(map(_key, profiles.get(name, ())), np.int64) for name in sorted(profiles or [UNDETERMINED])}
     rows = documents.drop("lang_pred", "score")
@@ -165,23 +189,23 @@ def identify_languages(
 
 
 def keep_identified(
-    documents: DataFrame, profiles: Profiles, min_score: float = MIN_SCORE, min_relative: float = MIN_RELATIVE_SCORE
+    documents: DataFrame,
+    languages: Languages,
+    wanted: Collection[str] | None = None,
+    min_score: float = MIN_SCORE,
+    min_relative: float = MIN_RELATIVE_SCORE,
 ) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` is in one of the languages.
+    """The rows of :func:`identify_languages` whose ``text`` is in a ``wanted`` language, by default in any known one.
 
     A text needs letters and a score of ``min_score``, which rejects scripts that no profile knows. Other
     languages and noise in a known script score higher than that, as high as true text of a language with
-    a large alphabet. So a text that is not very short also needs ``min_relative`` times the median score,
-    in hundredths, of all such texts of its language. Without profiles only letters are asked for.
+    a large alphabet. So it also needs ``min_relative`` times the coverage of its language. That rule is the
+    same for texts of every length, and is applied while they are scored. Without profiles only letters are asked for.
     """
-    if not profiles:
-        return documents.where(F.col("text").rlike(r"\p{L}"))
-    others = F.struct("*").withField("text", F.lit("")).alias("row")
-    scored = identify_languages(documents.select("text", others), profiles)
-    known = stage(scored.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)))
-    is_short = F.length("text") < MIN_COMPARED_CHARACTERS
-    # One row per profile, each from counts of at most 101 different values.
-    usual = known.where(~is_short).groupBy("lang_pred").agg(*named(usual="median(round(score, 2))"))
-    compared = known.join(F.broadcast(usual), "lang_pred", "left")
-    accepted = compared.where(is_short | (F.col("score") >= min_relative * F.col("usual")))
-    return accepted.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    scored = identify_languages(documents, languages.profiles)
+    if not languages.profiles and wanted is None:
+        return scored.where(F.col("text").rlike(r"\p{L}"))
+    names = [name for name in languages.profiles if wanted is None or name in wanted]
+    least = F.lit([max(min_score, min_relative * languages.coverage[name]) for name in names]).cast("array<double>")
+    by_language = F.map_from_arrays(F.lit(names).cast("array<string>"), least)
+    return scored.where(F.col("score") >= by_language[F.col("lang_pred")])

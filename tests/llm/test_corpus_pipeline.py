@@ -4,9 +4,9 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from corpus_pipeline import run
-from hexloom.sources.scratch import shared_folder
-from tests.llm.support import table
+from corpus_pipeline import STAGES, run
+from hexloom.sources.scratch import shared_folder, stage
+from tests.llm.support import CLASHING, table
 from tests.llm.test_bpe import library
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -32,3 +32,15 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.token_ids, "<u4").tolist())
     assert {doc_id: library().decode(own[:-1]) for doc_id, own in ids.items()} == ({} if empty else expected)
     assert len(set(Path(shared_folder(spark)).glob("stage-*")) - staged_before) == 1
+
+
+def test_stages_carry_very_long_texts_null_ids_and_all_columns(spark):
+    long_text, nameless = prose(5, 60_000), prose(6, 50)
+    rows = [(1, long_text, "en", "a", 0), (None, long_text, None, None, None), (None, nameless, "en", None, None)]
+    docs = given = table(spark, rows, DOCUMENTS)
+    for _, apply in STAGES[:-1]:
+        docs = stage(apply(spark, docs, ""))
+        assert docs.columns == [*given.columns, "lang_pred", "score"]
+    assert docs.drop(*CLASHING, "score").orderBy("doc_id").collect() == [(*rows[2], "en"), (*rows[0], "en")]
+    lengths = dict(STAGES[-1][1](spark, docs, "").groupBy("doc_id").sum("length").collect())
+    assert lengths == {own[0]: len(library().encode(own[1], add_special_tokens=False).ids) + 1 for own in rows[::2]}

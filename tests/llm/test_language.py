@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from hexloom.llm.jobs import document_languages, read_table
-from hexloom.llm.language import identify_languages, keep_identified, learn_profiles
+from hexloom.llm.language import Languages, identify_languages, keep_identified, learn_languages, learn_profiles
 from tests.llm.support import CLASHING, DOCUMENTS, counted, plan, table
 
 LABELLED = "text string, lang string"
@@ -42,6 +42,17 @@ def profiles(spark):
     return learn_profiles(table(spark, LESSONS, LABELLED), size=120)
 
 
+@pytest.fixture(scope="module")
+def languages(spark):
+    return learn_languages(table(spark, LESSONS, LABELLED), size=120)
+
+
+def test_coverage_is_the_share_of_ngrams_that_are_listed_and_were_seen_again(spark, profiles, languages):
+    assert languages.profiles == profiles
+    assert learn_languages(table(spark, [("a a a b b c", "x")], LABELLED), size=6).coverage == {"x": 16 / 24}
+    assert learn_languages(table(spark, [("a a a b b c", "x")], LABELLED)).coverage == {"x": 20 / 24}
+
+
 def test_profiles_rank_the_ngrams_of_all_labelled_texts(profiles):
     expected = {name: plain_profile([text for text, lang in LESSONS if lang == name], 120) for name in ("de", "en")}
     assert profiles == expected
@@ -58,13 +69,14 @@ def test_predictions_equal_the_plain_distance(spark, profiles):
     assert plain_prediction(late_turn, profiles, 40)[0] == "de"
 
 
-def test_short_texts_are_rejected_only_without_a_known_script(spark, profiles):
+def test_short_texts_are_rejected_only_without_a_known_script(spark, languages):
     rows = [(1, "the garden"), (None, "Buch"), (3, "Привет 𐐀"), (4, "42"), (5, None)]
     documents = table(spark, rows, DOCUMENTS).selectExpr("*", "'old' AS score")
-    kept = keep_identified(documents, profiles)
-    assert kept.columns == documents.columns
-    assert counted(kept.drop(*CLASHING)) == Counter((*row, "old") for row in rows[:2])
-    assert counted(keep_identified(documents, {}).select("doc_id", "text")) == Counter(rows[:3])
+    kept = keep_identified(documents, languages)
+    assert kept.columns == [*documents.columns[:-1], "lang_pred", "score"]
+    assert counted(kept.drop(*CLASHING, "score")) == Counter([(*rows[0], "en"), (*rows[1], "de")])
+    assert counted(keep_identified(documents, languages, wanted=["de"]).select("doc_id", "text")) == Counter(rows[1:2])
+    assert counted(keep_identified(documents, Languages({}, {})).select("doc_id", "text")) == Counter(rows[:3])
 
 
 def test_noise_and_other_languages_in_a_known_script_are_rejected(spark, data_dir):
@@ -74,18 +86,19 @@ def test_noise_and_other_languages_in_a_known_script_are_rejected(spark, data_di
     strangers = [b64encode(chance.randbytes(1500)).decode(), chance.randbytes(900).hex(), polish * 2]
     letters, weights = [chr(0x4E00 + rank) for rank in range(3000)], [1 / (rank + 100) for rank in range(3000)]
     chance.shuffle(letters)
-    rows = [(-1, text, None) for text in strangers]
+    rows = [(-1, text[:length], None) for text in strangers for length in (90, 99, 100, 101, len(text))]
     rows += [(-2, "".join(chance.choices(letters, weights, k=120)), "large alphabet") for _ in range(200)]
     sample = read_table(spark, data_dir, "documents").where(r"text RLIKE '\\p{L}'").select("doc_id", "text", "lang")
     documents = sample.union(table(spark, rows, f"doc_id long, {LABELLED}").drop(*CLASHING))
-    kept = keep_identified(documents, learn_profiles(documents))
+    kept = keep_identified(documents, learn_languages(documents))
+    assert "Exchange" not in plan(kept) and kept.inputFiles() == documents.inputFiles()
     assert counted(kept.select("doc_id")) == counted(documents.where("doc_id != -1").select("doc_id"))
 
 
-def test_columns_with_dots_in_their_names_are_carried_along(spark, profiles):
+def test_columns_with_dots_in_their_names_are_carried_along(spark, profiles, languages):
     documents = table(spark, [(1, "the garden")], DOCUMENTS).selectExpr("*", "7 AS `text.size`")
     assert identify_languages(documents, profiles).first()["text.size"] == 7
-    assert keep_identified(documents, profiles).collect() == documents.collect()
+    assert keep_identified(documents, languages).drop("lang_pred", "score").collect() == documents.collect()
 
 
 def test_nothing_to_learn_from_or_to_identify(spark, profiles):

@@ -4,6 +4,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder. Its
 result is written as Parquet and read again, so a lost executor never sends work back by a whole stage.
+Every stage turns an empty table into an empty one.
 """
 
 import argparse
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from hexloom.llm.bpe import Vocabulary, encode
 from hexloom.llm.jaccard import drop_near_duplicates
 from hexloom.llm.jobs import END_OF_DOCUMENT, read_table
-from hexloom.llm.language import keep_identified, learn_profiles
+from hexloom.llm.language import keep_identified, learn_languages
 from hexloom.llm.packing import cut_pieces, place_pieces
 from hexloom.llm.repeats import remove_repeats
 from hexloom.llm.tasks import on_all_cores
@@ -23,23 +24,40 @@ from hexloom.sources.scratch import tidily
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn a profile for every labelled language, and drop the documents that have no letters or fit none."""
+    """Learn a profile for every labelled language, and drop the documents that have no letters or fit none.
+
+    So null and empty texts go. A null label teaches nothing, but its document is judged, as is one with a null id.
+    A very long text is scored whole, ties go to the first language by name, and repeated rows stay. All columns
+    are kept, and ``lang_pred`` and ``score`` are added in place of any with those names.
+    """
     docs = on_all_cores(docs, "doc_id")
-    return keep_identified(docs, learn_profiles(docs))
+    return keep_identified(docs, learn_languages(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    A null id counts as the greatest, and of tied or repeated rows one stays. Null and blank texts are copies of
+    nothing. A very long text is compared whole. All columns are kept, whatever their names or nulls.
+    """
     return drop_near_duplicates(on_all_cores(docs, "doc_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove every repeated string of 200 bytes or more, and the documents of which nothing else is left."""
+    """Remove every repeated string of 200 bytes or more, and the documents of which nothing else is left.
+
+    Null and empty texts stay, and ids may be null. No occurrence is spared, so repeated rows lose all their
+    text. A very long text is searched whole. All columns are kept, and ``n_chars`` follows a changed text.
+    """
     return remove_repeats(on_all_cores(docs, "doc_id"), length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece, with its ids and their checksum, its place in a sequence."""
+    """Tokenize the documents and give each piece, with its ids and their checksum, its place in a sequence.
+
+    A null or empty text gives one piece with the end id, and a very long one many full pieces. Repeated rows,
+    null ids and pieces of equal length each get a place of their own. Other columns are ignored.
+    """
     pieces = cut_pieces(encode(on_all_cores(docs, "doc_id"), Vocabulary.load()), END_OF_DOCUMENT)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
 

@@ -13,11 +13,11 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexloom.llm.arrays import run_offsets
+from hexloom.llm.stores import open_store
 from hexloom.llm.tasks import Batches, Columns, map_batches, numbers
 from hexloom.llm.warc_records import GZIP_WINDOW_BITS, parsed_record
 from hexloom.llm.zip_directory import STORED, ArchiveError, content, content_offset, inflated, members, read_range
@@ -38,7 +38,7 @@ _INDEX_SUFFIXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 @contextmanager
 def _opened(uri: str) -> Iterator[pa.NativeFile]:
     """A package for range reads; any damage that is found in it is reported under its address."""
-    system, path = FileSystem.from_uri(uri)
+    system, path = open_store(uri)
     try:
         with system.open_input_file(path) as source:
             yield source
@@ -132,8 +132,13 @@ def read_index(packages: DataFrame) -> DataFrame:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """The :class:`~hexloom.llm.warc_records.Record` of each row of an index."""
-    places = _spread(index.select("package", "position", "length"), "package", f"position div {_STRETCH_BYTES}")
+    """The :class:`~hexloom.llm.warc_records.Record` of each row of an index.
+
+    A row with a null ``package``, ``position`` or ``length`` names no record and gives none. A repeated row gives
+    its record again, a very long record is read whole, an empty index gives no rows, and other columns are ignored.
+    """
+    named = index.select("package", "position", "length").dropna()
+    places = _spread(named, "package", f"position div {_STRETCH_BYTES}")
     return map_batches(places.sortWithinPartitions("package", "position"), _read_records, _RECORDS)
 
 

@@ -15,11 +15,11 @@ from urllib.parse import quote
 from uuid import UUID, uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from hexloom.functions.sql import named, record
+from hexloom.llm.stores import arrow_uri, open_store
 from hexloom.llm.tasks import Batches, Columns, map_batches
 from hexloom.llm.warc_records import IDENTICAL_PAYLOAD, PAGE_ID_FIELD, packed_record, payload_digest
 from hexloom.sources.files import Folder
@@ -106,7 +106,7 @@ def _write_package(target: pa.NativeFile, pages: Iterator[dict], captured_at: da
 
 
 def _write_packages(batches: Batches, folder_uri: str, run: str, captured_at: datetime, max_bytes: int) -> Columns:
-    task, (system, folder) = TaskContext.get(), FileSystem.from_uri(folder_uri)
+    task, (system, folder) = TaskContext.get(), open_store(folder_uri)
     pages = (page for batch in batches for page in batch.to_pylist())
     for number, first in enumerate(pages):
         name = f"{run}-{task.partitionId():05}-{number:04}.wacz"
@@ -159,9 +159,10 @@ def write_packages(
 
     A null html is empty, a null or empty url is ``about:blank``, and characters that no URI may hold are
     percent-encoded. A null id counts as the greatest. A repeated row revisits like any other copy.
-    No rows give no package. Other columns are ignored.
+    A very long page is one record, whole. No rows give no package. Other columns are ignored.
     """
     folder_uri, moment = Folder(pages.sparkSession, folder).uri, (captured_at or datetime.now(UTC)).astimezone(UTC)
+    arrow_uri(folder_uri)  # Refuses an unknown file system before any work is done.
     arguments = folder_uri, uuid4().hex, moment, package_bytes
     planned = _with_originals(pages, min_revisit_bytes)
     return stage(map_batches(planned, _write_packages, "package string, records long", *arguments))

@@ -121,6 +121,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Nothing is added, cut or padded. The string of a special token becomes that token. A null text is
     empty and has no ids. Null ids and repeated rows pass through, and other columns are ignored.
+    A very long text is encoded whole, and an empty table gives no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
@@ -131,7 +132,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The ``doc_id``, ``token_ids`` and decoded ``text`` of each row (``doc_id``, ``token_ids``).
 
     Special tokens are spelled out, unknown ids are skipped, and bytes that are no valid UTF-8 become
-    U+FFFD. Null ``token_ids`` give an empty text. Other columns are ignored.
+    U+FFFD. Null ``token_ids`` give an empty text, and very long ones are decoded whole. Null ids and
+    repeated rows pass through, an empty table gives no rows, and other columns are ignored.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
     tokens = encoded.selectExpr("bigint(doc_id) AS doc_id", "token_ids")

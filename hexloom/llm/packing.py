@@ -73,6 +73,7 @@ def cut_pieces(encoded: DataFrame, end_id: int, capacity: int = SEQUENCE_TOKENS)
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``token_ids``. All pieces but a document's first are full. Null ids are empty, which leaves a piece
     with the end id alone. Null document ids and repeated rows pass through; other columns are ignored.
+    A very long document gives as many pieces as it fills, and an empty table none.
     """
     ended = f"concat(coalesce(token_ids, X''), X'{end_id.to_bytes(ID_BYTES, 'little').hex()}')"
     total, start = f"(length(whole) div {ID_BYTES})", f"greatest(stop - {capacity}, 0)"
@@ -92,7 +93,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
     Every row gets its own place, also if it is repeated or has null ids, and sequences have no gaps.
     Other columns are kept; those with the two new names are replaced. A length that is null or outside
-    1 to ``capacity`` cannot be packed, and gives a null place.
+    1 to ``capacity`` cannot be packed, and gives a null place. An empty table stays empty.
     """
     ordering = named(
         length=f"IF(length BETWEEN 1 AND {capacity}, bigint(length), 0)",
@@ -119,9 +120,13 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of placed pieces: its ``token_ids``, and the ``doc_ids`` and ``offsets`` in it."""
-    ordered = "sort_array(collect_list(struct(offset, doc_id, token_ids)))"
-    return placed.groupBy("sequence_id").agg(
+    """One row per ``sequence_id`` of placed pieces: its ``token_ids``, and the ``doc_ids`` and ``offsets`` in it.
+
+    A piece without a place belongs to no sequence, null ``token_ids`` are empty, and a null document id is listed
+    as null. An empty table gives no rows, and other columns are ignored.
+    """
+    ordered = "sort_array(collect_list(struct(offset, doc_id, coalesce(token_ids, X'') AS token_ids)))"
+    return placed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(
         *named(
             token_ids=f"aggregate({ordered}.token_ids, X'', (before, ids) -> concat(before, ids))",
             doc_ids=f"{ordered}.doc_id",

@@ -189,7 +189,8 @@ def find_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_excerp
     (``start`` and exclusive ``end``, in bytes) and the remaining bytes, ``kept``. No occurrence is spared.
 
     A null text is empty. Repeated rows are repeats of each other. Ids may be null, and other columns
-    are ignored. No task sorts a bucket of more than ``bucket_excerpts`` excerpts.
+    are ignored. A very long text is searched whole, and an empty table gives no rows. No task sorts a
+    bucket of more than ``bucket_excerpts`` excerpts.
     """
     kept = let("whole", "data", _outside("spans"))
     found = _with_spans(documents, min_bytes, bucket_excerpts)

@@ -140,7 +140,7 @@ def top_inner_products(
 
     Rows with a null anywhere, a non-finite weight, a term listed twice or arrays of unequal length take
     no part. A repeated query is answered once, and different queries under one id share one list. A
-    repeated candidate takes a rank each time. Other columns are ignored.
+    repeated candidate takes a rank each time. If either side is empty, so is the result. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

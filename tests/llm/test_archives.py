@@ -16,6 +16,7 @@ from pyspark.errors import PythonException
 from hexloom.llm.archive_reader import list_packages, read_index, read_records
 from hexloom.llm.archive_writer import write_packages
 from hexloom.llm.jobs import archived_pages
+from hexloom.llm.stores import arrow_uri
 from hexloom.llm.warc_records import packed_record, parsed_record, payload_digest
 from hexloom.llm.zip_directory import ArchiveError, content, content_offset, members
 from tests.llm.support import counted, table
@@ -160,3 +161,17 @@ def test_odd_rows_make_the_round_trip(spark, tmp_path, empty):
 def test_the_sample_makes_the_round_trip(spark, data_dir, sample_rows):
     pages = [tuple(page.values()) for page in sample_rows("pages")]
     assert counted(archived_pages(spark, data_dir)) == plain_records(pages)
+
+
+def test_schemes_of_hadoop_are_translated_or_refused():
+    assert arrow_uri("s3a://made-up/a.blob.wacz") == "s3://made-up/a.blob.wacz"
+    assert arrow_uri("wasbs://box@made-up.blob.core.windows.net/a") == "abfss://box@made-up.dfs.core.windows.net/a"
+    assert [arrow_uri(uri) for uri in ("file:/a", "/a:b")] == ["file:/a", "/a:b"]
+    with pytest.raises(ValueError, match="not at ftp:"):
+        arrow_uri("ftp://made-up/a")
+
+
+def test_index_rows_with_nulls_give_no_record_and_repeated_ones_give_it_again(spark, tmp_path):
+    index = read_index(write_packages(table(spark, [(1, "http://a.test/", "page")], PAGES), str(tmp_path)))
+    odd = index.selectExpr("package", "explode(array(position, position, NULL)) AS position", "length")
+    assert [row.payload for row in read_records(odd).collect()] == [b"page"] * 2

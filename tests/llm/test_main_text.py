@@ -196,7 +196,7 @@ def test_odd_rows(spark, tree):
     rows = [(1, None), (2, ""), (3, f"<nav>{LINKS}"), (None, LAYOUTS[0]), (None, LAYOUTS[0]), (4, long_page)]
     found = extract_main_text(table(spark, rows, PAGES).selectExpr("*", "1 AS text", "2 AS blocks"), tree)
     expected = [(1, ""), (2, ""), (3, ""), (None, EXPECTED), (None, EXPECTED), (4, " ".join([STORY] * 5000))]
-    assert counted(found.drop(*CLASHING)) == Counter(expected)
+    assert counted(found.where("blocks = 2").drop(*CLASHING, "blocks")) == Counter(expected)
     assert extract_main_text(table(spark, [], PAGES), tree).collect() == []
     assert learn_block_tree(table(spark, [], "html string, main_blocks array<string>")) is True
 

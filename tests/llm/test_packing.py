@@ -98,3 +98,10 @@ def test_job_packs_every_token_once_and_as_tightly_as_plain_best_fit(spark, data
     assert Counter(tuple(row[:5]) for row in found) == expected
     places = [(row.sequence_id, row.offset, row.length) for row in found]
     assert fills(places) == plain_best_fit([row.length for row in found], 1024)
+
+
+def test_pieces_without_a_place_form_no_sequence(spark):
+    rows = [(0, 0, None, packed([7])), (0, 1, 2, None), (None, None, 3, packed([9]))]
+    placed = table(spark, rows, f"sequence_id long, offset long, {ENCODED}")
+    assert assemble_sequences(placed).collect() == [(0, packed([7]), [None, 2], [0, 1])]
+    assert assemble_sequences(placed.limit(0)).collect() == []

@@ -5,7 +5,9 @@ from above, and the pairs that pass are intersected as sorted arrays. Tiling the
 quadratic, so tiles are laid only where a link is possible:
 
 1. Documents with equal sets become one node.
-2. Similar sets share one of their rarest shingles, so nodes that do are put into a common cell.
+2. Similar sets share one of their rarest shingles, so nodes that do are put into a common cell. In the
+   smaller set it lies very early, so nodes in which it lies later need not meet. That keeps apart the pages
+   that share a template but too little else.
 3. These cells are tiled with signatures alone. The pairs that pass connect the nodes into families.
 4. Each family is tiled with its whole sets. A pair meets exactly once, so links can be counted.
 
@@ -24,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from hexloom.functions.sql import named
-from hexloom.llm.arrays import run_offsets
+from hexloom.llm.arrays import ranges, run_offsets
 from hexloom.llm.identity import keyed
 from hexloom.llm.shared_keys import Sightings, keep_shared
 from hexloom.llm.shingles import Threshold, bitmap, narrowed, overlaps, shingle_sets
@@ -110,12 +112,13 @@ def _sign(batches: Batches, width: int, threshold: Threshold, commonness: Broadc
         yield batch["key"], batch["doc_id"], *zip(*map(signed, _sets_of(batch, width)))
 
 
-def _post_prefixes(batches: Batches) -> Columns:
+def _post_prefixes(batches: Batches, threshold: Threshold) -> Columns:
     sightings = Sightings()
     for batch in batches:
         data, offsets = flat_bytes(batch["prefix"])
-        shingles = data.view(np.int64)
-        yield shingles, np.repeat(*numbers(batch, "node"), np.diff(offsets) // 8), sightings.of(shingles)
+        shingles, lengths, (nodes, sizes) = data.view(np.int64), np.diff(offsets) // 8, numbers(batch, "node", "size")
+        early = ranges(0, lengths) < np.repeat(threshold.early_length(sizes), lengths)
+        yield shingles, np.repeat(nodes, lengths), early, sightings.of(shingles)
 
 
 def _list_shingles(batches: Batches, width: int) -> Columns:
@@ -153,29 +156,32 @@ def _compare_tiles(batches: Batches, threshold: Threshold, count_links: bool) ->
             yield _compare_band(batch[start:stop], threshold, count_links).columns()
 
 
-def _neighbourhoods(nodes: DataFrame, prefixes: DataFrame) -> Staged:
-    """Cells (``label``) such that any two nodes whose prefixes overlap are together in at least one.
+def _neighbourhoods(nodes: DataFrame, prefixes: DataFrame, threshold: Threshold) -> Staged:
+    """Cells (``label``) such that any two similar nodes are together in one, and not both as ``visiting``.
 
-    The holders of a shingle join the cell of the first among them. Near copies share hundreds of
-    shingles, but mostly with the same first holder, so a node lands in few cells.
+    The holders of a shingle join the cell of the first that has it early, and those that do not only visit it.
+    Near copies share hundreds of shingles, but mostly with the same first holder, so a node lands in few cells.
     """
     chosen = prefixes.join(nodes, "node", "left_semi").sortWithinPartitions("node")
-    postings = map_batches(chosen, _post_prefixes, "shingle long, node long, sighting byte")
+    postings = map_batches(chosen, _post_prefixes, "shingle long, node long, early boolean, sighting byte", threshold)
     with Staged(keep_shared(postings, "shingle", "node")) as shared:
-        led = with_group_totals(shared.rows, ["shingle"], "node", label=("min", "xxhash64(node)"))
-        cells = led.groupBy("node").agg(*named(labels="collect_set(label)")).join(nodes, "node")
-        return Staged(cells.selectExpr("explode(labels) AS label", "node", "n_shingles", "band"))
+        first_early = "min", "IF(early, xxhash64(node), NULL)"
+        led = with_group_totals(shared.rows, ["shingle"], "node", having="label IS NOT NULL", label=first_early)
+        labels = named(labels="collect_set(label)", homes="collect_set(IF(early, label, NULL))")
+        cells = led.groupBy("node").agg(*labels).join(nodes, "node").selectExpr("*", "explode(labels) AS label")
+        visiting = "NOT array_contains(homes, label) AS visiting"
+        return Staged(cells.selectExpr("label", "node", "n_shingles", "band", visiting))
 
 
 def _join_cells(
     cells: DataFrame, payloads: DataFrame, threshold: Threshold, block_rows: int, count_links: bool = False
 ) -> DataFrame:
-    """The linked groups within cells. A node is at home in its own size band and a guest in the one below."""
+    """The linked groups in cells. A node is at home in its own size band, unless it is ``visiting``, and a guest below."""
     members = cells.selectExpr(
         "label",
         "node",
         f"greatest(1, n_shingles / {_SHINGLES_PER_ROW}) / {block_rows} AS share",
-        "stack(2, band, false, band - 1, true) AS (band, guest)",
+        "stack(2, band, visiting, band - 1, true) AS (band, guest)",
     )
 
     def compare(seated: DataFrame) -> DataFrame:
@@ -204,7 +210,8 @@ def _linked_documents(
         totals = {"node": ("min", "number"), "copies": ("count", "1")}
         classes = stage(with_group_totals(thin, ["digest"], "number", **totals).drop("digest"))
         nodes = classes.where("number = node AND n_shingles > 0")
-        cells = _neighbourhoods(nodes, numbered.rows.selectExpr("number AS node", "prefix"))
+        prefixes = numbered.rows.selectExpr("number AS node", "n_shingles AS size", "prefix")
+        cells = _neighbourhoods(nodes, prefixes, threshold)
     with cells:
         families = _join_cells(cells.rows, nodes.select(*described), threshold, block_rows)
 
@@ -212,7 +219,7 @@ def _linked_documents(
         their_texts = texts.join(related.rows, "key").dropDuplicates(["key"]).select(*described, "text")
         schema = "node long, copies long, n_shingles long, signature binary, shingles binary"
         sets = map_batches(their_texts, _list_shingles, schema, width)
-        groups = _join_cells(related.rows, sets, threshold, block_rows, count_links)
+        groups = _join_cells(related.rows.selectExpr("*", "false AS visiting"), sets, threshold, block_rows, count_links)
     return with_components(classes.select("key", "doc_id", "n_shingles", "node", "copies"), "doc_id", groups)
 
 
@@ -231,7 +238,8 @@ def jaccard_join(
     A tile holds about twice ``block_rows`` sets, and fewer if they are large.
 
     A null or blank text has no shingles and links with nothing. Repeated rows link like any copies. A
-    row with a null id takes part but never names a component. Other columns are ignored.
+    row with a null id takes part but never names a component. A very long text is shingled whole, an empty
+    table gives no rows, and other columns are ignored.
     """
     linked = _linked_documents(keyed(documents), shingle_words, min_similarity, count_links, block_rows)
     return linked.select("doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []))

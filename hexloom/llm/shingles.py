@@ -86,6 +86,11 @@ class Threshold:
         least_overlap = -(-size * self.ratio.numerator // self.ratio.denominator)
         return size - least_overlap + 1
 
+    def early_length(self, size: np.ndarray) -> np.ndarray:
+        """In the smaller of the two sets, that shingle is even among the first so many (Xiao et al., 2011)."""
+        least_overlap = -(-2 * size * self.ratio.numerator // (self.ratio.numerator + self.ratio.denominator))
+        return size - least_overlap + 1
+
     @cached_property
     def _band_floors(self) -> np.ndarray:
         floors, growth = [1], max(1 / self.ratio, Fraction(9, 8))

@@ -109,16 +109,19 @@ def connecting_links(members: DataFrame, cell: Sequence[str], compare: Callable[
 
     The tiles of a cell grow with the square of its size. So in a crowded cell one block of members meets
     all others first, which connects most of a crowd of near copies. The largest component of each such
-    cell then become its guests: they still meet every other member, but no longer each other.
+    cell then become its guests, if they are more than it has: they still meet every other member, but no
+    longer each other.
     """
-    sizes = members.groupBy(*cell).agg(*named(blocks="ceil(sum(least(share, 1)))"))
-    with Measured(sizes.where(f"blocks > {_CROWDED_BLOCKS}")) as crowded:
+    sizes = members.groupBy(*cell).agg(
+        *named(blocks="ceil(sum(least(share, 1)))", home_share="sum(IF(guest, 0, share))", visitors="count_if(guest)")
+    )
+    with Measured(sizes.where(f"blocks > {_CROWDED_BLOCKS} AND home_share > 1")) as crowded:
         if not crowded.metrics["size"]:
             return compare(members)
         crowds = lookup(members, broadcast_if_small(crowded.rows), cell)
         probed = linked_groups(compare(crowds.withColumn("guest", F.expr("pmod(xxhash64(node), blocks) != 0"))))
         known = probed.selectExpr("node", "label AS root", "n_links")
-        counted = lookup(crowds, known, ["node"]).groupBy(*cell, "root").count()
+        counted = lookup(crowds, known, ["node"]).groupBy(*cell, "visitors", "root").count().where("count > visitors")
         with Measured(counted.groupBy(*cell).agg(*named(largest="max_by(root, count)"))) as cores:
             placed = lookup(lookup(members, broadcast_if_small(cores.rows), cell, "left"), known, ["node"], "left")
             seated = stage(placed.withColumn("guest", F.expr("IF(largest IS NULL, guest, root <=> largest)")))

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from hexloom.llm import jaccard
 from hexloom.llm.jaccard import drop_near_duplicates, jaccard_join
 from hexloom.llm.jobs import near_duplicate_documents
 from hexloom.llm.shared_keys import ALONE, FIRST, LATER, Sightings
@@ -73,6 +74,25 @@ def test_similar_sizes_lie_in_neighbouring_bands(ratio):
     assert all(threshold.band(int(size / ratio)) - threshold.band(size) <= 1 for size in range(1, 5000))
 
 
+@pytest.mark.parametrize("ratio", [Fraction(1, 3), Fraction(4, 5), Fraction(1)])
+def test_similar_sets_share_a_shingle_that_is_early_in_the_smaller_one(ratio):
+    threshold = Threshold(ratio)
+    for small, large in ((small, large) for large in range(1, 70) for small in range(1, large + 1)):
+        for common in (common for common in range(1, small + 1) if threshold.is_met(common, small + large)):
+            assert small - common < threshold.early_length(small) and large - common < threshold.prefix_length(large)
+
+
+def test_pages_that_share_only_a_template_take_no_seat_in_any_tile(spark, monkeypatch):
+    chance, seats, tiled = random.Random(8), [], jaccard.tiled
+    monkeypatch.setattr(jaccard, "tiled", lambda *given: seats.append(tiled(*given).count()) or tiled(*given))
+    template = made_up_words(chance, 170)
+    texts = [" ".join(template + made_up_words(chance, 30)) for _ in range(4000)]
+    rows = list(enumerate(texts + [f"{text} more" for text in texts[:50]]))
+    found = jaccard_join(table(spark, rows, DOCUMENTS), count_links=False).where("doc_id != component_id")
+    assert sorted((row.doc_id, row.component_id) for row in found.collect()) == [(4000 + n, n) for n in range(50)]
+    assert max(seats) <= 4 * 50
+
+
 def test_a_task_announces_a_frequent_key_once():
     sightings = Sightings()
     assert sightings.of(np.array([7, 1, 7, 7])).tolist() == [FIRST, ALONE, LATER, LATER]

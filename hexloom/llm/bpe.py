@@ -27,7 +27,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_BYTES = 4
 
 _ID_TYPE = np.dtype("<u4")
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
 
 # The bytes that byte-level vocabularies write as themselves; the others take the characters from U+0100 on.
 _PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])

@@ -54,6 +54,8 @@ def map_batches(frame: DataFrame, kernel: Callable[..., Columns], schema: str |
                 for column, field in zip(columns, fields, strict=True)
             ]
             yield pa.record_batch(arrays, names=fields.names)
+        # Workers are reused, and would hold on to the most that any kernel ever took.
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = kernel.__name__.lstrip("_")
     # Spark looks the input columns up by name, and would take a dot in one for a field of a struct.

@@ -1,15 +1,16 @@
 """An exact cosine self-join of embeddings, as a range join in a metric space.
 
 Between vectors scaled to length one, a least cosine is a greatest distance ``r``. Every vector is at
-home in the cell of its nearest pivot. By the triangle inequality, a vector can be within ``r`` of one
-from another cell only if that cell's pivot is at most ``2r`` farther from it than its own. It then
-visits that cell as a guest, and all cells are joined independently.
+home in the cell of its nearest pivot. It also visits, as a guest, the cells in which the triangle
+inequality leaves room for a partner (see :mod:`hexloom.llm.pivots`), and all cells are joined independently.
 
 The gain depends on the data. Clustered vectors visit few cells. Vectors that are spread evenly over
-many dimensions visit about half of them, and the join then costs as much as comparing all blocks.
+many dimensions visit about half of them, and the join then compares all pairs. For such data the cells
+are made as large as a task can hold, so that each vector is at least copied as rarely as possible.
 """
 
 import math
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hexloom.functions.sql import named
 from hexloom.llm.arrays import ranges
+from hexloom.llm.pivots import Pivots, fit_pivots
 from hexloom.llm.tasks import Batches, Columns, flat_values, map_batches, numbers, whole_groups
 from hexloom.llm.tiles import BLOCKS, LINK_SUMMARY, LinkSummary, linked_groups, tiled, with_components
 from hexloom.operators.joins import union_all, with_group_totals
@@ -28,11 +30,11 @@ from hexloom.sources.scratch import Staged
 MIN_COSINE = 0.95
 CELL_ROWS = 4096
 
-# Bounds on the pivots, which are broadcast: on their number, and on their components together (32 MiB).
-_MAX_PIVOTS, _MAX_PIVOT_COMPONENTS = 1 << 14, 1 << 22
-_BLOCK_COMPONENTS = 1 << 20
+# Bounds on the number of pivots, which are broadcast, and on the components of the sample that they come from (32 MiB).
+_MAX_PIVOTS, _MAX_SAMPLE_COMPONENTS = 1 << 14, 1 << 22
+_SAMPLE_PER_PIVOT, _MIN_LARGE_CELLS = 32, 4
+_BLOCK_COMPONENTS = 1 << 21
 _PRODUCTS_AT_ONCE = 1 << 20
-_DISTANCE_SLACK = 1e-6
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -47,19 +49,24 @@ def _directions(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _assign_cells(batches: Batches, pivots: Broadcast, radius: float) -> Columns:
-    count, width = pivots.value.shape
-    cells, step = np.arange(count), max(1, _PRODUCTS_AT_ONCE // max(count, width))
+def _with_directions(batches: Batches, pivots: Pivots) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    step, width = max(1, _PRODUCTS_AT_ONCE // max(pivots.directions.shape)), pivots.directions.shape[1]
     for part in (batch[start : start + step] for batch in batches for start in range(0, batch.num_rows, step)):
-        cosines = _directions(_matrix(part["vector"], width)) @ pivots.value.T
-        distances = np.sqrt(np.maximum(2 - 2 * cosines, 0))
-        home = distances.argmin(axis=1, keepdims=True)
-        near = distances <= distances.min(axis=1, keepdims=True) + 2 * radius + _DISTANCE_SLACK
-        # Of two cells only one receives the other's vectors. Which one alternates, to even out the load.
-        receives = (cells < home) == ((cells + home) % 2 == 0)
-        rows, visited = np.nonzero((near & receives) | (cells == home))
+        yield part, _directions(_matrix(part["vector"], width))
+
+
+def _measure_cells(batches: Batches, pivots: Broadcast) -> Columns:
+    radii = np.full(len(pivots.value.radii), -np.inf)
+    for _, directions in _with_directions(batches, pivots.value):
+        np.maximum.at(radii, *pivots.value.possible_homes(directions))
+    yield np.flatnonzero(radii >= 0), radii[radii >= 0]
+
+
+def _assign_cells(batches: Batches, pivots: Broadcast, reach: float) -> Columns:
+    for part, directions in _with_directions(batches, pivots.value):
+        rows, cells, is_guest = pivots.value.seats(directions, reach)
         nodes, dimensions = numbers(part, "node", "dimensions")
-        yield nodes[rows], dimensions[rows], visited, visited != home[rows, 0]
+        yield nodes[rows], dimensions[rows], cells, is_guest
 
 
 def _join_tile(tile: pa.RecordBatch, min_cosine: float) -> LinkSummary:
@@ -88,13 +95,29 @@ def _join_tiles(batches: Batches, min_cosine: float) -> Columns:
 
 
 def cell_members(nodes: DataFrame, min_cosine: float, cell_rows: int) -> DataFrame:
-    """The cells (``node``, ``dimensions``, ``cell``, ``guest``) of distinct vectors; pivots are a sample by hash."""
+    """The cells (``node``, ``dimensions``, ``cell``, ``guest``) of distinct vectors, and their ``share`` of a block.
+
+    The pivots are fitted on a bounded sample by hash, which decides only how often vectors are copied. The
+    radii, on which exactness depends, are measured on all vectors.
+    """
     size, width = nodes.agg(*named(size="count(*)", width="coalesce(max(dimensions), 1)")).first()
-    count = max(1, min(math.ceil(size / cell_rows), _MAX_PIVOTS, _MAX_PIVOT_COMPONENTS // width))
-    sample = nodes.orderBy(F.xxhash64("vector")).limit(count).select("vector").toArrow()["vector"].combine_chunks()
-    pivots = nodes.sparkSession.sparkContext.broadcast(_directions(_matrix(sample, width)))
+    reach, most_rows = math.sqrt(2 - 2 * min_cosine), max(1, _MAX_SAMPLE_COMPONENTS // width)
+    count = max(1, min(math.ceil(size / cell_rows), _MAX_PIVOTS, most_rows))
+    drawn = nodes.orderBy(F.xxhash64("vector")).limit(min(_SAMPLE_PER_PIVOT * count, most_rows)).select("vector")
+    sample = _directions(_matrix(drawn.toArrow()["vector"].combine_chunks(), width)) if size else np.ones((1, 1))
+
+    pivots, few = fit_pivots(sample, count), max(_MIN_LARGE_CELLS, math.ceil(1.25 * size * width / _BLOCK_COMPONENTS))
+    # Even without any pruning, a vector visits only half of the other cells.
+    if few < count and pivots.mean_seats(sample, reach) > (few + 1) / 2:
+        pivots, cell_rows = fit_pivots(sample, few), math.ceil(size / few)
+
+    context, radii = nodes.sparkSession.sparkContext, np.full(len(pivots.radii), -np.inf)
+    measured = map_batches(nodes.select("vector"), _measure_cells, "cell int, radius double", context.broadcast(pivots))
+    for cell, radius in measured.groupBy("cell").max("radius").collect():
+        radii[cell] = radius
     schema = "node long, dimensions int, cell int, guest boolean"
-    return map_batches(nodes, _assign_cells, schema, pivots, math.sqrt(2 - 2 * min_cosine))
+    members = map_batches(nodes, _assign_cells, schema, context.broadcast(pivots._replace(radii=radii)), reach)
+    return members.selectExpr("*", f"greatest(dimensions / {_BLOCK_COMPONENTS}, 1 / {2 * cell_rows}) AS share")
 
 
 def cosine_join(embeddings: DataFrame, min_cosine: float = MIN_COSINE, cell_rows: int = CELL_ROWS) -> DataFrame:
@@ -106,7 +129,7 @@ def cosine_join(embeddings: DataFrame, min_cosine: float = MIN_COSINE, cell_rows
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     neither do vectors of different lengths. Repeated rows link like any copies. A row with a null id
-    takes part but never names a component. Other columns are ignored.
+    takes part but never names a component. An empty table gives no rows, and other columns are ignored.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("A cosine lies between -1 and 1")
@@ -121,8 +144,7 @@ def cosine_join(embeddings: DataFrame, min_cosine: float = MIN_COSINE, cell_rows
     nodes = classes.where("number = node").selectExpr("node", "copies", "vector", "size(vector) AS dimensions")
 
     with Staged(cell_members(nodes, min_cosine, cell_rows)) as members:
-        share = f"greatest(dimensions / {_BLOCK_COMPONENTS}, 1 / {2 * cell_rows}) AS share"
-        tiles = tiled(members.rows.selectExpr("*", share), ["cell", "dimensions"], nodes.drop("dimensions"))
+        tiles = tiled(members.rows, ["cell", "dimensions"], nodes.drop("dimensions"))
         groups = linked_groups(map_batches(tiles, _join_tiles, LINK_SUMMARY, min_cosine))
 
     linked = with_components(classes.select("vec_id", "node", "copies"), "vec_id", groups)

@@ -51,6 +51,27 @@ def test_vectors_visit_only_the_cells_near_them(spark):
     assert len(members) < 1.3 * len(circle)
 
 
+def as_nodes(spark, vectors: np.ndarray):
+    rows = [(node, 1, vector, len(vector)) for node, vector in enumerate(vectors.tolist())]
+    return spark.createDataFrame(rows, "node long, copies long, vector array<double>, dimensions int")
+
+
+def test_clustered_vectors_of_many_dimensions_are_hardly_copied_and_lose_no_link(spark):
+    chance = np.random.default_rng(9)
+    vectors = np.repeat(chance.normal(size=(64, 64)), 40, axis=0) + chance.normal(size=(2560, 64)) / 4
+    for cell_rows, most_copies in ((80, 1.3), (40, 1.05), (20, 1.8)):
+        members = cell_members(as_nodes(spark, vectors), 0.95, cell_rows).collect()
+        assert len({member.cell for member in members}) == 2560 // cell_rows and len(members) < most_copies * 2560
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = cosine_join(table(spark, list(enumerate(vectors.tolist())), EMBEDDINGS), cell_rows=20).orderBy("vec_id")
+    assert [row.n_links + 1 for row in found.collect()] == (directions @ directions.T >= 0.95).sum(axis=1).tolist()
+
+
+def test_evenly_spread_vectors_get_few_large_cells(spark):
+    members = cell_members(as_nodes(spark, np.random.default_rng(1).normal(size=(2000, 64))), 0.95, 20).collect()
+    assert len({member.cell for member in members}) == 4 and len(members) < 3 * 2000
+
+
 @pytest.mark.parametrize(("k", "skip_own", "shard_postings"), [(5, True, 300), (500, False, 10**6)])
 def test_top_k_equals_sorting_all_scores(spark, k, skip_own, shard_postings):
     chance = random.Random(7)

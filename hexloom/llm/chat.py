@@ -166,7 +166,7 @@ def format_conversations(rows: DataFrame, template: Template = INSTRUCT, part_tu
 
 
 def conversation_segments(rows: DataFrame, template: Template = INSTRUCT, part_turns: int = PART_TURNS) -> DataFrame:
-    """The segments of :func:`format_conversations` as rows: ``conv_id``, ``position``, ``text``, ``loss`` and ``valid``.
+    """A row per segment of :func:`format_conversations`: ``conv_id``, ``position``, ``text``, ``loss`` and ``valid``.
 
     Positions count from 0 through the whole conversation, so the result does not depend on ``part_turns``.
     """

@@ -176,7 +176,7 @@ def _neighbourhoods(nodes: DataFrame, prefixes: DataFrame, threshold: Threshold)
 def _join_cells(
     cells: DataFrame, payloads: DataFrame, threshold: Threshold, block_rows: int, count_links: bool = False
 ) -> DataFrame:
-    """The linked groups in cells. A node is at home in its own size band, unless it is ``visiting``, and a guest below."""
+    """The linked groups in cells. A node is at home in its own size band, unless ``visiting``, and a guest below."""
     members = cells.selectExpr(
         "label",
         "node",
@@ -219,7 +219,9 @@ def _linked_documents(
         their_texts = texts.join(related.rows, "key").dropDuplicates(["key"]).select(*described, "text")
         schema = "node long, copies long, n_shingles long, signature binary, shingles binary"
         sets = map_batches(their_texts, _list_shingles, schema, width)
-        groups = _join_cells(related.rows.selectExpr("*", "false AS visiting"), sets, threshold, block_rows, count_links)
+        groups = _join_cells(
+            related.rows.selectExpr("*", "false AS visiting"), sets, threshold, block_rows, count_links
+        )
     return with_components(classes.select("key", "doc_id", "n_shingles", "node", "copies"), "doc_id", groups)
 
 

@@ -108,7 +108,9 @@ def test_the_job_gives_segments_that_do_not_depend_on_the_length_of_parts(spark,
         for row in format_conversations(turns).collect()
         for position, segment in enumerate(row.segments)
     )
-    assert counted(chat_examples(spark, str(tmp_path))) == counted(conversation_segments(turns, part_turns=3)) == expected
+    assert counted(chat_examples(spark, str(tmp_path))) == counted(
+        conversation_segments(turns, part_turns=3)
+    ) == expected
 
 
 def test_control_strings_in_further_turns_come_back_as_text(spark, data_dir):

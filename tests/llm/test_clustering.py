@@ -44,7 +44,9 @@ def plain_k_means(rows: list[tuple], dimensions: int, clusters: int) -> tuple[li
 
 
 POINTS = st.lists(
-    st.lists(st.integers(-3, 3) | st.integers(-(2**31), 2**31) | st.integers(-(10**40), 10**40), min_size=3, max_size=3),
+    st.lists(
+        st.integers(-3, 3) | st.integers(-(2**31), 2**31) | st.integers(-(10**40), 10**40), min_size=3, max_size=3
+    ),
     min_size=1,
     max_size=12,
 )

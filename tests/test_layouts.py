@@ -55,13 +55,18 @@ def test_landing_and_runs_equal_their_plain_versions(spark, data_dir, plain):
         stored = None
         for delivery, moment in enumerate([EARLY_RUN, PREVIOUS_RUN, None], start=1):
             landed = plain.raw("main", entity, moment)
-            stored = plain.build("main", entity, landed) if stored is None else plain.extend("main", entity, stored, raw=landed)
+            if stored is None:
+                stored = plain.build("main", entity, landed)
+            else:
+                stored = plain.extend("main", entity, stored, raw=landed)
             heights = [int(row["block_number"], 16) for row in landed]
             decoded = Counter(row["block_number"] // 100_000 for row in stored)
             for number, size in Counter(height // 100_000 for height in heights).items():
                 last_block = max(height for height in heights if height // 100_000 == number)
                 place = {"model": entity, "delivery": delivery, "range_start": number * 100_000}
-                expected.append(place | {"landed_rows": size, "last_block": last_block, "decoded_table_rows": decoded[number]})
+                expected.append(
+                    place | {"landed_rows": size, "last_block": last_block, "decoded_table_rows": decoded[number]}
+                )
     assert_same_rows(raw_range_landing(spark, data_dir), expected)
 
 
@@ -168,13 +173,19 @@ def test_swap_orders_with_missing_parts(spark, tmp_path):
     lake = write_lake(tmp_path, method_fragments=fragments, raw_traces=[trace(n, input=c) for n, c in enumerate(calls)])
     found = swap_order_search(spark, lake, token=address(7)).select("token_in", "token_out", "recipient", "amount_in")
     assert Counter(map(tuple, found.collect())) == Counter(
-        [(address(7), address(7), address(9), 0.0), (address(7), address(7), None, None), (address(7), "0x000000", "0x", 0.0)]
+        [
+            (address(7), address(7), address(9), 0.0),
+            (address(7), address(7), None, None),
+            (address(7), "0x000000", "0x", 0.0),
+        ]
     )
 
 
 def test_a_z_key_interleaves_the_ranks_of_its_coordinates(spark):
     grid = spark.range(4000).selectExpr("pow(1.001, id) AS x", "id * 37 % 1000 AS y")
-    probes = spark.sql("VALUES (0D, 0L), (9D, 0L), (0D, 600L), (1e9D, 400L), (1e9D, 2000L), (NULL, NULL) AS probes(x, y)")
+    probes = spark.sql(
+        "VALUES (0D, 0L), (9D, 0L), (0D, 600L), (1e9D, 400L), (1e9D, 2000L), (NULL, NULL) AS probes(x, y)"
+    )
     keyed = with_z_key(grid.union(probes), ["x", "y"], bits=2)
     assert [row.z_key for row in keyed.collect()[4000:]] == [0b0000, 0b0100, 0b1000, 0b0111, 0b1111, 0]
     assert with_z_key(grid.limit(0), ["x", "y"]).collect() == []
@@ -185,7 +196,9 @@ def test_lookups_by_sender_and_by_contract_each_skip_most_row_groups(spark, tmp_
     # Half of the addresses begin with zeros, as mined ones do.
     senders, contracts = ([chance.getrandbits(160 - n % 2 * 24) for n in range(300)] for _ in range(2))
     rows = [transaction(n, sender=chance.choice(senders), to=chance.choice(contracts)) for n in range(6400)]
-    table = build_user_model(Lake(spark, write_lake(tmp_path, raw_transactions=rows)), transactions_by_address("main", 64))
+    table = build_user_model(
+        Lake(spark, write_lake(tmp_path, raw_transactions=rows)), transactions_by_address("main", 64)
+    )
     footers = [pyarrow.parquet.read_metadata(file.removeprefix("file://")) for file in table.inputFiles()]
     groups = [footer.row_group(number) for footer in footers for number in range(footer.num_row_groups)]
     assert table.count() == len(rows) and len(groups) >= 100

@@ -1,4 +1,4 @@
-"""Parameters as rows: by table functions in SQL, and by recursion. All payloads are made up, many damaged on purpose."""
+"""Parameters as rows: by SQL table functions and by recursion. All payloads are made up, many damaged on purpose."""
 
 import json
 import random
@@ -104,12 +104,16 @@ def test_table_functions_follow_every_decoding_rule(spark, prepared):
     )
     listed = defaultdict(list)
     for row in found.orderBy("position").collect():
-        leaves = row.leaves and [leaf.text_value if leaf.number_value is None else leaf.number_value for leaf in row.leaves]
+        leaves = row.leaves and [
+            leaf.text_value if leaf.number_value is None else leaf.number_value for leaf in row.leaves
+        ]
         listed[row.rule].append((row.name, row.type, row.ok, row.all_ok, leaves))
     for name, text, row in cases:
         whole = (CALLS | EVENTS)[name][-1] is not None
         parameters = _plain_parameters(text, row)
-        assert listed[name] == [(one["name"], one["type"], own is not None, whole, own) for one, own in parameters], name
+        assert listed[name] == [
+            (one["name"], one["type"], own is not None, whole, own) for one, own in parameters
+        ], name
 
 
 def test_an_abi_of_ones_own_expands_any_input_without_python_or_a_shuffle(spark, tmp_path):
@@ -140,10 +144,14 @@ def test_the_profile_of_the_sample(spark, data_dir, plain):
                 parameters = _plain_parameters(text, row)
                 if all(leaves is not None for _, leaves in parameters):
                     for position, (entry, leaves) in enumerate(parameters, start=1):
-                        uses[catalogue, fragment_id(row), sha256(text), position, entry["name"], entry["type"]].append(leaves)
+                        uses[catalogue, fragment_id(row), sha256(text), position, entry["name"], entry["type"]].append(
+                            leaves
+                        )
     expected = []
     for key, lists in uses.items():
         leaves = [leaf for own in lists for leaf in own]
         numbers = [leaf for leaf in leaves if isinstance(leaf, float)]
-        expected.append((*key, len(lists), len(leaves), len(set(leaves)), min(numbers, default=None), max(numbers, default=None)))
+        expected.append(
+            (*key, len(lists), len(leaves), len(set(leaves)), min(numbers, default=None), max(numbers, default=None))
+        )
     assert sorted(map(tuple, sql_parameter_profile(spark, data_dir).collect())) == sorted(expected)

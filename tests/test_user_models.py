@@ -97,7 +97,9 @@ def test_mistakes_in_a_folder_are_refused_before_anything_is_written(spark, tmp_
     ],
 )
 def test_a_selection_may_take_in_inputs_or_readers(selection, tables, waves):
-    decoded, derived = select_models(["main"], selection, [sql_model(name, "main", sql) for name, sql in MODELS.items()])
+    decoded, derived = select_models(
+        ["main"], selection, [sql_model(name, "main", sql) for name, sql in MODELS.items()]
+    )
     assert [model.name for model in decoded] == tables
     assert [{model.name for model in wave} for wave in in_dependency_order(derived)] == waves
 
@@ -130,6 +132,8 @@ def test_address_usage_is_published_after_each_run(spark, data_dir, plain):
             called, emitted = calls.get(key, []), logs.get(key, [])
             counts = {"call_count": len(called), "callers": len(grouped(called, "from_address"))}
             last_block = int(max(row["block_number"] for row in called + emitted))
-            expected.append({"run": run, "address": key[0], **counts, "event_count": len(emitted), "last_block": last_block})
+            expected.append(
+                {"run": run, "address": key[0], **counts, "event_count": len(emitted), "last_block": last_block}
+            )
     assert_same_rows(published_user_models(spark, data_dir), expected)
     assert spark.newSession().table("usage_data.decoded_logs").count() == len(second["logs"])

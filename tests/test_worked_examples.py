@@ -204,7 +204,9 @@ def test_a_replay_rewrites_the_blocks_of_its_period_in_all_columns(spark, tmp_pa
 
 def test_the_longest_chain_wins_and_never_crosses_a_gap(result):
     # Block 2/1 arrived last but has the shorter branch. 4/0 and 4/1 tie, and height 5 is missing.
-    blocks = [block(1), block(2), block(2, 1, arrived_at=LATE), block(3), block(3, 1, 1), block(4), block(4, 1), block(6)]
+    blocks = [
+        block(1), block(2), block(2, 1, arrived_at=LATE), block(3), block(3, 1, 1), block(4), block(4, 1), block(6)
+    ]
     found = result(fork_choice, "block_hash confirmations tip_hash is_winner", raw_blocks=blocks)
     expected = [(16, 3, 64, True), (32, 2, 64, True), (33, 1, 49, False), (48, 1, 64, True), (49, 0, 49, False)]
     expected += [(64, 0, 64, False), (65, 0, 65, True), (96, 0, 96, True)]
@@ -216,7 +218,9 @@ def test_funds_follow_time_and_a_longer_trail_may_arrive_first(result):
     # Wallet 1 pays 4 before it is paid itself, and wallet 2 is reached over 1 before it is paid directly.
     payments = [(1, 1, 4), (2, start, 1), (3, 1, 2), (4, 2, 3), (9, start, 2), (10, 3, start)]
     rows = [transaction(at, at, sender=sender, to=to, value="0x1") for at, sender, to in payments]
-    rows += [transaction(20, 20, sender=3, to=5, value="0x0"), transaction(21, 21, sender=3, to=6, value="0x1", status="0x0")]
+    rows += [
+        transaction(20, 20, sender=3, to=5, value="0x0"), transaction(21, 21, sender=3, to=6, value="0x1", status="0x0")
+    ]
     found = result(fund_tracing, "address hops first_block", raw_transactions=rows)
     assert found == [(address(1), 1, 2), (address(2), 1, 3), (address(3), 3, 4)]
 

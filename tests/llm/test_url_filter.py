@@ -16,10 +16,17 @@ from hexloom.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.support import CLASHING, counted, plan, table
 
 PAGES, LABELLED = "page_id long, url string", "url string, blocked boolean"
-RULES = URL_RULES | {"A.net/x": "allow", "net/xyz": "block", "b.net": "allow", "B.net": "block", "it's.io/100%": "block"}
+RULES = URL_RULES | {
+    "A.net/x": "allow", "net/xyz": "block", "b.net": "allow", "B.net": "block", "it's.io/100%": "block"
+}
 ODD_URLS = [
     *(None, "", "no scheme/at/all", "://", "x://org", "x://org/", "https://forg/", "https://org.example/"),
-    *("HTTPS://WWW.Example.ORG/es/A?b/c#d", "https://example.org/ES/", "https://example.org/es", "https://ÄB.org/😀\n/x"),
+    *(
+        "HTTPS://WWW.Example.ORG/es/A?b/c#d",
+        "https://example.org/ES/",
+        "https://example.org/es",
+        "https://ÄB.org/😀\n/x",
+    ),
     *("https://example.org/en/15", "https://example.org/en/2", "https://example.org:8080/es/", "a://b.com?/de/"),
     *("/go?to=http://shop.com/de/1://x", "https://c.a.net/xyz", "https://b.net", "https://it's.io/100%25"),
     "https://" + "a." * 50_000 + "com/fr/" + "é" * 100_000,
@@ -90,7 +97,9 @@ def test_the_longest_rule_wins(spark):
 
 def test_the_job_judges_all_pages_in_one_pass_without_python(spark, data_dir, model, sample_rows):
     found = url_verdicts(spark, data_dir)
-    assert results(found) == Counter((row["page_id"], *judged(row["url"], model, URL_RULES)) for row in sample_rows("pages"))
+    assert results(found) == Counter(
+        (row["page_id"], *judged(row["url"], model, URL_RULES)) for row in sample_rows("pages")
+    )
     assert not re.search("Exchange|Python|Arrow|Pandas", plan(found))
 
 
@@ -99,7 +108,9 @@ def test_the_model_is_right_on_urls_that_it_has_not_seen(spark, model):
     assert held_out.where("blocked = (verdict = 'block')").count() >= 0.95 * 1500
     unwanted = ["royal-casino-bonus.test/", "viagra4less.test/order", "tv.test/xxx-porn", "get.warez.test/keygen.exe"]
     unwanted += ["pokerstarz.test/join", "adserver7.test/pixel.gif", "fast-payday.test/apply", "megajackpot.test"]
-    wanted = ["www.tate.test/art/turner", "docs.python.test/3/tutorial/", "bbc.test/news/world-europe-5512", "nasa.test"]
+    wanted = [
+        "www.tate.test/art/turner", "docs.python.test/3/tutorial/", "bbc.test/news/world-europe-5512", "nasa.test"
+    ]
     wanted += ["de.wikipedia.test/wiki/Berlin", "mit.test/courses/18-06", "gov.test/tax/forms", "lemonde.test/economie"]
     rows = [(f"https://{url}", url in unwanted) for url in unwanted + wanted]
     assert judge_urls(table(spark, rows, LABELLED), model).where("blocked != (verdict = 'block')").count() == 0

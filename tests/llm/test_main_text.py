@@ -198,7 +198,8 @@ def test_odd_rows(spark, tree):
     expected = [(1, ""), (2, ""), (3, ""), (None, EXPECTED), (None, EXPECTED), (4, " ".join([STORY] * 5000))]
     assert counted(found.where("blocks = 2").drop(*CLASHING, "blocks")) == Counter(expected)
     assert extract_main_text(table(spark, [], PAGES), tree).collect() == []
-    assert learn_block_tree(table(spark, [], "html string, main_blocks array<string>")) is True
+    untaught = learn_block_tree(table(spark, [], "html string, main_blocks array<string>"))
+    assert main_text("<nav>Home</nav><p>Text", untaught) == "Home Text"
 
 
 def test_job_returns_the_article_of_each_sample_page(spark, data_dir, sample_rows):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.functions.sql import named, record
-from hexloom.operators.joins import lookup, union_all
+from hexloom.operators.joins import lookup, salted_lookup, union_all
 from hexloom.sources.scratch import Staged, stage
 
 _ITERATIONS_PER_STAGE = 5
@@ -14,22 +14,31 @@ _DEAD_ENDS = "-1L"
 EDGES_PER_PART = 100_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_part: int = EDGES_PER_PART) -> DataFrame:
     """For each ``node`` on an undirected link (``source``, ``target``), a ``label`` that its component shares.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every node merges into the
     one with the smallest hash among itself and its neighbours. The graph shrinks geometrically, so
     the number of passes is logarithmic whatever its diameter. Every other pass goes by the ids themselves,
     which finishes stars and cliques at once. ``links`` is read twice, so it should be cheap.
+    The links of a hub, and the nodes that merge into it, are joined in parts of about ``edges_per_part``.
     """
+
+    def joined(rows: DataFrame, other: DataFrame, key: str, merge: Staged, how: str = "inner") -> DataFrame:
+        if merge.metrics["busiest"] <= edges_per_part:
+            return lookup(rows, other, [key], how)
+        return salted_lookup(rows, other, key, merge.rows.select("node", "degree"), edges_per_part, how)
+
     graph = links.where("source != target").selectExpr("stack(2, source, target, target, source) AS (node, other)")
     staged, merges = None, []
     for seed in count():
         own, neighbour = (record(priority=f"xxhash64({name}, {seed})", id=name) for name in ("node", "other"))
         label = f"min(least({own}, {neighbour})).id" if seed % 2 else "min(least(node, other))"
-        merges.append(stage(graph.groupBy("node").agg(*named(label=label))))
-        half_merged = lookup(graph, merges[-1], ["node"]).selectExpr("other AS node", "label AS merged")
-        merged = lookup(half_merged, merges[-1], ["node"]).where("label != merged").select("label", "merged")
+        chosen = graph.groupBy("node").agg(*named(label=label, degree="count(*)"))
+        merges.append(merge := Staged(chosen, busiest="coalesce(max(degree), 0)"))
+        labels = merge.rows.drop("degree")
+        half_merged = joined(graph, labels, "node", merge).toDF("other", "node", "merged")
+        merged = joined(half_merged, labels, "node", merge).where("label != merged").select("label", "merged")
         previous, staged = staged, Staged(merged.toDF("node", "other").distinct(), links="count(*)")
         graph = staged.rows
         if previous:
@@ -37,9 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not staged.metrics["links"]:
             break
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        relabelled = lookup(earlier, labels.toDF("label", "final"), ["label"], "left")
+    for earlier in reversed(merges[:-1]):
+        relabelled = joined(earlier.rows.drop("degree"), labels.toDF("label", "final"), "label", earlier, "left")
         labels = relabelled.selectExpr("node", "coalesce(final, label) AS label")
     return labels
 

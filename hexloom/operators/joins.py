@@ -13,7 +13,7 @@ from hexloom.sources.scratch import Staged
 BROADCAST_LIMIT_SETTING = "spark.hexloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
-_CATALOGUE_COPIES = 32
+_MIN_CATALOGUE_COPIES = 32
 _SMALL_GROUP = 64
 
 # The uncompressed size of the rows in some files, by the files' names and their size on disk.
@@ -25,6 +25,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before small ones are coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scanned_bytes(frame: DataFrame) -> int:
     """The size of all files under a frame together. Runs no job."""
     scans = frame._jdf.queryExecution().analyzed().collectLeaves()
@@ -67,15 +72,23 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame.hint("merge")
 
 
+def _catalogue_copies(rows: DataFrame, catalogue: DataFrame) -> int:
+    """One copy for each shuffle partition, as long as all copies together are no larger than the rows."""
+    affordable = scanned_bytes(rows) // max(scanned_bytes(catalogue), 1)
+    return max(min(shuffle_partitions(rows.sparkSession), affordable), _MIN_CATALOGUE_COPIES)
+
+
 def join_catalogue(rows: DataFrame, catalogue: DataFrame, on: str | Column, how: str = "inner") -> DataFrame:
     """Join many rows, most of them with a few common keys, to a far smaller table.
 
     If that is too large to broadcast, the rows of each key are dealt out over several copies of it.
+    Their number grows with the cluster.
     """
     if is_small(catalogue):
         return rows.join(F.broadcast(catalogue), on, how)
-    dealt = rows.withColumn("_copy", F.pmod(F.xxhash64(*rows.columns), F.lit(_CATALOGUE_COPIES)))
-    copies = catalogue.selectExpr("*", f"explode(sequence(0L, {_CATALOGUE_COPIES - 1}L)) AS _copy")
+    ways = _catalogue_copies(rows, catalogue)
+    dealt = rows.withColumn("_copy", F.pmod(F.xxhash64(*rows.columns), F.lit(ways)))
+    copies = catalogue.selectExpr("*", f"explode(sequence(0L, {ways - 1}L)) AS _copy")
     condition = [on, "_copy"] if isinstance(on, str) else on & (dealt["_copy"] == copies["_copy"])
     return dealt.join(copies.hint("merge"), condition, how).drop("_copy")
 
@@ -92,6 +105,28 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, other: DataFrame, key: str, sizes: DataFrame, rows_per_part: int, how: str = "inner"
+) -> DataFrame:
+    """An inner or left :func:`lookup` that splits hot keys itself, whether or not execution is adaptive.
+
+    ``sizes`` has two columns: each key once, and about how many of the rows have it. The rows of the largest
+    keys are dealt out into parts of about ``rows_per_part``, each of which meets a copy of the key's other rows.
+    No more keys are split than there are shuffle partitions, so their list can be broadcast, and no other key
+    exceeds an average partition. Wrong sizes change only the balance.
+    """
+    large = sizes.toDF(key, "_rows").where(f"_rows > {rows_per_part}").orderBy(F.desc("_rows"), key)
+    hubs = large.limit(shuffle_partitions(rows.sparkSession))
+
+    def with_parts(side: DataFrame, part: Column) -> DataFrame:
+        return lookup(side, F.broadcast(hubs), [key], "left").withColumn("_part", part).drop("_rows")
+
+    parts = F.expr(f"coalesce(_rows, 0) div {rows_per_part} + 1")
+    dealt = with_parts(rows, F.pmod(F.xxhash64(*rows.columns), parts))
+    copies = with_parts(other, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return lookup(dealt, copies, [key, "_part"], how).drop("_part")
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, having: str = "true", **totals: tuple[str, str]
 ) -> DataFrame:
@@ -103,7 +138,7 @@ def with_group_totals(
     partitions, so no other group exceeds an average partition. ``rows`` is read twice, so it must be
     deterministic and should be cheap.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     calls = {name: f"{how}({of})" for name, (how, of) in totals.items()}
     whole = named(_rows="count(*)", **{f"_whole_{name}": call for name, call in calls.items()})
     largest = rows.groupBy(*keys).agg(*whole).where(f"_rows > {_SMALL_GROUP}").orderBy(F.desc("_rows"))

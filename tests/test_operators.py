@@ -9,12 +9,22 @@ import pyarrow
 import pytest
 
 from hexloom.operators import forests, graphs
+from hexloom.operators.copies import collapse_crowds
 from hexloom.operators.intervals import best_cover
-from hexloom.operators.joins import BROADCAST_LIMIT_SETTING, is_small, join_catalogue, lookup, with_group_totals
+from hexloom.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    is_small,
+    join_catalogue,
+    lookup,
+    salted_lookup,
+    with_group_totals,
+)
 from hexloom.operators.ordered import running
 from hexloom.operators.similarity import most_similar
 from hexloom.sources.lake import Lake
 
+PLAIN_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
 
 @pytest.mark.parametrize(("keys", "segment"), [(["key"], None), ([], None), (["key"], "place div 7")])
 def test_running_aggregates_cross_segments(spark, keys, segment):
@@ -123,7 +133,8 @@ def test_longest_descents_cross_chunks(spark):
     assert sorted((row.id, (-row.steps, row.tip)) for row in found) == sorted(expected.items())
 
 
-def test_connected_components_of_a_long_line_a_star_and_scattered_links(spark):
+@pytest.mark.parametrize("edges_per_part", [graphs.EDGES_PER_PART, 3], ids=["whole", "with hubs in parts"])
+def test_connected_components_of_a_long_line_a_star_and_scattered_links(spark, edges_per_part):
     chance = random.Random(4)
     links = [(n, n + 1) for n in range(150)] + [(200, n) for n in range(201, 260)]
     links += [tuple(chance.sample(range(300, 500), 2)) for _ in range(110)]
@@ -132,7 +143,8 @@ def test_connected_components_of_a_long_line_a_star_and_scattered_links(spark):
         groups = [group for group in groups if not group & link] + [
             link.union(*(group for group in groups if group & link))
         ]
-    found = graphs.connected_components(spark.createDataFrame(links, "source long, target long")).collect()
+    graph = spark.createDataFrame(links, "source long, target long")
+    found = graphs.connected_components(graph, edges_per_part).collect()
     by_label = [sorted(row.node for row in found if row.label == label) for label in {row.label for row in found}]
     assert sorted(by_label) == sorted(map(sorted, groups))
 
@@ -221,6 +233,40 @@ def test_a_hot_key_meets_several_copies_of_a_large_catalogue(spark, settings):
     assert max(Counter(row.task for row in joined).values()) < 1000
 
 
+def test_a_hot_key_is_dealt_out_further_on_a_larger_cluster(spark, settings):
+    settings({BROADCAST_LIMIT_SETTING: "0", "spark.sql.shuffle.partitions": "128", **PLAIN_SHUFFLES})
+    rows = spark.range(5000).selectExpr("id", "id div 5000 AS key")
+    joined = join_catalogue(rows, spark.range(2).toDF("key"), "key")
+    tasks = Counter(task for task, in joined.selectExpr("spark_partition_id()").collect())
+    assert tasks.total() == 5000 and len(tasks) > 64
+
+
+@pytest.mark.parametrize("hub", [0, None])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_balances_a_hub_without_adaptive_execution(spark, settings, hub, how):
+    settings(PLAIN_SHUFFLES)
+    keys = [hub if n % 3 else n for n in range(3000)]
+    values = {key: str(key) for key in {hub, *range(0, 3000, 2)}}
+    rows = spark.createDataFrame(pyarrow.table({"id": range(3000), "key": keys}))
+    other = spark.createDataFrame(pyarrow.table({"key": list(values), "value": list(values.values())}))
+    joined = salted_lookup(rows, other, "key", rows.groupBy("key").count(), rows_per_part=20, how=how)
+    found = joined.selectExpr("*", "spark_partition_id() AS task").collect()
+    expected = [(n, key, values.get(key)) for n, key in enumerate(keys) if how == "left" or key in values]
+    assert sorted(row[:3] for row in found) == expected
+    assert max(Counter(row.task for row in found).values()) < 700
+
+
+def test_crowds_of_copies_collapse_and_all_other_rows_stay(spark):
+    # The crowd of key 1 holds two different rows, which must both survive.
+    given = {(None, "a"): 900, (1, "b"): 800, (1, "c"): 2, (2, "d"): 30, **{(n, "e"): 1 for n in range(3, 1000)}}
+    keys, values = zip(*Counter(given).elements())
+    rows = spark.createDataFrame(pyarrow.table({"key": keys, "count": values})).repartition(5)
+    thinned = Counter(map(tuple, collapse_crowds(rows, ["key"], smallest=20).collect()))
+    assert thinned == given | {(None, "a"): 1, (1, "b"): 1, (1, "c"): 1}
+    assert collapse_crowds(rows, ["key"], smallest=1000) is rows
+    assert collapse_crowds(rows.where("key < 0"), ["key"]).count() == 0
+
+
 def test_a_hot_key_is_split_between_two_aggregates_on_that_key(spark, settings):
     settings(
         {

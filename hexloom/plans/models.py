@@ -8,7 +8,8 @@ from pyspark.sql.types import VariantType
 
 from hexloom.functions.sql import nulls_last, outside_whole_stage
 from hexloom.operators import decoding, merge
-from hexloom.operators.joins import Measured, broadcast_if_small, is_small, lookup, union_all
+from hexloom.operators.copies import collapse_crowds
+from hexloom.operators.joins import Measured, broadcast_if_small, is_small, lookup, scanned_bytes, union_all
 from hexloom.sources.heights import by_height, top_bucket
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import MODELS, Entity, Model, find_model
@@ -19,6 +20,9 @@ from hexloom.sources.tables import LayoutChangedError, Table, Version
 _COLUMNS_THAT_FIT_ONE_METHOD = 16
 _PENDING = "pending"
 
+# Files of this size are a fraction of one scan task, so their rows may all meet in one task again.
+_BYTES_THAT_FIT_ONE_TASK = 32 << 20
+
 
 def _is_pending(entity: Entity) -> str:
     return f"coalesce({entity.decoded_column} IS NULL AND {entity.has_payload}, false)"
@@ -94,14 +98,21 @@ def decoded_rows(rows: DataFrame, entity: Entity, layouts: DataFrame) -> DataFra
     return decoding.decode(rows, layouts, decoding.CATALOGUES[entity.catalogue], entity.decoded_column)
 
 
-def rows_to_store(typed: DataFrame, entity: Entity, layouts: DataFrame | None, table: Table) -> DataFrame:
-    """Typed rows as a table stores them: each once, decoded and spread by its clustering. Blocks stay as they are."""
+def rows_to_store(
+    typed: DataFrame, entity: Entity, layouts: DataFrame | None, table: Table, few_copies: bool = False
+) -> DataFrame:
+    """Typed rows as a table stores them: each once, decoded and spread by its clustering. Blocks stay as they are.
+
+    Copies are dropped in a shuffle of their own, unless every row is known to have so ``few_copies`` that
+    one task can take them. ``typed`` is then read twice, to sample its ranges, and shuffled only once.
+    """
     if not entity.catalogue:
         return typed
     columns = [f"`{name}`" for name in (*typed.columns, "hashable_signature", entity.decoded_column)]
     if is_small(layouts):
         # A broadcast join keeps the ranges, so decoded objects and fan-out never pass through a shuffle.
-        return decoded_rows(table.spread(typed.distinct()), entity, layouts).selectExpr(*columns)
+        spread = table.spread_distinct(typed) if few_copies else table.spread(typed.distinct())
+        return decoded_rows(spread, entity, layouts).selectExpr(*columns)
     return table.spread(decoded_rows(typed.distinct(), entity, layouts).selectExpr(*columns))
 
 
@@ -131,8 +142,14 @@ class DecodedTable:
         column = self.model.entity.decoded_column
         return decoded.withColumn(column, F.parse_json(column)) if column and self.objects == "variant" else decoded
 
-    def storable(self, typed: DataFrame) -> DataFrame:
-        return self.in_stored_form(rows_to_store(typed, self.model.entity, self.layouts, self.table))
+    def storable(self, typed: DataFrame, few_copies: bool = False) -> DataFrame:
+        return self.in_stored_form(rows_to_store(typed, self.model.entity, self.layouts, self.table, few_copies))
+
+    def built_from(self, raw: DataFrame) -> DataFrame:
+        """The rows of a full build. They are shuffled once, after any crowd of copies has been thinned out."""
+        if self.model.entity.catalogue and scanned_bytes(raw) > _BYTES_THAT_FIT_ONE_TASK:
+            raw = collapse_crowds(raw, self.model.entity.identity)
+        return self.storable(typed_rows(self.model, raw), few_copies=True)
 
     def current(self) -> Version:
         """The stored version, provided that rows of this run can be added to it."""
@@ -144,7 +161,7 @@ class DecodedTable:
 
     def build(self, raw: DataFrame) -> None:
         """Replace the table with all raw rows."""
-        self.table.replace(self.storable(typed_rows(self.model, raw)))
+        self.table.replace(self.built_from(raw))
 
     def extend(self, lake: Lake, load_if_empty: bool = False) -> None:
         """Merge in the raw rows above the high-water mark.

@@ -176,6 +176,20 @@ class Table:
         order = [*map(F.expr, self.partition_by.values()), *self.cluster_by]
         return rows.repartitionByRange(*order) if self.cluster_by else rows
 
+    def spread_distinct(self, rows: DataFrame) -> DataFrame:
+        """:meth:`spread` each distinct row once. Copies meet in one task anyway, so dropping them adds no shuffle."""
+        if self.buckets:
+            hashed = rows.withColumn(KEY_HASH, F.xxhash64(*self.bucket_by))
+            return hashed.repartition(self.buckets, KEY_HASH).distinct().drop(KEY_HASH)
+        if not self.cluster_by:
+            return rows.distinct()
+        # Spark rewrites doubles before it groups by them, and would then not see that the rows are in place.
+        whole = {name: f"_{name}" for name, kind in rows.dtypes if kind == "double" and name in self.cluster_by}
+        levels = {f"_{name}": F.expr(value) for name, value in self.partition_by.items()}
+        helpers = levels | {helper: F.col(name).try_cast("long") for name, helper in whole.items()}
+        order = [*levels, *(whole.get(name, name) for name in self.cluster_by)]
+        return rows.withColumns(helpers).repartitionByRange(*order).distinct().drop(*helpers)
+
     def replace(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> "Table":
         """Replace the table as a whole, unless ``audit`` raises an error when it is shown the written rows."""
         self.publish(self.current().number + 1, rows, {}, -1, audit)

@@ -1,39 +1,69 @@
 """The physical plans have the shape that lets them scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
+from hexloom.operators.copies import SMALLEST_CROWD
 from hexloom.operators.joins import BROADCAST_LIMIT_SETTING
-from hexloom.plans import builds
-from hexloom.plans.models import DecodedTable, Warehouse, typed_rows
+from hexloom.plans import builds, models
+from hexloom.plans.models import DecodedTable, Warehouse
 from hexloom.sources.lake import Lake
-from hexloom.sources.registry import find_model
+from hexloom.sources.registry import MODELS, find_model
+from hexloom.sources.tables import Table
 from hexloom.tokens import balances
+from tests.support.made_up import trace, write_lake
+
+TRACES = find_model("main", "traces")
 
 
 @pytest.fixture
 def plan_of(settings):
     """The plan of a frame as if all tables were too large for Spark to broadcast by itself."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "10000"})
+    in_full = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "100"}
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", **in_full})
     return lambda frame: frame._jdf.queryExecution().executedPlan().toString()
 
 
-def _decoded_traces(spark, data_dir):
-    lake, model = Lake(spark, data_dir), find_model("main", "traces")
-    return DecodedTable.open(model, lake, Warehouse(spark)).storable(typed_rows(model, lake.source(model)))
+def _built(spark, data_dir, model=TRACES):
+    lake = Lake(spark, data_dir)
+    return DecodedTable.open(model, lake, Warehouse(spark)).built_from(lake.source(model))
 
 
-def test_a_build_decodes_once_in_the_jvm_after_both_of_its_shuffles(spark, data_dir, plan_of):
-    plan = plan_of(_decoded_traces(spark, data_dir))
+@pytest.mark.parametrize(
+    "model", [model for model in MODELS if model.entity.catalogue], ids=lambda model: f"{model.chain} {model.name}"
+)
+def test_a_build_decodes_once_in_the_jvm_after_its_only_shuffle(spark, data_dir, plan_of, model):
+    plan = plan_of(_built(spark, data_dir, model))
     rows_side = plan[plan.index("BroadcastHashJoin") : plan.index("BroadcastExchange")]
-    assert re.findall(r"Exchange (\w+)", rows_side) == ["rangepartitioning", "hashpartitioning"]
-    assert plan.count("AS decoded_input") == 1 and "Python" not in plan
+    assert re.findall(r"Exchange (\w+)", rows_side) == ["rangepartitioning"]
+    assert plan.count(f"AS {model.entity.decoded_column}") == 1 and "Python" not in plan
+
+
+def test_copies_are_dropped_inside_their_bucket(spark, tmp_path, plan_of):
+    table = Table(spark, str(tmp_path), published_as="unused.numbers", bucket_by=["key"], buckets=4)
+    rows = spark.range(600).selectExpr("double(id % 100) AS key", "id % 200 AS value")
+
+    def by_task(frame):
+        return sorted(frame.selectExpr("*", "spark_partition_id()").collect())
+
+    assert plan_of(table.spread_distinct(rows)).count("Exchange") == 1
+    assert by_task(table.spread_distinct(rows)) == by_task(table.spread(rows.distinct()))
+
+
+def test_a_crowd_of_copies_is_thinned_out_before_a_large_build_spreads_its_rows(spark, tmp_path, monkeypatch):
+    spread_distinct, spread = Table.spread_distinct, []
+    monkeypatch.setattr(models, "_BYTES_THAT_FIT_ONE_TASK", 0)
+    monkeypatch.setattr(Table, "spread_distinct", lambda *given: spread.append(given[1]) or spread_distinct(*given))
+    lake = write_lake(tmp_path, raw_traces=[trace(0)] * SMALLEST_CROWD + [trace(1), trace(1), trace(2)])
+    assert sorted(row.trace_index for row in _built(spark, lake).collect()) == [0, 1, 2]
+    assert Counter(row.trace_index for row in spread[0].collect()) == {0: 1, 1: 2, 2: 1}
 
 
 def test_a_large_catalogue_is_not_broadcast(spark, data_dir, plan_of, settings):
     settings({BROADCAST_LIMIT_SETTING: "1000"})
-    plan = plan_of(_decoded_traces(spark, data_dir))
+    plan = plan_of(_built(spark, data_dir))
     assert "Broadcast" not in plan and plan.index("rangepartitioning") < plan.index("SortMergeJoin")
 
 

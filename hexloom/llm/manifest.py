@@ -31,6 +31,8 @@ class Manifest(NamedTuple):
     proofs: DataFrame
     """Per row, its ``position`` in its source, ``leaf``, ``subroot``, ``root`` and ``proof``. That lists, for each
     level from the leaf up, the siblings ``before`` and ``after`` the row's own node, end to end."""
+    leaves: DataFrame
+    """Per row, its ``doc_id``, ``source`` and ``leaf``, from which all the rest follows."""
 
 
 def leaf_digest(fields: Sequence[str] = LEAF_FIELDS) -> Column:
@@ -65,9 +67,9 @@ class _Forest:
 
     def __init__(self, leaves: DataFrame, order: Sequence[str], fanout: int):
         self._fanout, self._levels = fanout, []
-        self._leaves, widest = _ranked(leaves, order)
+        self.leaves, widest = _ranked(leaves, order)
         slots = {f"slot_{slot}": f"max(digest) FILTER (WHERE position % {fanout} = {slot})" for slot in range(fanout)}
-        nodes = [self._leaves.selectExpr("tree", "position", "width", "digest", "width AS leaves", "0 AS height")]
+        nodes = [self.leaves.selectExpr("tree", "position", "width", "digest", "width AS leaves", "0 AS height")]
         while widest > 1:
             parents = named(parent=f"position div {fanout}", parents=f"(width - 1) div {fanout} + 1")
             runs = stage(nodes[-1].where("width > 1").groupBy("tree", "leaves", *parents).agg(*named(**slots)))
@@ -106,7 +108,7 @@ class _Forest:
 
         lowest = of_height(0) if runs is None else union_all([runs, of_height(0)])
         own = "proof" if runs is None else self._one_step_longer(f"position % {self._fanout}")
-        leaves = self._leaves.selectExpr("*", f"position div {self._fanout} AS parent")
+        leaves = self.leaves.selectExpr("*", f"position div {self._fanout} AS parent")
         return leaves.join(lowest.hint("merge"), ["tree", "parent"]).selectExpr(
             "row", "position", "digest", "top", f"IF(width = 1, proof, {own}) AS proof"
         )
@@ -125,12 +127,17 @@ def build_manifest(
     their leaves, and a repeated row is a leaf each time. Null and empty fields differ, and a very long text is
     hashed whole. An empty table has no root and no rows. Other columns are ignored, whatever their names.
     """
+    return manifest_of_leaves(documents, leaf_digest(fields), fanout, carry)
+
+
+def manifest_of_leaves(rows: DataFrame, leaf: Column, fanout: int = FANOUT, carry: Sequence[str] = ()) -> Manifest:
+    """As :func:`build_manifest`, with any expression as the ``leaf``, such as a digest that was stored earlier."""
     if fanout < 2 or not set(_RESULTS).isdisjoint(map(str.lower, carry)):
         raise ValueError(f"The fanout must be at least 2, and no carried column may be named like one of {_RESULTS}")
     # Marked like this, a null source can be joined on and sorts first. Copies get a number so that tasks share them.
     keys = named(tree="coalesce(concat('+', source), '')", copy="monotonically_increasing_id()")
     row = F.struct(*(f"`{name}`" for name in dict.fromkeys(["doc_id", "source", *carry]))).alias("row")
-    with Staged(documents.select(*keys, "doc_id", leaf_digest(fields).alias("digest"), row)) as leaves:
+    with Staged(rows.select(*keys, "doc_id", leaf.alias("digest"), row)) as leaves:
         sources = _Forest(leaves.rows, ["doc_id", "digest", "copy"], fanout)
     tops = stage(sources.tops)
     subroots = tops.selectExpr("'' AS tree", "tree AS name", "digest", "struct(tree, height) AS row")
@@ -143,6 +150,7 @@ def build_manifest(
         root,
         tops.selectExpr("substr(nullif(tree, ''), 2) AS source", "leaves AS documents", "digest AS subroot"),
         lower.selectExpr("row.*", "position", "digest AS leaf", "top AS subroot", "root", "proof"),
+        sources.leaves.selectExpr("doc_id", "row.source", "digest AS leaf"),
     )
 
 

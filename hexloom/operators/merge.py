@@ -6,13 +6,13 @@ is never shuffled, however large the source: each task joins one bucket and writ
 """
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from hexloom.functions.sql import named
+from hexloom.functions.sql import named, quoted
 from hexloom.operators.joins import Measured, broadcast_if_small, broadcast_limit, is_small, lookup
 from hexloom.sources.catalog import KEY_HASH
 from hexloom.sources.tables import BY_TASK, PARTITION_OF_ROW, Version, partition_value
@@ -21,6 +21,10 @@ SMALL_FILE_BYTES = 32 * 1024 * 1024
 _HASH_BYTES = 16
 _PARTITION, _FILE = f"{PARTITION_OF_ROW} AS partition", "_metadata.file_path AS file"
 
+# How :func:`accumulate` makes one value of a column's stored and new one.
+RULES = {"update": "max_by({}, _is_new)", "sum": "sum({})", "min": "min({})", "max": "max({})"}
+_KEEP = "min_by({}, _is_new)"
+
 
 def _is_bucketed_by(stored: Version, keys: Sequence[str]) -> bool:
     return bool(stored.buckets and stored.table.buckets) and list(keys) == list(stored.table.bucket_by)
@@ -236,6 +240,42 @@ def upsert(stored: Version, rows: DataFrame, keys: Sequence[str]) -> None:
     replace_rows(stored, rows.select(*keys), stored.table.spread(rows))
 
 
+def _rows_with(part: Version, wanted: DataFrame) -> DataFrame:
+    """The rows of a part of a table that match a row of ``wanted`` in all its columns."""
+    if part.partitions and _is_bucketed_by(part, wanted.columns):
+        return _join_buckets(part, list(map(quoted, part.schema.names)), wanted, "left_semi")
+    return matching(part.read(), wanted)
+
+
+def accumulate(
+    stored: Version,
+    source: DataFrame,
+    keys: Sequence[str],
+    rules: Mapping[str, str],
+    audit: Callable[[DataFrame], None] = lambda rows: None,
+) -> None:
+    """Insert the source rows with a new key, and combine the others with the stored row of their key.
+
+    Both sides have one row per key. ``rules`` gives columns one of :data:`RULES`, and the rest keep their stored
+    value. Nothing changes if ``audit`` raises an error when it is shown the inserted and the combined rows.
+    """
+    wanted = source.select(*keys)
+    touched = stored.only(partitions_holding(stored, wanted))
+    held = _rows_with(touched, wanted).selectExpr("*", "false AS _is_new")
+    values = [
+        F.expr(RULES.get(rules.get(field.name), _KEEP).format(quoted(field.name))).cast(field.dataType).alias(field.name)
+        for field in stored.schema
+        if field.name not in keys
+    ]
+    both = held.unionByName(source.selectExpr("*", "true AS _is_new"))
+    with Measured(both.groupBy(*keys).agg(*values) if values else wanted) as merged:
+        audit(merged.rows)
+        rows = stored.table.spread(merged.rows)
+        if touched.partitions:
+            rows = _survivors(touched, wanted).unionByName(rows)
+        stored.change(add=rows, drop=touched.partitions)
+
+
 def not_stored(stored: Version, rows: DataFrame, keys: Sequence[str], arrived: DataFrame | None = None) -> DataFrame:
     """The rows whose key no stored row has.
 

@@ -42,9 +42,18 @@ def check_models(models: Sequence[UserModel], settings: Settings) -> None:
             raise ValueError(f"The name of model {model.chain}/{model.name} is taken by another table")
         if unknown := set(model.reads) - _GIVEN - {other.name for other in models if other.chain == model.chain}:
             raise ValueError(f"Model {model.chain}/{model.name} reads unknown tables {sorted(unknown)}")
+        _check_storage(model, database)
     next(in_dependency_order(models), None)
 
 
+def _check_storage(model: UserModel, database: str | None) -> None:
+    name, options = f"{model.chain}/{model.name}", model.table_options
+    if model.increment and model.increment.source not in {*ENTITIES, *RAW_TABLES}.intersection(model.reads):
+        raise ValueError(f"The incremental table of model {name} must be a decoded or raw table that it reads")
+    if options.get("buckets") and not (options.get("bucket_by") and database):
+        raise ValueError(f"To have buckets, model {name} needs a key and a database")
+
+
 def _reached(names: set[str], edges: Sequence[tuple[str, str]]) -> set[str]:
     while further := {target for source, target in edges if source in names} - names:
         names = names | further

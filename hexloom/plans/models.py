@@ -10,7 +10,7 @@ from hexloom.functions.sql import nulls_last, outside_whole_stage
 from hexloom.operators import decoding, merge
 from hexloom.operators.copies import collapse_crowds
 from hexloom.operators.joins import Measured, broadcast_if_small, is_small, lookup, scanned_bytes, union_all
-from hexloom.sources.heights import by_height, top_bucket
+from hexloom.sources.heights import above, by_height, top_bucket
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import MODELS, Entity, Model, find_model
 from hexloom.sources.scratch import output_folder
@@ -56,10 +56,11 @@ class Warehouse:
         published_as = database and f"{database}.{name}"
         return Table(self.spark, f"{self.root}/{chain}/{name}", published_as=published_as, **layout)
 
-    def read(self, chain: str, entity: str) -> DataFrame:
-        """A decoded table; all but blocks get ``is_decoded``."""
+    def read(self, chain: str, entity: str, above_block: int | None = None) -> DataFrame:
+        """A decoded table, or its rows above a height; all but blocks get ``is_decoded``."""
         model = find_model(chain, entity)
-        return flag_decoded(self.table(model).read(), model.entity)
+        stored = self.table(model).current()
+        return flag_decoded((stored if above_block is None else above(stored, above_block)).read(), model.entity)
 
     def read_chains(self, chains: tuple[str, ...], entity: str) -> DataFrame:
         """The decoded tables of one entity on several chains together, with ``chain``."""

@@ -19,6 +19,7 @@ from hexloom.session import DEFAULT_THREADS, concurrently
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import CHAINS, ENTITIES, Model, find_model
 from hexloom.sources.settings import Source
+from hexloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +63,8 @@ def run_models(
     A table that exists but is empty has no mark and takes nothing, unless ``load_if_empty`` is set.
 
     User models run after the tables that they read. A model that fails, or fails one of its tests, keeps its
-    earlier rows and skips only the models that depend on it. ``should_stop`` is asked before each
+    earlier rows and skips only the models that depend on it. An incremental one is built in full if it has no
+    rows, or if this run built or backfilled a decoded table that it reads. ``should_stop`` is asked before each
     table; a run that is stopped, in this or any other way, is finished by running it again.
     """
     if full_refresh and backfill:
@@ -103,29 +105,47 @@ def run_models(
 
         outcomes = concurrently(lake.spark, lambda model: attempt(model, refresh), decoded, threads)
 
-    def read(chain: str, name: str) -> DataFrame:
-        if name in FRAGMENT_TABLES:
-            return lake.table(name)
-        if name in RAW_TABLES:
-            return lake.source(find_model(chain, RAW_TABLES[name]))
-        return warehouse.read(chain, name) if name in ENTITIES else warehouse.derived_table(chain, name).read()
-
     def derive(model: UserModel) -> str:
-        table = warehouse.derived_table(model.chain, model.name, **model.layout)
+        table = warehouse.derived_table(model.chain, model.name, **model.table_options)
         # Whatever becomes of this run, the name shows the rows that were stored last.
         table.show_in_catalog()
-        stale = {(outcome.chain, outcome.model) for outcome in outcomes if outcome.status in ("failed", "skipped")}
-        if any((model.chain, name) in stale for name in model.reads):
+        inputs = [outcome for outcome in outcomes if outcome.chain == model.chain and outcome.model in model.reads]
+        if any(outcome.status in ("failed", "skipped") for outcome in inputs):
             return "skipped"
-        rows = model.transform(*(read(model.chain, name) for name in model.reads))
-        table.replace(table.spread(rows), partial(run_tests, model.tests) if model.tests else None)
-        return "built"
+        rewritten = any(outcome.model in ENTITIES and outcome.status != "extended" for outcome in inputs)
+        return _store_user_model(lake, warehouse, model, table, in_full=full_refresh or rewritten)
 
     for ready in in_dependency_order(derived):
         outcomes += concurrently(lake.spark, lambda model: attempt(model, derive), ready, threads)
     return outcomes
 
 
+def _read(lake: Lake, warehouse: Warehouse, chain: str, name: str, mark: int | None) -> DataFrame:
+    """A table by the name that models give it. Of a decoded or raw one, only the rows above ``mark`` if that is set."""
+    if name in FRAGMENT_TABLES:
+        return lake.table(name)
+    if name in RAW_TABLES:
+        model = find_model(chain, RAW_TABLES[name])
+        rows = lake.source(model) if mark is None else lake.source_above(model, mark)
+        return lake.source(model).limit(0) if rows is None else rows
+    return warehouse.read(chain, name, mark) if name in ENTITIES else warehouse.derived_table(chain, name).read()
+
+
+def _store_user_model(lake: Lake, warehouse: Warehouse, model: UserModel, table: Table, in_full: bool) -> str:
+    increment, stored, tests = model.increment, table.current(), list(model.tests)
+    mark = increment.stored_mark(stored) if increment and not in_full else None
+    marks = {increment.source: mark} if increment else {}
+    rows = model.transform(*(_read(lake, warehouse, model.chain, name, marks.get(name)) for name in model.reads))
+    if increment:
+        increment.check_columns(rows)
+        tests += increment.tests
+    if mark is not None:
+        increment.extend(stored, rows, model.tests)
+        return "extended"
+    table.replace(table.spread(rows), partial(run_tests, list(dict.fromkeys(tests))) if tests else None)
+    return "built"
+
+
 def _sources_read(lake: Lake, models: Sequence[UserModel]) -> list[Source]:
     reads = [(model.chain, name) for model in models for name in model.reads]
     raw = [find_model(chain, RAW_TABLES[name]) for chain, name in reads if name in RAW_TABLES]

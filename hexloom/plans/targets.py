@@ -80,6 +80,22 @@ def published_user_models(
     return union_all(seen)
 
 
+def running_contract_totals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    database: str = "totals_data",
+    previous_run: datetime = PREVIOUS_RUN,
+) -> DataFrame:
+    """Each called address's calls, failures, gas and most called method, after a past ``run`` (1) and today's (2).
+
+    They come from two incremental SQL models, so the second run reads only the stored traces above their marks:
+    one adds to the totals of each method, and one appends creations. Calls in rival blocks count.
+    """
+    folder = EXAMPLE_MODELS / "totals"
+    return published_user_models(spark, data_dir, out_dir, folder, "contract_totals", database, previous_run)
+
+
 def canonical_json(text: str) -> str:
     """SQL for one spelling of a JSON value: keys sorted, no spaces, and every number a double."""
     return f"coalesce(to_json(try_parse_json(regexp_replace({text}, {literal(_UP_TO_PLAIN_NUMBER)}, '$0E0'))), {text})"

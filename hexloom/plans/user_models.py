@@ -1,4 +1,4 @@
-"""Tables that users derive from others. Each is replaced on every run, after the tables that it reads."""
+"""Tables that users derive from others. Each is replaced or extended on every run, after the tables that it reads."""
 
 import re
 from collections.abc import Callable, Mapping, Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hexloom import known
 from hexloom.functions.registration import register_functions
+from hexloom.plans.increments import Increment, declared_storage
 from hexloom.plans.model_tests import ModelTest, declared_tests
 
 # The folders of SQL models that come with the library.
@@ -24,6 +25,7 @@ class UserModel:
     An entity's name, such as ``logs``, stands for its decoded table, and ``raw_logs`` for its source. A model
     may also read ``method_fragments``, ``event_fragments`` and the other models of its chain. New rows take
     the place of the old only if they pass the ``tests``. ``layout`` holds options of the stored table.
+    With an ``increment``, runs after the first one transform only the new blocks and merge the result in.
     """
 
     name: str
@@ -32,13 +34,19 @@ class UserModel:
     transform: Callable[..., DataFrame]
     tests: Sequence[ModelTest] = ()
     layout: Mapping[str, object] = field(default_factory=dict, hash=False)
+    increment: Increment | None = None
+
+    @property
+    def table_options(self) -> dict[str, object]:
+        return {**(self.increment.layout if self.increment else {}), **self.layout}
 
 
 def sql_model(name: str, chain: str, query: str, parameters: Mapping[str, object] | None = None) -> UserModel:
     """A model from Spark SQL that names what it reads in braces, as in ``SELECT * FROM {logs}``.
 
     Other braces must be doubled. The query may use ``parameters`` as ``:name`` and call the functions of
-    :mod:`hexloom.functions.registration`. Its comments declare the tests of :mod:`hexloom.plans.model_tests`.
+    :mod:`hexloom.functions.registration`. Its comments declare the tests of :mod:`hexloom.plans.model_tests`
+    and the ways to store it of :mod:`hexloom.plans.increments`.
     """
     reads = tuple(dict.fromkeys(table for _, table, _, _ in Formatter().parse(query) if table is not None))
     if not reads:
@@ -49,7 +57,7 @@ def sql_model(name: str, chain: str, query: str, parameters: Mapping[str, object
         register_functions(spark, only=re.findall(r"\w+", query.lower()))
         return spark.sql(query, dict(parameters) if parameters else None, **dict(zip(reads, tables, strict=True)))
 
-    return UserModel(name, chain, reads, transform, declared_tests(query))
+    return UserModel(name, chain, reads, transform, declared_tests(query), *declared_storage(query))
 
 
 def load_sql_models(folder: str | Path, parameters: Mapping[str, object] | None = None) -> list[UserModel]:

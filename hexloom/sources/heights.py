@@ -64,6 +64,12 @@ def at_heights(stored: Version, found: Stretches) -> Version:
     return replace(stored.having(_FOLDER, is_touched), condition=condition)
 
 
+def above(stored: Version, height: int) -> Version:
+    """The part of a table strictly above a height."""
+    upper = stored.having(_FOLDER, lambda bucket: _bounds(bucket)[1] > height)
+    return replace(upper, condition=f"block_number > {height}")
+
+
 def top_bucket(stored: Version) -> Version:
     """The part of a table that holds its highest block."""
     floor = max((_bounds(bucket)[0] for bucket in stored.partition_values(_FOLDER)), default=0)

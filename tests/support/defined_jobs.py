@@ -6,7 +6,7 @@ from hexloom.calls import contracts, trees
 from hexloom.markets import sandwiches, swaps
 from hexloom.networks import payments
 from hexloom.parameters import events
-from hexloom.plans import builds, layouts, repairs, replays
+from hexloom.plans import builds, layouts, repairs, replays, targets
 from hexloom.tokens import balances, bridge, collectibles, transfers
 
 DEFINED_JOBS = {
@@ -36,6 +36,7 @@ DEFINED_JOBS = {
     "networks/payment_components": payments.payment_components,
     "parameters/topic_address_index": events.topic_address_index,
     "plans/address_history": layouts.zorder_address_lookup,
+    "plans/contract_totals_by_run": targets.running_contract_totals,
     "plans/incrementally_loaded_blocks": replays.decoded_blocks_incremental,
     "plans/rolled_back_rows": repairs.reorg_rollback,
     "plans/sender_history": builds.clustered_sender_lookup,

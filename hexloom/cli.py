@@ -109,9 +109,13 @@ def _drift(lake: Lake, arguments: argparse.Namespace) -> None:
 
 
 def _compact(lake: Lake, arguments: argparse.Namespace) -> None:
-    for entity in ENTITIES:
-        stored = _warehouse(lake, arguments).table(find_model(arguments.chain, entity)).current()
-        compact(stored, arguments.small_file_bytes)
+    warehouse, chain = _warehouse(lake, arguments), arguments.chain
+    tables = [warehouse.table(find_model(chain, entity)) for entity in ENTITIES]
+    for model in load_sql_models(arguments.sql_models) if arguments.sql_models else []:
+        if model.chain == chain and model.increment:
+            tables.append(warehouse.derived_table(chain, model.name, **model.table_options))
+    for table in tables:
+        compact(table.current(), arguments.small_file_bytes)
 
 
 def _stream(lake: Lake, arguments: argparse.Namespace) -> None:
@@ -182,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     status = command("status", _status, "show each table's high-water mark and the raw rows that it lacks")
     compaction = command("compact", _compact, "rewrite small files as few clustered ones")
     compaction.add_argument("--small-file-bytes", type=int, default=SMALL_FILE_BYTES, help="larger files stay")
+    compaction.add_argument("--sql-models", help="a local folder of user models; incremental ones are compacted too")
     drift = command("drift", _drift, "rebuild the tables elsewhere and list what a full refresh would change")
     drift.add_argument("--development", required=True, help="the folder for the rebuilt tables and the list")
 

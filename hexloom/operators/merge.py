@@ -262,11 +262,9 @@ def accumulate(
     wanted = source.select(*keys)
     touched = stored.only(partitions_holding(stored, wanted))
     held = _rows_with(touched, wanted).selectExpr("*", "false AS _is_new")
-    values = [
-        F.expr(RULES.get(rules.get(field.name), _KEEP).format(quoted(field.name))).cast(field.dataType).alias(field.name)
-        for field in stored.schema
-        if field.name not in keys
-    ]
+    types = {field.name: field.dataType for field in stored.schema if field.name not in keys}
+    calls = {name: RULES.get(rules.get(name), _KEEP).format(quoted(name)) for name in types}
+    values = [F.expr(call).cast(types[name]).alias(name) for name, call in calls.items()]
     both = held.unionByName(source.selectExpr("*", "true AS _is_new"))
     with Measured(both.groupBy(*keys).agg(*values) if values else wanted) as merged:
         audit(merged.rows)

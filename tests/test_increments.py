@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from hexloom import cli
 from hexloom.operators.joins import BROADCAST_LIMIT_SETTING
 from hexloom.plans.dependencies import check_models
 from hexloom.plans.increments import Increment
@@ -87,11 +88,32 @@ def test_a_backfill_of_its_source_builds_the_model_again(spark, tmp_path):
     assert warehouse.derived_table("main", "flags").read().collect() == [(1, True)]
 
 
+def test_the_command_line_compacts_appended_rows_and_the_next_run_goes_on_from_them(spark, tmp_path):
+    (tmp_path / "models" / "main").mkdir(parents=True)
+    query = "-- store: incremental(raw_blocks)\nSELECT hex_to_long(block_number) AS block_number FROM {raw_blocks}"
+    (tmp_path / "models" / "main" / "seen.sql").write_text(query)
+    data = write_lake(tmp_path)
+    options = ["--data", data, "--out", data, "--sql-models", str(tmp_path / "models")]
+    table = Warehouse(spark, data).derived_table("main", "seen")
+
+    def run(*heights: int) -> None:
+        deliver(tmp_path, "raw_blocks", list(map(block, heights)))
+        assert cli.main(["run", "--models", "seen", *options]) == 0
+
+    run(1, 1)
+    run(2)
+    assert len(table.current().partitions) == 2
+    assert (cli.main(["compact", *options]), len(table.current().partitions)) == (0, 1)
+    run(3)
+    assert sorted(row[0] for row in table.read().collect()) == [1, 1, 2, 3]
+
+
 def test_a_merge_rewrites_only_its_ranges_and_only_if_the_result_passes_the_tests(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     summing, replacing = (Increment("blocks", key=("id",), rules=rules) for rules in ({"amount": "sum"}, {}))
     table = Table(spark, str(tmp_path), **summing.layout)
-    stored = table.replace(table.spread(spark.range(80).selectExpr("id", "id AS amount", "1 AS block_number"))).current()
+    first = spark.range(80).selectExpr("id", "id AS amount", "1 AS block_number")
+    stored = table.replace(table.spread(first)).current()
     tests = declared_tests("-- test: unique(amount)\n-- test: holds(amount < 100)\n-- test: unique(id)")
 
     def rows(values: str):

@@ -5,19 +5,32 @@ from datetime import date, datetime
 import pytest
 
 from hexloom import known
-from hexloom.activity.fees import block_fee_split
-from hexloom.audits.blocks import fork_choice
-from hexloom.audits.decoding import merge_key_audit
+from hexloom.activity.fees import block_fee_split, rollup_fee_breakdown
+from hexloom.activity.usage import chain_activity_daily, sender_retention, transaction_summary
+from hexloom.audits.blocks import block_completeness, fork_choice
+from hexloom.audits.decoding import merge_key_audit, selector_collisions, unknown_selector_ranking
+from hexloom.audits.sources import exact_trace_values, raw_source_checks
 from hexloom.calls import trees
-from hexloom.calls.contracts import proxy_implementation_history
+from hexloom.calls.contracts import proxy_implementation_history, top_gas_contracts_weekly
 from hexloom.markets.sandwiches import sandwich_swaps
-from hexloom.markets.swaps import pool_swap_candles, transfers_priced_asof
-from hexloom.networks.payments import fund_tracing
-from hexloom.plans.builds import build_tables, daily_method_usage, sql_log_numbers
+from hexloom.markets.swaps import pool_swap_candles, pool_swaps, transfers_priced_asof
+from hexloom.networks.payments import fund_tracing, payment_components
+from hexloom.parameters.events import topic_address_index
+from hexloom.plans.builds import (
+    build_tables,
+    daily_method_usage,
+    decoded_blocks_build,
+    other_chain_blocks_build,
+    sql_log_numbers,
+)
 from hexloom.plans.repairs import reorg_rollback, replay_blocks
+from hexloom.plans.replays import decoded_blocks_incremental
+from hexloom.plans.targets import running_contract_totals
 from hexloom.sources.lake import Lake
 from hexloom.tokens.balances import open_allowances, token_supply_daily, token_top_holders
 from hexloom.tokens.bridge import bridge_deposit_matching
+from hexloom.tokens.collectibles import collectible_owners
+from hexloom.tokens.transfers import token_transfers, transfer_call_event_mismatch
 from tests.support.made_up import (
     KNOWN_EVENTS,
     LATE,
@@ -275,3 +288,248 @@ def test_the_key_audit_tells_forks_from_fan_out(result):
         ("traces", 5, 2, 1, 1, 1, 1, 4),
         ("transactions", 5, 3, 2, 1, 1, 0, 2),
     ]
+
+
+def test_typed_blocks_keep_their_repeats_and_read_blanks_as_null(result):
+    raw = block(26, gas_used="0x00FF", gas_limit="0x", size="", total_difficulty=hex(2**80 + 1))
+    found = result(decoded_blocks_build, "timestamp gas_used gas_limit size total_difficulty", raw_blocks=[raw])
+    assert found == [(datetime(2024, 1, 2, 2), 255.0, None, None, 2.0**80)] * 2
+
+
+def test_an_incremental_run_takes_only_higher_blocks(result):
+    later = [block(height, fork=1, arrived_at=LATE) for height in (9, 16, 17)]
+    found = result(decoded_blocks_incremental, "block_number", raw_blocks=[block(16), *later])
+    assert found == [(16,), (16,), (17,), (17,)]
+
+
+def test_the_rollup_has_no_base_fee(result):
+    blocks = [block(1, chain=chain, base_fee_per_gas="0x7") for chain in ("rollup", "side", "testnet")]
+    found = result(other_chain_blocks_build, "chain base_fee_per_gas", other_blocks=blocks)
+    assert found[::2] == found[1::2] == [("rollup", None), ("side", 7.0), ("testnet", 7.0)]
+
+
+def test_running_totals_add_new_blocks_but_neither_late_nor_recurring_calls(result):
+    early = [trace(0, height=5, input="0xbbbbbbbb", gas_used="0x3"), trace(1, height=5, input="0xaa", error="Reverted")]
+    later = [
+        trace(0, height=6, input="0xbbbbbbbb"),
+        trace(0, of=2, height=4),
+        *(trace(index, of=3, height=7, input="0xcccccccc", gas_used="0x5") for index in (0, 1)),
+        trace(0, of=4, height=6, to=8, type="CREATE"),
+        trace(0, of=5, height=7, to=8),
+    ]
+    found = result(
+        running_contract_totals,
+        "run contract methods calls failed_calls gas_used first_block last_block top_selector created_in",
+        raw_traces=early + [row | {"arrived_at": LATE} for row in later],
+    )
+    assert found == [
+        (1, address(2), 1, 2, 1, 3, 5, 5, "0xbbbbbbbb", None),
+        (2, address(2), 2, 4, 1, 13, 5, 7, "0xcccccccc", None),
+        (2, address(8), 0, 1, 0, None, 7, 7, None, 6),
+    ]
+
+
+def test_a_block_is_complete_with_all_its_gas_indexes_and_top_calls(result):
+    found = result(
+        block_completeness,
+        "block_number transaction_count header_gas transaction_gas missing_indexes untraced is_complete",
+        raw_blocks=[block(1, gas_used="0x5"), block(1, 1, gas_used="0x0"), block(2, gas_used="0x9"), block(3)],
+        raw_transactions=[
+            transaction(0, gas_used="0x2"),
+            transaction(1, gas_used="0x3", status="0x0"),
+            transaction(3, height=2, gas_used="0x9"),
+        ],
+        raw_traces=[trace(0, of=0), trace(0, of=1), trace(1, parent=0, of=3, height=2)],
+    )
+    assert found == [
+        (1, 0, 0, 0, 0, 0, True), (1, 2, 5, 5, 0, 0, True), (2, 1, 9, 9, 3, 1, False), (3, 0, None, 0, 0, 0, False)
+    ]
+
+
+def test_daily_activity_counts_a_transaction_on_the_day_of_its_last_block(result):
+    found = result(
+        chain_activity_daily,
+        "chain day transactions failed senders new_senders gas_used fees",
+        raw_blocks=[block(1), block(24)],
+        raw_transactions=[
+            transaction(1, gas_used="0x2", gas_price="0x9", effective_gas_price="0x3"),
+            transaction(2, sender=5),
+            transaction(2, height=24, sender=5, status="0x0", gas_used="0x4", gas_price="0x5"),
+            transaction(3, height=24),
+            transaction(4, height=99),
+        ],
+        other_blocks=[block(1, chain="rollup")],
+        rollup_transactions=[transaction(1, gas_used="0x1", gas_price="0x2", l1_fee="0x7")],
+    )
+    assert found == [
+        ("main", date(2024, 1, 1), 1, 0, 1, 1, 2, 6.0),
+        ("main", date(2024, 1, 2), 2, 1, 2, 1, 4, 20.0),
+        ("rollup", date(2024, 1, 1), 1, 0, 1, 1, 1, 9.0),
+    ]
+
+
+def test_a_collectible_belongs_to_the_receiver_of_its_last_standing_transfer(result):
+    moves = {9: (0, 1, 2**200), 16: (1, 2, 2**200), 17: (2, 3, 2**200), 1: (0, 1, 7), 2: (1, 0, 7)}
+    logs = [event(known.TRANSFER_EVENT, index, move) for index, move in moves.items()]
+    found = result(
+        collectible_owners,
+        "token_id owner is_burned transfers owners_ever",
+        raw_logs=[*logs, logs[2] | {"removed": True}, transfer(3, 1, 2, 7)],
+    )
+    assert found == [(str(2**200), address(2), False, 2, 2), ("7", address(0), True, 2, 1)]
+
+
+def test_a_value_is_lossy_by_its_bits_not_by_its_size(result):
+    values = ["0x", "0x000", "0x00FF", hex(2**53 + 1), hex(2**255)]
+    traces = [trace(index, value=value) for index, value in enumerate(values)]
+    assert result(exact_trace_values, "value_double value_text value_decimal is_lossy", raw_traces=traces) == [
+        (None, None, None, None),
+        (0.0, "0", 0, False),
+        (255.0, "255", 255, False),
+        (2.0**53, "9007199254740993", 9007199254740993, True),
+        (2.0**255, str(2**255), None, False),
+    ]
+
+
+def test_fifty_neighbours_link_wallets_and_fifty_one_make_a_hub(result):
+    pairs = [(1, 2), (3, 2), *((100, other) for other in range(1, 52)), *((200, other) for other in range(201, 251))]
+    payments = [transaction(n, sender=one, to=other, value="0x1") for n, (one, other) in enumerate(pairs)]
+    others = [transaction(998, sender=4, to=5, value="0x1", status="0x0"), transaction(999, sender=6, value="0x00")]
+    expected = [*((n, 1, 3) for n in (1, 2, 3)), *((n, n, 1) for n in range(4, 52))]
+    expected += [(n, 200, 51) for n in range(200, 251)]
+    found = result(payment_components, "address component component_size", raw_transactions=payments + others)
+    assert found == [(address(wallet), address(least), size) for wallet, least, size in expected]
+
+
+def test_swaps_are_signed_and_take_the_tokens_of_the_first_creation(result):
+    creations = [event(known.POOL_CREATED_EVENT, n, tokens, (50,)) for n, tokens in enumerate([(1, 2), (3, 4)])]
+    swaps = [
+        event(known.SWAP_EVENT, 2, (0, 0), (5, -7), contract=50),
+        event(known.SWAP_EVENT, 3, (0, 0), (-(2**255), 0), contract=51, height=2),
+        event(known.SWAP_EVENT, 4, (0, 0), (1,), contract=50),
+    ]
+    columns = "log_index block_time token0 token1 amount0 amount1"
+    assert result(pool_swaps, columns, raw_blocks=[block(1)], raw_logs=creations + swaps) == [
+        (2, datetime(2024, 1, 1, 1), address(1), address(2), 5.0, -7.0),
+        (3, None, None, None, -(2.0**255), 0.0),
+    ]
+
+
+def test_a_cohort_is_the_week_of_the_first_success(result):
+    # Block 167 is the last of the first week.
+    sent = [(1, 1, "0x1"), (1, 336, "0x1"), (2, 167, "0x1"), (3, 1, "0x0"), (3, 168, "0x1"), (4, 2, "0x1")]
+    found = result(
+        sender_retention,
+        "cohort_week weeks_later active cohort_size retention",
+        raw_blocks=list(map(block, (1, 167, 168, 336))),
+        raw_transactions=[transaction(n, at, sender=by, status=status) for n, (by, at, status) in enumerate(sent)],
+    )
+    first, second = date(2024, 1, 1), date(2024, 1, 8)
+    assert found == [(first, 0, 2, 2, 1.0), (first, 2, 1, 2, 0.5), (second, 0, 1, 1, 1.0)]
+
+
+def test_transfers_are_exact_and_leave_out_collectibles_and_retractions(result):
+    logs = [transfer(0, 1, 2, 2**256 - 1), transfer(1, 3, 3, 0, height=2), transfer(2, 1, 2, 5)]
+    logs += [logs[2] | {"removed": True}, event(known.TRANSFER_EVENT, 3, (1, 2, 7), (5,))]
+    assert result(token_transfers, "sender receiver amount block_time", raw_blocks=[block(1)], raw_logs=logs) == [
+        (address(1), address(2), str(2**256 - 1), datetime(2024, 1, 1, 1)),
+        (address(3), address(3), "0", None),
+    ]
+
+
+def test_own_gas_excludes_the_calls_below_and_is_never_negative(result):
+    calls = [(None, 2, 100), (0, 3, 60), (1, 4, 70)]
+    traces = [trace(index, parent, to=to, gas_used=hex(gas)) for index, (parent, to, gas) in enumerate(calls)]
+    found = result(
+        top_gas_contracts_weekly,
+        "rank contract own_gas calls share",
+        raw_blocks=[block(1)],
+        raw_traces=[*traces, trace(3, 0, to_address=None, gas_used="0xa")],
+    )
+    assert found == [(1, address(4), 70, 1, 0.7), (2, address(2), 30, 1, 0.3), (3, address(3), 0, 1, 0.0)]
+
+
+def test_a_topic_is_an_address_only_within_the_range_of_addresses(result):
+    least = 2**128
+    logs = [
+        log(0, topics=(7, least - 1, least, 2**160)),
+        log(1, height=16, topics=(7, 0, least), contract=8),
+        log(2, topics=(least,)),
+        log(3, topics=None),
+    ]
+    found = result(topic_address_index, "mentioned topic_position logs contracts first_block last_block", raw_logs=logs)
+    assert found == [(address(least), 2, 2, 2, 1, 16)]
+
+
+def test_a_summary_takes_logs_and_traces_from_the_last_block_alone(result):
+    logs = [transfer(0, 1, 2, 3), transfer(0, 1, 2, 3, height=2), log(1, height=2), log(2, height=2, removed=True)]
+    found = result(
+        transaction_summary,
+        "block_number succeeded log_count trace_count failed_calls addresses_called events",
+        raw_transactions=[transaction(1), transaction(1, height=2), transaction(2, status="0x01")],
+        raw_logs=[row | {"transaction_hash": digest(1)} for row in logs],
+        raw_traces=[trace(0, to=7), trace(0, height=2), trace(1, 0, height=2, error="Reverted")],
+    )
+    assert found == [(1, False, 0, 0, 0, 0, []), (2, True, 2, 2, 1, 1, [known.TRANSFER_EVENT])]
+
+
+def test_a_selector_without_a_readable_description_is_unknown(result):
+    inputs = ["0xcccccccc", "0xcccccccc00", "0xbbbbbbbb", "0xaaaaaaaa", "0xdddddddd", "0xcccc"]
+    traces = [trace(index, to=index, input=text) for index, text in enumerate(inputs)]
+    found = result(
+        unknown_selector_ranking,
+        "rank selector calls contracts is_listed cumulative_share",
+        raw_traces=[*traces, trace(9, input="0xeeeeeeee", type="CREATE")],
+        method_fragments=[method_fragment("0xbbbbbbbb", "b()", "{"), method_fragment("0xdddddddd", "d()", abi())],
+    )
+    assert found == [
+        (1, "0xcccccccc", 2, 2, False, 0.5), (2, "0xaaaaaaaa", 1, 1, False, 0.75), (3, "0xbbbbbbbb", 1, 1, True, 1.0)
+    ]
+
+
+def test_a_collision_is_named_after_its_gravest_difference(result):
+    rivals = [abi("uint8 b"), abi("bool b unflagged"), abi("bool b"), abi("bool a") + " ", "{"]
+    fragments = [
+        method_fragment(f"0x{number:08x}", "f()", text)
+        for number, rival in enumerate(rivals)
+        for text in (abi("bool a"), rival)
+    ]
+    found = result(
+        selector_collisions,
+        "fragment_id conflict affected_rows",
+        method_fragments=fragments,
+        raw_traces=[trace(0, input="0x00000002ff")],
+    )
+    assert [row[1:] for row in found] == [("types", 0), ("indexed", 0), ("names", 1), ("cosmetic", 0)]
+
+
+def test_transfer_events_must_add_up_exactly_to_their_call(result):
+    amount = 2**200
+    call = known.TRANSFER_SELECTOR + word(2) + word(amount)
+    events = [(0, 2, amount - 1), (0, 2, 1), (1, 2, amount - 1), (2, 3, amount)]
+    found = result(
+        transfer_call_event_mismatch,
+        "token calls matching differing silent",
+        raw_transactions=[*(transaction(n, to=9, input=call) for n in range(4)), transaction(4, to=9, input=call[:-1])],
+        raw_logs=[transfer(n, 1, to, moved, transaction_hash=digest(of)) for n, (of, to, moved) in enumerate(events)],
+    )
+    assert found == [(address(9), 4, 1, 1, 2)]
+
+
+def test_a_posting_fee_may_be_off_by_one_per_cent(result):
+    prices = {"gas_used": hex(100), "gas_price": "0x3", "l1_gas_used": hex(100), "l1_gas_price": "0x2"}
+    fees = [(hex(302), "1.5"), (hex(304), "15e-1"), (hex(294), "n/a"), ("0x", "1.5")]
+    sent = [transaction(n, l1_fee=fee, l1_fee_scalar=scalar, **prices) for n, (fee, scalar) in enumerate(fees)]
+    columns = "chain selector transactions execution_fees l1_fees l1_share mismatches"
+    assert result(rollup_fee_breakdown, columns, rollup_transactions=sent) == [("rollup", "", 3, 900.0, 900.0, 0.5, 1)]
+
+
+def test_a_row_is_late_only_after_a_full_hour(result):
+    # All rows arrive exactly an hour after block 95. Two payloads are damaged on purpose.
+    found = result(
+        raw_source_checks,
+        "row_count repeated_rows without_block late_rows bad_payloads",
+        raw_blocks=[block(94), block(95)],
+        raw_logs=[log(0, height=95), log(1, height=94, data="0x1"), log(2, height=7, data=None)],
+    )
+    assert found == [(0, 0, 0, 0, 0)] * 14 + [(4, 2, 1, 1, 0), (6, 3, 1, 1, 2)]

@@ -7,7 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexloom.functions.sql import named, total_bytes
+from hexloom.functions.sql import named, quoted, total_bytes
 from hexloom.sources.scratch import Staged
 
 BROADCAST_LIMIT_SETTING = "spark.hexloom.broadcastLimitBytes"
@@ -16,6 +16,9 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _MIN_CATALOGUE_COPIES = 32
 _SMALL_GROUP = 64
 
+# A row with 64 bits of a bitmap and their place, as ``total_bytes`` counts it.
+_BITMAP_ROW_BYTES = 48
+
 # The uncompressed size of the rows in some files, by the files' names and their size on disk.
 _measured: dict[tuple[frozenset[str], int], int] = {}
 
@@ -105,6 +108,28 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def sift(rows: DataFrame, by: Sequence[str], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, unshuffled, into those that may match a row of ``wanted`` and those that certainly do not.
+
+    ``by`` has an expression over the rows for each column of ``wanted``, of the same type; null matches null.
+    Only a bitmap of hashes is broadcast, which stays within the limit however many rows are wanted. The more
+    they are, the more others it lets through, so an exact comparison must follow.
+    """
+    words = broadcast_limit(rows.sparkSession) // _BITMAP_ROW_BYTES
+    if not words:
+        return rows, rows.limit(0)
+
+    def place(values: Iterable[str]) -> tuple[str, str]:
+        hashed = f"xxhash64({', '.join(values)})"
+        return f"pmod(shiftright({hashed}, 6), {words}L)", f"int({hashed} & 63)"
+
+    word, bit = place(map(quoted, wanted.columns))
+    bitmap = F.broadcast(wanted.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or(shiftleft(1L, {bit}))")))
+    word, bit = place(by)
+    is_set = F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1")
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
 def salted_lookup(
     rows: DataFrame, other: DataFrame, key: str, sizes: DataFrame, rows_per_part: int, how: str = "inner"
 ) -> DataFrame:

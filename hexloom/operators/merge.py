@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from hexloom.functions.sql import named, quoted
-from hexloom.operators.joins import Measured, broadcast_if_small, broadcast_limit, is_small, lookup
+from hexloom.operators.joins import Measured, broadcast_if_small, broadcast_limit, is_small, lookup, sift
 from hexloom.sources.catalog import KEY_HASH
 from hexloom.sources.tables import BY_TASK, PARTITION_OF_ROW, Version, partition_value
 
@@ -277,12 +277,13 @@ def accumulate(
 def not_stored(stored: Version, rows: DataFrame, keys: Sequence[str], arrived: DataFrame | None = None) -> DataFrame:
     """The rows whose key no stored row has.
 
-    If ``arrived`` lists all their keys and is small, only the stored rows with those are shuffled.
+    If ``arrived`` lists all their keys, few stored rows with other keys are shuffled.
     """
     if not stored.partitions:
         return rows
     known = stored.read().select(*keys)
-    known = matching(known, arrived.select(*keys)) if arrived is not None and is_small(arrived) else known
+    if arrived is not None:
+        known, _ = sift(known, list(map(quoted, keys)), arrived.select(*keys))
     return lookup(rows, known, keys, "left_anti")
 
 

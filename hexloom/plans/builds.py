@@ -169,7 +169,9 @@ def all_chain_transactions(spark: SparkSession, data_dir: str, out_dir: str | No
     lake.check(lake.sources(models))
     typed = union_all(_aligned_transactions(model, lake) for model in models)
     path = f"{output_folder(spark, out_dir)}/all_chain_transactions"
-    table = Table(spark, path, TRANSACTIONS.cluster_by, partition_by={"chain": "chain"})
+    table = Table(
+        spark, path, TRANSACTIONS.cluster_by, partition_by={"chain": "chain"}, spread_by=TRANSACTIONS.spread_by
+    )
     table.replace(rows_to_store(typed, TRANSACTIONS, fragment_layouts(lake, TRANSACTIONS), table))
     return flag_decoded(table.read(), TRANSACTIONS)
 

@@ -43,6 +43,7 @@ class Warehouse:
             self.spark,
             f"{self.root}/{model.chain}/{self.settings.table_name(model)}",
             cluster_by=model.entity.cluster_by,
+            spread_by=model.entity.spread_by,
             partition_by=by_height(self.spark),
             set_apart={_PENDING: _is_pending(model.entity)} if model.entity.catalogue else {},
             published_as=self.settings.published_name(model),

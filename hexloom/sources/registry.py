@@ -29,6 +29,14 @@ class Entity:
     has_payload: str = "true"
     """The rows that a fragment could ever decode."""
 
+    @property
+    def spread_by(self) -> tuple[str, ...]:
+        """``cluster_by`` in a few bytes: the leading digits of its first column, then what splits common ones."""
+        if not self.cluster_by:
+            return ()
+        height = ["try_cast(block_number AS BIGINT)"] if "block_number" in self.cluster_by else []
+        return f"substr(binary({self.cluster_by[0]}), 3, 8)", *height, f"hash({', '.join(self.cluster_by)})"
+
 
 BLOCKS = Entity("blocks", identity=("block_hash",), merge_key=("block_hash",))
 TRANSACTIONS = Entity(

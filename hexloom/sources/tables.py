@@ -13,7 +13,7 @@ from itertools import count
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -129,6 +129,9 @@ class Table:
     which split each task's rows but play no part in spreading them. With ``published_as``, the catalog
     shows the current version under that name. A published table may also be divided into ``buckets`` by
     the hash of the columns ``bucket_by``, so that merges on those never shuffle it.
+
+    To find the range of each file, every write collects some hundred keys per shuffle partition on the driver.
+    Where the clustering is wide, ``spread_by`` gives the SQL of short keys in much the same order to use for that.
     """
 
     spark: SparkSession
@@ -140,6 +143,7 @@ class Table:
     bucket_by: Sequence[str] = ()
     buckets: int = 0
     rows_per_file: int = ROWS_PER_FILE
+    spread_by: Sequence[str] = ()
 
     def __post_init__(self):
         if self.buckets and not (self.bucket_by and self.published_as):
@@ -169,10 +173,16 @@ class Table:
     def read(self) -> DataFrame:
         return self.current().read()
 
+    def _short_keys(self) -> list[Column]:
+        """What ranges are formed by. The rows of a partition lie together, but partitions need no order."""
+        return [*(F.hash(F.expr(value)) for value in self.partition_by.values()), *map(F.expr, self.spread_by)]
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each task, and so each file, its own bucket or else its own range of partitions and clustering."""
         if self.buckets:
             return rows.repartition(self.buckets, F.xxhash64(*self.bucket_by))
+        if self.spread_by:
+            return rows.repartitionByRange(*self._short_keys())
         order = [*map(F.expr, self.partition_by.values()), *self.cluster_by]
         return rows.repartitionByRange(*order) if self.cluster_by else rows
 
@@ -181,6 +191,10 @@ class Table:
         if self.buckets:
             hashed = rows.withColumn(KEY_HASH, F.xxhash64(*self.bucket_by))
             return hashed.repartition(self.buckets, KEY_HASH).distinct().drop(KEY_HASH)
+        if self.spread_by:
+            # With the keys among the columns, Spark sees that the copies are in place.
+            keys = {f"_key_{place}": key for place, key in enumerate(self._short_keys())}
+            return self.spread(rows).withColumns(keys).distinct().drop(*keys)
         if not self.cluster_by:
             return rows.distinct()
         # Spark rewrites doubles before it groups by them, and would then not see that the rows are in place.

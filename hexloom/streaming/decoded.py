@@ -35,6 +35,7 @@ class _DecodedStream(StreamJob):
         self.decoded = self.table(
             lake.settings.table_name(self.model),
             *self.entity.cluster_by,
+            spread_by=self.entity.spread_by,
             partition_by=by_height(self.spark),
             published_as=lake.settings.published_name(self.model),
         )
@@ -166,8 +167,9 @@ class DecodedTransactions(_DecodedStream):
             # The versions are written last, so a batch that is applied again finds the same winners.
             with winners:
                 if stored.batch_id < batch_id:
-                    mined = winners.rows.select("transaction_hash", "version.block_hash")
-                    added = target.storable(merge.matching(self.typed(rows).distinct(), mined))
+                    # Nearly every row wins, so a broadcast would take the keys of the whole batch through the driver.
+                    mined = winners.rows.select("transaction_hash", "version.block_hash").hint("merge")
+                    added = target.storable(lookup(self.typed(rows).distinct(), mined, mined.columns, "left_semi"))
                     replaced = winners.rows.where("replaces IS NOT NULL").select("transaction_hash")
                     among = at_heights(stored, [found for found in winners.metrics["heights"] if None not in found])
                     merge.replace_rows(stored, replaced, added, among, batch_id)
@@ -199,7 +201,7 @@ class DecodedTransactions(_DecodedStream):
         holding = seen.only(merge.partitions_holding(seen, offered.select("fingerprint")))
         if not holding.partitions:
             return offered.selectExpr("*", "bigint(NULL) AS replaces")
-        earlier = merge.matching(holding.read(), offered.select("transaction_hash"))
+        earlier = merge.matching(holding.read(), offered.select("fingerprint"))
         held = earlier.groupBy("transaction_hash").agg(*named(held="max(version)"))
         compared = lookup(offered, held, ["transaction_hash"], "left").where("held IS NULL OR version > held")
         return compared.selectExpr(*offered.columns, "held.height AS replaces")

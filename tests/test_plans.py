@@ -2,9 +2,12 @@
 
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from hexloom.operators import merge
 from hexloom.operators.copies import SMALLEST_CROWD
 from hexloom.operators.joins import BROADCAST_LIMIT_SETTING
 from hexloom.plans import builds, models
@@ -88,3 +91,31 @@ def test_balances_read_only_the_columns_that_they_need(spark, data_dir, plan_of)
 
 def test_top_holders_are_cut_before_the_shuffle(spark, data_dir, plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(balances.token_top_holders(spark, data_dir)))
+
+
+def test_ranges_come_from_short_keys_yet_stay_disjoint_and_share_a_hot_sender(spark, plan_of, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = Warehouse(spark).table(find_model("main", "transactions"))
+    rows = spark.range(12_000).selectExpr(
+        "concat('0x', sha1(string(IF(id % 3 = 0, 0, id % 1000)))) AS from_address",
+        "double(id % 2) AS block_number",
+        "concat('0x', sha2(string(id % 9000), 256)) AS transaction_hash",
+    )
+    for spread in (table.spread(rows.distinct()), table.spread_distinct(rows)):
+        (keys,) = re.findall(r"rangepartitioning.*", plan_of(spread))
+        assert not re.search(r"(_hash|_address)#\d+ ASC", keys)
+        tasks = spread.selectExpr("*", "spark_partition_id() AS task").groupBy("task")
+        figures = tasks.agg(F.min("from_address"), F.max("from_address"), F.count("*"))
+        ranges = sorted(row[1:] for row in figures.collect())
+        sizes = [size for _, _, size in ranges]
+        assert all(left[1] <= right[0] for left, right in pairwise(ranges))
+        assert sum(sizes) == 9000 and max(sizes) < 2000
+
+
+@pytest.mark.parametrize("broadcast_limit", ["0", "100", "1000000"], ids=["no bitmap", "full bitmap", "sparse bitmap"])
+def test_new_rows_are_found_without_broadcasting_their_keys(spark, tmp_path, plan_of, settings, broadcast_limit):
+    settings({BROADCAST_LIMIT_SETTING: broadcast_limit})
+    held, batch = (spark.range(low, low + 300).selectExpr("nullif(string(id), '250') AS key") for low in (0, 200))
+    unseen = merge.not_stored(Table(spark, str(tmp_path)).replace(held).current(), batch, ["key"], batch)
+    assert not re.search(r"BroadcastExchange .*string", plan_of(unseen))
+    assert sorted(row.key for row in unseen.collect()) == list(map(str, range(300, 500)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexloom.functions.sql import named, quoted, total_bytes
-from hexloom.sources.scratch import Staged
+from hexloom.sources.scratch import Staged, dense_options
 
 BROADCAST_LIMIT_SETTING = "spark.hexloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -52,6 +52,13 @@ class Measured(Staged):
         super().discard()
 
 
+class Dense(Measured):
+    """A measured frame with the wide values of a table, compressed like the table itself."""
+
+    def _write_options(self, spark: SparkSession) -> dict[str, str]:
+        return dense_options(spark)
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether all rows in the files under a frame are within the broadcast limit once they are uncompressed.
 

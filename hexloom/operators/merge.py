@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from hexloom.functions.sql import named, quoted
-from hexloom.operators.joins import Measured, broadcast_if_small, broadcast_limit, is_small, lookup, sift
+from hexloom.operators.joins import Dense, Measured, broadcast_if_small, broadcast_limit, is_small, lookup, sift
 from hexloom.sources.catalog import KEY_HASH
 from hexloom.sources.tables import BY_TASK, PARTITION_OF_ROW, Version, partition_value
 
@@ -95,7 +95,7 @@ def best_per_key(
 
 
 def _changes(source: DataFrame, keys: Sequence[str], columns: Sequence[str], prefer: Sequence[str]) -> Measured:
-    return Measured(best_per_key(source, keys, columns, prefer))
+    return Dense(best_per_key(source, keys, columns, prefer))
 
 
 def _has_few_keys(changes: Measured) -> bool:
@@ -103,31 +103,31 @@ def _has_few_keys(changes: Measured) -> bool:
     return _HASH_BYTES * changes.metrics["size"] <= broadcast_limit(changes.rows.sparkSession)
 
 
-def _partitions_changed_by(part: Version, changes: Measured, keys: Sequence[str]) -> list[str]:
-    """The partitions with a row that has the key of a change and not yet its values."""
-    fields, key = changes.rows.schema["changed"].dataType, f"xxhash64({', '.join(keys)}) AS {KEY_HASH}"
+def _hashes(changes: Measured, keys: Sequence[str], prefix: str = "") -> tuple[str, str]:
+    """SQL for the hash of a row's key, and for that of its values in the columns that are changed."""
+    fields = changes.rows.schema["changed"].dataType
+    hashable = (f"string({prefix}{f.name})" if f.dataType == VariantType() else prefix + f.name for f in fields)
+    return f"xxhash64({', '.join(keys)})", f"xxhash64({', '.join(f'{value} IS NULL, {value}' for value in hashable)})"
 
-    def values(prefix: str) -> str:
-        hashable = (f"string({prefix}{f.name})" if f.dataType == VariantType() else prefix + f.name for f in fields)
-        return f"xxhash64({', '.join(f'{value} IS NULL, {value}' for value in hashable)})"
 
-    if not part.partitions:
-        return []
+def _outdated(part: Version, changes: Measured, keys: Sequence[str]) -> Measured:
+    """The :func:`_hashes` and ``touched`` partitions of the rows with the key of a change and not yet its values."""
+    (key, own_values), (_, new_values) = _hashes(changes, keys), _hashes(changes, keys, "changed.")
     if _is_bucketed_by(part, keys):
         rows, own_key, strategy = part.read_by_bucket(), KEY_HASH, "shuffle_hash"
     else:
-        rows, own_key, strategy = part.read(), key, "broadcast"
-    offered = changes.rows.selectExpr(key, f"{values('changed.')} AS offered")
-    held = rows.selectExpr(own_key, f"{values('')} AS held", _PARTITION)
+        rows, own_key, strategy = part.read(), f"{key} AS {KEY_HASH}", "broadcast"
+    offered = changes.rows.selectExpr(f"{key} AS {KEY_HASH}", f"{new_values} AS offered")
+    held = rows.selectExpr(own_key, f"{own_values} AS held", _PARTITION)
     met = held.join(offered.hint(strategy if _has_few_keys(changes) else "merge"), KEY_HASH)
-    return _partitions_of(met.where("held != offered"))
+    return Measured(met.where("held != offered").drop("offered"), touched="collect_set(partition)")
 
 
-def _updated(part: Version, changes: Measured, keys: Sequence[str]) -> DataFrame:
+def _updated(part: Version, changes: Measured, keys: Sequence[str], outdated: DataFrame | None = None) -> DataFrame:
     """The rows of a part of a table with the changes applied, laid out for writing.
 
-    As few rows as possible are shuffled: none if the table is bucketed or the changes can be broadcast,
-    and only those that may change if at least the hashes of the changed keys can be.
+    As few rows as possible are shuffled: none if the table is bucketed or the changes can be broadcast, and
+    else only those that may change. They are told by their keys, or more closely by the ``outdated`` hashes.
     """
     names, updated = part.schema.names, changes.rows.schema["changed"].dataType.names
     columns = [f"IF(changed IS NULL, {c}, changed.{c}) AS {c}" if c in updated else f"`{c}`" for c in names]
@@ -140,11 +140,10 @@ def _updated(part: Version, changes: Measured, keys: Sequence[str]) -> DataFrame
     rows = part.read()
     if is_small(changes.rows):
         return applied(rows)
-    if not _has_few_keys(changes):
-        return part.table.spread(applied(rows))
-    hashes = F.broadcast(changes.rows.select(F.xxhash64(*keys).alias("changed_hash")))
-    may_change = F.xxhash64(*keys) == F.col("changed_hash")
-    affected, unaffected = rows.join(hashes, may_change, "left_semi"), rows.join(hashes, may_change, "left_anti")
+    if outdated is None:
+        affected, unaffected = sift(rows, keys, changes.rows.select(*keys))
+    else:
+        affected, unaffected = sift(rows, _hashes(changes, keys), outdated.select(KEY_HASH, "held"))
     return unaffected.unionByName(part.table.spread(applied(affected)))
 
 
@@ -163,8 +162,12 @@ def update_columns(
     with _changes(source, keys, columns, prefer) as changes:
         if not changes.metrics["size"]:
             return
-        if touched := _partitions_changed_by(among or _narrowed(stored, changes.rows, keys), changes, keys):
-            stored.change(add=_updated(stored.only(touched), changes, keys), drop=touched)
+        near = among or _narrowed(stored, changes.rows, keys)
+        if not near.partitions:
+            return
+        with _outdated(near, changes, keys) as outdated:
+            if touched := list(outdated.metrics["touched"]):
+                stored.change(add=_updated(stored.only(touched), changes, keys, outdated.rows), drop=touched)
 
 
 def merge_columns(

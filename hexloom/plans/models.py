@@ -9,7 +9,7 @@ from pyspark.sql.types import VariantType
 from hexloom.functions.sql import nulls_last, outside_whole_stage
 from hexloom.operators import decoding, merge
 from hexloom.operators.copies import collapse_crowds
-from hexloom.operators.joins import Measured, broadcast_if_small, is_small, lookup, scanned_bytes, union_all
+from hexloom.operators.joins import Dense, Measured, broadcast_if_small, is_small, lookup, scanned_bytes, union_all
 from hexloom.sources.heights import above, by_height, top_bucket
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import MODELS, Entity, Model, find_model
@@ -147,11 +147,14 @@ class DecodedTable:
     def storable(self, typed: DataFrame, few_copies: bool = False) -> DataFrame:
         return self.in_stored_form(rows_to_store(typed, self.model.entity, self.layouts, self.table, few_copies))
 
+    def _without_crowds(self, rows: DataFrame) -> DataFrame:
+        if self.model.entity.catalogue and scanned_bytes(rows) > _BYTES_THAT_FIT_ONE_TASK:
+            return collapse_crowds(rows, self.model.entity.identity)
+        return rows
+
     def built_from(self, raw: DataFrame) -> DataFrame:
         """The rows of a full build. They are shuffled once, after any crowd of copies has been thinned out."""
-        if self.model.entity.catalogue and scanned_bytes(raw) > _BYTES_THAT_FIT_ONE_TASK:
-            raw = collapse_crowds(raw, self.model.entity.identity)
-        return self.storable(typed_rows(self.model, raw), few_copies=True)
+        return self.storable(typed_rows(self.model, self._without_crowds(raw)), few_copies=True)
 
     def current(self) -> Version:
         """The stored version, provided that rows of this run can be added to it."""
@@ -178,7 +181,7 @@ class DecodedTable:
             newer = lake.source(self.model) if load_if_empty else None
         if newer is None:
             return
-        with Measured(typed_rows(self.model, newer)) as typed:
+        with Dense(typed_rows(self.model, newer)) as typed:
             if not typed.metrics["size"]:
                 return
             if not entity.catalogue:
@@ -186,11 +189,11 @@ class DecodedTable:
             else:
                 merge.merge_columns(
                     stored,
-                    typed.rows,
+                    self._without_crowds(typed.rows),
                     entity.merge_key,
                     *self._update_rule(),
                     as_updates=lambda rows: self.in_stored_form(decoded_rows(rows, entity, self.layouts)),
-                    as_inserts=self.storable,
+                    as_inserts=lambda rows: self.storable(rows, few_copies=True),
                 )
 
     def backfill(self) -> None:

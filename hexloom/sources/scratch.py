@@ -25,6 +25,14 @@ _staged_folders: set[OwnFolder] = set()
 _made_here: ContextVar[list[OwnFolder]] = ContextVar("made_here")
 
 
+def dense_options(spark: SparkSession) -> dict[str, str]:
+    """Write options for chain data, unless the session names a codec. Zstandard halves hex text; Snappy cannot."""
+    return WRITE_OPTIONS | {
+        "compression": spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd",
+        "parquet.compression.codec.zstd.level": "1",
+    }
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="hexloom-")
@@ -76,10 +84,13 @@ class Staged:
         self._folder = scratch_folder(spark)
         observed = frame.observe(observation, *named(**metrics)) if metrics else frame
         with default_settings(frame.sparkSession, _FREE_SHUFFLES):
-            observed.write.options(**WRITE_OPTIONS).parquet(self._folder.path)
+            observed.write.options(**self._write_options(spark)).parquet(self._folder.path)
         self.metrics = observation.get if metrics else {}
         self.rows = spark.read.schema(frame.schema).parquet(self._folder.path)
 
+    def _write_options(self, spark: SparkSession) -> dict[str, str]:
+        return WRITE_OPTIONS
+
     def discard(self) -> None:
         _discard(self._folder)
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from hexloom.functions.sql import quoted
 from hexloom.sources.catalog import KEY_HASH, CatalogTable, no_rows
 from hexloom.sources.files import Folder, OwnFolder
-from hexloom.sources.scratch import WRITE_OPTIONS, output_folder
+from hexloom.sources.scratch import dense_options, output_folder
 
 ROWS_PER_FILE = 1_000_000
 
@@ -242,7 +242,8 @@ class Table:
             placed = placed.withColumn(KEY_HASH, F.xxhash64(*self.bucket_by))
         elif self.cluster_by:
             placed = placed.sortWithinPartitions(*self.levels, *self.cluster_by)
-        writer = placed.write.options(maxRecordsPerFile=self.rows_per_file, **WRITE_OPTIONS).partitionBy(*self.levels)
+        options = dense_options(self.spark)
+        writer = placed.write.options(maxRecordsPerFile=self.rows_per_file, **options).partitionBy(*self.levels)
         if not self.buckets:
             writer.parquet(path)
             return

@@ -5,6 +5,7 @@ from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,3 +162,26 @@ def test_a_tidy_job_leaves_only_its_result(spark):
     with tidily(lambda size: stage(stage(spark.range(size)).where("id > 0")), 3) as result:
         assert (result.rows.count(), len(staged() - before)) == (2, 1)
     assert staged() == before
+
+
+def test_tables_use_zstandard_unless_the_session_names_a_codec(spark, tmp_path, settings):
+    def codec(name: str) -> str:
+        Table(spark, str(tmp_path / name)).replace(_frame(spark, FIRST_FILE))
+        (file,) = (tmp_path / name).rglob("*.parquet")
+        return pyarrow.parquet.read_metadata(file).row_group(0).column(0).compression
+
+    assert codec("default") == "ZSTD"
+    settings({"spark.sql.parquet.compression.codec": "snappy"})
+    assert codec("chosen") == "SNAPPY"
+
+
+def test_a_large_update_shuffles_only_the_rows_whose_values_change(spark, table, settings, monkeypatch):
+    settings({BROADCAST_LIMIT_SETTING: "10000"})
+    spread, shuffled = Table.spread, []
+    monkeypatch.setattr(Table, "spread", lambda *given: shuffled.extend(given[1].collect()) or spread(*given))
+    source = spark.range(1000).selectExpr(
+        "int(id) AS key", "IF(id = 2, NULL, 'a') AS part", "IF(id = 2, 'new', 'old') AS state"
+    )
+    merge.update_columns(table.current(), source, KEYS, ["state"])
+    assert shuffled == [(2, None, "new", "kept")]
+    assert _rows(table) == [*FIRST_FILE[:2], *shuffled, *SECOND_FILE]

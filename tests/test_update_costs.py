@@ -3,6 +3,7 @@
 To show that a file is not read, these tests overwrite it with made-up bytes that are no Parquet.
 """
 
+import re
 from pathlib import Path
 
 import pytest
@@ -147,3 +148,18 @@ def test_a_scan_gets_few_ranges_however_scattered_the_heights_are():
     part = at_heights(Version(None), [(n * n, n * n) for n in range(500)])
     ranges = [tuple(map(int, text.split()[2::2])) for text in part.condition.split(" OR ")]
     assert len(ranges) <= 32 and all(any(low <= 1000 * n * n < high for low, high in ranges) for n in range(500))
+
+
+def test_an_incremental_run_shuffles_its_new_rows_once(spark, tmp_path, monkeypatch):
+    lake = Lake(spark, write_lake(tmp_path, raw_traces=[trace(0)]))
+    _run(lake, warehouse := Warehouse(spark))
+    plans, publish = [], Table.publish
+
+    def watched(self, number, rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        publish(self, number, rows, *arguments)
+
+    monkeypatch.setattr(Table, "publish", watched)
+    deliver(tmp_path, "raw_traces", [trace(0, of=2, height=2)] * 3)
+    assert sorted(row.block_number for row in _run(lake, warehouse).read().collect()) == [1, 2]
+    assert [re.findall(r"\bExchange (\w+)", plan) for plan in plans] == [["rangepartitioning"]]

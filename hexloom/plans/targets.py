@@ -5,8 +5,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hexloom.functions.sql import literal, named
-from hexloom.operators.joins import union_all
+from hexloom.functions.sql import literal, named, outside_whole_stage
+from hexloom.operators.joins import sift, union_all
 from hexloom.plans.builds import build_tables
 from hexloom.plans.figures import frame_figures
 from hexloom.plans.models import Warehouse
@@ -17,7 +17,7 @@ from hexloom.session import concurrently
 from hexloom.sources.files import Folder
 from hexloom.sources.lake import Lake
 from hexloom.sources.registry import ENTITIES, MODELS, Entity, find_model
-from hexloom.sources.scratch import Staged, output_folder
+from hexloom.sources.scratch import Staged, output_folder, stage
 from hexloom.sources.settings import Settings
 
 # What names a row within its block.
@@ -101,6 +101,23 @@ def canonical_json(text: str) -> str:
     return f"coalesce(to_json(try_parse_json(regexp_replace({text}, {literal(_UP_TO_PLAIN_NUMBER)}, '$0E0'))), {text})"
 
 
+def _item_hash(entity: Entity) -> str:
+    return f"xxhash64('{entity.name}', block_hash, {_ITEMS[entity.name]})"
+
+
+def _fingerprints(rows: DataFrame, entity: Entity, target: str) -> DataFrame:
+    """The hash of each row's item, 128 bits for the row exactly as it is stored, and a sign for its target."""
+    values = (f"string({name})" if name == entity.decoded_column else f"`{name}`" for name in sorted(rows.columns))
+    layout = f"xxhash64({literal(str(sorted(rows.dtypes)))})"
+    content = ", ".join([layout, *(f"{value} IS NULL, {value}" for value in values)])
+    return rows.selectExpr(
+        f"{outside_whole_stage(_item_hash(entity))} AS item_hash",
+        f"xxhash64(1, {content}) AS upper_half",
+        f"xxhash64(2, {content}) AS lower_half",
+        f"{1 if target == 'production' else -1} AS sign",
+    )
+
+
 def _digests(rows: DataFrame, entity: Entity, target: str) -> DataFrame:
     decoded = entity.decoded_column
     as_json = f"{canonical_json(f'string({decoded})')} AS {decoded}"
@@ -119,13 +136,21 @@ def drift(production: Warehouse, development: Warehouse, chain: str = "main") ->
     """The items of a chain's blocks for which two targets do not store the same rows equally often.
 
     ``change`` is ``added`` if only development has the item, ``dropped`` if only production has, and
-    else ``changed``. All columns are compared, decoded objects as JSON values. Only digests are shuffled.
+    else ``changed``. All columns are compared, decoded objects as JSON values.
+
+    Most rows are stored alike in both targets, so their short fingerprints cancel out. Only for the items
+    with a row left over are objects parsed, and names and full digests shuffled.
     """
     targets = {"production": production, "development": development}
-    rows = union_all(
-        _digests(warehouse.table(find_model(chain, name)).read(), entity, target)
+    tables = [
+        (warehouse.table(find_model(chain, name)).read(), entity, target)
         for target, warehouse in targets.items()
         for name, entity in ENTITIES.items()
+    ]
+    alike = union_all(_fingerprints(*table) for table in tables).groupBy("item_hash", "upper_half", "lower_half")
+    left_over = stage(alike.agg(*named(surplus="sum(sign)")).where("surplus != 0").select("item_hash"))
+    rows = union_all(
+        _digests(sift(stored, [_item_hash(entity)], left_over)[0], entity, target) for stored, entity, target in tables
     )
     item = ["model", "block_hash", "item"]
     counts = [f"{target}_{of}" for of in ("rows", "decoded") for target in targets]

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from hexloom import cli
+from hexloom.plans import targets
 from hexloom.plans.builds import build_tables
 from hexloom.plans.models import Warehouse
 from hexloom.plans.replays import table_backlog
@@ -155,3 +156,30 @@ def test_drift_and_backlog_leave_production_as_it_is(spark, tmp_path):
         full_refresh_drift(spark, new, str(production), f"file://{production}/")
     assert _versions(production) == before
     assert Warehouse(spark, str(production)).table(find_model("main", "logs")).read().count() == 1
+
+
+def test_drift_compares_closely_only_the_items_that_are_stored_differently(spark, monkeypatch):
+    schema = "trace_hash string, error string, output string, decoded_input string"
+    same = [(str(number), None, "0x", '{"a":1.0}') for number in range(200)]
+    twice = ("repeated", None, None, None)
+    stored = [
+        [*same, twice, twice, ("respelled", None, None, '{"a":1.0,"b":2.0}'), ("moved", "0x", None, None)],
+        [*same, twice, ("respelled", None, None, '{"b": 2, "a": 1}'), ("moved", None, "0x", None), (None,) * 4],
+    ]
+    others = "block_hash string, transaction_hash string, log_index double, removed boolean"
+    nothing = spark.createDataFrame([], f"{others}, decoded_input string, decoded_result string")
+    warehouses = [Warehouse(spark), Warehouse(spark)]
+    for warehouse, rows in zip(warehouses, stored, strict=True):
+        traces = spark.createDataFrame(rows, schema).selectExpr("*", "'0x1' AS block_hash")
+        for name in ENTITIES:
+            table = Table(spark, warehouse.table(find_model("main", name)).path)
+            table.replace(traces if name == "traces" else nothing.limit(0))
+
+    digests, compared = targets._digests, []
+    monkeypatch.setattr(targets, "_digests", lambda *given: compared.append(given[0].count()) or digests(*given))
+    assert targets.drift(*warehouses).orderBy("item").drop("model", "block_hash").collect() == [
+        (None, "added", 0, 1, 0, 0),
+        ("moved", "changed", 1, 1, 0, 0),
+        ("repeated", "changed", 2, 1, 0, 0),
+    ]
+    assert sum(compared) == 8

@@ -28,15 +28,18 @@ _PARTIES = ("from_address", "to_address")
 
 def range_figures(landed: LandedLake, warehouse: Warehouse, models: Sequence[Model], range_width: int) -> DataFrame:
     """Per model and range of heights that holds landed rows: their number, their last block, and the decoded rows."""
-    rows = []
+    heights, rows = [], []
     for model in models:
         name, decoded = f"'{model.name}' AS model", warehouse.table(model).read()
-        rows.append(landed.source(model).selectExpr(name, "true AS is_landed", HEIGHT))
-        rows.append(decoded.selectExpr(name, "false AS is_landed", "bigint(block_number) AS block_number"))
+        heights.append(landed.source(model).selectExpr(name, "block_number"))
+        rows.append(decoded.selectExpr(name, "0L AS landed", "bigint(block_number) AS block_number"))
+    # Counting comes first, so that hex text is converted once per height and not once per row.
+    per_height = union_all(heights).groupBy("model", "block_number").agg(*named(landed="count(*)"))
+    rows.append(per_height.selectExpr("model", "landed", HEIGHT))
     figures = named(
-        landed_rows="count_if(is_landed)",
-        last_block="max(IF(is_landed, block_number, NULL))",
-        decoded_table_rows="count_if(NOT is_landed)",
+        landed_rows="sum(landed)",
+        last_block="max(IF(landed > 0, block_number, NULL))",
+        decoded_table_rows="count_if(landed = 0)",
     )
     ranges = union_all(rows).groupBy("model", *named(range_start=f"block_number div {range_width} * {range_width}"))
     return ranges.agg(*figures).where("landed_rows > 0")

@@ -174,27 +174,33 @@ class DecodedTable:
         Late rows at or below the mark stay out until :meth:`add_missing`. An empty table has no mark
         and takes nothing, unless ``load_if_empty`` is set.
         """
-        entity, stored = self.model.entity, self.current()
+        stored = self.current()
         if (mark := high_water_mark(stored)) is not None:
             newer = lake.source_above(self.model, mark)
         else:
             newer = lake.source(self.model) if load_if_empty else None
         if newer is None:
             return
-        with Dense(typed_rows(self.model, newer)) as typed:
-            if not typed.metrics["size"]:
-                return
-            if not entity.catalogue:
-                merge.upsert(stored, typed.rows, entity.merge_key)
-            else:
-                merge.merge_columns(
-                    stored,
-                    self._without_crowds(typed.rows),
-                    entity.merge_key,
-                    *self._update_rule(),
-                    as_updates=lambda rows: self.in_stored_form(decoded_rows(rows, entity, self.layouts)),
-                    as_inserts=lambda rows: self.storable(rows, few_copies=True),
-                )
+        if not lake.rereads_cheaply:
+            with Dense(typed_rows(self.model, newer)) as typed:
+                if typed.metrics["size"]:
+                    self._merge(stored, typed.rows)
+        elif not newer.where(self.model.entity.keeps).isEmpty():
+            self._merge(stored, typed_rows(self.model, newer))
+
+    def _merge(self, stored: Version, typed: DataFrame) -> None:
+        entity = self.model.entity
+        if not entity.catalogue:
+            merge.upsert(stored, typed, entity.merge_key)
+            return
+        merge.merge_columns(
+            stored,
+            self._without_crowds(typed),
+            entity.merge_key,
+            *self._update_rule(),
+            as_updates=lambda rows: self.in_stored_form(decoded_rows(rows, entity, self.layouts)),
+            as_inserts=lambda rows: self.storable(rows, few_copies=True),
+        )
 
     def backfill(self) -> None:
         """Retry the stored rows that are still undecoded; a success updates every row with its merge key.

@@ -95,6 +95,11 @@ class Lake:
         lacking = [f"string(NULL) AS {column}" for column in model.layout if column not in source.columns]
         return rows.selectExpr("*", *lacking) if lacking else rows
 
+    @property
+    def rereads_cheaply(self) -> bool:
+        """Whether :meth:`source_above` gives fixed files that hold little else, so that a copy would gain nothing."""
+        return False
+
     def source_above(self, model: Model, height: int) -> DataFrame | None:
         """The raw rows of a model strictly above a height, or none if it is already known that there are none."""
         return above_height(self.source(model), height)

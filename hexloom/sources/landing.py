@@ -35,7 +35,7 @@ class LandedLake(Lake):
 
     origin: Lake | None = None
     database: str | None = None
-    ranges_above: int = -1
+    rows_above: int | None = None
 
     @classmethod
     def at(cls, root: str | None, origin: Lake, database: str | None = None) -> "LandedLake":
@@ -83,7 +83,7 @@ class LandedLake(Lake):
     def load(self, source: Source) -> DataFrame:
         if not self._is_landed(source.name):
             return self.origin.load(source)
-        stored = self._table(source.name).current()
+        stored, height = self._table(source.name).current(), self.rows_above
         if not stored.number:
             return no_rows(self.spark, StructType.fromDDL(source.schema))
         if self.database:
@@ -91,8 +91,12 @@ class LandedLake(Lake):
             rows = self.spark.table(stored.table.published_as)
         else:
             # Without a catalog, Spark would list the files of all ranges before it prunes them.
-            rows = stored.having("range_end", lambda end: int(end) > self.ranges_above).read()
-        return rows.where(f"range_end > {self.ranges_above}").select(*source.columns)
+            rows = stored.having("range_end", lambda end: height is None or int(end) > height).read()
+        if height is not None:
+            # Hex text is converted only in ranges that reach down to the height, or may hold rows without one.
+            is_above = f"range_start > {max(height, 0)} OR {quantities.to_long('block_number')} > {height}"
+            rows = rows.where(f"range_end > {height}").where(is_above)
+        return rows.select(*source.columns)
 
     def refresh(self, source: Source) -> None:
         if not self._is_landed(source.name):
@@ -105,6 +109,10 @@ class LandedLake(Lake):
         elif not self._table(source.name).exists():
             raise FileNotFoundError(f"No delivery of {source.name} has landed in {self.root}")
 
+    @property
+    def rereads_cheaply(self) -> bool:
+        """A name in the catalog may come to stand for other files between two reads."""
+        return not self.database
+
     def source_above(self, model: Model, height: int) -> DataFrame:
-        in_upper_ranges = replace(self, ranges_above=height).source(model)
-        return in_upper_ranges.where(f"{quantities.to_long('block_number')} > {height}")
+        return replace(self, rows_above=height).source(model)

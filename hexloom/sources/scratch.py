@@ -30,6 +30,8 @@ def dense_options(spark: SparkSession) -> dict[str, str]:
     return WRITE_OPTIONS | {
         "compression": spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd",
         "parquet.compression.codec.zstd.level": "1",
+        # Hashes and payloads outgrow any dictionary, so each file gives up on theirs early.
+        "parquet.dictionary.page.size": str(64 << 10),
     }
 
 

@@ -13,6 +13,7 @@ from hexloom.plans.models import Warehouse, high_water_mark
 from hexloom.plans.runner import raise_failures, run_models
 from hexloom.sources.heights import BUCKET_SETTING, at_heights
 from hexloom.sources.lake import Lake, above_height
+from hexloom.sources.landing import LandedLake
 from hexloom.sources.registry import find_model
 from hexloom.sources.tables import Table, Version
 from hexloom.streaming.decoded import DecodedLogs, DecodedTraces, DecodedTransactions
@@ -163,3 +164,23 @@ def test_an_incremental_run_shuffles_its_new_rows_once(spark, tmp_path, monkeypa
     deliver(tmp_path, "raw_traces", [trace(0, of=2, height=2)] * 3)
     assert sorted(row.block_number for row in _run(lake, warehouse).read().collect()) == [1, 2]
     assert [re.findall(r"\bExchange (\w+)", plan) for plan in plans] == [["rangepartitioning"]]
+
+
+def test_landed_rows_are_merged_from_their_ranges_without_a_copy(spark, tmp_path, monkeypatch):
+    first = Lake(spark, write_lake(tmp_path / "first", raw_traces=[trace(0, of=n, height=n) for n in (5, 150)]))
+    later = [trace(0, of=n, height=n) for n in (149, 151, 200, 200)] + [trace(0, of=5, height=199)]
+    second = Lake(spark, write_lake(tmp_path / "second", raw_traces=later))
+    landed, warehouse = LandedLake.at(str(tmp_path / "landed"), first), Warehouse(spark)
+    sources, merge_columns = [], models.merge.merge_columns
+
+    def watched(stored, source, *arguments, **options):
+        sources.extend(source.inputFiles())
+        merge_columns(stored, source, *arguments, **options)
+
+    monkeypatch.setattr(models.merge, "merge_columns", watched)
+    for name, delivered in (("first", first), ("second", second), ("second", second)):
+        landed.land(name, delivered, [find_model("main", "traces")], 100)
+        table = _run(landed, warehouse)
+    assert sources and all(re.search(r"/landed/.*/range_start=[12]00/", file) for file in sources)
+    assert sorted(row.block_number for row in table.read().collect()) == [5, 150, 151, 200]
+    assert table.current().number == 2

@@ -6,14 +6,24 @@ is never shuffled, however large the source: each task joins one bucket and writ
 """
 
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from hexloom.functions.sql import named, quoted
-from hexloom.operators.joins import Dense, Measured, broadcast_if_small, broadcast_limit, is_small, lookup, sift
+from hexloom.operators.joins import (
+    Dense,
+    Measured,
+    broadcast_if_small,
+    broadcast_limit,
+    is_small,
+    lookup,
+    scanned_bytes,
+    sift,
+)
 from hexloom.sources.catalog import KEY_HASH
 from hexloom.sources.tables import BY_TASK, PARTITION_OF_ROW, Version, partition_value
 
@@ -21,6 +31,9 @@ SMALL_FILE_BYTES = 32 * 1024 * 1024
 _HASH_BYTES = 16
 _PARTITION, _FILE = f"{PARTITION_OF_ROW} AS partition", "_metadata.file_path AS file"
 
+# The keys in files of this size cost less to broadcast whole than to compare by their hashes first.
+_BYTES_WITH_FEW_KEYS = 512 << 10
+
 # How :func:`accumulate` makes one value of a column's stored and new one.
 RULES = {"update": "max_by({}, _is_new)", "sum": "sum({})", "min": "min({})", "max": "max({})"}
 _KEEP = "min_by({}, _is_new)"
@@ -79,6 +92,27 @@ def _narrowed(stored: Version, source: DataFrame, keys: Sequence[str]) -> Versio
         return stored.only(_partitions_of(_hits(stored, [probe], probes.rows)))
 
 
+@contextmanager
+def _likely_matches(stored: Version, wanted: DataFrame) -> Iterator[tuple[Version, DataFrame]]:
+    """A part of a table and a part of the wanted keys, between which all matches lie.
+
+    Keys are wide and nearly all of them are new. So both sides first compare hashes of the first key column,
+    and only the keys that pass go on to be broadcast or shuffled.
+    """
+    keys = wanted.columns
+    if not stored.partitions or _is_bucketed_by(stored, keys) or scanned_bytes(wanted) <= _BYTES_WITH_FEW_KEYS:
+        yield _narrowed(stored, wanted, keys), wanted
+        return
+    hashed = f"xxhash64({keys[0]})"
+    probe = f"{hashed} AS probe"
+    with (
+        Measured(wanted.selectExpr(probe).distinct()) as probes,
+        Measured(_hits(stored, [probe], probes.rows).distinct(), touched="collect_set(partition)") as shared,
+        Measured(sift(wanted, [hashed], shared.rows.select("probe"))[0].distinct()) as likely,
+    ):
+        yield stored.only(shared.metrics["touched"]), likely.rows
+
+
 def best_per_key(
     source: DataFrame, keys: Sequence[str], columns: Sequence[str], prefer: Sequence[str] = ()
 ) -> DataFrame:
@@ -188,11 +222,12 @@ def merge_columns(
     """
     as_inserts = as_inserts or stored.table.spread
     source_keys = source.select(*keys) if null_safe else source.select(*keys).dropna()
-    near = _narrowed(stored, source_keys, keys)
-    if not near.partitions:
-        stored.change(add=as_inserts(source))
-        return
-    with Measured(_hits(near, keys, source_keys).distinct(), touched="collect_set(partition)") as matches:
+    with _likely_matches(stored, source_keys) as (near, likely):
+        if not near.partitions:
+            stored.change(add=as_inserts(source))
+            return
+        matches = Measured(_hits(near, keys, likely).distinct(), touched="collect_set(partition)")
+    with matches:
         touched = list(matches.metrics["touched"])
         if not touched:
             stored.change(add=as_inserts(source))

@@ -185,3 +185,22 @@ def test_a_large_update_shuffles_only_the_rows_whose_values_change(spark, table,
     merge.update_columns(table.current(), source, KEYS, ["state"])
     assert shuffled == [(2, None, "new", "kept")]
     assert _rows(table) == [*FIRST_FILE[:2], *shuffled, *SECOND_FILE]
+
+
+@pytest.mark.parametrize("first", [98, 100], ids=["two stored keys", "only new keys"])
+def test_a_large_merge_broadcasts_no_key_that_is_new(spark, tmp_path, monkeypatch, first):
+    def rows(start: int, stop: int, state: str):
+        return spark.range(start, stop).selectExpr(
+            "IF(id = 99, NULL, sha2(string(id), 256)) AS key", "nullif(id % 2, 0) AS part", f"'{state}' AS state"
+        )
+
+    def watched(frame):
+        if "key" in frame.columns:
+            sizes.append(frame.count())
+        return broadcast(frame)
+
+    table, sizes, broadcast = Table(spark, str(tmp_path)).replace(rows(0, 100, "old")), [0], F.broadcast
+    monkeypatch.setattr(F, "broadcast", watched)
+    merge.merge_columns(table.current(), stage(rows(first, 20_000, "new")), KEYS, ["state"])
+    assert max(sizes) == 100 - first
+    assert dict(table.read().groupBy("state").count().collect()) == {"old": first, "new": 20_000 - first}
